@@ -1,0 +1,201 @@
+"""Streams that follow batches: the event tables, the run tracker and live counters.
+
+A batch's events depend on all that happened to it, so these rewind to the creation of the oldest
+batch that the new rows can reach. Batches before it keep their stored results.
+"""
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from linelytics.config import Plant
+from linelytics.events.lifecycle import with_owners
+from linelytics.events.replay import EVENT_TOTALS, SEGMENT_TOTALS, Replay, finished_batches
+from linelytics.events.strips import strip_headers
+from linelytics.events.updates import machine_order, significant_updates
+from linelytics.functions.machines import in_groups, named_like
+from linelytics.functions.sql import exprs
+from linelytics.operators.rows import latest_per_key, stack
+from linelytics.session import concurrently, materialize
+from linelytics.sources.store import Store, Table
+from linelytics.streaming.history import Rewind, UpdateHistory, WriteHistory
+from linelytics.streaming.stamps import BatchStamps
+from linelytics.tracker.runs import TRACKER_COLUMNS, merged_samples, tracker_rows, with_scans
+from linelytics.tracker.samples import tracker_samples
+from linelytics.tracker.scans import changed_scans
+
+# The time by which each event table is split into weeks.
+EVENT_TIMES = {
+    "stop_log": "ts",
+    "breakdowns": "start_time",
+    "de_episodes": "start_time",
+    "feed_segments": "reset_time",
+    "paper_splices": "splice_time",
+    "strip_splices": "splice_time",
+}
+UNENDED_AT_REWIND = "(first_end_time < since) IS NOT TRUE"
+
+
+class LineHistory:
+    """The significant updates and batch stamps from which any batch can be replayed."""
+
+    def __init__(self, store: Store, plant: Plant):
+        self.plant = plant
+        self.received = UpdateHistory(store)
+        self.changes = store.table("significant_updates", "ts")
+        self.stamps = BatchStamps(store, self.changes, plant)
+
+    def absorb(self, state: DataFrame, headers: DataFrame) -> Rewind:
+        rewind = self.received.absorb(state)
+        rows = self.received.since(rewind)
+        rewind.replace_tail(self.changes, significant_updates(rows, machine_order(rows), self.plant))
+        return self.stamps.absorb(headers, rewind)
+
+    def replay(self, batches: DataFrame, horizon: Rewind) -> Replay:
+        """A replay that is exact for the batches and strip runs created from the horizon on."""
+        changes, headers = horizon.tail(self.changes), self.stamps.headers(horizon)
+        return Replay(changes, batches, strip_headers(headers), machine_order(changes, headers), self.plant)
+
+
+def update_line_events(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
+    """Keep `batches` and the event tables current. Stored batches also carry their segment sums."""
+    line = LineHistory(store, plant)
+    tables = {name: store.table(name, f"next_day({time}, 'SUN')") for name, time in EVENT_TIMES.items()}
+    batch_table = store.table("batches", "last_day(product_date)")
+    rewind = line.absorb(state, headers)
+    if rewind.is_total:
+        replay = line.replay(line.stamps.restamp(rewind), rewind)
+        events = replay.batch_event_tables() | {"strip_splices": replay.strip_splices}
+        concurrently(
+            store.spark,
+            partial(batch_table.overwrite, finished_batches(replay.batches, replay.batch_totals, *SEGMENT_TOTALS)),
+            *(partial(tables[name].overwrite, rows) for name, rows in events.items()),
+        )
+        return
+
+    before = line.stamps.stored(rewind)
+    batches = line.stamps.restamp(rewind)
+    open_batches = materialize(_reachable_batches(before, rewind.with_since(batches), plant))
+    open_strips = materialize(_reachable_strips(rewind.with_since(strip_headers(line.stamps.headers(rewind)))))
+    horizon = _back_to_creation(rewind, open_batches, open_strips)
+    replay = line.replay(batches, horizon)
+
+    events = replay.batch_event_tables()
+    settled = batch_table.read().join(open_batches, "batch_id", "left_anti")
+    totals = stack(
+        replay.batch_totals.join(open_batches, "batch_id", "left_semi"),
+        settled.selectExpr("batch_id", *SEGMENT_TOTALS, *EVENT_TOTALS),
+    )
+    concurrently(
+        store.spark,
+        partial(rewind.replace_machines, batch_table, finished_batches(batches, totals, *SEGMENT_TOTALS)),
+        partial(_replace_runs, tables["strip_splices"], replay.strip_splices, open_strips, "strip_id", horizon),
+        *(partial(_replace_runs, tables[name], rows, open_batches, "batch_id", horizon) for name, rows in events.items()),
+    )
+
+
+def _reachable_batches(before: DataFrame, after: DataFrame, plant: Plant) -> DataFrame:
+    """The batches from the lowest on that can own a rewound update, under the old or the new stamps.
+
+    Those are the batches unended or uncleaned at the rewind, except that one which is never cleaned
+    hides all lower ones. Higher batches are included because their breakdowns commit a lower one's stash.
+    """
+    never_cleaned = f"{in_groups(plant.cip_groups)} AND first_end_time < since AND end_time_cip IS NULL"
+    lowest = f"""least(min(batch_id) FILTER (WHERE {UNENDED_AT_REWIND} OR end_time_cip >= since),
+                       max(batch_id) FILTER (WHERE {never_cleaned})) AS batch_id"""
+    return _from_lowest(after, stack(*(stamps.groupBy("machine").agg(*exprs(lowest)) for stamps in (before, after))))
+
+
+def _from_lowest(batches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each machine's batches from its lowest wanted id on."""
+    lowest = wanted.groupBy("machine").agg(*exprs("min(batch_id) AS lowest_id"))
+    reached = batches.join(lowest, "machine").where("batch_id >= lowest_id")
+    return reached.selectExpr("machine", "batch_id", "created_at")
+
+
+def _reachable_strips(strips: DataFrame) -> DataFrame:
+    """The newest strip run at the rewind, and those created after it."""
+    newest = latest_per_key(strips.where("created_at < since"), ["machine"], ["strip_id"])
+    return stack(newest, strips.where("created_at >= since")).drop("since")
+
+
+def _back_to_creation(rewind: Rewind, *runs: DataFrame) -> Rewind:
+    return rewind.further(*(rows.selectExpr("machine", "created_at AS since") for rows in runs))
+
+
+def _replace_runs(table: Table, rows: DataFrame, runs: DataFrame, key: str, horizon: Rewind) -> None:
+    # A blamed stop's episode can start a moment before its batch was created.
+    stored = table.read(horizon.first_day - timedelta(1))
+    table.replace(stored.join(runs, key, "left_semi"), rows.join(runs, key, "left_semi"))
+
+
+def update_run_tracker(store: Store, plant: Plant, state: DataFrame, headers: DataFrame, writes: DataFrame) -> None:
+    """Keep `run_tracker` current, with scans acting as soon as they are saved."""
+    line, saves = LineHistory(store, plant), WriteHistory(store)
+    table = store.table("run_tracker", "last_day(product_date)")
+    rewind, _ = concurrently(store.spark, lambda: line.absorb(state, headers), lambda: saves.absorb(writes))
+    if rewind.is_total:
+        table.overwrite(_tracker(line.replay(line.stamps.restamp(rewind), rewind), saves.log.read()))
+        return
+
+    known = line.stamps.header_table.read().selectExpr("header_id AS batch_id", "machine", "product_date")
+    scanned = materialize(writes.selectExpr("batch_id", "ts AS since").join(known, "batch_id"))
+    rewind = rewind.further(scanned.selectExpr("machine", "since"))
+    batches, stored = line.stamps.restamp(rewind), rewind.with_since(table.read())
+    dates = materialize(_first_open_dates(stored, rewind.with_since(batches), scanned, plant))
+
+    def of_open_dates(rows: DataFrame) -> DataFrame:
+        return rows.join(dates, "machine").where("product_date >= first_date").drop("first_date")
+
+    open_batches = materialize(_from_lowest(batches, of_open_dates(batches)))
+    scans, _ = saves.of(open_batches)
+    tracker = _tracker(line.replay(batches, _back_to_creation(rewind, open_batches)), scans)
+    table.replace(of_open_dates(stored.drop("since")), of_open_dates(tracker))
+
+
+def _first_open_dates(tracker: DataFrame, batches: DataFrame, scanned: DataFrame, plant: Plant) -> DataFrame:
+    """Per machine, the earliest date whose tracker row a rewound closing, sample or scan can touch."""
+    closed = f"IF({in_groups(plant.cip_groups)}, end_time_cip, end_time) IS NOT NULL AND last_updated < since"
+    candidates = (
+        tracker.where(f"NOT ({closed})"),
+        latest_per_key(batches.where("created_at < since"), ["machine"], ["batch_id"]),
+        batches.where("created_at >= since"),
+        scanned,
+    )
+    dates = stack(*(rows.selectExpr("machine", "product_date") for rows in candidates))
+    return dates.groupBy("machine").agg(*exprs("min(product_date) AS first_date"))
+
+
+def _tracker(replay: Replay, writes: DataFrame) -> DataFrame:
+    merged, _ = merged_samples(tracker_samples(replay, writes), replay.by_machine)
+    rows = with_scans(tracker_rows(merged, replay.plant), changed_scans(writes, replay.batches))
+    return rows.selectExpr(*TRACKER_COLUMNS)
+
+
+def update_live_counters(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
+    """Keep `live_counters` current: the last counters that each batch saw while it was unended."""
+    watched = named_like(plant.live_counter_machines)
+    history, table = UpdateHistory(store, watched), store.table("live_counters", "last_day(last_updated)")
+    stamps = BatchStamps(store, history.log, plant, watched)
+    rewind = stamps.absorb(headers, history.absorb(state))
+    batches = stamps.restamp(rewind)
+    if rewind.is_total:
+        table.overwrite(_last_counters(history.log.read(), batches))
+        return
+    open_batches = materialize(rewind.with_since(batches).where(UNENDED_AT_REWIND))
+    horizon = _back_to_creation(rewind, open_batches)
+    _replace_runs(table, _last_counters(horizon.tail(history.log), batches), open_batches, "batch_id", horizon)
+
+
+def _last_counters(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    counters = rows.selectExpr("machine", "ts", "seq", "step", "infeed", "outfeed")
+    copied = with_owners(counters, batches, machine_order(rows)).selectExpr(
+        "unended_id AS batch_id",
+        "machine",
+        "infeed AS in_feed_mc",
+        "outfeed AS out_feed_mc",
+        "seq AS last_seq",
+        "ts AS last_updated",
+    )
+    return latest_per_key(copied.where("batch_id IS NOT NULL"), ["batch_id"], ["last_updated", "last_seq"])
