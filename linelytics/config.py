@@ -6,7 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 # The moment that reports describe when a job is given no `as_of`. Jobs never read the wall
-# clock, so a rerun gives the same answer; a scheduler passes its own time.
+# clock, so a rerun gives the same answer; the command line passes the current time.
 REPORTING_TIME = datetime(2026, 7, 15, 9, 30)
 
 
@@ -51,11 +51,11 @@ class Plant:
     filler_waste_target: float = 0.0044
     filler_waste_groups: tuple[str, ...] = ("M",)
 
-    @classmethod
-    def from_json(cls, path: str) -> "Plant":
-        """Read a JSON object that overrides some of the defaults."""
-        settings = json.loads(Path(path).read_text())
-        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()})
-
 
 PLANT = Plant()
+
+
+def read_settings[Settings](kind: type[Settings], path: str) -> Settings:
+    """Build a settings class such as `Plant` from a JSON file that overrides some of its defaults."""
+    values = json.loads(Path(path).read_text())
+    return kind(**{name: tuple(value) if isinstance(value, list) else value for name, value in values.items()})
