@@ -8,13 +8,17 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linelytics.config import Plant, read_settings
+from linelytics.config import PLANT, Plant, read_settings
 from linelytics.maintenance.risk import RiskSettings
 from linelytics.plans.catalog import JOBS
+from linelytics.reports.views import publish_models
 from linelytics.session import build_session
+from linelytics.sources.source import Source
 from linelytics.sources.store import Store
 from linelytics.streaming.increments import Pacing
 
+SQL_COMMAND = "sql"
+
 
 def utc_time(text: str) -> datetime:
     """An ISO time or "now". Without a zone, it is taken as UTC."""
@@ -33,23 +37,32 @@ PARSERS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("source", help="folder of the input tables, or a JDBC URL")
+    common.add_argument("--master", help="Spark master, when not run through spark-submit")
+    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+
     parser = argparse.ArgumentParser("linelytics", description="Production-line analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+    query = commands.add_parser(SQL_COMMAND, parents=[common], help="Query the staging and reporting models in SQL.")
+    query.add_argument("statement")
+    query.add_argument("--as-of", type=utc_time, default="now")
+    query.add_argument("--plant", type=PARSERS[Plant], default=PLANT, metavar="JSON_FILE")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        parameters = inspect.signature(job).parameters
-        command.add_argument("source", help="folder of the input tables, or a JDBC URL")
-        if "output_dir" in parameters:
+        command = commands.add_parser(name, parents=[common], help=job.__doc__.splitlines()[0], description=job.__doc__)
+        if _maintains_tables(job):
             command.add_argument("output", help="folder of the tables that the job maintains")
         else:
             command.add_argument("output", nargs="?", help=f"folder in which to keep the result as table {name}")
-        command.add_argument("--master", help="Spark master, when not run through spark-submit")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-        for parameter in _options(job):
-            _add_option(command, parameter)
+        for option in _options(job):
+            _add_option(command, option)
     return parser
 
 
+def _maintains_tables(job: Callable) -> bool:
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def _options(job: Callable) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
@@ -72,6 +85,9 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the parsed job and return its result."""
+    if arguments.command == SQL_COMMAND:
+        publish_models(Source(spark, arguments.source), arguments.as_of, arguments.plant)
+        return spark.sql(arguments.statement)
     job = JOBS[arguments.command]
     options = {
         option.name: Pacing(arguments.interval, arguments.max_files)
@@ -79,7 +95,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         else getattr(arguments, option.name)
         for option in _options(job)
     }
-    if "output_dir" in inspect.signature(job).parameters:
+    if _maintains_tables(job):
         return job(spark, arguments.source, arguments.output, **options)
     result = job(spark, arguments.source, **options)
     return Store(spark, arguments.output).write(arguments.command, result) if arguments.output else result

@@ -28,6 +28,8 @@ class Plant:
     itemised_groups: tuple[str, ...] = ("B",)
     # LIKE patterns of the machines whose live counters are copied onto their open batch.
     live_counter_machines: tuple[str, ...] = ("M%",)
+    # The batch on which outages are booked. "running_id" keeps idle time between runs off the next batch.
+    outage_owner: str = "uncleaned_id"
     # The code under which the warehouse books stock that came from no filler.
     virtual_filler: str = "Z2"
 

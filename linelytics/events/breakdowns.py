@@ -74,7 +74,7 @@ def _marks(owned: DataFrame, stop_events: DataFrame, plant: Plant) -> DataFrame:
         "ts",
         "seq",
         f"{mark} AS mark",
-        f"IF(mark = 'VOID', {batch_to_clean(plant)}, uncleaned_id) AS batch_id",
+        f"IF(mark = 'VOID', {batch_to_clean(plant)}, {plant.outage_owner}) AS batch_id",
         f"{only_if(POWER_DOWN, 'running_id')} AS cut_batch_id",
     )
     aborts = stop_events.where("event_kind = 'ABORT'").selectExpr(

@@ -39,7 +39,8 @@ def stamp_batches(updates: DataFrame, headers: DataFrame, order: Sequencer, plan
     highest ended, uncleaned batch just after this batch's first end and its cleaning.
     """
     run_end = only_if(RUN_END, "struct(ts, seq, infeed, outfeed, infeed_de)")
-    milestones = updates.where(stamps_batches(plant)).selectExpr("machine", "ts", "seq", "step", f"{run_end} AS run_end")
+    stamping = updates.where(stamps_batches(plant))
+    milestones = order.thin_copies(stamping.selectExpr("machine", "ts", "seq", "step", f"{run_end} AS run_end"))
     created = headers.selectExpr("machine", "created_at AS ts", f"{AHEAD_OF_UPDATES} AS seq", "struct(*) AS header")
     rows, order = order.narrow(stack(milestones, created))
 

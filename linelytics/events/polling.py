@@ -7,8 +7,8 @@ share one cooldown per machine. Short pulses that fall between two polls are mis
 from pyspark.sql import DataFrame
 
 from linelytics.config import PLANT, Plant
-from linelytics.events import lifecycle
-from linelytics.events.updates import AHEAD_OF_UPDATES, machine_order, named_rows, with_previous
+from linelytics.events import lifecycle, strips
+from linelytics.events.updates import AHEAD_OF_UPDATES, machine_order, named_rows, with_clean_names, with_previous
 from linelytics.functions.machines import MOTOR_START, RUN_END, in_groups, rises
 from linelytics.functions.sql import only_if, zero_filled
 from linelytics.operators.cooldown import cooldown
@@ -19,7 +19,7 @@ from linelytics.session import materialize
 
 def polls(rows: DataFrame, order: Sequencer) -> DataFrame:
     """Each machine's last update of every second."""
-    ahead = order.backwards().scan(rows, next_second=previous("unix_seconds(ts)"))
+    ahead = order.backwards().scan(order.thin_copies(rows), next_second=previous("unix_seconds(ts)"))
     return ahead.where("unix_seconds(ts) IS DISTINCT FROM next_second").drop("next_second")
 
 
@@ -91,11 +91,24 @@ def strip_table(runs: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def polled_batches(state: DataFrame, headers: DataFrame, plant: Plant = PLANT) -> DataFrame:
-    """The poller's batch table for a whole log at once."""
+def _whole_log(state: DataFrame, headers: DataFrame, plant: Plant) -> tuple[DataFrame, DataFrame, Sequencer]:
+    """The polled machines' events, headers and order."""
     polled = in_groups(plant.polled_groups)
     rows = named_rows(state).where(polled)
     order = machine_order(rows, headers)
     events, order = order.settle(poll_events(rows, order, plant))
-    batches = materialize(lifecycle.stamp_batches(events, lifecycle.batch_headers(headers).where(polled), order, plant))
+    return events, with_clean_names(headers).where(polled), order
+
+
+def polled_batches(state: DataFrame, headers: DataFrame, plant: Plant = PLANT) -> DataFrame:
+    """The poller's batch table for a whole log at once."""
+    events, headers, order = _whole_log(state, headers, plant)
+    batches = materialize(lifecycle.stamp_batches(events, lifecycle.batch_headers(headers), order, plant))
     return batch_table(batches, splice_counts(counted_splices(paper_pulses(events, batches, order), order, plant)))
+
+
+def polled_strips(state: DataFrame, headers: DataFrame, plant: Plant = PLANT) -> DataFrame:
+    """The poller's strip table for a whole log at once."""
+    events, headers, order = _whole_log(state, headers, plant)
+    runs = materialize(strips.stamp_strips(events, strips.strip_headers(headers), order))
+    return strip_table(runs, splice_counts(counted_splices(strip_pulses(events, runs, order), order, plant)))

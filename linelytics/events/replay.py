@@ -1,7 +1,7 @@
 """The event operators wired together: one replay of the log, from which every table derives."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,7 @@ from linelytics.functions.sql import exprs, sums, zero_filled
 from linelytics.operators.rows import stack
 from linelytics.operators.sequences import Sequencer
 from linelytics.session import concurrently, materialize
+from linelytics.sources.source import Source
 
 SEGMENT_TOTALS = ("in_feed_seg", "out_feed_seg")
 EVENT_TOTALS = (
@@ -49,17 +50,21 @@ class Replay:
         if groups is not None:
             rows, headers = rows.where(in_groups(groups)), with_clean_names(headers).where(in_groups(groups))
         order = machine_order(rows, headers)
-        batches, (changes, by_machine) = concurrently(
-            state.sparkSession,
-            lambda: materialize(lifecycle.stamp_batches(rows, lifecycle.batch_headers(headers), order, plant)),
-            lambda: order.narrow(significant_updates(rows, order, plant)),
-        )
-        return cls(changes, batches, strips.strip_headers(headers), by_machine, plant)
+        changes = materialize(significant_updates(rows, order, plant))
+        if order.cuts:
+            # A machine that writes densely need not have many events.
+            order = machine_order(changes, headers)
+        batches = materialize(lifecycle.stamp_batches(changes, lifecycle.batch_headers(headers), order, plant))
+        return cls(changes, batches, strips.strip_headers(headers), order, plant)
+
+    @classmethod
+    def of_source(cls, source: Source, plant: Plant = PLANT, groups: Sequence[str] | None = None) -> "Replay":
+        return cls.of_log(source.read("machine_state"), source.read("run_headers"), plant, groups)
 
     def keep(self, *tables: str) -> "Replay":
         """Compute these tables now, side by side, because several others are about to read them."""
         fresh = {name: getattr(self, name) for name in tables if name not in self._kept}
-        actions = (lambda rows=rows: materialize(rows) for rows in fresh.values())
+        actions = (partial(materialize, rows) for rows in fresh.values())
         vars(self).update(zip(fresh, concurrently(self.batches.sparkSession, *actions)))
         self._kept.update(fresh)
         return self
@@ -70,7 +75,7 @@ class Replay:
             return self.by_machine.within("batch_id")
         owners = "explode(array_compact(array_distinct(array(running_id, unended_id, uncleaned_id)))) AS batch_id"
         events = self.keep("owned").owned.selectExpr("machine", "ts", owners)
-        return Sequencer.fit(events, ["machine", "batch_id"], EVENT_ORDER)
+        return Sequencer.fit(["machine", "batch_id"], EVENT_ORDER, events)
 
     @cached_property
     def cip_log(self) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from linelytics.config import Plant
 from linelytics.events.strips import STAMPS_STRIPS, with_newest_strip
 from linelytics.functions.machines import PRODUCING, in_groups, rises
-from linelytics.functions.sql import exprs
+from linelytics.functions.sql import exprs, only_if
 from linelytics.operators.cooldown import cooldown
-from linelytics.operators.sequences import Sequencer, total
+from linelytics.operators.sequences import Sequencer, previous, total
 
 
 def paper_splices(owned: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFrame:
@@ -18,7 +18,25 @@ def paper_splices(owned: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFr
         .selectExpr("machine", f"{owner} AS batch_id", "ts", "seq", "outfeed")
         .where("batch_id IS NOT NULL")
     )
-    return _count_splices(pulses, by_batch, "batch_id", plant, "max(outfeed) FILTER (WHERE accepted) AS counter_outfeed")
+    counter = "max(outfeed) FILTER (WHERE accepted) AS counter_outfeed"
+    return _count_splices(pulses, by_batch, "batch_id", plant, counter)
+
+
+def reel_boundaries(splices: DataFrame, by_batch: Sequencer) -> DataFrame:
+    """Each reel that one of the `paper_splices` ended, with the briks measured from its boundary to the next.
+
+    A batch's first reel counts from zero. Where the counter went backwards, the length is null.
+    """
+    boundaries, by_batch = by_batch.narrow(splices.withColumnRenamed("splice_time", "ts"))
+    return by_batch.scan(boundaries, earlier=previous("counter_outfeed")).selectExpr(
+        "batch_id",
+        "splice_no AS reel_seq",
+        "machine",
+        "ts AS splice_time",
+        "IF(splice_no = 1, 0, earlier) AS start_outfeed",
+        "counter_outfeed AS end_outfeed",
+        f"{only_if('end_outfeed >= start_outfeed', 'end_outfeed - start_outfeed')} AS measured_briks",
+    )
 
 
 def strip_splices(paired: DataFrame, strips: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:

@@ -28,7 +28,7 @@ def stop_events(owned: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFram
     candidates = owned.selectExpr(
         "seq",
         "machine",
-        "IF(step = 0, uncleaned_id, unended_id) AS batch_id",
+        f"IF(step = 0, {plant.outage_owner}, unended_id) AS batch_id",
         "ts",
         f"{kind} AS event_kind",
         "prev_step AS step_from",

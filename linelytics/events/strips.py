@@ -35,7 +35,7 @@ def with_newest_strip(updates: DataFrame, strips: DataFrame, order: Sequencer) -
 
 def stamp_strips(updates: DataFrame, strips: DataFrame, order: Sequencer) -> DataFrame:
     """Each strip run's first motor start and the first run end after it, while it was the newest."""
-    milestones = updates.where(STAMPS_STRIPS).selectExpr("machine", "ts", "seq", "step")
+    milestones = order.thin_copies(updates.where(STAMPS_STRIPS).selectExpr("machine", "ts", "seq", "step"))
     stamps = exprs(
         "min(ts) FILTER (WHERE created_id IS NOT NULL) AS created_at",
         f"min(struct(ts AS start_time, seq AS start_seq)) FILTER (WHERE {MOTOR_START}) AS started",

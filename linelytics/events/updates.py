@@ -22,7 +22,7 @@ from linelytics.functions.machines import (
     stamps_batches,
 )
 from linelytics.functions.sql import literal
-from linelytics.operators.rows import latest_per_key, stack
+from linelytics.operators.rows import latest_per_key
 from linelytics.operators.sequences import Sequencer, previous, total
 
 EVENT_ORDER = ("ts", "seq")
@@ -44,12 +44,10 @@ def nameless_rows(state: DataFrame) -> DataFrame:
     return state.where("machine IS NULL OR trim(machine) = ''").distinct()
 
 
-def machine_order(updates: DataFrame, headers: DataFrame | None = None) -> Sequencer:
+def machine_order(updates: DataFrame, *headers: DataFrame) -> Sequencer:
     """Event order per machine, with any machine that dominates the input cut into time slices."""
-    rows = updates.selectExpr("machine", "ts")
-    if headers is not None:
-        rows = stack(rows, headers.selectExpr(f"{clean_name()} AS machine", "created_at AS ts"))
-    return Sequencer.fit(rows, ["machine"], EVENT_ORDER)
+    created = (rows.selectExpr(f"{clean_name()} AS machine", "created_at AS ts") for rows in headers)
+    return Sequencer.fit(["machine"], EVENT_ORDER, updates, *created)
 
 
 def with_previous(rows: DataFrame, order: Sequencer, columns: Iterable[str]) -> DataFrame:
@@ -57,8 +55,8 @@ def with_previous(rows: DataFrame, order: Sequencer, columns: Iterable[str]) ->
 
     Copies sort next to each other, so the same window does both without a second shuffle.
     """
-    paired = order.scan(rows, **{f"prev_{column}": previous(column) for column in ("seq", *columns)})
-    return paired.where("seq IS DISTINCT FROM prev_seq").drop("prev_seq")
+    before = {f"prev_{column}": previous(column) for column in ("seq", *columns)}
+    return order.scan(order.thin_copies(rows), **before).where("seq IS DISTINCT FROM prev_seq").drop("prev_seq")
 
 
 def numbered_updates(rows: DataFrame, order: Sequencer) -> DataFrame:

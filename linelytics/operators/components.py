@@ -50,5 +50,5 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their roots, where `labels` has one."""
-    joined = rows.join(labels.selectExpr(f"node AS {column}", "root AS label"), column, "left")
+    joined = rows.join(labels.selectExpr(f"node AS {column}", "root AS label").hint("merge"), column, "left")
     return joined.selectExpr(f"* EXCEPT ({column}, label)", f"coalesce(label, {column}) AS {column}")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from linelytics.functions.sql import exprs, only_if
-from linelytics.operators.rows import stack
+from linelytics.operators.rows import having_keys, stack
 from linelytics.operators.sequences import Sequencer, highest, last, lowest, total
 from linelytics.session import materialize
 
@@ -52,7 +52,7 @@ def highest_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str
         "time IS NOT NULL AS is_probe",
     )
     blocks = materialize(blocks)
-    order = Sequencer.fit(blocks, [*keys, "level", "block"], ["towards_split", "is_probe"])
+    order = Sequencer.fit([*keys, "level", "block"], ["towards_split", "is_probe"], blocks)
     covered = order.scan(blocks, covering=highest("id")).where("is_probe AND covering IS NOT NULL")
     return covered.groupBy(*keys, "time").agg(*exprs("max(covering) AS id"))
 
@@ -71,14 +71,13 @@ def events_around(points: DataFrame, events: DataFrame, keys: Sequence[str], rad
     of the next, and both are running aggregates inside their block.
     """
     radius = radius_seconds * 1_000_000
-    edges = points.selectExpr(*keys, "time", "struct(*) AS point", "explode(array(-1, 1)) AS side")
-    rows = stack(events.selectExpr(*keys, "time", "0 AS side"), edges).selectExpr(
-        "*",
-        f"unix_micros(time) + side * {radius}L AS position",
-        f"position - pmod(position, {2 * radius}L) AS block",
-    )
-    rows = materialize(rows.where("time IS NOT NULL"))
-    order = Sequencer.fit(rows, [*keys, "block"], ["position", "side"])
+    placed = (f"unix_micros(time) + side * {radius}L AS position", f"position - pmod(position, {2 * radius}L) AS block")
+    edges = points.where("time IS NOT NULL").selectExpr(*keys, "time", "struct(*) AS point", "explode(array(-1, 1)) AS side")
+    edges = materialize(edges.selectExpr("*", *placed))
+    nearby = having_keys(events.selectExpr(*keys, "time", "0 AS side", *placed), edges.selectExpr(*keys, "block").distinct())
+    rows = materialize(stack(nearby, edges))
+
+    order = Sequencer.fit([*keys, "block"], ["position", "side"], rows)
     counted, event_time = "IF(side = 0, 1, 0)", only_if("side = 0", "time")
     heads = order.scan(rows, head_count=total(counted), head_last=last(event_time), head_first=lowest(event_time))
     both = order.backwards().scan(

@@ -28,6 +28,16 @@ def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pi
     return rows.groupBy(*keys).agg(picked).selectExpr(*keys, "picked.*")
 
 
+def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a per-key aggregate onto rows whose keys may be hot.
+
+    Left alone, Spark finishes the aggregate inside the join's stage, where it can neither measure
+    it nor split a skewed partition. Behind a shuffle of its own, the summary is broadcast if it
+    turns out small, and otherwise the hot keys of `rows` are spread over several tasks.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def having_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows that match some row of `keys` in all its columns, where null matches null.
 

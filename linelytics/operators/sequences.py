@@ -15,6 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from linelytics.functions.sql import exprs, one_of
+from linelytics.operators.rows import stack
 from linelytics.session import materialize
 
 HOT_ROWS_SETTING = "spark.linelytics.hotGroupRows"
@@ -94,17 +95,20 @@ class Sequencer:
     order: tuple[str, ...]
     hot: str | None = None
     cuts: tuple[float, ...] = ()
+    # So many rows share one position that no cut can part them.
+    crowded: bool = False
     descending: bool = False
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequencer":
-        """Find the hot groups of `rows`, and cuts that share their rows out evenly."""
-        settings = rows.sparkSession.conf
+    def fit(cls, keys: Sequence[str], order: Sequence[str], *tables: DataFrame) -> "Sequencer":
+        """Find the hot groups of the tables taken together, and cuts that share their rows out evenly."""
+        settings = tables[0].sparkSession.conf
         hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         fraction = min(1.0, SAMPLED_ROWS / hot_rows)
         group = f"xxhash64({', '.join(keys)})"
-        sample = rows.selectExpr(f"{group} AS grp", f"double({order[0]}) AS position").sample(fraction, seed=0)
+        placed = (rows.selectExpr(f"{group} AS grp", f"double({order[0]}) AS position") for rows in tables)
+        sample = stack(*(rows.sample(fraction, seed=0) for rows in placed))
         largest = (
             sample.groupBy("grp")
             .count()
@@ -117,8 +121,9 @@ class Sequencer:
         groups = [row.grp for row in largest]
         slices = SLICES_PER_PARTITION * partitions
         shares = [number / slices for number in range(1, slices)]
-        cuts = sample.where(one_of("grp", groups)).approxQuantile("position", shares, 0.25 / slices)
-        return cls(tuple(keys), tuple(order), one_of(group, groups), tuple(sorted(set(cuts))))
+        quantiles = sample.where(one_of("grp", groups)).approxQuantile("position", shares, 0.25 / slices)
+        cuts = tuple(sorted(set(quantiles)))
+        return cls(tuple(keys), tuple(order), one_of(group, groups), cuts, crowded=len(cuts) < len(quantiles))
 
     def within(self, *keys: str) -> "Sequencer":
         """Divide each group further."""
@@ -135,12 +140,19 @@ class Sequencer:
     def settle(self, rows: DataFrame) -> tuple[DataFrame, "Sequencer"]:
         """Materialize a selection of the measured rows, with a sequencer that suits what is left."""
         rows = materialize(rows)
-        return rows, Sequencer.fit(rows, self.keys, self.order) if self.cuts else self
+        return rows, Sequencer.fit(self.keys, self.order, rows) if self.cuts else self
 
     def narrow(self, rows: DataFrame) -> tuple[DataFrame, "Sequencer"]:
         """`settle` only if a group is hot, since each sliced scan reads its input a second time."""
         return self.settle(rows) if self.cuts else (rows, self)
 
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        """Merge equal rows before the shuffle if they may be too many for one slice.
+
+        For input whose copies do not matter. A few copies are cheaper to carry than to shuffle away.
+        """
+        return rows.distinct() if self.crowded else rows
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which rises along a hot group and is 0 in any other."""
         buckets = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_position", outputCol="_bucket")

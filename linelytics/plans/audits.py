@@ -14,7 +14,7 @@ from linelytics.operators.rows import merge
 from linelytics.quality import batches, counters, feed, writes
 from linelytics.session import concurrently, materialize
 from linelytics.sources.source import Source
-from linelytics.sources.store import Store
+from linelytics.sources.store import Store, monthly
 
 
 def feed_health_audit(
@@ -83,7 +83,7 @@ def counter_guard(spark: SparkSession, source_dir: str, output_dir: str | None =
     """
     store = Store(spark, output_dir)
     reviewed = materialize(writes.review_writes(Source(spark, source_dir).read("batch_writes")))
-    effective = store.table("effective_counters", "last_day(last_write_time)")
+    effective = store.table("effective_counters", monthly("last_write_time"))
     with store.transaction():
         concurrently(
             spark,
@@ -93,6 +93,11 @@ def counter_guard(spark: SparkSession, source_dir: str, output_dir: str | None =
     return writes.guarded_writes(reviewed)
 
 
+def counter_restores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each counter value that the guard refused, what stayed in effect, and who tried."""
+    return writes.restore_log(writes.review_writes(Source(spark, source_dir).read("batch_writes")))
+
+
 def write_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Old and new values and the writer of each save that changes counters or end time. Writes `write_audit`."""
     paired = writes.with_previous_write(Source(spark, source_dir).read("batch_writes"), writes.AUDITED)

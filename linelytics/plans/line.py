@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linelytics.config import PLANT, Plant
-from linelytics.events import audit_lines, lifecycle, segments, splices, stalls, stops, strips, updates
+from linelytics.events import audit_lines, lifecycle, polling, segments, splices, stalls, stops, strips, updates
 from linelytics.events.breakdowns import breakdown_log
 from linelytics.events.replay import Replay
 from linelytics.operators.sequences import Sequencer
@@ -21,8 +21,7 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def _replay(spark: SparkSession, source_dir: str, plant: Plant, groups: tuple[str, ...] | None = None) -> Replay:
-    source = Source(spark, source_dir)
-    return Replay.of_log(source.read("machine_state"), source.read("run_headers"), plant, groups)
+    return Replay.of_source(Source(spark, source_dir), plant, groups)
 
 
 def line_event_replay(
@@ -33,8 +32,7 @@ def line_event_replay(
     `batches`, the event tables, `event_log` and `quarantine` are replaced in one commit.
     """
     source, store = Source(spark, source_dir), Store(spark, output_dir)
-    state = source.read("machine_state")
-    replay = Replay.of_log(state, source.read("run_headers"), plant)
+    replay = Replay.of_source(source, plant)
     replay.keep("owned").keep("stop_events", "paper_splices", "strip_splices")
     store.write_all(
         **replay.batch_event_tables(),
@@ -43,7 +41,7 @@ def line_event_replay(
         strip_splices=replay.strip_splices,
         cip_log=replay.cip_log,
         event_log=audit_lines.event_log(replay),
-        quarantine=updates.nameless_rows(state),
+        quarantine=updates.nameless_rows(source.read("machine_state")),
     )
     return store.read("batches")
 
@@ -100,11 +98,23 @@ def strip_splices(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT)
     return splices.strip_splices(paired, strips.strip_headers(headers), order, plant)
 
 
+def polled_strip_runs(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
+    """The strip runs and splice counts that the polling service's once-a-second view gives."""
+    source = Source(spark, source_dir)
+    return polling.polled_strips(source.read("machine_state"), source.read("run_headers"), plant)
+
+
 def paper_splices(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The real paper reel changes of each batch, with the outfeed counter at each reel boundary."""
     return _replay(spark, source_dir, plant).paper_splices
 
 
+def reel_boundaries(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
+    """The outfeed counter at both ends of each finished paper reel, and the briks measured between."""
+    replay = _replay(spark, source_dir, plant)
+    return splices.reel_boundaries(replay.paper_splices, replay.by_batch)
+
+
 def inroll_snapshots(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The open batch's counters at each in-roll pulse."""
     replay = _replay(spark, source_dir, plant)

@@ -9,7 +9,7 @@ from linelytics.maintenance import evaluation, risk
 from linelytics.maintenance.risk import RISK, RiskSettings
 from linelytics.session import concurrently
 from linelytics.sources.source import Source
-from linelytics.sources.store import Store
+from linelytics.sources.store import Store, monthly
 
 
 def risk_holdout_split(spark: SparkSession, source_dir: str, *, settings: RiskSettings = RISK) -> DataFrame:
@@ -66,4 +66,4 @@ def maintenance_alerts(
     alerts = risk.score(model, risk.shift_readings(readings, plant), settings).selectExpr(
         "machine", "shift_start", "reading_count", "reading_id", "risk_pct", "risk_status"
     )
-    return store.table("maintenance_alerts", "last_day(shift_start)").upsert(alerts, ["machine", "shift_start"])
+    return store.table("maintenance_alerts", monthly("shift_start")).upsert(alerts, ["machine", "shift_start"])

@@ -53,8 +53,7 @@ def state_to_production_runs(
     source, store = Source(spark, source_dir), Store(spark, output_dir)
 
     def replay_batches() -> DataFrame:
-        replay = Replay.of_log(source.read("machine_state"), source.read("run_headers"), plant)
-        return store.write("batches", replay.batch_rows)
+        return store.write("batches", Replay.of_source(source, plant).batch_rows)
 
     def land_extracts() -> None:
         ingest, extracts = Ingest(source, store), (TRANSACTIONS, RESENDS, PRODUCTS)

@@ -114,7 +114,7 @@ def polled_batches(
     pacing: Pacing = UNTIL_CONSUMED,
     plant: Plant = PLANT,
 ) -> DataFrame:
-    """The polling service's rules on `plant.polled_groups`, in `polled_batches` and `polled_strips`."""
+    """The polling service's rules on `plant.polled_groups`, in `polled_batches` and `polled_strip_runs`."""
     source, store = Source(spark, source_dir), Store(spark, output_dir)
     maintain(source, LOG_AND_HEADERS, store, partial(poller.update_polled_runs, store, plant), pacing)
     return store.read("polled_batches")

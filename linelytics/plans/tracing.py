@@ -1,7 +1,9 @@
 """Jobs that trace supplier reels to pallets, and number bottle baskets."""
 
 from datetime import date, datetime
+from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from linelytics.config import PLANT, Plant
@@ -49,19 +51,44 @@ def reel_pallet_map(
     return store.read("reels_by_pallet")
 
 
-def trace_pallet(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """For every finished pallet, the supplier reels that fed it."""
-    return recall.trace_pallets(_reel_map(spark, source_dir, plant))
+def _wanted(spark: SparkSession, **choices: tuple) -> DataFrame | None:
+    """Every combination of the chosen values as a table, or None if nothing was chosen."""
+    chosen = {column: values for column, values in choices.items() if values}
+    rows = [dict(zip(chosen, values)) for values in product(*chosen.values())]
+    return spark.createDataFrame(pa.Table.from_pylist(rows)) if chosen else None
 
 
-def trace_reel(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """For every supplier reel, the pallets that it touched, across batches."""
-    return recall.trace_reels(_reel_map(spark, source_dir, plant))
+def trace_pallet(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    batch_ids: tuple[int, ...] = (),
+    pallet_nos: tuple[int, ...] = (),
+    plant: Plant = PLANT,
+) -> DataFrame:
+    """The supplier reels that fed every finished pallet, or the chosen ones."""
+    pallets = _wanted(spark, batch_id=batch_ids, pallet_no=pallet_nos)
+    return recall.trace_pallets(_reel_map(spark, source_dir, plant), pallets)
+
 
+def trace_reel(
+    spark: SparkSession, source_dir: str, *, barcodes: tuple[str, ...] = (), plant: Plant = PLANT
+) -> DataFrame:
+    """The pallets touched by every supplier reel, or by the chosen ones, across batches."""
+    return recall.trace_reels(_reel_map(spark, source_dir, plant), _wanted(spark, supplier_barcode=barcodes))
 
-def recall_scope(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """For every pallet, the pallets to recall if it is found bad: all those fed by any of its reels."""
-    return recall.recall_scope(_reel_map(spark, source_dir, plant))
+
+def recall_scope(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    batch_ids: tuple[int, ...] = (),
+    pallet_nos: tuple[int, ...] = (),
+    plant: Plant = PLANT,
+) -> DataFrame:
+    """For every pallet, or the chosen ones, what to recall if it is bad: all pallets fed by its reels."""
+    bad_pallets = _wanted(spark, batch_id=batch_ids, pallet_no=pallet_nos)
+    return recall.recall_scope(_reel_map(spark, source_dir, plant), bad_pallets)
 
 
 def recall_clusters(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:

@@ -15,24 +15,14 @@ from linelytics.operators.rows import merge
 from linelytics.reports import groups
 from linelytics.session import materialize
 from linelytics.sources.source import Source
-from linelytics.sources.store import Store
-from linelytics.tracker import runs, samples, scans, stored
-
-
-def _replay(source: Source, plant: Plant, machine_groups: tuple[str, ...] | None = None) -> Replay:
-    return Replay.of_log(source.read("machine_state"), source.read("run_headers"), plant, machine_groups)
-
-
-def _tracker_rows(source: Source, replay: Replay) -> DataFrame:
-    merged, _ = runs.merged_samples(samples.tracker_samples(replay, source.read("batch_writes")), replay.by_machine)
-    return runs.tracker_rows(merged, replay.plant).selectExpr(*runs.TRACKER_COLUMNS)
+from linelytics.sources.store import Store, monthly
+from linelytics.tracker import ratios, runs, samples, scans, stored
 
 
 def tracker_samples(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The newest batch's counters, scans and downtime as they stood at every splice pulse."""
     source = Source(spark, source_dir)
-    sampled = samples.tracker_samples(_replay(source, plant), source.read("batch_writes"))
-    return sampled.selectExpr(*samples.SAMPLE_COLUMNS)
+    return samples.tracker_samples(Replay.of_source(source, plant), source.read("batch_writes"))
 
 
 def run_tracker(
@@ -40,25 +30,30 @@ def run_tracker(
 ) -> DataFrame:
     """Live figures per machine and day, upserted into `run_tracker` by run key."""
     source = Source(spark, source_dir)
-    table = Store(spark, output_dir).table("run_tracker", "last_day(product_date)")
-    return table.upsert(_tracker_rows(source, _replay(source, plant)), ["run_key"])
+    tracker = runs.replay_tracker(Replay.of_source(source, plant), source.read("batch_writes"))
+    return Store(spark, output_dir).table("run_tracker", monthly("product_date")).upsert(tracker, ["run_key"])
+
+
+def tracker_board(
+    spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, plant: Plant = PLANT
+) -> DataFrame:
+    """The whole live tracker for dashboards: figures, ratios, and downtime split by cause."""
+    source = Source(spark, source_dir)
+    tracker = ratios.tracker_with_ratios(Replay.of_source(source, plant), source.read("batch_writes"))
+    return ratios.tracker_board(tracker, as_of, plant)
 
 
 def tracker_efficiency(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The tracker's waste and efficiency ratios, which fall back on scans when the outfeed reads zero."""
-    source = Source(spark, source_dir)
-    replay = _replay(source, plant)
-    sampled = samples.tracker_samples(replay, source.read("batch_writes"))
-    merged, by_run = runs.merged_samples(sampled, replay.by_machine)
-    return runs.tracker_efficiency(materialize(merged), by_run, plant)
+    return tracker_board(spark, source_dir, plant=plant).selectExpr("run_key", *ratios.RATIOS)
 
 
 def group_run_summary(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """Daily totals and losses per machine group, from the log. Published as a view of this name."""
     source = Source(spark, source_dir)
-    replay = _replay(source, plant, plant.pooled_groups + plant.itemised_groups)
+    replay = Replay.of_source(source, plant, plant.pooled_groups + plant.itemised_groups)
     replay.keep("owned").keep("stop_events").keep("breakdowns", "stall_events")
-    tracker = _tracker_rows(source, replay)
+    tracker = runs.replay_tracker(replay, source.read("batch_writes"))
     summary = groups.group_run_summary(tracker, replay.batches, replay.feed_segments, replay.breakdowns, plant)
     summary.createOrReplaceTempView("group_run_summary")
     return summary

@@ -28,14 +28,14 @@ def health_events(candidates: DataFrame, order: Sequencer, plant: Plant) -> Data
 
     A redelivered update falls within its own cooldown, so copies need no separate removal.
     """
-    judged = cooldown(candidates, order.within("event_kind"), plant.heartbeat_seconds)
+    judged = cooldown(order.thin_copies(candidates), order.within("event_kind"), plant.heartbeat_seconds)
     return judged.where("accepted").drop("accepted", "anchor_seq").withColumnRenamed("ts", "log_time")
 
 
 def heartbeat_gaps(rows: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
     """Silences between two of a machine's heartbeats."""
-    judged = cooldown(rows.selectExpr("machine", "ts", "seq", "step"), order, plant.heartbeat_seconds)
-    heartbeats, order = order.narrow(judged.where("accepted"))
+    candidates = order.thin_copies(rows.selectExpr("machine", "ts", "seq", "step"))
+    heartbeats, order = order.narrow(cooldown(candidates, order, plant.heartbeat_seconds).where("accepted"))
     return (
         order.scan(heartbeats, silence_start=previous("ts"), step_before=previous("step"))
         .selectExpr(

@@ -29,9 +29,9 @@ _LOG_COLUMNS = ("write_no", "batch_id", f"{clean_name()} AS machine", "ts AS log
 
 def with_previous_write(writes: DataFrame, columns: Iterable[str], **running: Running) -> DataFrame:
     """Drop redeliveries, and add the batch's previous write's `columns` and any other running values."""
-    order = Sequencer.fit(writes, ["batch_id"], WRITE_ORDER)
+    order = Sequencer.fit(["batch_id"], WRITE_ORDER, writes)
     before = {f"prev_{column}": previous(column) for column in ("write_no", *columns)}
-    return order.scan(writes, **before, **running).where("write_no IS DISTINCT FROM prev_write_no")
+    return order.scan(order.thin_copies(writes), **before, **running).where("write_no IS DISTINCT FROM prev_write_no")
 
 
 def review_writes(writes: DataFrame) -> DataFrame:

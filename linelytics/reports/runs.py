@@ -10,7 +10,7 @@ from linelytics.functions.clock import clock_minutes, day_label, week_label
 from linelytics.functions.kpis import efficiency, lost_briks, own_downtime, ratio
 from linelytics.functions.machines import in_groups
 from linelytics.functions.sql import exprs, literal, only_if
-from linelytics.operators.rows import stack
+from linelytics.operators.rows import lookup, stack
 
 # A run key's date and group letter.
 GROUP_DAY = "left(run_key, 9) AS group_day"
@@ -34,7 +34,8 @@ def production_runs(batches: DataFrame, transactions: DataFrame, resends: DataFr
         )
     )
     plans = transactions.groupBy(*exprs(GROUP_DAY)).agg(*exprs("min(plan_production_date) AS plan_production_date"))
-    joined = batches.selectExpr("*", GROUP_DAY).join(amounts, "run_key", "left").join(plans, "group_day", "left")
+    joined = lookup(batches, amounts, ["run_key"], "left")
+    joined = lookup(joined.selectExpr("*", GROUP_DAY), plans, ["group_day"], "left")
     allowed_waste = f"out_feed_mc * {literal(plant.filler_waste_target)}"
     return joined.selectExpr(
         "batch_id",
@@ -82,7 +83,7 @@ def live_runs(runs: DataFrame, state: DataFrame, as_of: datetime, plant: Plant)
         "efficiency_live": ("efficiency", efficiency("outfeed", live_minutes, plant)),
     }
     identity = ("batch_id", "run_key", "machine", "product_date")
-    overlaid = runs.join(counters, "machine", "left").selectExpr(
+    overlaid = lookup(runs, counters, ["machine"], "left").selectExpr(
         *identity,
         "fg_briks_amount",
         "total_downtime_seconds / 60 AS downtime_minutes",

@@ -24,6 +24,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         map={
             **REQUIRED_SETTINGS,
             "spark.ui.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

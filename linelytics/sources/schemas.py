@@ -61,3 +61,8 @@ SCHEMAS = {
         reading_id bigint, machine string, ts timestamp,
         running_hour double, heat_c double, vibration double, breakdown int""",
 }
+
+
+def declared_columns(table: str) -> dict[str, str]:
+    """The table's column names and types, in order."""
+    return dict(column.split() for column in SCHEMAS[table].split(","))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linelytics.session import prepare
+from linelytics.sources import database
 from linelytics.sources.files import Folder
-from linelytics.sources.schemas import SCHEMAS
+from linelytics.sources.schemas import SCHEMAS, declared_columns
 
 
 class SchemaMismatch(ValueError):
@@ -13,20 +14,25 @@ class SchemaMismatch(ValueError):
 
 
 class Source:
-    """A folder with one Parquet file or folder per table, named `<table>.parquet`."""
+    """A folder with one Parquet file or folder per table, named `<table>.parquet`, or a `jdbc:` URL."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = prepare(spark)
-        self.folder = str(folder).rstrip("/")
+        self.location = str(location).rstrip("/")
+        self.is_database = self.location.startswith("jdbc:")
         self._checked = set()
 
     def read(self, table: str) -> DataFrame:
+        if self.is_database:
+            return database.read_table(self._load_over_jdbc, table)
         self._check(table)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
     def stream(self, table: str, max_files: int | None = None) -> DataFrame:
         """The table as a stream of its files, at most `max_files` of them per increment."""
-        files, name = Folder(self.spark, self.folder), f"{table}.parquet"
+        if self.is_database:
+            raise ValueError("Streams read files; have the collector write its rows to a folder")
+        files, name = Folder(self.spark, self.location), f"{table}.parquet"
         single_file = files.is_file(name)
         if single_file or files.names(name):
             self._check(table)
@@ -34,21 +40,26 @@ class Source:
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # The file source refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}}}" if single_file else f"{self.folder}/{name}")
+        return reader.parquet(f"{self.location}/{{{name}}}" if single_file else self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.location}/{table}.parquet"
+
+    def _load_over_jdbc(self, **options: str) -> DataFrame:
+        return self.spark.read.load(format="jdbc", **database.connection_options(self.spark, self.location) | options)
 
     def _check(self, table: str) -> None:
         if table not in self._checked:
-            check_schema(table, self.spark.read.parquet(f"{self.folder}/{table}.parquet").schema)
+            check_schema(table, self.spark.read.parquet(self._path(table)).schema)
             self._checked.add(table)
 
 
 def check_schema(table: str, stored: StructType) -> None:
     """Fail early, because Spark would read a missing column as all nulls. Extra columns are fine."""
     found = {field.name.lower(): field.dataType.simpleString().removesuffix("_ntz") for field in stored}
-    declared = (column.split() for column in SCHEMAS[table].split(","))
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
-        for name, kind in declared
+        for name, kind in declared_columns(table).items()
         if found.get(name) != kind
     ]
     if problems:

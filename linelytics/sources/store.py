@@ -26,6 +26,15 @@ UNDATED = "undated"
 MAX_FOLDERS_PER_DAY = 32
 
 
+def weekly(time: str) -> str:
+    """A `dated_by` for thin tables. A period goes by its last day, so that skipping earlier days stays safe."""
+    return f"next_day({time}, 'SUN')"
+
+
+def monthly(time: str) -> str:
+    return f"last_day({time})"
+
+
 class Store:
     """The tables and notes in one folder. Without a path, a new scratch folder is used."""
 

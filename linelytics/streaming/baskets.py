@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from linelytics.functions.sql import only_if
 from linelytics.operators.rows import stack
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store
+from linelytics.sources.store import Store, monthly
 from linelytics.traceability import baskets
 
 
@@ -14,7 +14,7 @@ def update_baskets(store: Store, edits: DataFrame) -> None:
 
     Every basket's deciding edit is remembered, deletions too, so a late edit cannot undo a newer one.
     """
-    remembered, table = store.table("deciding_edits", "last_day(ts)"), store.table("baskets", baskets.BASKET_PERIOD)
+    remembered, table = store.table("deciding_edits", monthly("ts")), store.table("baskets", baskets.BASKET_PERIOD)
     if remembered.exists():
         edits = stack(edits, remembered.read().join(edits, "basket_id", "left_semi"))
     deciding = materialize(baskets.last_edits(edits))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from linelytics.quality.writes import effective_counters, restore_log, review_writes, write_audit
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, Table
+from linelytics.sources.store import Store, Table, monthly
 from linelytics.streaming.history import WriteHistory
 
 
@@ -30,7 +30,7 @@ def update_guard(store: Store, writes: DataFrame) -> None:
 def _results(store: Store, saves: DataFrame) -> list[tuple[Table, DataFrame]]:
     reviewed = materialize(review_writes(saves))
     return [
-        (store.table("effective_counters", "last_day(last_write_time)"), effective_counters(reviewed)),
-        (store.table("restore_log", "last_day(log_time)"), restore_log(reviewed)),
-        (store.table("write_audit", "last_day(log_time)"), write_audit(reviewed)),
+        (store.table("effective_counters", monthly("last_write_time")), effective_counters(reviewed)),
+        (store.table("restore_log", monthly("log_time")), restore_log(reviewed)),
+        (store.table("write_audit", monthly("log_time")), write_audit(reviewed)),
     ]

@@ -11,7 +11,7 @@ from linelytics.functions.clock import DAY
 from linelytics.functions.sql import exprs
 from linelytics.operators.rows import latest_per_key, stack
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, Table
+from linelytics.sources.store import Store, Table, monthly, weekly
 
 
 def first_day(rows: DataFrame, time: str) -> date:
@@ -96,7 +96,7 @@ class UpdateHistory:
             self.store.spark,
             lambda: self.log.append(rows),
             lambda: self.day_ends.overwrite(day_ends.drop("day")),
-            lambda: self.store.table("quarantine", "last_day(ts)").append(nameless_rows(state)),
+            lambda: self.store.table("quarantine", monthly("ts")).append(nameless_rows(state)),
         )
         return Rewind() if is_first else Rewind.to_earliest(rows.selectExpr("machine", f"{since} AS since"))
 
@@ -117,9 +117,9 @@ class WriteHistory:
 
     def __init__(self, store: Store):
         self.store = store
-        self.log = store.table("received_writes", "next_day(ts, 'SUN')")
+        self.log = store.table("received_writes", weekly("ts"))
         # When each batch was first saved, so that reading a batch's saves can skip the weeks before.
-        self.first_writes = store.table("first_writes", "last_day(ts)")
+        self.first_writes = store.table("first_writes", monthly("ts"))
 
     def absorb(self, writes: DataFrame) -> None:
         times = writes.selectExpr("batch_id", "ts")

@@ -18,11 +18,10 @@ from linelytics.functions.machines import in_groups, named_like
 from linelytics.functions.sql import exprs
 from linelytics.operators.rows import latest_per_key, stack
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, Table
+from linelytics.sources.store import Store, Table, monthly, weekly
 from linelytics.streaming.history import Rewind, UpdateHistory, WriteHistory
 from linelytics.streaming.stamps import BatchStamps
-from linelytics.tracker.runs import TRACKER_COLUMNS, merged_samples, tracker_rows, with_scans
-from linelytics.tracker.samples import tracker_samples
+from linelytics.tracker.runs import replay_tracker
 from linelytics.tracker.scans import changed_scans
 
 # The time by which each event table is split into weeks.
@@ -61,8 +60,8 @@ class LineHistory:
 def update_line_events(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
     """Keep `batches` and the event tables current. Stored batches also carry their segment sums."""
     line = LineHistory(store, plant)
-    tables = {name: store.table(name, f"next_day({time}, 'SUN')") for name, time in EVENT_TIMES.items()}
-    batch_table = store.table("batches", "last_day(product_date)")
+    tables = {name: store.table(name, weekly(time)) for name, time in EVENT_TIMES.items()}
+    batch_table = store.table("batches", monthly("product_date"))
     rewind = line.absorb(state, headers)
     if rewind.is_total:
         replay = line.replay(line.stamps.restamp(rewind), rewind)
@@ -133,7 +132,7 @@ def _replace_runs(table: Table, rows: DataFrame, runs: DataFrame, key: str, hori
 def update_run_tracker(store: Store, plant: Plant, state: DataFrame, headers: DataFrame, writes: DataFrame) -> None:
     """Keep `run_tracker` current, with scans acting as soon as they are saved."""
     line, saves = LineHistory(store, plant), WriteHistory(store)
-    table = store.table("run_tracker", "last_day(product_date)")
+    table = store.table("run_tracker", monthly("product_date"))
     rewind, _ = concurrently(store.spark, lambda: line.absorb(state, headers), lambda: saves.absorb(writes))
     if rewind.is_total:
         table.overwrite(_tracker(line.replay(line.stamps.restamp(rewind), rewind), saves.log.read()))
@@ -168,15 +167,13 @@ def _first_open_dates(tracker: DataFrame, batches: DataFrame, scanned: DataFrame
 
 
 def _tracker(replay: Replay, writes: DataFrame) -> DataFrame:
-    merged, _ = merged_samples(tracker_samples(replay, writes), replay.by_machine)
-    rows = with_scans(tracker_rows(merged, replay.plant), changed_scans(writes, replay.batches))
-    return rows.selectExpr(*TRACKER_COLUMNS)
+    return replay_tracker(replay, writes, changed_scans(writes, replay.batches))
 
 
 def update_live_counters(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
     """Keep `live_counters` current: the last counters that each batch saw while it was unended."""
     watched = named_like(plant.live_counter_machines)
-    history, table = UpdateHistory(store, watched), store.table("live_counters", "last_day(last_updated)")
+    history, table = UpdateHistory(store, watched), store.table("live_counters", monthly("last_updated"))
     stamps = BatchStamps(store, history.log, plant, watched)
     rewind = stamps.absorb(headers, history.absorb(state))
     batches = stamps.restamp(rewind)
@@ -189,8 +186,9 @@ def update_live_counters(store: Store, plant: Plant, state: DataFrame, headers:
 
 
 def _last_counters(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    counters = rows.selectExpr("machine", "ts", "seq", "step", "infeed", "outfeed")
-    copied = with_owners(counters, batches, machine_order(rows)).selectExpr(
+    order = machine_order(rows)
+    counters = order.thin_copies(rows.selectExpr("machine", "ts", "seq", "step", "infeed", "outfeed"))
+    copied = with_owners(counters, batches, order).selectExpr(
         "unended_id AS batch_id",
         "machine",
         "infeed AS in_feed_mc",

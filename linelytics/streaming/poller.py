@@ -11,15 +11,15 @@ from linelytics.functions.sql import exprs, sums
 from linelytics.operators.rows import stack
 from linelytics.operators.sequences import Sequencer
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, Table
+from linelytics.sources.store import Store, Table, monthly, weekly
 from linelytics.streaming.history import Rewind, UpdateHistory
 from linelytics.streaming.stamps import BatchStamps
 
 
 def update_polled_runs(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
-    """Keep `polled_batches` and `polled_strips` current."""
+    """Keep `polled_batches` and `polled_strip_runs` current."""
     polled = in_groups(plant.polled_groups)
-    history, event_table = UpdateHistory(store, polled), store.table("poll_events", "next_day(ts, 'SUN')")
+    history, event_table = UpdateHistory(store, polled), store.table("poll_events", weekly("ts"))
     stamps = BatchStamps(store, event_table, plant, polled)
     # A late update can displace the poll of its second, so the whole second is rewound.
     rewind = history.absorb(state, since="date_trunc('second', ts)")
@@ -30,13 +30,13 @@ def update_polled_runs(store: Store, plant: Plant, state: DataFrame, headers: Da
     order = machine_order(events, headers)
 
     def update_batches() -> None:
-        table = store.table("polled_batches", "last_day(start_time)")
+        table = store.table("polled_batches", monthly("start_time"))
         batches = stamps.restamp(rewind)
         counts = _recount(polling.paper_pulses(events, batches, order), table, "batch_id", rewind, order, plant)
         rewind.replace_machines(table, polling.batch_table(batches, counts))
 
     def update_strips() -> None:
-        table = store.table("polled_strips", "last_day(start_time)")
+        table = store.table("polled_strip_runs", monthly("start_time"))
         runs = _restamp_strips(store, events, headers, rewind, order)
         counts = _recount(polling.strip_pulses(events, runs, order), table, "strip_id", rewind, order, plant)
         rewind.replace_machines(table, polling.strip_table(runs, counts))
@@ -46,7 +46,7 @@ def update_polled_runs(store: Store, plant: Plant, state: DataFrame, headers: Da
 
 def _restamp_strips(store: Store, events: DataFrame, headers: DataFrame, rewind: Rewind, order: Sequencer) -> DataFrame:
     """The rewound machines' strip runs. Their stamps from before the rewind stand in for the old polls."""
-    table = store.table("strip_stamps", "last_day(created_at)")
+    table = store.table("strip_stamps", monthly("created_at"))
     if not rewind.is_total:
         stamping = "stack(2, 10, start_time, start_seq, 13, end_time, end_seq) AS (step, ts, seq)"
         events = stack(events, rewind.before(table.read().selectExpr("machine", stamping)))
@@ -57,7 +57,7 @@ def _restamp_strips(store: Store, events: DataFrame, headers: DataFrame, rewind:
 
 def _recount(pulses: DataFrame, runs: Table, key: str, rewind: Rewind, order: Sequencer, plant: Plant) -> DataFrame:
     """Judge the rewound pulses, and correct each run's stored splice count by the difference."""
-    table = runs.store.table(f"{runs.name}_splices", "next_day(ts, 'SUN')")
+    table = runs.store.table(f"{runs.name}_splices", weekly("ts"))
     if rewind.is_total:
         table.overwrite(polling.counted_splices(pulses, order, plant))
         return polling.splice_counts(table.read())

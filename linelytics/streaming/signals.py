@@ -10,7 +10,7 @@ from linelytics.functions.machines import SIGNALS
 from linelytics.operators.rows import stack
 from linelytics.quality.feed import health_candidates, health_events
 from linelytics.reports.performance import WINDOW_SECONDS, two_hour_performance
-from linelytics.sources.store import Store
+from linelytics.sources.store import Store, monthly
 from linelytics.streaming.history import Rewind, UpdateHistory
 
 
@@ -57,5 +57,5 @@ def update_performance(store: Store, plant: Plant, state: DataFrame) -> None:
         points = stack(rewind.points, history.predecessors(rewind).selectExpr("machine", "ts AS since"))
         rewind = Rewind.to_earliest(points.selectExpr("machine", f"{window_start('since', WINDOW_SECONDS)} AS since"))
     rows = history.since(rewind)
-    table = store.table("two_hour_performance", "last_day(window_start)")
+    table = store.table("two_hour_performance", monthly("window_start"))
     rewind.replace_tail(table, two_hour_performance(rows, machine_order(rows), plant), "window_start")

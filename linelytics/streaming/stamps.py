@@ -8,7 +8,7 @@ from linelytics.events.updates import machine_order, with_clean_names
 from linelytics.functions.sql import exprs
 from linelytics.operators.rows import stack
 from linelytics.session import materialize
-from linelytics.sources.store import Store, Table
+from linelytics.sources.store import Store, Table, monthly
 from linelytics.streaming.history import Rewind
 
 
@@ -20,8 +20,8 @@ class BatchStamps:
 
     def __init__(self, store: Store, updates: Table, plant: Plant, condition: str = "true"):
         self.updates, self.plant, self.condition = updates, plant, condition
-        self.header_table = store.table("received_headers", "last_day(created_at)")
-        self.table = store.table("batch_stamps", "last_day(created_at)")
+        self.header_table = store.table("received_headers", monthly("created_at"))
+        self.table = store.table("batch_stamps", monthly("created_at"))
 
     def absorb(self, headers: DataFrame, rewind: Rewind) -> Rewind:
         """Store new headers and rewind their machines to their creation, too."""

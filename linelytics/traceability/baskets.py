@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from linelytics.operators.rows import latest_per_key, stack
 from linelytics.operators.sequences import Sequencer, total
+from linelytics.sources.store import monthly
 
 BASKET_COLUMNS = ("basket_id", "product_id", "basket_type", "barcode")
 # A product's baskets are edited at about the same time, so a renumbering rewrites few months.
-BASKET_PERIOD = "last_day(edited_at)"
+BASKET_PERIOD = monthly("edited_at")
 
 
 def last_edits(edits: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def surviving_baskets(deciding: DataFrame) -> DataFrame:
 
 def number_baskets(baskets: DataFrame) -> DataFrame:
     """Add `basket_no`, from 1 in id order. A null product or type is a value of its own."""
-    order = Sequencer.fit(baskets, ["product_id", "basket_type"], ["basket_id"])
+    order = Sequencer.fit(["product_id", "basket_type"], ["basket_id"], baskets)
     return order.scan(baskets, basket_no=total("1"))
 
 

@@ -2,14 +2,15 @@
 
 A pallet is a batch, a supplier and a pallet number; a missing supplier is a supplier of its own.
 A reel is a barcode, across batches. Lists are only ever gathered within one batch, whose reel
-slots bound them.
+slots bound them. Joins carry a merge hint because Spark's size estimates ignore `explode`, and it
+would broadcast a map that is far too large.
 """
 
 from pyspark.sql import DataFrame
 
 from linelytics.functions.sql import exprs
 from linelytics.operators.components import connected_components
-from linelytics.operators.rows import having_keys
+from linelytics.operators.rows import having_keys, lookup
 from linelytics.session import materialize
 
 PALLET = ("batch_id", "supplier_no", "pallet_no")
@@ -47,7 +48,7 @@ def trace_reels(reel_map: DataFrame, barcodes: DataFrame | None = None) -> DataF
     totals = touched.groupBy("supplier_barcode").agg(
         *exprs("count(DISTINCT batch_id) AS reel_batch_count", "sum(pallet_count) AS reel_pallet_count")
     )
-    return touched.join(totals, "supplier_barcode")
+    return lookup(touched.hint("merge"), totals, ["supplier_barcode"])
 
 
 def recall_scope(
@@ -61,7 +62,7 @@ def recall_scope(
     known = reel_map.where("supplier_barcode IS NOT NULL")
     links = materialize(known.selectExpr("supplier_barcode", *PALLET).distinct())
     salts = links.groupBy("supplier_barcode").agg(*exprs(f"ceil(count(*) / {pallets_per_task}) AS salts"))
-    sized = links.join(salts.where("salts > 1"), "supplier_barcode", "left").fillna({"salts": 1})
+    sized = lookup(links, salts.where("salts > 1"), ["supplier_barcode"], "left").fillna({"salts": 1})
     bad = (sized if bad_pallets is None else having_keys(sized, bad_pallets)).selectExpr(
         "supplier_barcode",
         f"pmod(xxhash64({', '.join(PALLET)}), salts) AS salt",
@@ -85,11 +86,12 @@ def recall_clusters(reel_map: DataFrame) -> DataFrame:
     labels = materialize(connected_components(pallets.selectExpr("node AS a", "explode(reels) AS b")))
     reels = labels.groupBy("root").agg(*exprs("min(node) AS cluster_barcode", "count(*) AS reel_count"))
     reach = (
-        pallets.join(labels, "node")
+        pallets.join(labels.hint("merge"), "node")
         .groupBy("root")
         .agg(*exprs("count(*) AS pallet_count", "count(DISTINCT batch_id) AS batch_count"))
     )
-    return labels.join(reels.join(reach, "root"), "root").drop("root").withColumnRenamed("node", "supplier_barcode")
+    members = labels.selectExpr("root", "node AS supplier_barcode").hint("merge")
+    return lookup(members, reels.join(reach.hint("merge"), "root"), ["root"]).drop("root")
 
 
 def supplier_reach(reel_map: DataFrame) -> DataFrame:

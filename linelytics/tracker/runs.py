@@ -9,13 +9,14 @@ the row is one aggregation rather than a chain of merges.
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
+from linelytics.events.replay import Replay
 from linelytics.functions.clock import clock_minutes
-from linelytics.functions.kpis import efficiency, filler_waste, lost_briks, operator_waste, ratio
+from linelytics.functions.kpis import filler_waste, operator_waste
 from linelytics.functions.machines import in_groups
 from linelytics.functions.sql import exprs, only_if
 from linelytics.operators.rows import latest_per_key, merge
-from linelytics.operators.sequences import Sequencer, highest, lowest, previous
-from linelytics.tracker.samples import FIGURES
+from linelytics.operators.sequences import Sequencer, highest, lowest
+from linelytics.tracker.samples import FIGURES, samples_with_closings
 
 TRACKER_COLUMNS = (
     "run_key",
@@ -40,9 +41,16 @@ TRACKER_COLUMNS = (
 RUN = ("machine", "product_date", "run_key")
 
 
-def merged_samples(samples: DataFrame, by_machine: Sequencer) -> tuple[DataFrame, Sequencer]:
+def replay_tracker(replay: Replay, writes: DataFrame, scans: DataFrame | None = None) -> DataFrame:
+    """The tracker table. Saved scan totals reach it through the samples, and `scans` also act at once."""
+    merged, _ = merged_samples(replay, writes)
+    rows = tracker_rows(merged, replay.plant)
+    return (rows if scans is None else _with_scans(rows, scans)).selectExpr(*TRACKER_COLUMNS)
+
+
+def merged_samples(replay: Replay, writes: DataFrame) -> tuple[DataFrame, Sequencer]:
     """The samples from each row's insert on, marked `inserts` and `live`, and their order per row."""
-    samples, by_run = by_machine.within("product_date").narrow(samples)
+    samples, by_run = replay.by_machine.within("product_date").narrow(samples_with_closings(replay, writes))
     marked = by_run.scan(
         samples,
         inserted=lowest(only_if("start_time IS NOT NULL", "struct(at, next_end.closing.at AS ends_at)")),
@@ -56,7 +64,8 @@ def merged_samples(samples: DataFrame, by_machine: Sequencer) -> tuple[DataFrame
     return merged, by_run
 
 
-def _last(value: str, condition: str) -> str:
+def last_sampled(value: str, condition: str) -> str:
+    """An aggregate for the value, null included, on the last sample that meets the condition."""
     return f"max_by({value}, at) FILTER (WHERE {condition})"
 
 
@@ -72,10 +81,10 @@ def tracker_rows(merged: DataFrame, plant: Plant) -> DataFrame:
             "min(struct(at, end_time AS time, next_cleaning)) FILTER (WHERE end_time IS NOT NULL) AS seen_ended",
             "min(struct(at, end_time_cip AS time, last_end)) FILTER (WHERE end_time_cip IS NOT NULL) AS seen_cleaned",
             f"max(struct(at, run_duration_minutes, struct({', '.join(FIGURES)}) AS figures)) AS latest",
-            f"{_last('in_feed_mc', 'inserts OR live AND in_feed_mc > 0')} AS in_feed_mc",
-            f"{_last('out_feed_mc', 'inserts OR live AND out_feed_mc > 0')} AS out_feed_mc",
-            f"{_last(filler_waste(), f'live AND {filler_waste()} IS NOT NULL')} AS waste_tba",
-            f"{_last(operator_waste(), 'live AND in_feed_mc > 0')} AS waste_op",
+            f"{last_sampled('in_feed_mc', 'inserts OR live AND in_feed_mc > 0')} AS in_feed_mc",
+            f"{last_sampled('out_feed_mc', 'inserts OR live AND out_feed_mc > 0')} AS out_feed_mc",
+            f"{last_sampled(filler_waste(), f'live AND {filler_waste()} IS NOT NULL')} AS waste_tba",
+            f"{last_sampled(operator_waste(), 'live AND in_feed_mc > 0')} AS waste_op",
             "max(ts) FILTER (WHERE live AND in_feed_mc > 0) AS counted_at",
         )
     )
@@ -103,7 +112,7 @@ def tracker_rows(merged: DataFrame, plant: Plant) -> DataFrame:
     ).selectExpr(*TRACKER_COLUMNS, "end_stamp", "latest.at.ts AS sampled_at", "counted_at")
 
 
-def with_scans(rows: DataFrame, scans: DataFrame) -> DataFrame:
+def _with_scans(rows: DataFrame, scans: DataFrame) -> DataFrame:
     """Let `scans.changed_scans` act on `tracker_rows` when they happen, not only at the next sample.
 
     A sample always overwrites the scan total, so only a run's last scan can leave a trace.
@@ -114,45 +123,3 @@ def with_scans(rows: DataFrame, scans: DataFrame) -> DataFrame:
         "last_updated": "greatest(change.ts, last_updated)",
     }
     return merge(rows, latest_per_key(scans, ["run_key"], ["ts", "write_no"]), ["run_key"], update).drop("merged")
-
-
-def tracker_efficiency(merged: DataFrame, by_run: Sequencer, plant: Plant) -> DataFrame:
-    """Each run's waste and efficiency ratios, falling back on scans when the outfeed reads zero.
-
-    Live samples set a ratio whenever they can compute it. After them each run end that stamps the
-    row recomputes the efficiencies from the frozen outfeed and the scan total of that moment.
-    """
-    rows = tracker_rows(merged, plant).selectExpr(*RUN, "end_stamp", "start_time AS run_start", "out_feed_mc AS run_out")
-    ahead = by_run.backwards().scan(merged, next_sample=previous("struct(last_end)")).join(rows, list(RUN))
-    # The last run end that stamps the row while this sample's scan total is the stored one.
-    stamp = "IF(next_sample IS NULL OR end_stamp < next_sample.last_end, end_stamp, next_sample.last_end)"
-    samples = ahead.selectExpr(
-        "*",
-        "CASE WHEN out_feed_mc > 0 THEN out_feed_mc WHEN scanned_briks > 0 THEN scanned_briks END AS base",
-        f"{only_if('end_stamp IS NOT NULL', stamp)} AS stamp",
-    )
-    timed = "live AND run_duration_minutes > 0"
-    stamped_scans = efficiency("scanned_briks", clock_minutes("run_start", "stamp.time"), plant)
-    ratios = {
-        "waste_tba_pct": (ratio("in_feed_mc - out_feed_mc", "base"), "live AND base > 0 AND in_feed_mc > 0"),
-        "lost": (ratio(lost_briks("total_downtime_seconds", plant), "base"), "live AND base > 0"),
-        "sampled_outfeed": (
-            efficiency("base", "run_duration_minutes", plant),
-            f"{timed} AND base > 0 AND out_feed_mc >= 0",
-        ),
-        "sampled_scans": (efficiency("scanned_briks", "run_duration_minutes", plant), f"{timed} AND scanned_briks > 0"),
-        "stamped": (f"struct({stamped_scans} AS scans)", "stamp.at > at AND scanned_briks > 0"),
-    }
-    runs = samples.groupBy(*RUN, "end_stamp", "run_start", "run_out").agg(
-        *exprs(*(f"{_last(value, condition)} AS {name}" for name, (value, condition) in ratios.items()))
-    )
-    stamped_outfeed = efficiency("run_out", clock_minutes("run_start", "end_stamp.time"), plant)
-    return runs.selectExpr(
-        "run_key",
-        "waste_tba_pct",
-        f"""CASE WHEN end_stamp IS NOT NULL AND run_out > 0 THEN {stamped_outfeed}
-                 WHEN stamped IS NOT NULL THEN stamped.scans
-                 ELSE sampled_outfeed END AS efficiency_outfeed""",
-        "IF(stamped IS NULL, sampled_scans, stamped.scans) AS efficiency_scanned",
-        "lost AS efficiency_lost_downtime",
-    )

@@ -30,15 +30,23 @@ SAMPLE_COLUMNS = (
 
 
 def tracker_samples(replay: Replay, writes: DataFrame) -> DataFrame:
-    """One row per pulse whose latest batch has a date: `SAMPLE_COLUMNS` and the machine's closings.
+    """One row of `SAMPLE_COLUMNS` per pulse whose latest batch has a date, at any step and without cooldown."""
+    return _samples(_with_batch_so_far(replay), replay, writes).selectExpr(*SAMPLE_COLUMNS)
+
+
+def samples_with_closings(replay: Replay, writes: DataFrame) -> DataFrame:
+    """`tracker_samples`, each with the closings of its machine.
 
     A *closing* is a run end or a final cleaning, as a struct of its position `at` and the `time`
     it would stamp on a tracker row. `last_end`, `next_end`, `final_end` and `next_cleaning` are
     those around the sample. A cleaning also carries the `last_end` before it, and `next_end` the
     `next_cleaning` after it, so a run's whole ending can be read off its samples.
     """
-    sampled = _with_closings(_with_batch_so_far(replay), replay).where("is_pulse AND product_date IS NOT NULL")
-    sampled = sampled.selectExpr(
+    return _samples(_with_closings(_with_batch_so_far(replay), replay), replay, writes)
+
+
+def _samples(ticks: DataFrame, replay: Replay, writes: DataFrame) -> DataFrame:
+    sampled = ticks.where("is_pulse AND product_date IS NOT NULL").selectExpr(
         "* EXCEPT (is_pulse, is_cleaning, is_end)",
         f"{run_key()} AS run_key",
         f"{clock_minutes('start_time', 'coalesce(end_time, ts)')} AS run_duration_minutes",
@@ -101,8 +109,8 @@ def _with_figures(sampled: DataFrame, replay: Replay, writes: DataFrame) -> Data
     stalls = replay.stall_events.where("opens").selectExpr("batch_id", "0 AS turn", stall_changes).where("ts IS NOT NULL")
     probes = sampled.selectExpr("batch_id", "ts", "seq", "1 AS turn", "struct(*) AS sample")
 
-    measured = stack(replay.owned.selectExpr("latest_id AS batch_id", "ts"), writes.selectExpr("batch_id", "ts"))
-    by_batch = Sequencer.fit(measured.where("batch_id IS NOT NULL"), ["batch_id"], [*EVENT_ORDER, "turn"])
+    pulses = replay.owned.where(f"{any_pulse()} AND latest_id IS NOT NULL").selectExpr("latest_id AS batch_id", "ts")
+    by_batch = Sequencer.fit(["batch_id"], [*EVENT_ORDER, "turn"], pulses, scans, stops)
     totals = by_batch.scan(
         stack(probes, scans, stops, stalls),
         scanned_briks=last("scan_total"),

@@ -1,3 +1,4 @@
+import inspect
 import os
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -50,7 +51,8 @@ def run_jobs(spark):
 
     def run(names: Iterable[str], source: str, output: Path | None = None) -> dict[str, Future]:
         def result(name: str):
-            return JOBS[name](spark, source, *([str(output / name)] if output else [])).toArrow()
+            keeps_tables = output and "output_dir" in inspect.signature(JOBS[name]).parameters
+            return JOBS[name](spark, source, *([str(output / name)] if keeps_tables else [])).toArrow()
 
         with ThreadPoolExecutor(6) as pool:
             return {name: pool.submit(result, name) for name in names}

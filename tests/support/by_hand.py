@@ -8,6 +8,7 @@ from tests.support.sequential import (
     EPOCH,
     PULSES,
     SPLICE_WAIT,
+    clean,
     clock,
     ordered_writes,
     pick,
@@ -33,6 +34,8 @@ def expected_tables(state: list[dict], headers: list[dict], writes: list[dict])
     _guard(writes, out)
     _feed_reports(state, out)
     _stop_classes(out)
+    _reel_boundaries(out)
+    _tracker_board(out)
     _phantoms(state, out)
     _group_summary(out)
     _shadow_diff(headers, out)
@@ -104,7 +107,7 @@ def _polled_runs(runs: dict, out: dict) -> None:
             if run.kind == "PAPER":
                 out["polled_batches"].append(row | counters | {"batch_id": run.header_id})
             elif run.kind == "STRIP":
-                out["polled_strips"].append(row | {"strip_id": run.header_id})
+                out["polled_strip_runs"].append(row | {"strip_id": run.header_id})
 
 
 def _guard(writes: list[dict], out: dict) -> None:
@@ -115,6 +118,10 @@ def _guard(writes: list[dict], out: dict) -> None:
             refused = [] if save["is_trusted"] else wiped
             held = pick(save, *GUARDED) | pick(held, *refused)
             restored += bool(refused)
+            writer = pick(save, "write_no", "batch_id", "app_name", "login_name", "host_name")
+            for column in refused:
+                values = {"column_name": column, "refused_value": save[column], "restored_value": held[column]}
+                out["counter_restores"].append(writer | values | {"machine": clean(save["machine"]), "log_time": save["ts"]})
             audited += any(save[column] != before.get(column) for column in (*GUARDED, "end_time"))
             verdict = {"restored_columns": ",".join(refused)}
             out["counter_guard"].append(pick(save, "write_no", "batch_id", "ts") | held | verdict)
@@ -155,6 +162,29 @@ def _stop_classes(out: dict) -> None:
         out["stop_classes"].append(dict(zip(("machine", "stop_date", "stop_class"), group)) | totals)
 
 
+def _reel_boundaries(out: dict) -> None:
+    for splices in grouped(out["paper_splices"], lambda row: row["batch_id"]).values():
+        for before, splice in pairwise([{"counter_outfeed": 0}, *splices]):
+            start, end = before["counter_outfeed"], splice["counter_outfeed"]
+            length = None if start is None or end is None or end < start else end - start
+            reel = {"reel_seq": splice["splice_no"], "start_outfeed": start, "end_outfeed": end, "measured_briks": length}
+            out["reel_boundaries"].append(pick(splice, "batch_id", "machine", "splice_time") | reel)
+
+
+def _tracker_board(out: dict) -> None:
+    for run, ratios in zip(out["run_tracker"], out["tracker_efficiency"]):
+        seconds, de_seconds = run["total_downtime_seconds"], run["de_downtime_seconds"]
+        derived = {
+            "total_downtime_minutes": seconds / 60,
+            "downtime_lost_briks": seconds * 400 / 60,
+            "de_downtime_minutes": de_seconds / 60,
+            "tba_actual_downtime_seconds": max(seconds - de_seconds, 0),
+            "tba_actual_downtime_minutes": max(seconds - de_seconds, 0) / 60,
+            "date_status": str(run["product_date"]).replace("2026-07-15", "Today"),
+        }
+        out["tracker_board"].append(run | ratios | derived)
+
+
 def _phantoms(state: list[dict], out: dict) -> None:
     batches = {batch["batch_id"]: batch for batch in out["batch_lifecycle"]}
     since = max(row["ts"] for row in state) - timedelta(14)

@@ -8,9 +8,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from linelytics.sources.schemas import SCHEMAS
+from linelytics.sources.schemas import declared_columns
 
 START = datetime(2026, 7, 15, 9)
 ARROW_TYPES = {
@@ -29,7 +29,13 @@ def at(seconds: float) -> datetime:
 
 
 def arrow_schema(table: str) -> pa.Schema:
-    return pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(",")))
+    return pa.schema((name, ARROW_TYPES[kind]) for name, kind in declared_columns(table).items())
+
+
+def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
+    """A DataFrame of the given rows, with columns such as "id bigint, name string"."""
+    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(",")))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), columns)
 
 
 def add_files(folder: Path, **tables: list[dict]) -> str:
@@ -57,9 +63,12 @@ def values_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows_of(result.select(*columns).sort(*columns))]
 
 
-def assert_same_rows(result: DataFrame | pa.Table, expected: list[dict], ignore: Collection[str] = ()) -> None:
+def assert_same_rows(
+    result: DataFrame | pa.Table | list[dict], expected: list[dict], ignore: Collection[str] = ()
+) -> None:
     """The same rows equally often in any order. Only floats may differ, by rounding error."""
-    found = [{name: value for name, value in row.items() if name not in ignore} for row in rows_of(result)]
+    rows = result if isinstance(result, list) else rows_of(result)
+    found = [{name: value for name, value in row.items() if name not in ignore} for row in rows]
     if found and expected:
         assert sorted(found[0]) == sorted(expected[0])
     found, expected = (Counter(tuple(sorted(row.items())) for row in rows) for rows in (found, expected))
@@ -76,5 +85,5 @@ def _exact_part(row: tuple) -> str:
 
 def _close(value: object, other: object) -> bool:
     if isinstance(value, float) and isinstance(other, float):
-        return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(value) and math.isnan(other))
     return value == other

@@ -3,7 +3,6 @@
 import pytest
 
 from linelytics.plans import line
-from linelytics.plans.catalog import JOBS
 from linelytics.sources.store import Store
 from tests.support.by_hand import grouped
 from tests.support.tables import assert_same_rows, rows_of
@@ -23,6 +22,8 @@ OTHER_JOBS = (
     "debounced_pulses",
     "batch_lifecycle",
     "batch_ownership",
+    "reel_boundaries",
+    "polled_strip_runs",
     "inroll_snapshots",
     "stop_totals",
     "stop_dwell",
@@ -35,7 +36,9 @@ OTHER_JOBS = (
     "tracker_samples",
     "run_tracker",
     "tracker_efficiency",
+    "tracker_board",
     "group_run_summary",
+    "counter_restores",
     "feed_health_audit",
     "heartbeat_gaps",
     "audit_volume",
@@ -46,8 +49,7 @@ OTHER_JOBS = (
 )
 SLICED_JOBS = (
     "event_log",
-    "tracker_efficiency",
-    "run_tracker",
+    "tracker_board",
     "shadow_diff",
     "de_signal_episodes",
     "stop_dwell",

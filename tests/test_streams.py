@@ -35,7 +35,7 @@ SIDE_TABLES = [
     *(("stream_line_events", table) for table in ("stop_log", "paper_splices", "strip_splices", "feed_segments")),
     ("stream_line_events", "breakdowns"),
     ("stream_line_events", "de_episodes"),
-    ("polled_batches", "polled_strips"),
+    ("polled_batches", "polled_strip_runs"),
     ("stream_counter_guard", "write_audit"),
 ]
 
