@@ -24,10 +24,13 @@ def polls(rows: DataFrame, order: Sequencer) -> DataFrame:
 
 
 def poll_events(rows: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
-    """The polls on which something happens. `step` is kept only where entering it stamps a run."""
-    paired = with_previous(polls(rows, order), order, ("step", "end_roll", "strip_splice"))
+    """The polls on which something happens. A machine's first poll is only a baseline.
+
+    `step` is kept only where entering it stamps a run.
+    """
+    paired = with_previous(polls(rows, order), order, ("ts", "step", "end_roll", "strip_splice"))
     stamping = f"{MOTOR_START} OR ({RUN_END} AND NOT {in_groups(plant.cip_groups)})"
-    return paired.selectExpr(
+    events = paired.where("prev_ts IS NOT NULL").selectExpr(
         "machine",
         "ts",
         "seq",
@@ -38,7 +41,8 @@ def poll_events(rows: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
         "infeed_de",
         f"{rises('end_roll')} IS TRUE AS paper_pulse",
         f"{rises('strip_splice')} IS TRUE AS strip_pulse",
-    ).where("step IS NOT NULL OR paper_pulse OR strip_pulse")
+    )
+    return events.where("step IS NOT NULL OR paper_pulse OR strip_pulse")
 
 
 def paper_pulses(events: DataFrame, batches: DataFrame, order: Sequencer) -> DataFrame:

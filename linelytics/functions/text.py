@@ -11,9 +11,18 @@ def parse_amount(text: str) -> str:
     return only_if(f"{text} RLIKE {literal(PLAIN_DECIMAL)}", f"try_cast({text} AS decimal(18, 2))")
 
 
+def has_integer_text(number: str) -> str:
+    """Whether a double is finite and fits 38 digits. Spark sorts NaN above every number."""
+    return f"abs({number}) < 1e38"
+
+
 def integer_text(number: str) -> str:
-    """A double as plain digits, where a cast would give `4.0E10`; null if it has no such form."""
-    return f"string(try_cast({number} AS decimal(38, 0)))"
+    """A double rounded to plain digits, where a cast would give `4.0E10`; null if it has no such form.
+
+    Most numbers are small and whole, and skip the much slower decimal.
+    """
+    small_and_whole = f"abs({number}) < 1e15 AND {number} = rint({number})"
+    return f"IF({small_and_whole}, string(bigint({number})), string(try_cast({number} AS decimal(38, 0))))"
 
 
 def timestamp_text(time: str) -> str:

@@ -54,7 +54,10 @@ def train_model(readings: DataFrame, settings: RiskSettings = RISK) -> RandomFor
     training = split_readings(readings, settings).where("split_name = 'TRAIN'")
     count = training.count()
     if not count:
-        raise ValueError("There are no usable labelled readings to train on")
+        warnings.warn("There are no labelled readings to train on, so every risk will be 0", stacklevel=2)
+        # Spark cannot fit on nothing. One uneventful reading gives trees without a split.
+        blanks = (f"0D AS {column}" for column in (*FEATURES, "breakdown"))
+        training = readings.sparkSession.range(1).selectExpr("id AS reading_id", *blanks)
     tasks = max(MIN_TRAINING_TASKS, math.ceil(count / READINGS_PER_TASK))
     laid_out = _with_features(training.repartition(tasks, "reading_id").sortWithinPartitions("reading_id"))
     # Declaring both classes keeps the model two-class even if nothing has broken down yet.

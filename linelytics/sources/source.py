@@ -1,5 +1,6 @@
 """The plant's input tables, read with their declared schemas."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,15 +33,14 @@ class Source:
         """The table as a stream of its files, at most `max_files` of them per increment."""
         if self.is_database:
             raise ValueError("Streams read files; have the collector write its rows to a folder")
-        files, name = Folder(self.spark, self.location), f"{table}.parquet"
-        single_file = files.is_file(name)
-        if single_file or files.names(name):
-            self._check(table)
+        self._check(table)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        # The file source refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.location}/{{{name}}}" if single_file else self._path(table))
+        if Folder(self.spark, self.location).is_file(f"{table}.parquet"):
+            # The file source refuses the path of a single file, but takes a pattern that matches it.
+            return reader.parquet(self._path(f"{{{table}}}"))
+        return reader.parquet(self._path(table))
 
     def _path(self, table: str) -> str:
         return f"{self.location}/{table}.parquet"
@@ -49,9 +49,15 @@ class Source:
         return self.spark.read.load(format="jdbc", **database.connection_options(self.spark, self.location) | options)
 
     def _check(self, table: str) -> None:
-        if table not in self._checked:
+        if table in self._checked:
+            return
+        try:
             check_schema(table, self.spark.read.parquet(self._path(table)).schema)
-            self._checked.add(table)
+        except AnalysisException as error:
+            # A folder that has no files yet is an empty table.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        self._checked.add(table)
 
 
 def check_schema(table: str, stored: StructType) -> None:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
 from linelytics.functions.machines import clean_name, in_groups
-from linelytics.functions.sql import literal
-from linelytics.functions.text import integer_text
+from linelytics.functions.sql import literal, only_if
+from linelytics.functions.text import has_integer_text, integer_text
 from linelytics.sources.schemas import REEL_SLOTS
 
 IN_SLOT_ORDER = "OVER (PARTITION BY batch_id ORDER BY slot)"
@@ -19,14 +19,11 @@ IN_SLOT_ORDER = "OVER (PARTITION BY batch_id ORDER BY slot)"
 
 def reel_slots(batches: DataFrame, *batch_columns: str) -> DataFrame:
     """One row per filled reel slot of the wide batch rows. The barcode is order and reel number joined."""
-    groups = ", ".join(
-        f"struct(order_{k} AS order_no, reel_{k} AS reel_no, supplier_{k} AS supplier, var_count_{k} AS briks)"
-        for k in range(1, REEL_SLOTS + 1)
-    )
-    slots = batches.selectExpr("batch_id", f"{clean_name()} AS machine", *batch_columns, f"array({groups}) AS reels")
+    reels = f"array({', '.join(_reel_in(slot) for slot in range(1, REEL_SLOTS + 1))}) AS reels"
     return (
-        slots.selectExpr("* EXCEPT (reels)", "posexplode(reels) AS (place, reel)")
-        .where("reel.order_no IS NOT NULL")
+        batches.selectExpr("batch_id", f"{clean_name()} AS machine", *batch_columns, reels)
+        .selectExpr("* EXCEPT (reels)", "posexplode_outer(reels) AS (place, reel)")
+        .where("reel IS NOT NULL")
         .selectExpr(
             "batch_id",
             "place + 1 AS slot",
@@ -34,14 +31,19 @@ def reel_slots(batches: DataFrame, *batch_columns: str) -> DataFrame:
             f"{integer_text('reel.order_no')} AS order_no",
             f"{integer_text('reel.reel_no')} AS reel_no",
             "concat(order_no, reel_no) AS supplier_barcode",
-            "reel.supplier AS supplier_no",
-            "reel.briks AS declared_briks",
+            "reel.supplier_no",
+            "reel.declared_briks",
             *batch_columns,
         )
-        .where("order_no IS NOT NULL")
     )
 
 
+def _reel_in(slot: int) -> str:
+    reel = f"""struct(order_{slot} AS order_no, reel_{slot} AS reel_no,
+                      supplier_{slot} AS supplier_no, var_count_{slot} AS declared_briks)"""
+    return only_if(has_integer_text(f"order_{slot}"), reel)
+
+
 def _changed(column: str) -> str:
     """A change to or from a blank is no change, because operators leave repeated values out."""
     return f"{column} <> lag({column}) {IN_SLOT_ORDER}"

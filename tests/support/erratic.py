@@ -11,6 +11,8 @@ from datetime import date, datetime, timedelta
 from tests.support.tables import START, at
 
 MACHINES = ("M1", "M1", "M1", "M2", "A1", "B1", "B2", "D1", "F1", "K1", "E1")
+# Machines with only a few updates each, so that first and last updates matter often.
+BRIEF_MACHINES = tuple(f"{group}{number}" for group in "AMF" for number in range(100, 200))
 NEXT_STEPS = {
     0: (1, 7, 8, 11, 0),
     7: (8, 12, 12, 0, 11, 7),
@@ -47,7 +49,7 @@ class Dice(random.Random):
 def line_tables(seed: int, updates: int, machines: Sequence[str]) -> dict[str, list[dict]]:
     """A machine log with its headers and scans."""
     dice, state, headers, writes = Dice(seed), [], [], []
-    clocks, steps = dict.fromkeys(machines, 0.0), dict.fromkeys(machines, 11)
+    clocks, steps = dict.fromkeys(machines, 0.0), {machine: dice.choice([*NEXT_STEPS]) for machine in machines}
     own_ids = {machine: [] for machine in machines}
     for seq in dice.sample(range(updates), updates):
         machine = dice.choice(machines)
@@ -65,11 +67,11 @@ def line_tables(seed: int, updates: int, machines: Sequence[str]) -> dict[str, l
                 **{name: dice.counter() for name in ("infeed", "outfeed", "infeed_de")},
             }
         )
-        if dice.random() < 0.06:
+        if dice.random() < (0.06 if own_ids[machine] else 0.5):
             created = at(clocks[machine] + dice.choice((0, 0, -900, 0.5, 900)))
             headers.append(
                 {
-                    "header_id": (len(headers) + dice.randrange(3 * len(machines))) * 10_000 + len(headers),
+                    "header_id": (len(headers) + dice.randrange(min(3 * len(machines), 200))) * 100_000 + len(headers),
                     "kind": dice.choices(("PAPER", "STRIP", "paper"), (60, 38, 2))[0],
                     "machine": dice.spelling(machine),
                     "product_date": dice.maybe(START.date() + timedelta(clocks[machine] // 20_000 - dice.randrange(2))),
@@ -116,7 +118,9 @@ def basket_edits(seed: int, count: int) -> list[dict]:
     return dice.redelivered(edits)
 
 
-def all_tables(seed: int, updates: int, machines: Sequence[str] = MACHINES) -> dict[str, list[dict]]:
+def all_tables(
+    seed: int, updates: int, machines: Sequence[str] = MACHINES * 100 + BRIEF_MACHINES
+) -> dict[str, list[dict]]:
     """Every source table but the sensor readings."""
     dice, tables = Dice(seed), line_tables(seed, updates, machines)
     batches = [_batch(dice, batch_id) for batch_id in range(500)]

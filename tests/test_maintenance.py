@@ -138,5 +138,5 @@ def test_a_fleet_that_never_broke_down_has_no_risk(spark, tmp_path):
     assert set(values_of(risk.score(model, readings), "risk_pct", "risk_status")) == {(0.0, "OK"), (None, None)}
     importance = evaluation.feature_importance(spark, model)
     assert values_of(importance, "importance_rank", "feature_name", "importance")[0] == (1, "heat_c", 0.0)
-    with pytest.raises(ValueError, match="no usable"):
-        risk.train_model(readings.where("reading_id = 40"))
+    with pytest.warns(UserWarning, match="no labelled readings"):
+        assert risk.train_model(readings.where("reading_id = 40")).featureImportances.numNonzeros() == 0

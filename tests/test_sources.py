@@ -35,6 +35,14 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path):
             read(Source(spark, str(tmp_path)), "wms_products")
 
 
+def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "wms_products.parquet").mkdir()
+    source = Source(spark, str(tmp_path))
+
+    assert source.read("wms_products").isEmpty()
+    assert source.stream("wms_products").columns == ["product_id", "numbit"]
+
+
 def test_a_database_table_is_read_in_ranges_and_cast(spark):
     requests = []
 
