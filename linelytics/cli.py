@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -46,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     query = commands.add_parser(SQL_COMMAND, parents=[common], help="Query the staging and reporting models in SQL.")
     query.add_argument("statement")
+    query.add_argument("--tables", metavar="OUTPUT", help="also offer the tables of this output folder")
     query.add_argument("--as-of", type=utc_time, default="now")
     query.add_argument("--plant", type=PARSERS[Plant], default=PLANT, metavar="JSON_FILE")
     for name, job in JOBS.items():
@@ -87,6 +89,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the parsed job and return its result."""
     if arguments.command == SQL_COMMAND:
         publish_models(Source(spark, arguments.source), arguments.as_of, arguments.plant)
+        if arguments.tables:
+            Store(spark, arguments.tables).publish_views()
         return spark.sql(arguments.statement)
     job = JOBS[arguments.command]
     options = {
@@ -103,6 +107,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("linelytics").setLevel(logging.INFO)
     result = run(build_session(arguments.master), arguments)
     if arguments.show:
         result.show(arguments.show, truncate=False)

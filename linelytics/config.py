@@ -53,6 +53,10 @@ class Plant:
     filler_waste_target: float = 0.0044
     filler_waste_groups: tuple[str, ...] = ("M",)
 
+    def __post_init__(self) -> None:
+        if self.outage_owner not in ("uncleaned_id", "running_id"):
+            raise ValueError(f"outage_owner must be uncleaned_id or running_id, not {self.outage_owner!r}")
+
 
 PLANT = Plant()
 

@@ -10,14 +10,15 @@ from linelytics.operators.rows import stack
 
 def event_log(replay: Replay) -> DataFrame:
     """The lines of all events. `subject_id` is the event's batch or strip run."""
-    replay.keep("owned").keep("stop_events").keep("breakdowns", "stall_events")
+    replay.keep("owned", "stop_events", "breakdowns", "stall_events")
     stalls, breakdowns = replay.stall_events, replay.breakdowns
     counters = {"infeed": "in_feed_seg", "outfeed": "out_feed_seg"}
+    reel_change = {"splice": "splice_no", "outfeed": "counter_outfeed"}
     return stack(
         _lines(replay.cip_log, "'S14'", {"outcome": "outcome", "wait": "remaining_seconds"}, at="log_time"),
         _lines(replay.reset_segments, "'BD:RESET'", counters, at="reset_time"),
         _lines(replay.feed_segments.where("ended_by = 'POWERCUT'"), "'BD:SEG0'", counters, at="reset_time"),
-        _lines(replay.paper_splices, "'EndRoll'", {"splice": "splice_no", "outfeed": "counter_outfeed"}, at="splice_time"),
+        _lines(replay.paper_splices, "'EndRoll'", reel_change, at="splice_time"),
         _lines(replay.strip_splices, "'ST'", {"splice": "splice_no"}, at="splice_time", subject="strip_id"),
         _lines(
             replay.stop_events,

@@ -33,8 +33,8 @@ def breakdowns(owned: DataFrame, stop_events: DataFrame, by_batch: Sequencer, pl
     """
     spans = _spans(_marks(owned, stop_events, plant), by_batch)
     spans = by_batch.scan(spans, entered_pending=last(only_if("stays_pending = gets_pending", "gets_pending")).before)
-    opened = spans.selectExpr("*", "IF(entered_pending, first_opener, sure_opener) AS opener").where("opener IS NOT NULL")
-    opened = by_batch.scan(opened, earlier=previous("opener"))
+    opened = spans.selectExpr("*", "IF(entered_pending, first_opener, sure_opener) AS opener")
+    opened = by_batch.scan(opened.where("opener IS NOT NULL"), earlier=previous("opener"))
 
     # Since the earlier opening, an abort overwrites the pending start; an exit only fills it.
     pending = """CASE WHEN earlier IS NULL THEN coalesce(opener.last_abort.timer, opener.first_exit.ts)

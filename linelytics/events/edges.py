@@ -28,9 +28,10 @@ def abnormal_exits(paired: DataFrame) -> DataFrame:
 def value_changes(paired: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per update and changed column, with the old and new value as integers."""
     values = ", ".join(f"'{column}', int(prev_{column}), int({column})" for column in columns)
+    unpivoted = f"stack({len(columns)}, {values}) AS (signal_name, old_value, new_value)"
     return (
         paired.where(" OR ".join(f"{column} <> prev_{column}" for column in columns))
-        .selectExpr("seq", "machine", "ts", "step", f"stack({len(columns)}, {values}) AS (signal_name, old_value, new_value)")
+        .selectExpr("seq", "machine", "ts", "step", unpivoted)
         .where("old_value <> new_value")
     )
 

@@ -7,9 +7,10 @@ overlap, and which of them an event belongs to depends on their state at that mo
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
-from linelytics.events.updates import AHEAD_OF_UPDATES
+from linelytics.events.updates import AHEAD_OF_UPDATES, EVENT_ORDER
 from linelytics.functions.clock import clock_seconds
 from linelytics.functions.machines import (
+    COUNTERS,
     MOTOR_START,
     RUN_END,
     clean_name,
@@ -38,7 +39,8 @@ def stamp_batches(updates: DataFrame, headers: DataFrame, order: Sequencer, plan
     are those of the update that last stamped the end. The two `awaiting_after_` columns name the
     highest ended, uncleaned batch just after this batch's first end and its cleaning.
     """
-    run_end = only_if(RUN_END, "struct(ts, seq, infeed, outfeed, infeed_de)")
+    counters = [counter for counter in COUNTERS if counter in updates.columns]
+    run_end = only_if(RUN_END, f"struct({', '.join([*EVENT_ORDER, *counters])})")
     stamping = updates.where(stamps_batches(plant))
     milestones = order.thin_copies(stamping.selectExpr("machine", "ts", "seq", "step", f"{run_end} AS run_end"))
     created = headers.selectExpr("machine", "created_at AS ts", f"{AHEAD_OF_UPDATES} AS seq", "struct(*) AS header")
@@ -67,9 +69,7 @@ def stamp_batches(updates: DataFrame, headers: DataFrame, order: Sequencer, plan
             "batch.start.next_end.seq AS first_end_seq",
             "ending.ts AS end_time",
             "ending.seq AS end_seq",
-            "ending.infeed AS raw_infeed",
-            "ending.outfeed AS raw_outfeed",
-            "ending.infeed_de AS raw_infeed_de",
+            *(f"ending.{counter} AS raw_{counter}" for counter in counters),
             "cleaning.ts AS end_time_cip",
             "cleaning.seq AS cip_seq",
             "batch.waiting_id AS awaiting_after_end",
@@ -112,11 +112,11 @@ def with_owners(updates: DataFrame, batches: DataFrame, order: Sequencer) -> Dat
 
     Also added are the machine's `last_cleaning`, `last_end_time` and count of `run_ends` so far.
     """
-    stamps = """stack(4,
-        'CREATED', created_at, {ahead},
+    stamps = f"""stack(4,
+        'CREATED', created_at, {AHEAD_OF_UPDATES},
         'STARTED', start_time, start_seq,
         'ENDED', first_end_time, first_end_seq,
-        'CLEANED', end_time_cip, cip_seq) AS (stamp, ts, seq)""".format(ahead=AHEAD_OF_UPDATES)
+        'CLEANED', end_time_cip, cip_seq) AS (stamp, ts, seq)"""
     marks = batches.selectExpr("machine", "struct(*) AS batch", stamps).where("machine IS NOT NULL AND ts IS NOT NULL")
     scanned = order.then("is_update").scan(
         stack(updates, marks).selectExpr("*", "stamp IS NULL AS is_update"),

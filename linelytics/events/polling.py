@@ -11,7 +11,7 @@ from linelytics.events import lifecycle, strips
 from linelytics.events.updates import AHEAD_OF_UPDATES, machine_order, named_rows, with_clean_names, with_previous
 from linelytics.functions.machines import MOTOR_START, RUN_END, in_groups, rises
 from linelytics.functions.sql import only_if, zero_filled
-from linelytics.operators.cooldown import cooldown
+from linelytics.operators.cooldown import throttle
 from linelytics.operators.rows import stack
 from linelytics.operators.sequences import Sequencer, highest, previous
 from linelytics.session import materialize
@@ -66,11 +66,12 @@ def strip_pulses(events: DataFrame, runs: DataFrame, order: Sequencer) -> DataFr
     rows = stack(events.where("strip_pulse").selectExpr("machine", "ts", "seq"), created)
     rows = order.scan(rows, newest=highest("run"), never_ended=highest(only_if("run.ts IS NULL", "run.strip_id")))
     owner = "IF((newest.ts, newest.seq) > (ts, seq), newest.strip_id, never_ended)"
-    return rows.where("run IS NULL").selectExpr("machine", "ts", "seq", f"{owner} AS run_id").where("run_id IS NOT NULL")
+    pulses = rows.where("run IS NULL").selectExpr("machine", "ts", "seq", f"{owner} AS run_id")
+    return pulses.where("run_id IS NOT NULL")
 
 
 def counted_splices(pulses: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
-    return cooldown(pulses, order, plant.splice_cooldown_seconds).where("accepted").drop("accepted", "anchor_seq")
+    return throttle(pulses, order, plant.splice_cooldown_seconds)
 
 
 def splice_counts(splices: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""The event operators wired together: one replay of the log, from which every table derives."""
+"""The event operators wired together: one replay of the log, from which every table derives.
+
+    log -> significant updates -> batch stamps -> owned updates -+-> splices, resets, CIP log
+                                                                 +-> stops -+-> DE episodes
+                                                                            +-> breakdowns -> power cuts
+"""
 
 from collections.abc import Sequence
 from functools import cached_property, partial
@@ -6,15 +11,15 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from linelytics.config import PLANT, Plant
-from linelytics.events import breakdowns, lifecycle, segments, splices, stalls, stops, strips
-from linelytics.events.updates import EVENT_ORDER, machine_order, named_rows, significant_updates, with_clean_names
-from linelytics.functions.machines import in_groups
+from linelytics.events import breakdowns, lifecycle, segments, splices, stalls, stops, strips, updates
+from linelytics.functions.machines import COUNTERS, PULSES, in_groups
 from linelytics.functions.sql import exprs, sums, zero_filled
 from linelytics.operators.rows import stack
 from linelytics.operators.sequences import Sequencer
 from linelytics.session import concurrently, materialize
 from linelytics.sources.source import Source
 
+READINGS = (*PULSES, "de_not_ready", *COUNTERS)
 SEGMENT_TOTALS = ("in_feed_seg", "out_feed_seg")
 EVENT_TOTALS = (
     "splicing_count",
@@ -23,6 +28,13 @@ EVENT_TOTALS = (
     "de_downtime_count",
     "total_de_downtime_seconds",
 )
+# The tables that `keep` can compute, in waves that each read only the waves before.
+WAVES = (
+    ("owned",),
+    ("stop_events", "paper_splices", "strip_splices"),
+    ("breakdowns", "stall_events"),
+    ("feed_segments",),
+)
 
 
 class Replay:
@@ -35,47 +47,65 @@ class Replay:
     def __init__(
         self, changes: DataFrame, batches: DataFrame, strip_headers: DataFrame, by_machine: Sequencer, plant: Plant
     ):
-        self.changes, self.batches, self.strip_headers = changes, batches, strip_headers
-        self.by_machine, self.plant = by_machine, plant
+        self.batches = batches
+        self.strip_headers = strip_headers
+        self.by_machine = by_machine
+        self.plant = plant
         self._kept = set()
         self.owned = lifecycle.with_owners(changes, batches, by_machine)
         self.by_batch = self._batch_order()
 
     @classmethod
     def of_log(
-        cls, state: DataFrame, headers: DataFrame, plant: Plant = PLANT, groups: Sequence[str] | None = None
+        cls,
+        state: DataFrame,
+        headers: DataFrame,
+        plant: Plant = PLANT,
+        *,
+        groups: Sequence[str] | None = None,
+        readings: Sequence[str] = READINGS,
     ) -> "Replay":
-        """Replay all machines. They never affect each other, so a report on some `groups` can name them."""
-        rows = named_rows(state)
+        """Replay the log, by default all of it.
+
+        Machines never affect each other, so a report on some `groups` can name them. One that needs
+        only some `readings` besides the steps can name those, and the others are not even read.
+        """
+        rows = updates.named_rows(state.selectExpr("machine", "ts", "seq", "step", "final_cip", *readings))
         if groups is not None:
-            rows, headers = rows.where(in_groups(groups)), with_clean_names(headers).where(in_groups(groups))
-        order = machine_order(rows, headers)
-        changes = materialize(significant_updates(rows, order, plant))
+            rows, headers = rows.where(in_groups(groups)), updates.with_clean_names(headers).where(in_groups(groups))
+        order = updates.machine_order(rows, headers)
+        changes = materialize(updates.significant_updates(rows, order, plant))
         if order.cuts:
             # A machine that writes densely need not have many events.
-            order = machine_order(changes, headers)
+            order = updates.machine_order(changes, headers)
         batches = materialize(lifecycle.stamp_batches(changes, lifecycle.batch_headers(headers), order, plant))
         return cls(changes, batches, strips.strip_headers(headers), order, plant)
 
     @classmethod
-    def of_source(cls, source: Source, plant: Plant = PLANT, groups: Sequence[str] | None = None) -> "Replay":
-        return cls.of_log(source.read("machine_state"), source.read("run_headers"), plant, groups)
-
-    def keep(self, *tables: str) -> "Replay":
-        """Compute these tables now, side by side, because several others are about to read them."""
-        fresh = {name: getattr(self, name) for name in tables if name not in self._kept}
-        actions = (partial(materialize, rows) for rows in fresh.values())
-        vars(self).update(zip(fresh, concurrently(self.batches.sparkSession, *actions)))
-        self._kept.update(fresh)
-        return self
+    def of_source(cls, source: Source, plant: Plant = PLANT, **scope: Sequence[str]) -> "Replay":
+        """`of_log` on a source's tables."""
+        return cls.of_log(source.read("machine_state"), source.read("run_headers"), plant, **scope)
+
+    def keep(self, *tables: str) -> None:
+        """Compute these tables once and now, because several others are about to read them."""
+        for wave in WAVES:
+            due = [name for name in wave if name in tables and name not in self._kept]
+            actions = [partial(materialize, getattr(self, name)) for name in due]
+            for name, rows in zip(due, concurrently(self.batches.sparkSession, *actions)):
+                setattr(self, name, rows)
+                self._kept.add(name)
+
+    def keep_all(self) -> None:
+        self.keep(*(name for wave in WAVES for name in wave))
 
     def _batch_order(self) -> Sequencer:
         """A hot machine usually falls apart into ordinary batches, so they are measured anew."""
         if not self.by_machine.cuts:
             return self.by_machine.within("batch_id")
+        self.keep("owned")
         owners = "explode(array_compact(array_distinct(array(running_id, unended_id, uncleaned_id)))) AS batch_id"
-        events = self.keep("owned").owned.selectExpr("machine", "ts", owners)
-        return Sequencer.fit(["machine", "batch_id"], EVENT_ORDER, events)
+        events = self.owned.selectExpr("machine", "ts", owners)
+        return Sequencer.fit(["machine", "batch_id"], updates.EVENT_ORDER, events)
 
     @cached_property
     def cip_log(self) -> DataFrame:
@@ -124,7 +154,7 @@ class Replay:
     @cached_property
     def batch_totals(self) -> DataFrame:
         """What all events add up to per batch, in one aggregation."""
-        self.keep("owned").keep("stop_events")
+        self.keep("owned", "stop_events")
         contributions = stack(
             self.feed_segments.selectExpr("batch_id", *SEGMENT_TOTALS),
             self.paper_splices.selectExpr("batch_id", "1 AS splicing_count"),
@@ -142,8 +172,8 @@ class Replay:
         return finished_batches(self.batches, self.batch_totals)
 
     def batch_event_tables(self) -> dict[str, DataFrame]:
-        """The reported tables whose rows belong to a batch, each computed once."""
-        self.keep("owned").keep("stop_events", "paper_splices").keep("breakdowns", "stall_events").keep("feed_segments")
+        """The reported tables whose rows belong to a batch."""
+        self.keep_all()
         return {
             "stop_log": stops.stop_log(self.stop_events),
             "breakdowns": breakdowns.breakdown_log(self.breakdowns),

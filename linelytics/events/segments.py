@@ -56,8 +56,11 @@ def powercut_segments(owned: DataFrame, breakdowns: DataFrame, by_batch: Sequenc
             2, {only_if(leaves_production, "running_id")}, struct(prev_infeed, prev_outfeed),
             3, {only_if(moves_on, "uncleaned_id")}, NULL) AS (phase, batch_id, stashes)""",
     )
-    commits = breakdowns.selectExpr("machine", "opened_at AS ts", "open_seq AS seq", "4 AS phase", "cut_batch_id AS batch_id")
-    followed = by_batch.then("phase").scan(stack(actions, commits).where("batch_id IS NOT NULL"), stash=previous("stashes"))
+    commits = breakdowns.selectExpr(
+        "machine", "opened_at AS ts", "open_seq AS seq", "4 AS phase", "cut_batch_id AS batch_id"
+    )
+    on_batches = stack(actions, commits).where("batch_id IS NOT NULL")
+    followed = by_batch.then("phase").scan(on_batches, stash=previous("stashes"))
     return followed.where("phase = 4 AND stash IS NOT NULL").selectExpr(
         "seq",
         "machine",

@@ -6,7 +6,7 @@ from linelytics.config import Plant
 from linelytics.events.strips import STAMPS_STRIPS, with_newest_strip
 from linelytics.functions.machines import PRODUCING, in_groups, rises
 from linelytics.functions.sql import exprs, only_if
-from linelytics.operators.cooldown import cooldown
+from linelytics.operators.cooldown import cooldown, throttle
 from linelytics.operators.sequences import Sequencer, previous, total
 
 
@@ -70,5 +70,4 @@ def inroll_snapshots(owned: DataFrame, by_batch: Sequencer, plant: Plant) -> Dat
         "outfeed AS out_feed_mc",
         f"{rises('in_roll')} AS is_in_roll",
     )
-    judged = cooldown(pulses, by_batch, plant.splice_cooldown_seconds)
-    return judged.where("accepted AND is_in_roll").drop("is_in_roll", "accepted", "anchor_seq")
+    return throttle(pulses, by_batch, plant.splice_cooldown_seconds).where("is_in_roll").drop("is_in_roll")

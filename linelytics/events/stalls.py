@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from linelytics.functions.clock import clock_seconds
-from linelytics.functions.machines import RUN_END
+from linelytics.functions.machines import RUN_END, STALL_CHANGED
 from linelytics.functions.sql import only_if
 from linelytics.operators.queues import serve_highest
 from linelytics.operators.rows import stack
@@ -19,7 +19,7 @@ _OUTCOME = (
 
 def _signal_edges(owned: DataFrame) -> DataFrame:
     """Rises of the not-ready signal on their running batch and falls on their unended batch, if any."""
-    return owned.where("de_not_ready <> prev_de_not_ready").selectExpr(
+    return owned.where(STALL_CHANGED).selectExpr(
         "machine",
         "IF(de_not_ready, running_id, unended_id) AS batch_id",
         "ts",
@@ -84,7 +84,8 @@ def stall_events(owned: DataFrame, stop_events: DataFrame, by_batch: Sequencer)
     rows = between_run_ends.scan(rows, blamed=last(blame).before)
     acting = rows.where("IF(is_edge, stopped IS NOT TRUE, event_kind = 'END' AND blamed)")
     acting = between_run_ends.scan(acting, was_open=previous("stalled"))
-    acting = between_run_ends.backwards().scan(acting, recovery=last(only_if("NOT stalled", "struct(ts, seq, event_kind)")))
+    recovery = only_if("NOT stalled", "struct(ts, seq, event_kind)")
+    acting = between_run_ends.backwards().scan(acting, recovery=last(recovery))
 
     run_ends = owned.where(RUN_END).selectExpr(
         "machine", "run_ends - 1 AS run_ends", "struct(ts, seq, 'RUN_END' AS event_kind) AS next_run_end"

@@ -10,6 +10,8 @@ from linelytics.functions.sql import exprs, only_if, zero_filled
 from linelytics.operators.sequences import Sequencer, last, previous, total
 
 IS_LEG = "event_kind IN ('SEGMENT', 'END')"
+# What breakdowns and DE episodes need to know about the update behind a stop event.
+CONTEXT = ("running_id", "run_ends", "de_not_ready")
 
 
 def stop_events(owned: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFrame:
@@ -33,9 +35,7 @@ def stop_events(owned: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFram
         f"{kind} AS event_kind",
         "prev_step AS step_from",
         "step AS step_to",
-        "de_not_ready",
-        "running_id",
-        "run_ends",
+        *(column for column in CONTEXT if column in owned.columns),
     ).where("event_kind IS NOT NULL AND batch_id IS NOT NULL")
     timed = by_batch.scan(
         candidates,

@@ -12,7 +12,9 @@ STAMPS_STRIPS = f"({MOTOR_START} OR {RUN_END})"
 
 
 def strip_headers(headers: DataFrame) -> DataFrame:
-    return headers.where("kind = 'STRIP'").selectExpr("header_id AS strip_id", f"{clean_name()} AS machine", "created_at")
+    return headers.where("kind = 'STRIP'").selectExpr(
+        "header_id AS strip_id", f"{clean_name()} AS machine", "created_at"
+    )
 
 
 def with_newest_strip(updates: DataFrame, strips: DataFrame, order: Sequencer) -> DataFrame:

@@ -14,11 +14,12 @@ from linelytics.config import Plant
 from linelytics.functions.machines import (
     COUNTER_RESET,
     PULSES,
+    STALL_CHANGED,
     STEP_CHANGED,
-    any_pulse,
     clean_name,
     in_groups,
     machine_group,
+    rises,
     stamps_batches,
 )
 from linelytics.functions.sql import literal
@@ -69,10 +70,13 @@ def significant_updates(rows: DataFrame, order: Sequencer, plant: Plant) -> Data
     """The updates on which some event rule can fire, with the previous values those rules read.
 
     Most writes only advance the counters, so everything downstream works on a fraction of the log.
+    Signals and counters that `rows` lacks are not watched.
     """
-    paired = with_previous(rows.drop("write_id"), order, ("step", *PULSES, "de_not_ready", "infeed", "outfeed"))
-    reasons = (STEP_CHANGED, any_pulse(), "de_not_ready <> prev_de_not_ready", COUNTER_RESET, stamps_batches(plant))
-    return paired.where(" OR ".join(reasons))
+    changes = {"step": STEP_CHANGED, "de_not_ready": STALL_CHANGED, "infeed": COUNTER_RESET}
+    changes |= {pulse: rises(pulse) for pulse in PULSES}
+    watched = [column for column in (*changes, "outfeed") if column in rows.columns]
+    reasons = [stamps_batches(plant), *(change for column, change in changes.items() if column in watched)]
+    return with_previous(rows.drop("write_id"), order, watched).where(" OR ".join(reasons))
 
 
 def current_state(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:

@@ -16,9 +16,11 @@ RUN_END = "step = 13"
 STEP_CHANGED = "step <> prev_step"
 POWER_DOWN = f"({STEP_CHANGED} AND step = 0)"
 COUNTER_RESET = "(infeed = 0 AND prev_infeed > 0)"
+STALL_CHANGED = "de_not_ready <> prev_de_not_ready"
 
 PULSES = ("in_roll", "end_roll", "strip_splice")
 SIGNALS = ("final_cip", *PULSES, "de_not_ready")
+COUNTERS = ("infeed", "outfeed", "infeed_de")
 
 
 def clean_name(machine: str = "machine") -> str:

@@ -2,6 +2,7 @@
 
 import math
 import uuid
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier

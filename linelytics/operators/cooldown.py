@@ -22,15 +22,24 @@ def cooldown(events: DataFrame, order: Sequencer, seconds: int) -> DataFrame:
     `events` need `ts` and `seq`, and `order` must sort by `ts` first. Groups are streamed through
     their task, never held in memory, and a hot group is judged slice by slice in parallel.
     """
+    return _apply(events, order, seconds, recurrences.apply_cooldown)
+
+
+def throttle(events: DataFrame, order: Sequencer, seconds: int) -> DataFrame:
+    """Only the events that `cooldown` accepts, unchanged."""
+    return _apply(events, order, seconds, recurrences.keep_accepted).drop("accepted", "anchor_seq")
+
+
+def _apply(events: DataFrame, order: Sequencer, seconds: int, recurrence: Callable) -> DataFrame:
     if seconds <= 0:
         raise ValueError("A cooldown must last at least one second")
     wait = seconds * 1_000_000
     verdict = "accepted boolean, anchor_seq bigint"
     if not order.cuts:
-        return _along(events, order.keys, order.order, recurrences.apply_cooldown, wait, verdict)
+        return _along(events, order.keys, order.order, recurrence, wait, verdict)
     sliced = order.sliced(events)
     seeded = stack(sliced, _incoming_anchors(sliced, order, wait))
-    judged = _along(seeded, (*order.keys, SLICE), order.order, recurrences.apply_cooldown, wait, verdict)
+    judged = _along(seeded, (*order.keys, SLICE), order.order, recurrence, wait, verdict)
     return judged.where("_is_seed IS NULL").drop(SLICE, "_is_seed")
 
 
@@ -45,9 +54,8 @@ def _incoming_anchors(sliced: DataFrame, order: Sequencer, wait: int) -> DataFra
     route = "entry_micros bigint, exit_micros bigint, exit_seq bigint"
     routes = _along(times, slice_keys, ("ts", "seq"), recurrences.cooldown_routes, wait, route, kept=slice_keys)
     followed = _along(routes, order.keys, ("entry_micros",), recurrences.follow_routes, wait, "taken boolean")
-    exits = followed.groupBy(*slice_keys).agg(
-        *exprs("max(struct(timestamp_micros(exit_micros) AS ts, exit_seq AS seq)) FILTER (WHERE taken) AS last_accepted")
-    )
+    exit_event = "struct(timestamp_micros(exit_micros) AS ts, exit_seq AS seq)"
+    exits = followed.groupBy(*slice_keys).agg(*exprs(f"max({exit_event}) FILTER (WHERE taken) AS last_accepted"))
     carried = Sequencer(order.keys, (SLICE,)).scan(exits, incoming=last("last_accepted").before)
     return carried.where("incoming IS NOT NULL").selectExpr(*slice_keys, "incoming.*", "true AS _is_seed")
 

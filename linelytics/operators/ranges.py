@@ -72,9 +72,10 @@ def events_around(points: DataFrame, events: DataFrame, keys: Sequence[str], rad
     """
     radius = radius_seconds * 1_000_000
     placed = (f"unix_micros(time) + side * {radius}L AS position", f"position - pmod(position, {2 * radius}L) AS block")
-    edges = points.where("time IS NOT NULL").selectExpr(*keys, "time", "struct(*) AS point", "explode(array(-1, 1)) AS side")
-    edges = materialize(edges.selectExpr("*", *placed))
-    nearby = having_keys(events.selectExpr(*keys, "time", "0 AS side", *placed), edges.selectExpr(*keys, "block").distinct())
+    edges = points.selectExpr(*keys, "time", "struct(*) AS point", "explode(array(-1, 1)) AS side")
+    edges = materialize(edges.where("time IS NOT NULL").selectExpr("*", *placed))
+    probed_blocks = edges.selectExpr(*keys, "block").distinct()
+    nearby = having_keys(events.selectExpr(*keys, "time", "0 AS side", *placed), probed_blocks)
     rows = materialize(stack(nearby, edges))
 
     order = Sequencer.fit([*keys, "block"], ["position", "side"], rows)

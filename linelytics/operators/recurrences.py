@@ -61,6 +61,11 @@ def apply_cooldown(batches: Batches, keys: Sequence[str], wait: int) -> Batches:
         yield batch.append_column("accepted", pa.array(accepted)).append_column("anchor_seq", pa.array(anchors))
 
 
+def keep_accepted(batches: Batches, keys: Sequence[str], wait: int) -> Batches:
+    """`apply_cooldown` without sending the rejected rows back."""
+    return (batch.filter(batch["accepted"]) for batch in apply_cooldown(batches, keys, wait))
+
+
 def cooldown_routes(batches: Batches, keys: Sequence[str], wait: int) -> Batches:
     """For each row that could be the first accepted in its slice, find the last accepted.
 

@@ -7,6 +7,7 @@ one row, and the running value over the earlier summaries is put in front of eac
 row. The window then runs per slice and gives exactly the values of the unsliced one.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -18,6 +19,8 @@ from linelytics.functions.sql import exprs, one_of
 from linelytics.operators.rows import stack
 from linelytics.session import materialize
 
+log = logging.getLogger(__name__)
+
 HOT_ROWS_SETTING = "spark.linelytics.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 SLICE = "_slice"
@@ -123,6 +126,7 @@ class Sequencer:
         shares = [number / slices for number in range(1, slices)]
         quantiles = sample.where(one_of("grp", groups)).approxQuantile("position", shares, 0.25 / slices)
         cuts = tuple(sorted(set(quantiles)))
+        log.info("Cutting %d hot groups of %s into %d slices", len(groups), ", ".join(keys), len(cuts) + 1)
         return cls(tuple(keys), tuple(order), one_of(group, groups), cuts, crowded=len(cuts) < len(quantiles))
 
     def within(self, *keys: str) -> "Sequencer":

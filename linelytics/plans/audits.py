@@ -58,9 +58,8 @@ def incident_correlation(
 def phantom_breakdowns(spark: SparkSession, source_dir: str, *, days: int = 14, plant: Plant = PLANT) -> DataFrame:
     """Breakdowns of the log's last days that are really idle time before their batch started."""
     source = Source(spark, source_dir)
-    state = source.read("machine_state")
-    replay = Replay.of_log(state, source.read("run_headers"), plant, plant.cip_groups)
-    log_end = state.agg(*exprs("max(ts)")).scalar()
+    replay = Replay.of_source(source, plant, groups=plant.cip_groups, readings=())
+    log_end = source.read("machine_state").agg(*exprs("max(ts)")).scalar()
     return batches.phantom_breakdowns(breakdown_log(replay.breakdowns), replay.batches, log_end, days)
 
 
@@ -71,7 +70,7 @@ def shadow_diff(spark: SparkSession, source_dir: str, *, window_hours: int = 48,
     polled, replayed = concurrently(
         spark,
         lambda: polling.polled_batches(state, headers, plant),
-        lambda: Replay.of_log(state, headers, plant, plant.polled_groups).batch_rows,
+        lambda: Replay.of_log(state, headers, plant, groups=plant.polled_groups).batch_rows,
     )
     return batches.shadow_diff(polled, replayed, lifecycle.batch_headers(headers), window_hours)
 

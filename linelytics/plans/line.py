@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linelytics.config import PLANT, Plant
 from linelytics.events import audit_lines, lifecycle, polling, segments, splices, stalls, stops, strips, updates
 from linelytics.events.breakdowns import breakdown_log
-from linelytics.events.replay import Replay
+from linelytics.events.replay import READINGS, Replay
+from linelytics.functions.machines import COUNTERS
 from linelytics.operators.sequences import Sequencer
 from linelytics.quality.constraints import check_constraints
 from linelytics.session import materialize
@@ -20,8 +21,14 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame,
     return rows, headers, updates.machine_order(rows, headers)
 
 
-def _replay(spark: SparkSession, source_dir: str, plant: Plant, groups: tuple[str, ...] | None = None) -> Replay:
-    return Replay.of_source(Source(spark, source_dir), plant, groups)
+def _replay(spark: SparkSession, source_dir: str, plant: Plant, *readings: str) -> Replay:
+    """A replay of the steps and the given readings."""
+    return Replay.of_source(Source(spark, source_dir), plant, readings=readings)
+
+
+def _cip_replay(spark: SparkSession, source_dir: str, plant: Plant, *readings: str) -> Replay:
+    """The same for events that only CIP machines have."""
+    return Replay.of_source(Source(spark, source_dir), plant, groups=plant.cip_groups, readings=readings)
 
 
 def line_event_replay(
@@ -33,7 +40,6 @@ def line_event_replay(
     """
     source, store = Source(spark, source_dir), Store(spark, output_dir)
     replay = Replay.of_source(source, plant)
-    replay.keep("owned").keep("stop_events", "paper_splices", "strip_splices")
     store.write_all(
         **replay.batch_event_tables(),
         batches=replay.batch_rows,
@@ -56,7 +62,7 @@ def event_log(
     """
     store = Store(spark, output_dir)
     with store.transaction():
-        lines = store.write("event_log", audit_lines.event_log(_replay(spark, source_dir, plant)))
+        lines = store.write("event_log", audit_lines.event_log(_replay(spark, source_dir, plant, *READINGS)))
         staged = stage_event_log(lines)
         store.write("event_log_checks", check_constraints({"stage_event_log": staged}, EVENT_LOG_RULES))
     staged.createOrReplaceTempView("stage_event_log")
@@ -67,22 +73,23 @@ def batch_lifecycle(spark: SparkSession, source_dir: str, *, plant: Plant = PLAN
     """Each batch's start, first and last end, and final cleaning."""
     rows, headers, order = _inputs(spark, source_dir)
     stamps = ("start_time", "first_end_time", "end_time", "end_seq", "end_time_cip")
-    batches = lifecycle.stamp_batches(rows, lifecycle.batch_headers(headers), order, plant)
+    batches = lifecycle.stamp_batches(rows.drop(*COUNTERS), lifecycle.batch_headers(headers), order, plant)
     return batches.selectExpr("batch_id", "machine", "product_date", "product_id", *stamps)
 
 
 def batch_ownership(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """For every update, the batch that owned it at that moment under each of five rules."""
     rows, headers, order = _inputs(spark, source_dir)
-    batches = materialize(lifecycle.stamp_batches(rows, lifecycle.batch_headers(headers), order, plant))
-    owned = lifecycle.with_owners(rows.selectExpr("seq", "machine", "ts", "step").distinct(), batches, order)
+    steps = rows.selectExpr("seq", "machine", "ts", "step", "final_cip")
+    batches = materialize(lifecycle.stamp_batches(steps, lifecycle.batch_headers(headers), order, plant))
+    owned = lifecycle.with_owners(order.thin_copies(steps), batches, order)
     owners = ("latest_id", "unended_id", "running_id", "uncleaned_id", "awaiting_cip_id")
-    return owned.selectExpr("seq", "machine", "ts", *owners)
+    return owned.selectExpr("seq", "machine", "ts", *owners).distinct()
 
 
 def cip_log(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """Every final-cleaning signal that found a batch, and whether the cooldown let it through."""
-    return _replay(spark, source_dir, plant, plant.cip_groups).cip_log
+    return _cip_replay(spark, source_dir, plant).cip_log
 
 
 def strip_runs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,18 +113,18 @@ def polled_strip_runs(spark: SparkSession, source_dir: str, *, plant: Plant = PL
 
 def paper_splices(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The real paper reel changes of each batch, with the outfeed counter at each reel boundary."""
-    return _replay(spark, source_dir, plant).paper_splices
+    return _replay(spark, source_dir, plant, "end_roll", "outfeed").paper_splices
 
 
 def reel_boundaries(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The outfeed counter at both ends of each finished paper reel, and the briks measured between."""
-    replay = _replay(spark, source_dir, plant)
+    replay = _replay(spark, source_dir, plant, "end_roll", "outfeed")
     return splices.reel_boundaries(replay.paper_splices, replay.by_batch)
 
 
 def inroll_snapshots(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The open batch's counters at each in-roll pulse."""
-    replay = _replay(spark, source_dir, plant)
+    replay = _replay(spark, source_dir, plant, "in_roll", "end_roll", "infeed", "outfeed")
     return splices.inroll_snapshots(replay.owned, replay.by_batch, plant)
 
 
@@ -150,43 +157,43 @@ def stop_duration_quantiles(spark: SparkSession, source_dir: str, *, plant: Plan
 
 def breakdowns(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """Long outages and power cuts on CIP machines, backdated to the stop; planned ends are voided."""
-    return breakdown_log(_replay(spark, source_dir, plant, plant.cip_groups).breakdowns)
+    return breakdown_log(_cip_replay(spark, source_dir, plant).breakdowns)
 
 
 def de_signal_episodes(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """Stalls of the adjoining line, from its not-ready signal alone."""
-    replay = _replay(spark, source_dir, plant)
+    replay = _replay(spark, source_dir, plant, "de_not_ready")
     return stalls.signal_episodes(replay.owned, replay.by_batch, replay.by_machine)
 
 
 def de_episodes(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """Downtime charged to the adjoining line: its stalls, and every minor stop during which it stalled."""
-    return stalls.de_episodes(_replay(spark, source_dir, plant).stall_events)
+    return stalls.de_episodes(_replay(spark, source_dir, plant, "de_not_ready").stall_events)
 
 
 def reset_segments(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The counter values from just before each drop to zero in a running batch."""
-    return _replay(spark, source_dir, plant, plant.cip_groups).reset_segments
+    return _cip_replay(spark, source_dir, plant, "infeed", "outfeed").reset_segments
 
 
 def powercut_segments(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The counter values lost in power cuts, recovered from when the machine left production."""
-    return _replay(spark, source_dir, plant, plant.cip_groups).powercut_segments
+    return _cip_replay(spark, source_dir, plant, "infeed", "outfeed").powercut_segments
 
 
 def feed_segments(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """Counter resets and power cuts as one numbered log, with no loss counted twice."""
-    return _replay(spark, source_dir, plant, plant.cip_groups).feed_segments
+    return _cip_replay(spark, source_dir, plant, "infeed", "outfeed").feed_segments
 
 
 def wrong_batch_resets(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The counter resets that booking on the uncleaned batch would put on the wrong one."""
-    return segments.wrong_batch_resets(_replay(spark, source_dir, plant, plant.cip_groups).owned, plant)
+    return segments.wrong_batch_resets(_cip_replay(spark, source_dir, plant, "infeed").owned, plant)
 
 
 def batch_counters(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """Each ended batch's true counters: the final raw reading plus everything lost to resets."""
-    replay = _replay(spark, source_dir, plant)
+    replay = _replay(spark, source_dir, plant, *COUNTERS)
     ended = replay.batches.where("end_time IS NOT NULL")
     counted = segments.with_true_counters(ended.join(segments.segment_sums(replay.feed_segments), "batch_id", "left"))
     counters = ("raw_infeed", "raw_outfeed", "in_feed_mc", "out_feed_mc", "in_feed_de_mc", "sampling_waste")

@@ -1,4 +1,4 @@
-"""Jobs that train, judge and apply the breakdown model."""
+"""Jobs that train, evaluate and apply the breakdown model."""
 
 from pyspark.sql import DataFrame, SparkSession
 

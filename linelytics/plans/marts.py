@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linelytics.config import PLANT, REPORTING_TIME, Plant
 from linelytics.events.replay import Replay
 from linelytics.operators.rows import latest_per_key
-from linelytics.quality.constraints import check_constraints
+from linelytics.quality.constraints import check_constraints, log_broken_rules
 from linelytics.quality.writes import WRITE_ORDER
 from linelytics.reports import groups, runs, scorecard
 from linelytics.session import concurrently
@@ -29,7 +29,7 @@ def production_runs_mart(
     """Finished goods, waste and efficiency per stored batch.
 
     Publishes the four staging models as views, and replaces `production_runs` and
-    `staging_checks` in one commit.
+    `staging_checks` in one commit. Broken rules are also logged.
     """
     staged, store = staging.Staging(Source(spark, source_dir), plant), Store(spark, output_dir)
     models = staged.models()
@@ -39,6 +39,7 @@ def production_runs_mart(
         production_runs=runs.production_runs(staged.batches, staged.transactions, staged.resends, plant),
         staging_checks=check_constraints(models, staging.STAGING_RULES),
     )
+    log_broken_rules(store.read("staging_checks"))
     return store.read("production_runs")
 
 

@@ -11,8 +11,8 @@ WITH overlaid AS (
     LEFT JOIN state_at_reporting_time USING (machine)
     WHERE end_time IS NULL
 )
-SELECT batch_id, run_key, machine, product_date, in_feed_mc, out_feed_mc, waste_tba, waste_op, waste_de, fg_briks_amount,
-       run_duration_minutes AS live_duration_minutes, efficiency AS efficiency_live,
+SELECT batch_id, run_key, machine, product_date, in_feed_mc, out_feed_mc, waste_tba, waste_op, waste_de,
+       fg_briks_amount, run_duration_minutes AS live_duration_minutes, efficiency AS efficiency_live,
        total_downtime_seconds / 60 AS downtime_minutes,
        (waste_tba + waste_op + waste_de) / nullif(fg_briks_amount, 0) AS waste_pct,
        waste_tba / nullif(out_feed_mc, 0) AS waste_tba_pct, waste_op / nullif(out_feed_mc, 0) AS waste_op_pct,

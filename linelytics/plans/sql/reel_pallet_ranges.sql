@@ -7,7 +7,8 @@ WITH kept AS (
 ),
 counted AS (
     SELECT r.batch_id, count(*)::INT AS reel_seq, r.product_id, r.order_no, r.supplier_no, r.supplier_barcode,
-           (count(*) FILTER (upto.kept_supplier IS NULL OR upto.kept_supplier <> upto.supplier_no))::INT AS supplier_run,
+           (count(*) FILTER (upto.kept_supplier IS NULL OR upto.kept_supplier <> upto.supplier_no))::INT
+               AS supplier_run,
            (sum(upto.briks) - r.briks)::BIGINT AS start_count, sum(upto.briks)::BIGINT AS end_count
     FROM kept r JOIN kept upto ON upto.batch_id = r.batch_id AND upto.slot <= r.slot
     GROUP BY r.batch_id, r.slot, r.product_id, r.order_no, r.supplier_no, r.supplier_barcode, r.briks

@@ -17,7 +17,9 @@ run_3 AS (
 )
 SELECT job_name, received_no, product_id, production_date, amount, create_date, group_code, machine_code, filler_code,
        -- A run that leaves no watermark is replaced by the next.
-       CASE WHEN in_1 AND mark_1 IS NOT NULL THEN 1 WHEN in_2 AND mark_2 IS NOT NULL THEN 2 WHEN in_3 THEN 3 END AS run_no,
+       CASE WHEN in_1 AND mark_1 IS NOT NULL THEN 1
+            WHEN in_2 AND mark_2 IS NOT NULL THEN 2
+            WHEN in_3 THEN 3 END AS run_no,
        [mark_1, mark_2, mark_3][run_no] AS watermark_after
 FROM run_3
 WHERE run_no IS NOT NULL

@@ -8,7 +8,8 @@ SELECT * REPLACE (
        selected.create_date AS created,
        job_name <> 'transactions' OR selected.production_date > TIMESTAMP '2025-12-31' AS in_first_load
 FROM (
-    SELECT 'transactions' AS job_name, in_carton_amount AS amount, * FROM wms_transactions WHERE transaction_type_id = '1'
+    SELECT 'transactions' AS job_name, in_carton_amount AS amount, * FROM wms_transactions
+    WHERE transaction_type_id = '1'
     UNION ALL BY NAME
     SELECT 'resends' AS job_name, first_amount_carton AS amount, * FROM wms_resends
     WHERE tag_type = 1 AND year(production_date) >= 2026

@@ -14,12 +14,13 @@ from linelytics.events.replay import SEGMENT_TOTALS
 from linelytics.session import scratch_folder
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store
-from linelytics.streaming import baskets, guard, landing, line, poller, signals
+from linelytics.streaming import baskets, guard, landing, line_events, live_counters, poller, run_tracker, signals
 from linelytics.streaming.increments import UNTIL_CONSUMED, Pacing, maintain
 from linelytics.warehouse.extracts import RESENDS, TRANSACTIONS
 
 LOG = ("machine_state",)
 LOG_AND_HEADERS = ("machine_state", "run_headers")
+LOG_HEADERS_AND_SAVES = ("machine_state", "run_headers", "batch_writes")
 
 
 def stream_signal_edges(
@@ -74,7 +75,7 @@ def stream_line_events(
 ) -> DataFrame:
     """Batches, splices, stops, breakdowns, segments and DE episodes, kept current as input arrives."""
     source, store = Source(spark, source_dir), Store(spark, output_dir)
-    maintain(source, LOG_AND_HEADERS, store, partial(line.update_line_events, store, plant), pacing)
+    maintain(source, LOG_AND_HEADERS, store, partial(line_events.update_line_events, store, plant), pacing)
     return store.read("batches").drop(*SEGMENT_TOTALS)
 
 
@@ -88,7 +89,7 @@ def stream_run_tracker(
 ) -> DataFrame:
     """The live run tracker, with operators' scans applied whenever they come, in `run_tracker`."""
     source, store = Source(spark, source_dir), Store(spark, output_dir)
-    maintain(source, (*LOG_AND_HEADERS, "batch_writes"), store, partial(line.update_run_tracker, store, plant), pacing)
+    maintain(source, LOG_HEADERS_AND_SAVES, store, partial(run_tracker.update_run_tracker, store, plant), pacing)
     return store.read("run_tracker")
 
 
@@ -102,7 +103,7 @@ def stream_live_counters(
 ) -> DataFrame:
     """The counters of `plant.live_counter_machines` on their newest unended batch, in `live_counters`."""
     source, store = Source(spark, source_dir), Store(spark, output_dir)
-    maintain(source, LOG_AND_HEADERS, store, partial(line.update_live_counters, store, plant), pacing)
+    maintain(source, LOG_AND_HEADERS, store, partial(live_counters.update_live_counters, store, plant), pacing)
     return store.read("live_counters")
 
 

@@ -51,8 +51,8 @@ def tracker_efficiency(spark: SparkSession, source_dir: str, *, plant: Plant = P
 def group_run_summary(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """Daily totals and losses per machine group, from the log. Published as a view of this name."""
     source = Source(spark, source_dir)
-    replay = Replay.of_source(source, plant, plant.pooled_groups + plant.itemised_groups)
-    replay.keep("owned").keep("stop_events").keep("breakdowns", "stall_events")
+    replay = Replay.of_source(source, plant, groups=plant.pooled_groups + plant.itemised_groups)
+    replay.keep("owned", "stop_events", "breakdowns", "stall_events")
     tracker = runs.replay_tracker(replay, source.read("batch_writes"))
     summary = groups.group_run_summary(tracker, replay.batches, replay.feed_segments, replay.breakdowns, plant)
     summary.createOrReplaceTempView("group_run_summary")

@@ -36,7 +36,8 @@ def cip_lag(batches: DataFrame, as_of: datetime, days: int, plant: Plant) -> Dat
 def stale_open_batches(batches: DataFrame, as_of: datetime, hours: int, plant: Plant) -> DataFrame:
     """Batches that ended more than `hours` ago and still await their final cleaning."""
     waiting = batches.where(f"end_time_cip IS NULL AND end_time < {literal(as_of - timedelta(hours=hours))}")
-    aged = waiting.selectExpr("batch_id", "machine", "end_time", f"{clock_hours('end_time', literal(as_of))} AS hours_open")
+    age = f"{clock_hours('end_time', literal(as_of))} AS hours_open"
+    aged = waiting.selectExpr("batch_id", "machine", "end_time", age)
     return with_clean_names(aged).where(in_groups(plant.cip_groups))
 
 
@@ -68,8 +69,8 @@ def shadow_diff(candidate: DataFrame, current: DataFrame, headers: DataFrame, wi
         .join(current.selectExpr("batch_id", f"{compared} AS current"), "batch_id")
         .join(headers, "batch_id")
     )
-    groups = exprs(f"{machine_group()} AS machine_group", f"{window_start('created_at', window_hours * HOUR)} AS window_start")
-    return pairs.groupBy(*groups).agg(
+    window = f"{window_start('created_at', window_hours * HOUR)} AS window_start"
+    return pairs.groupBy(*exprs(f"{machine_group()} AS machine_group", window)).agg(
         *exprs(
             "count(*) AS batch_count",
             "count_if(candidate <=> current) AS matching",

@@ -1,5 +1,6 @@
 """Not-null and uniqueness rules on tables. A broken rule is reported and stops nothing."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from linelytics.functions.sql import exprs, literal
 from linelytics.operators.rows import stack
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -30,6 +33,12 @@ def check_constraints(models: Mapping[str, DataFrame], rules: Mapping[str, Rules
     )
 
 
+def log_broken_rules(report: DataFrame) -> None:
+    """Warn of each failed rule in a stored `check_constraints` report."""
+    for rule in report.where("NOT passed").collect():
+        log.warning("%s.%s breaks %s %d times", rule.model_name, rule.column_name, rule.rule_name, rule.violations)
+
+
 def _nulls(model: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = ", ".join(f"{literal(column)}, count_if({column} IS NULL)" for column in columns)
     return model.agg(*exprs("count(*) AS rows_checked", f"map({counts}) AS nulls")).selectExpr(

@@ -51,7 +51,8 @@ def with_rightful_batch(segments: DataFrame, batches: DataFrame) -> DataFrame:
 
 def misbooked_segments(judged: DataFrame) -> DataFrame:
     """The segments to remove, each with a readable audit line."""
-    details = ", ".join(f"concat('{column}=', {column})" for column in ("segment_id", "batch_id", "in_feed_seg", "verdict"))
+    logged = ("segment_id", "batch_id", "in_feed_seg", "verdict")
+    details = ", ".join(f"concat('{column}=', {column})" for column in logged)
     line = f"concat_ws(':', concat(coalesce(machine, '?'), '_SEGMENT_REMOVED'), {details})"
     return judged.where(f"verdict <> '{LEGITIMATE}'").selectExpr("*", f"{line} AS txt")
 
@@ -67,14 +68,16 @@ def _beside_tracker(batches: DataFrame, tracker: DataFrame) -> DataFrame:
         "in_feed_mc AS batch_infeed",
         "out_feed_mc AS batch_outfeed",
     )
-    return keyed.join(tracker.selectExpr("run_key", "in_feed_mc AS tracker_infeed", "out_feed_mc AS tracker_outfeed"), "run_key")
+    readings = tracker.selectExpr("run_key", "in_feed_mc AS tracker_infeed", "out_feed_mc AS tracker_outfeed")
+    return keyed.join(readings, "run_key")
 
 
 def counter_inflation(
     batches: DataFrame, tracker: DataFrame, segments: DataFrame, as_of: datetime, days: int, tolerance: int
 ) -> DataFrame:
     """Recent batches whose infeed is far from the tracker's, and all that carry a power-cut segment."""
-    summaries = segments.where("batch_id IS NOT NULL").groupBy("batch_id").agg(
+    booked = segments.where("batch_id IS NOT NULL")
+    summaries = booked.groupBy("batch_id").agg(
         *exprs(
             "sum(in_feed_seg) AS segment_infeed",
             f"sum(in_feed_seg) FILTER (WHERE {IS_POWERCUT}) AS powercut_infeed",
@@ -130,7 +133,9 @@ def mark_removed(segments: DataFrame, misbooked: DataFrame) -> DataFrame:
     return marked.selectExpr("* EXCEPT (verdict)", "verdict IS NOT NULL AS removed")
 
 
-def repaired_counters(batches: DataFrame, tracker: DataFrame, marked: DataFrame, cleaned_only: bool = False) -> DataFrame:
+def repaired_counters(
+    batches: DataFrame, tracker: DataFrame, marked: DataFrame, cleaned_only: bool = False
+) -> DataFrame:
     """Old and new counters of the batches that lose a segment: the tracker's plus what remains.
 
     `cleaned_only` spares uncleaned batches, whose counters the controller may still stamp again.

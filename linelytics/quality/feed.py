@@ -9,9 +9,9 @@ from linelytics.events.updates import named_rows
 from linelytics.functions.clock import clock_seconds
 from linelytics.functions.machines import RUN_END, clean_name
 from linelytics.functions.sql import exprs, literal
-from linelytics.operators.cooldown import cooldown
+from linelytics.operators.cooldown import throttle
 from linelytics.operators.ranges import events_around
-from linelytics.operators.rows import stack
+from linelytics.operators.rows import lookup, stack
 from linelytics.operators.sequences import Sequencer, previous
 
 
@@ -28,14 +28,14 @@ def health_events(candidates: DataFrame, order: Sequencer, plant: Plant) -> Data
 
     A redelivered update falls within its own cooldown, so copies need no separate removal.
     """
-    judged = cooldown(order.thin_copies(candidates), order.within("event_kind"), plant.heartbeat_seconds)
-    return judged.where("accepted").drop("accepted", "anchor_seq").withColumnRenamed("ts", "log_time")
+    logged = throttle(order.thin_copies(candidates), order.within("event_kind"), plant.heartbeat_seconds)
+    return logged.withColumnRenamed("ts", "log_time")
 
 
 def heartbeat_gaps(rows: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
     """Silences between two of a machine's heartbeats."""
     candidates = order.thin_copies(rows.selectExpr("machine", "ts", "seq", "step"))
-    heartbeats, order = order.narrow(cooldown(candidates, order, plant.heartbeat_seconds).where("accepted"))
+    heartbeats, order = order.narrow(throttle(candidates, order, plant.heartbeat_seconds))
     return (
         order.scan(heartbeats, silence_start=previous("ts"), step_before=previous("step"))
         .selectExpr(
@@ -64,7 +64,7 @@ def bundled_writes(state: DataFrame) -> DataFrame:
     rows = state.selectExpr("write_id", "seq", f"coalesce({clean_name()}, '?') AS machine", "step")
     entry = "struct(machine, seq, concat('|', machine, ':', coalesce(string(step), 'NULL')) AS text)"
     listed = (
-        rows.join(bundled_statements(state), "write_id")
+        lookup(rows, bundled_statements(state), ["write_id"])
         .groupBy("write_id", "log_time")
         .agg(*exprs(f"sort_array(collect_set({entry})) AS entries", f"count_if({RUN_END}) > 0 AS has_step_13"))
     )

@@ -10,26 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-REQUIRED_SETTINGS = {
-    # Plant timestamps are UTC without a zone; dates and labels must be derived in UTC too.
-    "spark.sql.session.timeZone": "UTC",
+# Plant timestamps are UTC without a zone; dates and labels must be derived in UTC too.
+REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
+
+TUNED_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a skewed join even when that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream runs the same few hundred generated classes on every increment.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Let Spark drop the checkpoints that a long-running stream no longer refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column makes building large plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. Under `spark-submit`, leave `master` unset."""
-    builder = SparkSession.builder.appName("linelytics").config(
-        map={
-            **REQUIRED_SETTINGS,
-            "spark.ui.enabled": "false",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("linelytics")
+    builder = builder.config(map=REQUIRED_SETTINGS | TUNED_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -27,8 +27,12 @@ SPLIT_COLUMNS = {
 
 
 def connection_options(spark: SparkSession, url: str) -> dict[str, str]:
-    configured = {name: value for name, value in spark.conf.getAll.items() if name.startswith(OPTION_PREFIX)}
-    return DEFAULT_OPTIONS | {name.removeprefix(OPTION_PREFIX): value for name, value in configured.items()} | {"url": url}
+    configured = {
+        name.removeprefix(OPTION_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(OPTION_PREFIX)
+    }
+    return DEFAULT_OPTIONS | configured | {"url": url}
 
 
 def read_table(load: Callable[..., DataFrame], table: str) -> DataFrame:

@@ -6,6 +6,7 @@ folders that make up each table. Nothing is ever deleted. One job writes to a st
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from linelytics.session import concurrently, materialize, prepare, scratch_folde
 from linelytics.sources.files import Folder
 from linelytics.sources.source import Source
 
+log = logging.getLogger(__name__)
+
 # The day of rows that have none, and of all rows of a table that is not split by day.
 UNDATED = "undated"
 # An append rewrites a day as one folder once it is scattered over this many.
@@ -50,6 +53,11 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def publish_views(self) -> None:
+        """Register every table, as it stands now, as a temporary view of its name."""
+        for name in self.contents()["tables"]:
+            self.read(name).createOrReplaceTempView(name)
+
     def read_or(self, source: Source, name: str) -> DataFrame:
         """The store's copy of a table that jobs merge into, or the source's until there is one."""
         return self.read(name) if self.table(name).exists() else source.read(name)
@@ -69,6 +77,7 @@ class Store:
         """Commit all writes of the block at its end, unless it raises. The block sees its own writes.
 
         Yields the store's contents, whose `notes` can hold small JSON values to commit with them.
+        A block inside another joins it, so threads that write side by side must share an outer one.
         """
         if self._draft is not None:
             yield self._draft
@@ -77,6 +86,7 @@ class Store:
         try:
             yield self._draft
             self.folder.publish_text(_commit_name(self._version + 1), json.dumps(self._draft))
+            log.info("Committed version %d of %s", self._version + 1, self.folder.path)
         finally:
             self._draft = None
 

@@ -1,5 +1,6 @@
 """Stored input, and the part of it that an increment makes it necessary to look at again."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -13,6 +14,8 @@ from linelytics.operators.rows import latest_per_key, stack
 from linelytics.session import concurrently, materialize
 from linelytics.sources.store import Store, Table, monthly, weekly
 
+log = logging.getLogger(__name__)
+
 
 def first_day(rows: DataFrame, time: str) -> date:
     """The day of the earliest `time`, or a day after all others if there are no rows."""
@@ -34,7 +37,9 @@ class Rewind:
     def to_earliest(cls, *points: DataFrame) -> "Rewind":
         """Rewind each machine to the earliest of its `(machine, since)` points."""
         earliest = materialize(stack(*points).groupBy("machine").agg(*exprs("min(since) AS since")))
-        return cls(earliest, first_day(earliest, "since"))
+        day = first_day(earliest, "since")
+        log.info("Rewinding no further back than %s", day)
+        return cls(earliest, day)
 
     @property
     def is_total(self) -> bool:

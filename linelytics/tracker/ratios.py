@@ -46,7 +46,8 @@ def _last_ratios(samples: DataFrame, plant: Plant) -> DataFrame:
     samples = samples.selectExpr(
         "*",
         "CASE WHEN out_feed_mc > 0 THEN out_feed_mc WHEN scanned_briks > 0 THEN scanned_briks END AS base",
-        "live AND run_duration_minutes > 0 AS timed",
+        "run_duration_minutes AS minutes",
+        "live AND minutes > 0 AS timed",
         f"{only_if('end_stamp IS NOT NULL', stamp)} AS stamp",
     )
     stamped_scans = efficiency("scanned_briks", clock_minutes("run_start", "stamp.time"), plant)
@@ -54,11 +55,12 @@ def _last_ratios(samples: DataFrame, plant: Plant) -> DataFrame:
     ratios = {
         "waste_tba_pct": (ratio("in_feed_mc - out_feed_mc", "base"), "live AND base > 0 AND in_feed_mc > 0"),
         "efficiency_lost_downtime": (ratio(lost_briks("total_downtime_seconds", plant), "base"), "live AND base > 0"),
-        "sampled_outfeed": (efficiency("base", "run_duration_minutes", plant), "timed AND base > 0 AND out_feed_mc >= 0"),
-        "sampled_scans": (efficiency("scanned_briks", "run_duration_minutes", plant), "timed AND scanned_briks > 0"),
+        "sampled_outfeed": (efficiency("base", "minutes", plant), "timed AND base > 0 AND out_feed_mc >= 0"),
+        "sampled_scans": (efficiency("scanned_briks", "minutes", plant), "timed AND scanned_briks > 0"),
         "stamped": (f"struct({stamped_scans} AS scans)", "stamp.at > at AND scanned_briks > 0"),
     }
-    return samples.groupBy("run_key").agg(*exprs(*(f"{last_sampled(*rule)} AS {name}" for name, rule in ratios.items())))
+    last_values = (f"{last_sampled(value, condition)} AS {name}" for name, (value, condition) in ratios.items())
+    return samples.groupBy("run_key").agg(*exprs(*last_values))
 
 
 def tracker_board(tracker: DataFrame, as_of: datetime, plant: Plant) -> DataFrame:

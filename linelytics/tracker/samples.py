@@ -106,13 +106,13 @@ def _with_figures(sampled: DataFrame, replay: Replay, writes: DataFrame) -> Data
     stall_changes = f"""stack(2,
         ts, seq, 1, 0L,
         closing.ts, closing.seq, 0, {clock_seconds("start_time", "closing.ts")}) AS (ts, seq, stalls, stall_seconds)"""
-    stalls = replay.stall_events.where("opens").selectExpr("batch_id", "0 AS turn", stall_changes).where("ts IS NOT NULL")
+    stalls = replay.stall_events.where("opens").selectExpr("batch_id", "0 AS turn", stall_changes)
     probes = sampled.selectExpr("batch_id", "ts", "seq", "1 AS turn", "struct(*) AS sample")
 
     pulses = replay.owned.where(f"{any_pulse()} AND latest_id IS NOT NULL").selectExpr("latest_id AS batch_id", "ts")
     by_batch = Sequencer.fit(["batch_id"], [*EVENT_ORDER, "turn"], pulses, scans, stops)
     totals = by_batch.scan(
-        stack(probes, scans, stops, stalls),
+        stack(probes, scans, stops, stalls.where("ts IS NOT NULL")),
         scanned_briks=last("scan_total"),
         downtime_count=total("stops_change"),
         total_downtime_seconds=total("seconds_change"),

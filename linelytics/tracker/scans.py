@@ -15,7 +15,8 @@ SCAN_FIGURES = ("scanned_briks", "waste_op", "efficiency_scanned")
 
 def changed_scans(writes: DataFrame, batches: DataFrame) -> DataFrame:
     """The writes that give their batch a new scan total other than zero, under its run key."""
-    scans = with_previous_write(writes, ["scanned_briks"]).where("scanned_briks NOT IN (0, coalesce(prev_scanned_briks, 0))")
+    paired = with_previous_write(writes, ["scanned_briks"])
+    scans = paired.where("scanned_briks NOT IN (0, coalesce(prev_scanned_briks, 0))")
     keys = batches.selectExpr("batch_id", f"{run_key(machine=clean_name())} AS run_key").where("run_key IS NOT NULL")
     return scans.join(keys, "batch_id").selectExpr("run_key", *WRITE_ORDER, "scanned_briks")
 

@@ -119,9 +119,10 @@ def _guard(writes: list[dict], out: dict) -> None:
             held = pick(save, *GUARDED) | pick(held, *refused)
             restored += bool(refused)
             writer = pick(save, "write_no", "batch_id", "app_name", "login_name", "host_name")
+            writer |= {"machine": clean(save["machine"]), "log_time": save["ts"]}
             for column in refused:
                 values = {"column_name": column, "refused_value": save[column], "restored_value": held[column]}
-                out["counter_restores"].append(writer | values | {"machine": clean(save["machine"]), "log_time": save["ts"]})
+                out["counter_restores"].append(writer | values)
             audited += any(save[column] != before.get(column) for column in (*GUARDED, "end_time"))
             verdict = {"restored_columns": ",".join(refused)}
             out["counter_guard"].append(pick(save, "write_no", "batch_id", "ts") | held | verdict)
@@ -166,8 +167,8 @@ def _reel_boundaries(out: dict) -> None:
     for splices in grouped(out["paper_splices"], lambda row: row["batch_id"]).values():
         for before, splice in pairwise([{"counter_outfeed": 0}, *splices]):
             start, end = before["counter_outfeed"], splice["counter_outfeed"]
-            length = None if start is None or end is None or end < start else end - start
-            reel = {"reel_seq": splice["splice_no"], "start_outfeed": start, "end_outfeed": end, "measured_briks": length}
+            reel = {"reel_seq": splice["splice_no"], "start_outfeed": start, "end_outfeed": end}
+            reel["measured_briks"] = None if start is None or end is None or end < start else end - start
             out["reel_boundaries"].append(pick(splice, "batch_id", "machine", "splice_time") | reel)
 
 

@@ -126,7 +126,7 @@ def all_tables(
     batches = [_batch(dice, batch_id) for batch_id in range(500)]
     days = sorted({(row["product_date"], dice.choice(MACHINES)) for row in batches if row["product_date"]})
     saves = [_write(dice, dice.randrange(520), dice.moment()) | {"write_no": -1 - number} for number in range(1200)]
-    products = [{"product_id": f"P{number}", "numbit": size} for number, size in enumerate(("48", "24", "0.5", "x", None))]
+    packs = [("P0", "48"), ("P1", "24"), ("P1", "12"), ("P2", "0.5"), ("P3", "x"), ("P4", None), (None, "6")]
     return tables | {
         "batch_records": batches,
         "tracker_records": [_tracker_row(dice, *day) for day in days],
@@ -135,7 +135,7 @@ def all_tables(
         "wms_transactions": dice.redelivered([_stock_move(dice) for _ in range(2500)]),
         "wms_resends": dice.redelivered([_stock_move(dice) for _ in range(600)]),
         "wms_receipts": dice.redelivered([_stock_move(dice) for _ in range(200)]),
-        "wms_products": products + [{"product_id": "P1", "numbit": "12"}, {"product_id": None, "numbit": "6"}],
+        "wms_products": [{"product_id": product, "numbit": size} for product, size in packs],
         "basket_edits": basket_edits(seed, 600),
     }
 

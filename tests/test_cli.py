@@ -56,7 +56,12 @@ def test_a_stream_takes_its_pacing(spark, command, tmp_path):
     assert Store(spark, str(tmp_path / "out")).contents()["notes"]["increment"] == 1
 
 
-def test_models_can_be_queried_in_sql(command, plant_dir):
-    volumes = command("sql", plant_dir, "SELECT * FROM product_volumes")
+def test_models_and_stored_tables_can_be_queried_in_sql(spark, command, plant_dir, tmp_path):
+    Store(spark, str(tmp_path)).write("rare_counts", spark.range(2, 4))
+    statement = "SELECT * FROM product_volumes WHERE run_count IN (SELECT id FROM rare_counts)"
 
-    assert_same_rows(volumes, sql_rows(plant_dir, "product_volumes"))
+    volumes = command("sql", plant_dir, statement, "--tables", tmp_path)
+
+    wanted = [row for row in sql_rows(plant_dir, "product_volumes") if row["run_count"] in (2, 3)]
+    assert wanted
+    assert_same_rows(volumes, wanted)

@@ -12,6 +12,7 @@ from linelytics.operators.sequences import Sequencer
 from tests.support.tables import at, values_of
 
 WAIT = 30
+SCHEMA = pa.schema({"key": pa.string(), "ts": pa.timestamp("us", "UTC"), "seq": pa.int64()})
 
 
 def anchors_by_hand(events: list[tuple[str | None, int]]) -> list[int]:
@@ -26,7 +27,7 @@ def anchors_by_hand(events: list[tuple[str | None, int]]) -> list[int]:
 
 def as_table(events: list[tuple[str | None, int]]) -> pa.Table:
     rows = [{"key": key, "ts": at(second), "seq": index} for index, (key, second) in enumerate(events)]
-    return pa.Table.from_pylist(rows, pa.schema({"key": pa.string(), "ts": pa.timestamp("us", "UTC"), "seq": pa.int64()}))
+    return pa.Table.from_pylist(rows, SCHEMA)
 
 
 @settings(deadline=None, database=None)
@@ -44,7 +45,8 @@ def test_an_endless_burst_is_judged_exactly_in_slices_of_any_length(spark, slice
     dice = random.Random(0)
     seconds = sorted([*range(0, 1500, 4), *dice.choices(range(1600, 2000), k=3000), 2100, 9000])
     events = [(dice.choice((None, None, None, "cold")), second) for second in seconds]
-    cuts = [at(second).replace(tzinfo=UTC).timestamp() for second in range(0, 2200, slice_seconds)] if slice_seconds else []
+    borders = range(0, 2200, slice_seconds) if slice_seconds else ()
+    cuts = [at(second).replace(tzinfo=UTC).timestamp() for second in borders]
 
     order = Sequencer(("key",), ("ts", "seq"), hot="key IS NULL", cuts=tuple(cuts))
     judged = cooldown(spark.createDataFrame(as_table(events)), order, WAIT)

@@ -1,4 +1,4 @@
-"""The breakdown model, judged on held-out readings."""
+"""The breakdown model, measured on held-out readings."""
 
 import math
 from collections import Counter
@@ -49,7 +49,8 @@ def readings(plant_dir, results) -> list[dict]:
     scores = {row["reading_id"]: row for row in results["breakdown_risk_scores"]}
     splits = {row["reading_id"]: row["split_name"] for row in results["risk_holdout_split"]}
     rows = read_rows(plant_dir, "sensor_readings")
-    assert len(scores) == len(rows) and all(scores[row["reading_id"]]["machine"] == clean(row["machine"]) for row in rows)
+    assert len(scores) == len(rows)
+    assert all(scores[row["reading_id"]]["machine"] == clean(row["machine"]) for row in rows)
     return [row | scores[row["reading_id"]] | {"split": splits.get(row["reading_id"])} for row in rows]
 
 
@@ -104,7 +105,7 @@ def test_importances_are_ranked_shares(results):
     assert sum(row["importance"] for row in ranked) == pytest.approx(1)
 
 
-def test_alerts_give_each_shifts_last_reading_the_same_score_from_a_saved_model(spark, plant_dir, output, results, readings):
+def test_alerts_score_each_shifts_last_reading_with_the_saved_model(spark, plant_dir, output, results, readings):
     def shift(row: dict) -> tuple:
         return row["machine"], row["ts"].replace(hour=row["ts"].hour // 8 * 8, minute=0, second=0, microsecond=0)
 

@@ -45,13 +45,13 @@ def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
 
 def test_a_database_table_is_read_in_ranges_and_cast(spark):
     requests = []
+    columns = "HEADER_ID int, kind string, machine string, product_date timestamp, product_id int, created_at timestamp"
 
     # A stand-in for the JDBC reader, which answers with made-up rows.
     def load(**options):
         requests.append(options)
         if "query" in options:
             return frame(spark, "lowest bigint, highest bigint", (3, 90))
-        columns = "HEADER_ID int, kind string, machine string, product_date timestamp, product_id int, created_at timestamp"
         return frame(spark, columns, (3, "PAPER", "M1", START, 7, START))
 
     headers = database.read_table(load, "run_headers")
@@ -78,9 +78,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_failed_rebuild_leaves_all_old_tables(spark, store):
     store.write_all(first=spark.range(1), second=spark.range(2))
+    failing = spark.range(1).selectExpr("int(raise_error('disk is full')) AS id")
 
     with pytest.raises(Exception, match="disk is full"):
-        store.write_all(first=spark.range(5), second=spark.range(1).selectExpr("int(raise_error('disk is full')) AS id"))
+        store.write_all(first=spark.range(5), second=failing)
 
     reopened = Store(spark, store.folder.path)
     assert (reopened.read("first").count(), reopened.read("second").count()) == (1, 2)
@@ -119,7 +120,8 @@ def test_an_upsert_rewrites_only_the_days_that_change(store, runs):
 
     merged = table.upsert(changes, ["id"])
 
-    assert values_of(merged, "id", "made", "briks") == [(1, JULY_1, 10), (2, AUGUST_1, 21), (3, None, 30), (4, None, None)]
+    wanted = [(1, JULY_1, 10), (2, AUGUST_1, 21), (3, None, 30), (4, None, None)]
+    assert values_of(merged, "id", "made", "briks") == wanted
     days = store.contents()["tables"]["runs"]["days"]
     assert days["2026-07-01"] == untouched and "2026-07-02" not in days
     table.upsert(changes, ["id"])

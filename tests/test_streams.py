@@ -113,8 +113,8 @@ def test_headers_may_arrive_after_all_updates(spark, tmp_path):
     plant = Plant(live_counter_machines=("K1",))
     assert streams.stream_live_counters(spark, source, output, plant=plant).isEmpty()
 
-    headers = [{"header_id": n, "kind": "PAPER", "machine": name, "created_at": START} for n, name in enumerate(["k1", "M1"])]
-    add_files(tmp_path, run_headers=headers)
+    header = {"header_id": 0, "kind": "PAPER", "machine": "k1", "created_at": START}
+    add_files(tmp_path, run_headers=[header, header | {"header_id": 1, "machine": "M1"}])
 
     counters = streams.stream_live_counters(spark, source, output, plant=plant)
     assert values_of(counters, "batch_id", "machine", "in_feed_mc") == [(0, "K1", 2)]

@@ -77,7 +77,8 @@ def test_a_supplier_without_barcodes_reaches_no_reel(spark):
 
 
 def test_deleting_a_basket_renumbers_only_those_behind_it(spark, tmp_path):
-    edits = [{"edit_no": n, "ts": at(-60), "edit_kind": "INSERT", "basket_id": n, "product_id": "P"} for n in range(1, 5)]
+    insert = {"ts": at(-60), "edit_kind": "INSERT", "product_id": "P"}
+    edits = [insert | {"edit_no": number, "basket_id": number} for number in range(1, 5)]
     edits.append({"edit_no": 5, "ts": at(60), "edit_kind": "DELETE", "basket_id": 2})
 
     changes = tracing.basket_renumber(spark, add_files(tmp_path, basket_edits=edits))

@@ -109,12 +109,13 @@ def test_broken_rules_are_counted_and_an_empty_model_passes(spark):
 
 
 def test_worked_example_of_a_closed_run(spark, tmp_path):
-    batch = {"batch_id": 1, "machine": "m3", "product_date": date(2026, 5, 13), "start_time": at(0), "end_time": at(36_000)}
+    batch = {"batch_id": 1, "machine": "m3", "product_date": date(2026, 5, 13)}
+    times = {"start_time": at(0), "end_time": at(36_000)}
     counts = {"in_feed_mc": 230_000, "out_feed_mc": 229_000, "scanned_briks": 230_500}
     downtime = {"total_downtime_seconds": 1200, "total_de_downtime_seconds": 300}
     source = add_files(
         tmp_path,
-        batch_records=[batch | counts | downtime],
+        batch_records=[batch | times | counts | downtime],
         wms_transactions=[move(0, "4750")] * 2,
         wms_resends=[move(0, "10") | {"create_date": MADE}, move(0, "99")],
         wms_receipts=[],
