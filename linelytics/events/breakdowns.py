@@ -13,7 +13,7 @@ on entry, and a window over the spans then picks the way that applies.
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
-from linelytics.events.lifecycle import batch_to_clean
+from linelytics.events.ownership import batch_to_clean
 from linelytics.functions.clock import clock_seconds
 from linelytics.functions.machines import POWER_DOWN, PRODUCING, STEP_CHANGED, final_cleaning, in_groups
 from linelytics.functions.sql import exprs, only_if
@@ -45,7 +45,7 @@ def breakdowns(owned: DataFrame, stop_events: DataFrame, by_batch: Sequencer, pl
         "machine",
         "batch_id",
         f"coalesce(opener.timer, {pending}, opener.at.ts) AS start_time",
-        f"""{only_if("settled.mark = 'CLOSED'", "settled.at.ts")} AS end_time""",
+        "IF(settled.mark = 'CLOSED', settled.at.ts, NULL) AS end_time",
         f"{clock_seconds('start_time', 'end_time')} AS duration_seconds",
         "coalesce(settled.mark, 'OPEN') AS status",
         "coalesce(settled.at.ts, opener.at.ts) AS log_time",
@@ -75,7 +75,7 @@ def _marks(owned: DataFrame, stop_events: DataFrame, plant: Plant) -> DataFrame:
         "seq",
         f"{mark} AS mark",
         f"IF(mark = 'VOID', {batch_to_clean(plant)}, {plant.outage_owner}) AS batch_id",
-        f"{only_if(POWER_DOWN, 'running_id')} AS cut_batch_id",
+        f"IF({POWER_DOWN}, running_id, NULL) AS cut_batch_id",
     )
     aborts = stop_events.where("event_kind = 'ABORT'").selectExpr(
         "machine",
@@ -83,7 +83,7 @@ def _marks(owned: DataFrame, stop_events: DataFrame, plant: Plant) -> DataFrame:
         "seq",
         "IF(step_to = 0, 'POWER_DOWN', 'ABORT') AS mark",
         "batch_id",
-        f"{only_if('step_to = 0', 'running_id')} AS cut_batch_id",
+        "IF(step_to = 0, running_id, NULL) AS cut_batch_id",
         "timer",
     )
     relevant = f"{in_groups(plant.cip_groups)} AND mark IS NOT NULL AND batch_id IS NOT NULL"

@@ -1,27 +1,14 @@
-"""When each batch starts, ends and is cleaned, and which batch owns each update.
-
-Operators create batch headers by hand: early, late, twice or never. A machine's batches therefore
-overlap, and which of them an event belongs to depends on their state at that moment.
-"""
+"""When each batch starts, ends and is cleaned."""
 
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
 from linelytics.events.updates import AHEAD_OF_UPDATES, EVENT_ORDER
-from linelytics.functions.clock import clock_seconds
-from linelytics.functions.machines import (
-    COUNTERS,
-    MOTOR_START,
-    RUN_END,
-    clean_name,
-    final_cleaning,
-    in_groups,
-    stamps_batches,
-)
+from linelytics.functions.machines import COUNTERS, MOTOR_START, RUN_END, clean_name, in_groups, stamps_batches
 from linelytics.functions.sql import exprs, only_if
 from linelytics.operators.queues import serve_highest
 from linelytics.operators.rows import stack
-from linelytics.operators.sequences import Sequencer, highest, last, previous, total
+from linelytics.operators.sequences import Sequencer, highest, last, previous
 
 
 def batch_headers(headers: DataFrame) -> DataFrame:
@@ -49,8 +36,38 @@ def stamp_batches(updates: DataFrame, headers: DataFrame, order: Sequencer, plan
     rows = order.scan(rows, last_end=last("run_end"))
     rows = order.backwards().scan(rows, next_end=last("run_end"), final_end=highest("run_end"))
     rows = order.backwards().scan(rows, start=last(only_if(MOTOR_START, "struct(ts, seq, next_end)")))
+    return _one_row_per_batch(_match_cleanings(rows, order, plant), counters, plant)
+
+
+def _match_cleanings(rows: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
+    """The header rows, each queued at its first end, and the cleaning rows that served one.
 
-    served = _match_cleanings(rows, order, plant)
+    `ending` is the run end that a CIP machine's batch keeps: the last before its cleaning, or else
+    the machine's very last.
+    """
+    queue = (
+        rows.where("header IS NOT NULL OR step = 14")
+        .selectExpr("*", "header IS NULL AS serves", "IF(NOT serves, start.next_end, NULL) AS first_end")
+        .selectExpr(
+            "machine",
+            "coalesce(first_end.ts, ts) AS ts",
+            "coalesce(first_end.seq, seq) AS seq",
+            "IF(first_end IS NOT NULL, header.batch_id, NULL) AS queued_id",
+            "serves",
+            "header",
+            "start",
+            "CASE WHEN serves THEN last_end WHEN first_end IS NOT NULL THEN final_end END AS ending",
+        )
+    )
+    # The cooldown counts whole seconds, so a signal repeated within a second cannot fare better.
+    # This bounds a machine's queue by its headers and its time in cleaning, not by its write rate.
+    queue = order.scan(queue, repeated_second=previous(only_if("serves", "unix_seconds(ts)")))
+    thinned = queue.where("NOT (serves AND unix_seconds(ts) <=> repeated_second)").drop("repeated_second")
+    return serve_highest(thinned, ["machine"], plant.cip_cooldown_seconds).where("NOT serves OR served_id IS NOT NULL")
+
+
+def _one_row_per_batch(served: DataFrame, counters: list[str], plant: Plant) -> DataFrame:
+    """Put each header's row and the cleaning that served it side by side."""
     paired = served.groupBy(*exprs("coalesce(header.batch_id, served_id)")).agg(
         *exprs(
             "max(struct(header, start, ending, waiting_id)) FILTER (WHERE NOT serves) AS batch",
@@ -76,98 +93,3 @@ def stamp_batches(updates: DataFrame, headers: DataFrame, order: Sequencer, plan
             "cleaning.waiting_id AS awaiting_after_cip",
         )
     )
-
-
-def _match_cleanings(rows: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
-    """The header rows, each queued at its first end, and the cleaning rows that served one."""
-    queue = (
-        rows.where("header IS NOT NULL OR step = 14")
-        .selectExpr("*", "header IS NULL AS serves", f"{only_if('NOT serves', 'start.next_end')} AS first_end")
-        .selectExpr(
-            "machine",
-            "coalesce(first_end.ts, ts) AS ts",
-            "coalesce(first_end.seq, seq) AS seq",
-            f"{only_if('first_end IS NOT NULL', 'header.batch_id')} AS queued_id",
-            "serves",
-            "header",
-            "start",
-            "CASE WHEN serves THEN last_end WHEN first_end IS NOT NULL THEN final_end END AS ending",
-        )
-    )
-    # The cooldown counts whole seconds, so a signal repeated within a second cannot fare better.
-    # This bounds a machine's queue by its headers and its time in cleaning, not by its write rate.
-    queue = order.scan(queue, repeated_second=previous(only_if("serves", "unix_seconds(ts)")))
-    thinned = queue.where("NOT (serves AND unix_seconds(ts) <=> repeated_second)").drop("repeated_second")
-    return serve_highest(thinned, ["machine"], plant.cip_cooldown_seconds).where("NOT serves OR served_id IS NOT NULL")
-
-
-def with_owners(updates: DataFrame, batches: DataFrame, order: Sequencer) -> DataFrame:
-    """As-of join: add the highest batch id that meets each condition just after the update.
-
-    - `latest_id`: exists
-    - `unended_id`: has no end yet, started or not
-    - `running_id`: started, with no end yet
-    - `awaiting_cip_id`: ended and not cleaned
-    - `uncleaned_id`: not cleaned
-
-    Also added are the machine's `last_cleaning`, `last_end_time` and count of `run_ends` so far.
-    """
-    stamps = f"""stack(4,
-        'CREATED', created_at, {AHEAD_OF_UPDATES},
-        'STARTED', start_time, start_seq,
-        'ENDED', first_end_time, first_end_seq,
-        'CLEANED', end_time_cip, cip_seq) AS (stamp, ts, seq)"""
-    marks = batches.selectExpr("machine", "struct(*) AS batch", stamps).where("machine IS NOT NULL AND ts IS NOT NULL")
-    scanned = order.then("is_update").scan(
-        stack(updates, marks).selectExpr("*", "stamp IS NULL AS is_update"),
-        latest_id=highest("batch.batch_id"),
-        unstarted=highest(only_if("stamp = 'CREATED'", _lasting_until("start"))),
-        running=highest(only_if("stamp = 'STARTED'", _lasting_until("first_end"))),
-        awaiting=last(
-            """CASE stamp WHEN 'ENDED' THEN struct(batch.awaiting_after_end AS id)
-                          WHEN 'CLEANED' THEN struct(batch.awaiting_after_cip AS id) END"""
-        ),
-        last_cleaning=last(only_if("stamp = 'CLEANED'", "struct(batch.batch_id, ts, seq)")),
-        last_end_time=last(only_if(RUN_END, "ts")),
-        run_ends=total(f"IF({RUN_END}, 1, 0)"),
-    )
-    return scanned.where("is_update").selectExpr(
-        "* EXCEPT (batch, stamp, is_update, unstarted, running, awaiting)",
-        f"{_unless_over('running')} AS running_id",
-        f"greatest(running_id, {_unless_over('unstarted')}) AS unended_id",
-        "awaiting.id AS awaiting_cip_id",
-        "greatest(unended_id, awaiting_cip_id) AS uncleaned_id",
-    )
-
-
-def _lasting_until(stamp: str) -> str:
-    """A batch's spell in one state, sorting by its end and then by batch id.
-
-    One update starts all unstarted batches and one ends all running batches, so the batches now in
-    a state are those whose spell ends last, and a running maximum finds the highest of them.
-    """
-    return f"""struct(batch.{stamp}_time IS NULL AS endless, batch.{stamp}_time AS ts, batch.{stamp}_seq AS seq,
-                      batch.batch_id)"""
-
-
-def _unless_over(spell: str) -> str:
-    return only_if(f"{spell}.endless OR ({spell}.ts, {spell}.seq) > (ts, seq)", f"{spell}.batch_id")
-
-
-def batch_to_clean(plant: Plant) -> str:
-    """On a final-cleaning update of `with_owners`, the batch that was awaiting it."""
-    return only_if(final_cleaning(plant), "IF(last_cleaning.seq = seq, last_cleaning.batch_id, awaiting_cip_id)")
-
-
-def cip_log(owned: DataFrame, plant: Plant) -> DataFrame:
-    """Each final-cleaning signal that found a batch, and whether the cooldown let it through."""
-    remaining = f"{plant.cip_cooldown_seconds} - {clock_seconds('last_cleaning.ts', 'ts')}"
-    return owned.selectExpr(
-        "seq",
-        "machine",
-        f"{batch_to_clean(plant)} AS batch_id",
-        "IF(last_cleaning.seq = seq, 'LOGGED', 'COOLDOWN') AS outcome",
-        f"{only_if('last_cleaning.seq <> seq', remaining)} AS remaining_seconds",
-        "last_end_time AS batch_end_time",
-        "ts AS log_time",
-    ).where("batch_id IS NOT NULL")

@@ -7,7 +7,7 @@ share one cooldown per machine. Short pulses that fall between two polls are mis
 from pyspark.sql import DataFrame
 
 from linelytics.config import PLANT, Plant
-from linelytics.events import lifecycle, strips
+from linelytics.events import lifecycle, ownership, strips
 from linelytics.events.updates import AHEAD_OF_UPDATES, machine_order, named_rows, with_clean_names, with_previous
 from linelytics.functions.machines import MOTOR_START, RUN_END, in_groups, rises
 from linelytics.functions.sql import only_if, zero_filled
@@ -34,7 +34,7 @@ def poll_events(rows: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
         "machine",
         "ts",
         "seq",
-        f"{only_if(f'step IS DISTINCT FROM prev_step AND ({stamping})', 'step')} AS step",
+        f"IF(step IS DISTINCT FROM prev_step AND ({stamping}), step, NULL) AS step",
         "false AS final_cip",
         "infeed",
         "outfeed",
@@ -47,7 +47,7 @@ def poll_events(rows: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
 
 def paper_pulses(events: DataFrame, batches: DataFrame, order: Sequencer) -> DataFrame:
     """End-roll pulses with the highest unended batch as their `run_id`."""
-    owned = lifecycle.with_owners(events.where("paper_pulse"), batches, order)
+    owned = ownership.with_owners(events.where("paper_pulse"), batches, order)
     return owned.where("unended_id IS NOT NULL").selectExpr("machine", "ts", "seq", "unended_id AS run_id")
 
 

@@ -11,7 +11,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from linelytics.config import PLANT, Plant
-from linelytics.events import breakdowns, lifecycle, segments, splices, stalls, stops, strips, updates
+from linelytics.events import breakdowns, lifecycle, ownership, segments, splices, stalls, stops, strips, updates
 from linelytics.functions.machines import COUNTERS, PULSES, in_groups
 from linelytics.functions.sql import exprs, sums, zero_filled
 from linelytics.operators.rows import stack
@@ -52,7 +52,7 @@ class Replay:
         self.by_machine = by_machine
         self.plant = plant
         self._kept = set()
-        self.owned = lifecycle.with_owners(changes, batches, by_machine)
+        self.owned = ownership.with_owners(changes, batches, by_machine)
         self.by_batch = self._batch_order()
 
     @classmethod
@@ -109,7 +109,7 @@ class Replay:
 
     @cached_property
     def cip_log(self) -> DataFrame:
-        return lifecycle.cip_log(self.owned, self.plant)
+        return ownership.cip_log(self.owned, self.plant)
 
     @cached_property
     def strip_runs(self) -> DataFrame:

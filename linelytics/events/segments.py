@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
 from linelytics.functions.machines import COUNTER_RESET, STEP_CHANGED, in_groups
-from linelytics.functions.sql import exprs, only_if, sums
+from linelytics.functions.sql import exprs, sums
 from linelytics.operators.rows import earliest_per_key, stack
 from linelytics.operators.sequences import Sequencer, previous, total
 
@@ -52,9 +52,9 @@ def powercut_segments(owned: DataFrame, breakdowns: DataFrame, by_batch: Sequenc
         "ts",
         "seq",
         f"""stack(3,
-            1, {only_if(COUNTER_RESET, "running_id")}, NULL,
-            2, {only_if(leaves_production, "running_id")}, struct(prev_infeed, prev_outfeed),
-            3, {only_if(moves_on, "uncleaned_id")}, NULL) AS (phase, batch_id, stashes)""",
+            1, IF({COUNTER_RESET}, running_id, NULL), NULL,
+            2, IF({leaves_production}, running_id, NULL), struct(prev_infeed, prev_outfeed),
+            3, IF({moves_on}, uncleaned_id, NULL), NULL) AS (phase, batch_id, stashes)""",
     )
     commits = breakdowns.selectExpr(
         "machine", "opened_at AS ts", "open_seq AS seq", "4 AS phase", "cut_batch_id AS batch_id"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from linelytics.config import Plant
 from linelytics.events.strips import STAMPS_STRIPS, with_newest_strip
 from linelytics.functions.machines import PRODUCING, in_groups, rises
-from linelytics.functions.sql import exprs, only_if
+from linelytics.functions.sql import exprs
 from linelytics.operators.cooldown import cooldown, throttle
 from linelytics.operators.sequences import Sequencer, previous, total
 
@@ -35,7 +35,7 @@ def reel_boundaries(splices: DataFrame, by_batch: Sequencer) -> DataFrame:
         "ts AS splice_time",
         "IF(splice_no = 1, 0, earlier) AS start_outfeed",
         "counter_outfeed AS end_outfeed",
-        f"{only_if('end_outfeed >= start_outfeed', 'end_outfeed - start_outfeed')} AS measured_briks",
+        "IF(end_outfeed >= start_outfeed, end_outfeed - start_outfeed, NULL) AS measured_briks",
     )
 
 

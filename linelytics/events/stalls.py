@@ -99,8 +99,8 @@ def stall_events(owned: DataFrame, stop_events: DataFrame, by_batch: Sequencer)
         "event_kind",
         "stalled",
         "event_kind <> 'FALL' AND was_open IS NOT TRUE AS opens",
-        f"{only_if('opens', f'IF(is_edge, ts, {whole_stop})')} AS start_time",
-        f"{only_if('opens', 'coalesce(recovery, next_run_end)')} AS closing",
+        f"IF(opens, IF(is_edge, ts, {whole_stop}), NULL) AS start_time",
+        "IF(opens, coalesce(recovery, next_run_end), NULL) AS closing",
     )
 
 

@@ -45,7 +45,7 @@ def stop_events(owned: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFram
     events = timed.where("event_kind = 'START' OR boundary.is_start").selectExpr(
         "* EXCEPT (boundary)",
         "IF(event_kind = 'START', ts, boundary.ts) AS stop_start",
-        f"{only_if(IS_LEG, clock_seconds('timer', 'ts'))} AS duration_seconds",
+        f"IF({IS_LEG}, {clock_seconds('timer', 'ts')}, NULL) AS duration_seconds",
         "CASE event_kind WHEN 'START' THEN 1 WHEN 'ABORT' THEN -1 ELSE 0 END AS stops_change",
         f"""IF(event_kind = 'ABORT', -{clock_seconds("stop_start", "timer")}, coalesce(duration_seconds, 0))
             AS seconds_change""",
@@ -65,7 +65,7 @@ def stop_log(events: DataFrame) -> DataFrame:
         "step_to",
         "stops_so_far + int(event_kind = 'ABORT') AS downtime_count",
         "duration_seconds",
-        f"{only_if(IS_LEG, 'seconds_so_far')} AS total_downtime_seconds",
+        f"IF({IS_LEG}, seconds_so_far, NULL) AS total_downtime_seconds",
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linelytics.config import Plant
 from linelytics.events.updates import named_rows
 from linelytics.functions.clock import HOUR, window_start
-from linelytics.functions.sql import exprs, literal, only_if
+from linelytics.functions.sql import exprs, literal
 from linelytics.sources.store import Store
 
 FEATURES = ("running_hour", "heat_c", "vibration")
@@ -82,7 +82,7 @@ def score(model: RandomForestClassificationModel, readings: DataFrame, settings:
     return predicted.withColumn("shares", vector_to_array(F.col("probability"))).selectExpr(
         *readings.columns,
         "scorable",
-        f"{only_if('scorable', 'shares[1]')} AS risk",
+        "IF(scorable, shares[1], NULL) AS risk",
         "bround(risk * 100, 1) AS risk_pct",
         f"CASE WHEN risk_pct >= {alert} THEN 'MAINTENANCE REQUIRED' WHEN scorable THEN 'OK' END AS risk_status",
     )

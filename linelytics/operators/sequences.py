@@ -21,16 +21,19 @@ from linelytics.session import materialize
 
 log = logging.getLogger(__name__)
 
+# A group is hot when it has MIN_HOT_ROWS and fills half of an average shuffle partition.
+# This session setting replaces both conditions by a row count of its own.
 HOT_ROWS_SETTING = "spark.linelytics.hotGroupRows"
-DEFAULT_HOT_ROWS = 100_000
+MIN_HOT_ROWS = 100_000
 SLICE = "_slice"
 
-# Groups are measured on a sample in which a group at the threshold has this many rows.
+# Groups are measured on a sample in which the smallest hot group has this many rows.
 SAMPLED_ROWS = 1000
-# Both limits are per shuffle partition. They bound what `fit` collects, and a group that is not
-# among that many largest ones fills at most half of an average partition.
+# These limits per shuffle partition also bound what measuring collects.
 HOT_GROUPS_PER_PARTITION = 2
 SLICES_PER_PARTITION = 4
+# No slice is made smaller than this share of the smallest hot group.
+MIN_SLICE_SHARE = 0.1
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -106,28 +109,24 @@ class Sequencer:
     def fit(cls, keys: Sequence[str], order: Sequence[str], *tables: DataFrame) -> "Sequencer":
         """Find the hot groups of the tables taken together, and cuts that share their rows out evenly."""
         settings = tables[0].sparkSession.conf
-        hot_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        fraction = min(1.0, SAMPLED_ROWS / hot_rows)
+        configured = settings.get(HOT_ROWS_SETTING, None)
+        hot_rows = int(configured or MIN_HOT_ROWS)
+        threshold = min(SAMPLED_ROWS, hot_rows)
+
         group = f"xxhash64({', '.join(keys)})"
         placed = (rows.selectExpr(f"{group} AS grp", f"double({order[0]}) AS position") for rows in tables)
-        sample = stack(*(rows.sample(fraction, seed=0) for rows in placed))
-        largest = (
-            sample.groupBy("grp")
-            .count()
-            .where(f"count >= {hot_rows * fraction}")
-            .orderBy("count", ascending=False)
-            .take(HOT_GROUPS_PER_PARTITION * partitions)
-        )
-        if not largest:
+        sample = stack(*(rows.sample(threshold / hot_rows, seed=0) for rows in placed))
+        sizes = _hot_groups(sample, threshold, HOT_GROUPS_PER_PARTITION * partitions, relative=not configured)
+        if not sizes:
             return cls(tuple(keys), tuple(order))
-        groups = [row.grp for row in largest]
-        slices = SLICES_PER_PARTITION * partitions
+
+        slices = min(SLICES_PER_PARTITION * partitions, int(sum(sizes.values()) / threshold / MIN_SLICE_SHARE))
         shares = [number / slices for number in range(1, slices)]
-        quantiles = sample.where(one_of("grp", groups)).approxQuantile("position", shares, 0.25 / slices)
+        quantiles = sample.where(one_of("grp", sizes)).approxQuantile("position", shares, 0.25 / slices)
         cuts = tuple(sorted(set(quantiles)))
-        log.info("Cutting %d hot groups of %s into %d slices", len(groups), ", ".join(keys), len(cuts) + 1)
-        return cls(tuple(keys), tuple(order), one_of(group, groups), cuts, crowded=len(cuts) < len(quantiles))
+        log.info("Cutting %d hot groups of %s into %d slices", len(sizes), ", ".join(keys), len(cuts) + 1)
+        return cls(tuple(keys), tuple(order), one_of(group, sizes), cuts, crowded=len(cuts) < len(quantiles))
 
     def within(self, *keys: str) -> "Sequencer":
         """Divide each group further."""
@@ -192,3 +191,11 @@ class Sequencer:
         # Seed rows have null ordering columns and must lead in both directions.
         direction = "DESC NULLS FIRST" if self.descending else "ASC NULLS FIRST"
         return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
+
+
+def _hot_groups(sample: DataFrame, threshold: int, limit: int, relative: bool) -> dict[int, int]:
+    """The sizes of the `limit` largest groups that reach the threshold, and if `relative` a `limit`th of all rows."""
+    counts = sample.rollup("grp").count().where(f"count >= {threshold}")
+    sizes = dict(counts.orderBy("count", ascending=False).take(limit + 1))
+    all_rows = sizes.pop(None, 0)
+    return {group: size for group, size in sizes.items() if not relative or size * limit >= all_rows}

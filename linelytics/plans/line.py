@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linelytics.config import PLANT, Plant
-from linelytics.events import audit_lines, lifecycle, polling, segments, splices, stalls, stops, strips, updates
+from linelytics.events import (
+    audit_lines,
+    lifecycle,
+    ownership,
+    polling,
+    segments,
+    splices,
+    stalls,
+    stops,
+    strips,
+    updates,
+)
 from linelytics.events.breakdowns import breakdown_log
 from linelytics.events.replay import READINGS, Replay
 from linelytics.functions.machines import COUNTERS
@@ -82,7 +93,7 @@ def batch_ownership(spark: SparkSession, source_dir: str, *, plant: Plant = PLAN
     rows, headers, order = _inputs(spark, source_dir)
     steps = rows.selectExpr("seq", "machine", "ts", "step", "final_cip")
     batches = materialize(lifecycle.stamp_batches(steps, lifecycle.batch_headers(headers), order, plant))
-    owned = lifecycle.with_owners(order.thin_copies(steps), batches, order)
+    owned = ownership.with_owners(order.thin_copies(steps), batches, order)
     owners = ("latest_id", "unended_id", "running_id", "uncleaned_id", "awaiting_cip_id")
     return owned.selectExpr("seq", "machine", "ts", *owners).distinct()
 

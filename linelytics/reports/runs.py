@@ -9,7 +9,7 @@ from linelytics.events.updates import current_state, named_rows
 from linelytics.functions.clock import clock_minutes, day_label, week_label
 from linelytics.functions.kpis import efficiency, lost_briks, own_downtime, ratio
 from linelytics.functions.machines import in_groups
-from linelytics.functions.sql import exprs, literal, only_if
+from linelytics.functions.sql import exprs, literal
 from linelytics.operators.rows import lookup, stack
 
 # A run key's date and group letter.
@@ -59,7 +59,7 @@ def production_runs(batches: DataFrame, transactions: DataFrame, resends: DataFr
         "out_feed_mc - fg_briks_amount AS waste_de",
         f"{efficiency('fg_briks_amount', 'run_duration_minutes', plant)} AS efficiency",
         f"{ratio(lost_briks('total_downtime_seconds', plant), 'out_feed_mc')} AS loss_efficiency",
-        f"{only_if(in_groups(plant.filler_waste_groups), allowed_waste)} AS tba_target",
+        f"IF({in_groups(plant.filler_waste_groups)}, {allowed_waste}, NULL) AS tba_target",
         "downtime_count",
         "total_downtime_seconds",
         "de_downtime_count",

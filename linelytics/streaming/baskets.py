@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from linelytics.functions.sql import only_if
 from linelytics.operators.rows import stack
 from linelytics.session import concurrently, materialize
 from linelytics.sources.store import Store, monthly
@@ -30,4 +29,4 @@ def update_baskets(store: Store, edits: DataFrame) -> None:
 
 
 def _unnumbered_without_product(numbered: DataFrame) -> DataFrame:
-    return numbered.selectExpr("* EXCEPT (basket_no)", f"{only_if('product_id IS NOT NULL', 'basket_no')} AS basket_no")
+    return numbered.selectExpr("* EXCEPT (basket_no)", "IF(product_id IS NOT NULL, basket_no, NULL) AS basket_no")

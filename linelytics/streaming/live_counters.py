@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
-from linelytics.events.lifecycle import with_owners
+from linelytics.events.ownership import with_owners
 from linelytics.events.updates import machine_order
 from linelytics.functions.machines import named_like
 from linelytics.operators.rows import latest_per_key

@@ -8,7 +8,7 @@ from linelytics.config import Plant
 from linelytics.events.replay import Replay
 from linelytics.functions.clock import clock_minutes, day_label
 from linelytics.functions.kpis import efficiency, lost_briks, own_downtime, ratio
-from linelytics.functions.sql import exprs, literal, only_if
+from linelytics.functions.sql import exprs, literal
 from linelytics.operators.rows import lookup
 from linelytics.operators.sequences import previous
 from linelytics.session import materialize
@@ -48,7 +48,7 @@ def _last_ratios(samples: DataFrame, plant: Plant) -> DataFrame:
         "CASE WHEN out_feed_mc > 0 THEN out_feed_mc WHEN scanned_briks > 0 THEN scanned_briks END AS base",
         "run_duration_minutes AS minutes",
         "live AND minutes > 0 AS timed",
-        f"{only_if('end_stamp IS NOT NULL', stamp)} AS stamp",
+        f"IF(end_stamp IS NOT NULL, {stamp}, NULL) AS stamp",
     )
     stamped_scans = efficiency("scanned_briks", clock_minutes("run_start", "stamp.time"), plant)
     # Each value and the samples that set it.

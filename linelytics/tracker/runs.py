@@ -97,7 +97,7 @@ def tracker_rows(merged: DataFrame, plant: Plant) -> DataFrame:
         "*",
         "least(opening.next_end.next_cleaning, seen_ended.next_cleaning, seen_cleaned) AS cleaning",
         f"{last_run_end} AS last_run_end",
-        f"{only_if('last_run_end.at > opening.at', 'last_run_end')} AS end_stamp",
+        "IF(last_run_end.at > opening.at, last_run_end, NULL) AS end_stamp",
     )
     stamped_minutes = clock_minutes("opening.start_time", "end_stamp.time")
     return closed.selectExpr(

@@ -71,9 +71,9 @@ def _with_batch_so_far(replay: Replay) -> DataFrame:
         "machine",
         "product_date",
         "product_id",
-        f"{only_if('(start_time, start_seq) <= (ts, seq)', 'start_time')} AS start_time",
-        f"{only_if(is_ended, f'IF({still_moving}, last_end_time, end_time)')} AS end_time",
-        f"{only_if(is_cleaned, 'end_time_cip')} AS end_time_cip",
+        "IF((start_time, start_seq) <= (ts, seq), start_time, NULL) AS start_time",
+        f"IF({is_ended}, IF({still_moving}, last_end_time, end_time), NULL) AS end_time",
+        f"IF({is_cleaned}, end_time_cip, NULL) AS end_time_cip",
         "infeed AS in_feed_mc",
         "outfeed AS out_feed_mc",
         f"{any_pulse()} AS is_pulse",

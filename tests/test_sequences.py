@@ -81,6 +81,12 @@ def test_a_hot_group_is_found_from_a_sample_at_the_default_threshold(spark):
     assert order.thin_copies(rows) is rows
 
 
+def test_large_groups_of_equal_size_are_left_whole(spark):
+    rows = spark.range(8_000_000).selectExpr("id % 40 AS key", "id")
+
+    assert not Sequencer.fit(["key"], ["id"], rows).cuts
+
+
 def test_a_flood_of_copies_is_merged_before_the_shuffle(spark, hot_from):
     rows = spark.range(3000).selectExpr("'hot' AS key", "least(id, 2000) AS position")
     with hot_from(500):
