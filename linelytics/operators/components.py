@@ -1,6 +1,7 @@
 """Connected components by repeated contraction."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,40 +13,44 @@ EDGES_PER_TASK = 50_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label every node of the undirected edges `(a, b)` with one node of its component.
+    """Label every node of the undirected edges `(a, b)`, strings or bigints, with one node of its component.
 
-    Returns `(node, root)`; which node is the root is arbitrary. Each pass shares the edges out,
-    `edges_per_task` at a time, lets every task join what it sees, and contracts each node into
-    its lowest-ranked local root. Ranks are redrawn on every pass, so a constant share of the
-    nodes is expected to vanish, and the passes grow with the logarithm of the graph's size, not
-    with the length of its chains. The loop ends only when no edge is left.
+    Returns `(node, root)`; which node is the root is arbitrary. In each pass every task joins the
+    edges it sees, `edges_per_task` at a time, and each node is contracted into its lowest-ranked
+    local root. Ranks are redrawn on every pass, so a constant share of the nodes is expected to
+    vanish, and the passes grow with the logarithm of the graph's size, not with the length of its
+    chains. The first pass uses the edges' own partitioning, which is fastest if neighbours share it.
     """
-    node_type = edges.schema["a"].dataType.simpleString()
     contractions = []
-    remaining = materialize(_simple(edges))
-    while True:
-        tasks = math.ceil(remaining.count() / edges_per_task)
-        seed = len(contractions)
-        # Ranges keep similar ids together, and those are often neighbours.
-        local = (
-            remaining.repartitionByRange(max(tasks, 1), "a", "b")
-            .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
-            .mapInArrow(recurrences.local_roots, f"node {node_type}, root {node_type}, rank bigint")
-        )
-        if tasks <= 1:
-            labels = local.drop("rank")
-            break
+    remaining = placed = edges
+    tasks = math.inf
+    while tasks > 1:
+        local = _local_roots(placed, edges_per_task, seed=len(contractions))
         roots = materialize(local.groupBy("node").agg(*exprs("min_by(root, struct(rank, root)) AS root")))
         contractions.append(roots)
-        remaining = materialize(_simple(_relabel(_relabel(remaining, "a", roots), "b", roots).where("a <> b")))
+        remaining = materialize(_contract(remaining, roots))
+        tasks = math.ceil(remaining.count() / edges_per_task)
+        # Ranges keep similar ids together, and those are often neighbours.
+        placed = remaining.repartitionByRange(max(tasks, 1), "a", "b")
 
+    # What is left was counted and is small enough to be solved at once.
+    labels = _local_roots(placed, edges_per_task, seed=0)
     for roots in reversed(contractions):
         labels = materialize(_relabel(roots, "root", labels))
     return labels
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("least(a, b) AS low", "greatest(a, b) AS high").distinct().toDF("a", "b")
+def _local_roots(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
+    node_type = edges.schema["a"].dataType.simpleString()
+    ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
+    join_locally = partial(recurrences.local_roots, chunk_size=edges_per_task)
+    return ranked.mapInArrow(join_locally, f"node {node_type}, root {node_type}, rank bigint")
+
+
+def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """The distinct edges between different roots."""
+    between_roots = _relabel(_relabel(edges, "a", roots), "b", roots).where("a <> b")
+    return between_roots.selectExpr("least(a, b) AS low", "greatest(a, b) AS high").distinct().toDF("a", "b")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ at a time. The module is pickled by value, so executors need not have the librar
 import heapq
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -130,8 +130,20 @@ def serve_queue(batches: Batches, keys: Sequence[str], wait_seconds: int) -> Bat
         yield with_served.append_column("waiting_id", pa.array(waiting_ids, pa.int64()))
 
 
-def local_roots(batches: Batches) -> Batches:
-    """Union-find over one partition's edges; a component's root is its node of lowest rank."""
+def local_roots(batches: Batches, chunk_size: int) -> Batches:
+    """Each node's root within every chunk of edges: the node of lowest rank that it is connected to."""
+    edges = (
+        ((a_rank, a), (b_rank, b))
+        for batch in batches
+        for a_rank, a, b_rank, b in zip(*(batch[name].to_pylist() for name in ("a_rank", "a", "b_rank", "b")))
+    )
+    for chunk in batched(edges, chunk_size):
+        found = _union_find(chunk)
+        ranks, roots = zip(*found.values())
+        yield pa.record_batch({"node": [node for _, node in found], "root": roots, "rank": ranks})
+
+
+def _union_find(edges: Sequence[tuple]) -> dict:
     parent = {}
 
     def find(node):
@@ -140,13 +152,7 @@ def local_roots(batches: Batches) -> Batches:
             node = parent[node]
         return node
 
-    for batch in batches:
-        node_type = batch.schema.field("a").type
-        columns = (batch[name].to_pylist() for name in ("a_rank", "a", "b_rank", "b"))
-        for a_rank, a, b_rank, b in zip(*columns):
-            low, high = sorted((find((a_rank, a)), find((b_rank, b))))
-            parent[high] = low
-    if parent:
-        ranks, roots = zip(*map(find, parent))
-        nodes = pa.array([node for _, node in parent], node_type)
-        yield pa.record_batch({"node": nodes, "root": pa.array(roots, node_type), "rank": pa.array(ranks, pa.int64())})
+    for a, b in edges:
+        low, high = sorted((find(a), find(b)))
+        parent[high] = low
+    return {node: find(node) for node in parent}

@@ -100,7 +100,7 @@ def weekly_scorecard(spark: SparkSession, source_dir: str, *, plant: Plant = PLA
 
 
 def yield_variance(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Each machine group's weekly yield, finished goods per brik fed in, against the expected yield."""
+    """Each machine group's weekly yield, finished goods per brik issued, against the expected yield."""
     return scorecard.yield_variance(_runs(spark, source_dir, plant), plant)
 
 

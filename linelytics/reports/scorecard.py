@@ -39,34 +39,29 @@ def weekly_scorecard(runs: DataFrame, plant: Plant) -> DataFrame:
 
 
 def yield_variance(runs: DataFrame, plant: Plant) -> DataFrame:
-    """Each group's weekly yield, finished goods per brik fed in, against the expected yield.
+    """Each group's weekly yield, finished goods per brik of material issued, against the expected yield.
 
-    The warehouse reports per machine and day, so yield is measured on that grain: a day counts
-    once, and only when it has finished goods and all its started batches have ended with an infeed.
-    `unmeasured_days` says how many machine days could not be measured.
+    Material issued is the operators' scan total, which unlike the machine counters is not disturbed
+    by resets. The warehouse reports per machine and day, so yield is measured on that grain: a day
+    counts once, and only when it has finished goods and all its started batches are ended and
+    scanned. `unmeasured_days` says how many machine days could not be measured.
     """
-    days = (
-        runs.where("start_time IS NOT NULL")
-        .groupBy(*exprs(WEEK, GROUP, "run_key"))
-        .agg(
-            *exprs(
-                *sums("in_feed_mc"),
-                "max(fg_briks_amount) AS fg_briks_amount",
-                "every((end_time IS NOT NULL AND in_feed_mc > 0 AND fg_briks_amount IS NOT NULL) IS TRUE) AS measured",
-            )
-        )
+    complete = "end_time IS NOT NULL AND scanned_briks > 0 AND fg_briks_amount IS NOT NULL"
+    day_totals = exprs(
+        *sums("scanned_briks"), "max(fg_briks_amount) AS fg_briks_amount", f"every(({complete}) IS TRUE) AS measured"
     )
+    days = runs.where("start_time IS NOT NULL").groupBy(*exprs(WEEK, GROUP, "run_key")).agg(*day_totals)
     weeks = days.groupBy("week_start", "machine_group").agg(
         *exprs(
             "count_if(measured) AS measured_days",
             "count_if(NOT measured) AS unmeasured_days",
-            "sum(in_feed_mc) FILTER (WHERE measured) AS in_feed_mc",
+            "sum(scanned_briks) FILTER (WHERE measured) AS scanned_briks",
             "sum(fg_briks_amount) FILTER (WHERE measured) AS fg_briks_amount",
         )
     )
     return weeks.selectExpr(
         "*",
-        f"{ratio('fg_briks_amount', 'in_feed_mc')} AS actual_yield",
+        f"{ratio('fg_briks_amount', 'scanned_briks')} AS actual_yield",
         f"{literal(plant.yield_target)} AS expected_yield",
         "actual_yield - expected_yield AS yield_variance",
         "yield_variance >= 0 AS yield_met",

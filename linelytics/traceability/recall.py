@@ -83,7 +83,7 @@ def recall_clusters(reel_map: DataFrame) -> DataFrame:
         .groupBy(*PALLET)
         .agg(*exprs("min(supplier_barcode) AS node", "collect_set(supplier_barcode) AS reels"))
     )
-    labels = materialize(connected_components(pallets.selectExpr("node AS a", "explode(reels) AS b")))
+    labels = connected_components(pallets.selectExpr("node AS a", "explode(reels) AS b"))
     reels = labels.groupBy("root").agg(*exprs("min(node) AS cluster_barcode", "count(*) AS reel_count"))
     reach = (
         pallets.join(labels.hint("merge"), "node")
