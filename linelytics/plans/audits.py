@@ -13,6 +13,7 @@ from linelytics.functions.sql import exprs
 from linelytics.operators.rows import merge
 from linelytics.quality import batches, counters, feed, writes
 from linelytics.session import concurrently, materialize
+from linelytics.sources.records import Records
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store, monthly
 
@@ -157,21 +158,18 @@ def counter_reconciliation(
     return counters.reconcile_counters(*_counter_tables(spark, source_dir), as_of, days)
 
 
-def _find_misbooked(source: Source, store: Store, as_of: datetime, days: int) -> tuple[DataFrame, DataFrame]:
+def _find_misbooked(records: Records, as_of: datetime, days: int) -> tuple[DataFrame, DataFrame]:
     """The segments to remove, and all segments marked with whether they are among them."""
-    segments = store.read_or(source, "segment_records")
-    judged = counters.judge_segments(segments, store.read_or(source, "batch_records"), as_of, days)
+    segments = records.read("segment_records")
+    judged = counters.judge_segments(segments, records.read("batch_records"), as_of, days)
     misbooked = materialize(counters.misbooked_segments(judged))
     return misbooked, counters.mark_removed(segments, misbooked)
 
 
-def _remove_segments(store: Store, misbooked: DataFrame, marked: DataFrame, **other_tables: DataFrame) -> None:
-    with store.transaction():
-        concurrently(
-            store.spark,
-            lambda: store.table("segment_removals").upsert(misbooked, ["segment_id"]),
-            lambda: store.write_all(segment_records=marked.where("NOT removed").drop("removed"), **other_tables),
-        )
+def _remove_segments(records: Records, misbooked: DataFrame, marked: DataFrame) -> None:
+    with records.store.transaction():
+        records.store.table("segment_removals").upsert(misbooked, ["segment_id"])
+        records.save_removals("segment_records", marked, "removed")
 
 
 def segment_cleanup(
@@ -183,9 +181,9 @@ def segment_cleanup(
     days: int = 30,
 ) -> DataFrame:
     """Take segments that lie outside their batch out of `segment_records`, logging each in `segment_removals`."""
-    store = Store(spark, output_dir)
-    misbooked, marked = _find_misbooked(Source(spark, source_dir), store, as_of, days)
-    _remove_segments(store, misbooked, marked)
+    records = Records(Source(spark, source_dir), Store(spark, output_dir))
+    misbooked, marked = _find_misbooked(records, as_of, days)
+    _remove_segments(records, misbooked, marked)
     return marked.selectExpr("segment_id", "batch_id", "segment_no", "in_feed_seg", "out_feed_seg", "removed")
 
 
@@ -203,12 +201,13 @@ def counter_repair(
 
     Returns each repaired batch's old and new counters. With `preview`, nothing is written.
     """
-    source, store = Source(spark, source_dir), Store(spark, output_dir)
-    stored, tracker = store.read_or(source, "batch_records"), store.read_or(source, "tracker_records")
-    misbooked, marked = _find_misbooked(source, store, as_of, days)
+    records = Records(Source(spark, source_dir), Store(spark, output_dir))
+    stored, tracker = records.read("batch_records"), records.read("tracker_records")
+    misbooked, marked = _find_misbooked(records, as_of, days)
     repairs = materialize(counters.repaired_counters(stored, tracker, marked, cleaned_only))
     if not preview:
         update = {"in_feed_mc": "change.new_in_feed", "out_feed_mc": "change.new_out_feed"}
-        repaired = merge(stored, repairs, ["batch_id"], update).drop("merged")
-        _remove_segments(store, misbooked, marked, batch_records=repaired)
+        with records.store.transaction():
+            _remove_segments(records, misbooked, marked)
+            records.save_updates("batch_records", merge(stored, repairs, ["batch_id"], update), "merged")
     return repairs

@@ -14,6 +14,7 @@ from linelytics.functions.machines import clean_name
 from linelytics.operators.rows import merge
 from linelytics.reports import groups
 from linelytics.session import materialize
+from linelytics.sources.records import Records
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store, monthly
 from linelytics.tracker import ratios, runs, samples, scans, stored
@@ -68,10 +69,10 @@ def tracker_refresh(
     as_of: datetime = REPORTING_TIME,
 ) -> DataFrame:
     """Recompute one day's rows of `tracker_records` from each machine's newest batch, even if closed."""
-    source, store = Source(spark, source_dir), Store(spark, output_dir)
-    tracker, batches = store.read_or(source, "tracker_records"), store.read_or(source, "batch_records")
+    records = Records(Source(spark, source_dir), Store(spark, output_dir))
+    tracker, batches = records.read("tracker_records"), records.read("batch_records")
     merged = materialize(stored.refresh_tracker(tracker, batches, day, as_of))
-    store.write("tracker_records", merged.drop("refreshed"))
+    records.save_updates("tracker_records", merged, "refreshed")
     return merged.selectExpr(
         "run_key",
         "start_time",
@@ -92,11 +93,11 @@ def late_scan_updates(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, plant: Plant = PLANT
 ) -> DataFrame:
     """Apply operators' late scan totals to `tracker_records`, even after a run has closed."""
-    source, store = Source(spark, source_dir), Store(spark, output_dir)
-    tracker = store.read_or(source, "tracker_records")
-    changed = scans.changed_scans(source.read("batch_writes"), store.read_or(source, "batch_records"))
+    records = Records(Source(spark, source_dir), Store(spark, output_dir))
+    tracker = records.read("tracker_records")
+    changed = scans.changed_scans(records.source.read("batch_writes"), records.read("batch_records"))
     merged = materialize(scans.apply_late_scans(tracker, changed, plant))
-    store.write("tracker_records", merged.selectExpr(*tracker.columns))
+    records.save_updates("tracker_records", merged.selectExpr(*tracker.columns, "updated"), "updated")
     return merged.selectExpr("run_key", *scans.SCAN_FIGURES, "last_updated", "updated")
 
 
@@ -104,11 +105,11 @@ def scan_backfill(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, plant: Plant = PLANT
 ) -> DataFrame:
     """Fix the rows of `tracker_records` whose scan total is out of step with their newest batch."""
-    source, store = Source(spark, source_dir), Store(spark, output_dir)
-    tracker = store.read_or(source, "tracker_records")
-    fixes = materialize(scans.scan_corrections(tracker, store.read_or(source, "batch_records"), plant))
+    records = Records(Source(spark, source_dir), Store(spark, output_dir))
+    tracker = records.read("tracker_records")
+    fixes = materialize(scans.scan_corrections(tracker, records.read("batch_records"), plant))
     fixed = merge(tracker, fixes, ["run_key"], {"scanned_briks": "change.scanned_briks"})
-    store.write("tracker_records", fixed.drop("merged"))
+    records.save_updates("tracker_records", fixed, "merged")
     return fixes
 
 
@@ -121,8 +122,8 @@ def live_counter_sync(
     plant: Plant = PLANT,
 ) -> DataFrame:
     """Merge the live-counter machines' current counters into their newest open row of `batch_records`."""
-    source, store = Source(spark, source_dir), Store(spark, output_dir)
-    batches = store.read_or(source, "batch_records")
-    merged = stored.sync_live_counters(batches, source.read("machine_state"), as_of, plant)
-    store.write("batch_records", merged.drop("synced"))
+    records = Records(Source(spark, source_dir), Store(spark, output_dir))
+    batches = records.read("batch_records")
+    merged = stored.sync_live_counters(batches, records.source.read("machine_state"), as_of, plant)
+    records.save_updates("batch_records", merged, "synced")
     return merged.selectExpr("batch_id", f"{clean_name()} AS machine", "in_feed_mc", "out_feed_mc", "synced")

@@ -8,7 +8,7 @@ folders that make up each table. Nothing is ever deleted. One job writes to a st
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -19,14 +19,16 @@ from pyspark.sql.types import StructType
 from linelytics.operators.rows import differences, having_keys
 from linelytics.session import concurrently, materialize, prepare, scratch_folder
 from linelytics.sources.files import Folder
-from linelytics.sources.source import Source
 
 log = logging.getLogger(__name__)
 
 # The day of rows that have none, and of all rows of a table that is not split by day.
 UNDATED = "undated"
-# An append rewrites a day as one folder once it is scattered over this many.
-MAX_FOLDERS_PER_DAY = 32
+# Appended folders are named so, and this many of one day are rewritten as one.
+APPENDED = "appended-"
+APPENDS_PER_COMPACTION = 32
+# Most writes concern only a few days, so each day is salted to keep several tasks busy.
+TASKS_PER_DAY = 8
 
 
 def weekly(time: str) -> str:
@@ -58,10 +60,6 @@ class Store:
         for name in self.contents()["tables"]:
             self.read(name).createOrReplaceTempView(name)
 
-    def read_or(self, source: Source, name: str) -> DataFrame:
-        """The store's copy of a table that jobs merge into, or the source's until there is one."""
-        return self.read(name) if self.table(name).exists() else source.read(name)
-
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
         self.table(name).overwrite(rows)
@@ -127,43 +125,47 @@ class Table:
     def read(self, first_day: date | None = None) -> DataFrame:
         """The table, or only its days from `first_day` on and its undated rows."""
         days = self._entry()["days"]
-        return self._read_days(day for day in days if first_day is None or day >= first_day.isoformat())
+        wanted = [day for day in days if first_day is None or day == UNDATED or day >= first_day.isoformat()]
+        return self._read([folder for day in wanted for folder in days[day]])
 
     def overwrite(self, rows: DataFrame) -> None:
         with self.store.transaction() as contents:
-            contents["tables"][self.name] = {"schema": rows.schema.jsonValue(), "days": self._write(rows)}
+            layout = {"schema": rows.schema.jsonValue(), "dated_by": self.dated_by}
+            contents["tables"][self.name] = layout | {"days": self._write(rows)}
 
     def append(self, rows: DataFrame) -> None:
         if not self.exists():
-            return self.overwrite(rows)
-        with self.store.transaction():
-            days = self._entry()["days"]
-            for day, folders in self._write(rows).items():
-                days.setdefault(day, []).extend(folders)
-            scattered = [day for day, folders in days.items() if len(folders) >= MAX_FOLDERS_PER_DAY]
-            if scattered:
-                days.update(self._write(self._read_days(scattered)))
-
-    def replace(self, old: DataFrame, new: DataFrame) -> None:
+            self.overwrite(rows)
+            return
+        with self._changing_days() as days:
+            for day, added in self._write(rows, APPENDED).items():
+                folders = days.get(day, []) + added
+                small = [folder for folder in folders if folder.startswith(APPENDED)]
+                if len(small) >= APPENDS_PER_COMPACTION:
+                    compacted = self._write(self._read(small))[day]
+                    folders = [folder for folder in folders if folder not in small] + compacted
+                days[day] = folders
+
+    def replace(self, old: DataFrame, new: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Put `new` in place of the stored rows `old`, rewriting only the days where they differ.
 
-        The table must have a key, so that no two of its rows are equal.
+        No two rows of the table may be equal in `keys`, which default to all columns.
         """
         changed = materialize(differences(new, old))
         touched = [row.day for row in changed.selectExpr(f"{self._day} AS day").distinct().collect()]
         if not touched:
             return
-        with self.store.transaction():
-            kept = having_keys(self._read_days(touched), changed.where("surplus < 0").drop("surplus"), "left_anti")
-            written = self._write(kept.unionByName(changed.where("surplus > 0").drop("surplus")))
-            entry = self._entry()
-            entry["days"] = {day: folders for day, folders in entry["days"].items() if day not in touched} | written
+        withdrawn = changed.where("surplus < 0").selectExpr(*(keys or old.columns))
+        with self._changing_days() as days:
+            stored = self._read([folder for day in touched for folder in days.pop(day, [])])
+            kept = having_keys(stored, withdrawn, "left_anti")
+            days.update(self._write(kept.unionByName(changed.where("surplus > 0").drop("surplus"))))
 
-    def upsert(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert `rows` or replace the stored ones with the same keys, and return the table."""
         if self.exists():
             rows = materialize(rows)
-            self.replace(having_keys(self.read(), rows.selectExpr(*keys)), rows)
+            self.replace(having_keys(self.read(), rows.selectExpr(*keys)), rows, keys)
         else:
             self.overwrite(rows)
         return self.read()
@@ -185,22 +187,33 @@ class Table:
             raise FileNotFoundError(f"No table {self.name} in {self.store.folder.path}")
         return tables[self.name]
 
+    @contextmanager
+    def _changing_days(self) -> Iterator[dict[str, list[str]]]:
+        """A copy of the table's folders by day, which takes their place if the block succeeds."""
+        with self.store.transaction():
+            entry = self._entry()
+            if entry["dated_by"] != self.dated_by:
+                raise ValueError(f"Table {self.name} is dated by {entry['dated_by']}, not by {self.dated_by}")
+            days = dict(entry["days"])
+            yield days
+            entry["days"] = days
+
     def _path(self, folder: str) -> str:
         return f"{self.store.folder.path}/{self.name}/{folder}"
 
-    def _read_days(self, days: Iterable[str]) -> DataFrame:
-        entry = self._entry()
-        paths = [self._path(folder) for day in days for folder in entry["days"].get(day, [])]
-        return self.store.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry()["schema"])
+        return self.store.spark.read.schema(schema).parquet(*map(self._path, folders))
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, prefix: str = "") -> dict[str, list[str]]:
         """Write a new folder and list its parts by day."""
-        folder = uuid.uuid4().hex
+        folder = prefix + uuid.uuid4().hex
         if not self.dated_by:
             rows.write.parquet(self._path(folder))
             return {UNDATED: [folder]}
-        # Rebalancing gathers each day into few files and still splits a large day over many tasks.
-        dated = rows.selectExpr("*", f"{self._day} AS day").hint("rebalance", "day")
+        # Rebalancing gathers small days into one file each and splits large ones by size.
+        salt = f"pmod(xxhash64({rows.columns[0]}), {TASKS_PER_DAY}) AS _salt"
+        dated = rows.selectExpr("*", f"{self._day} AS day", salt).hint("rebalance", "day", "_salt").drop("_salt")
         dated.write.partitionBy("day").parquet(self._path(folder))
         parts = self.store.folder.names(f"{self.name}/{folder}")
         return {part.removeprefix("day="): [f"{folder}/{part}"] for part in parts}

@@ -10,9 +10,10 @@ import pytest
 from linelytics.session import checkpoint_folder
 from linelytics.sources import database
 from linelytics.sources import store as store_module
+from linelytics.sources.records import Records
 from linelytics.sources.source import SchemaMismatch, Source
 from linelytics.sources.store import Store, monthly
-from tests.support.tables import START, frame, values_of
+from tests.support.tables import START, add_files, at, frame, values_of
 
 JULY_1, JULY_2, AUGUST_1 = date(2026, 7, 1), date(2026, 7, 2), date(2026, 8, 1)
 
@@ -137,7 +138,7 @@ def test_reading_from_a_day_skips_only_periods_that_are_over(store, runs):
 
 
 def test_appends_are_compacted_without_losing_rows(store, runs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_DAY", 3)
+    monkeypatch.setattr(store_module, "APPENDS_PER_COMPACTION", 3)
     table = store.table("runs", "made")
     table.append(runs())
     assert table.read().isEmpty()
@@ -147,3 +148,24 @@ def test_appends_are_compacted_without_losing_rows(store, runs, monkeypatch):
 
     assert table.read().count() == 4
     assert len(store.contents()["tables"]["runs"]["days"]["2026-07-01"]) == 2
+
+
+def test_a_table_is_not_merged_under_another_dating(store, runs):
+    store.table("runs", "made").overwrite(runs((1, JULY_1, 10)))
+
+    with pytest.raises(ValueError, match="is dated by made"):
+        store.table("runs").upsert(runs((1, JULY_1, 11)), ["id"])
+
+
+def test_corrections_build_on_each_other_and_leave_the_source_alone(spark, tmp_path):
+    segments = [{"segment_id": number, "in_feed_seg": 0, "log_time": at(number * 3e6)} for number in range(4)]
+    source = Source(spark, add_files(tmp_path, segment_records=segments))
+    records, name = Records(source, Store(spark, str(tmp_path / "out"))), "segment_records"
+
+    for number in (0, 1):
+        records.save_removals(name, records.read(name).selectExpr("*", f"segment_id = {number} AS gone"), "gone")
+    changed = ("IF(segment_id = 2, 7, in_feed_seg) AS in_feed_seg", "segment_id = 2 AS fixed")
+    records.save_updates(name, records.read(name).selectExpr("* EXCEPT (in_feed_seg)", *changed), "fixed")
+
+    assert values_of(records.read(name), "segment_id", "in_feed_seg") == [(2, 7), (3, 0)]
+    assert source.read(name).count() == 4
