@@ -1,9 +1,11 @@
 """Session settings, and the shared folder that holds checkpoints and scratch output."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +51,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
     folder, and it must outlive any of them.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and context.master.split("[")[0] != "local":
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if shared:
+        if posixpath.normpath(urlparse(shared).path) not in (current or ""):
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="linelytics-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="linelytics-"))
     return context.getCheckpointDir()
 
 

@@ -21,26 +21,23 @@ class Source:
         self.spark = prepare(spark)
         self.location = str(location).rstrip("/")
         self.is_database = self.location.startswith("jdbc:")
-        self._checked = set()
+        self._extra_columns = {}
 
     def read(self, table: str) -> DataFrame:
         if self.is_database:
             return database.read_table(self._load_over_jdbc, table)
-        self._check(table)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        return self._checked(table, self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table)))
 
     def stream(self, table: str, max_files: int | None = None) -> DataFrame:
         """The table as a stream of its files, at most `max_files` of them per increment."""
         if self.is_database:
             raise ValueError("Streams read files; have the collector write its rows to a folder")
-        self._check(table)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        if Folder(self.spark, self.location).is_file(f"{table}.parquet"):
-            # The file source refuses the path of a single file, but takes a pattern that matches it.
-            return reader.parquet(self._path(f"{{{table}}}"))
-        return reader.parquet(self._path(table))
+        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        is_file = Folder(self.spark, self.location).is_file(f"{table}.parquet")
+        return self._checked(table, reader.parquet(self._path(f"{{{table}}}" if is_file else table)))
 
     def _path(self, table: str) -> str:
         return f"{self.location}/{table}.parquet"
@@ -48,16 +45,20 @@ class Source:
     def _load_over_jdbc(self, **options: str) -> DataFrame:
         return self.spark.read.load(format="jdbc", **database.connection_options(self.spark, self.location) | options)
 
-    def _check(self, table: str) -> None:
-        if table in self._checked:
-            return
-        try:
-            check_schema(table, self.spark.read.parquet(self._path(table)).schema)
-        except AnalysisException as error:
-            # A folder that has no files yet is an empty table.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+    def _checked(self, table: str, rows: DataFrame) -> DataFrame:
+        """Check the stored schema once, and drop the columns that partition folders add."""
+        if table not in self._extra_columns:
+            try:
+                stored = self.spark.read.parquet(self._path(table)).schema
+            except AnalysisException as error:
+                # A folder that has no files yet is an empty table.
+                if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                    return rows
                 raise
-        self._checked.add(table)
+            check_schema(table, stored)
+            declared = declared_columns(table)
+            self._extra_columns[table] = [name for name in stored.names if name.lower() not in declared]
+        return rows.drop(*self._extra_columns[table])
 
 
 def check_schema(table: str, stored: StructType) -> None:

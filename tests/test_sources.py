@@ -7,13 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from linelytics.session import checkpoint_folder
+from linelytics.session import checkpoint_folder, materialize
 from linelytics.sources import database
 from linelytics.sources import store as store_module
 from linelytics.sources.records import Records
 from linelytics.sources.source import SchemaMismatch, Source
 from linelytics.sources.store import Store, monthly
-from tests.support.tables import START, add_files, at, frame, values_of
+from tests.support.tables import START, add_files, at, frame, rows_of, values_of
 
 JULY_1, JULY_2, AUGUST_1 = date(2026, 7, 1), date(2026, 7, 2), date(2026, 8, 1)
 
@@ -44,6 +44,15 @@ def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
     assert source.stream("wms_products").columns == ["product_id", "numbit"]
 
 
+def test_a_table_may_be_partitioned_by_any_column(spark, tmp_path):
+    products = pa.table({"product_id": ["P"], "numbit": ["48"], "site": ["north"]})
+    pq.write_to_dataset(products, tmp_path / "wms_products.parquet", partition_cols=["site"])
+    source = Source(spark, str(tmp_path))
+
+    assert rows_of(source.read("wms_products")) == [{"product_id": "P", "numbit": "48"}]
+    assert source.stream("wms_products").columns == ["product_id", "numbit"]
+
+
 def test_a_database_table_is_read_in_ranges_and_cast(spark):
     requests = []
     columns = "HEADER_ID int, kind string, machine string, product_date timestamp, product_id int, created_at timestamp"
@@ -71,6 +80,15 @@ def test_connection_options_come_from_the_session(spark):
     assert options == {"url": "jdbc:example", "numPartitions": "4", "fetchsize": "5000"}
 
 
+def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+
+    assert materialize(session.range(5)).count() == 5
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
