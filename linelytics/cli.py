@@ -38,6 +38,7 @@ PARSERS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with options taken from the job's signature."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source", help="folder of the input tables, or a JDBC URL")
     common.add_argument("--master", help="Spark master, when not run through spark-submit")

@@ -56,6 +56,7 @@ def breakdowns(owned: DataFrame, stop_events: DataFrame, by_batch: Sequencer, pl
 
 
 def breakdown_log(found: DataFrame) -> DataFrame:
+    """The reported columns of `breakdowns`."""
     return found.drop("opened_at", "settled_seq", "cut_batch_id")
 
 

@@ -17,6 +17,7 @@ PULSE_RISE = f"({one_of('signal_name', PULSES)} AND new_value = 1)"
 
 
 def step_transitions(paired: DataFrame) -> DataFrame:
+    """One row per update whose step differs from the one before."""
     return paired.where(STEP_CHANGED).selectExpr("seq", "machine", "ts", "prev_step AS step_from", "step AS step_to")
 
 
@@ -37,6 +38,7 @@ def value_changes(paired: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def signal_edges(paired: DataFrame) -> DataFrame:
+    """One RISE or FALL row per update and signal that changed."""
     return value_changes(paired, SIGNALS).selectExpr(
         "seq", "signal_name", "IF(new_value = 1, 'RISE', 'FALL') AS edge", "machine", "ts", "step"
     )

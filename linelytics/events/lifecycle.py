@@ -12,6 +12,7 @@ from linelytics.operators.sequences import Sequencer, highest, last, previous
 
 
 def batch_headers(headers: DataFrame) -> DataFrame:
+    """The headers that create a batch. One without a machine stays, and is never stamped."""
     return headers.where("kind = 'PAPER'").selectExpr(
         "header_id AS batch_id", f"{clean_name()} AS machine", "product_date", "product_id", "created_at"
     )

@@ -71,14 +71,17 @@ def strip_pulses(events: DataFrame, runs: DataFrame, order: Sequencer) -> DataFr
 
 
 def counted_splices(pulses: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
+    """The pulses that count. The cooldown runs per machine, so it carries over into the next run."""
     return throttle(pulses, order, plant.splice_cooldown_seconds)
 
 
 def splice_counts(splices: DataFrame) -> DataFrame:
+    """The number of `counted_splices` of each run that has any."""
     return splices.groupBy("run_id").count().withColumnRenamed("count", "splicing_count")
 
 
 def batch_table(batches: DataFrame, counts: DataFrame) -> DataFrame:
+    """Stamped batches with their `splice_counts`. The poller knows no segments, so counters stay raw."""
     return batches.join(counts.withColumnRenamed("run_id", "batch_id"), "batch_id", "left").selectExpr(
         "batch_id",
         "machine",
@@ -91,6 +94,7 @@ def batch_table(batches: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def strip_table(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Stamped strip runs with their `splice_counts`."""
     return runs.join(counts.withColumnRenamed("run_id", "strip_id"), "strip_id", "left").selectExpr(
         "strip_id", "machine", "start_time", "end_time", *zero_filled("splicing_count")
     )

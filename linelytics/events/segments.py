@@ -90,6 +90,7 @@ def feed_segments(resets: DataFrame, powercuts: DataFrame, by_batch: Sequencer)
 
 
 def segment_sums(segments: DataFrame) -> DataFrame:
+    """What each batch that has segments lost in all."""
     return segments.groupBy("batch_id").agg(*exprs(*sums("in_feed_seg", "out_feed_seg")))
 
 

@@ -12,6 +12,7 @@ STAMPS_STRIPS = f"({MOTOR_START} OR {RUN_END})"
 
 
 def strip_headers(headers: DataFrame) -> DataFrame:
+    """The headers that create a strip run."""
     return headers.where("kind = 'STRIP'").selectExpr(
         "header_id AS strip_id", f"{clean_name()} AS machine", "created_at"
     )
@@ -53,4 +54,5 @@ def stamp_strips(updates: DataFrame, strips: DataFrame, order: Sequencer) -> Dat
 
 
 def strip_runs(updates: DataFrame, strips: DataFrame, order: Sequencer) -> DataFrame:
+    """The reported columns of `stamp_strips`."""
     return stamp_strips(updates, strips, order).selectExpr("strip_id", "machine", "start_time", "end_time")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linelytics.config import Plant
 from linelytics.functions.machines import (
     COUNTER_RESET,
+    COUNTERS,
     PULSES,
     STALL_CHANGED,
     STEP_CHANGED,
@@ -32,6 +33,7 @@ AHEAD_OF_UPDATES = literal(-(2**63))
 
 
 def with_clean_names(rows: DataFrame) -> DataFrame:
+    """All rows, with `machine` replaced by its clean name."""
     return rows.withColumn("machine", F.expr(clean_name()))
 
 
@@ -86,9 +88,9 @@ def current_state(rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
     return latest_per_key(rows, ["machine"], EVENT_ORDER)
 
 
-def classify_machines(rows: DataFrame, plant: Plant) -> DataFrame:
-    """Add each machine's group, the rule by which its batches end and whether it is polled."""
-    return rows.selectExpr(
+def machine_board(rows: DataFrame, plant: Plant) -> DataFrame:
+    """Each machine's `current_state` with its group, the rule by which its batches end, and whether it is polled."""
+    return current_state(rows.selectExpr("machine", "seq", "ts", "step", "final_cip", *COUNTERS)).selectExpr(
         "machine",
         f"{machine_group()} AS machine_group",
         f"IF({in_groups(plant.cip_groups)}, 'CIP', 'STEP13') AS end_policy",

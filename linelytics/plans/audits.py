@@ -28,18 +28,27 @@ def feed_health_audit(
 
 
 def heartbeat_gaps(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """The times when a machine's feed went silent."""
+    """The times when a machine's feed went silent.
+
+    A hard power cut writes nothing at all, so a silence can be its only trace.
+    """
     rows = named_rows(Source(spark, source_dir).read("machine_state"))
     return feed.heartbeat_gaps(rows, machine_order(rows), plant)
 
 
 def bundled_writes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Statements that wrote several machine rows at once, flagged if they contain a run end."""
+    """Statements that wrote several machine rows at once, flagged if they contain a run end.
+
+    They suggest a collector that is flushing a backlog, which is when run ends arrive without counters.
+    """
     return feed.bundled_writes(Source(spark, source_dir).read("machine_state"))
 
 
 def audit_volume(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """The number of feed audit events of each kind, with their first and last times."""
+    """The number of feed audit events of each kind, with their first and last times.
+
+    It shows whether the audit is running and how fast its table grows.
+    """
     state = Source(spark, source_dir).read("machine_state")
     return feed.audit_volume(feed.audit_events(state, machine_order(named_rows(state)), plant))
 
@@ -47,7 +56,10 @@ def audit_volume(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT)
 def incident_correlation(
     spark: SparkSession, source_dir: str, *, since: date = date(2026, 7, 2), plant: Plant = PLANT
 ) -> DataFrame:
-    """For each batch that ended without counters, the fleet's feed audit events around its end."""
+    """For each batch that ended without counters, the fleet's feed audit events around its end.
+
+    Events on many machines point to the network or the collector, and events on one to that machine.
+    """
     source = Source(spark, source_dir)
     state, headers = source.read("machine_state"), source.read("run_headers")
     rows = named_rows(state)
@@ -57,7 +69,10 @@ def incident_correlation(
 
 
 def phantom_breakdowns(spark: SparkSession, source_dir: str, *, days: int = 14, plant: Plant = PLANT) -> DataFrame:
-    """Breakdowns of the log's last days that are really idle time before their batch started."""
+    """Breakdowns of the log's last days that are really idle time before their batch started.
+
+    They overstate that batch's outages; `Plant.outage_owner` can prevent them.
+    """
     source = Source(spark, source_dir)
     replay = Replay.of_source(source, plant, groups=plant.cip_groups, readings=())
     log_end = source.read("machine_state").agg(*exprs("max(ts)")).scalar()
@@ -65,7 +80,10 @@ def phantom_breakdowns(spark: SparkSession, source_dir: str, *, days: int = 14,
 
 
 def shadow_diff(spark: SparkSession, source_dir: str, *, window_hours: int = 48, plant: Plant = PLANT) -> DataFrame:
-    """Where the polling service's batches differ from the event replay's, per machine group and window."""
+    """Where the polling service's batches differ from the event replay's, per machine group and window.
+
+    A group should only be switched to polling once its windows are `ready`.
+    """
     source = Source(spark, source_dir)
     state, headers = source.read("machine_state"), source.read("run_headers")
     polled, replayed = concurrently(
@@ -99,40 +117,60 @@ def counter_restores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Old and new values and the writer of each save that changes counters or end time. Writes `write_audit`."""
+    """Old and new values and the writer of each save that changes counters or end time. Writes `write_audit`.
+
+    Saves are taken as offered, without the guard, so it shows what each application tried to do.
+    """
     paired = writes.with_previous_write(Source(spark, source_dir).read("batch_writes"), writes.AUDITED)
     return Store(spark, output_dir).write("write_audit", writes.write_audit(paired))
 
 
 def null_overwrites(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The writers who turned a batch's infeed counter into null."""
+    """The writers who turned a batch's infeed counter into null.
+
+    Typically that is a form which was opened before the run ended and then saves its stale copy.
+    """
     saves = Source(spark, source_dir).read("batch_writes")
     return writes.null_overwrites(writes.with_previous_write(saves, ["in_feed_mc"]))
 
 
 def missing_counters(spark: SparkSession, source_dir: str, *, since: date = date(2026, 6, 29)) -> DataFrame:
-    """Stored batches that ended without an infeed or outfeed counter."""
+    """Stored batches that ended without an infeed or outfeed counter.
+
+    They have no waste or efficiency; `null_overwrites` and `incident_correlation` help to find the
+    cause.
+    """
     return batches.missing_counters(Source(spark, source_dir).read("batch_records"), since)
 
 
 def cip_lag(
     spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, days: int = 14, plant: Plant = PLANT
 ) -> DataFrame:
-    """How long recent stored batches waited between their end and their final cleaning."""
+    """How long recent stored batches waited between their end and their final cleaning.
+
+    The longer that wait, the more often the next batch already exists and can be given the wrong
+    events.
+    """
     return batches.cip_lag(Source(spark, source_dir).read("batch_records"), as_of, days, plant)
 
 
 def stale_open_batches(
     spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, hours: int = 8, plant: Plant = PLANT
 ) -> DataFrame:
-    """Stored batches that ended hours ago and were never cleaned."""
+    """Stored batches that ended hours ago and were never cleaned.
+
+    Until it is cleaned, such a batch takes the end time and counters of every later run.
+    """
     return batches.stale_open_batches(Source(spark, source_dir).read("batch_records"), as_of, hours, plant)
 
 
 def segment_verdicts(
     spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, days: int = 30
 ) -> DataFrame:
-    """Whether each stored feed segment lies inside its batch, and the batch that should own it."""
+    """Whether each stored feed segment lies inside its batch, and the batch that should own it.
+
+    A segment from outside its batch inflates that batch's counters; `counter_repair` undoes this.
+    """
     source = Source(spark, source_dir)
     stored = source.read("batch_records")
     judged = counters.judge_segments(source.read("segment_records"), stored, as_of, days)
@@ -147,14 +185,20 @@ def _counter_tables(spark: SparkSession, source_dir: str) -> list[DataFrame]:
 def counter_inflation(
     spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, days: int = 14, tolerance: int = 1000
 ) -> DataFrame:
-    """Stored batches whose infeed is far from the tracker's, or that carry a power-cut segment."""
+    """Stored batches whose infeed is far from the tracker's, or that carry a power-cut segment.
+
+    These are the batches to look at before a repair.
+    """
     return counters.counter_inflation(*_counter_tables(spark, source_dir), as_of, days, tolerance)
 
 
 def counter_reconciliation(
     spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, days: int = 5
 ) -> DataFrame:
-    """Each recent stored batch's infeed against the tracker's raw reading plus its segments."""
+    """Each recent stored batch's infeed against the tracker's raw reading plus its segments.
+
+    The two are recorded independently, so a `delta` far from zero means that one of them is wrong.
+    """
     return counters.reconcile_counters(*_counter_tables(spark, source_dir), as_of, days)
 
 

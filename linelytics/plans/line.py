@@ -81,7 +81,10 @@ def event_log(
 
 
 def batch_lifecycle(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Each batch's start, first and last end, and final cleaning."""
+    """Each batch's start, first and last end, and final cleaning.
+
+    The two ends differ on CIP machines, where every run end counts until the batch is cleaned.
+    """
     rows, headers, order = _inputs(spark, source_dir)
     stamps = ("start_time", "first_end_time", "end_time", "end_seq", "end_time_cip")
     batches = lifecycle.stamp_batches(rows.drop(*COUNTERS), lifecycle.batch_headers(headers), order, plant)
@@ -89,7 +92,10 @@ def batch_lifecycle(spark: SparkSession, source_dir: str, *, plant: Plant = PLAN
 
 
 def batch_ownership(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """For every update, the batch that owned it at that moment under each of five rules."""
+    """For every update, the batch that owned it at that moment under each of five rules.
+
+    Batches overlap, so this explains why an event was booked on one batch and not on another.
+    """
     rows, headers, order = _inputs(spark, source_dir)
     steps = rows.selectExpr("seq", "machine", "ts", "step", "final_cip")
     batches = materialize(lifecycle.stamp_batches(steps, lifecycle.batch_headers(headers), order, plant))
@@ -99,7 +105,10 @@ def batch_ownership(spark: SparkSession, source_dir: str, *, plant: Plant = PLAN
 
 
 def cip_log(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Every final-cleaning signal that found a batch, and whether the cooldown let it through."""
+    """Every final-cleaning signal that found a batch, and whether the cooldown let it through.
+
+    It shows why a batch was cleaned late or not at all.
+    """
     return _cip_replay(spark, source_dir, plant).cip_log
 
 
@@ -134,7 +143,10 @@ def reel_boundaries(spark: SparkSession, source_dir: str, *, plant: Plant = PLAN
 
 
 def inroll_snapshots(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """The open batch's counters at each in-roll pulse."""
+    """The open batch's counters at each in-roll pulse.
+
+    They give a last known reading for a batch whose final counters were lost.
+    """
     replay = _replay(spark, source_dir, plant, "in_roll", "end_roll", "infeed", "outfeed")
     return splices.inroll_snapshots(replay.owned, replay.by_batch, plant)
 
@@ -145,19 +157,28 @@ def stop_log(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> D
 
 
 def stop_totals(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Each batch's minor stops, their seconds and the briks they cost."""
+    """Each batch's minor stops, their seconds and the briks they cost.
+
+    Aborted stops are not counted, because their time belongs to a breakdown or to the end of the run.
+    """
     replay = _replay(spark, source_dir, plant)
     return stops.stop_totals(replay.batches, replay.stop_events, plant)
 
 
 def stop_dwell(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Each batch's time spent standing still, without the restart legs."""
+    """Each batch's time spent standing still, without the restart legs.
+
+    Set against `stop_totals`, it separates waiting for an operator from the machine's own restart time.
+    """
     replay = _replay(spark, source_dir, plant)
     return stops.stop_dwell(replay.batches, replay.owned, replay.by_batch)
 
 
 def stop_classes(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Completed stops per machine and day, split into minor stops and breakdowns by their length."""
+    """Completed stops per machine and day, split into minor stops and breakdowns by their length.
+
+    This is the reporting view of a breakdown. It is independent of how `breakdowns` detects them.
+    """
     return stops.stop_classes(stops.completed_stops(_replay(spark, source_dir, plant).stop_events), plant)
 
 
@@ -172,23 +193,35 @@ def breakdowns(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) ->
 
 
 def de_signal_episodes(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Stalls of the adjoining line, from its not-ready signal alone."""
+    """Stalls of the adjoining line, from its not-ready signal alone.
+
+    Unlike `de_episodes` it ignores stops and run ends, so it shows what the line itself reported.
+    """
     replay = _replay(spark, source_dir, plant, "de_not_ready")
     return stalls.signal_episodes(replay.owned, replay.by_batch, replay.by_machine)
 
 
 def de_episodes(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Downtime charged to the adjoining line: its stalls, and every minor stop during which it stalled."""
+    """Downtime charged to the adjoining line: its stalls, and every minor stop during which it stalled.
+
+    Subtracting it from a batch's downtime leaves what the filler is itself to blame for.
+    """
     return stalls.de_episodes(_replay(spark, source_dir, plant, "de_not_ready").stall_events)
 
 
 def reset_segments(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """The counter values from just before each drop to zero in a running batch."""
+    """The counter values from just before each drop to zero in a running batch.
+
+    Without them a batch would only count the briks made after its last reset.
+    """
     return _cip_replay(spark, source_dir, plant, "infeed", "outfeed").reset_segments
 
 
 def powercut_segments(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """The counter values lost in power cuts, recovered from when the machine left production."""
+    """The counter values lost in power cuts, recovered from when the machine left production.
+
+    After a cut the counters may come back above zero, so no reset would ever be seen.
+    """
     return _cip_replay(spark, source_dir, plant, "infeed", "outfeed").powercut_segments
 
 
@@ -198,7 +231,10 @@ def feed_segments(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT)
 
 
 def wrong_batch_resets(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """The counter resets that booking on the uncleaned batch would put on the wrong one."""
+    """The counter resets that booking on the uncleaned batch would put on the wrong one.
+
+    Each would inflate that batch by a whole run, so this sizes the damage in data kept that way.
+    """
     return segments.wrong_batch_resets(_cip_replay(spark, source_dir, plant, "infeed").owned, plant)
 
 

@@ -34,18 +34,26 @@ def machine_state_load(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def current_machine_state(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Each machine's newest state, its group and the rule by which its batches end."""
-    reported = ("machine", "seq", "ts", "step", "final_cip", "infeed", "outfeed", "infeed_de")
-    return updates.classify_machines(updates.current_state(_rows(spark, source_dir).selectExpr(*reported)), plant)
+    """Each machine's newest state, its group and the rule by which its batches end.
+
+    Nulls in that state stay null: an older reading would hide that the feed is empty.
+    """
+    return updates.machine_board(_rows(spark, source_dir), plant)
 
 
 def step_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every change of a machine's step."""
+    """Every change of a machine's step.
+
+    Stops and breakdowns are all built from these, so this is where to start when one looks wrong.
+    """
     return edges.step_transitions(_paired(spark, source_dir, ["step"]))
 
 
 def abnormal_exits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every time a machine left production other than through the stop step."""
+    """Every time a machine left production other than through the stop step.
+
+    Such an exit starts no minor stop, so the time that follows is missing from the stop totals.
+    """
     return edges.abnormal_exits(_paired(spark, source_dir, ["step"]))
 
 
@@ -55,7 +63,10 @@ def signal_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def debounced_pulses(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Every splice pulse, marked as real or as a bounce of an earlier one."""
+    """Every splice pulse, marked as real or as a bounce of an earlier one.
+
+    A bouncing contact rises several times for one splice. Many rejected pulses point to a worn sensor.
+    """
     rows = _rows(spark, source_dir)
     order = updates.machine_order(rows)
     changes = edges.value_changes(updates.with_previous(rows, order, PULSES), PULSES)
@@ -63,11 +74,17 @@ def debounced_pulses(spark: SparkSession, source_dir: str, *, plant: Plant = PLA
 
 
 def two_hour_performance(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Each machine's output, filling minutes and efficiency for every two hours."""
+    """Each machine's output, filling minutes and efficiency for every two hours.
+
+    It needs no batches and no warehouse data, so it is available during the shift.
+    """
     rows = _rows(spark, source_dir)
     return performance.two_hour_performance(rows, updates.machine_order(rows), plant)
 
 
 def shift_hour_profile(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Each machine's average output and filling minutes by hour of the shift."""
+    """Each machine's average output and filling minutes by hour of the shift.
+
+    Idle windows are left out, so a dip means slower filling rather than a machine that was off.
+    """
     return performance.shift_hour_profile(two_hour_performance(spark, source_dir, plant=plant), plant)

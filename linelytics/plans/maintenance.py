@@ -13,7 +13,10 @@ from linelytics.sources.store import Store, monthly
 
 
 def risk_holdout_split(spark: SparkSession, source_dir: str, *, settings: RiskSettings = RISK) -> DataFrame:
-    """The usable readings split for training and testing, with their number and breakdown rate."""
+    """The usable readings split for training and testing, with their number and breakdown rate.
+
+    A reading's side depends only on its id, so new readings never move old ones into training.
+    """
     split = risk.split_readings(Source(spark, source_dir).read("sensor_readings"), settings)
     overall = split.agg(*exprs("struct(count(*) AS usable_count, avg(breakdown) AS breakdown_rate)")).scalar()
     return split.withColumn("overall", overall).selectExpr("reading_id", "split_name", "breakdown", "overall.*")

@@ -105,7 +105,10 @@ def yield_variance(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT
 
 
 def product_volumes(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Scanned, infeed, outfeed and finished-goods totals of each product run."""
+    """Scanned, infeed, outfeed and finished-goods totals of each product run.
+
+    A gap between two neighbouring counts shows at which step briks were lost.
+    """
     return scorecard.product_volumes(_runs(spark, source_dir, plant))
 
 

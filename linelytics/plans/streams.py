@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linelytics.config import PLANT, Plant
 from linelytics.events.replay import SEGMENT_TOTALS
+from linelytics.events.updates import machine_board, named_rows
 from linelytics.session import scratch_folder
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store
 from linelytics.streaming import baskets, guard, landing, line_events, live_counters, poller, run_tracker, signals
-from linelytics.streaming.increments import UNTIL_CONSUMED, Pacing, maintain
+from linelytics.streaming.increments import UNTIL_CONSUMED, Pacing, deliver, maintain
 from linelytics.warehouse.extracts import RESENDS, TRANSACTIONS
 
 LOG = ("machine_state",)
@@ -23,6 +24,25 @@ LOG_AND_HEADERS = ("machine_state", "run_headers")
 LOG_HEADERS_AND_SAVES = ("machine_state", "run_headers", "batch_writes")
 
 
+def stream_machine_state(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    pacing: Pacing = UNTIL_CONSUMED,
+    plant: Plant = PLANT,
+) -> DataFrame:
+    """Each machine's newest state, kept current in `current_machine_state`.
+
+    Late rows cannot change this one, so it needs no history and suits the shortest intervals: it
+    is a streaming aggregate with one row of state per machine.
+    """
+    rows = named_rows(Source(spark, source_dir).stream("machine_state", pacing.max_files))
+    table = Store(spark, output_dir).table("current_machine_state")
+    deliver(machine_board(rows, plant), table.store, partial(table.upsert, keys=["machine"]), pacing)
+    return table.read()
+
+
 def stream_signal_edges(
     spark: SparkSession,
     source_dir: str,

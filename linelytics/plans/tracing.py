@@ -26,7 +26,10 @@ def reel_slots(spark: SparkSession, source_dir: str) -> DataFrame:
 def reel_outfeed(
     spark: SparkSession, source_dir: str, *, since: date = date(2026, 6, 16), plant: Plant = PLANT
 ) -> DataFrame:
-    """The cumulative declared briks at the end of each reel, in batches that are not yet cleaned."""
+    """The cumulative declared briks at the end of each reel, in batches that are not yet cleaned.
+
+    Set against the live outfeed counter, it tells which reel is being filled.
+    """
     return reels.reel_outfeed(Source(spark, source_dir).read("batch_records"), since, plant)
 
 
@@ -92,12 +95,18 @@ def recall_scope(
 
 
 def recall_clusters(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """The widest possible recall of each reel: all reels linked to it through shared pallets."""
+    """The widest possible recall of each reel: all reels linked to it through shared pallets.
+
+    It bounds the recall when contamination may have passed from reel to reel.
+    """
     return recall.recall_clusters(_reel_map(spark, source_dir, plant))
 
 
 def supplier_reach_estimate(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """About how many reels, pallets and batches a recall of each supplier would reach."""
+    """About how many reels, pallets and batches a recall of each supplier would reach.
+
+    The counts are estimates within a few percent, so that even the largest supplier takes fixed memory.
+    """
     return recall.supplier_reach(_reel_map(spark, source_dir, plant))
 
 

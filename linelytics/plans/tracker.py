@@ -21,7 +21,10 @@ from linelytics.tracker import ratios, runs, samples, scans, stored
 
 
 def tracker_samples(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """The newest batch's counters, scans and downtime as they stood at every splice pulse."""
+    """The newest batch's counters, scans and downtime as they stood at every splice pulse.
+
+    These are the moments at which the tracker looks at a machine, so they explain each of its values.
+    """
     source = Source(spark, source_dir)
     return samples.tracker_samples(Replay.of_source(source, plant), source.read("batch_writes"))
 
@@ -29,7 +32,11 @@ def tracker_samples(spark: SparkSession, source_dir: str, *, plant: Plant = PLAN
 def run_tracker(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, plant: Plant = PLANT
 ) -> DataFrame:
-    """Live figures per machine and day, upserted into `run_tracker` by run key."""
+    """Live figures per machine and day, upserted into `run_tracker` by run key.
+
+    It needs no warehouse data, so it is there hours before the run mart. Zero counters are ignored, and
+    counters freeze once the run has ended.
+    """
     source = Source(spark, source_dir)
     tracker = runs.replay_tracker(Replay.of_source(source, plant), source.read("batch_writes"))
     return Store(spark, output_dir).table("run_tracker", monthly("product_date")).upsert(tracker, ["run_key"])
@@ -68,7 +75,10 @@ def tracker_refresh(
     day: date = date(2026, 7, 13),
     as_of: datetime = REPORTING_TIME,
 ) -> DataFrame:
-    """Recompute one day's rows of `tracker_records` from each machine's newest batch, even if closed."""
+    """Recompute one day's rows of `tracker_records` from each machine's newest batch, even if closed.
+
+    Use it after batches were corrected by hand, since a closed row otherwise never changes again.
+    """
     records = Records(Source(spark, source_dir), Store(spark, output_dir))
     tracker, batches = records.read("tracker_records"), records.read("batch_records")
     merged = materialize(stored.refresh_tracker(tracker, batches, day, as_of))
@@ -92,7 +102,10 @@ def tracker_refresh(
 def late_scan_updates(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, plant: Plant = PLANT
 ) -> DataFrame:
-    """Apply operators' late scan totals to `tracker_records`, even after a run has closed."""
+    """Apply operators' late scan totals to `tracker_records`, even after a run has closed.
+
+    Reels are often scanned after the last splice, when no sample would pick the total up.
+    """
     records = Records(Source(spark, source_dir), Store(spark, output_dir))
     tracker = records.read("tracker_records")
     changed = scans.changed_scans(records.source.read("batch_writes"), records.read("batch_records"))
@@ -104,7 +117,10 @@ def late_scan_updates(
 def scan_backfill(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, plant: Plant = PLANT
 ) -> DataFrame:
-    """Fix the rows of `tracker_records` whose scan total is out of step with their newest batch."""
+    """Fix the rows of `tracker_records` whose scan total is out of step with their newest batch.
+
+    It catches the scans that `late_scan_updates` never saw, and returns only the rows it fixed.
+    """
     records = Records(Source(spark, source_dir), Store(spark, output_dir))
     tracker = records.read("tracker_records")
     fixes = materialize(scans.scan_corrections(tracker, records.read("batch_records"), plant))
@@ -121,7 +137,10 @@ def live_counter_sync(
     as_of: datetime = REPORTING_TIME,
     plant: Plant = PLANT,
 ) -> DataFrame:
-    """Merge the live-counter machines' current counters into their newest open row of `batch_records`."""
+    """Merge the live-counter machines' current counters into their newest open row of `batch_records`.
+
+    A batch otherwise has no counters until it ends.
+    """
     records = Records(Source(spark, source_dir), Store(spark, output_dir))
     batches = records.read("batch_records")
     merged = stored.sync_live_counters(batches, records.source.read("machine_state"), as_of, plant)

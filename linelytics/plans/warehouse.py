@@ -34,7 +34,11 @@ def _catch_up(ingest: Ingest, steps: tuple[datetime, ...]) -> None:
 def warehouse_incremental_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, steps: tuple[datetime, ...] = CATCH_UP_STEPS
 ) -> DataFrame:
-    """Append transactions and resends run after run behind their stored watermarks."""
+    """Append transactions and resends run after run behind their stored watermarks.
+
+    A run sees the rows posted by its step. Rows posted late with an older creation time are missed, and
+    `warehouse_reset_reload` recovers them.
+    """
     ingest = Ingest(Source(spark, source_dir), Store(spark, output_dir))
     _catch_up(ingest, steps)
     return ingest.landed(INCREMENTAL)
@@ -70,7 +74,10 @@ def stage_transactions(spark: SparkSession, source_dir: str, *, plant: Plant = P
 
 
 def stage_resends(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Distinct warehouse resends in briks, keyed by both the day made and the day resent."""
+    """Distinct warehouse resends in briks, keyed by both the day made and the day resent.
+
+    The mart subtracts them on the day resent, while a recall needs the day made.
+    """
     return Staging(Source(spark, source_dir), plant).resends
 
 

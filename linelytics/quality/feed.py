@@ -86,6 +86,7 @@ def audit_events(state: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
 
 
 def audit_volume(events: DataFrame) -> DataFrame:
+    """The number and time span of the `audit_events` of each kind."""
     return events.groupBy("event_kind").agg(
         *exprs("count(*) AS rows_logged", "min(log_time) AS first_event", "max(log_time) AS last_event")
     )

@@ -117,6 +117,7 @@ def loss_ratios(run_minutes: str, downtime_minutes: str, plant: Plant) -> list[s
 
 
 def date_labels(as_of: datetime) -> list[str]:
+    """Week and day labels on which a dashboard can keep a filter for the present."""
     return [
         f"{week_label('product_date', as_of)} AS week_label",
         f"{day_label('product_date', literal(as_of.date()), 'yyyy/MM/dd')} AS date_status",

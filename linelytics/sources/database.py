@@ -27,6 +27,7 @@ SPLIT_COLUMNS = {
 
 
 def connection_options(spark: SparkSession, url: str) -> dict[str, str]:
+    """The JDBC options for `url`. Credentials come from the session, so they stay off the command line."""
     configured = {
         name.removeprefix(OPTION_PREFIX): value
         for name, value in spark.conf.getAll.items()

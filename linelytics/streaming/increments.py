@@ -32,24 +32,38 @@ UNTIL_CONSUMED = Pacing()
 
 
 def maintain(source: Source, tables: Sequence[str], store: Store, apply: Callable[..., None], pacing: Pacing) -> None:
-    """Call `apply` with each increment's new rows of the `tables`, in one transaction of the store.
+    """Read the `tables` as one stream, and `deliver` each increment as one DataFrame of new rows per table.
+
+    Those are plain scans of the new files, so they are not cached even if `apply` reads them often.
+    """
+
+    def apply_to_tables(arrivals: DataFrame) -> None:
+        apply(*(arrivals.where(f"{table} IS NOT NULL").selectExpr(f"{table}.*") for table in tables))
+
+    streams = (source.stream(table, pacing.max_files).selectExpr(f"struct(*) AS {table}") for table in tables)
+    deliver(stack(*streams), store, apply_to_tables, pacing)
+
+
+def deliver(stream: DataFrame, store: Store, apply: Callable[[DataFrame], object], pacing: Pacing) -> None:
+    """Call `apply` with each increment's new or changed rows, in one transaction of the store.
 
     The increment's number is committed together with its results. If the job stops between that
     commit and Spark's own, the increment is delivered again and is recognised as done.
     """
 
-    def run_increment(arrivals: DataFrame, number: int) -> None:
+    def run_increment(rows: DataFrame, number: int) -> None:
         done = store.contents()["notes"].get(INCREMENT_NOTE, -1)
         if number == done:
-            return
-        if number != done + 1:
+            # Spark's own state only advances when the rows are read.
+            rows.write.format("noop").mode("append").save()
+        elif number == done + 1:
+            with store.transaction() as contents:
+                apply(rows)
+                contents["notes"][INCREMENT_NOTE] = number
+        else:
             raise RuntimeError(f"The stream is at increment {number}, but its tables are at {done}")
-        with store.transaction() as contents:
-            apply(*(arrivals.where(f"{table} IS NOT NULL").selectExpr(f"{table}.*") for table in tables))
-            contents["notes"][INCREMENT_NOTE] = number
 
-    streams = (source.stream(table, pacing.max_files).selectExpr(f"struct(*) AS {table}") for table in tables)
-    writer = stack(*streams).writeStream.foreachBatch(run_increment)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_increment)
     wait_for(pacing.start(writer, f"{store.folder.path}/_checkpoint"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from linelytics.config import Plant
 from linelytics.events.replay import EVENT_TOTALS, SEGMENT_TOTALS, finished_batches
 from linelytics.events.strips import strip_headers
+from linelytics.functions.clock import clock_seconds
 from linelytics.functions.machines import in_groups
 from linelytics.functions.sql import exprs
 from linelytics.operators.rows import latest_per_key, stack
@@ -75,12 +76,18 @@ def _replace_reachable(line: LineHistory, tables: dict[str, Table], rewind: Rewi
 def _reachable_batches(before: DataFrame, after: DataFrame, plant: Plant) -> DataFrame:
     """The batches from the lowest on that can own a rewound update, under the old or the new stamps.
 
-    Those are the batches unended or uncleaned at the rewind, except that one which is never cleaned
-    hides all lower ones. Higher batches are included because their breakdowns commit a lower one's stash.
+    Those are the batches unended or uncleaned at the rewind, except that one which stays uncleaned
+    hides all lower ones. Only during a cleaning's cooldown can a signal reach past it, to void a
+    breakdown of the highest *ended* batch. Higher batches are always included, because their
+    breakdowns commit a lower one's stash.
     """
-    never_cleaned = f"{in_groups(plant.cip_groups)} AND first_end_time < since AND end_time_cip IS NULL"
-    lowest = f"""least(min(batch_id) FILTER (WHERE {UNENDED_AT_REWIND} OR end_time_cip >= since),
-                       max(batch_id) FILTER (WHERE {never_cleaned})) AS batch_id"""
+    stays_uncleaned = f"{in_groups(plant.cip_groups)} AND end_time_cip IS NULL"
+    cooling_down = f"any({clock_seconds('end_time_cip', 'since')} < {plant.cip_cooldown_seconds})"
+    lowest = f"""least(
+        min(batch_id) FILTER (WHERE {UNENDED_AT_REWIND} OR end_time_cip >= since),
+        max(batch_id) FILTER (WHERE {stays_uncleaned} AND created_at < since),
+        IF({cooling_down}, max(batch_id) FILTER (WHERE {stays_uncleaned} AND first_end_time < since), NULL)
+    ) AS batch_id"""
     return from_lowest(after, stack(*(stamps.groupBy("machine").agg(*exprs(lowest)) for stamps in (before, after))))
 
 

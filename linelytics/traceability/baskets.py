@@ -17,6 +17,7 @@ def last_edits(edits: DataFrame) -> DataFrame:
 
 
 def surviving_baskets(deciding: DataFrame) -> DataFrame:
+    """The baskets that their `last_edits` leave in place, even if they were never inserted."""
     return deciding.where("edit_kind <> 'DELETE'").selectExpr(*BASKET_COLUMNS, "ts AS edited_at")
 
 

@@ -117,6 +117,7 @@ def stage_receipts(receipts: DataFrame, plant: Plant) -> DataFrame:
 
 
 def stage_event_log(lines: DataFrame) -> DataFrame:
+    """The text and time of the audit lines that have a time."""
     return lines.where("logged_at IS NOT NULL").selectExpr("txt", "logged_at")
 
 

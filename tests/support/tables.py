@@ -44,7 +44,9 @@ def add_files(folder: Path, **tables: list[dict]) -> str:
         directory = folder / f"{table}.parquet"
         directory.mkdir(parents=True, exist_ok=True)
         part = directory / f"part-{len(list(directory.iterdir())):03d}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), part)
+        # A running stream must not see the file before it is complete.
+        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), directory / "_draft")
+        (directory / "_draft").rename(part)
     return str(folder)
 
 

@@ -4,7 +4,9 @@ from itertools import count
 
 import pytest
 
+from linelytics.events.polling import polled_batches
 from linelytics.plans import audits, line
+from linelytics.sources.source import Source
 from linelytics.sources.store import Store
 from tests.support.tables import START, add_files, at, rows_of
 
@@ -158,6 +160,15 @@ def test_a_stall_that_touches_a_stop_is_one_episode_covering_it(written, machine
     assert written("de_episodes", machine, "origin", "start_time", "end_time") == [episode]
 
 
+def test_the_poller_takes_its_first_poll_as_a_baseline_and_misses_short_pulses(spark, source):
+    tables = Source(spark, source)
+
+    batches = rows_of(polled_batches(tables.read("machine_state"), tables.read("run_headers")))
+
+    polled = {row["machine"]: (row["start_time"], row["splicing_count"]) for row in batches}
+    assert (polled["M-STOP"], polled["M-BOUNCE"]) == ((at(155), 0), (None, 0))
+
+
 def test_audit_lines_are_readable(written):
     assert written("event_log", "M-STOP", "txt")[-1] == ("M-STOP_DT:END:id=0:from=10:to=11:stops=1:seconds=20",)
 

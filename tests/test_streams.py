@@ -2,6 +2,8 @@
 
 import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,10 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linelytics.config import Plant
+from linelytics.functions.machines import SIGNALS
 from linelytics.plans import streams
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store
-from linelytics.streaming.increments import Pacing, maintain
+from linelytics.streaming.increments import Pacing, deliver
 from tests.support import by_hand, erratic
 from tests.support.duck import sql_rows
 from tests.support.tables import START, add_files, assert_same_rows, at, read_rows, values_of
@@ -28,6 +31,7 @@ STREAMS = {
     "stream_feed_health": "feed_health_audit",
     "stream_counter_guard": "stream_counter_guard",
     "stream_two_hour_performance": "two_hour_performance",
+    "stream_machine_state": "current_machine_state",
     "stream_basket_numbers": "stream_basket_numbers",
     "stream_warehouse_ingest": "stream_warehouse_ingest",
 }
@@ -40,6 +44,10 @@ SIDE_TABLES = [
 ]
 
 
+def update(seq: int, second: float, step: int = 11, machine: str | None = "M1") -> dict:
+    return {"seq": seq, "write_id": seq, "ts": at(second), "machine": machine, "step": step, "infeed": seq}
+
+
 def deliveries(seed: int) -> list[dict[str, list[dict]]]:
     """Many short machine logs cut by arrival time. Some rows are an hour late, and a few hours."""
     dice = random.Random(seed)
@@ -54,6 +62,13 @@ def deliveries(seed: int) -> list[dict[str, list[dict]]]:
             else:
                 part = dice.randrange(DELIVERIES)
             parts[min(max(part, 0), DELIVERIES - 1)][table].append(row)
+
+    # A cleaning signal in cooldown voids a breakdown of batch 1, which batch 3 has long been hiding.
+    for number, second in ((1, 0), (2, 0), (3, 300)):
+        header = {"header_id": number - 10, "kind": "PAPER", "machine": "M99", "created_at": at(second)}
+        parts[0]["run_headers"].append(header)
+    for part, second, step in ((0, 10, 10), (0, 20, 13), (0, 100, 14), (0, 200, 0), (1, 400, 14)):
+        parts[part]["machine_state"].append(dict.fromkeys(SIGNALS, True) | update(-second, second, step, "M99"))
     return parts
 
 
@@ -87,10 +102,6 @@ def test_side_table_equals_batch(spark, history, stream, table):
     assert_same_rows(Store(spark, str(output / stream)).read(table), steps[-1][1][table])
 
 
-def update(seq: int, second: float, step: int = 11, machine: str | None = "M1") -> dict:
-    return {"seq": seq, "write_id": seq, "ts": at(second), "machine": machine, "step": step, "infeed": seq}
-
-
 def test_a_late_row_rewrites_only_the_days_it_changes(spark, tmp_path):
     day, output = 86_400, str(tmp_path / "out")
     source = add_files(tmp_path, machine_state=[update(1, 0), update(2, 2 * day + 30), update(3, 3 * day)])
@@ -123,8 +134,9 @@ def test_headers_may_arrive_after_all_updates(spark, tmp_path):
 @pytest.mark.parametrize("stops", ["before its commit", "after its commit"])
 def test_an_interrupted_increment_counts_once(spark, tmp_path, monkeypatch, stops):
     source = Source(spark, add_files(tmp_path, machine_state=[update(1, 0)]))
+    running_count = source.stream("machine_state").groupBy("machine").count()
     store = Store(spark, str(tmp_path / "out"))
-    append, publish = store.table("seen").append, store.folder.publish_text
+    append, publish = store.table("counts").append, store.folder.publish_text
 
     def interrupted(name: str, text: str) -> None:
         assert json.loads(text)["notes"] == {"increment": 0}
@@ -134,8 +146,24 @@ def test_an_interrupted_increment_counts_once(spark, tmp_path, monkeypatch, stop
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="The job was stopped"):
         patch.setattr(store.folder, "publish_text", interrupted)
-        maintain(source, ["machine_state"], store, append, Pacing())
+        deliver(running_count, store, append, Pacing())
     add_files(tmp_path, machine_state=[update(2, 1)])
-    maintain(source, ["machine_state"], store, append, Pacing())
+    deliver(running_count, store, append, Pacing())
+
+    assert values_of(store.read("counts"), "count") == [(1,), (2,)]
+
+
+def test_with_an_interval_a_stream_keeps_taking_new_files_until_it_is_stopped(spark, tmp_path):
+    source, output = add_files(tmp_path, machine_state=[update(1, 10)]), str(tmp_path / "out")
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_machine_state, spark, source, output, pacing=Pacing("1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            add_files(tmp_path, machine_state=[update(2, 20), update(3, 0)])
+            query.processAllAvailable()
+            query.stop()
 
-    assert values_of(store.read("seen"), "seq") == [(1,), (2,)]
+    assert values_of(job.result(), "machine", "seq") == [("M1", 2)]
