@@ -69,7 +69,7 @@ FORMS = (
     Form("secret", "AKIA|ASIA", r"[A-Z\d]{16}", EXACT),
     Form("email", "", r"[\p{LC}\d_][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}", ANY_CASE),
     Form("iban", "", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", ANY_LAYOUT),
-    Form("card", "", r"(?<!\d\.)[2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})", ANY_LAYOUT),
+    Form("card", "", r"(?<!\d\.)\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})", ANY_LAYOUT),
     Form("national_id", "", r"\d{3}-\d\d-\d{4}" + _WHOLE_NUMBER, ANY_LAYOUT),
     Form("ipv4", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", EXACT),
     Form("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}" + _WHOLE_NUMBER, ANY_LAYOUT),
