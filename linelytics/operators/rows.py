@@ -1,11 +1,17 @@
 """Stacking, picking and merging keyed rows."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linelytics.functions.sql import literal, one_of
+
+# Up to this many keys are spelled out in a filter. More are joined.
+LISTED_KEYS = 500
+
 
 def stack(*parts: DataFrame) -> DataFrame:
     """Union by column name, with nulls for the columns that a part lacks."""
@@ -47,6 +53,28 @@ def having_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> Dat
     return rows.alias("candidate").join(keys.alias("wanted"), F.expr(matches), how)
 
 
+@dataclass(frozen=True)
+class Keys:
+    """The values of one integer or text column, as a selection that lets a scan skip the files without them."""
+
+    condition: str
+    unlisted: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Keys":
+        distinct = rows.select(column).distinct()
+        lowest = [value for (value,) in distinct.sort(column).take(LISTED_KEYS + 1)]
+        known = [value for value in lowest if value is not None]
+        or_null = f" OR {column} IS NULL" if None in lowest else ""
+        if len(lowest) <= LISTED_KEYS:
+            return cls(one_of(column, known) + or_null)
+        return cls(f"{column} >= {literal(known[0])}{or_null}", distinct)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        narrowed = rows.where(self.condition)
+        return narrowed if self.unlisted is None else having_keys(narrowed, self.unlisted)
+
+
 def merge(
     target: DataFrame,
     changes: DataFrame,

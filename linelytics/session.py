@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Plant timestamps are UTC without a zone; dates and labels must be derived in UTC too.
-REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
+REQUIRED_SETTINGS = {
+    # Plant timestamps are UTC without a zone; dates and labels must be derived in UTC too.
+    "spark.sql.session.timeZone": "UTC",
+    # Hot keys rely on a skewed join being split even when that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 TUNED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a skewed join even when that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream runs the same few hundred generated classes on every increment.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark drop the checkpoints that a long-running stream no longer refers to.
@@ -38,7 +40,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session made elsewhere."""
+    """Apply the settings that the jobs depend on to a session made elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linelytics.operators.rows import differences, having_keys
+from linelytics.operators.rows import Keys, differences, having_keys
 from linelytics.session import concurrently, materialize, prepare, scratch_folder
 from linelytics.sources.files import Folder
 
@@ -27,8 +27,8 @@ UNDATED = "undated"
 # Appended folders are named so, and this many of one day are rewritten as one.
 APPENDED = "appended-"
 APPENDS_PER_COMPACTION = 32
-# Most writes concern only a few days, so each day is salted to keep several tasks busy.
-TASKS_PER_DAY = 8
+# A large day is split by machine, so that one machine's late row is searched for and merged in few files.
+BUCKETS_PER_DAY = 64
 
 
 def weekly(time: str) -> str:
@@ -112,7 +112,7 @@ class Table:
     """One table of a store.
 
     `dated_by` names a time or date by whose day the rows are split into folders, so that a merge
-    reads and rewrites only the days it concerns. All writers of a table must name the same one.
+    looks only at the days it concerns. All writers of a table must name the same one.
     """
 
     def __init__(self, store: Store, name: str, dated_by: str | None = None):
@@ -146,26 +146,30 @@ class Table:
                     folders = [folder for folder in folders if folder not in small] + compacted
                 days[day] = folders
 
-    def replace(self, old: DataFrame, new: DataFrame, keys: Sequence[str] | None = None) -> None:
-        """Put `new` in place of the stored rows `old`, rewriting only the days where they differ.
+    def replace(self, old: DataFrame, new: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """Put `new` in place of the stored rows `old`, and return their `differences`.
 
-        No two rows of the table may be equal in `keys`, which default to all columns.
+        New rows are appended, and only the files that hold a withdrawn row are rewritten. So rows
+        that keep changing end up in small files. No two rows of the table may be equal in `keys`,
+        which default to all columns.
         """
         changed = materialize(differences(new, old))
-        touched = [row.day for row in changed.selectExpr(f"{self._day} AS day").distinct().collect()]
-        if not touched:
-            return
-        withdrawn = changed.where("surplus < 0").selectExpr(*(keys or old.columns))
-        with self._changing_days() as days:
-            stored = self._read([folder for day in touched for folder in days.pop(day, [])])
-            kept = having_keys(stored, withdrawn, "left_anti")
-            days.update(self._write(kept.unionByName(changed.where("surplus > 0").drop("surplus"))))
+        effects = changed.selectExpr(f"IF(surplus < 0, {self._day}, NULL) AS withdrawn_from").distinct().collect()
+        if effects:
+            added = changed.where("surplus > 0").drop("surplus")
+            with self.store.transaction():
+                if touched := [row.withdrawn_from for row in effects if row.withdrawn_from]:
+                    withdrawn = changed.where("surplus < 0").select(*(keys or old.columns))
+                    added = added.unionByName(self._withdraw(withdrawn, touched))
+                self.append(added)
+        return changed
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert `rows` or replace the stored ones with the same keys, and return the table."""
         if self.exists():
             rows = materialize(rows)
-            self.replace(having_keys(self.read(), rows.selectExpr(*keys)), rows, keys)
+            nearby = self.read().where(Keys.of(rows, keys[0]).condition)
+            self.replace(having_keys(nearby, rows.select(*keys)), rows, keys)
         else:
             self.overwrite(rows)
         return self.read()
@@ -198,6 +202,24 @@ class Table:
             yield days
             entry["days"] = days
 
+    def _withdraw(self, withdrawn: DataFrame, touched: list[str]) -> DataFrame:
+        """Drop the files with these rows. A large one's other rows are written anew, and a small one's returned."""
+        with self._changing_days() as days:
+            stored = self._read([folder for day in touched for folder in days[day]])
+            found = having_keys(stored.select(*withdrawn.columns, "_metadata.file_path"), withdrawn)
+            holders = {self._relative(row.file_path) for row in found.select("file_path").distinct().collect()}
+            for day in touched:
+                if others := sorted(set(map(self._relative, self._read(days.pop(day)).inputFiles())) - holders):
+                    days[day] = others
+            small = {file for file in holders if file.startswith(APPENDED)}
+            if large := holders - small:
+                for day, folders in self._write(having_keys(self._read(large), withdrawn, "left_anti")).items():
+                    days[day] = days.get(day, []) + folders
+        return having_keys(self._read(small), withdrawn, "left_anti")
+
+    def _relative(self, path: str) -> str:
+        return path.rpartition(f"/{self.name}/")[2]
+
     def _path(self, folder: str) -> str:
         return f"{self.store.folder.path}/{self.name}/{folder}"
 
@@ -212,7 +234,8 @@ class Table:
             rows.write.parquet(self._path(folder))
             return {UNDATED: [folder]}
         # Rebalancing gathers small days into one file each and splits large ones by size.
-        salt = f"pmod(xxhash64({rows.columns[0]}), {TASKS_PER_DAY}) AS _salt"
+        key = "machine" if "machine" in rows.columns else rows.columns[0]
+        salt = f"pmod(xxhash64({key}), {BUCKETS_PER_DAY}) AS _salt"
         dated = rows.selectExpr("*", f"{self._day} AS day", salt).hint("rebalance", "day", "_salt").drop("_salt")
         dated.write.partitionBy("day").parquet(self._path(folder))
         parts = self.store.folder.names(f"{self.name}/{folder}")

@@ -22,6 +22,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Tests that count rows look up the stages of thousands of recent jobs.
+        "spark.ui.retainedJobs": "10000",
+        "spark.ui.retainedStages": "20000",
         # Small batches make the in-task loops carry their state from one batch to the next.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     }
@@ -62,6 +65,8 @@ def run_jobs(spark):
 
 @pytest.fixture(scope="session")
 def plant_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
