@@ -41,11 +41,17 @@ class Replay:
     """Lazily derived event tables.
 
     `changes` are the `significant_updates`, `batches` the result of `stamp_batches` and
-    `strip_headers` the strip runs' headers. Use `Replay.of_log` to start from the raw tables.
+    `strip_headers` the strip runs' headers, if those are wanted. Use `Replay.of_log` to start from
+    the raw tables.
     """
 
     def __init__(
-        self, changes: DataFrame, batches: DataFrame, strip_headers: DataFrame, by_machine: Sequencer, plant: Plant
+        self,
+        changes: DataFrame,
+        batches: DataFrame,
+        strip_headers: DataFrame | None,
+        by_machine: Sequencer,
+        plant: Plant,
     ):
         self.batches = batches
         self.strip_headers = strip_headers
@@ -104,7 +110,7 @@ class Replay:
             return self.by_machine.within("batch_id")
         self.keep("owned")
         owners = "explode(array_compact(array_distinct(array(running_id, unended_id, uncleaned_id)))) AS batch_id"
-        events = self.owned.selectExpr("machine", "ts", owners)
+        events = self.owned.selectExpr("machine", "ts", "seq", owners)
         return Sequencer.fit(["machine", "batch_id"], updates.EVENT_ORDER, events)
 
     @cached_property
@@ -171,6 +177,15 @@ class Replay:
     def batch_rows(self) -> DataFrame:
         return finished_batches(self.batches, self.batch_totals)
 
+    @cached_property
+    def counted_batches(self) -> DataFrame:
+        """The batches with their true counters and splice count, for reports that need no downtime."""
+        lost = self.feed_segments.selectExpr("batch_id", *SEGMENT_TOTALS)
+        contributions = stack(lost, self.paper_splices.selectExpr("batch_id", "1 AS splices"))
+        totals = contributions.groupBy("batch_id").agg(*exprs(*sums(*SEGMENT_TOTALS, "splices")))
+        counted = segments.with_true_counters(self.batches.join(totals, "batch_id", "left"))
+        return counted.selectExpr("*", "coalesce(splices, 0) AS splicing_count")
+
     def batch_event_tables(self) -> dict[str, DataFrame]:
         """The reported tables whose rows belong to a batch."""
         self.keep_all()

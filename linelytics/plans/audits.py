@@ -1,4 +1,4 @@
-"""Jobs that audit the machine feed, the saves of batch rows and the stored tables, and repair them."""
+"""Jobs that audit the machine feed, the saves of batch rows and the stored batches."""
 
 from datetime import date, datetime
 
@@ -9,11 +9,10 @@ from linelytics.events import lifecycle, polling
 from linelytics.events.breakdowns import breakdown_log
 from linelytics.events.replay import Replay
 from linelytics.events.updates import machine_order, named_rows
+from linelytics.functions.machines import COUNTERS
 from linelytics.functions.sql import exprs
-from linelytics.operators.rows import merge
-from linelytics.quality import batches, counters, feed, writes
+from linelytics.quality import batches, feed, writes
 from linelytics.session import concurrently, materialize
-from linelytics.sources.records import Records
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store, monthly
 
@@ -86,10 +85,11 @@ def shadow_diff(spark: SparkSession, source_dir: str, *, window_hours: int = 48,
     """
     source = Source(spark, source_dir)
     state, headers = source.read("machine_state"), source.read("run_headers")
+    readings = ("end_roll", *COUNTERS)
     polled, replayed = concurrently(
         spark,
         lambda: polling.polled_batches(state, headers, plant),
-        lambda: Replay.of_log(state, headers, plant, groups=plant.polled_groups).batch_rows,
+        lambda: Replay.of_log(state, headers, plant, groups=plant.polled_groups, readings=readings).counted_batches,
     )
     return batches.shadow_diff(polled, replayed, lifecycle.batch_headers(headers), window_hours)
 
@@ -162,96 +162,3 @@ def stale_open_batches(
     Until it is cleaned, such a batch takes the end time and counters of every later run.
     """
     return batches.stale_open_batches(Source(spark, source_dir).read("batch_records"), as_of, hours, plant)
-
-
-def segment_verdicts(
-    spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, days: int = 30
-) -> DataFrame:
-    """Whether each stored feed segment lies inside its batch, and the batch that should own it.
-
-    A segment from outside its batch inflates that batch's counters; `counter_repair` undoes this.
-    """
-    source = Source(spark, source_dir)
-    stored = source.read("batch_records")
-    judged = counters.judge_segments(source.read("segment_records"), stored, as_of, days)
-    return counters.with_rightful_batch(judged, stored)
-
-
-def _counter_tables(spark: SparkSession, source_dir: str) -> list[DataFrame]:
-    source = Source(spark, source_dir)
-    return [source.read(table) for table in ("batch_records", "tracker_records", "segment_records")]
-
-
-def counter_inflation(
-    spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, days: int = 14, tolerance: int = 1000
-) -> DataFrame:
-    """Stored batches whose infeed is far from the tracker's, or that carry a power-cut segment.
-
-    These are the batches to look at before a repair.
-    """
-    return counters.counter_inflation(*_counter_tables(spark, source_dir), as_of, days, tolerance)
-
-
-def counter_reconciliation(
-    spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, days: int = 5
-) -> DataFrame:
-    """Each recent stored batch's infeed against the tracker's raw reading plus its segments.
-
-    The two are recorded independently, so a `delta` far from zero means that one of them is wrong.
-    """
-    return counters.reconcile_counters(*_counter_tables(spark, source_dir), as_of, days)
-
-
-def _find_misbooked(records: Records, as_of: datetime, days: int) -> tuple[DataFrame, DataFrame]:
-    """The segments to remove, and all segments marked with whether they are among them."""
-    segments = records.read("segment_records")
-    judged = counters.judge_segments(segments, records.read("batch_records"), as_of, days)
-    misbooked = materialize(counters.misbooked_segments(judged))
-    return misbooked, counters.mark_removed(segments, misbooked)
-
-
-def _remove_segments(records: Records, misbooked: DataFrame, marked: DataFrame) -> None:
-    with records.store.transaction():
-        records.store.table("segment_removals").upsert(misbooked, ["segment_id"])
-        records.save_removals("segment_records", marked, "removed")
-
-
-def segment_cleanup(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    *,
-    as_of: datetime = REPORTING_TIME,
-    days: int = 30,
-) -> DataFrame:
-    """Take segments that lie outside their batch out of `segment_records`, logging each in `segment_removals`."""
-    records = Records(Source(spark, source_dir), Store(spark, output_dir))
-    misbooked, marked = _find_misbooked(records, as_of, days)
-    _remove_segments(records, misbooked, marked)
-    return marked.selectExpr("segment_id", "batch_id", "segment_no", "in_feed_seg", "out_feed_seg", "removed")
-
-
-def counter_repair(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    *,
-    as_of: datetime = REPORTING_TIME,
-    days: int = 30,
-    cleaned_only: bool = False,
-    preview: bool = False,
-) -> DataFrame:
-    """Do `segment_cleanup` and, in the same commit, reset the inflated counters in `batch_records`.
-
-    Returns each repaired batch's old and new counters. With `preview`, nothing is written.
-    """
-    records = Records(Source(spark, source_dir), Store(spark, output_dir))
-    stored, tracker = records.read("batch_records"), records.read("tracker_records")
-    misbooked, marked = _find_misbooked(records, as_of, days)
-    repairs = materialize(counters.repaired_counters(stored, tracker, marked, cleaned_only))
-    if not preview:
-        update = {"in_feed_mc": "change.new_in_feed", "out_feed_mc": "change.new_out_feed"}
-        with records.store.transaction():
-            _remove_segments(records, misbooked, marked)
-            records.save_updates("batch_records", merge(stored, repairs, ["batch_id"], update), "merged")
-    return repairs

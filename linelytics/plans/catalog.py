@@ -5,11 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from linelytics.plans import audits, line, machines, maintenance, marts, streams, tracing, tracker, warehouse
+from linelytics.plans import (
+    audits,
+    corrections,
+    line,
+    machines,
+    maintenance,
+    marts,
+    streams,
+    tracing,
+    tracker,
+    warehouse,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (machines, line, tracker, audits, warehouse, marts, tracing, maintenance, streams)
+    for module in (machines, line, tracker, audits, corrections, warehouse, marts, tracing, maintenance, streams)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -1,4 +1,7 @@
-"""Jobs that build the run mart and the reports on top of it."""
+"""Jobs that build the run mart and the reports on top of it.
+
+Those that report counters take `corrected_by`, the output folder of the jobs that repair them.
+"""
 
 from datetime import datetime
 
@@ -11,6 +14,7 @@ from linelytics.quality.constraints import check_constraints, log_broken_rules
 from linelytics.quality.writes import WRITE_ORDER
 from linelytics.reports import groups, runs, scorecard
 from linelytics.session import concurrently
+from linelytics.sources.records import open_source
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store
 from linelytics.warehouse import staging
@@ -18,20 +22,25 @@ from linelytics.warehouse.extracts import PRODUCTS, RESENDS, TRANSACTIONS
 from linelytics.warehouse.ingest import Ingest
 
 
-def _runs(spark: SparkSession, source_dir: str, plant: Plant) -> DataFrame:
-    staged = staging.Staging(Source(spark, source_dir), plant)
+def _runs(source: Source, plant: Plant) -> DataFrame:
+    staged = staging.Staging(source, plant)
     return runs.production_runs(staged.batches, staged.transactions, staged.resends, plant)
 
 
 def production_runs_mart(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, plant: Plant = PLANT
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    corrected_by: str | None = None,
+    plant: Plant = PLANT,
 ) -> DataFrame:
     """Finished goods, waste and efficiency per stored batch.
 
     Publishes the four staging models as views, and replaces `production_runs` and
     `staging_checks` in one commit. Broken rules are also logged.
     """
-    staged, store = staging.Staging(Source(spark, source_dir), plant), Store(spark, output_dir)
+    staged, store = staging.Staging(open_source(spark, source_dir, corrected_by), plant), Store(spark, output_dir)
     models = staged.models()
     for name, model in models.items():
         model.createOrReplaceTempView(name)
@@ -76,40 +85,63 @@ def state_to_production_runs(
 
 
 def live_production_runs(
-    spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, plant: Plant = PLANT
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    as_of: datetime = REPORTING_TIME,
+    corrected_by: str | None = None,
+    plant: Plant = PLANT,
 ) -> DataFrame:
     """The run mart with live counters on open runs, and loss ratios. Published as a view of this name."""
-    state = Source(spark, source_dir).read("machine_state")
-    live = runs.live_runs(_runs(spark, source_dir, plant), state, as_of, plant)
+    source = open_source(spark, source_dir, corrected_by)
+    live = runs.live_runs(_runs(source, plant), source.read("machine_state"), as_of, plant)
     live.createOrReplaceTempView("live_production_runs")
     return live
 
 
 def group_daily_kpis(
-    spark: SparkSession, source_dir: str, *, as_of: datetime = REPORTING_TIME, plant: Plant = PLANT
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    as_of: datetime = REPORTING_TIME,
+    corrected_by: str | None = None,
+    plant: Plant = PLANT,
 ) -> DataFrame:
     """Volumes, waste, downtime and efficiency per machine group and day. Published as a view of this name."""
-    kpis = groups.group_daily_kpis(_runs(spark, source_dir, plant), as_of, plant)
+    kpis = groups.group_daily_kpis(_runs(open_source(spark, source_dir, corrected_by), plant), as_of, plant)
     kpis.createOrReplaceTempView("group_daily_kpis")
     return kpis
 
 
-def weekly_scorecard(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
+def weekly_scorecard(
+    spark: SparkSession, source_dir: str, *, corrected_by: str | None = None, plant: Plant = PLANT
+) -> DataFrame:
     """Weekly efficiency and waste against their targets, per machine and per machine group."""
-    return scorecard.weekly_scorecard(_runs(spark, source_dir, plant), plant)
+    return scorecard.weekly_scorecard(_runs(open_source(spark, source_dir, corrected_by), plant), plant)
 
 
 def yield_variance(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """Each machine group's weekly yield, finished goods per brik issued, against the expected yield."""
-    return scorecard.yield_variance(_runs(spark, source_dir, plant), plant)
+    return scorecard.yield_variance(_runs(Source(spark, source_dir), plant), plant)
+
 
+def preparation_yield(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
+    """How much of the product that preparation sent to each machine group reached the warehouse, by week.
 
-def product_volumes(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
+    `yield_variance` measures the loss of packaging material; this is the loss of what is filled into it.
+    """
+    source = Source(spark, source_dir)
+    return scorecard.preparation_yield(_runs(source, plant), source.read("prep_batches"), plant)
+
+
+def product_volumes(
+    spark: SparkSession, source_dir: str, *, corrected_by: str | None = None, plant: Plant = PLANT
+) -> DataFrame:
     """Scanned, infeed, outfeed and finished-goods totals of each product run.
 
     A gap between two neighbouring counts shows at which step briks were lost.
     """
-    return scorecard.product_volumes(_runs(spark, source_dir, plant))
+    return scorecard.product_volumes(_runs(open_source(spark, source_dir, corrected_by), plant))
 
 
 def top_downtime_machines(spark: SparkSession, source_dir: str, *, places: int = 5, plant: Plant = PLANT) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that build the live run tracker, or bring the stored one up to date.
 
-Jobs that merge into a stored table keep it in `output_dir`, starting from the source's copy.
+Jobs that merge into a stored table read it from the source on every run, and keep their corrections
+and the merged table in `output_dir`.
 """
 
 from datetime import date, datetime
@@ -11,7 +12,6 @@ from linelytics.config import PLANT, REPORTING_TIME, Plant
 from linelytics.events.replay import Replay
 from linelytics.functions.kpis import filler_waste, operator_waste
 from linelytics.functions.machines import clean_name
-from linelytics.operators.rows import merge
 from linelytics.reports import groups
 from linelytics.session import materialize
 from linelytics.sources.records import Records
@@ -57,14 +57,17 @@ def tracker_efficiency(spark: SparkSession, source_dir: str, *, plant: Plant = P
 
 
 def group_run_summary(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """Daily totals and losses per machine group, from the log. Published as a view of this name."""
+    """Daily totals and losses per machine group, from the log.
+
+    Published as a view of this name, which also has the briks lost to each cause and when the day last changed.
+    """
     source = Source(spark, source_dir)
     replay = Replay.of_source(source, plant, groups=plant.pooled_groups + plant.itemised_groups)
     replay.keep("owned", "stop_events", "breakdowns", "stall_events")
     tracker = runs.replay_tracker(replay, source.read("batch_writes"))
     summary = groups.group_run_summary(tracker, replay.batches, replay.feed_segments, replay.breakdowns, plant)
     summary.createOrReplaceTempView("group_run_summary")
-    return summary
+    return summary.drop("last_updated", *groups.LOST_BRIKS)
 
 
 def tracker_refresh(
@@ -79,10 +82,10 @@ def tracker_refresh(
 
     Use it after batches were corrected by hand, since a closed row otherwise never changes again.
     """
-    records = Records(Source(spark, source_dir), Store(spark, output_dir))
+    records = Records(spark, source_dir, output_dir)
     tracker, batches = records.read("tracker_records"), records.read("batch_records")
     merged = materialize(stored.refresh_tracker(tracker, batches, day, as_of))
-    records.save_updates("tracker_records", merged, "refreshed")
+    records.save_updates("tracker_records", merged.where("refreshed"))
     return merged.selectExpr(
         "run_key",
         "start_time",
@@ -106,11 +109,11 @@ def late_scan_updates(
 
     Reels are often scanned after the last splice, when no sample would pick the total up.
     """
-    records = Records(Source(spark, source_dir), Store(spark, output_dir))
+    records = Records(spark, source_dir, output_dir)
     tracker = records.read("tracker_records")
-    changed = scans.changed_scans(records.source.read("batch_writes"), records.read("batch_records"))
+    changed = scans.changed_scans(records.read("batch_writes"), records.read("batch_records"))
     merged = materialize(scans.apply_late_scans(tracker, changed, plant))
-    records.save_updates("tracker_records", merged.selectExpr(*tracker.columns, "updated"), "updated")
+    records.save_updates("tracker_records", merged.where("updated"))
     return merged.selectExpr("run_key", *scans.SCAN_FIGURES, "last_updated", "updated")
 
 
@@ -121,11 +124,10 @@ def scan_backfill(
 
     It catches the scans that `late_scan_updates` never saw, and returns only the rows it fixed.
     """
-    records = Records(Source(spark, source_dir), Store(spark, output_dir))
+    records = Records(spark, source_dir, output_dir)
     tracker = records.read("tracker_records")
     fixes = materialize(scans.scan_corrections(tracker, records.read("batch_records"), plant))
-    fixed = merge(tracker, fixes, ["run_key"], {"scanned_briks": "change.scanned_briks"})
-    records.save_updates("tracker_records", fixed, "merged")
+    records.save_updates("tracker_records", fixes)
     return fixes
 
 
@@ -141,8 +143,8 @@ def live_counter_sync(
 
     A batch otherwise has no counters until it ends.
     """
-    records = Records(Source(spark, source_dir), Store(spark, output_dir))
-    batches = records.read("batch_records")
-    merged = stored.sync_live_counters(batches, records.source.read("machine_state"), as_of, plant)
-    records.save_updates("batch_records", merged, "synced")
+    records = Records(spark, source_dir, output_dir)
+    batches = records.read("batch_records").select("batch_id", "machine", "end_time", "in_feed_mc", "out_feed_mc")
+    merged = stored.sync_live_counters(batches, records.read("machine_state"), as_of, plant)
+    records.save_updates("batch_records", merged.where("synced"))
     return merged.selectExpr("batch_id", f"{clean_name()} AS machine", "in_feed_mc", "out_feed_mc", "synced")

@@ -4,18 +4,21 @@ A batch's infeed should equal the tracker's raw reading plus the batch's reset s
 from outside the batch's run inflates it by a whole other run.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from linelytics.events.updates import with_clean_names
 from linelytics.functions.machines import clean_name, run_key
-from linelytics.functions.sql import exprs, literal, sums, zero_filled
+from linelytics.functions.sql import exprs, literal, one_of, sums, zero_filled
 from linelytics.operators.ranges import highest_covering
 from linelytics.quality.batches import dated_within
+from linelytics.session import materialize
 
 LEGITIMATE = "looks legitimate"
 IS_POWERCUT = "ended_by = 'POWERCUT'"
+JUDGED = ("segment_id", "machine", "batch_id", "segment_no", "ended_by", "in_feed_seg", "out_feed_seg", "reset_time")
 
 
 def judge_segments(segments: DataFrame, batches: DataFrame, as_of: datetime, days: int) -> DataFrame:
@@ -27,17 +30,14 @@ def judge_segments(segments: DataFrame, batches: DataFrame, as_of: datetime, day
     return (
         with_clean_names(segments.where(f"log_time >= {literal(as_of - timedelta(days))} OR {IS_POWERCUT}"))
         .join(batches.selectExpr("batch_id", "start_time", "end_time"), "batch_id")
-        .selectExpr(
-            "segment_id",
-            "machine",
-            "batch_id",
-            "segment_no",
-            "ended_by",
-            "in_feed_seg",
-            "out_feed_seg",
-            "reset_time",
-            f"{verdict} AS verdict",
-        )
+        .selectExpr(*JUDGED, f"{verdict} AS verdict")
+    )
+
+
+def picked_segments(segments: DataFrame, segment_ids: Sequence[int]) -> DataFrame:
+    """Like `judge_segments`, for segments that somebody has found to be wrong."""
+    return with_clean_names(segments.where(one_of("segment_id", segment_ids))).selectExpr(
+        *JUDGED, "'HAND-PICKED' AS verdict"
     )
 
 
@@ -76,16 +76,14 @@ def counter_inflation(
     batches: DataFrame, tracker: DataFrame, segments: DataFrame, as_of: datetime, days: int, tolerance: int
 ) -> DataFrame:
     """Recent batches whose infeed is far from the tracker's, and all that carry a power-cut segment."""
-    booked = segments.where("batch_id IS NOT NULL")
-    summaries = booked.groupBy("batch_id").agg(
+    summaries = segments.groupBy("batch_id").agg(
         *exprs(
             "sum(in_feed_seg) AS segment_infeed",
             f"sum(in_feed_seg) FILTER (WHERE {IS_POWERCUT}) AS powercut_infeed",
             f"count_if({IS_POWERCUT}) > 0 AS has_powercut",
-            "listagg(ended_by, ',') WITHIN GROUP (ORDER BY segment_no, segment_id) AS segment_kinds",
         )
     )
-    return (
+    reported = materialize(
         _beside_tracker(batches, tracker)
         .selectExpr(
             "*",
@@ -94,27 +92,28 @@ def counter_inflation(
         )
         .join(summaries, "batch_id", "left")
         .where("large_gap OR has_powercut")
-        .selectExpr(
-            "batch_id",
-            "machine",
-            "product_date",
-            "batch_infeed",
-            "tracker_infeed",
-            "inflation",
-            "large_gap",
-            *zero_filled("segment_infeed", "powercut_infeed"),
-            "segment_kinds",
-        )
+    )
+    # A list gathers its batch's segments in one task, so it is made for reported batches only.
+    in_order = "listagg(ended_by, ',') WITHIN GROUP (ORDER BY segment_no, segment_id) AS segment_kinds"
+    kinds = segments.join(reported, "batch_id", "left_semi").groupBy("batch_id").agg(*exprs(in_order))
+    return reported.join(kinds, "batch_id", "left").selectExpr(
+        "batch_id",
+        "machine",
+        "product_date",
+        "batch_infeed",
+        "tracker_infeed",
+        "inflation",
+        "large_gap",
+        *zero_filled("segment_infeed", "powercut_infeed"),
+        "segment_kinds",
     )
 
 
-def reconcile_counters(
-    batches: DataFrame, tracker: DataFrame, segments: DataFrame, as_of: datetime, days: int
-) -> DataFrame:
-    """Each recent batch's infeed beside what the tracker and its segments add up to."""
+def reconcile_counters(batches: DataFrame, tracker: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each batch's infeed beside what the tracker and its segments add up to."""
     lost = segments.groupBy("batch_id").agg(*exprs(*sums("in_feed_seg")))
     return (
-        _beside_tracker(batches.where(dated_within(days, as_of)), tracker)
+        _beside_tracker(batches, tracker)
         .join(lost, "batch_id", "left")
         .selectExpr(
             "batch_id",
@@ -136,7 +135,7 @@ def mark_removed(segments: DataFrame, misbooked: DataFrame) -> DataFrame:
 def repaired_counters(
     batches: DataFrame, tracker: DataFrame, marked: DataFrame, cleaned_only: bool = False
 ) -> DataFrame:
-    """Old and new counters of the batches that lose a segment: the tracker's plus what remains.
+    """Old and new counters of the batches that have a tracker row: the tracker's plus the segments that remain.
 
     `cleaned_only` spares uncleaned batches, whose counters the controller may still stamp again.
     """
@@ -150,11 +149,11 @@ def repaired_counters(
     return (
         _beside_tracker(batches, tracker)
         .where("end_time_cip IS NOT NULL" if cleaned_only else "true")
-        .join(remaining.where("removed_segments > 0"), "batch_id")
+        .join(remaining, "batch_id", "left")
         .selectExpr(
             "batch_id",
             "run_key",
-            "removed_segments",
+            *zero_filled("removed_segments"),
             "batch_infeed AS old_in_feed",
             "tracker_infeed + coalesce(in_feed_seg, 0) AS new_in_feed",
             "batch_outfeed AS old_out_feed",

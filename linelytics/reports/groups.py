@@ -14,6 +14,12 @@ from linelytics.reports.runs import date_labels, loss_ratios
 
 # A label with digit-dot-digit marks a day's further loop, which shares the first loop's run key.
 IS_FIRST_LOOP = "product_id NOT RLIKE '[0-9][.][0-9]'"
+# The briks that the management summary charges to each cause, and the seconds that they come from.
+LOST_BRIKS = {
+    "downtime_lost_briks": "total_downtime_seconds",
+    "big_downtime_lost_briks": "big_downtime_seconds",
+    "de_downtime_lost_briks": "de_downtime_seconds",
+}
 
 
 def group_daily_kpis(runs: DataFrame, as_of: datetime, plant: Plant) -> DataFrame:
@@ -91,6 +97,7 @@ def group_run_summary(
                 "coalesce(sum(duration_seconds), 0) AS big_downtime_seconds",
                 *sums("de_downtime_count", "de_downtime_seconds"),
                 f"sum({own_seconds}) AS tba_actual_downtime_seconds",
+                "max(last_updated) AS last_updated",
             )
         )
         .where("machine_group IS NOT NULL")
@@ -103,6 +110,7 @@ def group_run_summary(
     latest_day = "max(product_date) OVER (PARTITION BY machine_group)"
     return days.selectExpr(
         "*",
+        *(f"{lost_briks(seconds, plant)} AS {name}" for name, seconds in LOST_BRIKS.items()),
         f"{ratio('waste_tba', 'out_feed_mc')} AS waste_tba_pct",
         f"{efficiency('out_feed_mc', 'run_duration_minutes', plant)} AS efficiency_outfeed",
         f"{efficiency('scanned_briks', 'run_duration_minutes', plant)} AS efficiency_scanned",

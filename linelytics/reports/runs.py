@@ -13,7 +13,8 @@ from linelytics.functions.sql import exprs, literal
 from linelytics.operators.rows import lookup, stack
 
 # A run key's date and group letter.
-GROUP_DAY = "left(run_key, 9) AS group_day"
+GROUP_DAY = "left(run_key, 9)"
+RECEIVED_BRIKS = "try_cast(try_sum(total_briks_amount) AS bigint)"
 
 
 def production_runs(batches: DataFrame, transactions: DataFrame, resends: DataFrame, plant: Plant) -> DataFrame:
@@ -24,18 +25,20 @@ def production_runs(batches: DataFrame, transactions: DataFrame, resends: DataFr
     the day it was sent.
     """
     moves = stack(
-        transactions.selectExpr("run_key", "total_briks_amount"),
+        transactions.selectExpr("run_key", "total_briks_amount", "plan_production_date"),
         resends.selectExpr("resend_run_key AS run_key", "resend_briks_amount"),
+        # A run without stock moves still takes the plan date of its group and day.
+        batches.selectExpr("run_key"),
     )
     amounts = moves.groupBy("run_key").agg(
         *exprs(
-            "try_cast(try_sum(total_briks_amount) AS bigint) AS transaction_briks",
+            f"{RECEIVED_BRIKS} AS transaction_briks",
             "try_cast(try_sum(resend_briks_amount) AS bigint) AS resend_briks",
+            "min(plan_production_date) AS planned",
         )
     )
-    plans = transactions.groupBy(*exprs(GROUP_DAY)).agg(*exprs("min(plan_production_date) AS plan_production_date"))
-    joined = lookup(batches, amounts, ["run_key"], "left")
-    joined = lookup(joined.selectExpr("*", GROUP_DAY), plans, ["group_day"], "left")
+    plan_date = f"min(planned) OVER (PARTITION BY {GROUP_DAY}) AS plan_production_date"
+    joined = lookup(batches, amounts.selectExpr("*", plan_date), ["run_key"], "left")
     allowed_waste = f"out_feed_mc * {literal(plant.filler_waste_target)}"
     return joined.selectExpr(
         "batch_id",

@@ -59,9 +59,44 @@ def yield_variance(runs: DataFrame, plant: Plant) -> DataFrame:
             "sum(fg_briks_amount) FILTER (WHERE measured) AS fg_briks_amount",
         )
     )
+    return _against_expected_yield(weeks, "scanned_briks", plant)
+
+
+def preparation_yield(runs: DataFrame, preparations: DataFrame, plant: Plant) -> DataFrame:
+    """Each group's weekly finished goods per brik of product prepared, against the expected yield.
+
+    Machines share a preparation, so yield is measured per group and day. A day counts when product
+    was entered for it, every entry is positive, and all its started batches have ended and have
+    finished goods. `unmeasured_days` counts the other days on which the group produced.
+    """
+    finished = "every(end_time IS NOT NULL AND fg_briks_amount IS NOT NULL) AS finished"
+    started = runs.where("start_time IS NOT NULL")
+    machine_days = started.groupBy(*exprs(GROUP, "product_date", "run_key")).agg(
+        *exprs("max(fg_briks_amount) AS fg_briks_amount", finished)
+    )
+    made = machine_days.groupBy("machine_group", "product_date").agg(
+        *exprs(*sums("fg_briks_amount"), "every(finished) AS finished")
+    )
+    sent = preparations.groupBy(*exprs("upper(trim(machine_group)) AS machine_group", "product_date")).agg(
+        *exprs(*sums("prepared_briks"), "every((prepared_briks > 0) IS TRUE) AS entered")
+    )
+    days = made.join(sent, ["machine_group", "product_date"], "left")
+    measured = "(finished AND entered) IS TRUE"
+    weeks = days.groupBy(*exprs(WEEK, "machine_group")).agg(
+        *exprs(
+            f"count_if({measured}) AS measured_days",
+            f"count_if(NOT {measured}) AS unmeasured_days",
+            f"sum(prepared_briks) FILTER (WHERE {measured}) AS prepared_briks",
+            f"sum(fg_briks_amount) FILTER (WHERE {measured}) AS fg_briks_amount",
+        )
+    )
+    return _against_expected_yield(weeks, "prepared_briks", plant)
+
+
+def _against_expected_yield(weeks: DataFrame, issued: str, plant: Plant) -> DataFrame:
     return weeks.selectExpr(
         "*",
-        f"{ratio('fg_briks_amount', 'scanned_briks')} AS actual_yield",
+        f"{ratio('fg_briks_amount', issued)} AS actual_yield",
         f"{literal(plant.yield_target)} AS expected_yield",
         "actual_yield - expected_yield AS yield_variance",
         "yield_variance >= 0 AS yield_met",

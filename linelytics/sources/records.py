@@ -1,44 +1,93 @@
-"""The plant's stored tables that jobs correct. The source is never changed; the store keeps a copy."""
+"""The plant's stored tables with the corrections that jobs have made to them. The source is never changed."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
+from linelytics.operators.rows import differences, having_keys, merge
+from linelytics.session import materialize
 from linelytics.sources.source import Source
-from linelytics.sources.store import Store, Table, monthly
+from linelytics.sources.store import Store, monthly
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's key, the period by which its corrected copy is split, and the columns that jobs correct."""
 
-# Each table's key, and the period by which its copy is split.
+    key: str
+    period: str
+    correctable: tuple[str, ...] = ()
+
+
+_COUNTERS = ("in_feed_mc", "out_feed_mc")
+_TRACKED = ("start_time", "end_time", "end_time_cip", *_COUNTERS, "scanned_briks", "last_updated")
 LAYOUTS = {
-    "batch_records": ("batch_id", monthly("product_date")),
-    "tracker_records": ("run_key", monthly("product_date")),
-    "segment_records": ("segment_id", monthly("log_time")),
+    "batch_records": Layout("batch_id", monthly("product_date"), _COUNTERS),
+    "tracker_records": Layout("run_key", monthly("product_date"), _TRACKED),
+    "segment_records": Layout("segment_id", monthly("log_time")),
 }
+REMOVALS = "segment_removals"
+# A removal holds for as long as the source still has the segment with these values.
+REMOVED_VALUES = ("segment_id", "batch_id", "in_feed_seg", "out_feed_seg", "reset_time")
+_ROW_DIGEST = "sha1(to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')))"
 
 
-class Records:
-    """Reads a table from the store once it is there, and from the source until then.
+class Records(Source):
+    """A source as it is now, with the corrections kept in `output_dir` laid over it.
 
-    The first save writes the whole copy. Later ones rewrite only the months with a changed row.
+    Only corrections are carried from run to run, each with the source value that it replaced. So
+    new source rows are always seen, and a value that the source changes later wins over its
+    correction. For other readers, each save also brings a whole corrected copy up to date.
     """
 
-    def __init__(self, source: Source, store: Store):
-        self.source, self.store = source, store
-
-    def read(self, name: str) -> DataFrame:
-        table = self._table(name)
-        return table.read() if table.exists() else self.source.read(name)
-
-    def save_updates(self, name: str, rows: DataFrame, flag: str) -> None:
-        """Save all of a table's `rows`, where the column `flag` marks the updated ones."""
-        table, (key, _) = self._table(name), LAYOUTS[name]
-        table.upsert((rows.where(flag) if table.exists() else rows).drop(flag), [key])
-
-    def save_removals(self, name: str, rows: DataFrame, flag: str) -> None:
-        """Save all of a table's `rows` but those marked by the column `flag`."""
-        table, (key, _) = self._table(name), LAYOUTS[name]
-        if table.exists():
-            removed = rows.where(flag).drop(flag)
-            table.replace(removed, removed.limit(0), [key])
-        else:
-            table.overwrite(rows.where(f"NOT {flag}").drop(flag))
-
-    def _table(self, name: str) -> Table:
-        return self.store.table(name, LAYOUTS[name][1])
+    def __init__(self, spark: SparkSession, source_dir: str, output_dir: str | None):
+        super().__init__(spark, source_dir)
+        self.store = Store(spark, output_dir)
+
+    def uncorrected(self, table: str) -> DataFrame:
+        return super().read(table)
+
+    def read(self, table: str) -> DataFrame:
+        rows, corrections = self.uncorrected(table), self.store.table(f"{table}_corrections")
+        if table == "segment_records" and self.store.table(REMOVALS).exists():
+            return having_keys(rows, self.store.read(REMOVALS).select(*REMOVED_VALUES), "left_anti")
+        if not corrections.exists():
+            return rows
+        layout = LAYOUTS[table]
+        update = {name: f"IF({name} <=> change.source_{name}, change.{name}, {name})" for name in layout.correctable}
+        return merge(rows, corrections.read(), [layout.key], update).drop("merged")
+
+    def save_updates(self, table: str, updated: DataFrame) -> None:
+        """Take over the values of the `updated` rows, which have the table's key and some correctable columns."""
+        layout = LAYOUTS[table]
+        current = self.read(table).select(layout.key, *layout.correctable)
+        update = {name: f"change.{name}" for name in layout.correctable if name in updated.columns}
+        originals = self.uncorrected(table).selectExpr(layout.key, *(f"{c} AS source_{c}" for c in layout.correctable))
+        differs = " OR ".join(f"{name} IS DISTINCT FROM source_{name}" for name in layout.correctable)
+        corrections = merge(current, updated, [layout.key], update).drop("merged").join(originals, layout.key)
+        with self.store.transaction():
+            self.store.write(f"{table}_corrections", corrections.where(differs))
+            self._update_copy(table)
+
+    def save_removals(self, removals: DataFrame) -> None:
+        """Add these segments, with whatever else is logged about them, to the removed ones."""
+        with self.store.transaction():
+            self.store.table(REMOVALS).upsert(removals, ["segment_id"])
+            self._update_copy("segment_records")
+
+    def _update_copy(self, table: str) -> None:
+        """Rewrite what differs. Rows are compared by a digest first, because a batch has some 200 columns."""
+        key, rows = LAYOUTS[table].key, self.read(table)
+        copy = self.store.table(table, LAYOUTS[table].period)
+        if not copy.exists():
+            copy.overwrite(rows)
+            return
+        versions = (copy.read(), rows)
+        digests = (version.selectExpr(key, f"{_ROW_DIGEST} AS digest") for version in versions)
+        changed = materialize(differences(*digests).select(key))
+        copy.replace(*(version.join(changed, key, "left_semi") for version in versions), [key])
+
+
+def open_source(spark: SparkSession, source_dir: str, corrected_by: str | None) -> Source:
+    """The source tables, with the corrections of the output folder `corrected_by` if one is named."""
+    return Records(spark, source_dir, corrected_by) if corrected_by else Source(spark, source_dir)

@@ -60,6 +60,8 @@ SCHEMAS = {
     "sensor_readings": """
         reading_id bigint, machine string, ts timestamp,
         running_hour double, heat_c double, vibration double, breakdown int""",
+    # The product that preparation sent to a machine group, as the briks that it would fill.
+    "prep_batches": "prep_id bigint, machine_group string, product_date date, sent_at timestamp, prepared_briks bigint",
 }
 
 

@@ -177,13 +177,15 @@ def test_a_table_is_not_merged_under_another_dating(store, runs):
 
 def test_corrections_build_on_each_other_and_leave_the_source_alone(spark, tmp_path):
     segments = [{"segment_id": number, "in_feed_seg": 0, "log_time": at(number * 3e6)} for number in range(4)]
-    source = Source(spark, add_files(tmp_path, segment_records=segments))
-    records, name = Records(source, Store(spark, str(tmp_path / "out"))), "segment_records"
+    batches = [{"batch_id": number, "in_feed_mc": 0} for number in range(3)]
+    source = add_files(tmp_path, segment_records=segments, batch_records=batches)
+    records = Records(spark, source, str(tmp_path / "out"))
 
     for number in (0, 1):
-        records.save_removals(name, records.read(name).selectExpr("*", f"segment_id = {number} AS gone"), "gone")
-    changed = ("IF(segment_id = 2, 7, in_feed_seg) AS in_feed_seg", "segment_id = 2 AS fixed")
-    records.save_updates(name, records.read(name).selectExpr("* EXCEPT (in_feed_seg)", *changed), "fixed")
+        records.save_removals(records.read("segment_records").where(f"segment_id = {number}"))
+        records.save_updates("batch_records", frame(spark, "batch_id bigint, in_feed_mc bigint", (number, 7)))
 
-    assert values_of(records.read(name), "segment_id", "in_feed_seg") == [(2, 7), (3, 0)]
-    assert source.read(name).count() == 4
+    for reader in (records, records.store):
+        assert values_of(reader.read("segment_records"), "segment_id") == [(2,), (3,)]
+        assert values_of(reader.read("batch_records"), "batch_id", "in_feed_mc") == [(0, 7), (1, 7), (2, 0)]
+    assert Source(spark, source).read("segment_records").count() == 4
