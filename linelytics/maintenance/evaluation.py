@@ -11,9 +11,10 @@ from linelytics.maintenance.risk import FEATURES
 SCORES = ("precision_score", "recall_score", "f1_score")
 
 
-def feature_importance(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
-    """Each feature's share of the forest's impurity decrease, ranked from the largest."""
-    ranked = sorted(zip(FEATURES, model.featureImportances.toArray().tolist()), key=lambda pair: (-pair[1], pair[0]))
+def feature_importance(spark: SparkSession, model: RandomForestClassificationModel | None) -> DataFrame:
+    """Each feature's share of the forest's impurity decrease, ranked from the largest. Without a model, all are 0."""
+    importances = model.featureImportances.toArray().tolist() if model else [0.0] * len(FEATURES)
+    ranked = sorted(zip(FEATURES, importances), key=lambda pair: (-pair[1], pair[0]))
     names, shares = zip(*ranked)
     ranks = pa.array(range(1, len(ranked) + 1), pa.int32())
     return spark.createDataFrame(pa.table({"feature_name": names, "importance": shares, "importance_rank": ranks}))

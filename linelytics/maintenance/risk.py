@@ -2,7 +2,6 @@
 
 import math
 import uuid
-import warnings
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -39,6 +38,10 @@ class RiskSettings:
 RISK = RiskSettings()
 
 
+class NoModel(ValueError):
+    """There are readings to score, but none to learn from."""
+
+
 def split_readings(readings: DataFrame, settings: RiskSettings = RISK) -> DataFrame:
     """The readings fit to learn from, each with a `split_name` that depends only on its id and the seed."""
     draw = f"xxhash64(reading_id, {literal(settings.seed)}) / pow(2, 64) + 0.5"
@@ -46,8 +49,8 @@ def split_readings(readings: DataFrame, settings: RiskSettings = RISK) -> DataFr
     return usable.selectExpr("*", f"IF({draw} < {literal(settings.test_share)}, 'TEST', 'TRAIN') AS split_name")
 
 
-def train_model(readings: DataFrame, settings: RiskSettings = RISK) -> RandomForestClassificationModel:
-    """Fit the forest on the TRAIN split.
+def train_model(readings: DataFrame, settings: RiskSettings = RISK) -> RandomForestClassificationModel | None:
+    """Fit the forest on the TRAIN split. If that is empty, there is no model.
 
     Bagging draws per partition and row position, so the rows are first laid out by id. The same
     readings then give the same model however their files are arranged.
@@ -55,10 +58,7 @@ def train_model(readings: DataFrame, settings: RiskSettings = RISK) -> RandomFor
     training = split_readings(readings, settings).where("split_name = 'TRAIN'")
     count = training.count()
     if not count:
-        warnings.warn("There are no labelled readings to train on, so every risk will be 0", stacklevel=2)
-        # Spark cannot fit on nothing. One uneventful reading gives trees without a split.
-        blanks = (f"0D AS {column}" for column in (*FEATURES, "breakdown"))
-        training = readings.sparkSession.range(1).selectExpr("id AS reading_id", *blanks)
+        return None
     tasks = max(MIN_TRAINING_TASKS, math.ceil(count / READINGS_PER_TASK))
     laid_out = _with_features(training.repartition(tasks, "reading_id").sortWithinPartitions("reading_id"))
     # Declaring both classes keeps the model two-class even if nothing has broken down yet.
@@ -75,8 +75,18 @@ def _with_features(readings: DataFrame) -> DataFrame:
     return marked.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
-def score(model: RandomForestClassificationModel, readings: DataFrame, settings: RiskSettings = RISK) -> DataFrame:
-    """Add `scorable` and, where it holds, the breakdown `risk`, its `risk_pct` and the `risk_status`."""
+def score(
+    model: RandomForestClassificationModel | None, readings: DataFrame, settings: RiskSettings = RISK
+) -> DataFrame:
+    """Add `scorable` and, where it holds, the breakdown `risk`, its `risk_pct` and the `risk_status`.
+
+    Without a model, any scorable reading raises `NoModel`.
+    """
+    if model is None:
+        if not readings.where(SCORABLE).isEmpty():
+            raise NoModel("Risks cannot be scored: no usable reading of the training split has a breakdown label")
+        blanks = ("double(NULL) AS risk", "double(NULL) AS risk_pct", "string(NULL) AS risk_status")
+        return readings.selectExpr("*", "false AS scorable", *blanks)
     predicted = model.transform(_with_features(readings))
     alert = literal(settings.alert_pct)
     return predicted.withColumn("shares", vector_to_array(F.col("probability"))).selectExpr(
@@ -99,8 +109,10 @@ def shift_readings(readings: DataFrame, plant: Plant) -> DataFrame:
     )
 
 
-def save_model(model: RandomForestClassificationModel, store: Store) -> None:
-    """Write the model beside any earlier one, and make it the store's current model."""
+def save_model(model: RandomForestClassificationModel | None, store: Store) -> None:
+    """Write the model, if there is one, beside any earlier one, and make it the store's current model."""
+    if model is None:
+        return
     folder = f"{MODEL_NOTE}/{uuid.uuid4().hex}"
     with store.transaction() as contents:
         model.save(f"{store.folder.path}/{folder}")

@@ -59,7 +59,8 @@ def maintenance_alerts(
 ) -> DataFrame:
     """Score each machine once per shift and upsert `maintenance_alerts`.
 
-    Uses the model saved in `output_dir`, and trains and saves one first if there is none.
+    Uses the model saved in `output_dir`, and trains and saves one first if there is none. Readings
+    to score without any to learn from are an error, and nothing is saved.
     """
     readings, store = Source(spark, source_dir).read("sensor_readings"), Store(spark, output_dir)
     model = risk.load_model(store)

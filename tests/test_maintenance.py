@@ -139,5 +139,18 @@ def test_a_fleet_that_never_broke_down_has_no_risk(spark, tmp_path):
     assert set(values_of(risk.score(model, readings), "risk_pct", "risk_status")) == {(0.0, "OK"), (None, None)}
     importance = evaluation.feature_importance(spark, model)
     assert values_of(importance, "importance_rank", "feature_name", "importance")[0] == (1, "heat_c", 0.0)
-    with pytest.warns(UserWarning, match="no labelled readings"):
-        assert risk.train_model(readings.where("reading_id = 40")).featureImportances.numNonzeros() == 0
+    assert risk.train_model(readings.where("reading_id = 40")) is None
+
+
+def test_a_run_without_labels_leaves_no_model_behind(spark, plant_dir, results, tmp_path):
+    output, source = str(tmp_path / "out"), add_files(tmp_path, sensor_readings=[])
+    assert maintenance.maintenance_alerts(spark, source, output).isEmpty()
+    assert maintenance.breakdown_risk_scores(spark, source, output).isEmpty()
+    assert values_of(maintenance.risk_feature_importance(spark, source), "importance") == [(0.0,)] * 3
+    assert values_of(maintenance.risk_model_evaluation(spark, source), "support") == [(0,)] * 4
+
+    unlabelled = {"reading_id": 1, "machine": "M1", "ts": START} | dict.fromkeys(risk.FEATURES, 1.0)
+    with pytest.raises(risk.NoModel):
+        maintenance.maintenance_alerts(spark, add_files(tmp_path, sensor_readings=[unlabelled]), output)
+
+    assert_same_rows(maintenance.maintenance_alerts(spark, plant_dir, output), results["maintenance_alerts"])
