@@ -26,11 +26,6 @@ def warehouse_ingest(
     return ingest.landed(extracts).drop(*LINEAGE)
 
 
-def _catch_up(ingest: Ingest, steps: tuple[datetime, ...]) -> None:
-    for visible_at in (*steps, None):
-        ingest.run_cycle(INCREMENTAL, visible_at)
-
-
 def warehouse_incremental_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, steps: tuple[datetime, ...] = CATCH_UP_STEPS
 ) -> DataFrame:
@@ -40,12 +35,17 @@ def warehouse_incremental_load(
     `warehouse_reset_reload` recovers them.
     """
     ingest = Ingest(Source(spark, source_dir), Store(spark, output_dir))
-    _catch_up(ingest, steps)
+    ingest.catch_up(INCREMENTAL, steps)
     return ingest.landed(INCREMENTAL)
 
 
 def warehouse_reset_reload(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, job: str = TRANSACTIONS.name
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    job: str = TRANSACTIONS.name,
+    steps: tuple[datetime, ...] = CATCH_UP_STEPS,
 ) -> DataFrame:
     """Drop one job's raw table and watermark, reload it, and count the rows before and after.
 
@@ -53,7 +53,7 @@ def warehouse_reset_reload(
     """
     ingest = Ingest(Source(spark, source_dir), Store(spark, output_dir))
     if not ingest.progress():
-        _catch_up(ingest, CATCH_UP_STEPS)
+        ingest.catch_up(INCREMENTAL, steps)
     loaded = [extract for extract in EXTRACTS.values() if ingest.store.table(extract.table).exists()]
     before = ingest.landed(loaded)
     extracts = list(dict.fromkeys([*loaded, EXTRACTS[job]]))

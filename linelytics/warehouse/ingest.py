@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
@@ -19,18 +19,23 @@ from linelytics.warehouse.extracts import Extract, as_text
 log = logging.getLogger(__name__)
 
 WATERMARKS = "ingest_watermarks"
-WATERMARK_SCHEMA = pa.schema({"job_name": pa.string(), "run_no": pa.int32(), "watermark": pa.timestamp("us", "UTC")})
+_TIME = pa.timestamp("us", "UTC")
+WATERMARK_SCHEMA = pa.schema({"job_name": pa.string(), "run_no": pa.int32(), "watermark": _TIME, "step_reached": _TIME})
 # Added to every landed row: the run that landed it, and the watermark which that run left.
 LINEAGE = ("run_no", "watermark_after")
 
 
 @dataclass(frozen=True)
 class Progress:
-    """How far one job has come."""
+    """How far one job has come. `step_reached` is the last posting time to which a run of it was limited."""
 
     job_name: str
     run_no: int = 0
     watermark: datetime | None = None
+    step_reached: datetime | None = None
+
+    def has_reached(self, step: datetime) -> bool:
+        return self.step_reached is not None and self.step_reached >= step.replace(tzinfo=UTC)
 
 
 class Ingest:
@@ -57,6 +62,14 @@ class Ingest:
         if failures:
             raise ExceptionGroup("Some ingest jobs failed", failures)
 
+    def catch_up(self, extracts: Sequence[Extract], steps: Sequence[datetime]) -> None:
+        """Run a cycle up to each posting time in `steps`, and one for the rest. No job repeats a finished step."""
+        for step in steps:
+            done = {name for name, progress in self.progress().items() if progress.has_reached(step)}
+            if due := [extract for extract in extracts if extract.name not in done]:
+                self.run_cycle(due, step)
+        self.run_cycle(extracts)
+
     def reset(self, *extracts: Extract) -> None:
         """Forget these jobs' raw tables and watermarks, so that their next run reloads them."""
         progress = self.progress()
@@ -104,7 +117,7 @@ class Ingest:
             # A live source may have gained rows since the maximum was taken. They wait for the next run.
             rows = rows.where(f"{extract.watermark} <= {literal(watermark)} OR {extract.watermark} IS NULL")
 
-        after = Progress(extract.name, before.run_no + 1, watermark)
+        after = Progress(extract.name, before.run_no + 1, watermark, visible_at or before.step_reached)
         stamp = literal(watermark) if watermark else "timestamp(NULL)"
         landed = as_text(rows).selectExpr("*", f"{after.run_no} AS run_no", f"{stamp} AS watermark_after")
         table = self.store.table(extract.table)

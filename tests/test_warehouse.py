@@ -69,6 +69,40 @@ def test_rows_and_watermark_take_effect_together(ingest, monkeypatch):
     assert landed(ingest, TRANSACTIONS) == (["a", "b", "c"], at(3))
 
 
+@pytest.mark.parametrize("finished_runs", [1, 2, 3])
+def test_a_stopped_catch_up_resumes_with_its_next_run(spark, plant_dir, tmp_path, finished_runs):
+    stopped = Ingest(Source(spark, plant_dir), Store(spark, str(tmp_path)))
+    for visible_at in (*warehouse.CATCH_UP_STEPS, None)[:finished_runs]:
+        stopped.run_cycle(warehouse.INCREMENTAL, visible_at)
+
+    resumed = warehouse.warehouse_incremental_load(spark, plant_dir, str(tmp_path))
+
+    assert_same_rows(resumed, sql_rows(plant_dir, "warehouse_incremental_load"))
+
+
+def test_preparation_yield_counts_only_days_that_are_entered_and_finished(spark, tmp_path):
+    days = [datetime(2026, 5, day) for day in (11, 12, 13, 14)]
+    batches = [
+        {"batch_id": number, "machine": "M3", "product_date": day.date(), "start_time": day, "end_time": day}
+        for number, day in enumerate([days[0], *days])
+    ]
+    batches[-1]["end_time"] = None
+    sent = [(" m", days[0], 600), ("M", days[0], 400), ("M", days[1], 0), ("M", days[3], 500), ("Z", days[0], 9)]
+    source = add_files(
+        tmp_path,
+        batch_records=batches,
+        prep_batches=[
+            {"machine_group": group, "product_date": day.date(), "prepared_briks": n} for group, day, n in sent
+        ],
+        wms_transactions=[move(0, "99") | {"production_date": day} for day in days],
+        wms_resends=[],
+        wms_products=[{"product_id": "P", "numbit": "10"}],
+    )
+
+    columns = ("machine_group", "measured_days", "unmeasured_days", "prepared_briks", "actual_yield", "yield_met")
+    assert values_of(marts.preparation_yield(spark, source), *columns) == [("M", 1, 3, 1000, 0.99, True)]
+
+
 def test_a_job_without_its_source_does_not_stop_the_others(ingest):
     with pytest.raises(ExceptionGroup) as failure:
         ingest.run_cycle([PRODUCTS, RESENDS])
