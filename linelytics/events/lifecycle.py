@@ -24,8 +24,8 @@ def stamp_batches(updates: DataFrame, headers: DataFrame, order: Sequencer, plan
     A batch starts at the first motor start from its creation on, and first ends at the next run
     end. On a CIP machine each later run end moves `end_time` until a final cleaning reaches the
     batch; cleanings take the highest ended batch first, and have a cooldown. The `raw_` counters
-    are those of the update that last stamped the end. The two `awaiting_after_` columns name the
-    highest ended, uncleaned batch just after this batch's first end and its cleaning.
+    are those of the update that last stamped the end. On CIP machines, the two `awaiting_after_`
+    columns name the highest ended, uncleaned batch just after this batch's first end and its cleaning.
     """
     counters = [counter for counter in COUNTERS if counter in updates.columns]
     run_end = only_if(RUN_END, f"struct({', '.join([*EVENT_ORDER, *counters])})")
@@ -37,47 +37,44 @@ def stamp_batches(updates: DataFrame, headers: DataFrame, order: Sequencer, plan
     rows = order.scan(rows, last_end=last("run_end"))
     rows = order.backwards().scan(rows, next_end=last("run_end"), final_end=highest("run_end"))
     rows = order.backwards().scan(rows, start=last(only_if(MOTOR_START, "struct(ts, seq, next_end)")))
-    return _one_row_per_batch(_match_cleanings(rows, order, plant), counters, plant)
+    rows, order = order.settle(rows.where("header IS NOT NULL OR step = 14").drop("run_end", "next_end"))
+    served = serve_highest(_cleaning_queue(rows, order, plant), ["machine"], plant.cip_cooldown_seconds)
+    final_end = f"{only_if('start.next_end IS NOT NULL', 'final_end')} AS final_end"
+    lives = rows.where("header IS NOT NULL").selectExpr("header", "start", final_end)
+    return _one_row_per_batch(lives, served, counters, plant)
 
 
-def _match_cleanings(rows: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
-    """The header rows, each queued at its first end, and the cleaning rows that served one.
+def _cleaning_queue(rows: DataFrame, order: Sequencer, plant: Plant) -> DataFrame:
+    """The only rows that take part in matching cleanings: CIP machines' first ends, and their cleaning signals.
 
-    `ending` is the run end that a CIP machine's batch keeps: the last before its cleaning, or else
-    the machine's very last.
+    A signal carries `last_end`, the run end that the batch which it cleans will keep.
     """
-    queue = (
-        rows.where("header IS NOT NULL OR step = 14")
-        .selectExpr("*", "header IS NULL AS serves", "IF(NOT serves, start.next_end, NULL) AS first_end")
-        .selectExpr(
-            "machine",
-            "coalesce(first_end.ts, ts) AS ts",
-            "coalesce(first_end.seq, seq) AS seq",
-            "IF(first_end IS NOT NULL, header.batch_id, NULL) AS queued_id",
-            "serves",
-            "header",
-            "start",
-            "CASE WHEN serves THEN last_end WHEN first_end IS NOT NULL THEN final_end END AS ending",
-        )
+    queue = rows.where(f"header IS NULL OR (start.next_end IS NOT NULL AND {in_groups(plant.cip_groups)})").selectExpr(
+        "machine",
+        "IF(header IS NULL, ts, start.next_end.ts) AS ts",
+        "IF(header IS NULL, seq, start.next_end.seq) AS seq",
+        "header.batch_id AS queued_id",
+        "header IS NULL AS serves",
+        "IF(header IS NULL, last_end, NULL) AS last_end",
     )
     # The cooldown counts whole seconds, so a signal repeated within a second cannot fare better.
-    # This bounds a machine's queue by its headers and its time in cleaning, not by its write rate.
+    # This bounds a machine's queue by its batches and its time in cleaning, not by its write rate.
     queue = order.scan(queue, repeated_second=previous(only_if("serves", "unix_seconds(ts)")))
-    thinned = queue.where("NOT (serves AND unix_seconds(ts) <=> repeated_second)").drop("repeated_second")
-    return serve_highest(thinned, ["machine"], plant.cip_cooldown_seconds).where("NOT serves OR served_id IS NOT NULL")
+    return queue.where("NOT (serves AND unix_seconds(ts) <=> repeated_second)").drop("repeated_second")
 
 
-def _one_row_per_batch(served: DataFrame, counters: list[str], plant: Plant) -> DataFrame:
-    """Put each header's row and the cleaning that served it side by side."""
-    paired = served.groupBy(*exprs("coalesce(header.batch_id, served_id)")).agg(
+def _one_row_per_batch(lives: DataFrame, served: DataFrame, counters: list[str], plant: Plant) -> DataFrame:
+    """Put each header's row, its place in the queue and the cleaning that served it side by side."""
+    paired = stack(lives, served).groupBy(*exprs("coalesce(header.batch_id, queued_id, served_id)")).agg(
         *exprs(
-            "max(struct(header, start, ending, waiting_id)) FILTER (WHERE NOT serves) AS batch",
-            "max(struct(ts, seq, ending, waiting_id)) FILTER (WHERE serves) AS cleaning",
+            "max(struct(header, start, final_end)) FILTER (WHERE header IS NOT NULL) AS batch",
+            "max(waiting_id) FILTER (WHERE NOT serves) AS awaiting_after_end",
+            "max(struct(ts, seq, last_end, waiting_id)) FILTER (WHERE serves) AS cleaning",
         )
     )
-    ending = f"IF({in_groups(plant.cip_groups)}, coalesce(cleaning.ending, batch.ending), batch.start.next_end)"
+    ending = f"IF({in_groups(plant.cip_groups)}, coalesce(cleaning.last_end, batch.final_end), batch.start.next_end)"
     return (
-        paired.selectExpr("batch.header.*", "batch", "cleaning")
+        paired.selectExpr("batch.header.*", "batch", "cleaning", "awaiting_after_end")
         .selectExpr("*", f"{ending} AS ending")
         .selectExpr(
             "* EXCEPT (batch, cleaning, ending)",
@@ -90,7 +87,6 @@ def _one_row_per_batch(served: DataFrame, counters: list[str], plant: Plant) ->
             *(f"ending.{counter} AS raw_{counter}" for counter in counters),
             "cleaning.ts AS end_time_cip",
             "cleaning.seq AS cip_seq",
-            "batch.waiting_id AS awaiting_after_end",
             "cleaning.waiting_id AS awaiting_after_cip",
         )
     )

@@ -41,15 +41,16 @@ def with_owners(updates: DataFrame, batches: DataFrame, order: Sequencer) -> Dat
             """CASE stamp WHEN 'ENDED' THEN struct(batch.awaiting_after_end AS id)
                           WHEN 'CLEANED' THEN struct(batch.awaiting_after_cip AS id) END"""
         ),
+        highest_ended=highest(only_if("stamp = 'ENDED'", "batch.batch_id")),
         last_cleaning=last(only_if("stamp = 'CLEANED'", "struct(batch.batch_id, ts, seq)")),
         last_end_time=last(only_if(RUN_END, "ts")),
         run_ends=total(f"IF({RUN_END}, 1, 0)"),
     )
     return scanned.where("is_update").selectExpr(
-        "* EXCEPT (batch, stamp, is_update, unstarted, running, awaiting)",
+        "* EXCEPT (batch, stamp, is_update, unstarted, running, awaiting, highest_ended)",
         f"{_unless_over('running')} AS running_id",
         f"greatest(running_id, {_unless_over('unstarted')}) AS unended_id",
-        "awaiting.id AS awaiting_cip_id",
+        "IF(last_cleaning IS NULL, highest_ended, awaiting.id) AS awaiting_cip_id",
         "greatest(unended_id, awaiting_cip_id) AS uncleaned_id",
     )
 

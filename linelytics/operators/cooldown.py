@@ -53,7 +53,7 @@ def _incoming_anchors(sliced: DataFrame, order: Sequencer, wait: int) -> DataFra
     times = sliced.where(order.hot).selectExpr(*slice_keys, "ts", "seq")
     route = "entry_micros bigint, exit_micros bigint, exit_seq bigint"
     routes = _along(times, slice_keys, ("ts", "seq"), recurrences.cooldown_routes, wait, route, kept=slice_keys)
-    followed = _along(routes, order.keys, ("entry_micros",), recurrences.follow_routes, wait, "taken boolean")
+    followed = _along(routes, order.keys, (SLICE, "entry_micros"), recurrences.follow_routes, wait, "taken boolean")
     exit_event = "struct(timestamp_micros(exit_micros) AS ts, exit_seq AS seq)"
     exits = followed.groupBy(*slice_keys).agg(*exprs(f"max({exit_event}) FILTER (WHERE taken) AS last_accepted"))
     carried = Sequencer(order.keys, (SLICE,)).scan(exits, incoming=last("last_accepted").before)

@@ -14,7 +14,8 @@ def serve_highest(rows: DataFrame, keys: Sequence[str], cooldown_seconds: int =
 
     A row with a `queued_id` joins the queue. A row where `serves` is true removes the highest
     waiting id, unless the group's last removal is under `cooldown_seconds` clock seconds ago.
-    Adds `served_id`, the id removed, and `waiting_id`, the highest still waiting after the row.
+    Returns the rows that changed the queue, with `served_id`, the id removed, and `waiting_id`, the
+    highest still waiting.
 
     Each answer depends on all earlier ones, so a group is streamed through one task. Callers
     therefore first reduce their events, with ordinary windows, to the few that could serve.

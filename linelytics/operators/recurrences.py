@@ -7,7 +7,7 @@ at a time. The module is pickled by value, so executors need not have the librar
 import heapq
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import batched, groupby, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -110,49 +110,61 @@ def follow_routes(batches: Batches, keys: Sequence[str], wait: int) -> Batches:
 
 
 def serve_queue(batches: Batches, keys: Sequence[str], wait_seconds: int) -> Batches:
-    """Append `served_id` and `waiting_id`, keeping each group's waiting ids in a heap."""
+    """The rows that change their group's heap, with `served_id` and `waiting_id`. All others are jumped over."""
     waiting, free_at = [], -np.inf
     for batch, starts in _with_group_starts(batches, keys):
-        served_ids, waiting_ids = [], []
-        seconds = (_integers(batch, "ts") // 1_000_000).tolist()
-        rows = zip(starts.tolist(), seconds, batch["queued_id"].to_pylist(), batch["serves"].to_pylist())
-        for is_start, second, queued_id, serves in rows:
-            if is_start:
+        seconds, serves = _integers(batch, "ts") // 1_000_000, batch["serves"].to_numpy(zero_copy_only=False)
+        unskippable = np.append(np.flatnonzero(starts | ~serves), len(batch))
+        changes, row = [], 0
+        while row < len(batch):
+            if starts[row]:
                 waiting, free_at = [], -np.inf
-            served = None
-            if queued_id is not None:
-                heapq.heappush(waiting, -queued_id)
-            elif serves and waiting and second >= free_at:
-                served, free_at = -heapq.heappop(waiting), second + wait_seconds
-            served_ids.append(served)
-            waiting_ids.append(-waiting[0] if waiting else None)
-        with_served = batch.append_column("served_id", pa.array(served_ids, pa.int64()))
-        yield with_served.append_column("waiting_id", pa.array(waiting_ids, pa.int64()))
+            if not serves[row]:
+                heapq.heappush(waiting, -batch["queued_id"][row].as_py())
+                changes.append((row, None, -waiting[0]))
+                row += 1
+            elif waiting and seconds[row] >= free_at:
+                served, free_at = -heapq.heappop(waiting), seconds[row] + wait_seconds
+                changes.append((row, served, -waiting[0] if waiting else None))
+                row += 1
+            else:
+                limit = unskippable[np.searchsorted(unskippable, row, side="right")]
+                row = row + np.searchsorted(seconds[row:limit], free_at) if waiting else limit
+        if changes:
+            rows, served_ids, waiting_ids = (pa.array(values, pa.int64()) for values in zip(*changes))
+            yield batch.take(rows).append_column("served_id", served_ids).append_column("waiting_id", waiting_ids)
 
 
 def local_roots(batches: Batches, chunk_size: int) -> Batches:
     """Each node's root within every chunk of edges: the node of lowest rank that it is connected to."""
-    edges = (
-        ((a_rank, a), (b_rank, b))
-        for batch in batches
-        for a_rank, a, b_rank, b in zip(*(batch[name].to_pylist() for name in ("a_rank", "a", "b_rank", "b")))
-    )
-    for chunk in batched(edges, chunk_size):
-        found = _union_find(chunk)
-        ranks, roots = zip(*found.values())
-        yield pa.record_batch({"node": [node for _, node in found], "root": roots, "rank": ranks})
-
-
-def _union_find(edges: Sequence[tuple]) -> dict:
-    parent = {}
-
-    def find(node):
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = parent[node]
-        return node
-
-    for a, b in edges:
-        low, high = sorted((find(a), find(b)))
-        parent[high] = low
-    return {node: find(node) for node in parent}
+    for edges in _chunks(batches, chunk_size):
+        ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+        nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[numbers] = np.concatenate([_integers(edges, "a_rank"), _integers(edges, "b_rank")])
+        by_rank = np.argsort(ranks)
+        roots = by_rank[_lowest_connected(np.argsort(by_rank)[numbers].reshape(2, -1), len(nodes))]
+        yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(roots), "rank": ranks[roots]})
+
+
+def _chunks(batches: Batches, size: int) -> Batches:
+    """The same rows in batches of `size`."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pa.concat_batches([rest, batch])
+        while len(rest) >= size:
+            yield rest[:size]
+            rest = rest[size:]
+    if rest:
+        yield rest
+
+
+def _lowest_connected(edges: np.ndarray, node_count: int) -> np.ndarray:
+    """Each node's lowest reachable node, by hooking roots under lower roots and shortening the paths to them."""
+    parents = np.arange(node_count)
+    while (edges := edges[:, edges[0] != edges[1]]).size:
+        np.minimum.at(parents, edges.max(axis=0), edges.min(axis=0))
+        while not np.array_equal(above := parents[parents], parents):
+            parents = above
+        edges = parents[edges]
+    return parents

@@ -2,13 +2,14 @@
 
 A window sends each group to one task, which stalls when one machine writes a third of the log.
 A `Sequencer` first measures the groups. If none is hot, `scan` is a plain window. Otherwise the
-hot groups are cut into slices at quantiles of the ordering column, each slice is summarised in
+hot groups are cut into slices at quantiles of the ordering columns, each slice is summarised in
 one row, and the running value over the earlier summaries is put in front of each slice as a seed
 row. The window then runs per slice and gives exactly the values of the unsliced one.
 """
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -93,7 +94,7 @@ def lowest(value: str) -> Running:
 class Sequencer:
     """How rows are grouped and ordered, and where their hot groups are cut.
 
-    The ordering columns must not be null, and the first must be a number or a timestamp. Hot
+    The ordering columns must not be null, and the first two must be numbers or timestamps. Hot
     groups and cuts only affect speed, so a sequencer can be reused on any rows with these columns.
     """
 
@@ -101,8 +102,9 @@ class Sequencer:
     order: tuple[str, ...]
     hot: str | None = None
     cuts: tuple[float, ...] = ()
-    # So many rows share one position that no cut can part them.
-    crowded: bool = False
+    # The cuts at which more than a slice of rows tie, and where the second ordering column parts those.
+    crowded: tuple[float, ...] = ()
+    tie_cuts: tuple[float, ...] = ()
     descending: bool = False
 
     @classmethod
@@ -115,7 +117,10 @@ class Sequencer:
         threshold = min(SAMPLED_ROWS, hot_rows)
 
         group = f"xxhash64({', '.join(keys)})"
-        placed = (rows.selectExpr(f"{group} AS grp", f"double({order[0]}) AS position") for rows in tables)
+        placed = (
+            rows.selectExpr(f"{group} AS grp", f"double({order[0]}) AS position", f"{_tie_breaker(order, rows)} AS tie")
+            for rows in tables
+        )
         sample = stack(*(rows.sample(threshold / hot_rows, seed=0) for rows in placed))
         sizes = _hot_groups(sample, threshold, HOT_GROUPS_PER_PARTITION * partitions, relative=not configured)
         if not sizes:
@@ -123,10 +128,13 @@ class Sequencer:
 
         slices = min(SLICES_PER_PARTITION * partitions, int(sum(sizes.values()) / threshold / MIN_SLICE_SHARE))
         shares = [number / slices for number in range(1, slices)]
-        quantiles = sample.where(one_of("grp", sizes)).approxQuantile("position", shares, 0.25 / slices)
-        cuts = tuple(sorted(set(quantiles)))
+        hot_sample = sample.where(one_of("grp", sizes))
+        cuts = Counter(hot_sample.approxQuantile("position", shares, 0.25 / slices))
+        crowded = tuple(cut for cut, repeats in cuts.items() if repeats > 1)
+        tied = hot_sample.where(one_of("position", crowded))
+        tie_cuts = sorted(set(tied.approxQuantile("tie", shares, 0.25 / slices))) if crowded else ()
         log.info("Cutting %d hot groups of %s into %d slices", len(sizes), ", ".join(keys), len(cuts) + 1)
-        return cls(tuple(keys), tuple(order), one_of(group, sizes), cuts, crowded=len(cuts) < len(quantiles))
+        return cls(tuple(keys), tuple(order), one_of(group, sizes), tuple(sorted(cuts)), crowded, tuple(tie_cuts))
 
     def within(self, *keys: str) -> "Sequencer":
         """Divide each group further."""
@@ -158,9 +166,13 @@ class Sequencer:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which rises along a hot group and is 0 in any other."""
-        buckets = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_position", outputCol="_bucket")
-        placed = buckets.transform(rows.selectExpr("*", f"double({self.order[0]}) AS _position"))
-        return placed.selectExpr("* EXCEPT (_position, _bucket)", f"IF({self.hot}, int(_bucket), 0) AS {SLICE}")
+        placed, number = _with_bucket(rows, self.order[0], self.cuts, "_bucket"), "_bucket"
+        if self.tie_cuts:
+            # A cut belongs to the bucket that it begins, so the rows that tie there go ahead of the bucket's others.
+            ties, is_tied = len(self.tie_cuts) + 1, one_of(f"double({self.order[0]})", self.crowded)
+            placed = _with_bucket(placed, self.order[1], self.tie_cuts, "_tie_bucket")
+            number = f"_bucket * {ties + 1} + IF({is_tied}, _tie_bucket, {ties})"
+        return placed.selectExpr(*rows.columns, f"IF({self.hot}, bigint({number}), 0) AS {SLICE}")
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add each running value to `rows` as a new column."""
@@ -193,6 +205,15 @@ class Sequencer:
         return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
 
 
+def _tie_breaker(order: Sequence[str], rows: DataFrame) -> str:
+    return f"double({order[1]})" if len(order) > 1 and order[1] in rows.columns else "double(NULL)"
+
+
+def _with_bucket(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
+    buckets = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=name)
+    return buckets.transform(rows.selectExpr("*", f"double({column}) AS _position")).drop("_position")
+
+
 def _hot_groups(sample: DataFrame, threshold: int, limit: int, relative: bool) -> dict[int, int]:
     """The sizes of the `limit` largest groups that reach the threshold, and if `relative` a `limit`th of all rows."""
     counts = sample.rollup("grp").count().where(f"count >= {threshold}")

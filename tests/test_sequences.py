@@ -93,3 +93,12 @@ def test_a_flood_of_copies_is_merged_before_the_shuffle(spark, hot_from):
         order = Sequencer.fit(["key"], ["position"], rows)
 
     assert order.thin_copies(rows).count() == 2001
+
+
+def test_rows_that_tie_in_time_are_parted_by_their_second_ordering_column(spark, hot_from):
+    rows = spark.range(6000).selectExpr("'hot' AS key", "IF(id BETWEEN 1000 AND 5000, 1000, id) AS position", "id")
+    with hot_from(500):
+        order = Sequencer.fit(["key"], ["position", "id"], rows)
+
+    assert max(Counter(row[SLICE] for row in rows_of(order.sliced(rows))).values()) < 400
+    assert order.scan(rows, number=total("1")).where("number <> id + 1").isEmpty()
