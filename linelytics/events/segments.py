@@ -15,17 +15,22 @@ def _resets(owned: DataFrame, plant: Plant) -> DataFrame:
 
 def reset_segments(owned: DataFrame, plant: Plant) -> DataFrame:
     """The counters from just before the infeed dropped to zero in a running batch."""
-    return (
-        _resets(owned, plant)
-        .where("running_id IS NOT NULL")
-        .selectExpr(
-            "seq",
-            "machine",
-            "running_id AS batch_id",
-            "prev_infeed AS in_feed_seg",
-            "prev_outfeed AS out_feed_seg",
-            "ts AS reset_time",
-        )
+    return _as_segments(_resets(owned, plant))
+
+
+def unlogged_resets(owned: DataFrame, plant: Plant) -> DataFrame:
+    """The same on the machines that keep no segments."""
+    return _as_segments(owned.where(f"{COUNTER_RESET} AND NOT {in_groups(plant.cip_groups)}"))
+
+
+def _as_segments(resets: DataFrame) -> DataFrame:
+    return resets.where("running_id IS NOT NULL").selectExpr(
+        "seq",
+        "machine",
+        "running_id AS batch_id",
+        "prev_infeed AS in_feed_seg",
+        "prev_outfeed AS out_feed_seg",
+        "ts AS reset_time",
     )
 
 

@@ -7,6 +7,7 @@ from linelytics.events.strips import STAMPS_STRIPS, with_newest_strip
 from linelytics.functions.machines import PRODUCING, in_groups, rises
 from linelytics.functions.sql import exprs
 from linelytics.operators.cooldown import cooldown, throttle
+from linelytics.operators.rows import stack
 from linelytics.operators.sequences import Sequencer, previous, total
 
 
@@ -22,20 +23,29 @@ def paper_splices(owned: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFr
     return _count_splices(pulses, by_batch, "batch_id", plant, counter)
 
 
-def reel_boundaries(splices: DataFrame, by_batch: Sequencer) -> DataFrame:
+def reel_boundaries(splices: DataFrame, losses: DataFrame, by_batch: Sequencer) -> DataFrame:
     """Each reel that one of the `paper_splices` ended, with the briks measured from its boundary to the next.
 
-    A batch's first reel counts from zero. Where the counter went backwards, the length is null.
+    Boundaries count on through the batch's counter `losses`: the outfeed lost up to a splice is
+    added to its reading. A batch's first reel is assumed to start at zero and is flagged so. The
+    length is null where the count went backwards, or where a loss within the reel is unknown.
     """
-    boundaries, by_batch = by_batch.narrow(splices.withColumnRenamed("splice_time", "ts"))
-    return by_batch.scan(boundaries, earlier=previous("counter_outfeed")).selectExpr(
+    lost = losses.selectExpr("machine", "batch_id", "reset_time AS ts", "seq", "out_feed_seg", "0 AS splice_no")
+    rows, by_batch = by_batch.narrow(stack(splices.withColumnRenamed("splice_time", "ts"), lost))
+    counted = by_batch.then("splice_no").scan(
+        rows, lost=total("coalesce(out_feed_seg, 0)"), unknown=total("int(splice_no = 0 AND out_feed_seg IS NULL)")
+    )
+    boundaries = counted.where("splice_no > 0").selectExpr("*", "counter_outfeed + lost AS end_outfeed")
+    is_measurable = "end_outfeed >= start_outfeed AND unknown = coalesce(earlier_unknown, 0)"
+    return by_batch.scan(boundaries, earlier=previous("end_outfeed"), earlier_unknown=previous("unknown")).selectExpr(
         "batch_id",
         "splice_no AS reel_seq",
         "machine",
         "ts AS splice_time",
         "IF(splice_no = 1, 0, earlier) AS start_outfeed",
-        "counter_outfeed AS end_outfeed",
-        "IF(end_outfeed >= start_outfeed, end_outfeed - start_outfeed, NULL) AS measured_briks",
+        "end_outfeed",
+        f"IF({is_measurable}, end_outfeed - start_outfeed, NULL) AS measured_briks",
+        "splice_no = 1 AS start_assumed",
     )
 
 

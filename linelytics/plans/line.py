@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linelytics.config import PLANT, Plant
 from linelytics.events import (
     audit_lines,
+    hard_cuts,
     lifecycle,
     ownership,
     polling,
@@ -18,6 +19,7 @@ from linelytics.events import (
 from linelytics.events.breakdowns import breakdown_log
 from linelytics.events.replay import READINGS, Replay
 from linelytics.functions.machines import COUNTERS
+from linelytics.operators.rows import stack
 from linelytics.operators.sequences import Sequencer
 from linelytics.quality.constraints import check_constraints
 from linelytics.session import materialize
@@ -137,9 +139,13 @@ def paper_splices(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT)
 
 
 def reel_boundaries(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
-    """The outfeed counter at both ends of each finished paper reel, and the briks measured between."""
-    replay = _replay(spark, source_dir, plant, "end_roll", "outfeed")
-    return splices.reel_boundaries(replay.paper_splices, replay.by_batch)
+    """The batch's outfeed at both ends of each finished paper reel, and the briks measured between.
+
+    What resets and power cuts took off the counter is added back.
+    """
+    replay = _replay(spark, source_dir, plant, "end_roll", "infeed", "outfeed")
+    losses = stack(replay.feed_segments, segments.unlogged_resets(replay.owned, plant))
+    return splices.reel_boundaries(replay.paper_splices, losses, replay.by_batch)
 
 
 def inroll_snapshots(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
@@ -230,6 +236,15 @@ def feed_segments(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT)
     return _cip_replay(spark, source_dir, plant, "infeed", "outfeed").feed_segments
 
 
+def hard_cut_outages(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
+    """Power cuts that never wrote step 0, and their batches' counters with the lost counts added back.
+
+    They show only as a silence followed by a lower infeed, so `breakdowns` and `batch_counters` miss them.
+    """
+    rows = updates.named_rows(Source(spark, source_dir).read("machine_state"))
+    return hard_cuts.hard_cut_outages(rows, _replay(spark, source_dir, plant, *COUNTERS))
+
+
 def wrong_batch_resets(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The counter resets that booking on the uncleaned batch would put on the wrong one.
 

@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
+from operator import itemgetter
 
 from tests.support.sequential import (
     EPOCH,
@@ -34,7 +35,7 @@ def expected_tables(state: list[dict], headers: list[dict], writes: list[dict])
     _guard(writes, out)
     _feed_reports(state, out)
     _stop_classes(out)
-    _reel_boundaries(out)
+    _counter_losses(state, out)
     _tracker_board(out)
     _phantoms(state, out)
     _group_summary(out)
@@ -163,13 +164,54 @@ def _stop_classes(out: dict) -> None:
         out["stop_classes"].append(dict(zip(("machine", "stop_date", "stop_class"), group)) | totals)
 
 
-def _reel_boundaries(out: dict) -> None:
-    for splices in grouped(out["paper_splices"], lambda row: row["batch_id"]).values():
-        for before, splice in pairwise([{"counter_outfeed": 0}, *splices]):
-            start, end = before["counter_outfeed"], splice["counter_outfeed"]
+def _counter_losses(state: list[dict], out: dict) -> None:
+    """Reel lengths and hard cuts, which both compare each update with the one before it."""
+    running = {row["seq"]: row["running_id"] for row in out["batch_ownership"]}
+    updates = sorted({row["seq"]: row for row in state if row["seq"] in running}.values(), key=itemgetter("ts", "seq"))
+    pairs = [pair for rows in grouped(updates, lambda row: clean(row["machine"])).values() for pair in pairwise(rows)]
+    losses = [(row["batch_id"], (row["reset_time"], row["seq"]), row["out_feed_seg"]) for row in out["feed_segments"]]
+    losses += [
+        (running[row["seq"]], (row["ts"], row["seq"]), before["outfeed"])
+        for before, row in pairs
+        if clean(row["machine"])[0] not in "ABDM" and (before["infeed"] or 0) > 0 and row["infeed"] == 0
+    ]
+    _reel_boundaries(grouped(losses, itemgetter(0)), out)
+    _hard_cuts(pairs, running, out)
+
+
+def _reel_boundaries(losses: dict[int, list[tuple]], out: dict) -> None:
+    for batch_id, splices in grouped(out["paper_splices"], lambda row: row["batch_id"]).items():
+        start, unknown = 0, 0
+        for splice in splices:
+            lost = [
+                briks for _, when, briks in losses.get(batch_id, []) if when <= (splice["splice_time"], splice["seq"])
+            ]
+            end = None if splice["counter_outfeed"] is None else splice["counter_outfeed"] + sum(filter(None, lost))
+            measurable = None not in (start, end) and end >= start and lost.count(None) == unknown
             reel = {"reel_seq": splice["splice_no"], "start_outfeed": start, "end_outfeed": end}
-            reel["measured_briks"] = None if start is None or end is None or end < start else end - start
+            reel |= {"measured_briks": end - start if measurable else None, "start_assumed": splice["splice_no"] == 1}
             out["reel_boundaries"].append(pick(splice, "batch_id", "machine", "splice_time") | reel)
+            start, unknown = end, lost.count(None)
+
+
+def _hard_cuts(pairs: list[tuple[dict, dict]], running: dict[int, int | None], out: dict) -> None:
+    logged = {(row["batch_id"], row["in_feed_seg"]) for row in out["feed_segments"]}
+    for before, row in pairs:
+        seconds = int((row["ts"].replace(microsecond=0) - before["ts"].replace(microsecond=0)).total_seconds())
+        fell = None not in (before["infeed"], row["infeed"]) and row["infeed"] < before["infeed"]
+        batch_id = running[before["seq"]]
+        is_new = batch_id is not None and (batch_id, before["infeed"]) not in logged
+        if seconds > 180 and before["step"] and row["step"] and fell and is_new:
+            cut = {"seq": row["seq"], "machine": clean(row["machine"]), "batch_id": batch_id}
+            cut |= {"start_time": before["ts"], "end_time": row["ts"], "duration_seconds": seconds}
+            out["hard_cut_outages"].append(cut | {"lost_infeed": before["infeed"], "lost_outfeed": before["outfeed"]})
+    counters = {row["batch_id"]: row for row in out["batch_counters"]}
+    for batch_id, cuts in grouped(out["hard_cut_outages"], itemgetter("batch_id")).items():
+        for side, cut in product(("in", "out"), cuts):
+            stamped, lost = counters.get(batch_id, {}).get(f"{side}_feed_mc"), (
+                c[f"lost_{side}feed"] or 0 for c in cuts
+            )
+            cut[f"corrected_{side}_feed"] = None if stamped is None else stamped + sum(lost)
 
 
 def _tracker_board(out: dict) -> None:

@@ -2,10 +2,12 @@
 
 import pytest
 
+from linelytics.events import lifecycle
 from linelytics.plans import line
 from linelytics.sources.store import Store
+from tests.support import erratic
 from tests.support.by_hand import grouped
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import add_files, assert_same_rows, rows_of
 
 WRITTEN_BY_REPLAY = (
     "stop_log",
@@ -32,6 +34,7 @@ OTHER_JOBS = (
     "reset_segments",
     "powercut_segments",
     "wrong_batch_resets",
+    "hard_cut_outages",
     "batch_counters",
     "tracker_samples",
     "run_tracker",
@@ -81,6 +84,24 @@ def test_slicing_hot_machines_and_batches_changes_nothing(sliced_results, errati
     assert_same_rows(sliced_results[job].result(), expected(erratic_dir)[job], ignore=["txt"])
 
 
+@pytest.mark.parametrize("crowded", ["M1", None])
+def test_only_ended_batches_and_cleanings_of_cip_machines_are_queued(spark, expected, tmp_path, monkeypatch, crowded):
+    tables = erratic.line_tables(seed=4, updates=3000, machines=erratic.MACHINES)
+    for header in tables["run_headers"][::3]:
+        header["machine"] = crowded
+    source, queued, serve = add_files(tmp_path, **tables), [], lifecycle.serve_highest
+    monkeypatch.setattr(
+        lifecycle, "serve_highest", lambda rows, *rest: queued.extend(rows_of(rows)) or serve(rows, *rest)
+    )
+
+    batches = rows_of(line.batch_lifecycle(spark, source))
+
+    assert_same_rows(batches, expected(source)["batch_lifecycle"])
+    waiting = {row["batch_id"] for row in batches if row["first_end_time"] and row["machine"][0] in "ABDM"}
+    assert {row["queued_id"] for row in queued if not row["serves"]} == waiting
+    assert all(row["machine"][0] in "ABDM" for row in queued)
+
+
 def test_the_replay_writes_every_event_table(spark, plant_dir, expected, tmp_path):
     batches = line.line_event_replay(spark, plant_dir, str(tmp_path))
 
