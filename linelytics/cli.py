@@ -17,8 +17,11 @@ from linelytics.session import build_session
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store
 from linelytics.streaming.increments import Pacing
+from linelytics.traceability.lookups import Pallet
 
 SQL_COMMAND = "sql"
+# A job's own default for a day or a time is a fixed example, so the command line never falls back on it.
+TIMES = (date, datetime)
 
 
 def utc_time(text: str) -> datetime:
@@ -30,6 +33,8 @@ def utc_time(text: str) -> datetime:
 PARSERS = {
     int: int,
     str: str,
+    str | None: str,
+    Pallet: Pallet.parse,
     date: date.fromisoformat,
     datetime: utc_time,
     Plant: lambda path: read_settings(Plant, path),
@@ -80,7 +85,10 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     elif kind in (Plant, RiskSettings):
         command.add_argument(flag, type=PARSERS[kind], default=option.default, metavar="JSON_FILE")
     elif typing.get_origin(kind) is tuple:
-        command.add_argument(flag, type=PARSERS[typing.get_args(kind)[0]], nargs="*", default=option.default)
+        element = typing.get_args(kind)[0]
+        command.add_argument(flag, type=PARSERS[element], nargs="*", default=() if element in TIMES else option.default)
+    elif kind in TIMES and option.name != "as_of":
+        command.add_argument(flag, type=PARSERS[kind], required=True)
     else:
         default = "now" if option.name == "as_of" else option.default
         command.add_argument(flag, type=PARSERS[kind], default=default, help="default: %(default)s")

@@ -1,9 +1,11 @@
-"""Jobs that trace supplier reels to pallets, and number bottle baskets."""
+"""Jobs that trace supplier reels to pallets, and number bottle baskets.
+
+Lookups answer from the map that `reel_pallet_map` has published in the folder `published_in`, and
+otherwise from the source's batches.
+"""
 
 from datetime import date, datetime
-from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from linelytics.config import PLANT, Plant
@@ -11,11 +13,13 @@ from linelytics.functions.sql import literal
 from linelytics.session import materialize
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store
-from linelytics.traceability import baskets, recall, reels
+from linelytics.traceability import baskets, coverage, recall, reels
+from linelytics.traceability.lookups import BY_PALLET, BY_REEL, PALLET, Pallet, ReelMap
+from linelytics.warehouse.staging import Staging
 
 
-def _reel_map(spark: SparkSession, source_dir: str, plant: Plant) -> DataFrame:
-    return reels.reel_pallet_map(reel_pallet_ranges(spark, source_dir, plant=plant))
+def _reel_map(spark: SparkSession, source_dir: str, plant: Plant, published_in: str | None = None) -> ReelMap:
+    return ReelMap.of(Source(spark, source_dir), Store(spark, published_in) if published_in else None, plant)
 
 
 def reel_slots(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,52 +50,81 @@ def reel_pallet_map(
     Published as the tables and views `reels_by_pallet` and `pallets_by_reel`. Each is sorted by
     its lookup key, so a lookup skips nearly all files.
     """
-    reel_map, store = materialize(_reel_map(spark, source_dir, plant)), Store(spark, output_dir)
-    layouts = {"reels_by_pallet": reel_map.sort(*recall.PALLET), "pallets_by_reel": reel_map.sort("supplier_barcode")}
-    store.write_all(**layouts)
-    for name in layouts:
+    store = Store(spark, output_dir)
+    _reel_map(spark, source_dir, plant).publish(store)
+    for name in (BY_PALLET, BY_REEL):
         store.read(name).createOrReplaceTempView(name)
-    return store.read("reels_by_pallet")
-
-
-def _wanted(spark: SparkSession, **choices: tuple) -> DataFrame | None:
-    """Every combination of the chosen values as a table, or None if nothing was chosen."""
-    chosen = {column: values for column, values in choices.items() if values}
-    rows = [dict(zip(chosen, values)) for values in product(*chosen.values())]
-    return spark.createDataFrame(pa.Table.from_pylist(rows)) if chosen else None
+    return store.read(BY_PALLET)
 
 
 def trace_pallet(
     spark: SparkSession,
     source_dir: str,
     *,
-    batch_ids: tuple[int, ...] = (),
-    pallet_nos: tuple[int, ...] = (),
+    pallets: tuple[Pallet, ...] = (),
+    published_in: str | None = None,
     plant: Plant = PLANT,
 ) -> DataFrame:
     """The supplier reels that fed every finished pallet, or the chosen ones."""
-    pallets = _wanted(spark, batch_id=batch_ids, pallet_no=pallet_nos)
-    return recall.trace_pallets(_reel_map(spark, source_dir, plant), pallets)
+    reel_map = _reel_map(spark, source_dir, plant, published_in)
+    return recall.trace_pallets(reel_map.of_pallets(pallets) if pallets else reel_map.by_pallet)
 
 
 def trace_reel(
-    spark: SparkSession, source_dir: str, *, barcodes: tuple[str, ...] = (), plant: Plant = PLANT
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    barcodes: tuple[str, ...] = (),
+    published_in: str | None = None,
+    plant: Plant = PLANT,
 ) -> DataFrame:
     """The pallets touched by every supplier reel, or by the chosen ones, across batches."""
-    return recall.trace_reels(_reel_map(spark, source_dir, plant), _wanted(spark, supplier_barcode=barcodes))
+    reel_map = _reel_map(spark, source_dir, plant, published_in)
+    return recall.trace_reels(reel_map.of_barcodes(barcodes) if barcodes else reel_map.by_reel)
 
 
 def recall_scope(
     spark: SparkSession,
     source_dir: str,
     *,
-    batch_ids: tuple[int, ...] = (),
-    pallet_nos: tuple[int, ...] = (),
+    pallets: tuple[Pallet, ...] = (),
+    published_in: str | None = None,
     plant: Plant = PLANT,
 ) -> DataFrame:
     """For every pallet, or the chosen ones, what to recall if it is bad: all pallets fed by its reels."""
-    bad_pallets = _wanted(spark, batch_id=batch_ids, pallet_no=pallet_nos)
-    return recall.recall_scope(_reel_map(spark, source_dir, plant), bad_pallets)
+    reel_map = _reel_map(spark, source_dir, plant, published_in)
+    if not pallets:
+        return recall.recall_scope(reel_map.by_reel)
+    bad = materialize(reel_map.of_pallets(pallets))
+    return recall.recall_scope(reel_map.of_reels(bad), bad.select(*PALLET))
+
+
+def recall_hold_list(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    pallets: tuple[Pallet, ...] = (),
+    barcodes: tuple[str, ...] = (),
+    published_in: str | None = None,
+    plant: Plant = PLANT,
+) -> DataFrame:
+    """Carry out a recall of bad pallets or reels: write `suspect_reels`, and the pallets to hold as `hold_list`.
+
+    Unless `published_in` names another folder, a map published in `output_dir` is used.
+    """
+    reel_map = _reel_map(spark, source_dir, plant, published_in or output_dir)
+    return recall.carry_out(reel_map, Store(spark, output_dir), pallets, barcodes)
+
+
+def reel_warehouse_reconciliation(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
+    """The briks declared for each traced run's reels against those that the warehouse received.
+
+    A run that is short of reels, or has reels without a barcode, has goods that no recall would find.
+    """
+    source = Source(spark, source_dir)
+    staged, ranges = Staging(source, plant), reels.reel_pallet_ranges(source.read("batch_records"), plant)
+    return coverage.reconcile_reels(staged.batches, ranges, staged.transactions, plant)
 
 
 def recall_clusters(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
@@ -99,7 +132,7 @@ def recall_clusters(spark: SparkSession, source_dir: str, *, plant: Plant = PLAN
 
     It bounds the recall when contamination may have passed from reel to reel.
     """
-    return recall.recall_clusters(_reel_map(spark, source_dir, plant))
+    return recall.recall_clusters(_reel_map(spark, source_dir, plant).by_pallet)
 
 
 def supplier_reach_estimate(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
@@ -107,7 +140,7 @@ def supplier_reach_estimate(spark: SparkSession, source_dir: str, *, plant: Plan
 
     The counts are estimates within a few percent, so that even the largest supplier takes fixed memory.
     """
-    return recall.supplier_reach(_reel_map(spark, source_dir, plant))
+    return recall.supplier_reach(_reel_map(spark, source_dir, plant).by_pallet)
 
 
 def _numbered(edits: DataFrame) -> DataFrame:

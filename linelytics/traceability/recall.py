@@ -1,29 +1,30 @@
-"""Recall questions over `reels.reel_pallet_map`.
+"""Recall questions over rows of the `ReelMap`.
 
-A pallet is a batch, a supplier and a pallet number; a missing supplier is a supplier of its own.
-A reel is a barcode, across batches. Lists are only ever gathered within one batch, whose reel
-slots bound them. Joins carry a merge hint because Spark's size estimates ignore `explode`, and it
-would broadcast a map that is far too large.
+A reel is a barcode, across batches. Lists are only ever gathered within one batch. Joins carry a
+merge hint because Spark's size estimates ignore `explode`, and it would broadcast a map that is
+far too large.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from linelytics.functions.sql import exprs
 from linelytics.operators.components import connected_components
-from linelytics.operators.rows import having_keys, lookup
+from linelytics.operators.rows import having_keys, lookup, stack
 from linelytics.session import materialize
+from linelytics.sources.store import Store
+from linelytics.traceability.lookups import PALLET, Pallets, ReelMap
 
-PALLET = ("batch_id", "supplier_no", "pallet_no")
 # A reel that fed more pallets than this has its recall list spread over several tasks.
 PALLETS_PER_TASK = 256
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def trace_pallets(reel_map: DataFrame, pallets: DataFrame | None = None) -> DataFrame:
-    """The reels that fed each pallet, or each of the given `pallets`."""
-    wanted = reel_map if pallets is None else having_keys(reel_map, pallets)
-    return wanted.groupBy(*PALLET).agg(
+def trace_pallets(reel_map: DataFrame) -> DataFrame:
+    """The reels that fed each pallet."""
+    return reel_map.groupBy(*PALLET).agg(
         *exprs(
             "bigint(size(collect_set(supplier_barcode))) AS reel_count",
             "array_join(sort_array(collect_set(supplier_barcode)), ',') AS supplier_barcodes",
@@ -32,11 +33,10 @@ def trace_pallets(reel_map: DataFrame, pallets: DataFrame | None = None) -> Data
     )
 
 
-def trace_reels(reel_map: DataFrame, barcodes: DataFrame | None = None) -> DataFrame:
-    """The pallets that each reel touched, or each of the given `barcodes`, batch by batch."""
-    wanted = reel_map if barcodes is None else having_keys(reel_map, barcodes)
+def trace_reels(reel_map: DataFrame) -> DataFrame:
+    """The pallets that each reel touched, batch by batch."""
     touched = materialize(
-        wanted.where("supplier_barcode IS NOT NULL")
+        reel_map.where("supplier_barcode IS NOT NULL")
         .groupBy("supplier_barcode", "batch_id", "supplier_no")
         .agg(
             *exprs(
@@ -76,6 +76,32 @@ def recall_scope(
     )
 
 
+def carry_out(reel_map: ReelMap, store: Store, bad_pallets: Pallets = (), bad_reels: Sequence[str] = ()) -> DataFrame:
+    """Write `suspect_reels` and the `hold_list` in one commit, and return the latter.
+
+    The suspects are the bad reels and all that fed a bad pallet. Held are the bad pallets and all
+    that a suspect fed, once each; their other reels do not become suspect. No pairs are formed.
+    """
+    reported = materialize(reel_map.of_pallets(bad_pallets))
+    named = stack(reported, reel_map.of_barcodes(bad_reels)).where("supplier_barcode IS NOT NULL")
+    with store.transaction():
+        suspects = store.write("suspect_reels", named.select("supplier_barcode").distinct())
+        held = stack(reported.selectExpr("*", "true AS reported"), reel_map.of_reels(suspects))
+        summary = exprs(
+            "count(reported) > 0 AS reported",
+            "bigint(size(collect_set(supplier_barcode))) AS suspect_reels",
+            "array_join(sort_array(collect_set(supplier_barcode)), ',') AS suspect_barcodes",
+        )
+        return store.write("hold_list", held.groupBy(*PALLET, "product_id").agg(*summary))
+
+
+def _shared_pallet_links(pallets: DataFrame) -> DataFrame:
+    """The distinct edges from each pallet's first reel to its others."""
+    edges = pallets.selectExpr("node AS a", "explode(reels) AS b").where("a <> b")
+    # Reels of one order have neighbouring barcodes, so ranges keep most of a cluster in one task.
+    return edges.repartitionByRange("a").distinct()
+
+
 def recall_clusters(reel_map: DataFrame) -> DataFrame:
     """Group reels that are linked through shared pallets over any number of hops, and size each group."""
     pallets = materialize(
@@ -83,7 +109,9 @@ def recall_clusters(reel_map: DataFrame) -> DataFrame:
         .groupBy(*PALLET)
         .agg(*exprs("min(supplier_barcode) AS node", "collect_set(supplier_barcode) AS reels"))
     )
-    labels = connected_components(pallets.selectExpr("node AS a", "explode(reels) AS b"))
+    linked = connected_components(_shared_pallet_links(pallets))
+    all_reels = pallets.selectExpr("explode(reels) AS node").distinct()
+    labels = materialize(all_reels.join(linked, "node", "left").selectExpr("node", "coalesce(root, node) AS root"))
     reels = labels.groupBy("root").agg(*exprs("min(node) AS cluster_barcode", "count(*) AS reel_count"))
     reach = (
         pallets.join(labels.hint("merge"), "node")

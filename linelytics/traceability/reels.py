@@ -15,6 +15,7 @@ from linelytics.functions.text import has_integer_text, integer_text
 from linelytics.sources.schemas import REEL_SLOTS
 
 IN_SLOT_ORDER = "OVER (PARTITION BY batch_id ORDER BY slot)"
+PALLETS_PER_BLOCK = 65_536
 
 
 def reel_slots(batches: DataFrame, *batch_columns: str) -> DataFrame:
@@ -100,11 +101,15 @@ def reel_pallet_ranges(batches: DataFrame, plant: Plant) -> DataFrame:
 
 
 def reel_pallet_map(ranges: DataFrame) -> DataFrame:
-    """One row per reel and pallet that it fed. Empty ranges go first, as `sequence` would count down."""
-    return ranges.where("end_pallet >= start_pallet").selectExpr(
+    """One row per reel and pallet that it fed. Empty ranges go first, as `sequence` would count down.
+
+    Pallets are numbered block by block, so that an absurd declared count builds no huge array.
+    """
+    blocks = f"explode(sequence(start_pallet, end_pallet, {PALLETS_PER_BLOCK})) AS block_start"
+    return ranges.where("end_pallet >= start_pallet").selectExpr("*", blocks).selectExpr(
         "batch_id",
         "reel_seq",
-        "explode(sequence(start_pallet, end_pallet)) AS pallet_no",
+        f"explode(sequence(block_start, least(block_start + {PALLETS_PER_BLOCK - 1}, end_pallet))) AS pallet_no",
         "product_id",
         "order_no",
         "supplier_no",

@@ -28,6 +28,16 @@ def test_reports_are_as_of_now_unless_a_time_is_given():
     assert parse(["cip_lag", "in", "--as-of", "2026-07-15T16:30+07:00"]).as_of == datetime(2026, 7, 15, 9, 30)
 
 
+def test_days_must_be_given_and_pallets_are_parsed(capsys):
+    parse = cli.build_parser().parse_args
+
+    with pytest.raises(SystemExit):
+        parse(["tracker_refresh", "in", "out"])
+    assert "required: --day" in capsys.readouterr().err
+    assert parse(["warehouse_incremental_load", "in", "out"]).steps == ()
+    assert parse(["recall_hold_list", "in", "out", "--pallets", "7:S:1:2"]).pallets == [(7, "S:1", 2)]
+
+
 def test_a_report_is_kept_as_a_table_when_an_output_is_named(spark, command, plant_dir, tmp_path):
     command("stale_open_batches", plant_dir, tmp_path, "--as-of", "2026-07-15 09:30", "--hours", 8)
 

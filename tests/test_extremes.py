@@ -1,4 +1,4 @@
-"""Inputs with no rows at all, and with one row delivered thousands of times."""
+"""Inputs with no rows at all, with one row delivered thousands of times, and with thousands of one time."""
 
 import pytest
 
@@ -14,6 +14,10 @@ ON_NOTHING = (
     "recall_clusters",
     "segment_verdicts",
     "counter_repair",
+    "repair_and_report",
+    "hard_cut_outages",
+    "reel_warehouse_reconciliation",
+    "preparation_yield",
     "basket_renumber",
     "warehouse_reset_reload",
     "stream_warehouse_ingest",
@@ -31,6 +35,8 @@ def flooded_dir(tmp_path_factory) -> str:
     tables = erratic.line_tables(seed=3, updates=2000, machines=erratic.MACHINES)
     motor_start = next(row for row in tables["machine_state"] if row["step"] == 10 and row["machine"] == "M1")
     tables["machine_state"] += [motor_start] * 2000
+    same_time = enumerate(tables["machine_state"][:1000], 1_000_000)
+    tables["machine_state"] += [row | {"seq": seq, "machine": "M1", "ts": motor_start["ts"]} for seq, row in same_time]
     tables["batch_writes"] += tables["batch_writes"][:1] * 2000
     return add_files(tmp_path_factory.mktemp("flooded"), **tables)
 

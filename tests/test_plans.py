@@ -5,7 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from linelytics.plans import audits, line, machines, marts, tracing, warehouse
+from linelytics.config import PLANT
+from linelytics.plans import audits, corrections, line, machines, marts, tracing, warehouse
+from linelytics.sources.source import Source
+from linelytics.sources.store import Store
+from linelytics.traceability.lookups import Pallet, ReelMap
 
 
 @pytest.fixture
@@ -25,7 +29,7 @@ def shuffles(text: str) -> int:
     "job",
     [
         audits.incident_correlation,
-        audits.segment_verdicts,
+        corrections.segment_verdicts,
         audits.phantom_breakdowns,
         marts.live_production_runs,
         tracing.recall_scope,
@@ -54,3 +58,21 @@ def test_filters_and_column_lists_reach_the_scan(spark, plant_dir, plan):
     assert "GreaterThanOrEqual(end_time" in plan(audits.missing_counters(spark, plant_dir))
     assert "GreaterThan(production_date" in plan(warehouse.stage_transactions(spark, plant_dir))
     assert "order_1" not in plan(marts.weekly_scorecard(spark, plant_dir))
+
+
+def test_a_recall_lookup_reads_only_its_batches_and_barcodes(spark, plant_dir, plan, tmp_path):
+    barcode = tracing.reel_pallet_map(spark, plant_dir, str(tmp_path)).dropna().first().supplier_barcode
+    published = ReelMap.of(Source(spark, plant_dir), Store(spark, str(tmp_path)), PLANT)
+
+    assert "EqualTo(batch_id,100)" in plan(tracing.trace_pallet(spark, plant_dir, pallets=(Pallet(100, "S", 2),)))
+    assert f"EqualTo(supplier_barcode,{barcode})" in plan(published.of_reels(published.of_barcodes([barcode])))
+
+
+def test_segment_kinds_are_listed_only_for_the_reported_batches(spark, plant_dir, plan):
+    text = plan(corrections.counter_inflation(spark, plant_dir))
+
+    assert text.index("Join type: LeftSemi") < text.index("listagg")
+
+
+def test_the_mart_reads_the_transactions_once(spark, plant_dir, plan):
+    assert plan(marts.live_production_runs(spark, plant_dir)).count("wms_transactions.parquet") == 1

@@ -3,10 +3,12 @@
 import pytest
 
 from linelytics.plans import tracing
-from linelytics.traceability import recall
+from linelytics.sources.store import Store
+from linelytics.traceability import recall, reels
+from linelytics.traceability.lookups import BY_REEL, Pallet, ReelMap
 from tests.support.by_hand import grouped
 from tests.support.duck import sql_rows
-from tests.support.tables import add_files, assert_same_rows, at, rows_of, values_of
+from tests.support.tables import add_files, assert_same_rows, at, frame, rows_of, values_of
 
 # Supplier, order, reel and declared briks. The second slot repeats the first.
 SLOTS = [
@@ -36,7 +38,7 @@ def test_a_shared_pallet_lists_both_reels_and_numbers_restart_per_supplier(spark
 
 
 def test_looking_up_one_pallet_or_reel(spark, source):
-    pallet = {"batch_ids": (1,), "pallet_nos": (2,)}
+    pallet = {"pallets": (Pallet(1, "S1", 2),)}
 
     assert values_of(tracing.trace_pallet(spark, source, **pallet), "supplier_barcodes") == [("1001,1002",)]
     assert values_of(tracing.trace_reel(spark, source, barcodes=("1002", "none")), "pallet_nos") == [("2,3",)]
@@ -44,6 +46,62 @@ def test_looking_up_one_pallet_or_reel(spark, source):
     assert values_of(recalled, "supplier_no", "pallet_no", "shared_reels") == [("S1", 1, 1), ("S1", 2, 2), ("S1", 3, 1)]
 
 
+def test_pallets_are_chosen_by_batch_supplier_and_number_together(spark, source):
+    pallets = tuple(map(Pallet.parse, ("1:S2:1", "1:S1:3", "1:2")))
+
+    traced = tracing.trace_pallet(spark, source, pallets=pallets)
+
+    assert pallets[2] == (1, None, 2)
+    assert values_of(traced, "supplier_no", "pallet_no", "supplier_barcodes") == [("S1", 3, "1002"), ("S2", 1, "2001")]
+
+
+def test_a_recall_is_answered_from_the_published_map_and_stops_after_one_hop(spark, source, tmp_path):
+    output, bad = str(tmp_path), Pallet(1, "S1", 3)
+    tracing.reel_pallet_map(spark, source, output)
+
+    held = tracing.recall_hold_list(spark, "no-source", output, pallets=(bad, bad), barcodes=("2001", "none"))
+
+    columns = ("supplier_no", "pallet_no", "reported", "suspect_barcodes")
+    assert values_of(held, *columns) == [("S1", 2, False, "1002"), ("S1", 3, True, "1002"), ("S2", 1, False, "2001")]
+    assert values_of(Store(spark, output).read("suspect_reels"), "supplier_barcode") == [("1002",), ("2001",)]
+    assert tracing.recall_hold_list(spark, source).isEmpty()
+
+
+def test_a_hot_barcode_is_published_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(8000).selectExpr(
+        "'hot' AS supplier_barcode", "id AS batch_id", "'S' AS supplier_no", "1L AS pallet_no"
+    )
+    store = Store(session, str(tmp_path))
+
+    ReelMap(rows, rows).publish(store)
+
+    assert len(store.read(BY_REEL).inputFiles()) == 8
+
+
+def test_an_absurd_count_is_mapped_in_full(spark, source):
+    ranges = tracing.reel_pallet_ranges(spark, source).limit(1).selectExpr(
+        "* EXCEPT (end_pallet)", "200000L AS end_pallet"
+    )
+
+    numbers = reels.reel_pallet_map(ranges).selectExpr("count(*)", "count(DISTINCT pallet_no)", "max(pallet_no)")
+
+    assert tuple(numbers.first()) == (200_000,) * 3
+
+
+def test_only_distinct_links_between_two_reels_are_contracted(spark, monkeypatch):
+    rows = [(1, "S", 1, "a"), (1, "S", 1, "b"), (1, "S", 2, "a"), (1, "S", 2, "b"), (1, "S", 3, "lone")]
+    reel_map = frame(spark, "batch_id bigint, supplier_no string, pallet_no bigint, supplier_barcode string", *rows)
+    edges, contract = [], recall.connected_components
+    monkeypatch.setattr(recall, "connected_components", lambda links: edges.extend(links.collect()) or contract(links))
+
+    clusters = recall.recall_clusters(reel_map)
+
+    assert edges == [("a", "b")]
+    assert values_of(clusters, "supplier_barcode", "reel_count") == [("a", 2), ("b", 2), ("lone", 1)]
+
+
 def test_salting_widely_used_reels_changes_no_recall(spark, erratic_dir):
     scope = recall.recall_scope(tracing.reel_pallet_map(spark, erratic_dir), pallets_per_task=3)
 
