@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from linelytics.operators.rows import Keys
 from linelytics.quality.writes import effective_counters, restore_log, review_writes, write_audit
 from linelytics.session import concurrently, materialize
 from linelytics.sources.store import Store, Table, monthly
@@ -11,19 +12,16 @@ from linelytics.streaming.history import WriteHistory
 
 
 def update_guard(store: Store, writes: DataFrame) -> None:
-    """Review all saves of the batches that have a new one, and replace those batches' rows."""
+    """Review all saves of the batches that have a new one, and store what that changes."""
     history = WriteHistory(store)
     is_first = not history.log.exists()
     history.absorb(writes)
     if is_first:
         merges = [partial(table.overwrite, rows) for table, rows in _results(store, history.log.read())]
     else:
-        touched = materialize(writes.selectExpr("batch_id").distinct())
-        saves, first_day = history.of(touched)
-        merges = [
-            partial(table.replace, table.read(first_day).join(touched, "batch_id", "left_semi"), rows)
-            for table, rows in _results(store, saves)
-        ]
+        touched = Keys.of(writes, "batch_id")
+        results = _results(store, history.of(touched))
+        merges = [partial(table.replace, touched.select(table.read()), rows) for table, rows in results]
     concurrently(store.spark, *merges)
 
 

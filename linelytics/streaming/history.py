@@ -1,141 +1,91 @@
-"""Stored input, and the part of it that an increment makes it necessary to look at again."""
-
-import logging
-from dataclasses import dataclass
-from datetime import date, timedelta
+"""The input that a stream has received so far."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linelytics.events.updates import EVENT_ORDER, named_rows, nameless_rows
-from linelytics.functions.clock import DAY
-from linelytics.functions.sql import exprs
-from linelytics.operators.rows import latest_per_key, stack
+from linelytics.operators.rows import Keys, latest_per_key, stack
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, Table, monthly, weekly
-
-log = logging.getLogger(__name__)
+from linelytics.sources.store import Store, monthly, weekly
+from linelytics.streaming.rewind import Rewind
 
+_END_OF_DAY = "timestamp(day + 1) - INTERVAL 1 MICROSECOND"
 
-def first_day(rows: DataFrame, time: str) -> date:
-    """The day of the earliest `time`, or a day after all others if there are no rows."""
-    return rows.agg(*exprs(f"date(min({time}))")).first()[0] or date.max
 
+class UpdateHistory:
+    """All state rows received so far of the machines that meet `condition`, split by day.
 
-@dataclass(frozen=True)
-class Rewind:
-    """Per machine, the time `since` which results must be derived again.
-
-    Machines that are not listed are left alone. `Rewind()` stands for all of every machine, which
-    is what the first increment needs.
+    Beside the log lies each machine's last update of each day, filed under the day `until` which no
+    later one follows it. So every machine has one undated carry row, and a machine whose rows
+    arrive in order is continued from that alone. Only a late row sends its machine back to the log.
     """
 
-    points: DataFrame | None = None
-    first_day: date | None = None
-
-    @classmethod
-    def to_earliest(cls, *points: DataFrame) -> "Rewind":
-        """Rewind each machine to the earliest of its `(machine, since)` points."""
-        earliest = materialize(stack(*points).groupBy("machine").agg(*exprs("min(since) AS since")))
-        day = first_day(earliest, "since")
-        log.info("Rewinding no further back than %s", day)
-        return cls(earliest, day)
-
-    @property
-    def is_total(self) -> bool:
-        return self.points is None
-
-    def further(self, *points: DataFrame) -> "Rewind":
-        return Rewind.to_earliest(self.points, *points)
-
-    def with_since(self, rows: DataFrame) -> DataFrame:
-        """The rows of the rewound machines, with their machine's `since`."""
-        points = self.points.withColumnRenamed("machine", "rewound")
-        return rows.join(points, F.expr("machine <=> rewound")).drop("rewound")
-
-    def after(self, rows: DataFrame, time: str = "ts") -> DataFrame:
-        return rows if self.is_total else self.with_since(rows).where(f"{time} >= since").drop("since")
-
-    def before(self, rows: DataFrame, time: str = "ts") -> DataFrame:
-        return self.with_since(rows).where(f"{time} < since").drop("since")
-
-    def tail(self, table: Table, time: str = "ts") -> DataFrame:
-        """A dated table's rewound rows. Earlier days are not read."""
-        return self.after(table.read(self.first_day), time)
-
-    def lead_in(self, table: Table, seconds: int, time: str = "ts") -> DataFrame:
-        """A dated table's rows from the last `seconds` before the rewound ones."""
-        recent = self.with_since(table.read(self.first_day - timedelta(seconds // DAY + 1)))
-        return recent.where(f"{time} < since AND {time} >= since - INTERVAL {seconds} SECONDS").drop("since")
-
-    def replace_tail(self, table: Table, rows: DataFrame, time: str = "ts") -> None:
-        """Put the rewound part of `rows` in place of the table's `tail`."""
-        if self.is_total:
-            table.overwrite(rows)
-        else:
-            table.replace(self.tail(table, time), self.after(rows, time))
-
-    def replace_machines(self, table: Table, rows: DataFrame) -> None:
-        """Put `rows` in place of all that the table holds on the rewound machines."""
-        if self.is_total:
-            table.overwrite(rows)
-        else:
-            table.replace(self.with_since(table.read()).drop("since"), rows)
-
-
-class UpdateHistory:
-    """All state rows received so far of the machines that meet `condition`, split by day."""
-
     def __init__(self, store: Store, condition: str = "true"):
         self.store, self.condition = store, condition
         self.log = store.table("received_updates", "ts")
-        # Each machine's last update of each day, so that finding a predecessor never searches the log.
-        self.day_ends = store.table("received_day_ends")
-
-    def absorb(self, state: DataFrame, since: str = "ts") -> Rewind:
-        """Store new rows, quarantine the nameless, and rewind each machine to its earliest `since`."""
-        rows, is_first = named_rows(state).where(self.condition), not self.log.exists()
-        candidates = rows if is_first else stack(self.day_ends.read(), rows)
-        day_ends = latest_per_key(candidates.selectExpr("*", "date(ts) AS day"), ["machine", "day"], EVENT_ORDER)
+        self.day_ends = store.table("received_day_ends", "until")
+
+    def absorb(self, state: DataFrame, since: str = "ts") -> tuple[Rewind, DataFrame]:
+        """Store new rows and quarantine the nameless.
+
+        Returns each machine's rewind to its earliest `since`, and the rows from there on together
+        with their `predecessors`.
+        """
+        rows = named_rows(state).where(self.condition)
+        if not self.log.exists():
+            rewind, before = Rewind(), ()
+        else:
+            rewind = Rewind.to_earliest(rows.selectExpr("machine", f"{since} AS since"))
+            before = (self.predecessors(rewind),)
         concurrently(
             self.store.spark,
             lambda: self.log.append(rows),
-            lambda: self.day_ends.overwrite(day_ends.drop("day")),
-            lambda: self.store.table("quarantine", monthly("ts")).append(nameless_rows(state)),
+            lambda: self._update_day_ends(rows, rewind),
+            lambda: self._quarantine(nameless_rows(state)),
         )
-        return Rewind() if is_first else Rewind.to_earliest(rows.selectExpr("machine", f"{since} AS since"))
+        return rewind, self._resumed(rewind, *before)
 
     def predecessors(self, rewind: Rewind) -> DataFrame:
         """Each rewound machine's last update before its rewound ones."""
-        candidates = stack(self.log.read(rewind.first_day), self.day_ends.read())
-        return latest_per_key(rewind.before(candidates), ["machine"], EVENT_ORDER)
+        ends = rewind.tail(self.day_ends, "until").drop("until")
+        mid_day = rewind.with_since(ends).where("ts >= since AND date(ts) = date(since)")
+        same_day = Rewind.to_earliest(mid_day.selectExpr("machine", "date_trunc('day', since) AS since")).tail(self.log)
+        return latest_per_key(rewind.before(stack(ends, same_day)), ["machine"], EVENT_ORDER)
 
     def since(self, rewind: Rewind) -> DataFrame:
         """The rewound rows, preceded by the one update that the first of them is compared with."""
+        return self._resumed(rewind, self.predecessors(rewind))
+
+    def _resumed(self, rewind: Rewind, *predecessors: DataFrame) -> DataFrame:
+        return self.log.read() if rewind.is_total else materialize(stack(rewind.tail(self.log), *predecessors))
+
+    def _update_day_ends(self, rows: DataFrame, rewind: Rewind) -> None:
+        def day_ends(candidates: DataFrame) -> DataFrame:
+            ends = latest_per_key(candidates.selectExpr("*", "date(ts) AS day"), ["machine", "day"], EVENT_ORDER)
+            return ends.selectExpr(
+                "* EXCEPT (day)", f"lead({_END_OF_DAY}) OVER (PARTITION BY machine ORDER BY day) AS until"
+            )
+
         if rewind.is_total:
-            return self.log.read()
-        return materialize(stack(rewind.tail(self.log), self.predecessors(rewind)))
+            self.day_ends.overwrite(day_ends(rows))
+        else:
+            stored = rewind.tail(self.day_ends, "until")
+            self.day_ends.replace(stored, day_ends(stack(stored.drop("until"), rows)), ["seq"])
+
+    def _quarantine(self, nameless: DataFrame) -> None:
+        table = self.store.table("quarantine", monthly("ts"))
+        if not table.exists() or not nameless.isEmpty():
+            table.upsert(nameless, ["seq"])
 
 
 class WriteHistory:
     """All batch saves received so far, split by week."""
 
     def __init__(self, store: Store):
-        self.store = store
         self.log = store.table("received_writes", weekly("ts"))
-        # When each batch was first saved, so that reading a batch's saves can skip the weeks before.
-        self.first_writes = store.table("first_writes", monthly("ts"))
 
     def absorb(self, writes: DataFrame) -> None:
-        times = writes.selectExpr("batch_id", "ts")
-        if self.first_writes.exists():
-            times = stack(times, self.first_writes.read().join(writes, "batch_id", "left_semi"))
-        earliest = times.groupBy("batch_id").agg(*exprs("min(ts) AS ts"))
-        concurrently(
-            self.store.spark, lambda: self.log.append(writes), lambda: self.first_writes.upsert(earliest, ["batch_id"])
-        )
+        self.log.append(writes)
 
-    def of(self, batches: DataFrame) -> tuple[DataFrame, date]:
-        """Every save of the given batches, and the day of the first."""
-        day = first_day(self.first_writes.read().join(batches, "batch_id", "left_semi"), "ts")
-        return materialize(self.log.read(day).join(batches, "batch_id", "left_semi")), day
+    def of(self, batches: Keys) -> DataFrame:
+        """Every save of the given batches. Ids rise with time, so the files of other weeks are skipped."""
+        return materialize(batches.select(self.log.read()))

@@ -32,13 +32,18 @@ UNTIL_CONSUMED = Pacing()
 
 
 def maintain(source: Source, tables: Sequence[str], store: Store, apply: Callable[..., None], pacing: Pacing) -> None:
-    """Read the `tables` as one stream, and `deliver` each increment as one DataFrame of new rows per table.
-
-    Those are plain scans of the new files, so they are not cached even if `apply` reads them often.
-    """
+    """Read the `tables` as one stream, and `deliver` each increment as one DataFrame of new rows per table."""
+    if len(tables) == 1:
+        deliver(source.stream(tables[0], pacing.max_files), store, apply, pacing)
+        return
 
     def apply_to_tables(arrivals: DataFrame) -> None:
-        apply(*(arrivals.where(f"{table} IS NOT NULL").selectExpr(f"{table}.*") for table in tables))
+        # Otherwise each use of one table's rows would read the new files of all the tables.
+        arrivals.persist()
+        try:
+            apply(*(arrivals.where(f"{table} IS NOT NULL").selectExpr(f"{table}.*") for table in tables))
+        finally:
+            arrivals.unpersist()
 
     streams = (source.stream(table, pacing.max_files).selectExpr(f"struct(*) AS {table}") for table in tables)
     deliver(stack(*streams), store, apply_to_tables, pacing)

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from linelytics.config import Plant
 from linelytics.events.replay import EVENT_TOTALS, SEGMENT_TOTALS, finished_batches
 from linelytics.events.strips import strip_headers
-from linelytics.functions.clock import clock_seconds
+from linelytics.functions.clock import DAY, clock_seconds
 from linelytics.functions.machines import in_groups
 from linelytics.functions.sql import exprs
-from linelytics.operators.rows import latest_per_key, stack
+from linelytics.operators.rows import Keys, stack
 from linelytics.session import concurrently, materialize
 from linelytics.sources.store import Store, Table, monthly, weekly
-from linelytics.streaming.history import Rewind
-from linelytics.streaming.replays import UNENDED_AT_REWIND, LineHistory, from_lowest, horizon_of, replace_runs
+from linelytics.streaming.replays import UNENDED_AT_REWIND, LineHistory, from_lowest, horizon_of
+from linelytics.streaming.rewind import Rewind
+from linelytics.streaming.stamps import Runs
 
 TABLE_PERIODS = {
     "batches": monthly("product_date"),
@@ -29,46 +30,61 @@ TABLE_PERIODS = {
 
 def update_line_events(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
     """Keep `batches` and the event tables current. Stored batches also carry their segment sums."""
-    line = LineHistory(store, plant)
+    line, strips = LineHistory(store, plant), Runs(store, "received_strips", "strip_id", settled="created_at")
     tables = {name: store.table(name, period) for name, period in TABLE_PERIODS.items()}
     rewind = line.absorb(state, headers)
     if rewind.is_total:
-        _write_everything(line, tables, rewind)
-    else:
-        _replace_reachable(line, tables, rewind)
+        _write_everything(line, strips, tables, rewind, headers)
+    elif not rewind.is_empty:
+        _replace_reachable(line, strips, tables, rewind, headers)
 
 
-def _write_everything(line: LineHistory, tables: dict[str, Table], rewind: Rewind) -> None:
-    replay = line.replay(line.stamps.restamp(rewind), rewind)
+def _write_everything(
+    line: LineHistory, strips: Runs, tables: dict[str, Table], rewind: Rewind, headers: DataFrame
+) -> None:
+    replay = line.replay(rewind, line.stamps.restamp(rewind, headers), strip_headers(headers))
     results = replay.batch_event_tables() | {
         "strip_splices": replay.strip_splices,
         "batches": finished_batches(replay.batches, replay.batch_totals, *SEGMENT_TOTALS),
     }
     writes = (partial(tables[name].overwrite, rows) for name, rows in results.items())
-    concurrently(replay.batches.sparkSession, *writes)
+    concurrently(headers.sparkSession, partial(strips.replace, rewind, replay.strip_headers), *writes)
 
 
-def _replace_reachable(line: LineHistory, tables: dict[str, Table], rewind: Rewind) -> None:
-    before = line.stamps.stored(rewind)
-    batches = line.stamps.restamp(rewind)
-    open_batches = materialize(_reachable_batches(before, rewind.with_since(batches), line.plant))
-    open_strips = materialize(_reachable_strips(rewind.with_since(strip_headers(line.stamps.headers(rewind)))))
+def _replace_reachable(
+    line: LineHistory, strips: Runs, tables: dict[str, Table], rewind: Rewind, headers: DataFrame
+) -> None:
+    spark = headers.sparkSession
+    before, open_strips = line.stamps.runs.since(rewind), stack(strips.since(rewind), strip_headers(headers))
+    batches, _ = concurrently(
+        spark, partial(line.stamps.restamp, rewind, headers), partial(strips.replace, rewind, open_strips)
+    )
+    open_batches = materialize(_reachable_batches(rewind.with_since(before), rewind.with_since(batches), line.plant))
     horizon = horizon_of(rewind, open_batches, open_strips)
-    replay = line.replay(batches, horizon)
-
-    event_merges = [
-        partial(replace_runs, tables[name], rows, open_batches, "batch_id", horizon)
-        for name, rows in replay.batch_event_tables().items()
-    ]
-    settled = tables["batches"].read().join(open_batches, "batch_id", "left_anti")
-    totals = stack(
-        replay.batch_totals.join(open_batches, "batch_id", "left_semi"),
-        settled.selectExpr("batch_id", *SEGMENT_TOTALS, *EVENT_TOTALS),
+    # A higher batch can have committed an open one's stash before it was itself settled.
+    horizon = horizon_of(horizon, from_lowest(line.stamps.runs.since(horizon), open_batches))
+    replayed, restamped_ids, batch_ids, strip_ids = concurrently(
+        spark,
+        partial(line.stamps.since, horizon),
+        partial(Keys.of, batches, "batch_id"),
+        partial(Keys.of, open_batches, "batch_id"),
+        partial(Keys.of, open_strips, "strip_id"),
     )
+    replay = line.replay(horizon, replayed, open_strips)
+
+    def replace_events(name: str, rows: DataFrame, runs: Keys) -> None:
+        # A blamed stop's episode can start a moment before its batch was created.
+        stored = tables[name].read(horizon.first_day(DAY))
+        tables[name].replace(runs.select(stored), runs.select(rows))
+
+    event_merges = [partial(replace_events, *table, batch_ids) for table in replay.batch_event_tables().items()]
+    stored = restamped_ids.select(tables["batches"].read())
+    settled = stored.join(open_batches, "batch_id", "left_anti").select("batch_id", *SEGMENT_TOTALS, *EVENT_TOTALS)
+    totals = stack(batch_ids.select(replay.batch_totals), settled)
     concurrently(
-        batches.sparkSession,
-        partial(rewind.replace_machines, tables["batches"], finished_batches(batches, totals, *SEGMENT_TOTALS)),
-        partial(replace_runs, tables["strip_splices"], replay.strip_splices, open_strips, "strip_id", horizon),
+        spark,
+        partial(tables["batches"].replace, stored, finished_batches(batches, totals, *SEGMENT_TOTALS), ["batch_id"]),
+        partial(replace_events, "strip_splices", replay.strip_splices, strip_ids),
         *event_merges,
     )
 
@@ -89,9 +105,3 @@ def _reachable_batches(before: DataFrame, after: DataFrame, plant: Plant) -> Dat
         IF({cooling_down}, max(batch_id) FILTER (WHERE {stays_uncleaned} AND first_end_time < since), NULL)
     ) AS batch_id"""
     return from_lowest(after, stack(*(stamps.groupBy("machine").agg(*exprs(lowest)) for stamps in (before, after))))
-
-
-def _reachable_strips(strips: DataFrame) -> DataFrame:
-    """The newest strip run at the rewind, and those created after it."""
-    newest = latest_per_key(strips.where("created_at < since"), ["machine"], ["strip_id"])
-    return stack(newest, strips.where("created_at >= since")).drop("since")

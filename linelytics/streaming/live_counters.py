@@ -1,32 +1,47 @@
 """Machine counters copied onto their open batch, as a stream."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
 from linelytics.events.ownership import with_owners
-from linelytics.events.updates import machine_order
+from linelytics.events.updates import machine_order, with_clean_names
 from linelytics.functions.machines import named_like
-from linelytics.operators.rows import latest_per_key
-from linelytics.session import materialize
+from linelytics.operators.rows import Keys, latest_per_key, stack
 from linelytics.sources.store import Store, monthly
 from linelytics.streaming.history import UpdateHistory
-from linelytics.streaming.replays import UNENDED_AT_REWIND, horizon_of, replace_runs
+from linelytics.streaming.replays import UNENDED_AT_REWIND, horizon_of
 from linelytics.streaming.stamps import BatchStamps
 
+LAST_COPY = ("last_updated", "last_seq")
+
 
 def update_live_counters(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
     """Keep `live_counters` current: the last counters that each batch saw while it was unended."""
     watched = named_like(plant.live_counter_machines)
     history, table = UpdateHistory(store, watched), store.table("live_counters", monthly("last_updated"))
-    stamps = BatchStamps(store, history.log, plant, watched)
-    rewind = stamps.absorb(headers, history.absorb(state))
-    batches = stamps.restamp(rewind)
+    # Cleanings play no part here, so every batch is settled by its first end.
+    stamps = BatchStamps(store, history.log, replace(plant, cip_groups=()))
+    rewind, rows = history.absorb(state)
+    headers = with_clean_names(headers).where(watched)
     if rewind.is_total:
-        table.overwrite(_last_counters(history.log.read(), batches))
+        table.overwrite(_last_counters(rows, stamps.restamp(rewind, headers)))
         return
-    open_batches = materialize(rewind.with_since(batches).where(UNENDED_AT_REWIND))
-    horizon = horizon_of(rewind, open_batches)
-    replace_runs(table, _last_counters(horizon.tail(history.log), batches), open_batches, "batch_id", horizon)
+
+    rewind = horizon_of(rewind, headers)
+    batches = stamps.restamp(rewind, headers)
+    open_batches = rewind.with_since(batches).where(UNENDED_AT_REWIND)
+    open_ids = Keys.of(open_batches, "batch_id")
+    stored = open_ids.select(table.read())
+    # Only a batch whose stored copy is itself rewound must look for an earlier one.
+    overtaken = open_batches.join(stored.select("batch_id", "last_updated"), "batch_id").where("last_updated >= since")
+    if not overtaken.isEmpty():
+        rewind = horizon_of(rewind, overtaken)
+        batches = stamps.since(rewind)
+    copied = open_ids.select(_last_counters(rewind.tail(history.log), batches))
+    copies = stack(rewind.before(stored, "last_updated"), copied)
+    table.replace(stored, latest_per_key(copies, ["batch_id"], LAST_COPY), ["batch_id"])
 
 
 def _last_counters(rows: DataFrame, batches: DataFrame) -> DataFrame:
@@ -40,4 +55,4 @@ def _last_counters(rows: DataFrame, batches: DataFrame) -> DataFrame:
         "seq AS last_seq",
         "ts AS last_updated",
     )
-    return latest_per_key(copied.where("batch_id IS NOT NULL"), ["batch_id"], ["last_updated", "last_seq"])
+    return latest_per_key(copied.where("batch_id IS NOT NULL"), ["batch_id"], LAST_COPY)

@@ -1,72 +1,88 @@
 """The polling service as a stream. Its last polls and cooldowns live in tables and survive a restart."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
 from linelytics.events import polling
 from linelytics.events.strips import stamp_strips, strip_headers
-from linelytics.events.updates import machine_order
+from linelytics.events.updates import machine_order, with_clean_names
 from linelytics.functions.machines import in_groups
 from linelytics.functions.sql import exprs, sums
-from linelytics.operators.rows import stack
+from linelytics.operators.rows import Keys, stack
 from linelytics.operators.sequences import Sequencer
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, Table, monthly, weekly
-from linelytics.streaming.history import Rewind, UpdateHistory
-from linelytics.streaming.stamps import BatchStamps
+from linelytics.sources.store import Store, monthly, weekly
+from linelytics.streaming.history import UpdateHistory
+from linelytics.streaming.rewind import Rewind
+from linelytics.streaming.stamps import BatchStamps, Runs, to_changes
 
 
 def update_polled_runs(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
     """Keep `polled_batches` and `polled_strip_runs` current."""
-    polled = in_groups(plant.polled_groups)
-    history, event_table = UpdateHistory(store, polled), store.table("poll_events", weekly("ts"))
-    stamps = BatchStamps(store, event_table, plant, polled)
+    polled, never_ends = in_groups(plant.polled_groups), in_groups(plant.cip_groups)
+    headers, event_table = with_clean_names(headers).where(polled), store.table("poll_events", weekly("ts"))
     # A late update can displace the poll of its second, so the whole second is rewound.
-    rewind = history.absorb(state, since="date_trunc('second', ts)")
-    rows = history.since(rewind)
-    rewind.replace_tail(event_table, polling.poll_events(rows, machine_order(rows), plant))
-    rewind = stamps.absorb(headers, rewind)
-    events, headers = rewind.tail(event_table), stamps.headers(rewind)
+    rewind, rows = UpdateHistory(store, polled).absorb(state, since="date_trunc('second', ts)")
+    changed = rewind.replace_tail(event_table, polling.poll_events(rows, machine_order(rows), plant))
+    rewind = to_changes(rewind, changed, headers)
+    if rewind.is_empty:
+        return
+    events = rewind.tail(event_table)
     order = machine_order(events, headers)
+    recount = partial(_recount, store, rewind, order, plant)
 
     def update_batches() -> None:
-        table = store.table("polled_batches", monthly("start_time"))
-        batches = stamps.restamp(rewind)
-        counts = _recount(polling.paper_pulses(events, batches, order), table, "batch_id", rewind, order, plant)
-        rewind.replace_machines(table, polling.batch_table(batches, counts))
+        stamps = BatchStamps(store, event_table, plant, settled=f"IF({never_ends}, start_time, first_end_time)")
+        batches = stamps.restamp(rewind, headers)
+        recount(
+            "polled_batches", "batch_id", batches, polling.paper_pulses(events, batches, order), polling.batch_table
+        )
 
     def update_strips() -> None:
-        table = store.table("polled_strip_runs", monthly("start_time"))
-        runs = _restamp_strips(store, events, headers, rewind, order)
-        counts = _recount(polling.strip_pulses(events, runs, order), table, "strip_id", rewind, order, plant)
-        rewind.replace_machines(table, polling.strip_table(runs, counts))
+        stamps = Runs(store, "strip_stamps", "strip_id", settled=f"IF({never_ends}, created_at, end_time)")
+        runs = _restamp_strips(stamps, events, strip_headers(headers), rewind, order)
+        recount("polled_strip_runs", "strip_id", runs, polling.strip_pulses(events, runs, order), polling.strip_table)
 
     concurrently(store.spark, update_batches, update_strips)
 
 
-def _restamp_strips(store: Store, events: DataFrame, headers: DataFrame, rewind: Rewind, order: Sequencer) -> DataFrame:
-    """The rewound machines' strip runs. Their stamps from before the rewind stand in for the old polls."""
-    table = store.table("strip_stamps", monthly("created_at"))
+def _restamp_strips(stamps: Runs, events: DataFrame, headers: DataFrame, rewind: Rewind, order: Sequencer) -> DataFrame:
+    """The strip runs that matter since the rewind. Their stamps from before it stand in for the old polls."""
     if not rewind.is_total:
+        stored = stamps.since(rewind)
         stamping = "stack(2, 10, start_time, start_seq, 13, end_time, end_seq) AS (step, ts, seq)"
-        events = stack(events, rewind.before(table.read().selectExpr("machine", stamping)))
-    runs = materialize(stamp_strips(events, strip_headers(headers), order))
-    rewind.replace_machines(table, runs)
+        events = stack(events, rewind.before(stored.selectExpr("machine", stamping)))
+        headers = stack(headers, stored.select(*headers.columns))
+    runs = materialize(stamp_strips(events, headers, order))
+    stamps.replace(rewind, runs)
     return runs
 
 
-def _recount(pulses: DataFrame, runs: Table, key: str, rewind: Rewind, order: Sequencer, plant: Plant) -> DataFrame:
-    """Judge the rewound pulses, and correct each run's stored splice count by the difference."""
-    table = runs.store.table(f"{runs.name}_splices", weekly("ts"))
+def _recount(
+    store: Store,
+    rewind: Rewind,
+    order: Sequencer,
+    plant: Plant,
+    name: str,
+    key: str,
+    runs: DataFrame,
+    pulses: DataFrame,
+    with_counts: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Judge the rewound pulses, and store the `runs` with their splice counts corrected by the difference."""
+    table, splices = store.table(name, monthly("start_time")), store.table(f"{name}_splices", weekly("ts"))
     if rewind.is_total:
-        table.overwrite(polling.counted_splices(pulses, order, plant))
-        return polling.splice_counts(table.read())
-    withdrawn = rewind.tail(table)
-    candidates = stack(pulses, rewind.lead_in(table, plant.splice_cooldown_seconds))
-    rewind.replace_tail(table, polling.counted_splices(candidates, order, plant))
+        splices.overwrite(polling.counted_splices(pulses, order, plant))
+        table.overwrite(with_counts(runs, polling.splice_counts(splices.read())))
+        return
+    candidates = stack(pulses, rewind.lead_in(splices, plant.splice_cooldown_seconds))
+    changed = rewind.replace_tail(splices, polling.counted_splices(candidates, order, plant))
+    stored = Keys.of(runs, key).select(table.read())
     counts = stack(
-        runs.read().selectExpr(f"{key} AS run_id", "splicing_count"),
-        withdrawn.selectExpr("run_id", "-1 AS splicing_count"),
-        rewind.tail(table).selectExpr("run_id", "1 AS splicing_count"),
+        stored.selectExpr(f"{key} AS run_id", "splicing_count"),
+        changed.selectExpr("run_id", "surplus AS splicing_count"),
     )
-    return counts.groupBy("run_id").agg(*exprs(*sums("splicing_count")))
+    table.replace(stored, with_counts(runs, counts.groupBy("run_id").agg(*exprs(*sums("splicing_count")))), [key])

@@ -1,22 +1,21 @@
 """What the streams that follow batches share.
 
-A batch's events depend on all that happened to it. So these streams go back past the rewind to a
-*horizon*, the creation of the oldest batch that the new rows can reach. Batches before it keep
-their stored results.
+Most updates only advance the counters and can change no event, so their machines are left alone.
+For the others, a batch's events depend on all that happened to it. So these streams go back past
+the rewind to a *horizon*, the creation of the oldest batch that the new rows can reach. Batches
+before it keep their stored results, and are not read.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
 from linelytics.events.replay import Replay
-from linelytics.events.strips import strip_headers
-from linelytics.events.updates import machine_order, significant_updates
+from linelytics.events.updates import machine_order, significant_updates, with_clean_names
 from linelytics.functions.sql import exprs
-from linelytics.sources.store import Store, Table
-from linelytics.streaming.history import Rewind, UpdateHistory
-from linelytics.streaming.stamps import BatchStamps
+from linelytics.sources.store import Store
+from linelytics.streaming.history import UpdateHistory
+from linelytics.streaming.rewind import Rewind
+from linelytics.streaming.stamps import BatchStamps, to_changes
 
 UNENDED_AT_REWIND = "(first_end_time < since) IS NOT TRUE"
 
@@ -31,16 +30,15 @@ class LineHistory:
         self.stamps = BatchStamps(store, self.changes, plant)
 
     def absorb(self, state: DataFrame, headers: DataFrame) -> Rewind:
-        """Store new rows and headers, and bring the significant updates up to date."""
-        rewind = self.received.absorb(state)
-        rows = self.received.since(rewind)
-        rewind.replace_tail(self.changes, significant_updates(rows, machine_order(rows), self.plant))
-        return self.stamps.absorb(headers, rewind)
+        """Store new rows, and rewind the machines whose significant updates changed or that have a new header."""
+        rewind, rows = self.received.absorb(state)
+        changed = rewind.replace_tail(self.changes, significant_updates(rows, machine_order(rows), self.plant))
+        return to_changes(rewind, changed, with_clean_names(headers))
 
-    def replay(self, batches: DataFrame, horizon: Rewind) -> Replay:
+    def replay(self, horizon: Rewind, batches: DataFrame, strips: DataFrame | None = None) -> Replay:
         """A replay that is exact for the batches and strip runs created from the horizon on."""
-        changes, headers = horizon.tail(self.changes), self.stamps.headers(horizon)
-        return Replay(changes, batches, strip_headers(headers), machine_order(changes, headers), self.plant)
+        changes = horizon.tail(self.changes)
+        return Replay(changes, batches, strips, machine_order(changes, batches), self.plant)
 
 
 def horizon_of(rewind: Rewind, *runs: DataFrame) -> Rewind:
@@ -53,10 +51,3 @@ def from_lowest(batches: DataFrame, wanted: DataFrame) -> DataFrame:
     lowest = wanted.groupBy("machine").agg(*exprs("min(batch_id) AS lowest_id"))
     reached = batches.join(lowest, "machine").where("batch_id >= lowest_id")
     return reached.selectExpr("machine", "batch_id", "created_at")
-
-
-def replace_runs(table: Table, rows: DataFrame, runs: DataFrame, key: str, horizon: Rewind) -> None:
-    """Replace what the table holds on the given batches or strip runs by their part of `rows`."""
-    # A blamed stop's episode can start a moment before its batch was created.
-    stored = table.read(horizon.first_day - timedelta(1))
-    table.replace(stored.join(runs, key, "left_semi"), rows.join(runs, key, "left_semi"))

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from linelytics.config import Plant
 from linelytics.events.replay import Replay
 from linelytics.functions.machines import in_groups
-from linelytics.functions.sql import exprs
-from linelytics.operators.rows import latest_per_key, stack
-from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, monthly
+from linelytics.operators.rows import Keys, latest_per_key
+from linelytics.session import concurrently
+from linelytics.sources.store import Store, weekly
 from linelytics.streaming.history import WriteHistory
 from linelytics.streaming.replays import LineHistory, horizon_of
+from linelytics.streaming.rewind import Rewind
 from linelytics.tracker.runs import replay_tracker
 from linelytics.tracker.scans import changed_scans
 
@@ -18,38 +18,39 @@ from linelytics.tracker.scans import changed_scans
 def update_run_tracker(store: Store, plant: Plant, state: DataFrame, headers: DataFrame, writes: DataFrame) -> None:
     """Keep `run_tracker` current, by deriving again the rows of the dates that new input can touch."""
     line, saves = LineHistory(store, plant), WriteHistory(store)
-    table = store.table("run_tracker", monthly("product_date"))
+    closed_at = f"IF(IF({in_groups(plant.cip_groups)}, end_time_cip, end_time) IS NULL, NULL, last_updated)"
+    table = store.table("run_tracker", weekly(closed_at))
     rewind, _ = concurrently(store.spark, lambda: line.absorb(state, headers), lambda: saves.absorb(writes))
     if rewind.is_total:
-        table.overwrite(_tracker(line.replay(line.stamps.restamp(rewind), rewind), saves.log.read()))
+        table.overwrite(_tracker(line.replay(rewind, line.stamps.restamp(rewind, headers)), saves.log.read()))
         return
 
-    known = line.stamps.header_table.read().selectExpr("header_id AS batch_id", "machine", "product_date")
-    scanned = materialize(writes.selectExpr("batch_id", "ts AS since").join(known, "batch_id"))
-    rewind = rewind.further(scanned.selectExpr("machine", "since"))
-    batches, stored = line.stamps.restamp(rewind), rewind.with_since(table.read())
-    dates = materialize(_first_open_dates(stored, rewind.with_since(batches), scanned, plant))
+    # The saves of a batch that is new in this increment are covered by the rewind to its header.
+    known = Keys.of(writes, "batch_id").select(line.stamps.runs.table.read())
+    scanned = known.join(writes.selectExpr("batch_id", "ts AS since"), "batch_id")
+    rewind = rewind.further(scanned.select("machine", "since"))
+    if rewind.is_empty:
+        return
+    batches = rewind.with_since(line.stamps.restamp(rewind, headers))
+    dates = _first_open_dates(rewind.tail(table, closed_at), batches, scanned)
 
     def of_open_dates(rows: DataFrame) -> DataFrame:
-        return rows.join(dates, "machine").where("product_date >= first_date").drop("first_date")
+        return dates.after(rows.where("product_date IS NOT NULL"), "product_date")
 
-    open_batches = materialize(of_open_dates(batches))
-    scans, _ = saves.of(open_batches)
-    tracker = _tracker(line.replay(batches, horizon_of(rewind, open_batches)), scans)
-    table.replace(of_open_dates(stored.drop("since")), of_open_dates(tracker))
+    open_batches = of_open_dates(line.stamps.runs.table.read())
+    horizon = horizon_of(rewind, open_batches)
+    replayed, scans = concurrently(
+        store.spark, lambda: line.stamps.since(horizon), lambda: saves.of(Keys.of(open_batches, "batch_id"))
+    )
+    tracker = _tracker(line.replay(horizon, replayed), scans)
+    table.replace(of_open_dates(table.read()), of_open_dates(tracker), ["run_key"])
 
 
-def _first_open_dates(tracker: DataFrame, batches: DataFrame, scanned: DataFrame, plant: Plant) -> DataFrame:
+def _first_open_dates(unsettled: DataFrame, batches: DataFrame, scanned: DataFrame) -> Rewind:
     """Per machine, the earliest date whose tracker row a rewound closing, sample or scan can touch."""
-    closed = f"IF({in_groups(plant.cip_groups)}, end_time_cip, end_time) IS NOT NULL AND last_updated < since"
-    candidates = (
-        tracker.where(f"NOT ({closed})"),
-        latest_per_key(batches.where("created_at < since"), ["machine"], ["batch_id"]),
-        batches.where("created_at >= since"),
-        scanned,
-    )
-    dates = stack(*(rows.selectExpr("machine", "product_date") for rows in candidates))
-    return dates.groupBy("machine").agg(*exprs("min(product_date) AS first_date"))
+    newest = latest_per_key(batches.where("created_at < since"), ["machine"], ["batch_id"])
+    candidates = (unsettled, newest, batches.where("created_at >= since"), scanned)
+    return Rewind.to_earliest(*(rows.selectExpr("machine", "timestamp(product_date) AS since") for rows in candidates))
 
 
 def _tracker(replay: Replay, writes: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from linelytics.operators.rows import stack
 from linelytics.quality.feed import health_candidates, health_events
 from linelytics.reports.performance import WINDOW_SECONDS, two_hour_performance
 from linelytics.sources.store import Store, monthly
-from linelytics.streaming.history import Rewind, UpdateHistory
+from linelytics.streaming.history import UpdateHistory
+from linelytics.streaming.rewind import Rewind
 
 
 def update_edges(store: Store, plant: Plant, state: DataFrame) -> None:
     """Keep `edges` current: step changes, signal edges and the cooldown's verdict on each pulse."""
-    history, table = UpdateHistory(store), store.table("edges", "ts")
-    rewind = history.absorb(state)
-    rows, watched = history.since(rewind), ("step", *SIGNALS)
+    table, watched = store.table("edges", "ts"), ("step", *SIGNALS)
+    rewind, rows = UpdateHistory(store).absorb(state)
     order = machine_order(rows)
     changes, order = order.settle(value_changes(with_previous(rows, order, watched), watched))
 
@@ -35,10 +35,9 @@ def update_edges(store: Store, plant: Plant, state: DataFrame) -> None:
 
 def update_feed_health(store: Store, plant: Plant, state: DataFrame) -> None:
     """Keep `feed_audit` current."""
-    history, table = UpdateHistory(store), store.table("feed_audit", "log_time")
-    rewind = history.absorb(state)
-    rows = rewind.tail(history.log)
-    candidates = health_candidates(rows)
+    table = store.table("feed_audit", "log_time")
+    rewind, rows = UpdateHistory(store).absorb(state)
+    candidates = health_candidates(rewind.after(rows))
     if not rewind.is_total:
         logged = rewind.lead_in(table, plant.heartbeat_seconds, "log_time")
         candidates = stack(candidates, logged.withColumnRenamed("log_time", "ts"))
@@ -52,10 +51,9 @@ def update_performance(store: Store, plant: Plant, state: DataFrame) -> None:
     derived again from the one that holds that predecessor.
     """
     history = UpdateHistory(store)
-    rewind = history.absorb(state)
+    rewind, rows = history.absorb(state)
     if not rewind.is_total:
-        points = stack(rewind.points, history.predecessors(rewind).selectExpr("machine", "ts AS since"))
-        rewind = Rewind.to_earliest(points.selectExpr("machine", f"{window_start('since', WINDOW_SECONDS)} AS since"))
-    rows = history.since(rewind)
+        rewind = Rewind.to_earliest(rows.selectExpr("machine", f"{window_start('ts', WINDOW_SECONDS)} AS since"))
+        rows = history.since(rewind)
     table = store.table("two_hour_performance", monthly("window_start"))
     rewind.replace_tail(table, two_hour_performance(rows, machine_order(rows), plant), "window_start")

@@ -1,64 +1,99 @@
-"""Headers received so far, and batch stamps that are carried forward instead of replayed."""
+"""The batches and strip runs of a stream, whose stamps are carried forward instead of replayed."""
 
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
 from linelytics.events.lifecycle import batch_headers, stamp_batches
-from linelytics.events.updates import machine_order, with_clean_names
+from linelytics.events.updates import EVENT_ORDER, machine_order
+from linelytics.functions.machines import RUN_END, in_groups
 from linelytics.functions.sql import exprs
-from linelytics.operators.rows import stack
+from linelytics.operators.rows import latest_per_key, stack
+from linelytics.operators.sequences import Sequencer, lowest
 from linelytics.session import materialize
-from linelytics.sources.store import Store, Table, monthly
-from linelytics.streaming.history import Rewind
+from linelytics.sources.store import Store, Table, weekly
+from linelytics.streaming.rewind import Rewind
 
+HEADER = ("batch_id", "machine", "product_date", "product_id", "created_at")
 
-class BatchStamps:
-    """The `stamp_batches` table of a stream, for the machines that meet `condition`.
 
-    `updates` is a dated table with at least all the updates that can stamp a batch.
+class Runs:
+    """A table of batches or strip runs, filed under the time `until` which each can matter.
+
+    A run matters until it is `settled`, which is SQL for a time or null, and until its machine has
+    one with a higher `key`. So an increment reads the open runs and not their predecessors.
     """
 
-    def __init__(self, store: Store, updates: Table, plant: Plant, condition: str = "true"):
-        self.updates, self.plant, self.condition = updates, plant, condition
-        self.header_table = store.table("received_headers", monthly("created_at"))
-        self.table = store.table("batch_stamps", monthly("created_at"))
+    def __init__(self, store: Store, name: str, key: str, settled: str):
+        self.table, self.key, self.settled = store.table(name, weekly("until")), key, settled
 
-    def absorb(self, headers: DataFrame, rewind: Rewind) -> Rewind:
-        """Store new headers and rewind their machines to their creation, too."""
-        wanted = with_clean_names(headers).where(self.condition)
-        self.header_table.append(wanted)
-        return rewind if rewind.is_total else rewind.further(wanted.selectExpr("machine", "created_at AS since"))
+    def since(self, rewind: Rewind) -> DataFrame:
+        """The rewound machines' runs that matter from the rewind on."""
+        return rewind.tail(self.table, "until").drop("until")
 
-    def headers(self, rewind: Rewind) -> DataFrame:
-        """All headers of the rewound machines."""
-        headers = self.header_table.read()
-        return headers if rewind.is_total else rewind.with_since(headers).drop("since")
+    def replace(self, rewind: Rewind, runs: DataFrame) -> None:
+        """Put `runs` in place of those `since` the rewind."""
+        from_highest = Sequencer.fit(["machine"], [self.key], runs).backwards()
+        dated = from_highest.scan(runs, overtaken=lowest("created_at").before).selectExpr(
+            "* EXCEPT (overtaken)",
+            f"CASE {self.settled} > overtaken WHEN true THEN {self.settled} WHEN false THEN overtaken END AS until",
+        )
+        if rewind.is_total:
+            self.table.overwrite(dated)
+        else:
+            self.table.replace(rewind.tail(self.table, "until"), dated, [self.key])
 
-    def stored(self, rewind: Rewind) -> DataFrame:
-        """The rewound machines' batches as they are stored now, with `since`."""
-        return rewind.with_since(self.table.read())
 
-    def restamp(self, rewind: Rewind) -> DataFrame:
-        """Bring the stamps of the rewound machines' batches up to date, and return those batches.
+def to_changes(rewind: Rewind, changed: DataFrame, headers: DataFrame) -> Rewind:
+    """Rewind each machine to its earliest changed update or new header. A total rewind stays total."""
+    if rewind.is_total:
+        return rewind
+    return Rewind.to_earliest(
+        changed.selectExpr("machine", "ts AS since"), headers.selectExpr("machine", "created_at AS since")
+    )
+
+
+class BatchStamps:
+    """The `stamp_batches` table of a stream.
 
-        Stamps before the rewind are final, and replaying just the updates that made them gives
-        them again. Real updates are only needed from the last time a batch first ended, since a
-        new cleaning can freeze any run end after that.
+    `updates` is a dated table with at least all the updates that can stamp a batch. By default, a
+    batch is settled by its end, or on a CIP machine once the cooldown after its cleaning is over.
+    """
+
+    def __init__(self, store: Store, updates: Table, plant: Plant, settled: str | None = None):
+        self.updates, self.plant = updates, plant
+        cooled_down = f"end_time_cip + INTERVAL {plant.cip_cooldown_seconds} SECONDS"
+        settled = settled or f"IF({in_groups(plant.cip_groups)}, {cooled_down}, first_end_time)"
+        self.runs = Runs(store, "batch_stamps", "batch_id", f"IF(machine IS NULL, created_at, {settled})")
+
+    def restamp(self, rewind: Rewind, headers: DataFrame) -> DataFrame:
+        """Add the new `headers`' batches, bring those that matter since the rewind up to date, and return them.
+
+        Stamps before the rewind are final, and replaying just the updates that made them gives them again.
         """
-        headers = self.headers(rewind)
         if rewind.is_total:
-            self.table.overwrite(self._stamp(self.updates.read(), headers))
-            return self.table.read()
-        stored = self.stored(rewind)
-        ended = stored.where("first_end_time < since")
-        resume = rewind.further(ended.groupBy("machine").agg(*exprs("max(first_end_time) AS since")))
-        updates = stack(resume.before(_stamping_updates(stored)), resume.tail(self.updates))
-        batches = materialize(self._stamp(materialize(updates), headers))
-        rewind.replace_machines(self.table, batches)
+            batches = self._stamp(self.updates.read(), batch_headers(headers))
+        else:
+            stored = self.runs.since(rewind)
+            earlier = stack(rewind.before(_stamping_updates(stored)), self._last_run_ends(rewind, stored))
+            updates = materialize(stack(earlier, rewind.tail(self.updates)))
+            batches = self._stamp(updates, stack(stored.select(*HEADER), batch_headers(headers)))
+        # These two depend on which other batches were stamped alongside.
+        self.runs.replace(rewind, batches.drop("awaiting_after_end", "awaiting_after_cip"))
         return batches
 
+    def since(self, horizon: Rewind) -> DataFrame:
+        """The batches that decide who owns each update from the horizon on."""
+        stored = self.runs.since(horizon)
+        return self._stamp(_stamping_updates(stored), stored.select(*HEADER))
+
+    def _last_run_ends(self, rewind: Rewind, stored: DataFrame) -> DataFrame:
+        """The last run end before the rewind, where a later one has replaced it. A late cleaning would keep it."""
+        moved = rewind.with_since(stored).where("first_end_time < since AND end_time >= since")
+        searched = Rewind.to_earliest(moved.groupBy("machine").agg(*exprs("max(first_end_time) AS since")))
+        return latest_per_key(rewind.before(searched.tail(self.updates).where(RUN_END)), ["machine"], EVENT_ORDER)
+
     def _stamp(self, updates: DataFrame, headers: DataFrame) -> DataFrame:
-        return stamp_batches(updates, batch_headers(headers), machine_order(updates, headers), self.plant)
+        return materialize(stamp_batches(updates, headers, machine_order(updates, headers), self.plant))
 
 
 def _stamping_updates(batches: DataFrame) -> DataFrame:

@@ -69,6 +69,8 @@ def deliveries(seed: int) -> list[dict[str, list[dict]]]:
         parts[0]["run_headers"].append(header)
     for part, second, step in ((0, 10, 10), (0, 20, 13), (0, 100, 14), (0, 200, 0), (1, 400, 14)):
         parts[part]["machine_state"].append(dict.fromkeys(SIGNALS, True) | update(-second, second, step, "M99"))
+    for part in parts:
+        part["machine_state"].append(update(-1, 0, machine=None))
     return parts
 
 
@@ -102,6 +104,15 @@ def test_side_table_equals_batch(spark, history, stream, table):
     assert_same_rows(Store(spark, str(output / stream)).read(table), steps[-1][1][table])
 
 
+def test_the_quarantine_holds_each_nameless_row_once(spark, history):
+    state = (row for delivery in deliveries(seed=2) for row in delivery["machine_state"])
+    nameless = {row["seq"] for row in state if not (row["machine"] or "").strip(" ")}
+
+    quarantine = Store(spark, str(history[0] / "stream_line_events")).read("quarantine")
+
+    assert values_of(quarantine, "seq") == [(seq,) for seq in sorted(nameless)]
+
+
 def test_a_late_row_rewrites_only_the_days_it_changes(spark, tmp_path):
     day, output = 86_400, str(tmp_path / "out")
     source = add_files(tmp_path, machine_state=[update(1, 0), update(2, 2 * day + 30), update(3, 3 * day)])
