@@ -14,7 +14,7 @@ from linelytics.functions.sql import exprs, sums
 from linelytics.operators.rows import Keys, stack
 from linelytics.operators.sequences import Sequencer
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, monthly, weekly
+from linelytics.sources.store import Store, weekly
 from linelytics.streaming.history import UpdateHistory
 from linelytics.streaming.rewind import Rewind
 from linelytics.streaming.stamps import BatchStamps, Runs, to_changes
@@ -73,7 +73,7 @@ def _recount(
     with_counts: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
     """Judge the rewound pulses, and store the `runs` with their splice counts corrected by the difference."""
-    table, splices = store.table(name, monthly("start_time")), store.table(f"{name}_splices", weekly("ts"))
+    table, splices = store.table(name, weekly("start_time")), store.table(f"{name}_splices", weekly("ts"))
     if rewind.is_total:
         splices.overwrite(polling.counted_splices(pulses, order, plant))
         table.overwrite(with_counts(runs, polling.splice_counts(splices.read())))
