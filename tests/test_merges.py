@@ -2,7 +2,7 @@
 
 import pytest
 
-from linelytics.plans import audits
+from linelytics.plans import corrections
 from linelytics.sources.store import Store
 from tests.support.duck import sql_rows
 from tests.support.sequential import pick
@@ -87,7 +87,7 @@ def test_the_guard_stores_effective_counters_and_its_restores(runs, plant_dir, e
 def test_a_repair_preview_writes_nothing_and_can_spare_uncleaned_batches(spark, plant_dir, tmp_path):
     cleaned = {row["batch_id"] for row in read_rows(plant_dir, "batch_records") if row["end_time_cip"]}
 
-    preview = audits.counter_repair(spark, plant_dir, str(tmp_path), preview=True, cleaned_only=True)
+    preview = corrections.counter_repair(spark, plant_dir, str(tmp_path), preview=True, cleaned_only=True)
 
     assert_same_rows(preview, [row for row in sql_rows(plant_dir, "counter_repair") if row["batch_id"] in cleaned])
     assert not list(tmp_path.iterdir())
