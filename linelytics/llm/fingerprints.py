@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linelytics.functions.sql import exprs
 from linelytics.llm.corpus import with_fields
 from linelytics.llm.text_arrays import Ragged, hash_shingles, hash_words, map_texts, mix
+from linelytics.operators.rows import lookup
 
 # The chance, at most, that a pair exactly at the threshold is ruled out by its signatures.
 SIGNATURE_MISS = 1e-7
@@ -110,7 +111,7 @@ def shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """Join signatures on their bands: `(bucket, doc_id, anchor, members)` wherever documents share one.
 
     A bucket's anchor is its smallest `doc_id`. No pairs are formed, and a hot bucket is counted
-    map-side and joined like any skewed key.
+    map-side and spread over several tasks by the join.
     """
     width = 4 * minhash.band_rows
     starts = f"explode(sequence(1, {width * minhash.bands}, {width})) AS at"
@@ -118,7 +119,7 @@ def shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
         f"xxhash64(at, substring(signature, at, {width})) AS bucket", "doc_id"
     )
     buckets = bands.groupBy("bucket").agg(*exprs("min(doc_id) AS anchor", "count(*) AS members"))
-    return bands.join(buckets.where("members > 1"), "bucket")
+    return lookup(bands, buckets.where("members > 1"), ["bucket"])
 
 
 def verify_signatures(pairs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:

@@ -16,7 +16,7 @@ from linelytics.llm.corpus import one_row_per_id
 from linelytics.llm.fingerprints import MinHash, shared_buckets, verify_jaccard, verify_signatures, with_fingerprints
 from linelytics.llm.open_buckets import BLOCK_SHINGLES, missed_links
 from linelytics.llm.stars import relabel, star_components
-from linelytics.llm.workspace import Workspace, broadcast_if_small
+from linelytics.llm.workspace import RowBound, Workspace, broadcast_if_small
 from linelytics.session import materialize
 
 
@@ -45,29 +45,30 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _components(texts: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
     with Workspace(texts.sparkSession) as work:
         sketches = work.store(with_fingerprints(texts, minhash).drop("text"))
-        documents = work.store(_group_equal_sets(sketches))
+        count = sketches.count()
+        documents = work.store(_group_equal_sets(sketches, RowBound(count)))
         represented = documents.where("n_shingles = 0 OR component_id <> doc_id").select("doc_id")
         distinct = sketches.join(broadcast_if_small(represented), "doc_id", "left_anti")
 
-        members = work.store(shared_buckets(distinct, minhash))
-        candidates = broadcast_if_small(work.store(members.select("doc_id").distinct()))
+        members = work.store(RowBound(count * minhash.bands).packed(shared_buckets(distinct, minhash)))
+        bound = RowBound(members.count())
+        candidates = broadcast_if_small(work.store(bound.packed(members.select("doc_id").distinct())))
         shingles = minhash.shingle_set("text").alias("shingles")
         sets = work.store(texts.join(candidates, "doc_id", "left_semi").select("doc_id", shingles))
 
-        with_anchors = members.where("doc_id <> anchor").selectExpr("doc_id AS a", "anchor AS b").distinct()
-        plausible = verify_signatures(with_anchors, sketches.join(candidates, "doc_id", "left_semi"), minhash)
-        anchored = star_components(verify_jaccard(plausible, sets, minhash), work)
+        pairs = members.where("doc_id <> anchor").selectExpr("doc_id AS a", "anchor AS b").distinct()
+        plausible = verify_signatures(bound.join_side(pairs), sketches.join(candidates, "doc_id", "left_semi"), minhash)
+        anchored = star_components(verify_jaccard(bound.join_side(plausible), sets, minhash), work)
 
         # In a bucket of two, the comparison with the anchor was the only one to make.
         crowded = members.where("members > 2").selectExpr("bucket", "doc_id", "doc_id AS component")
-        missed = missed_links(relabel(crowded, "component", anchored), sets, minhash.min_percent, block_shingles, work)
+        missed = missed_links(relabel(crowded, "component", anchored), sets, minhash, block_shingles, bound, work)
         for components in (anchored, star_components(missed, work)):
             documents = relabel(documents, "component_id", components)
         return materialize(documents.selectExpr("*", "doc_id = component_id AS kept"))
 
 
-def _group_equal_sets(sketches: DataFrame) -> DataFrame:
-    firsts = sketches.groupBy("set_digest").agg(*exprs("min(doc_id) AS first_id"))
-    return sketches.join(firsts, "set_digest").selectExpr(
-        "doc_id", "n_shingles", "IF(n_shingles = 0, doc_id, first_id) AS component_id"
-    )
+def _group_equal_sets(sketches: DataFrame, bound: RowBound) -> DataFrame:
+    firsts = sketches.groupBy("set_digest").agg(*exprs("min(doc_id) AS first_id", "count_if(n_shingles > 0) AS copies"))
+    grouped = bound.lookup(sketches, firsts.where("copies > 1"), ["set_digest"], "left")
+    return grouped.selectExpr("doc_id", "n_shingles", "coalesce(first_id, doc_id) AS component_id")

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linelytics.functions.sql import exprs
-from linelytics.llm.workspace import Workspace, broadcast_if_small
+from linelytics.llm.fingerprints import MinHash
+from linelytics.llm.workspace import RowBound, Workspace, broadcast_if_small
 
 # A tile holds two blocks of about this many shingles.
 BLOCK_SHINGLES = 500_000
@@ -22,30 +23,34 @@ MIN_DOCUMENT_WEIGHT = 1_000
 MATRIX_COLUMNS = 4_096
 
 
-def missed_links(members: DataFrame, sets: DataFrame, percent: int, block_shingles: int, work: Workspace) -> DataFrame:
-    """Links `(a, b)` between the components of `members`, given as `(bucket, doc_id, component)`."""
-    grouped = work.store(_open_groups(members))
+def missed_links(
+    members: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int, bound: RowBound, work: Workspace
+) -> DataFrame:
+    """Links `(a, b)` between the components of `members`, given as at most `bound` `(bucket, doc_id, component)`."""
+    percent = minhash.min_percent
+    grouped = work.store(bound.packed(_open_groups(members, bound)))
     own_sets = sets.join(broadcast_if_small(grouped.select("doc_id")), "doc_id", "left_semi")
-    viable = work.store(_able_to_link(grouped, work.store(_sharing(own_sets)), percent))
+    viable = work.store(_able_to_link(grouped, work.store(bound.packed(_sharing(own_sets))), percent, bound))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, percent)
 
-    placed = work.store(_place_in_tiles(viable, block_shingles))
-    filled = sets.join(broadcast_if_small(placed), "doc_id")
+    filled = sets.join(bound.join_side(_place_in_tiles(viable, block_shingles, bound)), "doc_id")
     paired = filled.selectExpr("*", "explode(sequence(0, partners - 1)) AS other").where("other <> block OR alone")
-    tiles = paired.selectExpr("main", "least(block, other) AS low", "greatest(block, other) AS high", "component", "shingles")
-    return tiles.groupBy("main", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    tile = ("main", "least(block, other) AS low", "greatest(block, other) AS high")
+    tiles = paired.selectExpr(*tile, "component", "shingles").groupBy("main", "low", "high")
+    return tiles.applyInArrow(compare, "a bigint, b bigint")
 
 
-def _open_groups(members: DataFrame) -> DataFrame:
+def _open_groups(members: DataFrame, bound: RowBound) -> DataFrame:
     """`(main, doc_id, component)`: open buckets, pooled where they have the same largest component.
 
     One group of near copies fills a bucket in every band. Pooling compares it once.
     """
     shares = members.groupBy("bucket", "component").count()
-    buckets = shares.groupBy("bucket").agg(*exprs("max(struct(count, component)).component AS main", "count(*) AS parts"))
-    return members.join(buckets.where("parts > 1"), "bucket").select("main", "doc_id", "component").distinct()
+    largest = "max(struct(count, component)).component AS main"
+    buckets = shares.groupBy("bucket").agg(*exprs(largest, "count(*) AS parts")).where("parts > 1")
+    return bound.lookup(members, buckets, ["bucket"]).select("main", "doc_id", "component").distinct()
 
 
 def _sharing(sets: DataFrame) -> DataFrame:
@@ -57,15 +62,16 @@ def _sharing(sets: DataFrame) -> DataFrame:
     return whole.unionByName(private).groupBy("doc_id").agg(*exprs("sum(size) AS size", "sum(size - private) AS shared"))
 
 
-def _able_to_link(grouped: DataFrame, sharing: DataFrame, percent: int) -> DataFrame:
+def _able_to_link(grouped: DataFrame, sharing: DataFrame, percent: int, bound: RowBound) -> DataFrame:
     """Drop members that would miss the threshold even if the group's smallest set had all they share."""
-    sized = grouped.join(sharing, "doc_id")
+    sized = grouped.join(bound.join_side(sharing), "doc_id")
     smallest = sized.groupBy("main").agg(*exprs("min(size) AS smallest"))
-    viable = sized.join(smallest, "main").where(f"100 * shared >= {percent} * (size + greatest(smallest - shared, 0))")
+    could_reach = f"100 * shared >= {percent} * (size + greatest(smallest - shared, 0))"
+    viable = bound.lookup(sized, smallest, ["main"]).where(could_reach)
     return viable.selectExpr("main", "doc_id", "component", f"greatest(size, {MIN_DOCUMENT_WEIGHT}) AS weight")
 
 
-def _place_in_tiles(viable: DataFrame, block_shingles: int) -> DataFrame:
+def _place_in_tiles(viable: DataFrame, block_shingles: int, bound: RowBound) -> DataFrame:
     """Deal each group into blocks, outsiders first, and say how many of the first blocks each must meet."""
     groups = viable.groupBy("main").agg(
         *exprs(
@@ -74,7 +80,7 @@ def _place_in_tiles(viable: DataFrame, block_shingles: int) -> DataFrame:
             "min(component) < max(component) AS is_open",
         )
     )
-    return viable.join(groups.where("is_open"), "main").selectExpr(
+    return bound.lookup(viable, groups.where("is_open"), ["main"]).selectExpr(
         "main",
         "doc_id",
         "component",

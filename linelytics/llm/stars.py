@@ -8,21 +8,22 @@ place, and no step adds edges. An edge points from a `node` to a smaller `root`.
 from pyspark.sql import DataFrame
 
 from linelytics.functions.sql import exprs
-from linelytics.llm.workspace import Workspace
+from linelytics.llm.workspace import RowBound, Workspace, broadcast_if_small
 
 
 def star_components(links: DataFrame, work: Workspace) -> DataFrame:
     """`(node, root)` for each node of the undirected links `(a, b)` that can reach a smaller one, its smallest."""
     pointing_down = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = work.store(pointing_down.distinct())
-    while not _are_stars(edges):
-        edges = work.store(_small_star(_large_star(edges)))
+    bound = RowBound(edges.count())
+    while not _are_stars(edges, bound):
+        edges = work.store(bound.packed(_small_star(_large_star(edges, bound), bound)))
     return edges
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace each node in `column` by the root of its component."""
-    joined = rows.join(components.withColumnRenamed("node", column), column, "left")
+    joined = rows.join(broadcast_if_small(components.withColumnRenamed("node", column)), column, "left")
     return joined.selectExpr(*(f"coalesce(root, {name}) AS {name}" if name == column else name for name in rows.columns))
 
 
@@ -30,20 +31,20 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(*exprs("min(root) AS lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, bound: RowBound) -> DataFrame:
     """Every node hands its larger neighbours to its lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
+    joined = bound.lookup(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), ["root"], "left")
     return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, bound: RowBound) -> DataFrame:
     """Every node hands its smaller neighbours, and itself, to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = bound.lookup(edges, _lowest_neighbours(edges), ["node"])
     return joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, bound: RowBound) -> bool:
     """Whether every node that points to a root has no other edge."""
     ends = edges.selectExpr("posexplode(array(root, node)) AS (points, node)")
     degrees = ends.groupBy("node").agg(*exprs("max(points) AS points", "count(*) AS degree"))
-    return degrees.where("points = 1 AND degree > 1").isEmpty()
+    return bound.packed(degrees).where("points = 1 AND degree > 1").isEmpty()

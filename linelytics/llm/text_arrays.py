@@ -66,9 +66,8 @@ def runs(texts: pa.Array) -> Iterator[list[bytes]]:
 def map_texts(compute: Callable[[list[bytes]], pa.Array], result_type: str, text: Column | str) -> Column:
     """A column that `compute` derives from `text`, one run of texts at a time."""
 
-    def over_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, runs(batch))
+    def over_runs(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts) for texts in runs(batch)])
 
     # Otherwise the optimizer copies the call into any filter on its result, and it runs twice.
     return F.arrow_udf(over_runs, result_type).asNondeterministic()(text)

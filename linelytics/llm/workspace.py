@@ -1,15 +1,19 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linelytics.operators.rows import lookup
 from linelytics.session import scratch_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_ROWS = 1_000_000
+ROWS_PER_FILE = 250_000
 
 
 def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
@@ -50,3 +54,24 @@ class Workspace:
 def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A stored table of narrow rows as a join side: broadcast up to `max_rows`, shuffled beyond."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+@dataclass(frozen=True)
+class RowBound:
+    """A counted limit on the rows of some narrow tables, which lets steps on them be sized before they run."""
+
+    rows: int
+
+    def packed(self, table: DataFrame) -> DataFrame:
+        """The table in no more partitions, and so no more files, than it can fill."""
+        return table.coalesce(self.rows // ROWS_PER_FILE + 1)
+
+    def join_side(self, table: DataFrame) -> DataFrame:
+        """The table broadcast if the bound allows it, and otherwise left to be shuffled."""
+        return F.broadcast(self.packed(table)) if self.rows <= BROADCAST_ROWS else table
+
+    def lookup(self, rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join a bounded per-key aggregate onto rows whose keys may be hot, by broadcast or by splitting those keys."""
+        if self.rows <= BROADCAST_ROWS:
+            return rows.join(self.join_side(summary), list(keys), how)
+        return lookup(rows, summary, keys, how)

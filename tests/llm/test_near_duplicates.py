@@ -9,7 +9,7 @@ from linelytics.llm.fingerprints import MinHash
 from linelytics.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from linelytics.llm.open_buckets import BLOCK_SHINGLES
 from linelytics.llm.stars import star_components
-from linelytics.llm.workspace import Workspace
+from linelytics.llm.workspace import BROADCAST_ROWS, Workspace
 from tests.llm.samples import by_id, components_by_all_pairs, edited, prose, shingle_set, smallest_reachable, table
 
 
@@ -26,8 +26,9 @@ def tangled_texts() -> dict[int, str]:
     return {3 * place - 100: text for place, text in enumerate(texts)}
 
 
-@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 20_000])
-def test_groups_equal_those_of_comparing_all_pairs(spark, block_shingles):
+@pytest.mark.parametrize(("block_shingles", "broadcast_rows"), [(BLOCK_SHINGLES, BROADCAST_ROWS), (20_000, 0)])
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, block_shingles, broadcast_rows):
+    monkeypatch.setattr("linelytics.llm.workspace.BROADCAST_ROWS", broadcast_rows)
     texts = tangled_texts()
     found = by_id(find_near_duplicates(table(spark, texts.items()), MinHash(3, 85), block_shingles))
 

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from linelytics.llm import jobs
 from linelytics.llm.corpus import read_table
