@@ -46,7 +46,8 @@ class Layout:
 def message_list(field: str, role: str, text: str) -> str:
     """The mapping for a list of messages. `role` and `text` are SQL over one `message`."""
     aliases = " ".join(f"WHEN {literal(alias)} THEN {literal(name)}" for alias, name in ROLE_ALIASES.items())
-    return f"transform({field}, (message, turn) -> struct(turn, CASE lower({role}) {aliases} ELSE lower({role}) END, {text}))"
+    canonical = f"CASE lower({role}) {aliases} ELSE lower({role}) END"
+    return f"transform({field}, (message, turn) -> struct(turn, {canonical}, {text}))"
 
 
 def exchange(prompt_fields: Sequence[str], reply_field: str) -> str:
@@ -135,7 +136,9 @@ def turns_from_json(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     )
     choices = []
     for layout in layouts:
-        present = ", ".join(f"IF({_has_value(f'`{layout.name}`', path)}, {literal(path)}, NULL)" for path in layout.paths)
+        present = ", ".join(
+            f"IF({_has_value(f'`{layout.name}`', path)}, {literal(path)}, NULL)" for path in layout.paths
+        )
         fits = one_of(f"sha2(concat_ws(',', {present}), 256)", layout.fingerprints)
         turns = f"CAST({layout.turns} AS {_TURNS_TYPE})"
         for field in DataType.fromDDL(layout.schema).names:

@@ -51,7 +51,8 @@ def render_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
     """
     filled = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
     header = f"concat({literal(template.opening)}, {template.escape('role')}, {literal(template.divider)})"
-    return filled.selectExpr("conv_id", "turn", "role", f"{header} AS header", f"{template.escape('text')} AS body").selectExpr(
+    escaped = filled.selectExpr("conv_id", "turn", "role", f"{header} AS header", f"{template.escape('text')} AS body")
+    return escaped.selectExpr(
         "* EXCEPT (header, body)",
         f"concat(header, body, {literal(template.closing)}, '\\n') AS segment",
         "length(header) AS text_start",
@@ -73,10 +74,11 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
     gathered = placed.groupBy("conv_id").agg(
         F.expr("sort_array(collect_list(struct(start, text_length AS length, role, segment))) AS turns")
     )
+    replies = f"filter(turns, turn -> turn.role = '{ASSISTANT}')"
     return gathered.selectExpr(
         "conv_id",
         "array_join(turns.segment, '') AS formatted",
-        f"transform(filter(turns, turn -> turn.role = '{ASSISTANT}'), turn -> struct(turn.start, turn.length)) AS loss_spans",
+        f"transform({replies}, turn -> struct(turn.start, turn.length)) AS loss_spans",
     )
 
 

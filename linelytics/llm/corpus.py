@@ -4,13 +4,14 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linelytics.session import materialize, prepare
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "embeddings": "vec_id bigint, embedding array<double>, label int",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
@@ -20,7 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return prepare(spark).read.schema(SCHEMAS[table]).parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
+    """The table's declared columns, widened to their declared types."""
+    stored = prepare(spark).read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
+    return stored.to(StructType.fromDDL(SCHEMAS[table]))
 
 
 def word_count(text: str = "text") -> Column:

@@ -46,7 +46,9 @@ def default_vocabulary() -> Vocabulary:
 def weights_in_turn(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
     """`(source, weight)`: the weights dealt out again and again to the sources in order of name, null last."""
     turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(weights)}"
-    return docs.select("source").distinct().selectExpr("source", f"array({', '.join(map(literal, weights))})[{turn}] AS weight")
+    return docs.select("source").distinct().selectExpr(
+        "source", f"array({', '.join(map(literal, weights))})[{turn}] AS weight"
+    )
 
 
 def personal_data_surrogates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,7 +62,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
     mixed = mix_sources(sized, weights_in_turn(sized), F.col("size"))
-    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies")
+    return mixed.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
+    )
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
@@ -102,6 +106,10 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, source_dir, "documents"), MinHash(shingle_words=3, min_percent=85))
 
 
-def url_verdicts(spark: SparkSession, source_dir: str, *, rules: Sequence[tuple[str, str, str]] = URL_RULES) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, source_dir: str, *, rules: Sequence[tuple[str, str, str]] = URL_RULES
+) -> DataFrame:
     """Whether each page is allowed or blocked by its URL, and by which rule."""
-    return url_filter.judge_urls(read_table(spark, source_dir, "pages"), spark.createDataFrame(rules, url_filter.RULE_SCHEMA))
+    return url_filter.judge_urls(
+        read_table(spark, source_dir, "pages"), spark.createDataFrame(rules, url_filter.RULE_SCHEMA)
+    )

@@ -137,7 +137,9 @@ def _with_evidence(counts: DataFrame, total0: int, total1: int, smoothing: Smoot
     rate0, rate1, pooled = f"(n0 / {total0})", f"(n1 / {total1})", f"((n0 + n1) / {total0 + total1})"
     statistic = f"2 * (IF(n0 > 0, n0 * ln({rate0} / {pooled}), 0) + IF(n1 > 0, n1 * ln({rate1} / {pooled}), 0))"
     differs = f"greatest({rate0}, {rate1}) >= {smoothing.min_ratio} * least({rate0}, {rate1})"
-    return counts.selectExpr("*", f"IF({differs} AND {statistic} >= {smoothing.min_evidence}, {statistic}, 0) AS evidence")
+    return counts.selectExpr(
+        "*", f"IF({differs} AND {statistic} >= {smoothing.min_evidence}, {statistic}, 0) AS evidence"
+    )
 
 
 def _per_class(table: pa.Table, stem: str) -> np.ndarray:

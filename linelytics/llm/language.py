@@ -51,7 +51,9 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
 
-    partial_counts = examples.mapInArrow(lambda batches: _count_ngrams(batches, languages), "lang int, bucket int, n bigint")
+    partial_counts = examples.mapInArrow(
+        lambda batches: _count_ngrams(batches, languages), "lang int, bucket int, n bigint"
+    )
     totals = partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), BUCKETS), np.float32)
     counts[totals["lang"].to_numpy(), totals["bucket"].to_numpy()] = totals["n"].to_numpy()

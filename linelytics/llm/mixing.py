@@ -101,7 +101,8 @@ def _share_budget(histogram: DataFrame, weights: DataFrame, mix: Mix) -> DataFra
     sources = sizes.join(positive.agg(*exprs("CAST(sum(weight) AS double) AS weight")), "key", "left")
     cap = f"IF(weight IS NULL, 0, {mix.max_repeats} * source_size)"
     capped_first = f"(ORDER BY {cap} / weight, key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    budget_left = f"{literal(float(mix.budget_share))} * sum(source_size) OVER () - coalesce(sum({cap}) OVER {capped_first}, 0)"
+    budget = f"{literal(float(mix.budget_share))} * sum(source_size) OVER ()"
+    budget_left = f"{budget} - coalesce(sum({cap}) OVER {capped_first}, 0)"
     weight_left = f"sum(weight) OVER (ORDER BY {cap} / weight DESC, key DESC)"
     levels = sources.selectExpr("*", f"({budget_left}) / {weight_left} AS level")
     return levels.selectExpr(
@@ -168,8 +169,11 @@ def _plan_rounding(narrow: DataFrame, tilts: DataFrame, mix: Mix, work: Workspac
         f"IF({rule.can_round_up}, size, 0) AS optional",
         f"bigint(ceil(size * ({rule.rate} % 1))) AS likely",
     )
-    strata = rated.groupBy("key", "target", "stratum").agg(*exprs("sum(certain) AS certain", "sum(optional) AS optional"))
-    taken_before = "sum(certain) OVER (PARTITION BY key) + sum(optional) OVER (PARTITION BY key ORDER BY stratum) - optional"
+    strata = rated.groupBy("key", "target", "stratum").agg(
+        *exprs("sum(certain) AS certain", "sum(optional) AS optional")
+    )
+    rounded_up_before = "sum(optional) OVER (PARTITION BY key ORDER BY stratum) - optional"
+    taken_before = f"sum(certain) OVER (PARTITION BY key) + {rounded_up_before}"
     unfilled = strata.selectExpr("key", "stratum", f"target - ({taken_before}) AS room").where("room > 0")
     last = work.store(unfilled.groupBy("key").agg(*exprs("max(stratum) AS stratum", "min(room) AS room")))
 
@@ -183,7 +187,9 @@ def _fill_room(undecided: DataFrame) -> DataFrame:
 
     A document is taken if at least half of it fits beside what the smaller ones are expected to add.
     """
-    offers = undecided.groupBy("key", "room", "priority").agg(*exprs("sum(optional) AS tokens", "sum(likely) AS likely"))
+    offers = undecided.groupBy("key", "room", "priority").agg(
+        *exprs("sum(optional) AS tokens", "sum(likely) AS likely")
+    )
     up_to_here = "OVER (PARTITION BY key ORDER BY tokens, priority)"
     share_of_room = f"room * (sum(likely) {up_to_here} - likely) / sum(likely) OVER (PARTITION BY key)"
     offers = offers.selectExpr("*", f"least({share_of_room}, sum(tokens) {up_to_here} - tokens) AS reserved")

@@ -101,10 +101,13 @@ def has_personal_data(text: str) -> str:
 def name_parts(text: str) -> str:
     """An array of `(spelling, identity, kind)` for each part of each person's name, also in capitals."""
     people = f"array_distinct(regexp_extract_all({text}, {literal(_START + _PERSON + _END)}, 0))"
-    by_title = " ".join(f"WHEN person RLIKE {literal(f'^(?:{titles})[. ]')} THEN '{kind}'" for kind, titles in TITLES.items())
+    by_title = " ".join(
+        f"WHEN person RLIKE {literal(f'^(?:{titles})[. ]')} THEN '{kind}'" for kind, titles in TITLES.items()
+    )
     kind = f"""coalesce({_gender_of("part")},
         IF(place = size(parts) - 1, '{SURNAME}', coalesce({_gender_of("parts[0]")}, CASE {by_title} END)))"""
-    spellings = f"transform(array(part, upper(part)), spelling -> struct(spelling, lower(part) AS identity, {kind} AS kind))"
+    described = f"struct(spelling, lower(part) AS identity, {kind} AS kind)"
+    spellings = f"transform(array(part, upper(part)), spelling -> {described})"
     parts = f"split(regexp_replace(person, {literal('^' + _TITLE)}, ''), ' ')"
     of_person = bind(parts, "parts", f"flatten(transform(parts, (part, place) -> {spellings}))")
     return f"flatten(transform({people}, person -> {of_person}))"
@@ -126,7 +129,9 @@ def describe_mention(mention: str, names: str) -> str:
         whole = literal(rf"\A({form.lead})({form.value})\z")
         lead = f"regexp_extract({mention}, {whole}, 1)"
         described = f"struct('{form.kind}' AS kind, {lead} AS lead, value AS value, {form.identity} AS identity)"
-        cases.append(f"WHEN {mention} RLIKE {whole} THEN {bind(f'regexp_extract({mention}, {whole}, 2)', 'value', described)}")
+        cases.append(
+            f"WHEN {mention} RLIKE {whole} THEN {bind(f'regexp_extract({mention}, {whole}, 2)', 'value', described)}"
+        )
     first_named = f"element_at({names}, CAST(array_position({names}.spelling, {mention}) AS int))"
     as_name = f"struct(name.kind AS kind, '' AS lead, {mention} AS value, name.identity AS identity)"
     return f"CASE {' '.join(cases)} ELSE {bind(first_named, 'name', as_name)} END"

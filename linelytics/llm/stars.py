@@ -6,6 +6,7 @@ place, and no step adds edges. An edge points from a `node` to a smaller `root`.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linelytics.functions.sql import exprs
 from linelytics.llm.workspace import RowBound, Workspace, broadcast_if_small
@@ -24,7 +25,7 @@ def star_components(links: DataFrame, work: Workspace) -> DataFrame:
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace each node in `column` by the root of its component."""
     joined = rows.join(broadcast_if_small(components.withColumnRenamed("node", column)), column, "left")
-    return joined.selectExpr(*(f"coalesce(root, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return joined.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -85,13 +85,14 @@ def keyed_hash(key: bytes, message: str) -> str:
 
 def surrogate(key: bytes, attempt: int) -> str:
     """A stand-in for the entity, written the way its `identity` is."""
-    digits = f"transform(array_repeat(0, {2 * (attempt + 1 - LONGER_ATTEMPT)}), (_, at) -> string({_draw(10, '-1 - at')}))"
+    added = max(2 * (attempt + 1 - LONGER_ATTEMPT), 0)
+    digits = f"transform(array_repeat(0, {added}), (_, at) -> string({_draw(10, '-1 - at')}))"
     by_form = f"""CASE
         WHEN kind = 'email' THEN {_email(key)}
         WHEN kind = 'card' THEN {_card()}
         WHEN kind = 'iban' THEN {_iban()}
         WHEN kind = 'ipv4' THEN {_ipv4(attempt)}
-        WHEN kind IN ('phone', 'national_id') THEN string(2 + {_draw(7, "'first'")}) || {_scramble("substring(identity, 2)")}
+        WHEN kind IN ('phone', 'national_id') THEN {_issued_number()}
         WHEN identity RLIKE '^[0-9a-f:]+$' THEN {_scramble("identity", letters="abcdef")}
         ELSE {_scramble("identity")} END"""
     return f"IF({one_of('kind', NAME_KINDS)}, {_name(attempt)}, {by_form} || array_join({digits}, ''))"
@@ -124,7 +125,9 @@ def _pick(options: list[str] | str, salt: str, seed: str = "seed") -> str:
 def _scramble(value: str, letters: str | None = None, seed: str = "seed") -> str:
     """Replace each digit by a digit and each letter by one of its script and case."""
     by_script = _by_script("symbol", {name: _pick(s.consonants + s.vowels, "at", seed) for name, s in SCRIPTS.items()})
-    letter = bind(_pick(letters, "at", seed) if letters else by_script, "new", "IF(symbol <> lower(symbol), upper(new), new)")
+    letter = bind(
+        _pick(letters, "at", seed) if letters else by_script, "new", "IF(symbol <> lower(symbol), upper(new), new)"
+    )
     replaced = f"""CASE
         WHEN symbol RLIKE '[0-9]' THEN string({_draw(10, "at", seed)})
         WHEN symbol RLIKE {literal(SLOT)} THEN {letter}
@@ -133,7 +136,9 @@ def _scramble(value: str, letters: str | None = None, seed: str = "seed") -> str
 
 
 def _by_script(value: str, results: dict[str, str]) -> str:
-    cases = (f"WHEN {value} RLIKE {literal(rf'\p{{Is{name}}}')} THEN {results[name]}" for name in SCRIPTS if name != "Latin")
+    cases = (
+        f"WHEN {value} RLIKE {literal(rf'\p{{Is{name}}}')} THEN {results[name]}" for name in SCRIPTS if name != "Latin"
+    )
     return f"CASE {' '.join(cases)} ELSE {results['Latin']} END"
 
 
@@ -147,7 +152,8 @@ def _name(attempt: int) -> str:
         if attempt < LOOSER_ATTEMPT:
             by_kind |= {kind: _pick(names[name].lower().split(), "0") for kind, names in GIVEN_NAMES.items()}
         gendered = f"IF(kind = '{SURNAME}' AND identity RLIKE {literal(script.feminine)}, '{FEMALE_SURNAME}', kind)"
-        results[name] = f"CASE {gendered} {' '.join(f'WHEN {literal(kind)} THEN {made}' for kind, made in by_kind.items())} END"
+        cases = " ".join(f"WHEN {literal(kind)} THEN {made}" for kind, made in by_kind.items())
+        results[name] = f"CASE {gendered} {cases} END"
     return _by_script("identity", results)
 
 
@@ -158,6 +164,11 @@ def _email(key: bytes) -> str:
     return f"""concat({_scramble("substring_index(identity, '@', 1)")}, {new_domain}, {ending})"""
 
 
+def _issued_number() -> str:
+    """The first digit is one from 2 to 8, since the others are reserved in many numbering plans."""
+    return f"string(2 + {_draw(7, literal('first'))}) || {_scramble('substring(identity, 2)')}"
+
+
 def _card() -> str:
     """The network's digit stays, and the last digit satisfies the Luhn check."""
     body = f"left(identity, 1) || {_scramble('substring(identity, 2, length(identity) - 2)')}"
@@ -170,7 +181,9 @@ def _iban() -> str:
     """The country stays, and the check digits are right modulo 97."""
     step = "(rest, symbol) -> (rest * IF(symbol > '9', 100, 10) + int(conv(symbol, 36, 10))) % 97"
     check = f"98 - aggregate(split(account || left(identity, 2) || '00', ''), 0, {step})"
-    return bind(_scramble("substring(identity, 5)"), "account", f"left(identity, 2) || lpad(string({check}), 2, '0') || account")
+    return bind(
+        _scramble("substring(identity, 5)"), "account", f"left(identity, 2) || lpad(string({check}), 2, '0') || account"
+    )
 
 
 def _ipv4(attempt: int) -> str:

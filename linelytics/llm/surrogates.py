@@ -37,7 +37,9 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, report: str
     report_name = report or spare_name(docs, "report")
     with Workspace(docs.sparkSession) as work:
         found = work.store(_cut_at_mentions(docs.where(affected)))
-        mentions = found.selectExpr("row_no", "posexplode(mentions) AS (place, mention)").select("row_no", "place", "mention.*")
+        mentions = found.selectExpr("row_no", "posexplode(mentions) AS (place, mention)").select(
+            "row_no", "place", "mention.*"
+        )
         entities = work.store(mentions.select("kind", "identity").distinct())
         surrogates = assign_surrogates(entities, key or _digest(entities), work)
         styled = mentions.join(surrogates, ["kind", "identity"]).withColumn("surrogate", F.expr(styled_like_mention()))
@@ -94,7 +96,9 @@ def _rewrite(found: DataFrame, styled: DataFrame) -> DataFrame:
     gap_lengths = found.selectExpr("row_no", "posexplode(transform(gaps, gap -> length(gap))) AS (place, gap)")
     end = "sum(gap + length(lead) + length(surrogate)) OVER (PARTITION BY row_no ORDER BY place)"
     placed = styled.join(gap_lengths, ["row_no", "place"]).selectExpr("*", f"{end} - length(surrogate) AS start")
-    fills = placed.groupBy("row_no").agg(F.expr("sort_array(collect_list(struct(start, kind, lead, surrogate))) AS fills"))
+    fills = placed.groupBy("row_no").agg(
+        F.expr("sort_array(collect_list(struct(start, kind, lead, surrogate))) AS fills")
+    )
     return found.join(fills, "row_no").selectExpr(
         "row",
         f"{interleave('gaps', 'transform(fills, new -> new.lead || new.surrogate)')} AS text",

@@ -34,7 +34,9 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     stand_ins = count(0x100)
     to_byte = {byte if _VISIBLE_BYTE.match(chr(byte)) else next(stand_ins): byte for byte in range(256)}
     special_ids = {added["content"]: added["id"] for added in spec["added_tokens"]}
-    tokens = {number: token.translate(to_byte).encode("latin-1") for token, number in ids.items() if token not in special_ids}
+    tokens = {
+        number: token.translate(to_byte).encode("latin-1") for token, number in ids.items() if token not in special_ids
+    }
     tokens |= {number: content.encode() for content, number in special_ids.items()}
 
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])

@@ -123,7 +123,8 @@ def _search_cells(routed: DataFrame, placed: DataFrame, cells: _Cells, k: int, b
     visits = routed.selectExpr("id", "vector", "floor", "explode(cells) AS cell")
     visitors = _per_cell(visits, "count(*)", len(cells.centres))
     query_blocks, data_blocks = (
-        f"array({', '.join(str(math.ceil(size / block_rows)) for size in sizes)})[cell]" for sizes in (visitors, cells.sizes)
+        f"array({', '.join(str(math.ceil(size / block_rows)) for size in sizes)})[cell]"
+        for sizes in (visitors, cells.sizes)
     )
     asking = visits.where(f"{data_blocks} > 0").selectExpr(
         "*", f"pmod(hash(id), {query_blocks}) AS query_block", f"explode(sequence(0, {data_blocks} - 1)) AS data_block"

@@ -14,7 +14,11 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 ASKED = [("user", "Hi"), ("assistant", "Hello")]
 RECORDS = [
     ("turn_rows", {"turn": 0, "role": "Human", "text": "Hi"}, [("Human", "Hi")]),
-    ("messages", {"messages": [{"role": "User", "content": "Hi"}, {"role": "model", "content": "Hello"}], "prompt": "x"}, ASKED),
+    (
+        "messages",
+        {"messages": [{"role": "User", "content": "Hi"}, {"role": "model", "content": "Hello"}], "prompt": "x"},
+        ASKED,
+    ),
     (
         "message_parts",
         {"messages": [{"role": "user", "content": [{"type": "text", "text": "H"}, {"type": "text", "text": "i"}]}]},
@@ -22,8 +26,16 @@ RECORDS = [
     ),
     ("speakers", {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, ASKED),
     ("instruction_output", {"instruction": "Hi", "input": "", "output": "Hello", "layout": 3}, ASKED),
-    ("instruction_response", {"instruction": "Sum", "context": "1 2", "response": "3"}, [("user", "Sum\n\n1 2"), ("assistant", "3")]),
-    ("prompt_completion", {"system": "Be kind", "prompt": "Hi", "completion": "Hello"}, [("system", "Be kind"), *ASKED]),
+    (
+        "instruction_response",
+        {"instruction": "Sum", "context": "1 2", "response": "3"},
+        [("user", "Sum\n\n1 2"), ("assistant", "3")],
+    ),
+    (
+        "prompt_completion",
+        {"system": "Be kind", "prompt": "Hi", "completion": "Hello"},
+        [("system", "Be kind"), *ASKED],
+    ),
     ("question_answer", {"answer": "Hello", "question": "Hi"}, ASKED),
 ]
 
@@ -37,13 +49,19 @@ def read_back(turns, template=Template()):
 def test_a_table_s_schema_selects_its_mapping(spark, tmp_path, layout, record, turns):
     (tmp_path / "records.json").write_text(json.dumps({"conv_id": 1, **record}))
 
-    assert turns_from_table(spark.read.json(str(tmp_path))).collect() == [(1, layout, n, *said) for n, said in enumerate(turns)]
+    assert turns_from_table(spark.read.json(str(tmp_path))).collect() == [
+        (1, layout, n, *said) for n, said in enumerate(turns)
+    ]
 
 
 def test_each_json_record_selects_its_own_mapping(spark):
     unknown = [None, "{broken", "[]", '{"prompt": "no reply"}']
-    records = table(spark, enumerate([json.dumps(record) for _, record, _ in RECORDS] + unknown), "conv_id int, record string")
-    expected = [(conv, layout, n, *said) for conv, (layout, _, turns) in enumerate(RECORDS) for n, said in enumerate(turns)]
+    records = table(
+        spark, enumerate([json.dumps(record) for _, record, _ in RECORDS] + unknown), "conv_id int, record string"
+    )
+    expected = [
+        (conv, layout, n, *said) for conv, (layout, _, turns) in enumerate(RECORDS) for n, said in enumerate(turns)
+    ]
     expected += [(len(RECORDS) + n, None, None, None, None) for n in range(len(unknown))]
 
     assert turns_from_json(records).collect() == expected
@@ -76,7 +94,13 @@ def test_no_text_can_forge_or_break_a_turn(spark, template):
 
 def test_odd_rows_have_a_defined_order(spark):
     long_text = "é" * 1_000_000
-    in_order = [(0, None, None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "assistant", "a b"), (None, "assistant", long_text)]
+    in_order = [
+        (0, None, None),
+        (1, "assistant", "a"),
+        (1, "assistant", "a"),
+        (1, "assistant", "a b"),
+        (None, "assistant", long_text),
+    ]
     rows = [(None, *turn, "extra", "extra") for turn in reversed(in_order)]
     turns = turns_from_table(table(spark, rows, f"{TURNS}, segment string, prompt string"))
     found = read_back(turns)[None]

@@ -19,7 +19,9 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     minhash, original = MinHash(), prose(1, 400)
     variants = [edited(original, edits, edits) for edits in (0, 2, 10, 25, 60, 400)]
     pairs = table(spark, [(original, variant) for variant in variants], "one string, other string")
-    signed = pairs.select("other", *(minhash.sketch(name).signature.alias(f"{name}_signature") for name in pairs.columns))
+    signed = pairs.select(
+        "other", *(minhash.sketch(name).signature.alias(f"{name}_signature") for name in pairs.columns)
+    )
 
     for other, likeness in signed.select("other", minhash.likeness("one_signature", "other_signature")).collect():
         a, b = shingle_set(original, 5), shingle_set(other, 5)

@@ -63,7 +63,9 @@ def test_a_tie_goes_to_the_first_language_by_name(spark):
 
 def test_the_filter_keeps_clear_documents_and_fills_in_their_language(spark, model):
     clear, mixed = prose(60, 80, "cc"), f"{prose(61, 200, 'aa')} {prose(62, 200, 'cc')}"
-    docs = table(spark, [(1, clear, None), (2, clear, "xx"), (3, mixed, "aa"), (4, "1234", "aa"), (5, None, "aa")], LABELLED)
+    docs = table(
+        spark, [(1, clear, None), (2, clear, "xx"), (3, mixed, "aa"), (4, "1234", "aa"), (5, None, "aa")], LABELLED
+    )
     untrained = learn_languages(table(spark, [], LABELLED))
 
     assert sorted(keep_identified(docs, model).collect()) == [(1, clear, "cc"), (2, clear, "xx")]

@@ -47,7 +47,9 @@ def test_the_job_meets_the_reshared_targets(spark, plant_dir):
 
     for source, rows in docs.items():
         assert {row.doc_id: row.size for row in mixed[source]} == {row.doc_id: count_words(row.text) for row in rows}
-        assert all(row.source_size == sizes[source] and math.isclose(row.target, targets[source]) for row in mixed[source])
+        assert all(
+            row.source_size == sizes[source] and math.isclose(row.target, targets[source]) for row in mixed[source]
+        )
         assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in mixed[source])
         assert sum(row.taken for row in mixed[source]) == pytest.approx(targets[source], rel=0.02)
 
@@ -71,7 +73,9 @@ def test_rates_are_tilted_exponentially_and_rounded_onto_the_targets(spark, skew
 
 def test_without_a_length_tilt_a_source_has_one_rate(spark, skewed):
     docs, weights = skewed
-    mixed = mix_sources(docs, table(spark, weights.items(), WEIGHTS), F.col("tokens"), Mix(budget_share=0.5, length_power=0))
+    mixed = mix_sources(
+        docs, table(spark, weights.items(), WEIGHTS), F.col("tokens"), Mix(budget_share=0.5, length_power=0)
+    )
     rows = mixed.where("size > 0").collect()
 
     assert all(row.rate == pytest.approx(row.target / row.source_size, rel=1e-4) for row in rows)
@@ -81,8 +85,12 @@ def test_without_a_length_tilt_a_source_has_one_rate(spark, skewed):
 def test_odd_rows_are_resampled_with_their_columns(spark):
     long_text = "word " * 200_000
     rows = [(1, "a", long_text), (2, "a", None), (3, "empty", ""), (4, "unlisted", "x y")] + [(None, None, "x y")] * 2
-    docs = table(spark, [(*row, "s", 9) for row in rows], "doc_id bigint, source string, text string, size string, row int")
-    result = resample_sources(docs, table(spark, [("a", 1), ("empty", 1), (None, 1), ("gone", 4)], WEIGHTS), word_count())
+    docs = table(
+        spark, [(*row, "s", 9) for row in rows], "doc_id bigint, source string, text string, size string, row int"
+    )
+    result = resample_sources(
+        docs, table(spark, [("a", 1), ("empty", 1), (None, 1), ("gone", 4)], WEIGHTS), word_count()
+    )
 
     assert result.columns == docs.columns
     assert Counter(map(tuple, result.collect())) == {(1, "a", long_text, "s", 9): 1, (None, None, "x y", "s", 9): 6}

@@ -36,7 +36,9 @@ STORIES = [
     "Peter Schmidt, Mrs. Zuleika Dobson",
     "Ольга Петрова и Иван Петров; Ελένη Παππά",
 ]
-CLEAN = ["Version 2.0 of 2026-07-15, 1.2.3.4.5, 3.4041894974608795 and 12:30:45.", "New York has a token: none.", "", None]
+CLEAN = [
+    "Version 2.0 of 2026-07-15, 1.2.3.4.5, 3.4041894974608795 and 12:30:45.", "New York has a token: none.", "", None
+]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,9 @@ def test_one_entity_in_two_layouts_gets_one_surrogate(replaced):
 
 def test_names_keep_their_gender_script_and_references(replaced):
     first, second, third = (replaced[story].text for story in STORIES)
-    anna, schmidt, okafor, shouted = re.fullmatch(r"(\w+) (\w+) met Mr. (\w+). Later Ms. \2 wrote: (\w+) thanks \3.", first).groups()
+    anna, schmidt, okafor, shouted = re.fullmatch(
+        r"(\w+) (\w+) met Mr. (\w+). Later Ms. \2 wrote: (\w+) thanks \3.", first
+    ).groups()
     peter, zuleika = re.fullmatch(rf"(\w+) {schmidt}, Mrs. (\w+) \w+", second).groups()
     olga, ivan, eleni = re.fullmatch(r"(\w+) [А-Я][а-я]+а и (\w+) [А-Я][а-я]+[вн]; (\w+) [Α-Ω]\w+[ηυ]", third).groups()
 
@@ -87,7 +91,9 @@ def test_names_keep_their_gender_script_and_references(replaced):
     assert anna in GIVEN_NAMES[FEMALE_NAME]["Latin"] and peter in GIVEN_NAMES[MALE_NAME]["Latin"]
     assert olga in GIVEN_NAMES[FEMALE_NAME]["Cyrillic"] and ivan in GIVEN_NAMES[MALE_NAME]["Cyrillic"]
     assert eleni in GIVEN_NAMES[FEMALE_NAME]["Greek"]
-    assert not re.search("Anna|Schmidt|Okafor|Peter|Zuleika|Dobson|Ольга|Петров|Иван|Ελένη|Παππά", first + second + third)
+    assert not re.search(
+        "Anna|Schmidt|Okafor|Peter|Zuleika|Dobson|Ольга|Петров|Иван|Ελένη|Παππά", first + second + third
+    )
 
 
 def test_clean_texts_are_left_alone_and_reports_point_at_the_surrogates(replaced):
@@ -105,7 +111,9 @@ def test_the_key_decides_the_surrogates(spark, replaced):
 
 
 def test_entities_stay_distinct_in_a_crowded_format(spark):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 5) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    addresses = [
+        f"{a}.{b}.{c}.{d}" for a in range(1, 5) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)
+    ]
     names = GIVEN_NAMES[FEMALE_NAME]["Latin"].split()
     texts = [" ".join(addresses), ", ".join(f"{name} Lee" for name in names)]
     found = by_id(replace_personal_data(table(spark, enumerate(texts)), KEY))
@@ -132,7 +140,9 @@ def test_the_job_leaves_no_original_and_changes_nothing_else(spark, plant_dir):
     private = re.compile(r"\S+@\S+\.com|\+1 \(\d+\) \d+-\d+|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+")
     before = by_id(read_table(spark, plant_dir, "documents"))
     after = by_id(jobs.personal_data_surrogates(spark, plant_dir))
-    originals, surrogates = ({value for row in rows.values() for value in private.findall(row.text)} for rows in (before, after))
+    originals, surrogates = (
+        {value for row in rows.values() for value in private.findall(row.text)} for rows in (before, after)
+    )
 
     assert len(originals) == len(surrogates) > 20 and not originals & surrogates
     assert all(after[doc_id].text == row.text for doc_id, row in before.items() if not re.search(r"\d|AKIA", row.text))

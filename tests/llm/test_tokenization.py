@@ -14,7 +14,23 @@ from linelytics.llm.corpus import read_table
 from linelytics.llm.tokenization import decode_tokens, encode_and_decode, encode_texts, load_vocabulary
 from tests.llm.samples import plan_of, prose, table
 
-AWKWARD = ["<|endoftext|>", "<|end", "oftext|>", "'", "'ll", "'s", "l", " ", "  ", "\n", "\xa0", "a" * 40, "!" * 35, " " * 33, "7"]
+AWKWARD = [
+    "<|endoftext|>",
+    "<|end",
+    "oftext|>",
+    "'",
+    "'ll",
+    "'s",
+    "l",
+    " ",
+    "  ",
+    "\n",
+    "\xa0",
+    "a" * 40,
+    "!" * 35,
+    " " * 33,
+    "7",
+]
 awkward_texts = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=5), max_size=20).map("".join)
 
 
@@ -96,7 +112,9 @@ def test_the_job_equals_the_library(spark, plant_dir, library):
 
 def test_odd_rows_come_back_unchanged(spark, vocabulary, library):
     texts = [None, "", "a<|endoftext|> b", "\ufeff\0 😀", prose(1, 100_000, "cc"), "twice", "twice"]
-    docs = table(spark, [(None, text, "old", 1) for text in texts], "doc_id bigint, text string, token_ids string, decoded int")
+    docs = table(
+        spark, [(None, text, "old", 1) for text in texts], "doc_id bigint, text string, token_ids string, decoded int"
+    )
 
     for result in (encode_and_decode(docs, vocabulary), decode_tokens(encode_texts(docs, vocabulary), vocabulary)):
         rows = result.collect()

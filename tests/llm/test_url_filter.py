@@ -42,8 +42,30 @@ def test_the_index_loses_no_rule_on_odd_urls_and_wildcards(spark):
         ("net", "/tie", "allow"),
         ("net", "/tie", "block"),
     ]
-    hosts = ["org", "EXAMPLE.org", "a.example.org", "badexample.org", "example.org:80", "examplexorg", "ads1.example.com", "É.net", ""]
-    paths = ["", "/", "/es", "/es/a", "/ES/", "/en/12?x=/es/", "?u=http://com/de/", "/a/b/tracker#c", "/tie", "/x\n", "/de/" + "a/" * 9000]
+    hosts = [
+        "org",
+        "EXAMPLE.org",
+        "a.example.org",
+        "badexample.org",
+        "example.org:80",
+        "examplexorg",
+        "ads1.example.com",
+        "É.net",
+        "",
+    ]
+    paths = [
+        "",
+        "/",
+        "/es",
+        "/es/a",
+        "/ES/",
+        "/en/12?x=/es/",
+        "?u=http://com/de/",
+        "/a/b/tracker#c",
+        "/tie",
+        "/x\n",
+        "/de/" + "a/" * 9000,
+    ]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)] + [None, "", "example.org/es/"]
     judged = judge_urls(table(spark, enumerate(urls), PAGES), table(spark, rules, RULE_SCHEMA))
 

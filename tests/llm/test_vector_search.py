@@ -22,7 +22,9 @@ def by_brute_force(vectors: dict[int, list], query_ids: list[int], k: int) -> li
 
 def clustered(rows: int, width: int = 6) -> np.ndarray:
     chance = np.random.default_rng(0)
-    return (chance.integers(-200, 200, (12, width))[chance.integers(0, 12, rows)] + chance.integers(-3, 4, (rows, width))) * 1.0
+    return (
+        chance.integers(-200, 200, (12, width))[chance.integers(0, 12, rows)] + chance.integers(-3, 4, (rows, width))
+    ) * 1.0
 
 
 def test_the_job_equals_brute_force(spark, plant_dir):
@@ -45,7 +47,9 @@ def test_many_cells_and_a_hot_vector_give_the_same_result(spark):
 
 def test_odd_vectors_have_defined_results(spark):
     usable = {1: [1.0, 2.0], 2: [3.0], 3: [], 4: [-1.0, -1.0, 5.0]}
-    unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0]), (1, [1.0, 2.0]), (2, [4.0])]
+    unusable = [
+        (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0]), (1, [1.0, 2.0]), (2, [4.0])
+    ]
     data = table(spark, [(*row, "extra") for row in [*usable.items(), *unusable]], f"{VECTORS}, score string")
 
     assert sorted(top_k_inner_products(data, data, k=20).collect()) == by_brute_force(usable, list(usable), 20)
