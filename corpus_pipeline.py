@@ -40,7 +40,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates and recount `n_chars`. Every row stays, and a null text stays null."""
-    return replace_personal_data(docs, surrogate_key(spark), report=None).withColumn("n_chars", F.length("text").cast("bigint"))
+    replaced = replace_personal_data(docs, surrogate_key(spark), report=None)
+    return replaced.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
