@@ -24,7 +24,7 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # Tests that count rows look up the stages of thousands of recent jobs.
         "spark.ui.retainedJobs": "10000",
-        "spark.ui.retainedStages": "20000",
+        "spark.ui.retainedStages": "10000",
         # Small batches make the in-task loops carry their state from one batch to the next.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
     }

@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -21,7 +23,11 @@ def measure(spark: SparkSession, action: Callable[[], object]) -> Work:
     finally:
         context.removeJobTag(tag)
     core = context._jsc.sc()
-    core.listenerBus().waitUntilEmpty()
+    core.listenerBus().waitUntilEmpty(120_000)
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    stages = []
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # Spark may already have forgotten a skipped stage, which did no work.
+        with suppress(Py4JJavaError):
+            stages.append(core.statusStore().lastStageAttempt(stage_id))
     return Work(sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages))
