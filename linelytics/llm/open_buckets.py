@@ -30,7 +30,7 @@ def missed_links(
     percent = minhash.min_percent
     grouped = work.store(bound.packed(_open_groups(members, bound)))
     own_sets = sets.join(broadcast_if_small(grouped.select("doc_id")), "doc_id", "left_semi")
-    viable = work.store(_able_to_link(grouped, work.store(bound.packed(_sharing(own_sets))), percent, bound))
+    viable = work.store(_able_to_link(grouped, work.store(_sharing(own_sets)), percent, bound))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, percent)
@@ -59,7 +59,8 @@ def _sharing(sets: DataFrame) -> DataFrame:
     owners = uses.groupBy("shingle").agg(*exprs("min(doc_id) AS doc_id", "count(*) AS owners"))
     private = owners.where("owners = 1").selectExpr("doc_id", "0 AS size", "1 AS private")
     whole = sets.selectExpr("doc_id", "size(shingles) AS size", "0 AS private")
-    return whole.unionByName(private).groupBy("doc_id").agg(*exprs("sum(size) AS size", "sum(size - private) AS shared"))
+    totals = exprs("sum(size) AS size", "sum(size - private) AS shared")
+    return whole.unionByName(private).groupBy("doc_id").agg(*totals)
 
 
 def _able_to_link(grouped: DataFrame, sharing: DataFrame, percent: int, bound: RowBound) -> DataFrame:
