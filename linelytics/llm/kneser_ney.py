@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linelytics.functions.sql import exprs
-from linelytics.llm.text_arrays import Ragged, expand, hash_words, letter_codes, runs
+from linelytics.llm.text_arrays import Ragged, expand, hash_words, letter_codes, runs, use_small_batches
 from linelytics.llm.workspace import Workspace
 
 CLASSES = (0, 1)
@@ -101,6 +101,7 @@ def count_bigrams(examples: DataFrame) -> DataFrame:
                 history, word, n = (column.astype(np.int32) for column in (keys >> 32, keys, counts))
                 yield pa.record_batch({"history": history, "word": word, "part": pa.repeat(part, len(n)), "n": n})
 
+    use_small_batches(examples.sparkSession)
     return examples.select("part", "text").mapInArrow(count, "history int, word int, part int, n int")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linelytics.llm.corpus import spare_name, with_fields
-from linelytics.llm.text_arrays import Ragged, expand, letter_codes, map_texts, offsets_of, runs
+from linelytics.llm.text_arrays import Ragged, expand, letter_codes, map_texts, offsets_of, runs, use_small_batches
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -45,6 +45,7 @@ class LanguageModel:
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole `text` that has a `lang`. The model's size depends only on the languages."""
+    use_small_batches(labelled.sparkSession)
     examples = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     labels = labelled.where("lang IS NOT NULL").select("lang").distinct()
     languages = tuple(sorted(row.lang for row in labels.take(MAX_LANGUAGES + 1)))

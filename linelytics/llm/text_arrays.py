@@ -8,13 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are taken in runs of about this size, which keeps the working arrays in the processor's cache.
 RUN_BYTES = 1 << 18
 ROW_OVERHEAD_BYTES = 64
 SPACE = ord(" ")
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
 
 _LOW_BYTES = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -53,6 +55,15 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - offsets_of(sizes)[owners]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few runs at a time, unless the session has a batch size of its own.
+
+    Executors and their Python workers keep the buffers of their largest batch, and Spark's default is 64 MiB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def runs(texts: pa.Array) -> Iterator[list[bytes]]:
     """Consecutive runs of whole texts in UTF-8, with null as the empty text."""
     encoded = texts.cast(pa.large_binary()).fill_null(b"")
@@ -69,6 +80,7 @@ def map_texts(compute: Callable[[list[bytes]], pa.Array], result_type: str, text
     def over_runs(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts) for texts in runs(batch)])
 
+    use_small_batches(SparkSession.active())
     # Otherwise the optimizer copies the call into any filter on its result, and it runs twice.
     return F.arrow_udf(over_runs, result_type).asNondeterministic()(text)
 

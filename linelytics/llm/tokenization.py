@@ -17,7 +17,7 @@ from tokenizers.normalizers import Replace
 
 from linelytics.llm.bpe import CodeRanges, StreamDecoder, StreamEncoder, Vocabulary
 from linelytics.llm.corpus import with_fields
-from linelytics.llm.text_arrays import offsets_of, runs
+from linelytics.llm.text_arrays import offsets_of, runs, use_small_batches
 
 # The transducers are fed this many characters or ids at a time.
 CHUNK = 16_384
@@ -62,6 +62,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for texts in chain.from_iterable(map(runs, batches)):
             yield _id_lists([_encode(encoder, text) for text in texts])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")("text"))
 
 
@@ -77,6 +78,7 @@ def decode_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             rows = (ids.values.drop_null().to_numpy() if ids.is_valid else np.empty(0) for ids in lists)
             yield pa.array([_decode(decoder, ids) for ids in rows], pa.string())
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
 
@@ -90,6 +92,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             decoded = [_decode(decoder, ids) for ids in encoded]
             yield pa.StructArray.from_arrays([_id_lists(encoded), decoded], ["token_ids", "decoded"])
 
+    use_small_batches(docs.sparkSession)
     return with_fields(docs, F.arrow_udf(round_trip, "token_ids array<int>, decoded string")("text"))
 
 
