@@ -41,7 +41,9 @@ SLOT = r"[\p{L}\p{N}]"
 EXACT, ANY_CASE = "value", "lower(value)"
 ANY_LAYOUT = f"lower(regexp_replace(value, {literal(SLOT.replace('[', '[^'))}, ''))"
 
-_START, _END = r"(?<![\p{LC}\d_])", r"(?![\p{LC}\d_])"
+# No mention begins with two lower-case words, so most of a text is passed over without trying any form.
+_START = r"(?<![\p{LC}\d_])(?!\p{Ll}++ \p{Ll})"
+_END = r"(?![\p{LC}\d_])"
 _WHOLE_NUMBER = r"(?![.-]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}"
@@ -82,6 +84,19 @@ FORMS = (
         ANY_CASE,
     ),
 )
+# What every mention of a kind contains. Each cue, like each person, begins with one of `_CUE_INITIALS`.
+CUES = {
+    "secret": r"""=|: ?["']|AKIA|ASIA""",
+    "email": "@",
+    "iban": r"\d{4}",
+    "card": r"\d{4}",
+    "national_id": r"\d{4}",
+    "ipv4": r"\d\.\d{1,3}\.\d",
+    "phone": r"\d{4}|\+\d",
+    "mac": f":{_HEX}",
+    "ipv6": f":{_HEX}",
+}
+_CUE_INITIALS = r"[\p{Lu}\d+:=@гκ]"
 
 
 def _names_of(kind: str) -> list[str]:
@@ -92,10 +107,15 @@ _TITLE = rf"(?:(?:{'|'.join(TITLES.values())})\.? ){{1,3}}"
 _KNOWN_GIVEN_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?:{'|'.join(_names_of(FEMALE_NAME) + _names_of(MALE_NAME))}) "
 _PERSON = f"(?:{_TITLE}{_NAME_PART}(?: {_NAME_PART}){{0,2}}|{_KNOWN_GIVEN_NAME}{_NAME_PART}(?: {_NAME_PART})?)"
 _ANY_FORM = "|".join(f"(?:{form.lead}){form.value}" for form in FORMS)
+ANY_MENTION = f"{_START}(?:{_ANY_FORM}|{_PERSON}){_END}"
+# Reading the initial first, and then stepping back over it, costs one test at all other characters.
+_ANY_CUE = f"{_CUE_INITIALS}(?<=(?={'|'.join(dict.fromkeys(CUES[form.kind] for form in FORMS))}|{_PERSON}).)"
 
 
 def has_personal_data(text: str) -> str:
-    return f"coalesce(regexp_like({text}, {literal(f'{_START}(?:{_ANY_FORM}|{_PERSON}){_END}')}), false)"
+    """Whether a text has a mention. The slower search for one runs only on the texts that have a cue."""
+    searches = (f"regexp_like({text}, {literal(pattern)})" for pattern in (_ANY_CUE, ANY_MENTION))
+    return f"coalesce({' AND '.join(searches)}, false)"
 
 
 def name_parts(text: str) -> str:

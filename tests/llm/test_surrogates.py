@@ -9,7 +9,7 @@ import pytest
 
 from linelytics.llm import jobs
 from linelytics.llm.corpus import read_table
-from linelytics.llm.personal_data import FEMALE_NAME, GIVEN_NAMES, MALE_NAME
+from linelytics.llm.personal_data import ANY_MENTION, FEMALE_NAME, GIVEN_NAMES, MALE_NAME, TITLES, has_personal_data
 from linelytics.llm.surrogate_values import keyed_hash
 from linelytics.llm.surrogates import replace_personal_data
 from tests.llm.samples import by_id, prose, table
@@ -101,6 +101,18 @@ def test_clean_texts_are_left_alone_and_reports_point_at_the_surrogates(replaced
     assert all(row.text.startswith(span.surrogate, span.start) for row in replaced.values() for span in row.replaced)
 
 
+def test_every_way_of_writing_a_mention_has_a_cue(spark):
+    patterns = "|".join(TITLES.values()).split("|")
+    titles = {re.sub(r"\[(.)(.)]", initial, pattern) for pattern in patterns for initial in (r"\1", r"\2")}
+    names = [name for scripts in GIVEN_NAMES.values() for name in " ".join(scripts.values()).split()]
+    sparse = ["token: 'made-up'", "ASIA" + "X" * 16, "aa:bb:cc:dd:ee:ff", "abcd::ef", "+33 1 23 45 67 89", "1.2.3.4"]
+    mentions = [*FORMS, *sparse, *(f"{first} Lee" for first in (*titles, *names))]
+    docs = table(spark, enumerate(f"we see {mention} and so on" for mention in mentions))
+
+    assert docs.where(~docs["text"].rlike(ANY_MENTION)).collect() == []
+    assert docs.where(f"NOT {has_personal_data('text')}").collect() == []
+
+
 def test_the_key_decides_the_surrogates(spark, replaced):
     alone = table(spark, [(1, "4041894974608795")])
     signed = spark.range(1).selectExpr(keyed_hash(KEY, "'é'")).first()[0]
