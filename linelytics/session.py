@@ -46,6 +46,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of the session with other settings, which jobs that share the original do not see."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), settings)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 

@@ -19,8 +19,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
-    def is_file(self, name: str) -> bool:
-        return self._system.isFile(self._at(name))
+    def stream_path(self, name: str) -> str:
+        """The entry as a file stream's path. That refuses a single file, but takes a pattern which matches it."""
+        return f"{self.path}/{{{name}}}" if self._system.isFile(self._at(name)) else f"{self.path}/{name}"
 
     def names(self, name: str) -> list[str]:
         """The visible entries of a subfolder, in order."""

@@ -35,9 +35,7 @@ class Source:
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        # The file source refuses the path of a single file, but takes a pattern that matches it.
-        is_file = Folder(self.spark, self.location).is_file(f"{table}.parquet")
-        return self._checked(table, reader.parquet(self._path(f"{{{table}}}" if is_file else table)))
+        return self._checked(table, reader.parquet(Folder(self.spark, self.location).stream_path(f"{table}.parquet")))
 
     def _path(self, table: str) -> str:
         return f"{self.location}/{table}.parquet"
