@@ -147,7 +147,8 @@ class StreamEncoder:
             start = special.end()
 
         pieces, undecided = self._split(text[start:]), ""
-        while pieces and not final and len(undecided) < self._margin:
+        # A piece that ends exactly at the horizon is held back too: a special token may yet move its end.
+        while pieces and not final and len(undecided) <= self._margin:
             undecided = pieces.pop() + undecided
         emitted.append(self._close(pieces))
         if (surplus := len(undecided) - 2 * self._margin) > 0:

@@ -4,14 +4,14 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from linelytics.llm import jobs
 from linelytics.llm.bpe import StreamDecoder, StreamEncoder, Vocabulary
 from linelytics.llm.corpus import read_table
-from linelytics.llm.tokenization import decode_tokens, encode_and_decode, encode_texts, load_vocabulary
+from linelytics.llm.tokenization import CHUNK, decode_tokens, encode_and_decode, encode_texts, load_vocabulary
 from tests.llm.samples import plan_of, prose, table
 
 AWKWARD = [
@@ -64,12 +64,22 @@ def sha256(text: str) -> str:
 
 @settings(max_examples=1500, deadline=None)
 @given(awkward_texts, st.integers(1, 60))
+@example(" \xa0<|endoftext|><|endoftext|>", 1)
 def test_any_chunking_gives_the_library_s_ids(encoder, library, text, size):
     parts = [encoder.feed(text[at : at + size]) for at in range(0, len(text), size)]
 
     assert unpacked([*parts, encoder.feed("", final=True)]) == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("before", ["\n\n", " \xa0", "  ", "'l", " " * 40])
+def test_a_special_token_may_stand_anywhere_around_the_end_of_a_chunk(encoder, library, before):
+    for start in range(CHUNK - 40, CHUNK + 5):
+        text = ("word " * CHUNK)[: start - len(before)] + before + "<|endoftext|> and so it goes on" * 3
+        parts = [encoder.feed(text[:CHUNK]), encoder.feed(text[CHUNK:], final=True)]
+
+        assert unpacked(parts) == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("alphabet", ["etaoinshr", "-", "=-_.*", "0123", " \n", "ÃÂ", "日本語é", "😀🙂"])
 def test_an_endless_piece_is_encoded_in_constant_memory(encoder, library, vocabulary, alphabet):
     text = "".join(random.Random(0).choices(alphabet, k=30_000))
