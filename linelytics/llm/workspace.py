@@ -14,15 +14,27 @@ from linelytics.session import scratch_folder
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_ROWS = 1_000_000
 ROWS_PER_FILE = 250_000
+# Writers and readers hold a whole row group of such rows, so groups are kept small and measured after every row.
+BULKY_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
-def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as Parquet at a new `path`, free the shuffle files this took, and read them back."""
+def write_and_reread(rows: DataFrame, path: str, *, split_by: Sequence[str] = (), bulky: bool = False) -> DataFrame:
+    """Write `rows` as Parquet at a new `path`, free the shuffle files this took, and read them back.
+
+    `split_by` names partition columns. Rows are `bulky` if a single one can take megabytes.
+    """
     spark = rows.sparkSession
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        rows.write.parquet(path)
+        rows.write.options(**(BULKY_ROW_OPTIONS if bulky else {})).parquet(path, partitionBy=split_by or None)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
@@ -39,16 +51,27 @@ class Workspace:
         self._spark = spark
         self._folder = scratch_folder(spark)
         self._steps = count()
+        self._paths = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._remove(self._folder)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        return write_and_reread(rows, f"{self._folder}/step-{next(self._steps)}")
+    def store(self, rows: DataFrame, *, split_by: Sequence[str] = (), bulky: bool = False) -> DataFrame:
+        path = f"{self._folder}/step-{next(self._steps)}"
+        stored = write_and_reread(rows, path, split_by=split_by, bulky=bulky)
+        self._paths[stored] = path
+        return stored
+
+    def discard(self, stored: DataFrame) -> None:
+        """Remove a table that `store` returned and that no later step reads."""
+        self._remove(self._paths.pop(stored))
+
+    def _remove(self, path: str) -> None:
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
