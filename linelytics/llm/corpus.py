@@ -1,12 +1,14 @@
 """The corpus tables, and small helpers that the operators share."""
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linelytics.session import materialize, prepare
+from linelytics.session import materialize, prepare, with_settings
+from linelytics.sources.files import Folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -16,6 +18,10 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# Unless the session names a state store, a stream's state is kept on disk, where it can outgrow the heap.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -26,6 +32,16 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return stored.to(StructType.fromDDL(SCHEMAS[table]))
 
 
+def stream_table(spark: SparkSession, folder: str, table: str, micro_batches: int) -> DataFrame:
+    """`read_table` as a stream of files, which takes at most `micro_batches` for those that are there now."""
+    tables = Folder(spark, str(folder))
+    stored = prepare(spark).read.parquet(f"{tables.path}/{table}.parquet")
+    session = with_settings(spark, {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, DISK_STATE_STORE)})
+    files_at_once = max(math.ceil(len(stored.inputFiles()) / micro_batches), 1)
+    reader = session.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_at_once)
+    return reader.parquet(tables.stream_path(f"{table}.parquet")).to(StructType.fromDDL(SCHEMAS[table]))
+
+
 def word_count(text: str = "text") -> Column:
     """The number of words in a column of texts; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
