@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from linelytics.functions.sql import literal
 from linelytics.llm import url_filter
 from linelytics.llm.bpe import Vocabulary
-from linelytics.llm.corpus import is_held_out, read_table, word_count
+from linelytics.llm.collocations import find_collocations
+from linelytics.llm.corpus import is_held_out, read_table, stream_table, word_count
+from linelytics.llm.exact_duplicates import find_exact_duplicates
+from linelytics.llm.filter_audit import audit_filters
 from linelytics.llm.fingerprints import MinHash
 from linelytics.llm.language import identify_languages, learn_languages
 from linelytics.llm.mixing import mix_sources
@@ -113,3 +116,25 @@ def url_verdicts(
     return url_filter.judge_urls(
         read_table(spark, source_dir, "pages"), spark.createDataFrame(rules, url_filter.RULE_SCHEMA)
     )
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    return find_collocations(read_table(spark, source_dir, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the one to keep."""
+    return find_exact_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def filter_interactions(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, micro_batches: int = 4
+) -> DataFrame:
+    """What the five standard filters remove from each source, in each of their 120 orders.
+
+    Run again on the same `output_dir`, it takes in only the files that are new.
+    """
+    arrivals = stream_table(spark, source_dir, "documents", micro_batches)
+    expected = read_table(spark, source_dir, "documents").count()
+    return audit_filters(arrivals, read_table(spark, source_dir, "labels"), expected, output_dir=output_dir)
