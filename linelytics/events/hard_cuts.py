@@ -10,12 +10,31 @@ from linelytics.events.replay import Replay
 from linelytics.events.updates import machine_order, with_previous
 from linelytics.functions.clock import clock_seconds
 from linelytics.functions.sql import exprs
-from linelytics.operators.rows import lookup
+from linelytics.operators.rows import lookup, stack
 from linelytics.session import materialize
 
 
 def hard_cut_outages(rows: DataFrame, replay: Replay) -> DataFrame:
-    """The cuts in running batches whose loss is in no feed segment, with the batch's counters once it is added back."""
+    """The `unlogged_cuts`, with their batch's counters once the losses are added back."""
+    cuts = materialize(unlogged_cuts(rows, replay))
+    corrected = _corrected_counters(cuts, replay)
+    return lookup(cuts, corrected, ["batch_id"]).select(*cuts.columns, "corrected_in_feed", "corrected_out_feed")
+
+
+def counter_losses(rows: DataFrame, replay: Replay) -> DataFrame:
+    """All that running batches lost from their outfeed, as segments, whether or not the plant logs it as one.
+
+    A cut after which the counter reads exactly zero is also a reset, and counts once.
+    """
+    cuts = unlogged_cuts(rows, replay).selectExpr(
+        "seq", "machine", "batch_id", "end_time AS reset_time", "lost_outfeed AS out_feed_seg"
+    )
+    resets = segments.unlogged_resets(replay.owned, replay.plant)
+    return stack(replay.feed_segments, resets, cuts.join(resets, ["batch_id", "seq"], "left_anti"))
+
+
+def unlogged_cuts(rows: DataFrame, replay: Replay) -> DataFrame:
+    """The cuts in running batches whose loss is in no feed segment."""
     order = machine_order(rows)
     readings = rows.selectExpr(
         "machine", "ts", "seq", "step", "infeed", "struct(ts, seq, step, infeed, outfeed) AS state"
@@ -38,9 +57,7 @@ def hard_cut_outages(rows: DataFrame, replay: Replay) -> DataFrame:
     )
     replay.keep("owned", "feed_segments")
     logged = replay.feed_segments.selectExpr("batch_id", "in_feed_seg AS lost_infeed")
-    unlogged = materialize(outages.join(logged, ["batch_id", "lost_infeed"], "left_anti"))
-    corrected = _corrected_counters(unlogged, replay)
-    return lookup(unlogged, corrected, ["batch_id"]).select(*outages.columns, "corrected_in_feed", "corrected_out_feed")
+    return outages.join(logged, ["batch_id", "lost_infeed"], "left_anti").select(*outages.columns)
 
 
 def _corrected_counters(outages: DataFrame, replay: Replay) -> DataFrame:

@@ -19,7 +19,6 @@ from linelytics.events import (
 from linelytics.events.breakdowns import breakdown_log
 from linelytics.events.replay import READINGS, Replay
 from linelytics.functions.machines import COUNTERS
-from linelytics.operators.rows import stack
 from linelytics.operators.sequences import Sequencer
 from linelytics.quality.constraints import check_constraints
 from linelytics.session import materialize
@@ -141,10 +140,11 @@ def paper_splices(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT)
 def reel_boundaries(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
     """The batch's outfeed at both ends of each finished paper reel, and the briks measured between.
 
-    What resets and power cuts took off the counter is added back.
+    What resets and power cuts took off the counter is added back, even if a cut never wrote step 0.
     """
+    rows = updates.named_rows(Source(spark, source_dir).read("machine_state"))
     replay = _replay(spark, source_dir, plant, "end_roll", "infeed", "outfeed")
-    losses = stack(replay.feed_segments, segments.unlogged_resets(replay.owned, plant))
+    losses = hard_cuts.counter_losses(rows, replay)
     return splices.reel_boundaries(replay.paper_splices, losses, replay.by_batch)
 
 

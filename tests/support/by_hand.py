@@ -175,8 +175,9 @@ def _counter_losses(state: list[dict], out: dict) -> None:
         for before, row in pairs
         if clean(row["machine"])[0] not in "ABDM" and (before["infeed"] or 0) > 0 and row["infeed"] == 0
     ]
-    _reel_boundaries(grouped(losses, itemgetter(0)), out)
     _hard_cuts(pairs, running, out)
+    cuts = {(cut["batch_id"], (cut["end_time"], cut["seq"]), cut["lost_outfeed"]) for cut in out["hard_cut_outages"]}
+    _reel_boundaries(grouped([*losses, *cuts.difference(losses)], itemgetter(0)), out)
 
 
 def _reel_boundaries(losses: dict[int, list[tuple]], out: dict) -> None:

@@ -22,6 +22,9 @@ SCRIPTS = {
     "F-WROTE-ZERO": [(100, 11, 5010), (110, 0, 5010), (900, 1, 40)],
     "F-AFTER-END": [(100, 13, 5010), (900, 1, 40)],
     "M-LOGGED": [(100, 11, 5010), (900, 11, 0)],
+    "M-CUT-OVERTAKES": [(100, SPLICE, 1010), (150, 11, 3010), (900, 11, 40), (950, SPLICE, 4010)],
+    "M-CUT-STAYS-LOW": [(100, SPLICE, 5010), (150, 11, 7010), (900, 11, 40), (950, SPLICE, 910)],
+    "F-CUT-TO-ZERO": [(100, SPLICE, 5010), (150, 11, 7010), (900, 11, 0), (950, SPLICE, 910)],
 }
 
 
@@ -53,6 +56,9 @@ def reels(spark, source) -> list[dict]:
         ("M-OVERTAKES", [1000, 2000 + 4000]),
         ("F-OVERTAKES", [1000, 2000 + 4000]),
         ("M-POWER", [5000, 2000 + 3000]),
+        ("M-CUT-OVERTAKES", [1000, 2000 + 4000]),
+        ("M-CUT-STAYS-LOW", [5000, 2000 + 900]),
+        ("F-CUT-TO-ZERO", [5000, 2000 + 900]),
     ],
 )
 def test_a_reel_keeps_the_briks_that_a_reset_took_off_the_counter(reels, machine, lengths):
@@ -65,7 +71,10 @@ def test_only_an_unlogged_fall_after_a_silence_in_a_running_batch_is_a_hard_cut(
     columns = ("machine", "duration_seconds", "start_time", "lost_infeed", "corrected_in_feed", "corrected_out_feed")
 
     assert values_of(line.hard_cut_outages(spark, source), *columns) == [
+        ("F-CUT-TO-ZERO", 750, at(150), 7010, None, None),
         ("F-HARD", 181, at(100), 5010, 810 + 2 * 5010, 800 + 2 * 5000),
         ("F-HARD", 600, at(400), 5010, 810 + 2 * 5010, 800 + 2 * 5000),
         ("F-HARD-OPEN", 400, at(100), 5010, None, None),
+        ("M-CUT-OVERTAKES", 750, at(150), 3010, None, None),
+        ("M-CUT-STAYS-LOW", 750, at(150), 7010, None, None),
     ]
