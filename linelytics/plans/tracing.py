@@ -19,7 +19,9 @@ from linelytics.warehouse.staging import Staging
 
 
 def _reel_map(spark: SparkSession, source_dir: str, plant: Plant, published_in: str | None = None) -> ReelMap:
-    return ReelMap.of(Source(spark, source_dir), Store(spark, published_in) if published_in else None, plant)
+    if published_in:
+        return ReelMap.published_in(Store(spark, published_in))
+    return ReelMap.of(Source(spark, source_dir), None, plant)
 
 
 def reel_slots(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,10 +113,15 @@ def recall_hold_list(
 ) -> DataFrame:
     """Carry out a recall of bad pallets or reels: write `suspect_reels`, and the pallets to hold as `hold_list`.
 
+    Pallets and barcodes that the map does not know are listed in `unmatched_reports`, with a warning.
     Unless `published_in` names another folder, a map published in `output_dir` is used.
     """
-    reel_map = _reel_map(spark, source_dir, plant, published_in or output_dir)
-    return recall.carry_out(reel_map, Store(spark, output_dir), pallets, barcodes)
+    store = Store(spark, output_dir)
+    if published_in:
+        reel_map = ReelMap.published_in(Store(spark, published_in))
+    else:
+        reel_map = ReelMap.of(Source(spark, source_dir), store, plant)
+    return recall.carry_out(reel_map, store, pallets, barcodes)
 
 
 def reel_warehouse_reconciliation(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:

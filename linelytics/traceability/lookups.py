@@ -46,10 +46,15 @@ class ReelMap:
     def of(cls, source: Source, store: Store | None, plant: Plant) -> "ReelMap":
         """The map that `store` has published, or else one derived from the source's batches as it is read."""
         if store and store.table(BY_PALLET).exists():
-            return cls(store.read(BY_PALLET), store.read(BY_REEL))
+            return cls.published_in(store)
         derived = reel_pallet_map(reel_pallet_ranges(source.read("batch_records"), plant))
         return cls(derived, derived)
 
+    @classmethod
+    def published_in(cls, store: Store) -> "ReelMap":
+        """The map that `store` has published. A folder without one is refused."""
+        return cls(store.read(BY_PALLET), store.read(BY_REEL))
+
     def publish(self, store: Store) -> None:
         """Write both forms, sorted by what they are searched for. The pallet spreads a hot barcode over tasks."""
         rows = materialize(self.by_pallet)
@@ -57,10 +62,14 @@ class ReelMap:
 
     def of_pallets(self, pallets: Pallets) -> DataFrame:
         """The rows of these pallets. Only their batches are read."""
-        if not isinstance(pallets, DataFrame):
-            schema = "batch_id bigint, supplier_no string, pallet_no bigint"
-            pallets = self.by_pallet.sparkSession.createDataFrame(list(pallets), schema)
-        return having_keys(Keys.of(pallets, "batch_id").select(self.by_pallet), pallets.select(*PALLET))
+        listed = self.as_rows(pallets)
+        return having_keys(Keys.of(listed, "batch_id").select(self.by_pallet), listed)
+
+    def as_rows(self, pallets: Pallets) -> DataFrame:
+        if isinstance(pallets, DataFrame):
+            return pallets.select(*PALLET)
+        schema = "batch_id bigint, supplier_no string, pallet_no bigint"
+        return self.by_pallet.sparkSession.createDataFrame(list(pallets), schema)
 
     def of_barcodes(self, barcodes: Sequence[str]) -> DataFrame:
         return self.by_reel.where(one_of("supplier_barcode", barcodes))

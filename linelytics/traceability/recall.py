@@ -5,9 +5,11 @@ merge hint because Spark's size estimates ignore `explode`, and it would broadca
 far too large.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linelytics.functions.sql import exprs
 from linelytics.operators.components import connected_components
@@ -16,6 +18,8 @@ from linelytics.session import materialize
 from linelytics.sources.store import Store
 from linelytics.traceability.lookups import PALLET, Pallets, ReelMap
 
+log = logging.getLogger(__name__)
+
 # A reel that fed more pallets than this has its recall list spread over several tasks.
 PALLETS_PER_TASK = 256
 # 2^14 registers give a standard error of 0.8%.
@@ -81,11 +85,17 @@ def carry_out(reel_map: ReelMap, store: Store, bad_pallets: Pallets = (), bad_re
 
     The suspects are the bad reels and all that fed a bad pallet. Held are the bad pallets and all
     that a suspect fed, once each; their other reels do not become suspect. No pairs are formed.
+    A report that the map does not know holds nothing, so it is written to `unmatched_reports`.
     """
     reported = materialize(reel_map.of_pallets(bad_pallets))
     named = stack(reported, reel_map.of_barcodes(bad_reels)).where("supplier_barcode IS NOT NULL")
     with store.transaction():
         suspects = store.write("suspect_reels", named.select("supplier_barcode").distinct())
+        barcodes = store.spark.range(1).select(F.explode(F.lit(list(bad_reels)).cast("array<string>")))
+        unknown_reels = barcodes.toDF("supplier_barcode").subtract(suspects)
+        unknown_pallets = reel_map.as_rows(bad_pallets).subtract(reported.select(*PALLET))
+        if unmatched := store.write("unmatched_reports", stack(unknown_pallets, unknown_reels)).count():
+            log.warning("%d reported pallets and reels are not in the map; see unmatched_reports", unmatched)
         held = stack(reported.selectExpr("*", "true AS reported"), reel_map.of_reels(suspects))
         summary = exprs(
             "count(reported) > 0 AS reported",

@@ -56,15 +56,19 @@ def test_pallets_are_chosen_by_batch_supplier_and_number_together(spark, source)
 
 
 def test_a_recall_is_answered_from_the_published_map_and_stops_after_one_hop(spark, source, tmp_path):
-    output, bad = str(tmp_path), Pallet(1, "S1", 3)
+    output, bad, unknown = str(tmp_path), Pallet(1, "S1", 3), Pallet(1, None, 99)
     tracing.reel_pallet_map(spark, source, output)
 
-    held = tracing.recall_hold_list(spark, "no-source", output, pallets=(bad, bad), barcodes=("2001", "none"))
+    held = tracing.recall_hold_list(spark, "no-source", output, pallets=(bad, bad, unknown), barcodes=("2001", "none"))
 
     columns = ("supplier_no", "pallet_no", "reported", "suspect_barcodes")
     assert values_of(held, *columns) == [("S1", 2, False, "1002"), ("S1", 3, True, "1002"), ("S2", 1, False, "2001")]
     assert values_of(Store(spark, output).read("suspect_reels"), "supplier_barcode") == [("1002",), ("2001",)]
+    unmatched = Store(spark, output).read("unmatched_reports")
+    assert values_of(unmatched, "pallet_no", "supplier_barcode") == [(None, "none"), (99, None)]
     assert tracing.recall_hold_list(spark, source).isEmpty()
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        tracing.recall_hold_list(spark, source, published_in=str(tmp_path / "mistyped"))
 
 
 def test_a_hot_barcode_is_published_by_several_tasks(spark, tmp_path):
