@@ -17,7 +17,7 @@ from linelytics.events.ownership import batch_to_clean
 from linelytics.functions.clock import clock_seconds
 from linelytics.functions.machines import POWER_DOWN, PRODUCING, STEP_CHANGED, final_cleaning, in_groups
 from linelytics.functions.sql import exprs, only_if
-from linelytics.operators.rows import stack
+from linelytics.operators.rows import lookup, stack
 from linelytics.operators.sequences import Sequencer, last, lowest, previous, total
 
 SETS_PENDING = "mark IN ('EXIT', 'ABORT')"
@@ -25,13 +25,13 @@ MAY_OPEN = "mark IN ('END_SEQUENCE', 'POWER_DOWN')"
 SETTLES = "mark IN ('CLOSED', 'VOID')"
 
 
-def breakdowns(owned: DataFrame, stop_events: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFrame:
-    """One row per breakdown.
+def breakdowns(owned: DataFrame, aborts: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFrame:
+    """One row per breakdown, given the `stop_events` that abort a stop.
 
     Beyond the reported columns, `settled_seq` is the update that closed or voided it, and
     `cut_batch_id` the batch that was running if a power-down opened it at `opened_at`.
     """
-    spans = _spans(_marks(owned, stop_events, plant), by_batch)
+    spans = _spans(_marks(owned, aborts, plant), by_batch)
     spans = by_batch.scan(spans, entered_pending=last(only_if("stays_pending = gets_pending", "gets_pending")).before)
     opened = spans.selectExpr("*", "IF(entered_pending, first_opener, sure_opener) AS opener")
     opened = by_batch.scan(opened.where("opener IS NOT NULL"), earlier=previous("opener"))
@@ -60,7 +60,17 @@ def breakdown_log(found: DataFrame) -> DataFrame:
     return found.drop("opened_at", "settled_seq", "cut_batch_id")
 
 
-def _marks(owned: DataFrame, stop_events: DataFrame, plant: Plant) -> DataFrame:
+def pending_starts(owned: DataFrame, aborts: DataFrame, found: DataFrame, plant: Plant) -> DataFrame:
+    """The `start_time` that each batch is left with after its last breakdown, and the update that set it."""
+    openings = found.groupBy("batch_id").agg(*exprs("max(struct(opened_at AS ts, open_seq AS seq)) AS cleared_at"))
+    setting = lookup(_marks(owned, aborts, plant).where(SETS_PENDING), openings, ["batch_id"], "left")
+    start = "struct(ts, seq, coalesce(timer, ts) AS start_time)"
+    pending = exprs(f"coalesce(max({start}) FILTER (WHERE mark = 'ABORT'), min({start})) AS pending")
+    uncleared = setting.where("(at > cleared_at) IS NOT FALSE")
+    return uncleared.groupBy("batch_id").agg(*pending).selectExpr("batch_id", "pending.*")
+
+
+def _marks(owned: DataFrame, aborts: DataFrame, plant: Plant) -> DataFrame:
     """What each update does to which batch.
 
     A power-down that aborts a stop appears twice, once with the stop's `timer`.
@@ -78,7 +88,7 @@ def _marks(owned: DataFrame, stop_events: DataFrame, plant: Plant) -> DataFrame:
         f"IF(mark = 'VOID', {batch_to_clean(plant)}, {plant.outage_owner}) AS batch_id",
         f"IF({POWER_DOWN}, running_id, NULL) AS cut_batch_id",
     )
-    aborts = stop_events.where("event_kind = 'ABORT'").selectExpr(
+    aborts = aborts.selectExpr(
         "machine",
         "ts",
         "seq",

@@ -58,7 +58,7 @@ class Replay:
         self.by_machine = by_machine
         self.plant = plant
         self._kept = set()
-        self.owned = ownership.with_owners(changes, batches, by_machine)
+        self.owned = self._with_owners(changes)
         self.by_batch = self._batch_order()
 
     @classmethod
@@ -104,6 +104,9 @@ class Replay:
     def keep_all(self) -> None:
         self.keep(*(name for wave in WAVES for name in wave))
 
+    def _with_owners(self, changes: DataFrame) -> DataFrame:
+        return ownership.with_owners(changes, self.batches, self.by_machine)
+
     def _batch_order(self) -> Sequencer:
         """A hot machine usually falls apart into ordinary batches, so they are measured anew."""
         if not self.by_machine.cuts:
@@ -133,10 +136,14 @@ class Replay:
     def stop_events(self) -> DataFrame:
         return stops.stop_events(self.owned, self.by_batch, self.plant)
 
+    @property
+    def aborts(self) -> DataFrame:
+        return self.stop_events.where("event_kind = 'ABORT'")
+
     @cached_property
     def breakdowns(self) -> DataFrame:
         self.keep("owned")
-        return breakdowns.breakdowns(self.owned, self.stop_events, self.by_batch, self.plant)
+        return breakdowns.breakdowns(self.owned, self.aborts, self.by_batch, self.plant)
 
     @cached_property
     def stall_events(self) -> DataFrame:
@@ -157,11 +164,15 @@ class Replay:
         self.keep("owned")
         return segments.feed_segments(self.reset_segments, self.powercut_segments, self.by_batch)
 
-    @cached_property
-    def batch_totals(self) -> DataFrame:
-        """What all events add up to per batch, in one aggregation."""
+    @property
+    def segment_numbers(self) -> DataFrame:
+        return self.feed_segments.select("batch_id", "segment_no")
+
+    @property
+    def contributions(self) -> DataFrame:
+        """What each event adds to its batch's totals."""
         self.keep("owned", "stop_events")
-        contributions = stack(
+        return stack(
             self.feed_segments.selectExpr("batch_id", *SEGMENT_TOTALS),
             self.paper_splices.selectExpr("batch_id", "1 AS splicing_count"),
             self.stop_events.selectExpr(
@@ -171,7 +182,10 @@ class Replay:
                 "batch_id", "1 AS de_downtime_count", "duration_seconds AS total_de_downtime_seconds"
             ),
         )
-        return contributions.groupBy("batch_id").agg(*exprs(*sums(*SEGMENT_TOTALS, *EVENT_TOTALS)))
+
+    @cached_property
+    def batch_totals(self) -> DataFrame:
+        return self.contributions.groupBy("batch_id").agg(*exprs(*sums(*SEGMENT_TOTALS, *EVENT_TOTALS)))
 
     @cached_property
     def batch_rows(self) -> DataFrame:

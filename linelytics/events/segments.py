@@ -43,8 +43,8 @@ def wrong_batch_resets(owned: DataFrame, plant: Plant) -> DataFrame:
     )
 
 
-def powercut_segments(owned: DataFrame, breakdowns: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFrame:
-    """The counters that a power cut wiped before the log could show a drop to zero.
+def stash_actions(owned: DataFrame, breakdowns: DataFrame, plant: Plant) -> DataFrame:
+    """What fills a batch's stash with `stashes` or empties it, by update and `phase` within it.
 
     Leaving production stashes the counters on the running batch. A reset empties that stash, and
     moving on to any step but 0, 7 or 8 empties the uncleaned batch's. A power-down that opens a
@@ -64,8 +64,12 @@ def powercut_segments(owned: DataFrame, breakdowns: DataFrame, by_batch: Sequenc
     commits = breakdowns.selectExpr(
         "machine", "opened_at AS ts", "open_seq AS seq", "4 AS phase", "cut_batch_id AS batch_id"
     )
-    on_batches = stack(actions, commits).where("batch_id IS NOT NULL")
-    followed = by_batch.then("phase").scan(on_batches, stash=previous("stashes"))
+    return stack(actions, commits).where("batch_id IS NOT NULL")
+
+
+def powercut_segments(owned: DataFrame, breakdowns: DataFrame, by_batch: Sequencer, plant: Plant) -> DataFrame:
+    """The counters that a power cut wiped before the log could show a drop to zero: the committed stashes."""
+    followed = by_batch.then("phase").scan(stash_actions(owned, breakdowns, plant), stash=previous("stashes"))
     return followed.where("phase = 4 AND stash IS NOT NULL").selectExpr(
         "seq",
         "machine",

@@ -70,28 +70,15 @@ def stall_events(owned: DataFrame, stop_events: DataFrame, by_batch: Sequencer)
 
     Rows that open an episode have `opens` set, its `start_time`, and its `closing` if it has one.
     """
-    stops = stop_events.selectExpr(
-        "machine", "batch_id", "ts", "seq", "event_kind", "de_not_ready", "run_ends", "stop_start"
-    )
-    rows = stack(stops, _signal_edges(owned).where("batch_id IS NOT NULL"))
-    rows = rows.selectExpr("*", "stop_start IS NULL AS is_edge", "de_not_ready IS TRUE AS stalled")
-    in_order = by_batch.then("is_edge")
-    between_run_ends = in_order.within("run_ends")
-
-    rows = in_order.scan(rows, stopped=last(only_if("NOT is_edge", "event_kind IN ('START', 'SEGMENT')")))
-    blame = """CASE WHEN event_kind IN ('START', 'RISE') AND stalled AND stopped THEN true
-                    WHEN event_kind IN ('END', 'ABORT') THEN false END"""
-    rows = between_run_ends.scan(rows, blamed=last(blame).before)
+    between_run_ends = by_batch.then("is_edge").within("run_ends")
+    rows = between_run_ends.scan(_with_verdicts(owned, stop_events, by_batch), blamed=last("blames").before)
     acting = rows.where("IF(is_edge, stopped IS NOT TRUE, event_kind = 'END' AND blamed)")
     acting = between_run_ends.scan(acting, was_open=previous("stalled"))
     recovery = only_if("NOT stalled", "struct(ts, seq, event_kind)")
     acting = between_run_ends.backwards().scan(acting, recovery=last(recovery))
 
-    run_ends = owned.where(RUN_END).selectExpr(
-        "machine", "run_ends - 1 AS run_ends", "struct(ts, seq, 'RUN_END' AS event_kind) AS next_run_end"
-    )
     whole_stop = f"ts - make_dt_interval(0, 0, 0, {clock_seconds('stop_start', 'ts')})"
-    return acting.join(run_ends, ["machine", "run_ends"], "left").selectExpr(
+    return acting.join(_next_run_ends(owned), ["machine", "run_ends"], "left").selectExpr(
         "machine",
         "batch_id",
         "ts",
@@ -104,6 +91,32 @@ def stall_events(owned: DataFrame, stop_events: DataFrame, by_batch: Sequencer)
     )
 
 
+def unforgiven_verdicts(owned: DataFrame, stop_events: DataFrame, by_batch: Sequencer) -> DataFrame:
+    """The events since the machine's last run end that blame a stop on the line or clear it, as `blames`."""
+    verdicts = _with_verdicts(owned, stop_events, by_batch).where("blames IS NOT NULL")
+    return verdicts.join(_next_run_ends(owned), ["machine", "run_ends"], "left_anti")
+
+
+def _with_verdicts(owned: DataFrame, stop_events: DataFrame, by_batch: Sequencer) -> DataFrame:
+    """Stop events and the signal's edges in one sequence, with whether the batch is then `stopped`."""
+    stops = stop_events.selectExpr(
+        "machine", "batch_id", "ts", "seq", "event_kind", "de_not_ready", "run_ends", "stop_start"
+    )
+    rows = stack(stops, _signal_edges(owned).where("batch_id IS NOT NULL"))
+    rows = rows.selectExpr("*", "stop_start IS NULL AS is_edge", "de_not_ready IS TRUE AS stalled")
+    stopped = last(only_if("NOT is_edge", "event_kind IN ('START', 'SEGMENT')"))
+    blames = """CASE WHEN event_kind IN ('START', 'RISE') AND stalled AND stopped THEN true
+                     WHEN event_kind IN ('END', 'ABORT') THEN false END AS blames"""
+    return by_batch.then("is_edge").scan(rows, stopped=stopped).selectExpr("*", blames)
+
+
+def _next_run_ends(owned: DataFrame) -> DataFrame:
+    """For each machine and count of `run_ends` so far, the one that comes next."""
+    return owned.where(RUN_END).selectExpr(
+        "machine", "run_ends - 1 AS run_ends", "struct(ts, seq, 'RUN_END' AS event_kind) AS next_run_end"
+    )
+
+
 def de_episodes(events: DataFrame) -> DataFrame:
     """One row per episode of `stall_events`: SIGNAL for a plain stall, FILLING for a blamed stop."""
     return (

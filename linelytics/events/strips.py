@@ -8,6 +8,7 @@ from linelytics.functions.sql import exprs, only_if
 from linelytics.operators.rows import stack
 from linelytics.operators.sequences import Sequencer, highest, last
 
+STRIP_HEADER = ("strip_id", "machine", "created_at")
 STAMPS_STRIPS = f"({MOTOR_START} OR {RUN_END})"
 
 
@@ -53,6 +54,12 @@ def stamp_strips(updates: DataFrame, strips: DataFrame, order: Sequencer) -> Dat
     )
 
 
+def stamping_updates(runs: DataFrame) -> DataFrame:
+    """The updates that gave the runs of `stamp_strips` their stamps."""
+    stamps = "stack(2, 10, start_time, start_seq, 13, end_time, end_seq) AS (step, ts, seq)"
+    return runs.selectExpr("machine", stamps).where("ts IS NOT NULL")
+
+
 def strip_runs(updates: DataFrame, strips: DataFrame, order: Sequencer) -> DataFrame:
     """The reported columns of `stamp_strips`."""
     return stamp_strips(updates, strips, order).selectExpr("strip_id", "machine", "start_time", "end_time")
