@@ -21,6 +21,8 @@ class Plant:
     cip_groups: tuple[str, ...] = ("A", "B", "D", "M")
     # Groups that the polling service handles.
     polled_groups: tuple[str, ...] = ("A", "B", "D", "M", "F", "G", "H", "K")
+    # If given, it handles these machines instead, by their clean names, and skips all others.
+    polled_machines: tuple[str, ...] | None = None
     # Groups whose paper reels are traced to pallets.
     traced_groups: tuple[str, ...] = ("M",)
     # The management summary adds up pooled groups and lists itemised groups machine by machine.
@@ -56,6 +58,8 @@ class Plant:
     def __post_init__(self) -> None:
         if self.outage_owner not in ("uncleaned_id", "running_id"):
             raise ValueError(f"outage_owner must be uncleaned_id or running_id, not {self.outage_owner!r}")
+        if strays := [name for name in self.polled_machines or () if name[:1] not in self.polled_groups]:
+            raise ValueError(f"polled_machines must be in polled_groups, unlike {', '.join(strays)}")
 
 
 PLANT = Plant()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from linelytics.config import PLANT, Plant
 from linelytics.events import lifecycle, ownership, strips
 from linelytics.events.updates import AHEAD_OF_UPDATES, machine_order, named_rows, with_clean_names, with_previous
-from linelytics.functions.machines import MOTOR_START, RUN_END, in_groups, rises
+from linelytics.functions.machines import MOTOR_START, RUN_END, in_groups, is_polled, rises
 from linelytics.functions.sql import only_if, zero_filled
 from linelytics.operators.cooldown import throttle
 from linelytics.operators.rows import stack
@@ -80,7 +80,7 @@ def splice_counts(splices: DataFrame) -> DataFrame:
     return splices.groupBy("run_id").count().withColumnRenamed("count", "splicing_count")
 
 
-def batch_table(batches: DataFrame, counts: DataFrame) -> DataFrame:
+def batch_table(batches: DataFrame, counts: DataFrame, *extras: str) -> DataFrame:
     """Stamped batches with their `splice_counts`. The poller knows no segments, so counters stay raw."""
     return batches.join(counts.withColumnRenamed("run_id", "batch_id"), "batch_id", "left").selectExpr(
         "batch_id",
@@ -90,19 +90,20 @@ def batch_table(batches: DataFrame, counts: DataFrame) -> DataFrame:
         "raw_infeed AS in_feed_mc",
         "raw_outfeed AS out_feed_mc",
         *zero_filled("splicing_count"),
+        *extras,
     )
 
 
-def strip_table(runs: DataFrame, counts: DataFrame) -> DataFrame:
+def strip_table(runs: DataFrame, counts: DataFrame, *extras: str) -> DataFrame:
     """Stamped strip runs with their `splice_counts`."""
     return runs.join(counts.withColumnRenamed("run_id", "strip_id"), "strip_id", "left").selectExpr(
-        "strip_id", "machine", "start_time", "end_time", *zero_filled("splicing_count")
+        "strip_id", "machine", "start_time", "end_time", *zero_filled("splicing_count"), *extras
     )
 
 
 def _whole_log(state: DataFrame, headers: DataFrame, plant: Plant) -> tuple[DataFrame, DataFrame, Sequencer]:
     """The polled machines' events, headers and order."""
-    polled = in_groups(plant.polled_groups)
+    polled = is_polled(plant)
     rows = named_rows(state).where(polled)
     order = machine_order(rows, headers)
     events, order = order.settle(poll_events(rows, order, plant))

@@ -19,6 +19,7 @@ from linelytics.functions.machines import (
     STEP_CHANGED,
     clean_name,
     in_groups,
+    is_polled,
     machine_group,
     rises,
     stamps_batches,
@@ -94,6 +95,6 @@ def machine_board(rows: DataFrame, plant: Plant) -> DataFrame:
         "machine",
         f"{machine_group()} AS machine_group",
         f"IF({in_groups(plant.cip_groups)}, 'CIP', 'STEP13') AS end_policy",
-        f"{in_groups(plant.polled_groups)} AS polled",
+        f"{is_polled(plant)} AS polled",
         "* EXCEPT (machine)",
     )

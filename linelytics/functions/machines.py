@@ -36,6 +36,10 @@ def in_groups(groups: Iterable[str]) -> str:
     return one_of(machine_group(), groups)
 
 
+def is_polled(plant: Plant) -> str:
+    return in_groups(plant.polled_groups) if plant.polled_machines is None else one_of("machine", plant.polled_machines)
+
+
 def named_like(patterns: Iterable[str]) -> str:
     return "(" + (" OR ".join(f"machine LIKE {literal(pattern)}" for pattern in patterns) or "false") + ")"
 
