@@ -72,8 +72,8 @@ def restore_log(reviewed: DataFrame) -> DataFrame:
     return restored.selectExpr(*_LOG_COLUMNS, refusals, *WRITER).where("refused").drop("refused")
 
 
-def effective_counters(reviewed: DataFrame) -> DataFrame:
-    """Each batch's counters after its last write, and how many writes were restored and audited."""
+def effective_counters(reviewed: DataFrame, *extras: str) -> DataFrame:
+    """Each batch's counters after its last write, how many writes were restored and audited, and extra aggregates."""
     counters = ", ".join(f"effective_{column} AS {column}" for column in GUARDED)
     totals = exprs(
         f"max_by(struct({counters}, write_no AS last_write_no), struct(ts, write_no)) AS latest",
@@ -81,6 +81,7 @@ def effective_counters(reviewed: DataFrame) -> DataFrame:
         "count_if(restored_columns <> '') AS restored_writes",
         f"count_if({CHANGES_AUDITED}) AS audited_writes",
         "max(ts) AS last_write_time",
+        *extras,
     )
     return reviewed.groupBy("batch_id").agg(*totals).selectExpr("batch_id", "latest.*", "* EXCEPT (batch_id, latest)")
 
