@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from linelytics.config import PLANT, REPORTING_TIME, Plant
-from linelytics.events import lifecycle, polling
+from linelytics.events import dry_run, lifecycle, polling
 from linelytics.events.breakdowns import breakdown_log
 from linelytics.events.replay import Replay
 from linelytics.events.updates import machine_order, named_rows
@@ -13,8 +13,11 @@ from linelytics.functions.machines import COUNTERS
 from linelytics.functions.sql import exprs
 from linelytics.quality import batches, feed, writes
 from linelytics.session import concurrently, materialize
+from linelytics.sources.layouts import monthly
 from linelytics.sources.source import Source
-from linelytics.sources.store import Store, monthly
+from linelytics.sources.store import Store
+
+MISSING_SINCE = date(2026, 6, 29)
 
 
 def feed_health_audit(
@@ -94,6 +97,29 @@ def shadow_diff(spark: SparkSession, source_dir: str, *, window_hours: int = 48,
     return batches.shadow_diff(polled, replayed, lifecycle.batch_headers(headers), window_hours)
 
 
+def poller_dry_run(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    cip_machines: tuple[str, ...] = dry_run.CIP_MACHINES,
+    run_end_machines: tuple[str, ...] = dry_run.RUN_END_MACHINES,
+    plant: Plant = PLANT,
+) -> DataFrame:
+    """What the polling service would write for an explicit list of machines, without changing any batch.
+
+    Writes the listed machines' `poller_actions`, and the `skipped_machines`: a new machine is ignored
+    until somebody lists it. Returns the actions of all polled groups, marked `listed` or not.
+    """
+    source, machines = Source(spark, source_dir), dry_run.MachineList(cip_machines, run_end_machines)
+    rows = named_rows(source.read("machine_state"))
+    actions = materialize(dry_run.poller_actions(rows, source.read("run_headers"), machines, plant))
+    Store(spark, output_dir).write_all(
+        poller_actions=actions.where("listed"), skipped_machines=dry_run.skipped_machines(rows, actions, machines)
+    )
+    return actions
+
+
 def counter_guard(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The counters in effect after each save, once untrusted nulls and zeros are refused.
 
@@ -134,7 +160,7 @@ def null_overwrites(spark: SparkSession, source_dir: str) -> DataFrame:
     return writes.null_overwrites(writes.with_previous_write(saves, ["in_feed_mc"]))
 
 
-def missing_counters(spark: SparkSession, source_dir: str, *, since: date = date(2026, 6, 29)) -> DataFrame:
+def missing_counters(spark: SparkSession, source_dir: str, *, since: date = MISSING_SINCE) -> DataFrame:
     """Stored batches that ended without an infeed or outfeed counter.
 
     They have no waste or efficiency; `null_overwrites` and `incident_correlation` help to find the

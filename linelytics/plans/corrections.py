@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linelytics.config import PLANT, REPORTING_TIME, Plant
 from linelytics.functions.sql import exprs, one_of, zero_filled
-from linelytics.quality import counters, repairs
+from linelytics.quality import counters, recovery, repairs
 from linelytics.quality.batches import dated_within
 from linelytics.reports.runs import production_runs
+from linelytics.session import materialize
 from linelytics.sources.records import Records, open_source
 from linelytics.sources.source import Source
 from linelytics.warehouse.staging import Staging
@@ -35,12 +36,15 @@ def segment_verdicts(
     as_of: datetime = REPORTING_TIME,
     days: int = VERDICT_DAYS,
     corrected_by: str | None = None,
+    with_log_time: bool = False,
 ) -> DataFrame:
     """Whether each stored feed segment lies inside its batch, and the batch that should own it.
 
     A segment from outside its batch inflates that batch's counters; `counter_repair` undoes this.
     """
-    return _verdicts(open_source(spark, source_dir, corrected_by), as_of, days)
+    source = open_source(spark, source_dir, corrected_by)
+    verdicts, logged = _verdicts(source, as_of, days), source.read("segment_records").select("segment_id", "log_time")
+    return verdicts.join(logged, "segment_id") if with_log_time else verdicts
 
 
 def counter_inflation(
@@ -121,6 +125,24 @@ def counter_repair(
     return planned
 
 
+def wiped_counter_recovery(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, preview: bool = False
+) -> DataFrame:
+    """Find ended batches with wiped counters, tell controller faults from overwrites, and restore the values.
+
+    They are merged into `batch_records`, with a line per restored batch in `counter_recoveries` that
+    has old and new values and the writer. With `preview`, nothing is written.
+    """
+    records = Records(spark, source_dir, output_dir)
+    diagnosed = materialize(recovery.diagnose_wiped_batches(*map(records.read, ("batch_records", "batch_writes"))))
+    if not preview:
+        restored = recovery.recovery_log(diagnosed)
+        with records.store.transaction():
+            records.save_updates("batch_records", restored)
+            records.store.table("counter_recoveries").upsert(restored, ["batch_id"])
+    return diagnosed.drop(*recovery.OLD_COUNTERS)
+
+
 def repair_and_report(
     spark: SparkSession,
     source_dir: str,

@@ -8,8 +8,9 @@ from linelytics.functions.sql import exprs
 from linelytics.maintenance import evaluation, risk
 from linelytics.maintenance.risk import RISK, RiskSettings
 from linelytics.session import concurrently
+from linelytics.sources.layouts import monthly
 from linelytics.sources.source import Source
-from linelytics.sources.store import Store, monthly
+from linelytics.sources.store import Store
 
 
 def risk_holdout_split(spark: SparkSession, source_dir: str, *, settings: RiskSettings = RISK) -> DataFrame:

@@ -95,7 +95,7 @@ def stream_line_events(
 ) -> DataFrame:
     """Batches, splices, stops, breakdowns, segments and DE episodes, kept current as input arrives."""
     source, store = Source(spark, source_dir), Store(spark, output_dir)
-    maintain(source, LOG_AND_HEADERS, store, partial(line_events.update_line_events, store, plant), pacing)
+    maintain(source, LOG_AND_HEADERS, store, line_events.LineEvents(store, plant).update, pacing)
     return store.read("batches").drop(*SEGMENT_TOTALS)
 
 
@@ -123,7 +123,7 @@ def stream_live_counters(
 ) -> DataFrame:
     """The counters of `plant.live_counter_machines` on their newest unended batch, in `live_counters`."""
     source, store = Source(spark, source_dir), Store(spark, output_dir)
-    maintain(source, LOG_AND_HEADERS, store, partial(live_counters.update_live_counters, store, plant), pacing)
+    maintain(source, LOG_AND_HEADERS, store, live_counters.LiveCounters(store, plant).update, pacing)
     return store.read("live_counters")
 
 

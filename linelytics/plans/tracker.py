@@ -14,9 +14,10 @@ from linelytics.functions.kpis import filler_waste, operator_waste
 from linelytics.functions.machines import clean_name
 from linelytics.reports import groups
 from linelytics.session import materialize
+from linelytics.sources.layouts import monthly
 from linelytics.sources.records import Records
 from linelytics.sources.source import Source
-from linelytics.sources.store import Store, monthly
+from linelytics.sources.store import Store
 from linelytics.tracker import ratios, runs, samples, scans, stored
 
 

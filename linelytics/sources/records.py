@@ -4,32 +4,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linelytics.operators.rows import differences, having_keys, merge
-from linelytics.session import materialize
-from linelytics.sources.source import Source
-from linelytics.sources.store import Store, monthly
+from linelytics.operators.rows import Keys, differences, having_keys, merge, stack
+from linelytics.session import concurrently, materialize
+from linelytics.sources.layouts import by_hash
+from linelytics.sources.schemas import declared_columns
+from linelytics.sources.source import FILE_VERSION, Source
+from linelytics.sources.store import Store
 
 
 @dataclass(frozen=True)
-class Layout:
-    """A table's key, the period by which its corrected copy is split, and the columns that jobs correct."""
+class Correctable:
+    """A table's key, the columns that jobs correct, and the table in which those corrections are kept."""
 
     key: str
-    period: str
-    correctable: tuple[str, ...] = ()
+    columns: tuple[str, ...]
+    kept_in: str
 
 
-_COUNTERS = ("in_feed_mc", "out_feed_mc")
-_TRACKED = ("start_time", "end_time", "end_time_cip", *_COUNTERS, "scanned_briks", "last_updated")
-LAYOUTS = {
-    "batch_records": Layout("batch_id", monthly("product_date"), _COUNTERS),
-    "tracker_records": Layout("run_key", monthly("product_date"), _TRACKED),
-    "segment_records": Layout("segment_id", monthly("log_time")),
-}
 REMOVALS = "segment_removals"
 # A removal holds for as long as the source still has the segment with these values.
 REMOVED_VALUES = ("segment_id", "batch_id", "in_feed_seg", "out_feed_seg", "reset_time")
-_ROW_DIGEST = "sha1(to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')))"
+_COUNTERS = ("in_feed_mc", "out_feed_mc")
+_TRACKED = ("start_time", "end_time", "end_time_cip", *_COUNTERS, "scanned_briks", "last_updated")
+CORRECTABLE = {
+    "batch_records": Correctable("batch_id", (*_COUNTERS, "in_feed_de_mc", "sampling_waste"), "batch_corrections"),
+    "tracker_records": Correctable("run_key", _TRACKED, "tracker_corrections"),
+    "segment_records": Correctable("segment_id", (), REMOVALS),
+}
 
 
 class Records(Source):
@@ -37,7 +38,9 @@ class Records(Source):
 
     Only corrections are carried from run to run, each with the source value that it replaced. So
     new source rows are always seen, and a value that the source changes later wins over its
-    correction. For other readers, each save also brings a whole corrected copy up to date.
+    correction. For other readers, each save also publishes the whole corrected table under its own
+    name, as the corrections over a copy of the source. The copy follows the source file by file,
+    so a save reads a batch's 200 columns only from the files that are new.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str | None):
@@ -48,44 +51,74 @@ class Records(Source):
         return super().read(table)
 
     def read(self, table: str) -> DataFrame:
-        rows, corrections = self.uncorrected(table), self.store.table(f"{table}_corrections")
-        if table == "segment_records" and self.store.table(REMOVALS).exists():
-            return having_keys(rows, self.store.read(REMOVALS).select(*REMOVED_VALUES), "left_anti")
-        if not corrections.exists():
+        rows = self.uncorrected(table)
+        if table not in CORRECTABLE or not self.store.table(kept_in := CORRECTABLE[table].kept_in).exists():
             return rows
-        layout = LAYOUTS[table]
-        update = {name: f"IF({name} <=> change.source_{name}, change.{name}, {name})" for name in layout.correctable}
-        return merge(rows, corrections.read(), [layout.key], update).drop("merged")
+        return self.spark.sql(_overlay(table, "source"), source=rows, **{kept_in: self.store.read(kept_in)})
 
     def save_updates(self, table: str, updated: DataFrame) -> None:
         """Take over the values of the `updated` rows, which have the table's key and some correctable columns."""
-        layout = LAYOUTS[table]
-        current = self.read(table).select(layout.key, *layout.correctable)
-        update = {name: f"change.{name}" for name in layout.correctable if name in updated.columns}
-        originals = self.uncorrected(table).selectExpr(layout.key, *(f"{c} AS source_{c}" for c in layout.correctable))
-        differs = " OR ".join(f"{name} IS DISTINCT FROM source_{name}" for name in layout.correctable)
-        corrections = merge(current, updated, [layout.key], update).drop("merged").join(originals, layout.key)
+        target = CORRECTABLE[table]
+        key, columns, corrections = target.key, target.columns, self.store.table(target.kept_in)
+        earlier = [corrections.read()] if corrections.exists() else []
+        concerned = stack(*(changes.select(key) for changes in (updated, *earlier)))
+        rows = self.uncorrected(table).selectExpr(key, *columns, *(f"{name} AS source_{name}" for name in columns))
+        rows = rows.join(concerned, key, "left_semi")
+        for changes in earlier:
+            rows = merge(rows, changes, [key], {name: _corrected(name, name) for name in columns}).drop("merged")
+        rows = merge(rows, updated, [key], {name: f"change.{name}" for name in columns if name in updated.columns})
+        differing = rows.drop("merged").where(" OR ".join(f"{name} IS DISTINCT FROM source_{name}" for name in columns))
         with self.store.transaction():
-            self.store.write(f"{table}_corrections", corrections.where(differs))
-            self._update_copy(table)
+            concurrently(self.spark, lambda: corrections.overwrite(differing), lambda: self._publish(table))
 
     def save_removals(self, removals: DataFrame) -> None:
         """Add these segments, with whatever else is logged about them, to the removed ones."""
         with self.store.transaction():
             self.store.table(REMOVALS).upsert(removals, ["segment_id"])
-            self._update_copy("segment_records")
-
-    def _update_copy(self, table: str) -> None:
-        """Rewrite what differs. Rows are compared by a digest first, because a batch has some 200 columns."""
-        key, rows = LAYOUTS[table].key, self.read(table)
-        copy = self.store.table(table, LAYOUTS[table].period)
+            self._publish("segment_records")
+
+    def _publish(self, table: str) -> None:
+        copy = f"{table}_uncorrected"
+        if self.is_database:
+            self.store.table(copy).overwrite(self.uncorrected(table))
+        else:
+            self._follow_files(table, copy)
+        self.store.define_view(table, _overlay(table, copy), [copy, CORRECTABLE[table].kept_in])
+
+    def _follow_files(self, table: str, name: str) -> None:
+        """Copy the rows of new and changed source files, and drop those of the files that they replace."""
+        rows = self.read_with_file_versions(table)
+        layout, versions = by_hash(self.spark, FILE_VERSION), rows.selectExpr(f"{FILE_VERSION} AS file").distinct()
+        copy, known = self.store.table(name, layout), self.store.table(f"{table}_files")
         if not copy.exists():
-            copy.overwrite(rows)
+            concurrently(self.spark, lambda: copy.overwrite(rows), lambda: known.overwrite(versions))
+            return
+        changed = materialize(differences(versions, known.read()).withColumnRenamed("file", FILE_VERSION))
+        if changed.isEmpty():
             return
-        versions = (copy.read(), rows)
-        digests = (version.selectExpr(key, f"{_ROW_DIGEST} AS digest") for version in versions)
-        changed = materialize(differences(*digests).select(key))
-        copy.replace(*(version.join(changed, key, "left_semi") for version in versions), [key])
+        gone = changed.where("surplus < 0").select(FILE_VERSION)
+        losing = [str(part) for (part,) in gone.selectExpr(layout).distinct().collect()]
+        added = Keys.of(changed.where("surplus > 0"), FILE_VERSION).select(rows)
+        copy.append(added.unionByName(having_keys(copy.read_parts(losing), gone, "left_anti")), in_place_of=losing)
+        known.overwrite(versions)
+
+
+def _corrected(value: str, column: str) -> str:
+    return f"IF({value} <=> change.source_{column}, change.{column}, {value})"
+
+
+def _overlay(table: str, source: str) -> str:
+    """SQL for the corrected table, with the names of its source and of its corrections in braces."""
+    target = CORRECTABLE[table]
+    if target.kept_in == REMOVALS:
+        is_removed = " AND ".join(f"stored.{name} <=> change.{name}" for name in REMOVED_VALUES)
+        return f"SELECT * FROM {{{source}}} stored LEFT ANTI JOIN {{{REMOVALS}}} change ON {is_removed}"
+    values = (
+        f"{_corrected(f'stored.{name}', name)} AS {name}" if name in target.columns else f"stored.{name}"
+        for name in declared_columns(table)
+    )
+    joined = f"{{{source}}} stored LEFT JOIN {{{target.kept_in}}} change ON stored.{target.key} = change.{target.key}"
+    return f"SELECT {', '.join(values)} FROM {joined}"
 
 
 def open_source(spark: SparkSession, source_dir: str, corrected_by: str | None) -> Source:

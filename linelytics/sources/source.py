@@ -9,6 +9,8 @@ from linelytics.sources import database
 from linelytics.sources.files import Folder
 from linelytics.sources.schemas import SCHEMAS, declared_columns
 
+FILE_VERSION = "_file_version"
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""
@@ -28,6 +30,13 @@ class Source:
             return database.read_table(self._load_over_jdbc, table)
         return self._checked(table, self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table)))
 
+    def read_with_file_versions(self, table: str) -> DataFrame:
+        """A folder's table with a `FILE_VERSION` that changes with the row's file. A filter on it skips files."""
+        changed_at = "date_format(_metadata.file_modification_time, 'yyyy-MM-dd HH:mm:ss.SSS')"
+        version = f"concat_ws(' ', {changed_at}, _metadata.file_size, _metadata.file_path) AS {FILE_VERSION}"
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        return self._checked(table, rows.selectExpr("*", version))
+
     def stream(self, table: str, max_files: int | None = None) -> DataFrame:
         """The table as a stream of its files, at most `max_files` of them per increment."""
         if self.is_database:

@@ -1,43 +1,30 @@
 """A job's output folder: Parquet tables whose changes take effect together or not at all.
 
-Overwriting Parquet in place loses the old table when a job stops half way. So every write goes
-to a new folder under `<table>/`, and a small numbered JSON file under `_commits/` then lists the
-folders that make up each table. Nothing is ever deleted. One job writes to a store at a time.
+Overwriting Parquet in place loses the old table when a job stops half way. So every write goes to
+a new folder under `<table>/`, and a numbered JSON file under `_commits/` then switches the pointers
+of the *parts* that changed. Nothing is ever deleted. One job writes to a store at a time.
 """
 
 import json
-import logging
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from linelytics.operators.rows import Keys, differences, having_keys
+from linelytics.operators.rows import differences, having_keys
 from linelytics.session import concurrently, materialize, prepare, scratch_folder
 from linelytics.sources.files import Folder
+from linelytics.sources.layouts import OPEN
 
-log = logging.getLogger(__name__)
-
-# The day of rows that have none, and of all rows of a table that is not split by day.
-UNDATED = "undated"
-# Appended folders are named so, and this many of one day are rewritten as one.
-APPENDED = "appended-"
+# One commit in this many lists everything, so that a reader need not go back further.
+FULL_COMMIT_EVERY = 100
+# A folder's name begins with its size class. This many of one class at the end of a part become one of the next.
 APPENDS_PER_COMPACTION = 32
-# A large day is split by machine, so that one machine's late row is searched for and merged in few files.
-BUCKETS_PER_DAY = 64
-
-
-def weekly(time: str) -> str:
-    """A `dated_by` for thin tables. A period goes by its last day, so that skipping earlier days stays safe."""
-    return f"next_day({time}, 'SUN')"
-
-
-def monthly(time: str) -> str:
-    return f"last_day({time})"
+_APPENDED, _WHOLE = 0, 9
 
 
 class Store:
@@ -46,14 +33,17 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = prepare(spark)
         self.folder = Folder(spark, str(path) if path else scratch_folder(spark))
-        self._version = 0
-        self._draft = None
+        self._committed, self._draft = (0, {"tables": {}, "notes": {}}), None
 
-    def table(self, name: str, dated_by: str | None = None) -> "Table":
-        return Table(self, name, dated_by)
+    def table(self, name: str, split_by: str | None = None) -> "Table":
+        return Table(self, name, split_by)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """A table or view, without the columns that its writer keeps for itself under a leading underscore."""
+        if view := self.contents()["tables"].get(name, {}).get("view"):
+            return self.spark.sql(view["sql"], **{table: self.read(table) for table in view["reads"]})
+        rows = self.table(name).read()
+        return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
     def publish_views(self) -> None:
         """Register every table, as it stands now, as a temporary view of its name."""
@@ -70,6 +60,11 @@ class Store:
         with self.transaction():
             concurrently(self.spark, *(partial(self.table(name).overwrite, rows) for name, rows in tables.items()))
 
+    def define_view(self, name: str, sql: str, reads: Sequence[str]) -> None:
+        """Save a query that names the tables which it `reads` in braces."""
+        with self.transaction() as contents:
+            contents["tables"][name] = {"view": {"sql": sql, "reads": list(reads)}}
+
     @contextmanager
     def transaction(self) -> Iterator[dict]:
         """Commit all writes of the block at its end, unless it raises. The block sees its own writes.
@@ -80,96 +75,96 @@ class Store:
         if self._draft is not None:
             yield self._draft
             return
-        self._draft = self.contents()
+        self._draft = deepcopy(self.contents())
+        version, before = self._committed
         try:
             yield self._draft
-            self.folder.publish_text(_commit_name(self._version + 1), json.dumps(self._draft))
-            log.info("Committed version %d of %s", self._version + 1, self.folder.path)
+            changes = _changes(before if (version + 1) % FULL_COMMIT_EVERY else {}, self._draft)
+            self.folder.publish_text(_commit_name(version + 1), json.dumps(changes))
         finally:
             self._draft = None
 
     def contents(self) -> dict:
-        """The open transaction's `tables` and `notes`, or else the newest commit's."""
+        """The open transaction's `tables` and `notes`, or else the newest commit's. No commit is read twice."""
         if self._draft is not None:
             return self._draft
         # Commits are numbered without gaps, so doubling strides find the newest in a few probes.
-        stride = 1
+        (known, contents), newest, stride = self._committed, self._committed[0], 1
         while stride:
-            if self.folder.exists(_commit_name(self._version + stride)):
-                self._version, stride = self._version + stride, stride * 2
-            else:
-                stride //= 2
-        if not self._version:
-            return {"tables": {}, "notes": {}}
-        return json.loads(self.folder.read_text(_commit_name(self._version)))
-
-
-def _commit_name(version: int) -> str:
-    return f"_commits/{version:010d}.json"
+            is_there = self.folder.exists(_commit_name(newest + stride))
+            newest, stride = (newest + stride, stride * 2) if is_there else (newest, stride // 2)
+        for version in range(max(known + 1, newest - newest % FULL_COMMIT_EVERY), newest + 1):
+            changes = json.loads(self.folder.read_text(_commit_name(version)))
+            contents = _patched(contents if version % FULL_COMMIT_EVERY else {}, changes)
+        self._committed = newest, contents
+        return contents
 
 
 class Table:
-    """One table of a store.
-
-    `dated_by` names a time or date by whose day the rows are split into folders, so that a merge
-    looks only at the days it concerns. All writers of a table must name the same one.
-    """
+    """One table of a store, split into parts by one of the `layouts`. All its writers must name the same."""
 
-    def __init__(self, store: Store, name: str, dated_by: str | None = None):
-        self.store, self.name, self.dated_by = store, name, dated_by
-        self._day = f"coalesce(string(date({dated_by})), '{UNDATED}')" if dated_by else f"'{UNDATED}'"
+    def __init__(self, store: Store, name: str, split_by: str | None = None):
+        self.store, self.name, self.split_by = store, name, split_by
+        self._part = f"coalesce(string({split_by or 'NULL'}), '{OPEN}') AS filed_under"
 
     def exists(self) -> bool:
         return self.name in self.store.contents()["tables"]
 
     def read(self, first_day: date | None = None) -> DataFrame:
-        """The table, or only its days from `first_day` on and its undated rows."""
-        days = self._entry()["days"]
-        wanted = [day for day in days if first_day is None or day == UNDATED or day >= first_day.isoformat()]
-        return self._read([folder for day in wanted for folder in days[day]])
+        """The table, or only its periods from `first_day` on and its open part, which sorts after them."""
+        return self.read_parts(part for part in self._entry()["parts"] if not first_day or part >= str(first_day))
+
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        pointers = self._entry()["parts"]
+        return self._read([folder for part in parts for folder in pointers.get(part, [])])
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The parts in which these rows would be filed."""
+        return self.read_parts(part for (part,) in rows.selectExpr(self._part).distinct().collect())
 
     def overwrite(self, rows: DataFrame) -> None:
         with self.store.transaction() as contents:
-            layout = {"schema": rows.schema.jsonValue(), "dated_by": self.dated_by}
-            contents["tables"][self.name] = layout | {"days": self._write(rows)}
+            parts = {part: [folder] for part, folder in self._write(rows, _WHOLE).items()}
+            contents["tables"][self.name] = {"schema": rows.schema.toDDL(), "split_by": self.split_by, "parts": parts}
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, in_place_of: Sequence[str] = ()) -> None:
+        """Add rows, optionally in place of some whole parts."""
         if not self.exists():
             self.overwrite(rows)
             return
-        with self._changing_days() as days:
-            for day, added in self._write(rows, APPENDED).items():
-                folders = days.get(day, []) + added
-                small = [folder for folder in folders if folder.startswith(APPENDED)]
-                if len(small) >= APPENDS_PER_COMPACTION:
-                    compacted = self._write(self._read(small))[day]
-                    folders = [folder for folder in folders if folder not in small] + compacted
-                days[day] = folders
+        with self.store.transaction():
+            entry = self._entry()
+            if entry.get("split_by") != self.split_by:
+                raise ValueError(f"Table {self.name} is split by {entry.get('split_by')}, not by {self.split_by}")
+            parts = {part: folders for part, folders in entry["parts"].items() if part not in in_place_of}
+            for part, added in self._write(rows, _APPENDED).items():
+                parts[part] = folders = [*parts.get(part, []), added]
+                while len(last := folders[-APPENDS_PER_COMPACTION:]) == APPENDS_PER_COMPACTION:
+                    if last[0][0] != last[-1][0]:
+                        break
+                    folders[-len(last) :] = self._write(self._read(last), int(last[0][0]) + 1).values()
+            entry["parts"] = parts
 
     def replace(self, old: DataFrame, new: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """Put `new` in place of the stored rows `old`, and return their `differences`.
 
-        New rows are appended, and only the files that hold a withdrawn row are rewritten. So rows
-        that keep changing end up in small files. No two rows of the table may be equal in `keys`,
-        which default to all columns.
+        New rows are appended, and only the parts that lose a row are rewritten. No two rows of the
+        table may be equal in `keys`, which default to all columns.
         """
         changed = materialize(differences(new, old))
-        effects = changed.selectExpr(f"IF(surplus < 0, {self._day}, NULL) AS withdrawn_from").distinct().collect()
-        if effects:
-            added = changed.where("surplus > 0").drop("surplus")
-            with self.store.transaction():
-                if touched := [row.withdrawn_from for row in effects if row.withdrawn_from]:
-                    withdrawn = changed.where("surplus < 0").select(*(keys or old.columns))
-                    added = added.unionByName(self._withdraw(withdrawn, touched))
-                self.append(added)
+        if effects := changed.selectExpr(self._part, "surplus < 0").distinct().collect():
+            rows = changed.where("surplus > 0").drop("surplus")
+            if losing := [part for part, is_withdrawn in effects if is_withdrawn]:
+                withdrawn = changed.where("surplus < 0").select(*(keys or old.columns))
+                rows = rows.unionByName(having_keys(self.read_parts(losing), withdrawn, "left_anti"))
+            self.append(rows, in_place_of=losing)
         return changed
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert `rows` or replace the stored ones with the same keys, and return the table."""
+        """Insert `rows` or replace the stored ones with the same keys, wherever those are. Returns the table."""
         if self.exists():
             rows = materialize(rows)
-            nearby = self.read().where(Keys.of(rows, keys[0]).condition)
-            self.replace(having_keys(nearby, rows.select(*keys)), rows, keys)
+            self.replace(having_keys(self.read(), rows.select(*keys)), rows, keys)
         else:
             self.overwrite(rows)
         return self.read()
@@ -181,62 +176,47 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads, for whatever retention policy the site has."""
-        entry = self.store.contents()["tables"].get(self.name, {"days": {}})
-        used = {folder.split("/")[0] for folders in entry["days"].values() for folder in folders}
+        parts = self._entry()["parts"] if self.exists() else {}
+        used = {folder.split("/")[0] for folders in parts.values() for folder in folders}
         return [self._path(folder) for folder in self.store.folder.names(self.name) if folder not in used]
 
     def _entry(self) -> dict:
-        tables = self.store.contents()["tables"]
-        if self.name not in tables:
+        if not (entry := self.store.contents()["tables"].get(self.name)):
             raise FileNotFoundError(f"No table {self.name} in {self.store.folder.path}")
-        return tables[self.name]
-
-    @contextmanager
-    def _changing_days(self) -> Iterator[dict[str, list[str]]]:
-        """A copy of the table's folders by day, which takes their place if the block succeeds."""
-        with self.store.transaction():
-            entry = self._entry()
-            if entry["dated_by"] != self.dated_by:
-                raise ValueError(f"Table {self.name} is dated by {entry['dated_by']}, not by {self.dated_by}")
-            days = dict(entry["days"])
-            yield days
-            entry["days"] = days
-
-    def _withdraw(self, withdrawn: DataFrame, touched: list[str]) -> DataFrame:
-        """Drop the files with these rows. A large one's other rows are written anew, and a small one's returned."""
-        with self._changing_days() as days:
-            stored = self._read([folder for day in touched for folder in days[day]])
-            found = having_keys(stored.select(*withdrawn.columns, "_metadata.file_path"), withdrawn)
-            holders = {self._relative(row.file_path) for row in found.select("file_path").distinct().collect()}
-            for day in touched:
-                if others := sorted(set(map(self._relative, self._read(days.pop(day)).inputFiles())) - holders):
-                    days[day] = others
-            small = {file for file in holders if file.startswith(APPENDED)}
-            if large := holders - small:
-                for day, folders in self._write(having_keys(self._read(large), withdrawn, "left_anti")).items():
-                    days[day] = days.get(day, []) + folders
-        return having_keys(self._read(small), withdrawn, "left_anti")
-
-    def _relative(self, path: str) -> str:
-        return path.rpartition(f"/{self.name}/")[2]
+        return entry
 
     def _path(self, folder: str) -> str:
         return f"{self.store.folder.path}/{self.name}/{folder}"
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._entry()["schema"])
-        return self.store.spark.read.schema(schema).parquet(*map(self._path, folders))
+        return self.store.spark.read.schema(self._entry()["schema"]).parquet(*map(self._path, folders))
 
-    def _write(self, rows: DataFrame, prefix: str = "") -> dict[str, list[str]]:
-        """Write a new folder and list its parts by day."""
-        folder = prefix + uuid.uuid4().hex
-        if not self.dated_by:
+    def _write(self, rows: DataFrame, size_class: int) -> dict[str, str]:
+        """Write a new folder, and say where each part's rows are."""
+        folder = f"{size_class}-{uuid.uuid4().hex}"
+        if not self.split_by:
             rows.write.parquet(self._path(folder))
-            return {UNDATED: [folder]}
-        # Rebalancing gathers small days into one file each and splits large ones by size.
-        key = "machine" if "machine" in rows.columns else rows.columns[0]
-        salt = f"pmod(xxhash64({key}), {BUCKETS_PER_DAY}) AS _salt"
-        dated = rows.selectExpr("*", f"{self._day} AS day", salt).hint("rebalance", "day", "_salt").drop("_salt")
-        dated.write.partitionBy("day").parquet(self._path(folder))
-        parts = self.store.folder.names(f"{self.name}/{folder}")
-        return {part.removeprefix("day="): [f"{folder}/{part}"] for part in parts}
+            return {OPEN: folder}
+        # Rebalancing gives a small part one file and splits a large one, in which sorting lets scans skip.
+        filed = rows.selectExpr("*", self._part).hint("rebalance", "filed_under")
+        in_order = filed.sortWithinPartitions("filed_under", "machine" if "machine" in rows.columns else rows.columns[0])
+        in_order.write.partitionBy("filed_under").parquet(self._path(folder))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self.store.folder.names(f"{self.name}/{folder}")}
+
+
+def _commit_name(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
+def _changes(old: object, new: object) -> object:
+    """The JSON merge patch (RFC 7386) that turns `old` into `new`."""
+    if not (isinstance(old, dict) and isinstance(new, dict)):
+        return new
+    return {key: _changes(old.get(key), new.get(key)) for key in old | new if old.get(key) != new.get(key)}
+
+
+def _patched(old: object, changes: object) -> object:
+    if not (isinstance(old, dict) and isinstance(changes, dict)):
+        return changes
+    merged = old | {key: _patched(old.get(key), change) for key, change in changes.items()}
+    return {key: value for key, value in merged.items() if value is not None}

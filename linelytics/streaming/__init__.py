@@ -4,6 +4,9 @@ Rows arrive up to days late, and a late row can change events that were already
 watermark would have to drop such rows or hold every result back. So each increment is added to a
 stored history instead, the affected machines or batches are *rewound* to the earliest new row,
 the batch operators run on that tail, and the rows that came out differently are merged into the
-result tables. Rows that arrive in order rewind to themselves: they are continued from one carry row
-per machine and its open batches, however long the history is.
+result tables. Rows that arrive in order rewind to themselves: they are continued from the state that
+their machine or batch carries, however long the history is.
+
+No increment lists a whole table. Rows that can still change lie in their table's open part, final
+ones under the day on which they became final, and what is looked up by key in buckets.
 """

@@ -1,10 +1,17 @@
-"""Basket numbers as a stream."""
+"""Basket numbers as a stream.
+
+An increment reads two kinds of buckets and no others: by basket, to find each edited one's deciding
+edit and so its old product; and by product, to renumber the products that baskets leave or join.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from linelytics.operators.rows import stack
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, monthly
+from linelytics.sources.layouts import IDS_PER_BLOCK, by_hash, by_id
+from linelytics.sources.store import Store
 from linelytics.traceability import baskets
 
 
@@ -13,19 +20,22 @@ def update_baskets(store: Store, edits: DataFrame) -> None:
 
     Every basket's deciding edit is remembered, deletions too, so a late edit cannot undo a newer one.
     """
-    remembered, table = store.table("deciding_edits", monthly("ts")), store.table("baskets", baskets.BASKET_PERIOD)
-    if remembered.exists():
-        edits = stack(edits, remembered.read().join(edits, "basket_id", "left_semi"))
-    deciding = materialize(baskets.last_edits(edits))
-
-    def renumber() -> None:
-        if table.exists():
-            affected = materialize(baskets.affected_baskets(table.read(), deciding))
-            table.replace(affected, _unnumbered_without_product(baskets.apply_edits(affected, deciding)))
-        else:
-            table.overwrite(_unnumbered_without_product(baskets.number_baskets(baskets.surviving_baskets(deciding))))
-
-    concurrently(store.spark, renumber, lambda: remembered.upsert(deciding, ["basket_id"]))
+    spark = store.spark
+    remembered = store.table("deciding_edits", by_id(spark, "basket_id"))
+    # Baskets without a product are not numbered together, so they need not share a bucket.
+    table = store.table("baskets", by_hash(spark, f"coalesce(product_id, string(basket_id DIV {IDS_PER_BLOCK}))"))
+    if not table.exists():
+        deciding = materialize(baskets.last_edits(edits))
+        numbered = _unnumbered_without_product(baskets.number_baskets(baskets.surviving_baskets(deciding)))
+        concurrently(spark, partial(table.overwrite, numbered), partial(remembered.overwrite, deciding))
+        return
+
+    earlier = materialize(remembered.beside(edits).join(edits, "basket_id", "left_semi"))
+    overruled = remembered.replace(earlier, baskets.last_edits(stack(edits, earlier)), ["basket_id"])
+    deciding = overruled.where("surplus > 0").drop("surplus")
+    nearby = table.beside(baskets.surviving_baskets(overruled))
+    affected = materialize(baskets.affected_baskets(nearby, deciding))
+    table.replace(affected, _unnumbered_without_product(baskets.apply_edits(affected, deciding)), ["basket_id"])
 
 
 def _unnumbered_without_product(numbered: DataFrame) -> DataFrame:

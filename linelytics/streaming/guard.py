@@ -1,34 +1,66 @@
-"""The counter guard and the write audit as a stream."""
+"""The counter guard and the write audit as a stream.
+
+A batch's row of `effective_counters` is its whole state: the values in effect, and the last save as
+it was offered. Saves that follow it are reviewed from there. Only a batch with a late or repeated
+save is reviewed again from all its stored saves.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from linelytics.operators.rows import Keys
-from linelytics.quality.writes import effective_counters, restore_log, review_writes, write_audit
+from linelytics.functions.sql import exprs
+from linelytics.operators.rows import merge, stack
+from linelytics.quality.writes import AUDITED, GUARDED, effective_counters, restore_log, review_writes, write_audit
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, Table, monthly
+from linelytics.sources.layouts import by_id, weekly
+from linelytics.sources.store import Store
 from linelytics.streaming.history import WriteHistory
 
+_OFFERED = f"max_by(struct({', '.join(AUDITED)}), struct(ts, write_no)) AS _offered"
+_COUNTS = ("write_count", "restored_writes", "audited_writes")
+
 
 def update_guard(store: Store, writes: DataFrame) -> None:
-    """Review all saves of the batches that have a new one, and store what that changes."""
-    history = WriteHistory(store)
-    is_first = not history.log.exists()
-    history.absorb(writes)
-    if is_first:
-        merges = [partial(table.overwrite, rows) for table, rows in _results(store, history.log.read())]
-    else:
-        touched = Keys.of(writes, "batch_id")
-        results = _results(store, history.of(touched))
-        merges = [partial(table.replace, touched.select(table.read()), rows) for table, rows in results]
-    concurrently(store.spark, *merges)
-
-
-def _results(store: Store, saves: DataFrame) -> list[tuple[Table, DataFrame]]:
-    reviewed = materialize(review_writes(saves))
-    return [
-        (store.table("effective_counters", monthly("last_write_time")), effective_counters(reviewed)),
-        (store.table("restore_log", monthly("log_time")), restore_log(reviewed)),
-        (store.table("write_audit", monthly("log_time")), write_audit(reviewed)),
-    ]
+    """Keep `effective_counters`, `restore_log` and `write_audit` current."""
+    spark, history = store.spark, WriteHistory(store)
+    state = store.table("effective_counters", by_id(spark, "batch_id"))
+    logs = {store.table(lines.__name__, weekly("log_time")): lines for lines in (restore_log, write_audit)}
+    if not state.exists():
+        reviewed = materialize(review_writes(writes))
+        results = {state: effective_counters(reviewed, _OFFERED)} | {log: lines(reviewed) for log, lines in logs.items()}
+        first_writes = (partial(table.overwrite, rows) for table, rows in results.items())
+        concurrently(spark, partial(history.absorb, writes), *first_writes)
+        return
+
+    arrived = writes.groupBy("batch_id").agg(*exprs("min(struct(ts, write_no)) AS first_new"))
+    known = materialize(state.beside(writes).join(arrived, "batch_id"))
+    is_late = "first_new <= struct(last_write_time AS ts, last_write_no AS write_no)"
+    late, in_order = known.where(is_late), known.where(f"NOT {is_late}")
+    (first_late_day,) = late.selectExpr("min(date(first_new.ts))").first()
+    saves = stack(writes, _lead_in(in_order), *([history.of(late)] if first_late_day else []))
+    reviewed = materialize(review_writes(saves).where("leads_in IS NULL"))
+
+    counted_on = {count: f"{count} + change.{count}" for count in _COUNTS}
+    effective = merge(effective_counters(reviewed, _OFFERED), in_order, ["batch_id"], counted_on).drop("merged")
+    changes = [partial(history.absorb, writes), partial(state.replace, known.drop("first_new"), effective, ["batch_id"])]
+    for log, lines in logs.items():
+        if first_late_day:
+            old, new = (_from_first_new(rows, arrived) for rows in (log.read(first_late_day), lines(reviewed)))
+            changes.append(partial(log.replace, old, new))
+        else:
+            changes.append(partial(log.append, lines(reviewed)))
+    concurrently(spark, *changes)
+
+
+def _lead_in(states: DataFrame) -> DataFrame:
+    """Two saves that bring a batch to its stored state: the values in effect as a trusted one, then the last offer."""
+    last_save = ("batch_id", "last_write_no AS write_no", "true AS leads_in")
+    return stack(
+        states.selectExpr(*last_save, "last_write_time - INTERVAL 1 MICROSECOND AS ts", "true AS is_trusted", *GUARDED),
+        states.selectExpr(*last_save, "last_write_time AS ts", "false AS is_trusted", "_offered.*"),
+    )
+
+
+def _from_first_new(lines: DataFrame, arrived: DataFrame) -> DataFrame:
+    return lines.join(arrived, "batch_id").where("struct(log_time AS ts, write_no) >= first_new").select(*lines.columns)

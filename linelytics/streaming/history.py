@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from linelytics.events.updates import EVENT_ORDER, named_rows, nameless_rows
-from linelytics.operators.rows import Keys, latest_per_key, stack
+from linelytics.operators.rows import latest_per_key, stack
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, monthly, weekly
+from linelytics.sources.layouts import by_id, daily, weekly
+from linelytics.sources.store import Store
 from linelytics.streaming.rewind import Rewind
 
 _END_OF_DAY = "timestamp(day + 1) - INTERVAL 1 MICROSECOND"
@@ -21,8 +22,8 @@ class UpdateHistory:
 
     def __init__(self, store: Store, condition: str = "true"):
         self.store, self.condition = store, condition
-        self.log = store.table("received_updates", "ts")
-        self.day_ends = store.table("received_day_ends", "until")
+        self.log = store.table("received_updates", daily("ts"))
+        self.day_ends = store.table("received_day_ends", daily("until"))
 
     def absorb(self, state: DataFrame, since: str = "ts") -> tuple[Rewind, DataFrame]:
         """Store new rows and quarantine the nameless.
@@ -72,20 +73,22 @@ class UpdateHistory:
             self.day_ends.replace(stored, day_ends(stack(stored.drop("until"), rows)), ["seq"])
 
     def _quarantine(self, nameless: DataFrame) -> None:
-        table = self.store.table("quarantine", monthly("ts"))
-        if not table.exists() or not nameless.isEmpty():
-            table.upsert(nameless, ["seq"])
+        table = self.store.table("quarantine", weekly("ts"))
+        if not table.exists():
+            table.overwrite(nameless)
+        elif not nameless.isEmpty():
+            table.append(nameless.join(table.beside(nameless), "seq", "left_anti"))
 
 
 class WriteHistory:
-    """All batch saves received so far, split by week."""
+    """All batch saves received so far, in buckets by batch."""
 
     def __init__(self, store: Store):
-        self.log = store.table("received_writes", weekly("ts"))
+        self.log = store.table("received_writes", by_id(store.spark, "batch_id"))
 
     def absorb(self, writes: DataFrame) -> None:
         self.log.append(writes)
 
-    def of(self, batches: Keys) -> DataFrame:
-        """Every save of the given batches. Ids rise with time, so the files of other weeks are skipped."""
-        return materialize(batches.select(self.log.read()))
+    def of(self, batches: DataFrame) -> DataFrame:
+        """Every save of the given batches. Only their buckets are read."""
+        return materialize(self.log.beside(batches).join(batches, "batch_id", "left_semi"))

@@ -1,92 +1,133 @@
-"""The batch table and its event tables as a stream."""
+"""The batch table and its event tables as a stream.
+
+Each stored batch row also holds its *carry*, what it has under way. A machine whose significant
+updates arrive in order is continued from there, however long its batches have run. A machine with a
+late one is replayed from its horizon instead, which also renews the carries. Both go through one replay.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
-from linelytics.events.replay import EVENT_TOTALS, SEGMENT_TOTALS, finished_batches
-from linelytics.events.strips import strip_headers
-from linelytics.functions.clock import DAY, clock_seconds
-from linelytics.functions.machines import in_groups
+from linelytics.events.continuation import CARRY, TOTALS, Continuation, Past, totals_and_carries
+from linelytics.events.replay import SEGMENT_TOTALS, Replay, finished_batches
+from linelytics.events.strips import STRIP_HEADER
+from linelytics.events.updates import machine_order
+from linelytics.functions.clock import clock_seconds
+from linelytics.functions.machines import COUNTER_RESET, POWER_DOWN, in_groups
 from linelytics.functions.sql import exprs
-from linelytics.operators.rows import Keys, stack
+from linelytics.operators.rows import stack
+from linelytics.operators.sequences import previous
 from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, Table, monthly, weekly
+from linelytics.sources.layouts import daily
+from linelytics.sources.store import Store
 from linelytics.streaming.replays import UNENDED_AT_REWIND, LineHistory, from_lowest, horizon_of
-from linelytics.streaming.rewind import Rewind
-from linelytics.streaming.stamps import Runs
-
-TABLE_PERIODS = {
-    "batches": monthly("product_date"),
-    "stop_log": weekly("ts"),
-    "breakdowns": weekly("start_time"),
-    "de_episodes": weekly("start_time"),
-    "feed_segments": weekly("reset_time"),
-    "paper_splices": weekly("splice_time"),
-    "strip_splices": weekly("splice_time"),
+from linelytics.streaming.rewind import UNTIL, Rewind
+from linelytics.streaming.stamps import StripStamps
+
+# The time at which each table's rows become final. Until then it is null, and they lie in the open part.
+FINAL_AT = {
+    "batches": UNTIL,
+    "stop_log": "ts",
+    "breakdowns": UNTIL,
+    "de_episodes": "end_time",
+    "feed_segments": "reset_time",
+    "paper_splices": UNTIL,
+    "strip_splices": UNTIL,
 }
 
 
-def update_line_events(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
-    """Keep `batches` and the event tables current. Stored batches also carry their segment sums."""
-    line, strips = LineHistory(store, plant), Runs(store, "received_strips", "strip_id", settled="created_at")
-    tables = {name: store.table(name, period) for name, period in TABLE_PERIODS.items()}
-    rewind = line.absorb(state, headers)
-    if rewind.is_total:
-        _write_everything(line, strips, tables, rewind, headers)
-    elif not rewind.is_empty:
-        _replace_reachable(line, strips, tables, rewind, headers)
-
-
-def _write_everything(
-    line: LineHistory, strips: Runs, tables: dict[str, Table], rewind: Rewind, headers: DataFrame
-) -> None:
-    replay = line.replay(rewind, line.stamps.restamp(rewind, headers), strip_headers(headers))
-    results = replay.batch_event_tables() | {
-        "strip_splices": replay.strip_splices,
-        "batches": finished_batches(replay.batches, replay.batch_totals, *SEGMENT_TOTALS),
-    }
-    writes = (partial(tables[name].overwrite, rows) for name, rows in results.items())
-    concurrently(headers.sparkSession, partial(strips.replace, rewind, replay.strip_headers), *writes)
-
-
-def _replace_reachable(
-    line: LineHistory, strips: Runs, tables: dict[str, Table], rewind: Rewind, headers: DataFrame
-) -> None:
-    spark = headers.sparkSession
-    before, open_strips = line.stamps.runs.since(rewind), stack(strips.since(rewind), strip_headers(headers))
-    batches, _ = concurrently(
-        spark, partial(line.stamps.restamp, rewind, headers), partial(strips.replace, rewind, open_strips)
-    )
-    open_batches = materialize(_reachable_batches(rewind.with_since(before), rewind.with_since(batches), line.plant))
-    horizon = horizon_of(rewind, open_batches, open_strips)
-    # A higher batch can have committed an open one's stash before it was itself settled.
-    horizon = horizon_of(horizon, from_lowest(line.stamps.runs.since(horizon), open_batches))
-    replayed, restamped_ids, batch_ids, strip_ids = concurrently(
-        spark,
-        partial(line.stamps.since, horizon),
-        partial(Keys.of, batches, "batch_id"),
-        partial(Keys.of, open_batches, "batch_id"),
-        partial(Keys.of, open_strips, "strip_id"),
-    )
-    replay = line.replay(horizon, replayed, open_strips)
-
-    def replace_events(name: str, rows: DataFrame, runs: Keys) -> None:
-        # A blamed stop's episode can start a moment before its batch was created.
-        stored = tables[name].read(horizon.first_day(DAY))
-        tables[name].replace(runs.select(stored), runs.select(rows))
-
-    event_merges = [partial(replace_events, *table, batch_ids) for table in replay.batch_event_tables().items()]
-    stored = restamped_ids.select(tables["batches"].read())
-    settled = stored.join(open_batches, "batch_id", "left_anti").select("batch_id", *SEGMENT_TOTALS, *EVENT_TOTALS)
-    totals = stack(batch_ids.select(replay.batch_totals), settled)
-    concurrently(
-        spark,
-        partial(tables["batches"].replace, stored, finished_batches(batches, totals, *SEGMENT_TOTALS), ["batch_id"]),
-        partial(replace_events, "strip_splices", replay.strip_splices, strip_ids),
-        *event_merges,
-    )
+class LineEvents:
+    """Keeps `batches` and the event tables current. Stored batches also show their segment sums."""
+
+    def __init__(self, store: Store, plant: Plant):
+        self.spark, self.plant = store.spark, plant
+        self.line = LineHistory(store, plant)
+        self.strips = StripStamps(store, self.line.changes, settled="created_at")
+        self.tables = {name: store.table(name, daily(time)) for name, time in FINAL_AT.items()}
+
+    def update(self, state: DataFrame, headers: DataFrame) -> None:
+        rewind, changed = self.line.absorb(state, headers)
+        if rewind.is_empty:
+            return
+        restamp = [partial(stamps.restamp, rewind, headers) for stamps in (self.line.stamps, self.strips)]
+        if rewind.is_total:
+            batches, strips = concurrently(self.spark, *restamp)
+            self._store(rewind, self.line.replay(rewind, batches, strips.select(*STRIP_HEADER)), batches)
+            return
+
+        old_batches, old_strips = self.line.stamps.runs.since(rewind), self.strips.runs.since(rewind)
+        batches, strips, late, segments = concurrently(
+            self.spark,
+            *restamp,
+            partial(self.line.late_machines, rewind, changed),
+            partial(self._segments_to_compare, rewind, old_batches),
+        )
+        horizon, owners, unreached = rewind, batches, None
+        if not late.is_empty:
+            reached = materialize(_reachable_batches(late.with_since(old_batches), late.with_since(batches), self.plant))
+            horizon = horizon_of(rewind, reached, late.with_since(strips))
+            # A higher batch can have committed an open one's stash before it was itself settled.
+            horizon = horizon_of(horizon, from_lowest(self.line.stamps.runs.since(horizon), reached))
+            owners = self.line.stamps.since(horizon)
+            unreached = late.with_since(self._stored(rewind, "batches")).join(reached, "batch_id", "left_anti")
+
+        past = Past(
+            materialize(late.others(self._stored(rewind, "batches"))),
+            late.others(old_strips),
+            late.others(self._stored(rewind, "strip_splices")),
+            late.others(segments),
+        )
+        changes = horizon.tail(self.line.changes)
+        order = machine_order(changes, owners)
+        replay = Continuation(past, changes, owners, strips.select(*STRIP_HEADER), order, self.plant)
+        self._store(rewind, replay, batches, unreached)
+
+    def _stored(self, rewind: Rewind, name: str) -> DataFrame:
+        return rewind.tail(self.tables[name], FINAL_AT[name])
+
+    def _segments_to_compare(self, rewind: Rewind, batches: DataFrame) -> DataFrame:
+        """A batch logs an infeed value once, so a machine that may lose its counters needs its running batch's log."""
+        losing = rewind.tail(self.line.changes).where(f"{COUNTER_RESET} OR {POWER_DOWN}")
+        running = rewind.with_since(batches).where(UNENDED_AT_REWIND).join(losing, "machine", "left_semi")
+        return self._stored(Rewind.to_earliest(running.selectExpr("machine", "start_time AS since")), "feed_segments")
+
+    def _store(self, rewind: Rewind, replay: Replay, batches: DataFrame, unreached: DataFrame | None = None) -> None:
+        """Replace every row that was not final at the rewind. The stored batches `unreached` keep their results."""
+        events = replay.batch_event_tables() | {"strip_splices": replay.strip_splices}
+        outages = events["breakdowns"].selectExpr("*", f"IF(status = 'OPEN', NULL, log_time) AS {UNTIL}")
+        totals = totals_and_carries(replay)
+        if not rewind.is_total:
+            exact = batches if unreached is None else batches.join(unreached, "batch_id", "left_anti")
+            outages = stack(
+                outages.join(exact, "batch_id", "left_semi"),
+                self._stored(rewind, "breakdowns").join(exact, "batch_id", "left_anti"),
+            )
+            if unreached is not None:
+                events["paper_splices"] = events["paper_splices"].join(exact, "batch_id", "left_semi")
+                totals = stack(totals.join(exact, "batch_id", "left_semi"), unreached.select("batch_id", *TOTALS, CARRY))
+        events |= {"breakdowns": outages, "batches": finished_batches(batches, totals, *SEGMENT_TOTALS, CARRY, UNTIL)}
+
+        def replace(name: str, rows: DataFrame) -> None:
+            if name.endswith("_splices"):
+                self._replace_splices(rewind, name, rows, replay)
+            else:
+                rewind.replace_tail(self.tables[name], rows, FINAL_AT[name], ["batch_id"] if name == "batches" else None)
+
+        concurrently(self.spark, *(partial(replace, *table) for table in events.items()))
+
+    def _replace_splices(self, rewind: Rewind, name: str, splices: DataFrame, replay: Replay) -> None:
+        """A bounce can move a splice's `slot_time` for one cooldown, so it stays open until its machine's next."""
+        reach = rewind.earlier(self.plant.splice_cooldown_seconds)
+        if not rewind.is_total:
+            splices = reach.after(splices, "splice_time")
+            standing = rewind.before(self._stored(reach, name).drop(UNTIL), "splice_time")
+            splices = stack(splices, standing.join(splices, "seq", "left_anti"))
+        followed = replay.by_machine.backwards().scan(
+            splices.selectExpr("*", "splice_time AS ts"), **{UNTIL: previous("splice_time")}
+        )
+        reach.replace_tail(self.tables[name], followed.drop("ts"), UNTIL, ["seq"])
 
 
 def _reachable_batches(before: DataFrame, after: DataFrame, plant: Plant) -> DataFrame:

@@ -1,58 +1,99 @@
-"""Machine counters copied onto their open batch, as a stream."""
+"""Machine counters copied onto their open batch, as a stream.
+
+Which batch that is changes only a few times a day. `live_owners` names it for each machine, so the
+usual increment is just a last-value aggregate joined to that table. Batches are stamped again only
+after a new header, a start or end that takes effect, or a row from before the last such change.
+"""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
 from linelytics.events.ownership import with_owners
-from linelytics.events.updates import machine_order, with_clean_names
-from linelytics.functions.machines import named_like
-from linelytics.operators.rows import Keys, latest_per_key, stack
-from linelytics.sources.store import Store, monthly
-from linelytics.streaming.history import UpdateHistory
-from linelytics.streaming.replays import UNENDED_AT_REWIND, horizon_of
-from linelytics.streaming.stamps import BatchStamps
+from linelytics.events.updates import current_state, machine_order, named_rows, with_clean_names
+from linelytics.functions.machines import MOTOR_START, RUN_END, named_like
+from linelytics.functions.sql import exprs
+from linelytics.operators.rows import latest_per_key, stack
+from linelytics.session import concurrently, materialize
+from linelytics.sources.layouts import OPEN, daily
+from linelytics.sources.store import Store
+from linelytics.streaming.rewind import UNTIL, Rewind
+from linelytics.streaming.stamps import BatchStamps, changed_since
 
 LAST_COPY = ("last_updated", "last_seq")
+_COPY = ("batch_id", "machine", "infeed AS in_feed_mc", "outfeed AS out_feed_mc", "seq AS last_seq", "ts AS last_updated")
+
+
+class LiveCounters:
+    """Keeps `live_counters` current: the last counters that each batch saw while it was unended."""
+
+    def __init__(self, store: Store, plant: Plant):
+        self.spark, self.watched = store.spark, named_like(plant.live_counter_machines)
+        self.log = store.table("received_updates", daily("ts"))
+        self.counters, self.owners = store.table("live_counters", daily(UNTIL)), store.table("live_owners")
+        # Cleanings play no part here, so every batch is settled by its first end.
+        self.stamps = BatchStamps(store, self.log, replace(plant, cip_groups=()))
+
+    def update(self, state: DataFrame, headers: DataFrame) -> None:
+        rows, headers = named_rows(state).where(self.watched), with_clean_names(headers).where(self.watched)
+        headers, keep_rows = headers.where("kind = 'PAPER'"), partial(self.log.append, rows)
+        if not self.log.exists():
+            keep_rows()
+            self._reassign(Rewind(), headers)
+        elif concurrently(self.spark, partial(self._owners_stay, rows, headers), keep_rows)[0]:
+            self._copy_last_values(rows)
+        else:
+            self._reassign(changed_since(rows, headers), headers)
+
+    def _owners_stay(self, rows: DataFrame, headers: DataFrame) -> bool:
+        takes_effect = f"ts <= changed_at OR {MOTOR_START} AND awaits_start OR {RUN_END} AND is_running"
+        disturbing = rows.join(self.owners.read(), "machine").where(takes_effect)
+        return stack(disturbing.select("machine"), headers.select("machine")).isEmpty()
+
+    def _copy_last_values(self, rows: DataFrame) -> None:
+        copies = current_state(rows).join(self.owners.read().where("batch_id IS NOT NULL"), "machine")
+        candidates = stack(self.counters.read_parts([OPEN]), copies.selectExpr(*_COPY))
+        self.counters.append(latest_per_key(candidates, ["batch_id"], LAST_COPY), in_place_of=[OPEN])
+
+    def _reassign(self, rewind: Rewind, headers: DataFrame) -> None:
+        batches = self.stamps.restamp(rewind, headers)
+        copies = _last_copies(rewind.tail(self.log), batches)
+        if not rewind.is_total:
+            copies, stored = materialize(copies), rewind.tail(self.counters, UNTIL).drop(UNTIL)
+            # Only a batch that has lost its stored copy to another, and got no new one, must look further back.
+            robbed = rewind.after(stored, "last_updated").join(copies, "batch_id", "left_anti")
+            horizon = Rewind.to_earliest(
+                batches.join(robbed, "batch_id", "left_semi").selectExpr("machine", "created_at AS since")
+            )
+            earlier = [] if horizon.is_empty else [_last_copies(horizon.tail(self.log), self.stamps.since(horizon))]
+            candidates = stack(copies, rewind.before(stored, "last_updated"), *earlier)
+            copies = latest_per_key(candidates, ["batch_id"], LAST_COPY)
+        filed = copies.join(batches.select("batch_id", UNTIL), "batch_id")
+        save_counters = partial(rewind.replace_tail, self.counters, filed, UNTIL, ["batch_id"])
+        concurrently(self.spark, save_counters, partial(self._save_owners, rewind, batches))
+
+    def _save_owners(self, rewind: Rewind, batches: DataFrame) -> None:
+        stamps = batches.selectExpr("*", "greatest(created_at, start_time, first_end_time) AS changed_at")
+        untouched = []
+        if not rewind.is_total:
+            stored = self.owners.read()
+            stamps = stack(stamps, rewind.with_since(stored).select("machine", "changed_at"))
+            untouched.append(rewind.others(stored))
+        owners = stamps.groupBy("machine").agg(
+            *exprs(
+                "max(batch_id) FILTER (WHERE first_end_time IS NULL) AS batch_id",
+                "any(batch_id IS NOT NULL AND start_time IS NULL) AS awaits_start",
+                "any(start_time IS NOT NULL AND first_end_time IS NULL) AS is_running",
+                "max(changed_at) AS changed_at",
+            )
+        )
+        self.owners.overwrite(stack(owners, *untouched).hint("rebalance"))
 
 
-def update_live_counters(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
-    """Keep `live_counters` current: the last counters that each batch saw while it was unended."""
-    watched = named_like(plant.live_counter_machines)
-    history, table = UpdateHistory(store, watched), store.table("live_counters", monthly("last_updated"))
-    # Cleanings play no part here, so every batch is settled by its first end.
-    stamps = BatchStamps(store, history.log, replace(plant, cip_groups=()))
-    rewind, rows = history.absorb(state)
-    headers = with_clean_names(headers).where(watched)
-    if rewind.is_total:
-        table.overwrite(_last_counters(rows, stamps.restamp(rewind, headers)))
-        return
-
-    rewind = horizon_of(rewind, headers)
-    batches = stamps.restamp(rewind, headers)
-    open_batches = rewind.with_since(batches).where(UNENDED_AT_REWIND)
-    open_ids = Keys.of(open_batches, "batch_id")
-    stored = open_ids.select(table.read())
-    # Only a batch whose stored copy is itself rewound must look for an earlier one.
-    overtaken = open_batches.join(stored.select("batch_id", "last_updated"), "batch_id").where("last_updated >= since")
-    if not overtaken.isEmpty():
-        rewind = horizon_of(rewind, overtaken)
-        batches = stamps.since(rewind)
-    copied = open_ids.select(_last_counters(rewind.tail(history.log), batches))
-    copies = stack(rewind.before(stored, "last_updated"), copied)
-    table.replace(stored, latest_per_key(copies, ["batch_id"], LAST_COPY), ["batch_id"])
-
-
-def _last_counters(rows: DataFrame, batches: DataFrame) -> DataFrame:
+def _last_copies(rows: DataFrame, batches: DataFrame) -> DataFrame:
     order = machine_order(rows)
     counters = order.thin_copies(rows.selectExpr("machine", "ts", "seq", "step", "infeed", "outfeed"))
-    copied = with_owners(counters, batches, order).selectExpr(
-        "unended_id AS batch_id",
-        "machine",
-        "infeed AS in_feed_mc",
-        "outfeed AS out_feed_mc",
-        "seq AS last_seq",
-        "ts AS last_updated",
-    )
-    return latest_per_key(copied.where("batch_id IS NOT NULL"), ["batch_id"], LAST_COPY)
+    owned = with_owners(counters, batches, order).withColumnRenamed("unended_id", "batch_id")
+    return latest_per_key(owned.where("batch_id IS NOT NULL").selectExpr(*_COPY), ["batch_id"], LAST_COPY)

@@ -7,27 +7,27 @@ from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
 from linelytics.events import polling
-from linelytics.events.strips import stamp_strips, strip_headers
 from linelytics.events.updates import machine_order, with_clean_names
-from linelytics.functions.machines import in_groups
+from linelytics.functions.machines import in_groups, is_polled
 from linelytics.functions.sql import exprs, sums
-from linelytics.operators.rows import Keys, stack
+from linelytics.operators.rows import stack
 from linelytics.operators.sequences import Sequencer
-from linelytics.session import concurrently, materialize
-from linelytics.sources.store import Store, weekly
+from linelytics.session import concurrently
+from linelytics.sources.layouts import daily
+from linelytics.sources.store import Store
 from linelytics.streaming.history import UpdateHistory
-from linelytics.streaming.rewind import Rewind
-from linelytics.streaming.stamps import BatchStamps, Runs, to_changes
+from linelytics.streaming.rewind import UNTIL, Rewind
+from linelytics.streaming.stamps import BatchStamps, StripStamps, changed_since
 
 
 def update_polled_runs(store: Store, plant: Plant, state: DataFrame, headers: DataFrame) -> None:
     """Keep `polled_batches` and `polled_strip_runs` current."""
-    polled, never_ends = in_groups(plant.polled_groups), in_groups(plant.cip_groups)
-    headers, event_table = with_clean_names(headers).where(polled), store.table("poll_events", weekly("ts"))
+    polled, never_ends = is_polled(plant), in_groups(plant.cip_groups)
+    headers, event_table = with_clean_names(headers).where(polled), store.table("poll_events", daily("ts"))
     # A late update can displace the poll of its second, so the whole second is rewound.
     rewind, rows = UpdateHistory(store, polled).absorb(state, since="date_trunc('second', ts)")
     changed = rewind.replace_tail(event_table, polling.poll_events(rows, machine_order(rows), plant))
-    rewind = to_changes(rewind, changed, headers)
+    rewind = rewind if rewind.is_total else changed_since(changed, headers)
     if rewind.is_empty:
         return
     events = rewind.tail(event_table)
@@ -42,25 +42,13 @@ def update_polled_runs(store: Store, plant: Plant, state: DataFrame, headers: Da
         )
 
     def update_strips() -> None:
-        stamps = Runs(store, "strip_stamps", "strip_id", settled=f"IF({never_ends}, created_at, end_time)")
-        runs = _restamp_strips(stamps, events, strip_headers(headers), rewind, order)
+        stamps = StripStamps(store, event_table, settled=f"IF({never_ends}, created_at, end_time)")
+        runs = stamps.restamp(rewind, headers)
         recount("polled_strip_runs", "strip_id", runs, polling.strip_pulses(events, runs, order), polling.strip_table)
 
     concurrently(store.spark, update_batches, update_strips)
 
 
-def _restamp_strips(stamps: Runs, events: DataFrame, headers: DataFrame, rewind: Rewind, order: Sequencer) -> DataFrame:
-    """The strip runs that matter since the rewind. Their stamps from before it stand in for the old polls."""
-    if not rewind.is_total:
-        stored = stamps.since(rewind)
-        stamping = "stack(2, 10, start_time, start_seq, 13, end_time, end_seq) AS (step, ts, seq)"
-        events = stack(events, rewind.before(stored.selectExpr("machine", stamping)))
-        headers = stack(headers, stored.select(*headers.columns))
-    runs = materialize(stamp_strips(events, headers, order))
-    stamps.replace(rewind, runs)
-    return runs
-
-
 def _recount(
     store: Store,
     rewind: Rewind,
@@ -70,19 +58,17 @@ def _recount(
     key: str,
     runs: DataFrame,
     pulses: DataFrame,
-    with_counts: Callable[[DataFrame, DataFrame], DataFrame],
+    with_counts: Callable[..., DataFrame],
 ) -> None:
-    """Judge the rewound pulses, and store the `runs` with their splice counts corrected by the difference."""
-    table, splices = store.table(name, weekly("start_time")), store.table(f"{name}_splices", weekly("ts"))
+    """Judge the rewound pulses, and correct the counts that the open `runs` carry by the difference."""
+    table, splices = store.table(name, daily(UNTIL)), store.table(f"{name}_splices", daily("ts"))
     if rewind.is_total:
         splices.overwrite(polling.counted_splices(pulses, order, plant))
-        table.overwrite(with_counts(runs, polling.splice_counts(splices.read())))
-        return
-    candidates = stack(pulses, rewind.lead_in(splices, plant.splice_cooldown_seconds))
-    changed = rewind.replace_tail(splices, polling.counted_splices(candidates, order, plant))
-    stored = Keys.of(runs, key).select(table.read())
-    counts = stack(
-        stored.selectExpr(f"{key} AS run_id", "splicing_count"),
-        changed.selectExpr("run_id", "surplus AS splicing_count"),
-    )
-    table.replace(stored, with_counts(runs, counts.groupBy("run_id").agg(*exprs(*sums("splicing_count")))), [key])
+        counts = polling.splice_counts(splices.read())
+    else:
+        candidates = stack(pulses, rewind.lead_in(splices, plant.splice_cooldown_seconds))
+        changed = rewind.replace_tail(splices, polling.counted_splices(candidates, order, plant))
+        carried = rewind.tail(table, UNTIL).selectExpr(f"{key} AS run_id", "splicing_count")
+        amounts = stack(carried, changed.selectExpr("run_id", "surplus AS splicing_count"))
+        counts = amounts.groupBy("run_id").agg(*exprs(*sums("splicing_count")))
+    rewind.replace_tail(table, with_counts(runs, counts, UNTIL), UNTIL, [key])

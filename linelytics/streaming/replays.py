@@ -1,9 +1,9 @@
 """What the streams that follow batches share.
 
 Most updates only advance the counters and can change no event, so their machines are left alone.
-For the others, a batch's events depend on all that happened to it. So these streams go back past
-the rewind to a *horizon*, the creation of the oldest batch that the new rows can reach. Batches
-before it keep their stored results, and are not read.
+For the others, a batch's events depend on all that happened to it. Where no carried state stands in
+for that, a stream goes back past the rewind to a *horizon*, the creation of the oldest batch that the
+new rows can reach. Batches before it keep their stored results, and are not read.
 """
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,12 @@ from linelytics.config import Plant
 from linelytics.events.replay import Replay
 from linelytics.events.updates import machine_order, significant_updates, with_clean_names
 from linelytics.functions.sql import exprs
+from linelytics.operators.rows import stack
+from linelytics.sources.layouts import daily
 from linelytics.sources.store import Store
 from linelytics.streaming.history import UpdateHistory
 from linelytics.streaming.rewind import Rewind
-from linelytics.streaming.stamps import BatchStamps, to_changes
+from linelytics.streaming.stamps import BatchStamps, changed_since
 
 UNENDED_AT_REWIND = "(first_end_time < since) IS NOT TRUE"
 
@@ -26,14 +28,23 @@ class LineHistory:
     def __init__(self, store: Store, plant: Plant):
         self.plant = plant
         self.received = UpdateHistory(store)
-        self.changes = store.table("significant_updates", "ts")
+        self.changes = store.table("significant_updates", daily("ts"))
         self.stamps = BatchStamps(store, self.changes, plant)
 
-    def absorb(self, state: DataFrame, headers: DataFrame) -> Rewind:
-        """Store new rows, and rewind the machines whose significant updates changed or that have a new header."""
+    def absorb(self, state: DataFrame, headers: DataFrame) -> tuple[Rewind, DataFrame]:
+        """Store new rows, and rewind the machines whose significant updates changed or that have a new header.
+
+        Returns that rewind and the `differences` in significant updates.
+        """
         rewind, rows = self.received.absorb(state)
         changed = rewind.replace_tail(self.changes, significant_updates(rows, machine_order(rows), self.plant))
-        return to_changes(rewind, changed, with_clean_names(headers))
+        return rewind if rewind.is_total else changed_since(changed, with_clean_names(headers)), changed
+
+    def late_machines(self, rewind: Rewind, changed: DataFrame) -> Rewind:
+        """The rewind of only those machines that it takes back over a significant update which was already there."""
+        kept = rewind.tail(self.changes).join(changed, "seq", "left_anti")
+        overtaken = stack(kept.select("machine"), changed.where("surplus < 0").select("machine"))
+        return Rewind.to_earliest(rewind.with_since(overtaken))
 
     def replay(self, horizon: Rewind, batches: DataFrame, strips: DataFrame | None = None) -> Replay:
         """A replay that is exact for the batches and strip runs created from the horizon on."""

@@ -1,5 +1,6 @@
 """The part of the stored past that an increment makes it necessary to look at again."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -16,6 +17,9 @@ LISTED_MACHINES = 64
 # This many of the earliest get a scan filter of their own, so that they do not widen the others' scan.
 STRAGGLERS = 8
 
+# The time until which a stored row can change or matter, and null while that is not known.
+UNTIL = "_until"
+
 _EPOCH = date(1970, 1, 1)
 
 
@@ -53,11 +57,19 @@ class Rewind:
     def further(self, *points: DataFrame) -> "Rewind":
         return Rewind.to_earliest(self.points, *points)
 
-    def first_day(self, lead_seconds: int = 0) -> date:
+    def earlier(self, seconds: int) -> "Rewind":
+        if self.is_total:
+            return self
+        points = self.points.selectExpr("machine", f"since - INTERVAL {seconds} SECONDS AS since")
+        return Rewind(points, tuple((machine, micros - seconds * 1_000_000) for machine, micros in self.earliest))
+
+    def first_day(self) -> date:
         """The day on which the earliest machine resumes, or a day after all others if there is none."""
-        if self.is_empty:
-            return date.max
-        return _EPOCH + timedelta(microseconds=self.earliest[0][1], seconds=-lead_seconds)
+        return date.max if self.is_empty else _EPOCH + timedelta(microseconds=self.earliest[0][1])
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows of the machines that are not rewound."""
+        return rows if self.is_empty else rows.join(self.points, "machine", "left_anti")
 
     def with_since(self, rows: DataFrame) -> DataFrame:
         """The rows of the rewound machines, with their machine's `since`."""
@@ -81,21 +93,22 @@ class Rewind:
 
     def lead_in(self, table: Table, seconds: int, time: str = "ts") -> DataFrame:
         """A dated table's rows from the last `seconds` before the rewound ones."""
-        recent = self.with_since(table.read(self.first_day(seconds)).where(self._scan_filter(time, seconds)))
-        return recent.where(f"{time} < since AND {time} >= since - INTERVAL {seconds} SECONDS").drop("since")
+        return self.before(self.earlier(seconds).tail(table, time), time)
 
-    def replace_tail(self, table: Table, rows: DataFrame, time: str = "ts") -> DataFrame:
+    def replace_tail(
+        self, table: Table, rows: DataFrame, time: str = "ts", keys: Sequence[str] | None = None
+    ) -> DataFrame:
         """Put the rewound part of `rows` in place of the table's `tail`, and return the rows that differ."""
         if self.is_total:
             table.overwrite(rows)
             return table.read()
-        return table.replace(self.tail(table, time), self.after(rows, time))
+        return table.replace(self.tail(table, time), self.after(rows, time), keys)
 
-    def _scan_filter(self, time: str, lead_seconds: int = 0) -> str:
+    def _scan_filter(self, time: str) -> str:
         """A condition on constants alone, which Parquet statistics can answer, that all rewound rows meet."""
         terms = [f"{time} IS NULL"]
         for place, (machine, micros) in enumerate(self.earliest[: STRAGGLERS + 1]):
-            reached = f"{time} >= {_time(micros - lead_seconds * 1_000_000)}"
+            reached = f"{time} >= {_time(micros)}"
             terms.append(f"machine <=> {_name(machine)} AND {reached}" if place < STRAGGLERS else reached)
         return " OR ".join(terms)
 

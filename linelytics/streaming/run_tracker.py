@@ -1,13 +1,22 @@
-"""The run tracker as a stream, with scans acting as soon as they are saved."""
+"""The run tracker as a stream, with scans acting as soon as they are saved.
+
+A scan can name a batch of any age. Two small tables lead from there to what must be derived again,
+without a search of the history: from a batch's id to its machine and date, and from a date to its batches.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
+from linelytics.events.lifecycle import batch_headers
 from linelytics.events.replay import Replay
 from linelytics.functions.machines import in_groups
-from linelytics.operators.rows import Keys, latest_per_key
-from linelytics.session import concurrently
-from linelytics.sources.store import Store, weekly
+from linelytics.functions.sql import only_if
+from linelytics.operators.rows import latest_per_key
+from linelytics.session import concurrently, materialize
+from linelytics.sources.layouts import by_id, daily
+from linelytics.sources.store import Store
 from linelytics.streaming.history import WriteHistory
 from linelytics.streaming.replays import LineHistory, horizon_of
 from linelytics.streaming.rewind import Rewind
@@ -17,33 +26,35 @@ from linelytics.tracker.scans import changed_scans
 
 def update_run_tracker(store: Store, plant: Plant, state: DataFrame, headers: DataFrame, writes: DataFrame) -> None:
     """Keep `run_tracker` current, by deriving again the rows of the dates that new input can touch."""
-    line, saves = LineHistory(store, plant), WriteHistory(store)
-    closed_at = f"IF(IF({in_groups(plant.cip_groups)}, end_time_cip, end_time) IS NULL, NULL, last_updated)"
-    table = store.table("run_tracker", weekly(closed_at))
-    rewind, _ = concurrently(store.spark, lambda: line.absorb(state, headers), lambda: saves.absorb(writes))
+    spark, line, saves = store.spark, LineHistory(store, plant), WriteHistory(store)
+    batches_by_id = store.table("batches_by_id", by_id(spark, "batch_id"))
+    batches_by_date = store.table("batches_by_date", daily("product_date"))
+    is_closed = f"IF({in_groups(plant.cip_groups)}, end_time_cip, end_time) IS NOT NULL"
+    # A row is looked for both by when it closed and by its date, so it is filed under the later.
+    table = store.table("run_tracker", only_if(is_closed, f"greatest({daily('last_updated')}, product_date)"))
+
+    created = batch_headers(headers).where("machine IS NOT NULL AND product_date IS NOT NULL").drop("product_id")
+    (rewind, _), *_ = concurrently(
+        spark,
+        partial(line.absorb, state, headers),
+        partial(saves.absorb, writes),
+        *(partial(lookup.append, created) for lookup in (batches_by_id, batches_by_date)),
+    )
     if rewind.is_total:
-        table.overwrite(_tracker(line.replay(rewind, line.stamps.restamp(rewind, headers)), saves.log.read()))
+        table.overwrite(_tracker(line.replay(rewind, line.stamps.restamp(rewind, headers)), writes))
         return
 
-    # The saves of a batch that is new in this increment are covered by the rewind to its header.
-    known = Keys.of(writes, "batch_id").select(line.stamps.runs.table.read())
-    scanned = known.join(writes.selectExpr("batch_id", "ts AS since"), "batch_id")
+    saved = writes.selectExpr("batch_id", "ts AS since")
+    scanned = materialize(batches_by_id.beside(writes).join(saved, "batch_id"))
     rewind = rewind.further(scanned.select("machine", "since"))
     if rewind.is_empty:
         return
     batches = rewind.with_since(line.stamps.restamp(rewind, headers))
-    dates = _first_open_dates(rewind.tail(table, closed_at), batches, scanned)
-
-    def of_open_dates(rows: DataFrame) -> DataFrame:
-        return dates.after(rows.where("product_date IS NOT NULL"), "product_date")
-
-    open_batches = of_open_dates(line.stamps.runs.table.read())
+    dates = _first_open_dates(rewind.tail(table, only_if(is_closed, "last_updated")), batches, scanned)
+    open_batches = dates.tail(batches_by_date, "product_date")
     horizon = horizon_of(rewind, open_batches)
-    replayed, scans = concurrently(
-        store.spark, lambda: line.stamps.since(horizon), lambda: saves.of(Keys.of(open_batches, "batch_id"))
-    )
-    tracker = _tracker(line.replay(horizon, replayed), scans)
-    table.replace(of_open_dates(table.read()), of_open_dates(tracker), ["run_key"])
+    replayed, scans = concurrently(spark, partial(line.stamps.since, horizon), partial(saves.of, open_batches))
+    dates.replace_tail(table, _tracker(line.replay(horizon, replayed), scans), "product_date", ["run_key"])
 
 
 def _first_open_dates(unsettled: DataFrame, batches: DataFrame, scanned: DataFrame) -> Rewind:

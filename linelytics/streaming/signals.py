@@ -10,14 +10,15 @@ from linelytics.functions.machines import SIGNALS
 from linelytics.operators.rows import stack
 from linelytics.quality.feed import health_candidates, health_events
 from linelytics.reports.performance import WINDOW_SECONDS, two_hour_performance
-from linelytics.sources.store import Store, monthly
+from linelytics.sources.layouts import daily
+from linelytics.sources.store import Store
 from linelytics.streaming.history import UpdateHistory
 from linelytics.streaming.rewind import Rewind
 
 
 def update_edges(store: Store, plant: Plant, state: DataFrame) -> None:
     """Keep `edges` current: step changes, signal edges and the cooldown's verdict on each pulse."""
-    table, watched = store.table("edges", "ts"), ("step", *SIGNALS)
+    table, watched = store.table("edges", daily("ts")), ("step", *SIGNALS)
     rewind, rows = UpdateHistory(store).absorb(state)
     order = machine_order(rows)
     changes, order = order.settle(value_changes(with_previous(rows, order, watched), watched))
@@ -35,7 +36,7 @@ def update_edges(store: Store, plant: Plant, state: DataFrame) -> None:
 
 def update_feed_health(store: Store, plant: Plant, state: DataFrame) -> None:
     """Keep `feed_audit` current."""
-    table = store.table("feed_audit", "log_time")
+    table = store.table("feed_audit", daily("log_time"))
     rewind, rows = UpdateHistory(store).absorb(state)
     candidates = health_candidates(rewind.after(rows))
     if not rewind.is_total:
@@ -55,5 +56,5 @@ def update_performance(store: Store, plant: Plant, state: DataFrame) -> None:
     if not rewind.is_total:
         rewind = Rewind.to_earliest(rows.selectExpr("machine", f"{window_start('ts', WINDOW_SECONDS)} AS since"))
         rows = history.since(rewind)
-    table = store.table("two_hour_performance", monthly("window_start"))
+    table = store.table("two_hour_performance", daily("window_start"))
     rewind.replace_tail(table, two_hour_performance(rows, machine_order(rows), plant), "window_start")

@@ -1,8 +1,11 @@
 """The batches and strip runs of a stream, whose stamps are carried forward instead of replayed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
+from linelytics.events import strips
 from linelytics.events.lifecycle import batch_headers, stamp_batches
 from linelytics.events.updates import EVENT_ORDER, machine_order
 from linelytics.functions.machines import RUN_END, in_groups
@@ -10,48 +13,63 @@ from linelytics.functions.sql import exprs
 from linelytics.operators.rows import latest_per_key, stack
 from linelytics.operators.sequences import Sequencer, lowest
 from linelytics.session import materialize
-from linelytics.sources.store import Store, Table, weekly
-from linelytics.streaming.rewind import Rewind
+from linelytics.sources.layouts import daily
+from linelytics.sources.store import Store, Table
+from linelytics.streaming.rewind import UNTIL, Rewind
 
 HEADER = ("batch_id", "machine", "product_date", "product_id", "created_at")
 
 
 class Runs:
-    """A table of batches or strip runs, filed under the time `until` which each can matter.
+    """A table of batches or strip runs, filed under the time `UNTIL` which each can matter.
 
     A run matters until it is `settled`, which is SQL for a time or null, and until its machine has
-    one with a higher `key`. So an increment reads the open runs and not their predecessors.
+    one with a higher `key`. So an increment reads the open runs and not their predecessors. Tables
+    with a row per run are filed under the same time, and so need no lookup by id.
     """
 
     def __init__(self, store: Store, name: str, key: str, settled: str):
-        self.table, self.key, self.settled = store.table(name, weekly("until")), key, settled
+        self.table, self.key, self.settled = store.table(name, daily(UNTIL)), key, settled
 
     def since(self, rewind: Rewind) -> DataFrame:
         """The rewound machines' runs that matter from the rewind on."""
-        return rewind.tail(self.table, "until").drop("until")
+        return rewind.tail(self.table, UNTIL).drop(UNTIL)
 
-    def replace(self, rewind: Rewind, runs: DataFrame) -> None:
-        """Put `runs` in place of those `since` the rewind."""
+    def replace(self, rewind: Rewind, runs: DataFrame, unstored: Sequence[str] = ()) -> DataFrame:
+        """Put `runs` in place of those `since` the rewind, and return them with `UNTIL`."""
         from_highest = Sequencer.fit(["machine"], [self.key], runs).backwards()
-        dated = from_highest.scan(runs, overtaken=lowest("created_at").before).selectExpr(
+        filed = from_highest.scan(runs, overtaken=lowest("created_at").before).selectExpr(
             "* EXCEPT (overtaken)",
-            f"CASE {self.settled} > overtaken WHEN true THEN {self.settled} WHEN false THEN overtaken END AS until",
+            f"CASE {self.settled} > overtaken WHEN true THEN {self.settled} WHEN false THEN overtaken END AS {UNTIL}",
         )
-        if rewind.is_total:
-            self.table.overwrite(dated)
-        else:
-            self.table.replace(rewind.tail(self.table, "until"), dated, [self.key])
+        rewind.replace_tail(self.table, filed.drop(*unstored), UNTIL, [self.key])
+        return filed
 
 
-def to_changes(rewind: Rewind, changed: DataFrame, headers: DataFrame) -> Rewind:
-    """Rewind each machine to its earliest changed update or new header. A total rewind stays total."""
-    if rewind.is_total:
-        return rewind
+def changed_since(updates: DataFrame, headers: DataFrame) -> Rewind:
+    """Rewind each machine to the earliest of these updates and headers."""
     return Rewind.to_earliest(
-        changed.selectExpr("machine", "ts AS since"), headers.selectExpr("machine", "created_at AS since")
+        updates.selectExpr("machine", "ts AS since"), headers.selectExpr("machine", "created_at AS since")
     )
 
 
+class StripStamps:
+    """The `stamp_strips` table of a stream, from a dated table with at least the `updates` that can stamp a run."""
+
+    def __init__(self, store: Store, updates: Table, settled: str):
+        self.updates, self.runs = updates, Runs(store, "strip_stamps", "strip_id", settled)
+
+    def restamp(self, rewind: Rewind, headers: DataFrame) -> DataFrame:
+        """The runs that matter since the rewind. Their stamps from before it stand in for the old updates."""
+        updates, created = rewind.tail(self.updates), strips.strip_headers(headers)
+        if not rewind.is_total:
+            stored = self.runs.since(rewind)
+            updates = stack(updates, rewind.before(strips.stamping_updates(stored)))
+            created = stack(created, stored.select(*strips.STRIP_HEADER))
+        stamped = strips.stamp_strips(updates, created, machine_order(updates, created))
+        return self.runs.replace(rewind, materialize(stamped))
+
+
 class BatchStamps:
     """The `stamp_batches` table of a stream.
 
@@ -78,8 +96,7 @@ class BatchStamps:
             updates = materialize(stack(earlier, rewind.tail(self.updates)))
             batches = self._stamp(updates, stack(stored.select(*HEADER), batch_headers(headers)))
         # These two depend on which other batches were stamped alongside.
-        self.runs.replace(rewind, batches.drop("awaiting_after_end", "awaiting_after_cip"))
-        return batches
+        return self.runs.replace(rewind, batches, unstored=("awaiting_after_end", "awaiting_after_cip"))
 
     def since(self, horizon: Rewind) -> DataFrame:
         """The batches that decide who owns each update from the horizon on."""

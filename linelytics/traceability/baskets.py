@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from linelytics.operators.rows import latest_per_key, stack
 from linelytics.operators.sequences import Sequencer, total
-from linelytics.sources.store import monthly
+from linelytics.sources.layouts import monthly
 
 BASKET_COLUMNS = ("basket_id", "product_id", "basket_type", "barcode")
 # A product's baskets are edited at about the same time, so a renumbering rewrites few months.

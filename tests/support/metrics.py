@@ -1,8 +1,8 @@
-"""Counting the rows that Spark's tasks read and write."""
+"""What Spark ran: the plans of its queries, and the rows that its tasks read and wrote."""
 
 import uuid
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -31,3 +31,17 @@ def measure(spark: SparkSession, action: Callable[[], object]) -> Work:
         with suppress(Py4JJavaError):
             stages.append(core.statusStore().lastStageAttempt(stage_id))
     return Work(sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages))
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the physical plans of its queries as Spark logs them."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        known = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(known))
+
+    plans, earlier = [], {execution.executionId() for execution in executions()}
+    yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() not in earlier]

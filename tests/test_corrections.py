@@ -1,13 +1,17 @@
 """Correcting jobs that run again, or after each other, on one output folder while the source changes."""
 
+import re
 from datetime import date, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from linelytics.plans import corrections, marts
+from linelytics.plans import corrections, marts, tracker
 from linelytics.sources.store import Store
 from tests.support.duck import sql_rows
-from tests.support.tables import add_files, assert_same_rows, at, rows_of, values_of
+from tests.support.metrics import executed_plans, measure
+from tests.support.tables import add_files, arrow_schema, assert_same_rows, at, rows_of, values_of
 
 DAY = date(2026, 7, 13)
 BEGAN, ENDED = at(-2 * 86_400), at(-2 * 86_400 + 3600)
@@ -114,3 +118,34 @@ def test_hand_picked_segments_and_batches_replace_the_rule(spark, tmp_path):
     figures = ("batch_id", "repaired", "removed_segments", "in_feed_mc", "delta_after")
     assert values_of(report, *figures) == [(1, True, 1, 600, 0), (2, False, 1, 630, 500), (3, True, 0, 630, 0)]
     assert values_of(Store(spark, output).read("segment_removals"), "verdict") == [("HAND-PICKED",)] * 2
+
+
+def test_a_sync_reads_reel_columns_only_from_new_and_changed_source_files(spark, tmp_path):
+    def batches(first: int, supplier: str) -> list[dict]:
+        return [{"batch_id": first + number, "machine": "M1", "supplier_1": supplier} for number in range(100)]
+
+    def sync(infeed: int) -> tuple[str, int]:
+        add_files(tmp_path, machine_state=[{"seq": infeed, "ts": at(infeed), "machine": "M1", "infeed": infeed}])
+        with executed_plans(spark) as plans:
+            work = measure(spark, lambda: tracker.live_counter_sync(spark, str(tmp_path), output).collect())
+        return " ".join(re.findall("ReadSchema: .*", "".join(plans))), work.rows_written
+
+    def merged() -> list[tuple]:
+        rows = Store(spark, output).read("batch_records").groupBy("supplier_1", "in_feed_mc").count()
+        return values_of(rows, "supplier_1", "in_feed_mc", "count")
+
+    output = str(tmp_path / "out")
+    for first in (0, 100, 200):
+        add_files(tmp_path, batch_records=batches(first, "first"))
+    assert "order_1" in sync(1)[0]
+
+    scanned, rows_written = sync(2)
+    assert "in_feed_mc" in scanned and "order_1" not in scanned and rows_written == 1
+    assert merged() == [("first", None, 299), ("first", 2, 1)]
+
+    respelled = pa.Table.from_pylist(batches(0, "respelled")[:50], arrow_schema("batch_records"))
+    pq.write_table(respelled, tmp_path / "batch_records.parquet" / "part-000.parquet")
+    add_files(tmp_path, batch_records=batches(300, "later"))
+    sync(3)
+    kept, added = [("first", None, 199), ("first", 2, 1)], [("later", None, 99), ("later", 3, 1)]
+    assert merged() == [*kept, *added, ("respelled", None, 50)]

@@ -1,6 +1,7 @@
 """Reading input and committing output."""
 
-from datetime import date
+import json
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -10,9 +11,10 @@ import pytest
 from linelytics.session import checkpoint_folder, materialize
 from linelytics.sources import database
 from linelytics.sources import store as store_module
+from linelytics.sources.layouts import monthly
 from linelytics.sources.records import Records
 from linelytics.sources.source import SchemaMismatch, Source
-from linelytics.sources.store import Store, monthly
+from linelytics.sources.store import Store
 from tests.support.tables import START, add_files, at, frame, rows_of, values_of
 
 JULY_1, JULY_2, AUGUST_1 = date(2026, 7, 1), date(2026, 7, 2), date(2026, 8, 1)
@@ -124,27 +126,41 @@ def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, sto
     assert store.contents()["notes"] == {"writer": "fast"}
 
 
-def test_the_newest_of_many_commits_is_found(spark, store):
+def test_the_newest_of_many_commits_is_found(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FULL_COMMIT_EVERY", 5)
+    follower = Store(spark, store.folder.path)
     for number in range(12):
+        notes = {"constant": [1], "nested": {"number": number}, f"only in {number}": True}
         with store.transaction() as contents:
-            contents["notes"]["number"] = number
-        assert Store(spark, store.folder.path).contents()["notes"] == {"number": number}
+            contents["notes"] = dict(notes)
+        assert Store(spark, store.folder.path).contents() == follower.contents() == {"tables": {}, "notes": notes}
+
+
+def test_a_commit_names_only_the_parts_that_it_changed(store, runs):
+    table = store.table("runs", "made")
+    table.overwrite(runs(*((number, JULY_1 + timedelta(number), 0) for number in range(20))))
+
+    table.upsert(runs((1, JULY_2, 5)), ["id"])
+
+    parts = store.contents()["tables"]["runs"]["parts"]
+    committed = json.loads(store.folder.read_text("_commits/0000000002.json"))
+    assert len(parts) == 20 and committed == {"tables": {"runs": {"parts": {"2026-07-02": parts["2026-07-02"]}}}}
 
 
 def test_an_upsert_rewrites_only_the_days_that_change(store, runs):
     table = store.table("runs", "made")
     table.overwrite(runs((1, JULY_1, 10), (2, JULY_2, 20), (3, None, 30)))
-    untouched = store.contents()["tables"]["runs"]["days"]["2026-07-01"]
+    untouched = store.contents()["tables"]["runs"]["parts"]["2026-07-01"]
     changes = runs((1, JULY_1, 10), (2, AUGUST_1, 21), (4, None, None))
 
     merged = table.upsert(changes, ["id"])
 
     wanted = [(1, JULY_1, 10), (2, AUGUST_1, 21), (3, None, 30), (4, None, None)]
     assert values_of(merged, "id", "made", "briks") == wanted
-    days = store.contents()["tables"]["runs"]["days"]
+    days = store.contents()["tables"]["runs"]["parts"]
     assert days["2026-07-01"] == untouched and "2026-07-02" not in days
     table.upsert(changes, ["id"])
-    assert store.contents()["tables"]["runs"]["days"] == days
+    assert store.contents()["tables"]["runs"]["parts"] == days
 
 
 def test_reading_from_a_day_skips_only_periods_that_are_over(store, runs):
@@ -165,13 +181,13 @@ def test_appends_are_compacted_without_losing_rows(store, runs, monkeypatch):
         table.append(runs((1, JULY_1, 10)))
 
     assert table.read().count() == 4
-    assert len(store.contents()["tables"]["runs"]["days"]["2026-07-01"]) == 2
+    assert len(store.contents()["tables"]["runs"]["parts"]["2026-07-01"]) == 2
 
 
 def test_a_table_is_not_merged_under_another_dating(store, runs):
     store.table("runs", "made").overwrite(runs((1, JULY_1, 10)))
 
-    with pytest.raises(ValueError, match="is dated by made"):
+    with pytest.raises(ValueError, match="is split by made"):
         store.table("runs").upsert(runs((1, JULY_1, 11)), ["id"])
 
 

@@ -3,6 +3,7 @@
 import json
 import random
 import time
+from bisect import bisect
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -15,9 +16,12 @@ from linelytics.functions.machines import SIGNALS
 from linelytics.plans import streams
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store
+from linelytics.streaming.history import WriteHistory
 from linelytics.streaming.increments import Pacing, deliver
+from linelytics.streaming.stamps import BatchStamps
 from tests.support import by_hand, erratic
 from tests.support.duck import sql_rows
+from tests.support.sequential import clean
 from tests.support.tables import START, add_files, assert_same_rows, at, read_rows, values_of
 
 DELIVERIES = 4
@@ -41,7 +45,10 @@ SIDE_TABLES = [
     ("stream_line_events", "de_episodes"),
     ("polled_batches", "polled_strip_runs"),
     ("stream_counter_guard", "write_audit"),
+    ("stream_counter_guard", "restore_log"),
 ]
+# The streams that carry state from one increment to the next.
+CARRYING = ("stream_line_events", "polled_batches", "stream_live_counters", "stream_counter_guard")
 
 
 def update(seq: int, second: float, step: int = 11, machine: str | None = "M1") -> dict:
@@ -74,9 +81,24 @@ def deliveries(seed: int) -> list[dict[str, list[dict]]]:
     return parts
 
 
+def punctual_deliveries(seed: int) -> list[dict[str, list[dict]]]:
+    """Many more machines, each cut at times of its own with nothing late, so that every kind of state is carried."""
+    dice = random.Random(seed)
+    tables = erratic.line_tables(seed, 36_000, [f"{group}{number}" for group in "AMF" for number in range(300)])
+    times = by_hand.grouped(tables["machine_state"], lambda row: clean(row["machine"]))
+    cuts = {machine: sorted(row["ts"] for row in dice.sample(rows, 3)) for machine, rows in times.items()}
+    parts = [{table: [] for table in tables} for _ in range(4)]
+    for table, rows in tables.items():
+        for row in rows:
+            machine = "M1" if table == "batch_writes" else clean(row["machine"])
+            parts[bisect(cuts[machine], row.get("ts") or row["created_at"])][table].append(row)
+    return parts
+
+
 def batch_results(folder: str, names: list[str]) -> dict[str, list[dict]]:
     inputs = (read_rows(folder, table) for table in ("machine_state", "run_headers", "batch_writes"))
     looped = by_hand.expected_tables(*inputs)
+    looped["restore_log"] = looped["counter_restores"]
     return {name: looped.get(name) or sql_rows(folder, name) for name in names}
 
 
@@ -104,6 +126,45 @@ def test_side_table_equals_batch(spark, history, stream, table):
     assert_same_rows(Store(spark, str(output / stream)).read(table), steps[-1][1][table])
 
 
+@pytest.fixture(scope="module")
+def continued(run_jobs, tmp_path_factory) -> tuple[Path, dict, dict]:
+    """The carrying streams after all punctual deliveries, none of which may send them back into their history."""
+    source, output = tmp_path_factory.mktemp("punctual"), tmp_path_factory.mktemp("continued")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(BatchStamps, "since")
+        patch.delattr(WriteHistory, "of")
+        for delivery in punctual_deliveries(seed=3):
+            folder = add_files(source, **delivery)
+            results = run_jobs(CARRYING, folder, output)
+    names = [*(STREAMS[stream] for stream in CARRYING), *(table for _, table in SIDE_TABLES)]
+    return output, results, batch_results(folder, names)
+
+
+@pytest.mark.parametrize(("stream", "table"), [*((stream, None) for stream in CARRYING), *SIDE_TABLES])
+def test_carried_state_alone_gives_the_batch_result(spark, continued, stream, table):
+    output, results, wanted = continued
+    found = Store(spark, str(output / stream)).read(table) if table else results[stream].result()
+
+    assert_same_rows(found, wanted[table or STREAMS[stream]])
+
+
+def test_live_counters_stamp_batches_only_when_their_owner_can_change(spark, tmp_path, monkeypatch):
+    header = {"header_id": 0, "kind": "PAPER", "machine": "M1", "created_at": START}
+    source, output = add_files(tmp_path, run_headers=[header]), str(tmp_path / "out")
+
+    def counters_after(*updates: dict) -> list[tuple]:
+        add_files(tmp_path, machine_state=list(updates))
+        return values_of(streams.stream_live_counters(spark, source, output), "batch_id", "in_feed_mc")
+
+    assert counters_after(update(1, 10, step=10)) == [(0, 1)]
+    with monkeypatch.context() as patch:
+        patch.delattr(BatchStamps, "restamp")
+        assert counters_after(update(2, 20, step=10), update(3, 50), update(4, 60, step=13, machine="M2")) == [(0, 3)]
+        assert counters_after(update(5, 30)) == [(0, 3)]
+    assert counters_after(update(6, 40, step=13)) == [(0, 5)]
+    assert counters_after(update(7, 70)) == [(0, 5)]
+
+
 def test_the_quarantine_holds_each_nameless_row_once(spark, history):
     state = (row for delivery in deliveries(seed=2) for row in delivery["machine_state"])
     nameless = {row["seq"] for row in state if not (row["machine"] or "").strip(" ")}
@@ -117,14 +178,14 @@ def test_a_late_row_rewrites_only_the_days_it_changes(spark, tmp_path):
     day, output = 86_400, str(tmp_path / "out")
     source = add_files(tmp_path, machine_state=[update(1, 0), update(2, 2 * day + 30), update(3, 3 * day)])
     streams.stream_feed_health(spark, source, output)
-    before = Store(spark, output).contents()["tables"]["feed_audit"]["days"]
+    before = Store(spark, output).contents()["tables"]["feed_audit"]["parts"]
 
     add_files(tmp_path, machine_state=[update(4, 2 * day)])
     add_files(tmp_path, machine_state=[update(5, 0, machine=None)])
     logged = streams.stream_feed_health(spark, source, output, pacing=Pacing(max_files=1))
 
     assert values_of(logged, "seq") == [(1,), (3,), (4,)]
-    after = Store(spark, output).contents()["tables"]["feed_audit"]["days"]
+    after = Store(spark, output).contents()["tables"]["feed_audit"]["parts"]
     assert [name for name in before if before[name] != after[name]] == ["2026-07-17"]
     assert values_of(Store(spark, output).read("quarantine"), "seq") == [(5,)]
 
