@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linelytics.config import PLANT, Plant, read_settings
 from linelytics.maintenance.risk import RiskSettings
 from linelytics.plans.catalog import JOBS
+from linelytics.plans.diagnostics import READING_ORDERS, diagnostic_report
+from linelytics.quality.reading_order import ReadingOrder
 from linelytics.reports.views import publish_models
 from linelytics.session import build_session
 from linelytics.sources.source import Source
@@ -22,6 +24,8 @@ from linelytics.traceability.lookups import Pallet
 SQL_COMMAND = "sql"
 # A job's own default for a day or a time is a fixed example, so the command line never falls back on it.
 TIMES = (date, datetime)
+# On its own, the list of segment verdicts has no log time.
+SHOWN_IN = READING_ORDERS | {"segment_verdicts": ReadingOrder("segment_id", event_time="reset_time")}
 
 
 def utc_time(text: str) -> datetime:
@@ -114,10 +118,23 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return Store(spark, arguments.output).write(arguments.command, result) if arguments.output else result
 
 
+def show(spark: SparkSession, arguments: argparse.Namespace, result: DataFrame) -> None:
+    """Print the first rows of a result. Those of a diagnostic report are the ones to read first."""
+    if arguments.command == diagnostic_report.__name__:
+        store = Store(spark, arguments.output)
+        for name in arguments.reports or READING_ORDERS:
+            print(name)
+            store.read(name).sort("line_no").show(arguments.show, truncate=False)
+    else:
+        order = SHOWN_IN.get(arguments.command)
+        (order.sort(result) if order else result).show(arguments.show, truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("linelytics").setLevel(logging.INFO)
-    result = run(build_session(arguments.master), arguments)
+    spark = build_session(arguments.master)
+    result = run(spark, arguments)
     if arguments.show:
-        result.show(arguments.show, truncate=False)
+        show(spark, arguments, result)

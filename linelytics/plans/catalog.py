@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from linelytics.plans import (
     audits,
     corrections,
+    diagnostics,
     line,
     machines,
     maintenance,
@@ -18,9 +19,10 @@ from linelytics.plans import (
     warehouse,
 )
 
+_MODULES = (machines, line, tracker, audits, corrections, diagnostics, warehouse, marts, tracing, maintenance, streams)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (machines, line, tracker, audits, corrections, warehouse, marts, tracing, maintenance, streams)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
