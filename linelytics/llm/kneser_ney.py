@@ -1,18 +1,20 @@
 """Interpolated Kneser-Ney word bigram models for two classes of text, which back off to shared counts.
 
-For class c, with the discount D:
+For class c, with the discounts D that `Smoothing` gives:
 
     P_c(w | h) = (count_c(h, w) - D)+ / count_c(h)   + rest_c(h) * P_c(w)
     P_c(w)     = (contexts_c(w) - D)+ / contexts_c   + rest_c    * P_shared(w)
 
-`contexts_c(w)` is the continuation count: the number of different words that precede w. A class
-keeps its own count of an expression only if the counts tell the classes apart. All other counts,
-above all those of rare expressions, go with the discounts into the shared backoff, so that chance
-differences between the two training sets cancel out of the likelihood ratio.
+`contexts_c(w)` is the continuation count: the number of different words that precede w. What both
+classes' discounts take from it is the word's shared count, and an unseen word has a shared count of 1.
+
+The models have no size limit. They list every expression of which either class keeps any count.
+For all other words `P_shared` cancels out of the likelihood ratio, so those are one entry.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,63 +23,148 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linelytics.functions.sql import exprs
-from linelytics.llm.text_arrays import Ragged, expand, hash_words, letter_codes, runs, use_small_batches
+from linelytics.functions.sql import exprs, literal
+from linelytics.llm.corpus import spare_name
+from linelytics.llm.text_arrays import Ragged, expand, hash_words, letter_codes, map_texts, runs, use_small_batches
 from linelytics.llm.workspace import Workspace
+from linelytics.operators.rows import lookup
+from linelytics.session import materialize
 
 CLASSES = (0, 1)
 START_OF_TEXT = 0
+# Added to a count before its rate predicts the other class's, since an unseen expression is not impossible.
+PRIOR_COUNT = 0.25
+# Models of up to this many entries travel to the texts. Larger ones are joined to the texts' bigrams.
+BROADCAST_ENTRIES = 1_000_000
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The discount, and which expressions keep counts per class.
+    """How much of an expression's count a class passes to the backoff. The default is plain Kneser-Ney.
 
-    Their rates must differ between the classes by a factor of `min_ratio`, with a likelihood-ratio
-    statistic of `min_evidence`. The model is bounded: it holds the `max_entries` most telling bigrams,
-    their words and as many other words. The probability of all others passes to the backoff.
+    Besides the absolute `discount`, it passes `sharing` times the count that the other class's rate
+    predicts. So chance differences between the two training sets cancel out of the likelihood ratio.
     """
 
     discount: float = 0.75
-    min_evidence: float = 12.0
-    min_ratio: float = 8.0
-    max_entries: int = 200_000
+    sharing: float = 0.0
+
+    def __post_init__(self):
+        if self.discount <= 0 or self.sharing < 0:
+            raise ValueError(f"{self} needs a positive discount and no negative sharing")
+
+    def kept(self, totals: tuple[int, int]) -> list[str]:
+        """SQL for `kept0` and `kept1`, what is left of `n0` and `n1`. Without both classes, everything is shared."""
+        if not all(totals):
+            return [f"0D AS kept{label}" for label in CLASSES]
+        passed = (f"{literal(self.sharing * totals[c] / totals[1 - c])} * (n{1 - c} + {PRIOR_COUNT}D)" for c in CLASSES)
+        return [f"greatest(n{c} - {self.discount}D - {shared}, 0) AS kept{c}" for c, shared in zip(CLASSES, passed)]
 
 
 @dataclass(frozen=True)
-class _Table:
-    """A value per class for each key, and in a last column the values of all other keys."""
+class _Level:
+    """A stored table of `keys` with a value per class, and the values of all other keys."""
 
-    keys: pd.Index
-    values: np.ndarray
+    table: DataFrame
+    keys: tuple[str, ...]
+    stem: str
+    defaults: tuple[float, float]
 
-    @staticmethod
-    def of(keys: np.ndarray, values: np.ndarray, default: np.ndarray | float) -> "_Table":
-        return _Table(pd.Index(keys), np.column_stack([values, np.broadcast_to(default, len(CLASSES))]))
+    def value(self, label: int) -> str:
+        return f"coalesce({self.stem}{label}, {literal(self.defaults[label])})"
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        return self.values.take(self.keys.get_indexer(keys), axis=1)
+    def collect(self) -> tuple[pd.Index, np.ndarray]:
+        rows = self.table.toArrow()
+        keys = [rows[name].to_numpy() for name in self.keys]
+        values = [np.append(rows[f"{self.stem}{label}"].to_numpy(), self.defaults[label]) for label in CLASSES]
+        return pd.Index(_bigram_keys(*keys) if len(keys) > 1 else keys[0]), np.stack(values)
 
 
 @dataclass(frozen=True)
-class ClassModels:
-    """Both classes' discounted bigram probabilities, backoff weights and word probabilities."""
+class LocalModels:
+    """The three levels of `ClassModels` in memory, each with its defaults in a last column."""
 
-    bigrams: _Table
-    backoff: _Table
-    words: _Table
+    levels: tuple[tuple[pd.Index, np.ndarray], ...]
 
     def probabilities(self, histories: np.ndarray, words: np.ndarray) -> np.ndarray:
         """`P_c(word | history)` with a row per class."""
-        own = self.bigrams.look_up(_bigram_keys(histories, words))
-        return own + self.backoff.look_up(histories) * self.words.look_up(words)
+        wanted = zip(self.levels, (_bigram_keys(histories, words), histories, words))
+        own, rest, alone = (values.take(index.get_indexer(keys), axis=1) for (index, values), keys in wanted)
+        return own + rest * alone
 
-    def mean_log_likelihoods(self, texts: list[bytes]) -> np.ndarray:
-        """Each text's log-likelihood per word, with a row per class; 0 for a text without words."""
+    def margins(self, texts: list[bytes]) -> pa.Array:
         histories, words = word_ids(texts)
-        owners, _ = expand(words.sizes)
-        logs = np.log(self.probabilities(histories, words.values))
-        return np.stack([np.bincount(owners, row, len(texts)) for row in logs]) / np.maximum(words.sizes, 1)
+        ordinary, toxic = np.log(self.probabilities(histories, words.values))
+        return pa.array(np.bincount(expand(words.sizes)[0], toxic - ordinary, len(texts)) / np.maximum(words.sizes, 1))
+
+
+@dataclass(frozen=True)
+class ClassModels:
+    """Both classes' discounted bigram probabilities, backoff weights and word probabilities."""
+
+    levels: tuple[_Level, _Level, _Level]
+
+    @cached_property
+    def local(self) -> LocalModels | None:
+        """The models in memory, if they are small enough."""
+        if sum(level.table.count() for level in self.levels) > BROADCAST_ENTRIES:
+            return None
+        return LocalModels(tuple(level.collect() for level in self.levels))
+
+    def with_margin(self, docs: DataFrame) -> DataFrame:
+        """Add each `text`'s log-likelihood per word under class 1 less that under class 0, or 0 without words."""
+        if self.local:
+            return docs.withColumn("margin", map_texts(self.local.margins, "double", "text"))
+        key, margin = spare_name(docs, "digest"), spare_name(docs, "margin")
+        keyed = docs.withColumn(key, F.unhex(F.sha2("text", 256)))
+        bigrams = map_texts(_bigram_lists, "array<struct<history: int, word: int>>", "text").alias("bigrams")
+        uses = keyed.select(key, bigrams).selectExpr(key, "inline(bigrams)")
+        for level in self.levels:
+            uses = uses.join(level.table, list(level.keys), "left")
+        ordinary, toxic = ("ln({} + {} * {})".format(*(level.value(c) for level in self.levels)) for c in CLASSES)
+        scored = lookup(keyed, uses.groupBy(key).agg(*exprs(f"avg({toxic} - {ordinary}) AS {margin}")), [key], "left")
+        return scored.withColumn("margin", F.coalesce(margin, F.lit(0.0))).drop(key, margin)
+
+
+class ClassCounts:
+    """The stored counts `(history, word, n0, n1)` of each bigram in each class, summed up once for any smoothing."""
+
+    def __init__(self, bigrams: DataFrame, work: Workspace):
+        # Each bigram adds a context to its word and its occurrences to its history.
+        as_word = "struct(word, least(n0, 1L) AS n0, least(n1, 1L) AS n1, 0L AS uses0, 0L AS uses1)"
+        as_history = "struct(history AS word, 0L AS n0, 0L AS n1, n0 AS uses0, n1 AS uses1)"
+        sums = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in ("n0", "n1", "uses0", "uses1")))
+        both_roles = bigrams.selectExpr(f"inline(array({as_word}, {as_history}))")
+        self._bigrams, self._words = bigrams, work.store(both_roles.groupBy("word").agg(*sums))
+        totals = self._words.agg(*sums).first()
+        self._contexts, self._uses = totals[:2], totals[2:]
+
+    def estimate(self, smoothing: Smoothing) -> ClassModels:
+        """Models that outlast the workspace."""
+        kept = self._bigrams.selectExpr("history", "word", *smoothing.kept(self._uses)).where("kept0 + kept1 > 0")
+        with_uses = kept.join(self._words.selectExpr("word AS history", "uses0", "uses1"), "history")
+        own = (f"kept{label} / greatest(uses{label}, 1) AS own{label}" for label in CLASSES)
+        bigrams = materialize(with_uses.selectExpr("history", "word", *own).hint("rebalance"))
+        backoff = bigrams.groupBy("history").agg(*exprs(*(f"1 - sum(own{c}) AS rest{c}" for c in CLASSES)))
+        return ClassModels(
+            (
+                _Level(bigrams, ("history", "word"), "own", (0.0, 0.0)),
+                _Level(backoff, ("history",), "rest", (1.0, 1.0)),
+                self._word_level(smoothing, bigrams),
+            )
+        )
+
+    def _word_level(self, smoothing: Smoothing, bigrams: DataFrame) -> _Level:
+        words = self._words.selectExpr("word", *smoothing.kept(self._contexts), "n0 + n1 - kept0 - kept1 AS shared")
+        *kept, shared = words.selectExpr(*(f"coalesce(sum({name}), 0)" for name in words.columns[1:])).first()
+        contexts = [max(total, 1) for total in self._contexts]
+        # What one shared count is worth to each class.
+        worth = [(1 - kept[label] / contexts[label]) / (shared + 1) for label in CLASSES]
+        needed = words.where("kept0 + kept1 = 0").join(bigrams, "word", "left_semi")
+        listed = materialize(words.where("kept0 + kept1 > 0").union(needed).hint("rebalance"))
+        others = shared + 1 - listed.selectExpr("coalesce(sum(shared), 0)").first()[0]
+        alone = (f"kept{c} / {contexts[c]} + {literal(worth[c])} * shared AS alone{c}" for c in CLASSES)
+        return _Level(listed.selectExpr("word", *alone), ("word",), "alone", (worth[0] * others, worth[1] * others))
 
 
 def word_ids(texts: list[bytes]) -> tuple[np.ndarray, Ragged]:
@@ -105,62 +192,11 @@ def count_bigrams(examples: DataFrame) -> DataFrame:
     return examples.select("part", "text").mapInArrow(count, "history int, word int, part int, n int")
 
 
-def estimate(bigrams: DataFrame, smoothing: Smoothing, work: Workspace) -> ClassModels:
-    """Build the models from the stored counts `(history, word, n0, n1)` of each bigram in each class."""
-    # Each bigram adds a context to its word and its occurrences to its history.
-    as_word = "struct(word, least(n0, 1L) AS n0, least(n1, 1L) AS n1, 0L AS uses0, 0L AS uses1)"
-    as_history = "struct(history AS word, 0L AS n0, 0L AS n1, n0 AS uses0, n1 AS uses1)"
-    sums = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in ("n0", "n1", "uses0", "uses1")))
-    words = work.store(bigrams.selectExpr(f"inline(array({as_word}, {as_history}))").groupBy("word").agg(*sums))
-    totals = words.agg(*sums).first()
-
-    telling = _with_evidence(bigrams.where("n0 + n1 > 1"), totals.uses0, totals.uses1, smoothing).where("evidence > 0")
-    held_bigrams = work.store(telling.orderBy(F.desc("evidence"), "history", "word").limit(smoothing.max_entries))
-    with_uses = words.selectExpr("word AS history", "uses0", "uses1").join(F.broadcast(held_bigrams), "history")
-
-    weighed = _with_evidence(words, totals.n0, totals.n1, smoothing)
-    leading = weighed.where("n0 + n1 > 1").orderBy(*exprs("-evidence", "-n0 - n1", "word")).limit(smoothing.max_entries)
-    held_words = leading.union(weighed.join(F.broadcast(held_bigrams), "word", "left_semi")).distinct()
-    return ClassModels(
-        *_bigram_level(with_uses.toArrow(), smoothing.discount),
-        _word_level(held_words.toArrow().sort_by("word"), np.array([totals.n0, totals.n1]), smoothing.discount),
-    )
-
-
 def _bigram_keys(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (histories.astype(np.int64) << 32) | words.view(np.uint32)
 
 
-def _with_evidence(counts: DataFrame, total0: int, total1: int, smoothing: Smoothing) -> DataFrame:
-    """Add the G statistic of `n0` and `n1` against the classes' sizes, or 0 where it falls short of telling."""
-    if not total0 or not total1:
-        return counts.withColumn("evidence", F.lit(0.0))
-    rate0, rate1, pooled = f"(n0 / {total0})", f"(n1 / {total1})", f"((n0 + n1) / {total0 + total1})"
-    statistic = f"2 * (IF(n0 > 0, n0 * ln({rate0} / {pooled}), 0) + IF(n1 > 0, n1 * ln({rate1} / {pooled}), 0))"
-    differs = f"greatest({rate0}, {rate1}) >= {smoothing.min_ratio} * least({rate0}, {rate1})"
-    return counts.selectExpr(
-        "*", f"IF({differs} AND {statistic} >= {smoothing.min_evidence}, {statistic}, 0) AS evidence"
-    )
-
-
-def _per_class(table: pa.Table, stem: str) -> np.ndarray:
-    return np.stack([table[f"{stem}{label}"].to_numpy() for label in CLASSES])
-
-
-def _bigram_level(held: pa.Table, discount: float) -> tuple[_Table, _Table]:
-    held = held.sort_by([("history", "ascending"), ("word", "ascending")])
-    own = np.maximum(_per_class(held, "n") - discount, 0) / np.maximum(_per_class(held, "uses"), 1)
-    histories, history_of = np.unique(held["history"].to_numpy(), return_inverse=True)
-    rest = 1 - np.stack([np.bincount(history_of, row, len(histories)) for row in own])
-    keys = _bigram_keys(held["history"].to_numpy(), held["word"].to_numpy())
-    return _Table.of(keys, own, default=0.0), _Table.of(histories, rest, default=1.0)
-
-
-def _word_level(held: pa.Table, totals: np.ndarray, discount: float) -> _Table:
-    contexts = _per_class(held, "n")
-    kept = np.maximum(contexts - discount, 0) * (held["evidence"].to_numpy() > 0)
-    # Words that are not held, seen or not, are one unknown word.
-    given_up = np.append((contexts - kept).sum(axis=0), totals.sum() - contexts.sum() + 1)
-    own = kept / np.maximum(totals, 1)[:, None]
-    backed_off = np.outer(1 - own.sum(axis=1), given_up / given_up.sum())
-    return _Table.of(held["word"].to_numpy(), own + backed_off[:, :-1], default=backed_off[:, -1])
+def _bigram_lists(texts: list[bytes]) -> pa.Array:
+    histories, words = word_ids(texts)
+    bigrams = pa.StructArray.from_arrays([histories, words.values], ["history", "word"])
+    return pa.ListArray.from_arrays(words.offsets.astype(np.int32), bigrams)

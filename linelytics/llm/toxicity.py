@@ -1,5 +1,7 @@
 """Toxicity scores from how much better a model of toxic text explains a document than one of ordinary text."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,15 +11,18 @@ from pyspark.sql import functions as F
 
 from linelytics.functions.sql import exprs
 from linelytics.llm.corpus import with_fields
-from linelytics.llm.kneser_ney import CLASSES, ClassModels, Smoothing, count_bigrams, estimate
-from linelytics.llm.text_arrays import map_texts
+from linelytics.llm.kneser_ney import CLASSES, ClassCounts, ClassModels, Smoothing, count_bigrams
 from linelytics.llm.workspace import Workspace
 
 MAX_EXAMPLES_PER_CLASS = 50_000
-# One example in this many is first set aside, to learn what a margin on unseen text means.
+# From the strongest, which suits a few telling expressions amid ordinary text, down to plain Kneser-Ney.
+SMOOTHINGS = tuple(Smoothing(sharing=sharing) for sharing in (64, 8, 1, 0))
+# One example in this many is first set aside, to choose the smoothing and learn what a margin on unseen text means.
 CALIBRATION_ONE_IN = 3
 # Margins, in natural log units per word, count linearly up to about this size and logarithmically beyond.
 MARGIN_SCALE = 0.02
+# Two smoothings whose total log losses differ by no more than this are as good, and the earlier is taken.
+LOSS_TOLERANCE = 3.0
 RIDGE = 0.1
 CALIBRATION_STEPS = 50
 
@@ -32,13 +37,17 @@ class ToxicityModel:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES_PER_CLASS, smoothing: Smoothing = Smoothing()
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES_PER_CLASS,
+    smoothings: Sequence[Smoothing] = SMOOTHINGS,
 ) -> ToxicityModel:
     """Fit both models on the whole texts of the documents that `labels` marks as `toxic` 1 or 0.
 
     At most `max_examples` documents of each class are used, chosen by a hash of their ids. Null
     labels and labels without a document are ignored, and a document labelled both ways is toxic.
-    Without examples of both classes, every text gets the same score.
+    Without examples of both classes, as in an empty table, every text gets the same score. The
+    `smoothings` are tried in turn until one classifies the examples set aside worse than the one before.
     """
     with Workspace(docs.sparkSession) as work:
         chosen = work.store(_choose_examples(labels, max_examples))
@@ -47,25 +56,32 @@ def learn_toxicity(
         parts = exprs(*(f"sum(IF(part = {part}, n, 0)) AS part{part}" for part in range(4)))
         counts = work.store(partial_counts.groupBy("history", "word").agg(*parts))
 
-        trial = estimate(counts.selectExpr("history", "word", "part0 AS n0", "part1 AS n1"), smoothing, work)
-        unseen = examples.where("set_aside").select("toxic", F.round(_stretched(_margin(trial)), 2).alias("margin"))
-        curve = _fit_logistic(unseen.groupBy("toxic", "margin").count().toArrow())
-        whole = counts.selectExpr("history", "word", "part0 + part2 AS n0", "part1 + part3 AS n1")
-        return ToxicityModel(estimate(whole, smoothing, work), *curve)
+        trial = ClassCounts(counts.selectExpr("history", "word", "part0 AS n0", "part1 AS n1"), work)
+        best_loss = math.inf
+        for smoothing in smoothings:
+            unseen = trial.estimate(smoothing).with_margin(examples.where("set_aside"))
+            histogram = unseen.groupBy("toxic", F.round(_stretched(F.col("margin")), 2).alias("margin")).count()
+            *curve, loss = _fit_logistic(histogram.toArrow())
+            if loss > best_loss + LOSS_TOLERANCE:
+                break
+            if loss < best_loss - LOSS_TOLERANCE:
+                best_loss, best_smoothing, best_curve = loss, smoothing, curve
+        whole = ClassCounts(counts.selectExpr("history", "word", "part0 + part2 AS n0", "part1 + part3 AS n1"), work)
+        return ToxicityModel(whole.estimate(best_smoothing), *best_curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """`docs` with `margin`, `score` and `predicted`, from each whole `text` alone and without a shuffle.
+    """`docs` with `margin`, `score` and `predicted`, from each whole `text` alone.
 
     `margin` is the toxic log-likelihood per word less the ordinary one, `score` the probability of
     being toxic that goes with it, and `predicted` is 1 from a score of `threshold`. A null or
     wordless text has a margin of 0. All rows are kept, repeats included, and columns of those
-    names are replaced.
+    names are replaced. An empty table stays empty. Only a model too large to broadcast causes a shuffle.
     """
     log_odds = model.intercept + model.slope * _stretched(F.col("margin"))
     score = 1 / (1 + F.exp(-log_odds))
     verdict = F.struct(score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
-    return with_fields(docs.withColumn("margin", _margin(model.classes)), verdict)
+    return with_fields(model.classes.with_margin(docs), verdict)
 
 
 def _choose_examples(labels: DataFrame, max_examples: int) -> DataFrame:
@@ -77,20 +93,12 @@ def _choose_examples(labels: DataFrame, max_examples: int) -> DataFrame:
     return ordinary.union(toxic).selectExpr("*", f"pmod(hash(doc_id), {CALIBRATION_ONE_IN}) = 0 AS set_aside")
 
 
-def _margin(classes: ClassModels) -> Column:
-    def margins(texts: list[bytes]) -> pa.Array:
-        ordinary, toxic = classes.mean_log_likelihoods(texts)
-        return pa.array(toxic - ordinary)
-
-    return map_texts(margins, "double", "text")
-
-
 def _stretched(margin: Column) -> Column:
     return F.asinh(margin / MARGIN_SCALE)
 
 
-def _fit_logistic(histogram: pa.Table) -> tuple[float, float]:
-    """The intercept and slope of a lightly penalised logistic regression of `toxic` on `margin`."""
+def _fit_logistic(histogram: pa.Table) -> tuple[float, float, float]:
+    """The intercept, slope and log loss of a lightly penalised logistic regression of `toxic` on `margin`."""
     histogram = histogram.sort_by([("toxic", "ascending"), ("margin", "ascending")])
     toxic, margins, counts = (histogram[name].to_numpy() for name in ("toxic", "margin", "count"))
     features = np.stack([np.ones(len(margins)), margins])
@@ -101,4 +109,6 @@ def _fit_logistic(histogram: pa.Table) -> tuple[float, float]:
         curvature = (features * counts * predicted * (1 - predicted)) @ features.T + RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1, np.abs(step).max())
-    return float(weights[0]), max(float(weights[1]), 0.0)
+    weights[1] = max(weights[1], 0)
+    loss = counts @ np.logaddexp(0, (1 - 2 * toxic) * (weights @ features))
+    return float(weights[0]), float(weights[1]), float(loss)
