@@ -8,6 +8,8 @@ by more than a penalty. A uniform background takes up spans that resemble no lea
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,10 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
-# With this many languages, the model that every task receives takes 128 MiB.
-MAX_LANGUAGES = 256
+# A task keeps full rows of buckets for this many languages at a time. Any number of others stay sparse.
+DENSE_LANGUAGES = 32
+# Texts are scored in groups of about this many pairs of a span and a language.
+GROUP_CELLS = 2_000_000
 # The share of each language's probability that is spread evenly over all n-grams.
 SMOOTHING = 0.05
 SPAN_CHARS = 32
@@ -37,30 +41,42 @@ _RESULT_TYPE = "lang_pred string, score double, proportions map<string, double>"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the log of each n-gram bucket's probability over the background's."""
+    """For each language, the n-gram buckets seen in it and the log of their probability over the background's."""
 
     languages: tuple[str, ...]
-    log_ratios: np.ndarray
+    buckets: tuple[np.ndarray, ...]
+    log_ratios: tuple[np.ndarray, ...]
+
+    def rows(self) -> Iterator[np.ndarray]:
+        """Each language's log ratios for all buckets, one language at a time."""
+        yield from self._first_rows
+        yield from map(self._row, range(DENSE_LANGUAGES, len(self.languages)))
+
+    @cached_property
+    def _first_rows(self) -> list[np.ndarray]:
+        return [self._row(number) for number in range(min(DENSE_LANGUAGES, len(self.languages)))]
+
+    def _row(self, number: int) -> np.ndarray:
+        row = np.full(BUCKETS + 1, np.log(SMOOTHING), np.float32)
+        row[self.buckets[number]] = self.log_ratios[number]
+        # The extra bucket, which favours no language, stands for n-grams that would run past a text's end.
+        row[BUCKETS] = 0
+        return row
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """Count the n-grams of every whole `text` that has a `lang`. The model's size depends only on the languages."""
+    """Count the n-grams of every whole `text` that has a `lang`, of which there may be any number.
+
+    However much text there is, the model takes at most 1 MiB per language. An empty table teaches none.
+    """
     use_small_batches(labelled.sparkSession)
-    examples = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    labels = labelled.where("lang IS NOT NULL").select("lang").distinct()
-    languages = tuple(sorted(row.lang for row in labels.take(MAX_LANGUAGES + 1)))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-
-    partial_counts = examples.mapInArrow(
-        lambda batches: _count_ngrams(batches, languages), "lang int, bucket int, n bigint"
-    )
+    examples = labelled.where("lang IS NOT NULL").select("lang", "text")
+    partial_counts = examples.mapInArrow(_count_ngrams, "lang string, bucket int, n bigint")
     totals = partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), BUCKETS), np.float32)
-    counts[totals["lang"].to_numpy(), totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    # The extra bucket, which favours no language, stands for n-grams that would run past a text's end.
-    return LanguageModel(languages, np.pad(np.log((1 - SMOOTHING) * BUCKETS * shares + SMOOTHING), [(0, 0), (0, 1)]))
+    languages = totals.group_by("lang").aggregate([("bucket", "list"), ("n", "list")]).sort_by("lang")
+    buckets, counts = ([row.values.to_numpy() for row in languages[name]] for name in ("bucket_list", "n_list"))
+    log_ratios = (np.log((1 - SMOOTHING) * BUCKETS * n / n.sum() + SMOOTHING).astype(np.float32) for n in counts)
+    return LanguageModel(tuple(languages["lang"].to_pylist()), tuple(buckets), tuple(log_ratios))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4.0) -> DataFrame:
@@ -73,6 +89,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
 
     A null text or one without a letter is `und` with a score of 0, and so is every text if the
     model knows no language. All rows are kept, repeats included; columns of those names are replaced.
+    An empty table stays empty.
     """
     return with_fields(docs, map_texts(lambda texts: _identify(texts, model, penalty), _RESULT_TYPE, "text"))
 
@@ -101,15 +118,23 @@ def _ngram_buckets(codes: Ragged) -> Iterator[np.ndarray]:
         yield buckets
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], languages: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(languages), BUCKETS + 1), np.int64)
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = {}
+
+    def emit(language: str) -> pa.RecordBatch:
+        (bucket,) = np.nonzero(row := counts.pop(language)[:BUCKETS])
+        labels = pa.repeat(language, len(bucket))
+        return pa.record_batch({"lang": labels, "bucket": bucket.astype(np.int32), "n": row[bucket]})
+
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
+            if language not in counts and len(counts) == DENSE_LANGUAGES:
+                yield emit(next(reversed(counts)))
+            row = counts.setdefault(language, np.zeros(BUCKETS + 1, np.int64))
             for texts in runs(batch["text"].filter(pc.equal(batch["lang"], language))):
                 for buckets in _ngram_buckets(letter_codes(texts)):
-                    counts[languages.index(language)] += np.bincount(buckets, minlength=BUCKETS + 1)
-    lang, bucket = np.nonzero(counts[:, :BUCKETS])
-    yield pa.record_batch({"lang": lang.astype(np.int32), "bucket": bucket.astype(np.int32), "n": counts[lang, bucket]})
+                    row += np.bincount(buckets, minlength=BUCKETS + 1)
+    yield from map(emit, list(counts))
 
 
 class _Spans:
@@ -121,7 +146,7 @@ class _Spans:
         starts = codes.offsets[text] + place * codes.sizes[text] // self.counts[text]
         ngrams = list(_ngram_buckets(codes))
         evidence = np.zeros((len(model.languages) + 1, len(starts)))
-        for row, log_ratios in zip(evidence, model.log_ratios):
+        for row, log_ratios in zip(evidence, model.rows()):
             # The n-grams of all lengths describe the same characters, so their evidence is averaged.
             row[:] = np.add.reduceat(sum(log_ratios.take(buckets) for buckets in ngrams), starts) / LONGEST_NGRAM
         self.log_likelihoods = np.maximum(evidence - evidence.max(axis=0), -MAX_SPAN_EVIDENCE)
@@ -169,6 +194,12 @@ def _certainty(spans: _Spans, proportions: np.ndarray, winners: np.ndarray) -> n
 
 
 def _identify(texts: list[bytes], model: LanguageModel, penalty: float) -> pa.Array:
+    cells = np.cumsum([len(text) // SPAN_CHARS + 1 for text in texts]) * len(model.languages)
+    cuts = [0, *np.flatnonzero(np.diff(cells // GROUP_CELLS)) + 1, len(texts)]
+    return pa.concat_arrays([_identify_group(texts[start:stop], model, penalty) for start, stop in pairwise(cuts)])
+
+
+def _identify_group(texts: list[bytes], model: LanguageModel, penalty: float) -> pa.Array:
     codes = letter_codes(texts)
     spans = _Spans(codes, model)
     proportions = _select_mixtures(spans, penalty * np.log1p(codes.sizes))

@@ -1,8 +1,9 @@
 import pytest
 
-from linelytics.llm import jobs
+from linelytics.llm import jobs, language
 from linelytics.llm.corpus import read_table
 from linelytics.llm.language import identify_languages, keep_identified, learn_languages
+from linelytics.llm.text_arrays import letter_codes
 from tests.llm.samples import SYLLABLES, by_id, plan_of, prose, table
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -10,7 +11,7 @@ LABELLED = "doc_id bigint, text string, lang string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(seed, prose(seed, 200, language), language) for language in SYLLABLES for seed in range(10)]
+    rows = [(seed, prose(seed, 200, name), name) for name in SYLLABLES for seed in range(10)]
     return learn_languages(table(spark, [*rows, (None, None, "aa"), (1, "unlabelled", None), (2, "", "bb")], LABELLED))
 
 
@@ -71,3 +72,29 @@ def test_the_filter_keeps_clear_documents_and_fills_in_their_language(spark, mod
     assert sorted(keep_identified(docs, model).collect()) == [(1, clear, "cc"), (2, clear, "xx")]
     assert by_id(keep_identified(docs, untrained)).keys() == {1, 2, 3}
     assert {row.lang_pred for row in identify_languages(docs, untrained).collect()} == {"und"}
+
+
+def test_hundreds_of_languages_are_told_apart(spark, monkeypatch):
+    def in_script(number: int, seed: int) -> str:
+        """A made-up language: the same syllables, written in ideographs of its own."""
+        return prose(seed, 60).translate({ord("a") + place: 0x4E00 + 26 * number + place for place in range(26)})
+
+    monkeypatch.setattr(language, "GROUP_CELLS", 100_000)
+    model = learn_languages(table(spark, [(n, in_script(n, 1), f"l{n}") for n in range(300)], LABELLED))
+
+    found = identify_languages(table(spark, [(n, in_script(n, 2)) for n in range(300)]), model).collect()
+
+    assert len(found) == 300 and all(row.lang_pred == f"l{row.doc_id}" for row in found)
+
+
+def test_proportions_equal_a_plain_expectation_maximisation(spark, model):
+    text = " ".join(prose(70 + turn, 7 + 5 * (turn % 3), name) for turn, name in enumerate([*SYLLABLES] * 9))
+    spans = language._Spans(letter_codes([text.encode()]), model).likelihoods[:-1].T.tolist()
+    shares = [1 / 3] * 3
+    for _ in range(language.EM_STEPS):
+        joint = [[share * likelihood for share, likelihood in zip(shares, span)] for span in spans]
+        shares = [sum(span[number] / sum(span) for span in joint) / len(spans) for number in range(3)]
+
+    found = identify_languages(table(spark, [(1, text)]), model).first()
+
+    assert found.proportions == pytest.approx(dict(zip(model.languages, shares)))
