@@ -1,8 +1,9 @@
 """Finding mentions of personal data in text, as Spark SQL expressions.
 
-Numbers, addresses and secrets are found by their form. A person is found by a title or a common
-given name followed by capitalised words, in Latin, Cyrillic or Greek script. Each part of that name
-is then found wherever else it stands in the same text.
+Numbers, addresses and secrets are found by their form. Capitalised words in Latin, Cyrillic or Greek
+script are a person if they follow a title, a common given name or an introduction, have a middle
+initial, or are said to speak. Each part of that name is then found wherever else it stands in the
+same text, and `corpus_names` follows it into the other texts.
 """
 
 from dataclasses import dataclass
@@ -35,6 +36,12 @@ TITLES = {
     GIVEN_NAME: "Dr|Prof",
 }
 
+# Words that can stand within a name, before a full name and after one, and that make a name that of a place.
+PARTICLES = "al|bin|da|de|del|den|der|di|dos|du|la|le|van|von"
+INTRODUCTIONS = "[Dd]ear|[Nn]ame is|[Nn]amed|[Ss]igned by|[Ww]ritten by|[Aa]ccording to|Regards,|Sincerely,"
+SPEECH_VERBS = "asked|replied|said|says|signed|told|wrote|sagte|schrieb|a dit|dijo|escribió"
+PLACE_WORDS = "Airport|Avenue|Bridge|Church|College|Hospital|Museum|Road|School|Square|Station|Street|University"
+
 # A letter or digit that a surrogate replaces; everything between them is layout.
 SLOT = r"[\p{L}\p{N}]"
 # How two mentions are recognised as the same entity, as SQL over the `value`.
@@ -47,7 +54,10 @@ _END = r"(?![\p{LC}\d_])"
 _WHOLE_NUMBER = r"(?![.-]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}"
-_NAME_PART = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?+"
+NAME_PART = f"(?!(?:{PLACE_WORDS}|Dear|{'|'.join(TITLES.values())}){_END}){_CAPITALISED}"
+# What stands between two parts of a name.
+NAME_LINK = rf" (?:\p{{Lu}}\. ){{0,2}}(?:(?:{PARTICLES}) ){{0,2}}"
 
 
 @dataclass(frozen=True)
@@ -104,8 +114,19 @@ def _names_of(kind: str) -> list[str]:
 
 
 _TITLE = rf"(?:(?:{'|'.join(TITLES.values())})\.? ){{1,3}}"
-_KNOWN_GIVEN_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?:{'|'.join(_names_of(FEMALE_NAME) + _names_of(MALE_NAME))}) "
-_PERSON = f"(?:{_TITLE}{_NAME_PART}(?: {_NAME_PART}){{0,2}}|{_KNOWN_GIVEN_NAME}{_NAME_PART}(?: {_NAME_PART})?)"
+_NEXT_PART = f"(?:{NAME_LINK}{NAME_PART})"
+_KNOWN_GIVEN_NAME = f"(?:{'|'.join(_names_of(FEMALE_NAME) + _names_of(MALE_NAME))})"
+_UNTITLED_PEOPLE = (
+    f"{_KNOWN_GIVEN_NAME}{_NEXT_PART}{{1,2}}",
+    f"(?<=(?:{INTRODUCTIONS}) ){NAME_PART}{_NEXT_PART}{{1,2}}",
+    rf"{NAME_PART}(?= \p{{Lu}}\. ){_NEXT_PART}",
+    f"{NAME_PART}(?! {_KNOWN_GIVEN_NAME} ){_NEXT_PART}(?= (?:{SPEECH_VERBS}){_END})",
+)
+# Few words are followed by another capital, so that is tested first.
+_TWO_CAPITALS = rf"(?={_CAPITALISED}{NAME_LINK}\p{{Lu}})"
+_PERSON = f"(?:{_TITLE}{NAME_PART}{_NEXT_PART}{{0,2}}|{_TWO_CAPITALS}(?:{'|'.join(_UNTITLED_PEOPLE)}))"
+# Two neighbouring words that could be parts of a name, as group 1. Pairs may overlap.
+NAME_PAIR = rf"(?=\p{{Lu}}){_START}{_TWO_CAPITALS}(?=({NAME_PART}{_NEXT_PART}){_END})."
 _ANY_FORM = "|".join(f"(?:{form.lead}){form.value}" for form in FORMS)
 ANY_MENTION = f"{_START}(?:{_ANY_FORM}|{_PERSON}){_END}"
 # Reading the initial first, and then stepping back over it, costs one test at all other characters.
@@ -118,21 +139,30 @@ def has_personal_data(text: str) -> str:
     return f"coalesce({' AND '.join(searches)}, false)"
 
 
+def may_name_someone(text: str) -> str:
+    """A quick test that every text with `name_parts` passes."""
+    return f"regexp_like({text}, {literal(f'{_CUE_INITIALS}(?<=(?={_PERSON}).)')})"
+
+
 def name_parts(text: str) -> str:
-    """An array of `(spelling, identity, kind)` for each part of each person's name, also in capitals."""
+    """An array of `spellings` for each part of each person's name. Initials and particles are no parts."""
     people = f"array_distinct(regexp_extract_all({text}, {literal(_START + _PERSON + _END)}, 0))"
     by_title = " ".join(
         f"WHEN person RLIKE {literal(f'^(?:{titles})[. ]')} THEN '{kind}'" for kind, titles in TITLES.items()
     )
-    kind = f"""coalesce({_gender_of("part")},
-        IF(place = size(parts) - 1, '{SURNAME}', coalesce({_gender_of("parts[0]")}, CASE {by_title} END)))"""
-    described = f"struct(spelling, lower(part) AS identity, {kind} AS kind)"
-    spellings = f"transform(array(part, upper(part)), spelling -> {described})"
-    parts = f"split(regexp_replace(person, {literal('^' + _TITLE)}, ''), ' ')"
-    of_person = bind(parts, "parts", f"flatten(transform(parts, (part, place) -> {spellings}))")
+    given = f"coalesce({_gender_of('parts[0]')}, CASE {by_title} ELSE '{GIVEN_NAME}' END)"
+    kind = f"coalesce({_gender_of('part')}, IF(place = size(parts) - 1, '{SURNAME}', {given}))"
+    parts = f"split(regexp_replace(person, {literal('^' + _TITLE)}, ''), {literal(NAME_LINK)})"
+    of_person = bind(parts, "parts", f"flatten(transform(parts, (part, place) -> {spellings('part', kind)}))")
     return f"flatten(transform({people}, person -> {of_person}))"
 
 
+def spellings(part: str, kind: str) -> str:
+    """An array of `(spelling, identity, kind)` for a part of a name, as it is written and in capitals."""
+    described = f"struct(spelling, lower({part}) AS identity, {kind} AS kind)"
+    return f"transform(array({part}, upper({part})), spelling -> {described})"
+
+
 def mention_pattern(names: str) -> str:
     """The regular expression for all mentions in a text with these `name_parts`."""
     longest_first = f"sort_array(array_distinct({names}.spelling), false)"

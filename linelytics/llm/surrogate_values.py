@@ -1,13 +1,15 @@
 """SQL that makes up a plausible stand-in for an entity from a secret key.
 
 The expressions read an entity's `kind` and `identity`, and a `seed` that `keyed_hash` derives from
-them. Attempt 0 stays closest to the original's format; later attempts, made after a collision, draw
-from ever more values.
+them and the key's `pads`. Attempt 0 stays closest to the original's format; later attempts, made after a
+collision, draw from ever more values.
 """
 
 import hashlib
 from dataclasses import dataclass
 
+from pyspark.sql import Column, SparkSession
+
 from linelytics.functions.sql import literal, one_of
 from linelytics.llm.personal_data import (
     FEMALE_NAME,
@@ -76,19 +78,24 @@ SCRIPTS = {
 }
 
 
-def keyed_hash(key: bytes, message: str) -> str:
-    """HMAC-SHA256 of a string, in hex, under the SHA-256 of `key`."""
+def key_pads(spark: SparkSession, key: bytes) -> Column:
+    """The column `pads` for `keyed_hash`. It reads a one-row table, since literals would show in plans and logs."""
     block = hashlib.sha256(key).digest().ljust(64, b"\0")
     inner, outer = (bytes(byte ^ pad for byte in block).hex() for pad in (0x36, 0x5C))
-    return f"sha2(X'{outer}' || unhex(sha2(X'{inner}' || CAST({message} AS binary), 256)), 256)"
+    return spark.sql(f"VALUES (array(X'{inner}', X'{outer}'))").scalar().alias("pads")
+
+
+def keyed_hash(message: str) -> str:
+    """HMAC-SHA256 of a string, in hex, under the SHA-256 of the key."""
+    return f"sha2(pads[1] || unhex(sha2(pads[0] || CAST({message} AS binary), 256)), 256)"
 
 
-def surrogate(key: bytes, attempt: int) -> str:
+def surrogate(attempt: int) -> str:
     """A stand-in for the entity, written the way its `identity` is."""
     added = max(2 * (attempt + 1 - LONGER_ATTEMPT), 0)
     digits = f"transform(array_repeat(0, {added}), (_, at) -> string({_draw(10, '-1 - at')}))"
     by_form = f"""CASE
-        WHEN kind = 'email' THEN {_email(key)}
+        WHEN kind = 'email' THEN {_email()}
         WHEN kind = 'card' THEN {_card()}
         WHEN kind = 'iban' THEN {_iban()}
         WHEN kind = 'ipv4' THEN {_ipv4(attempt)}
@@ -157,10 +164,10 @@ def _name(attempt: int) -> str:
     return _by_script("identity", results)
 
 
-def _email(key: bytes) -> str:
+def _email() -> str:
     """The top-level domain stays, and addresses of one domain still share one."""
     domain, ending = (f"regexp_extract(identity, {literal(r'(@.*)(\.[^.]+)')}, {group})" for group in (1, 2))
-    new_domain = bind(keyed_hash(key, domain), "domain_seed", _scramble(domain, seed="domain_seed"))
+    new_domain = bind(keyed_hash(domain), "domain_seed", _scramble(domain, seed="domain_seed"))
     return f"""concat({_scramble("substring_index(identity, '@', 1)")}, {new_domain}, {ending})"""
 
 

@@ -2,7 +2,7 @@
 
 All mentions of one entity, in any document and however they are spaced or capitalised, get the
 same surrogate. Different entities get different ones, and no surrogate is a value that the corpus
-really mentions. Texts without personal data are neither stored nor shuffled.
+really mentions. Texts without personal data are not stored.
 """
 
 from functools import reduce
@@ -11,13 +11,17 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linelytics.functions.sql import one_of
 from linelytics.llm import personal_data
 from linelytics.llm.corpus import spare_name
-from linelytics.llm.surrogate_values import interleave, keyed_hash, styled_like_mention, surrogate
+from linelytics.llm.corpus_names import settle_kinds, with_corpus_names
+from linelytics.llm.surrogate_values import interleave, key_pads, keyed_hash, styled_like_mention, surrogate
 from linelytics.llm.workspace import Workspace
 from linelytics.session import materialize
 
 _REPLACED_TYPE = "array<struct<kind: string, start: bigint, surrogate: string>>"
+# A name is one entity, whatever kind of name each of its mentions seems to be.
+_FAMILY = f"IF({one_of('kind', personal_data.NAME_KINDS)}, 'name', kind) AS family"
 
 
 def replace_personal_data(docs: DataFrame, key: bytes | None = None, report: str | None = "replaced") -> DataFrame:
@@ -31,22 +35,22 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, report: str
     someone who knows every original can work it out.
 
     Null and empty texts and those without personal data stay as they are, with an empty report.
-    All rows are kept, repeats included, and no other column is read or changed.
+    All rows are kept, repeats included, and no other column is read or changed. An empty table stays empty.
     """
-    affected = F.expr(personal_data.has_personal_data("text"))
-    report_name = report or spare_name(docs, "report")
+    known, report_name = spare_name(docs, "names"), report or spare_name(docs, "report")
+    affected = F.expr(f"{known} IS NOT NULL OR {personal_data.has_personal_data('text')}")
     with Workspace(docs.sparkSession) as work:
-        found = work.store(_cut_at_mentions(docs.where(affected)))
-        mentions = found.selectExpr("row_no", "posexplode(mentions) AS (place, mention)").select(
-            "row_no", "place", "mention.*"
-        )
-        entities = work.store(mentions.select("kind", "identity").distinct())
-        surrogates = assign_surrogates(entities, key or _digest(entities), work)
-        styled = mentions.join(surrogates, ["kind", "identity"]).withColumn("surrogate", F.expr(styled_like_mention()))
-        rewritten = materialize(_rewrite(found, styled))
+        docs = with_corpus_names(docs, known, work)
+        found = work.store(_cut_at_mentions(docs.where(affected), known))
+        places = found.selectExpr("row_no", "posexplode(mentions) AS (place, mention)")
+        mentions = places.select("row_no", "place", "mention.*").selectExpr("*", _FAMILY)
+        entities = work.store(settle_kinds(mentions, "family", "identity").select("kind", "identity"))
+        surrogates = assign_surrogates(entities, key or _digest(entities), work).selectExpr("*", _FAMILY)
+        matched = mentions.drop("kind").join(surrogates, ["family", "identity"])
+        rewritten = materialize(_rewrite(found, matched.withColumn("surrogate", F.expr(styled_like_mention()))))
 
     row = F.col("row").withField("text", F.col("text")).withField(f"`{report_name}`", F.col("replaced"))
-    untouched = docs.where(~affected).withColumn(report_name, F.array().cast(_REPLACED_TYPE))
+    untouched = docs.where(~affected).drop(known).withColumn(report_name, F.array().cast(_REPLACED_TYPE))
     result = untouched.union(rewritten.select(row.alias("row")).select("row.*"))
     return result if report else result.drop(report_name)
 
@@ -57,12 +61,12 @@ def assign_surrogates(entities: DataFrame, key: bytes, work: Workspace) -> DataF
     In every attempt, each entity still without a surrogate proposes one. It is refused if it is an
     original or already given out, or if an entity earlier in order proposes it too.
     """
-    pending, granted = entities, []
+    pending, granted, pads = entities, [], key_pads(entities.sparkSession, key)
     taken = entities.selectExpr("identity AS surrogate").distinct()
     for attempt in count():
-        seed = keyed_hash(key, f"concat_ws(' ', kind, '{attempt}', identity)")
-        seeded = pending.selectExpr("kind", "identity", f"{seed} AS seed")
-        proposed = seeded.selectExpr("kind", "identity", f"{surrogate(key, attempt)} AS surrogate")
+        seed = keyed_hash(f"concat_ws(' ', kind, '{attempt}', identity)")
+        seeded = pending.select("kind", "identity", pads).selectExpr("*", f"{seed} AS seed")
+        proposed = seeded.selectExpr("kind", "identity", f"{surrogate(attempt)} AS surrogate")
         is_first = "row_number() OVER (PARTITION BY surrogate ORDER BY kind, identity) = 1"
         checked = proposed.join(taken.selectExpr("surrogate", "true AS is_taken"), "surrogate", "left")
         judged = work.store(checked.selectExpr("* EXCEPT (is_taken)", f"is_taken IS NULL AND {is_first} AS is_granted"))
@@ -72,10 +76,10 @@ def assign_surrogates(entities: DataFrame, key: bytes, work: Workspace) -> DataF
             return reduce(DataFrame.union, granted)
 
 
-def _cut_at_mentions(docs: DataFrame) -> DataFrame:
+def _cut_at_mentions(docs: DataFrame, known: str) -> DataFrame:
     """Each row, numbered, with its text as the `mentions` and the `gaps` around them."""
-    packed = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
-    named = packed.selectExpr("*", f"{personal_data.name_parts('text')} AS names")
+    packed = docs.select(F.struct("*").dropFields(known).withField("text", F.lit("")).alias("row"), "text", known)
+    named = packed.selectExpr("*", f"{personal_data.name_parts('text')} || coalesce({known}, array()) AS names")
     return named.selectExpr("*", f"{personal_data.mention_pattern('names')} AS pattern").selectExpr(
         "monotonically_increasing_id() AS row_no",
         "row",

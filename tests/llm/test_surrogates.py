@@ -7,12 +7,13 @@ import re
 
 import pytest
 
-from linelytics.llm import jobs
+from linelytics.llm import corpus_names, jobs
 from linelytics.llm.corpus import read_table
 from linelytics.llm.personal_data import ANY_MENTION, FEMALE_NAME, GIVEN_NAMES, MALE_NAME, TITLES, has_personal_data
-from linelytics.llm.surrogate_values import keyed_hash
+from linelytics.llm.surrogate_values import key_pads, keyed_hash
 from linelytics.llm.surrogates import replace_personal_data
 from tests.llm.samples import by_id, prose, table
+from tests.support.metrics import executed_plans
 
 KEY = b"test key"
 FORMS = {
@@ -36,15 +37,25 @@ STORIES = [
     "Peter Schmidt, Mrs. Zuleika Dobson",
     "Ольга Петрова и Иван Петров; Ελένη Παππά",
 ]
+SEQUELS = [
+    "Schmidt later denied it.",
+    "Dr. Robin Okafor",
+    "Mrs. Robin Okafor",
+    "Dear Kevin Brown, as Wei Zhang said, Lyndon F. Kennedy knows Maria de Souza.",
+]
 CLEAN = [
-    "Version 2.0 of 2026-07-15, 1.2.3.4.5, 3.4041894974608795 and 12:30:45.", "New York has a token: none.", "", None
+    "Version 2.0 of 2026-07-15, 1.2.3.4.5, 3.4041894974608795 and 12:30:45.",
+    "New York has a token: none.",
+    "Paul Street Station is on Main Street.",
+    *["Brown bread is brown.", "a brown dog", "brown leaves"],
+    *["", None],
 ]
 
 
 @pytest.fixture(scope="module")
 def replaced(spark):
     """What became of each of the texts above, all replaced as one corpus."""
-    texts = [*(f"see {value}, ok" for value in FORMS), *STORIES, *CLEAN]
+    texts = [*(f"see {value}, ok" for value in FORMS), *STORIES, *SEQUELS, *CLEAN]
     found = by_id(replace_personal_data(table(spark, enumerate(texts)), KEY))
     return {text: found[doc_id] for doc_id, text in enumerate(texts)}
 
@@ -96,6 +107,42 @@ def test_names_keep_their_gender_script_and_references(replaced):
     )
 
 
+def test_a_name_has_one_surrogate_in_every_text_however_it_is_introduced(replaced):
+    denial, doctor, madam, letter = (replaced[text].text for text in SEQUELS)
+
+    assert denial == f"{replaced[STORIES[0]].text.split()[1]} later denied it."
+    assert doctor.removeprefix("Dr. ") == madam.removeprefix("Mrs. ") and "Robin" not in doctor
+    assert re.fullmatch(r"Dear \w+ \w+, as \w+ \w+ said, \w+ F\. \w+ knows \w+ de \w+\.", letter)
+    assert not re.search("Kevin|Brown|Wei|Zhang|Lyndon|Kennedy|Maria|Souza", letter)
+
+
+def test_unlisted_names_are_learned_from_the_corpus_and_replaced_one_to_one(spark, monkeypatch):
+    monkeypatch.setattr(corpus_names, "BROADCAST_ROWS", 0)
+    names = [word.title() for word in sorted(set(prose(1, 900, "bb").split())) if len(word) > 4][:120]
+    introductions = ["Ms. {} {} came.", "so {} {} said.", "written by {} {}", "{} Q. {} left."]
+    texts = []
+    for number, (given, surname, sibling) in enumerate(zip(names[0::3], names[1::3], names[2::3])):
+        texts += [introductions[number % 4].format(given, surname), f"ask {surname}!", f"see {sibling} {surname}"]
+
+    found = by_id(replace_personal_data(table(spark, enumerate(texts)), KEY))
+
+    words = (zip(re.split(r"\b", text), re.split(r"\b", found[n].text), strict=True) for n, text in enumerate(texts))
+    changed = {(old, new) for pairs in words for old, new in pairs if old != new}
+    assert sorted(old for old, _ in changed) == sorted(names)
+    assert len({new for _, new in changed} - set(names)) == len(names)
+
+
+def test_plans_hold_no_trace_of_the_key_and_no_python(spark):
+    docs = spark.range(1).selectExpr("'Mr. Lee has jo@example.org' AS text")
+    pads = [bytes(byte ^ pad for byte in hashlib.sha256(KEY).digest()[:8]).hex() for pad in (0x36, 0x5C)]
+
+    with executed_plans(spark) as plans:
+        replace_personal_data(docs, KEY).collect()
+
+    assert any("sha2(" in plan for plan in plans)
+    assert not re.search("|".join([*pads, "python|arrow|pandas"]), "".join(plans).lower())
+
+
 def test_clean_texts_are_left_alone_and_reports_point_at_the_surrogates(replaced):
     assert [(replaced[text].text, replaced[text].replaced) for text in CLEAN] == [(text, []) for text in CLEAN]
     assert all(row.text.startswith(span.surrogate, span.start) for row in replaced.values() for span in row.replaced)
@@ -115,7 +162,7 @@ def test_every_way_of_writing_a_mention_has_a_cue(spark):
 
 def test_the_key_decides_the_surrogates(spark, replaced):
     alone = table(spark, [(1, "4041894974608795")])
-    signed = spark.range(1).selectExpr(keyed_hash(KEY, "'é'")).first()[0]
+    signed = spark.range(1).select(key_pads(spark, KEY)).selectExpr(keyed_hash("'é'")).first()[0]
 
     assert replace_personal_data(alone, KEY).first().text == stand_in(replaced, "4041894974608795")
     assert replace_personal_data(alone, b"another").first().text != stand_in(replaced, "4041894974608795")
