@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from linelytics.functions.sql import literal, one_of
@@ -114,14 +115,15 @@ def turns_from_table(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """`(conv_id, layout, turn, role, text)` of a table with a `conv_id`, by the fingerprint of its schema.
 
     Nulls stay null and repeated records give repeated turns. A null or empty message list gives
-    none. A table of no known layout raises `UnknownLayout`, even when it is empty.
+    none. A table of no known layout raises `UnknownLayout`, even when it is empty. A nested column that
+    only shares its name with an optional field is ignored.
     """
     paths = set(field_paths(records.schema))
     for layout in layouts:
         if fingerprint(paths.intersection(layout.paths)) in layout.fingerprints:
-            absent = (f"CAST(NULL AS string) AS {field}" for field in layout.optional if field not in paths)
+            absent = {field: F.lit(None).cast("string") for field in layout.optional if field not in paths}
             turns = f"inline(CAST({layout.turns} AS {_TURNS_TYPE}))"
-            return records.selectExpr("*", *absent).selectExpr("conv_id", f"{literal(layout.name)} AS layout", turns)
+            return records.withColumns(absent).selectExpr("conv_id", f"{literal(layout.name)} AS layout", turns)
     raise UnknownLayout(f"No layout fits the fields {', '.join(sorted(paths))}")
 
 

@@ -49,19 +49,25 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, mix: Mix = Mi
     than a few tokens. Reruns agree, however the rows are partitioned.
 
     The null source is a source like any other. One without a positive weight gets no copies, nor
-    does a document of size 0 or null. Repeated rows each count and get the same number of copies.
+    does a document of size 0 or null. Rows with a repeated or null id are each rounded on their own,
+    by their place in a stored copy of `docs`; reruns then agree if the rows are partitioned alike.
     Columns of the added names are replaced, and an empty table stays empty.
     """
     sized = docs.withColumn("size", F.coalesce(size.cast("bigint"), F.lit(0)))
     with Workspace(docs.sparkSession) as work:
+        identity = "doc_id"
         narrow = work.store(sized.selectExpr("struct(source) AS key", "doc_id", "size"))
+        if not narrow.groupBy("doc_id").count().where("count > 1").isEmpty():
+            identity = spare_name(sized, "row_no")
+            sized = materialize(sized.withColumn(identity, F.monotonically_increasing_id()))
+            narrow = work.store(sized.selectExpr("struct(source) AS key", f"{identity} AS doc_id", "size"))
         histogram = work.store(narrow.groupBy("key", "size").agg(*exprs("sum(size) AS tokens")))
         tilts = _solve_dual(histogram, work.store(_share_budget(histogram, weights, mix)), mix, work)
         plans = materialize(_plan_rounding(narrow, tilts, mix, work))
 
     name = spare_name(sized, "plan")
     packed = broadcast_if_small(plans.selectExpr(f"struct(*) AS {name}"), BROADCAST_SOURCES)
-    rule = _Rule(mix, f"{name}.")
+    rule = _Rule(mix, f"{name}.", identity)
     decisions = f"struct({name}.source_size, {name}.target, {rule.rate} AS rate, {rule.copies} AS copies)"
     return with_fields(sized.join(packed, F.expr(f"source <=> {name}.key.source")), F.expr(decisions)).drop(name)
 
@@ -74,16 +80,16 @@ def resample_sources(docs: DataFrame, weights: DataFrame, size: Column, mix: Mix
 
 
 class _Rule:
-    """SQL for one document's decisions, from its `doc_id`, its `size` and the fields of its source's plan."""
+    """SQL for one document's decisions, from its `identity`, its `size` and the fields of its source's plan."""
 
-    def __init__(self, mix: Mix, plan: str = ""):
+    def __init__(self, mix: Mix, plan: str = "", identity: str = "doc_id"):
         self.lever = f"pow(size, {literal(float(mix.length_power))})"
         self.rate = f"""CASE
             WHEN size <= 0 OR {plan}target <= 0 THEN 0D
             WHEN {plan}target >= {mix.max_repeats} * {plan}source_size THEN {mix.max_repeats}D
             ELSE least(exp({plan}tilt * {self.lever}), {mix.max_repeats}D) END"""
         # Pareto order sampling: a document has a priority below 1/2 with the probability of its rate's fraction.
-        draw = f"((shiftrightunsigned(xxhash64(doc_id, size, {mix.seed}), 12) + 0.5D) / {2**52})"
+        draw = f"((shiftrightunsigned(xxhash64({identity}, size, {mix.seed}), 12) + 0.5D) / {2**52})"
         self.priority = f"(1 / (1 + ({self.rate} % 1) / (1 - {self.rate} % 1) * (1 / {draw} - 1)))"
         self.stratum = f"floor({self.priority} * {plan}strata)"
         self.can_round_up = f"({self.rate} % 1 > 0)"

@@ -54,7 +54,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`docs` with the `token_ids` of each whole `text`, replacing a column of that name.
 
     Null and empty texts have no tokens. A special token's string gives its id, and none is added.
-    All rows are kept, repeats included.
+    All rows are kept, repeats included, and an empty table stays empty.
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -114,3 +114,11 @@ def test_odd_rows_have_a_defined_order(spark):
 def test_markers_that_could_not_be_escaped_are_refused():
     with pytest.raises(ValueError):
         Template("### ", ": ", "\n")
+
+
+def test_a_nested_column_named_like_an_optional_field_is_ignored(spark):
+    records = table(spark, [(1, "Hi", "Hello")], "conv_id bigint, prompt string, completion string")
+
+    turns = turns_from_table(records.selectExpr("*", "named_struct('os', 'any') AS system"))
+
+    assert [(row.role, row.text) for row in turns.collect()] == ASKED

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from linelytics.llm import jobs
+from linelytics.llm import jobs, mixing
 from linelytics.llm.corpus import read_table, word_count
 from linelytics.llm.mixing import Mix, mix_sources, resample_sources
 from tests.llm.samples import count_words, table
@@ -98,3 +98,12 @@ def test_odd_rows_are_resampled_with_their_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert mix_sources(table(spark, [], SIZED), table(spark, [], WEIGHTS), F.col("tokens")).collect() == []
+
+
+def test_rows_without_ids_of_their_own_still_meet_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 0)
+    docs = table(spark, [(None, "a", 100), (7, "b", 100)] * 1000, SIZED)
+
+    mixed = mix_sources(docs, table(spark, [("a", 5), ("b", 2)], WEIGHTS), F.col("tokens"))
+
+    assert dict(mixed.groupBy("source").sum("copies").collect()) == {"a": 1429, "b": 571}
