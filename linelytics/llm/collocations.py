@@ -9,6 +9,8 @@ from linelytics.operators.rows import lookup
 from linelytics.session import materialize
 
 SCORE_SCALE = 1_000_000
+# Rankings are merged about this many at a time.
+MERGED_RANKINGS = 6
 
 
 def find_collocations(
@@ -45,17 +47,23 @@ def rank_collocations(phrases: DataFrame, sizes: DataFrame, top: int, absorbed_p
     score = f"(CAST(a AS decimal(19)) * a * {SCORE_SCALE}) DIV (CAST(l AS decimal(19)) * r) AS score"
     weakest = cuts.groupBy("lang", "phrase", "a").agg(*exprs(f"min(struct({score}, k, l, r)) AS cut"))
 
-    # A language's phrases are first ranked in shares, so that one task never sorts all of them.
-    shares = phrases.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranked = weakest.selectExpr("lang", "phrase", "a", "cut.*")
-    for group in (f"lang, pmod(xxhash64(phrase), {shares})", "lang"):
-        rank = f"row_number() OVER (PARTITION BY {group} ORDER BY score DESC, a DESC, phrase) AS rank"
-        ranked = ranked.drop("rank").selectExpr("*", rank).where(f"rank <= {top}")
+    ranked = _leaders(weakest.selectExpr("lang", "phrase", "a", "cut.*"), top)
     return lookup(ranked, sizes, ["lang"]).selectExpr(
         "lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "words AS n", "score"
     )
 
 
+def _leaders(scored: DataFrame, top: int) -> DataFrame:
+    """Rank each language's phrases in shares and merge their leaders in a tree, so that no task sorts them all."""
+    shares = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        window = f"PARTITION BY lang, pmod(xxhash64(phrase), {shares}) ORDER BY score DESC, a DESC, phrase"
+        scored = scored.drop("rank").selectExpr("*", f"row_number() OVER ({window}) AS rank").where(f"rank <= {top}")
+        if shares == 1:
+            return scored
+        shares = max(shares // MERGED_RANKINGS, 1)
+
+
 def _unabsorbed(candidates: DataFrame, percent: int) -> DataFrame:
     """Counts only fall as a phrase grows, so the extensions by one word decide."""
     ends = "explode(array(substring_index(phrase, ' ', words - 1), substring_index(phrase, ' ', 1 - words))) AS phrase"

@@ -34,7 +34,7 @@ PIECE_ENDS = ".,;:!?\n\v\f\r"
 BLOCK_BYTES = 4 << 20
 OPEN_BLOCKS = 12
 # The counters are cut by hash into one slice for this many words of the corpus. A slice is merged in memory.
-WORDS_PER_SLICE = 2_000_000
+WORDS_PER_SLICE = 1_000_000
 PHRASES_PER_BUNDLE = 4096
 
 _NEVER = np.iinfo(np.uint8).max
@@ -83,7 +83,7 @@ def count_frequent_phrases(texts: DataFrame, counting: Counting, work: Workspace
     )
     blocks = work.store(dealt.mapInArrow(_encode_blocks, _BLOCK), split_by=["shard"], bulky=True)
     (all_words,) = blocks.selectExpr("coalesce(sum(words), 0)").first()
-    slices = max(all_words // WORDS_PER_SLICE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = all_words // WORDS_PER_SLICE + 1
 
     calendar = np.full(1 << counting.calendar_bits, _NEVER, np.uint8)
     stop, final_stop, counters, finished = 0, counting.shards - 1, None, []

@@ -49,6 +49,7 @@ def test_every_frequent_phrase_is_counted_exactly(spark, monkeypatch, counting,
     monkeypatch.setattr(phrase_counts, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(phrase_counts, "OPEN_BLOCKS", 3)
     monkeypatch.setattr(phrase_counts, "PHRASES_PER_BUNDLE", 7)
+    monkeypatch.setattr(phrase_counts, "WORDS_PER_SLICE", 4000)
     rows = babble(1, 400)
 
     with Workspace(spark) as work:
