@@ -4,8 +4,14 @@ A bucket is open while its members lie in several components. Members that the o
 possibly match are set aside first, which clears buckets that only boilerplate holds together. The
 rest are compared on their full sets in tiles of bounded size. Two members of the bucket's main
 component need no comparison, and a tile returns at most one link per document.
+
+Meeting every member would still cost the square of a large group. But an outsider needs only one link
+to join the main component. So while that search would ship each set more than twice, members are
+first dealt into tiles at random, once each, and the components that this links are merged.
 """
 
+import math
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from linelytics.functions.sql import exprs
 from linelytics.llm.fingerprints import MinHash
+from linelytics.llm.stars import relabel, star_components
 from linelytics.llm.workspace import RowBound, Workspace, broadcast_if_small
 
 # A tile holds two blocks of about this many shingles.
@@ -35,11 +42,24 @@ def missed_links(
     def compare(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, percent)
 
-    filled = sets.join(bound.join_side(_place_in_tiles(viable, block_shingles, bound)), "doc_id")
-    paired = filled.selectExpr("*", "explode(sequence(0, partners - 1)) AS other").where("other <> block OR alone")
-    tile = ("main", "least(block, other) AS low", "greatest(block, other) AS high")
-    tiles = paired.selectExpr(*tile, "component", "shingles").groupBy("main", "low", "high")
-    return tiles.applyInArrow(compare, "a bigint, b bigint")
+    def links_within(placed: DataFrame, tile: str) -> DataFrame:
+        tiles = sets.join(bound.join_side(placed), "doc_id").selectExpr("main", tile, "component", "shingles")
+        return tiles.groupBy("main", "tile").applyInArrow(compare, "a bigint, b bigint")
+
+    found, shipped_before = [], math.inf
+    while True:
+        placed = _place_in_tiles(viable, block_shingles, bound)
+        count, shipped = placed.selectExpr("count(*)", "coalesce(sum(partners), 0)").first()
+        if shipped <= 2 * count or shipped_before - shipped < count:
+            break
+        at_random = f"pmod(xxhash64(doc_id, {len(found)}), ceil(blocks / 2)) AS tile"
+        found.append(star_components(links_within(placed.where("blocks > 1"), at_random), work))
+        merged = relabel(relabel(viable, "component", found[-1]), "main", found[-1])
+        viable, shipped_before = work.store(bound.packed(merged.distinct())), shipped
+
+    others = "filter(sequence(0, partners - 1), other -> other <> block OR blocks = 1)"
+    every_meeting = f"explode(transform({others}, other -> least(block, other) * blocks + greatest(block, other)))"
+    return reduce(DataFrame.union, found, links_within(placed, f"{every_meeting} AS tile"))
 
 
 def _open_groups(members: DataFrame, bound: RowBound) -> DataFrame:
@@ -87,7 +107,7 @@ def _place_in_tiles(viable: DataFrame, block_shingles: int, bound: RowBound) ->
         "component",
         "IF(component = main, outside + pmod(xxhash64(doc_id), inside), pmod(xxhash64(doc_id), outside)) AS block",
         "IF(component = main, outside, outside + inside) AS partners",
-        "outside + inside = 1 AS alone",
+        "outside + inside AS blocks",
     )
 
 

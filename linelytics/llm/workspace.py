@@ -74,9 +74,9 @@ class Workspace:
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A stored table of narrow rows as a join side: broadcast up to `max_rows`, shuffled beyond."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def broadcast_if_small(stored: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """A stored table of narrow rows as a join side: broadcast up to `max_rows` or `BROADCAST_ROWS`, else shuffled."""
+    return F.broadcast(stored) if stored.count() <= (BROADCAST_ROWS if max_rows is None else max_rows) else stored
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from linelytics.llm import jobs
+from linelytics.llm import jobs, open_buckets
 from linelytics.llm.corpus import read_table
 from linelytics.llm.fingerprints import MinHash
 from linelytics.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -44,6 +44,31 @@ def test_the_job_equals_comparing_all_pairs(spark, plant_dir):
     assert sorted(jobs.near_duplicate_groups(spark, plant_dir).collect()) == sorted(expected)
 
 
+def test_dropping_by_default_equals_comparing_all_pairs_of_five_word_shingles(spark, plant_dir):
+    docs = read_table(spark, plant_dir, "documents")
+    components = components_by_all_pairs({row.doc_id: row.text for row in docs.collect()}, 5, 80)
+
+    assert by_id(drop_near_duplicates(docs)).keys() == set(components.values())
+
+
+def test_a_template_s_variants_are_shipped_in_proportion_to_their_number(spark, monkeypatch):
+    template, find_links = prose(1, 150), open_buckets._spanning_links
+
+    def sets_shipped(documents: int) -> int:
+        shipped = spark.sparkContext.accumulator(0)
+
+        def counting(tile, percent):
+            shipped.add(len(tile))
+            return find_links(tile, percent)
+
+        monkeypatch.setattr(open_buckets, "_spanning_links", counting)
+        variants = [(seed, edited(template, seed, 1 + seed % 4)) for seed in range(documents)]
+        find_near_duplicates(table(spark, variants), MinHash(3, 85))
+        return shipped.value
+
+    assert 0 < sets_shipped(16_000) <= 5 * sets_shipped(4000)
+
+
 def test_dropping_keeps_one_row_of_each_group_and_all_odd_rows(spark):
     long_text = prose(5, 100_000)
     kept = [(1, None), (2, None), (3, ""), (4, " "), (5, "two words"), (7, long_text), (9, "again"), (None, long_text)]

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from linelytics.llm import jobs
 from linelytics.llm.corpus import read_table
-from linelytics.llm.url_filter import RULE_SCHEMA, index_rules, judge_urls
+from linelytics.llm.url_filter import BROADCAST_RULES, RULE_SCHEMA, index_rules, judge_urls
 from tests.llm.samples import plan_of, table
 
 PAGES = "page_id bigint, url string"
@@ -25,7 +25,9 @@ def by_trying_every_rule(page_id: int, url: str | None, rules) -> tuple:
     return page_id, host, path, rule, verdict
 
 
-def test_the_job_equals_trying_every_rule(spark, plant_dir):
+@pytest.mark.parametrize("broadcast_rules", [BROADCAST_RULES, 0])
+def test_the_job_equals_trying_every_rule(spark, plant_dir, monkeypatch, broadcast_rules):
+    monkeypatch.setattr("linelytics.llm.url_filter.BROADCAST_RULES", broadcast_rules)
     pages = read_table(spark, plant_dir, "pages").select("page_id", "url").collect()
     result = jobs.url_verdicts(spark, plant_dir)
 
