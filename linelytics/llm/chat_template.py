@@ -98,3 +98,18 @@ def masked_text(template: Template = Template()) -> Column:
     under_span = "substring(decode(substring(wide, 4 * span.start - 3, 4 * span.length + 4), 'UTF-32'), 2)"
     spans = f"array_join(transform(loss_spans, span -> {template.unescape(under_span)}), '')"
     return F.expr(f"transform(array(encode(formatted, 'UTF-32')), wide -> {spans})[0]")
+
+
+def output_digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
+    """Sizes and digests of each formatted conversation's turns and of its masked text, to check against the input.
+
+    The turns are digested as role and text, each followed by a line break. Every row stays.
+    """
+    return formatted.withColumns({"turns": parsed_turns(template), "masked": masked_text(template)}).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), ''), 256) AS turns_sha256",
+        "bigint(length(masked)) AS loss_chars",
+        "sha2(masked, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )

@@ -2,12 +2,13 @@
 
 import json
 import re
+from hashlib import sha256
 from itertools import product
 
 import pytest
 
 from linelytics.llm.chat_layouts import UnknownLayout, turns_from_json, turns_from_table
-from linelytics.llm.chat_template import Template, format_conversations, masked_text, parsed_turns
+from linelytics.llm.chat_template import Template, format_conversations, masked_text, output_digests, parsed_turns
 from tests.llm.samples import by_id, plan_of, table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -122,3 +123,13 @@ def test_a_nested_column_named_like_an_optional_field_is_ignored(spark):
     turns = turns_from_table(records.selectExpr("*", "named_struct('os', 'any') AS system"))
 
     assert [(row.role, row.text) for row in turns.collect()] == ASKED
+
+
+def test_digests_read_back_from_the_output_are_those_of_the_input(spark):
+    said = [("user", "\\### Assistant: </turn>"), ("assistant", "é</turn>"), ("user", None), ("assistant", "😀")]
+    turns = table(spark, [(1, turn, *message) for turn, message in enumerate(said)], TURNS)
+
+    found = output_digests(format_conversations(turns)).first()
+
+    spelled = "".join(f"{role}\n{text or ''}\n" for role, text in said)
+    assert found[:5] == (1, 4, sha256(spelled.encode()).hexdigest(), 9, sha256("é</turn>😀".encode()).hexdigest())
