@@ -1,12 +1,14 @@
 WITH saves AS (
     SELECT DISTINCT *, (ts, write_no) AS place, coalesce(in_feed_mc, 0) = 0 OR coalesce(out_feed_mc, 0) = 0 AS is_bad
     FROM batch_writes),
-stamps AS (SELECT batch_id, max(place) AS place, arg_max(is_bad, place) AS is_bad FROM saves WHERE is_trusted GROUP BY 1),
+stamps AS (
+    SELECT batch_id, max(place) AS place, arg_max(is_bad, place) AS is_bad FROM saves WHERE is_trusted GROUP BY 1),
 culprits AS (
     SELECT saves.* FROM saves JOIN stamps USING (batch_id)
     WHERE saves.is_bad AND NOT stamps.is_bad AND saves.place > stamps.place
     QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY saves.place) = 1),
-offers AS (FROM saves UNPIVOT INCLUDE NULLS (amount FOR counter IN (in_feed_mc, out_feed_mc, in_feed_de_mc, sampling_waste))),
+offers AS (
+    FROM saves UNPIVOT INCLUDE NULLS (amount FOR counter IN (in_feed_mc, out_feed_mc, in_feed_de_mc, sampling_waste))),
 guarded AS (
     SELECT batch_id, counter, coalesce(
         arg_max_null(amount, place) FILTER (is_trusted OR amount <> 0),

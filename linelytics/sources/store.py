@@ -199,8 +199,8 @@ class Table:
             return {OPEN: folder}
         # Rebalancing gives a small part one file and splits a large one, in which sorting lets scans skip.
         filed = rows.selectExpr("*", self._part).hint("rebalance", "filed_under")
-        in_order = filed.sortWithinPartitions("filed_under", "machine" if "machine" in rows.columns else rows.columns[0])
-        in_order.write.partitionBy("filed_under").parquet(self._path(folder))
+        filed = filed.sortWithinPartitions("filed_under", "machine" if "machine" in rows.columns else rows.columns[0])
+        filed.write.partitionBy("filed_under").parquet(self._path(folder))
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self.store.folder.names(f"{self.name}/{folder}")}
 
 

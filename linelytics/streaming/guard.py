@@ -26,11 +26,11 @@ def update_guard(store: Store, writes: DataFrame) -> None:
     spark, history = store.spark, WriteHistory(store)
     state = store.table("effective_counters", by_id(spark, "batch_id"))
     logs = {store.table(lines.__name__, weekly("log_time")): lines for lines in (restore_log, write_audit)}
+    keep_saves = partial(history.absorb, writes)
     if not state.exists():
         reviewed = materialize(review_writes(writes))
-        results = {state: effective_counters(reviewed, _OFFERED)} | {log: lines(reviewed) for log, lines in logs.items()}
-        first_writes = (partial(table.overwrite, rows) for table, rows in results.items())
-        concurrently(spark, partial(history.absorb, writes), *first_writes)
+        first_lines = (partial(log.overwrite, lines(reviewed)) for log, lines in logs.items())
+        concurrently(spark, keep_saves, partial(state.overwrite, effective_counters(reviewed, _OFFERED)), *first_lines)
         return
 
     arrived = writes.groupBy("batch_id").agg(*exprs("min(struct(ts, write_no)) AS first_new"))
@@ -43,7 +43,7 @@ def update_guard(store: Store, writes: DataFrame) -> None:
 
     counted_on = {count: f"{count} + change.{count}" for count in _COUNTS}
     effective = merge(effective_counters(reviewed, _OFFERED), in_order, ["batch_id"], counted_on).drop("merged")
-    changes = [partial(history.absorb, writes), partial(state.replace, known.drop("first_new"), effective, ["batch_id"])]
+    changes = [keep_saves, partial(state.replace, known.drop("first_new"), effective, ["batch_id"])]
     for log, lines in logs.items():
         if first_late_day:
             old, new = (_from_first_new(rows, arrived) for rows in (log.read(first_late_day), lines(reviewed)))

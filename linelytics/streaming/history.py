@@ -32,18 +32,19 @@ class UpdateHistory:
         with their `predecessors`.
         """
         rows = named_rows(state).where(self.condition)
-        if not self.log.exists():
-            rewind, before = Rewind(), ()
-        else:
+        rewind = Rewind()
+        if self.log.exists():
             rewind = Rewind.to_earliest(rows.selectExpr("machine", f"{since} AS since"))
-            before = (self.predecessors(rewind),)
-        concurrently(
+        # This reads the log as it is before the new rows are added, so it need not wait for them.
+        resumed = None if rewind.is_total else stack(rows, rewind.tail(self.log), self.predecessors(rewind))
+        *_, resumed = concurrently(
             self.store.spark,
             lambda: self.log.append(rows),
             lambda: self._update_day_ends(rows, rewind),
             lambda: self._quarantine(nameless_rows(state)),
+            lambda: None if rewind.is_total else materialize(resumed),
         )
-        return rewind, self._resumed(rewind, *before)
+        return rewind, self.log.read() if rewind.is_total else resumed
 
     def predecessors(self, rewind: Rewind) -> DataFrame:
         """Each rewound machine's last update before its rewound ones."""
@@ -54,10 +55,7 @@ class UpdateHistory:
 
     def since(self, rewind: Rewind) -> DataFrame:
         """The rewound rows, preceded by the one update that the first of them is compared with."""
-        return self._resumed(rewind, self.predecessors(rewind))
-
-    def _resumed(self, rewind: Rewind, *predecessors: DataFrame) -> DataFrame:
-        return self.log.read() if rewind.is_total else materialize(stack(rewind.tail(self.log), *predecessors))
+        return materialize(stack(rewind.tail(self.log), self.predecessors(rewind)))
 
     def _update_day_ends(self, rows: DataFrame, rewind: Rewind) -> None:
         def day_ends(candidates: DataFrame) -> DataFrame:

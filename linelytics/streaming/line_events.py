@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
-from linelytics.events.continuation import CARRY, TOTALS, Continuation, Past, totals_and_carries
+from linelytics.events.continuation import CARRY, Continuation, Past, totals_and_carries
 from linelytics.events.replay import SEGMENT_TOTALS, Replay, finished_batches
 from linelytics.events.strips import STRIP_HEADER
 from linelytics.events.updates import machine_order
@@ -58,23 +58,24 @@ class LineEvents:
             return
 
         old_batches, old_strips = self.line.stamps.runs.since(rewind), self.strips.runs.since(rewind)
-        batches, strips, late, segments = concurrently(
+        batches, strips, stored, late, segments = concurrently(
             self.spark,
             *restamp,
+            partial(materialize, self._stored(rewind, "batches")),
             partial(self.line.late_machines, rewind, changed),
             partial(self._segments_to_compare, rewind, old_batches),
         )
         horizon, owners, unreached = rewind, batches, None
         if not late.is_empty:
-            reached = materialize(_reachable_batches(late.with_since(old_batches), late.with_since(batches), self.plant))
+            reached = materialize(_reachable_batches(*map(late.with_since, (old_batches, batches)), self.plant))
             horizon = horizon_of(rewind, reached, late.with_since(strips))
             # A higher batch can have committed an open one's stash before it was itself settled.
             horizon = horizon_of(horizon, from_lowest(self.line.stamps.runs.since(horizon), reached))
             owners = self.line.stamps.since(horizon)
-            unreached = late.with_since(self._stored(rewind, "batches")).join(reached, "batch_id", "left_anti")
+            unreached = late.with_since(stored).join(reached, "batch_id", "left_anti")
 
         past = Past(
-            materialize(late.others(self._stored(rewind, "batches"))),
+            late.others(stored),
             late.others(old_strips),
             late.others(self._stored(rewind, "strip_splices")),
             late.others(segments),
@@ -106,14 +107,14 @@ class LineEvents:
             )
             if unreached is not None:
                 events["paper_splices"] = events["paper_splices"].join(exact, "batch_id", "left_semi")
-                totals = stack(totals.join(exact, "batch_id", "left_semi"), unreached.select("batch_id", *TOTALS, CARRY))
+                totals = stack(totals.join(exact, "batch_id", "left_semi"), unreached.select(*totals.columns))
         events |= {"breakdowns": outages, "batches": finished_batches(batches, totals, *SEGMENT_TOTALS, CARRY, UNTIL)}
 
         def replace(name: str, rows: DataFrame) -> None:
             if name.endswith("_splices"):
                 self._replace_splices(rewind, name, rows, replay)
             else:
-                rewind.replace_tail(self.tables[name], rows, FINAL_AT[name], ["batch_id"] if name == "batches" else None)
+                rewind.replace_tail(self.tables[name], rows, FINAL_AT[name])
 
         concurrently(self.spark, *(partial(replace, *table) for table in events.items()))
 

@@ -23,7 +23,8 @@ from linelytics.streaming.rewind import UNTIL, Rewind
 from linelytics.streaming.stamps import BatchStamps, changed_since
 
 LAST_COPY = ("last_updated", "last_seq")
-_COPY = ("batch_id", "machine", "infeed AS in_feed_mc", "outfeed AS out_feed_mc", "seq AS last_seq", "ts AS last_updated")
+_COUNTERS = ("infeed AS in_feed_mc", "outfeed AS out_feed_mc")
+_COPY = ("batch_id", "machine", *_COUNTERS, "seq AS last_seq", "ts AS last_updated")
 
 
 class LiveCounters:

@@ -153,7 +153,8 @@ def test_an_explicit_list_overrules_a_machine_s_group(spark, tmp_path):
 
     wanted = [("A1", "END", True), ("A2", "CIP", False), ("X1", "CIP", True)]
     assert values_of(actions, "machine", "action", "listed") == wanted
-    assert values_of(line.polled_strip_runs(spark, source, plant=Plant(polled_machines=("A1",))), "machine") == [("A1",)]
+    polled = line.polled_strip_runs(spark, source, plant=Plant(polled_machines=("A1",)))
+    assert values_of(polled, "machine") == [("A1",)]
     with pytest.raises(ValueError, match="only one end rule"):
         MachineList(cip=("F1",))
 

@@ -81,13 +81,13 @@ def deliveries(seed: int) -> list[dict[str, list[dict]]]:
     return parts
 
 
-def punctual_deliveries(seed: int) -> list[dict[str, list[dict]]]:
-    """Many more machines, each cut at times of its own with nothing late, so that every kind of state is carried."""
+def punctual_deliveries(seed: int, updates: int, machines: list[str], count: int) -> list[dict[str, list[dict]]]:
+    """Machines that are each cut at times of its own with nothing late, so that every kind of state is carried."""
     dice = random.Random(seed)
-    tables = erratic.line_tables(seed, 36_000, [f"{group}{number}" for group in "AMF" for number in range(300)])
+    tables = erratic.line_tables(seed, updates, machines)
     times = by_hand.grouped(tables["machine_state"], lambda row: clean(row["machine"]))
-    cuts = {machine: sorted(row["ts"] for row in dice.sample(rows, 3)) for machine, rows in times.items()}
-    parts = [{table: [] for table in tables} for _ in range(4)]
+    cuts = {machine: sorted(row["ts"] for row in dice.sample(rows, count - 1)) for machine, rows in times.items()}
+    parts = [{table: [] for table in tables} for _ in range(count)]
     for table, rows in tables.items():
         for row in rows:
             machine = "M1" if table == "batch_writes" else clean(row["machine"])
@@ -133,7 +133,8 @@ def continued(run_jobs, tmp_path_factory) -> tuple[Path, dict, dict]:
     with pytest.MonkeyPatch.context() as patch:
         patch.delattr(BatchStamps, "since")
         patch.delattr(WriteHistory, "of")
-        for delivery in punctual_deliveries(seed=3):
+        machines = [f"{group}{number}" for group in "AMF" for number in range(300)]
+        for delivery in punctual_deliveries(3, 36_000, machines, count=4):
             folder = add_files(source, **delivery)
             results = run_jobs(CARRYING, folder, output)
     names = [*(STREAMS[stream] for stream in CARRYING), *(table for _, table in SIDE_TABLES)]
@@ -148,6 +149,19 @@ def test_carried_state_alone_gives_the_batch_result(spark, continued, stream, ta
     assert_same_rows(found, wanted[table or STREAMS[stream]])
 
 
+def test_hot_machines_are_continued_in_slices(run_jobs, hot_from, tmp_path):
+    first, second = punctual_deliveries(4, 3000, ["M1"] * 5 + ["M2", "A1", "A2", "F1", "F2"], count=2)
+    chosen = ("stream_line_events", "stream_counter_guard")
+    run_jobs(chosen, add_files(tmp_path, **first), tmp_path)
+
+    with hot_from(10):
+        results = run_jobs(chosen, add_files(tmp_path, **second), tmp_path)
+
+    wanted = batch_results(str(tmp_path), [STREAMS[stream] for stream in chosen])
+    for stream in chosen:
+        assert_same_rows(results[stream].result(), wanted[STREAMS[stream]])
+
+
 def test_live_counters_stamp_batches_only_when_their_owner_can_change(spark, tmp_path, monkeypatch):
     header = {"header_id": 0, "kind": "PAPER", "machine": "M1", "created_at": START}
     source, output = add_files(tmp_path, run_headers=[header]), str(tmp_path / "out")
