@@ -28,6 +28,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._system.listStatus(self._at(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

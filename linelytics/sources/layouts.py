@@ -9,10 +9,8 @@ from pyspark.sql import SparkSession
 
 # The part of rows whose layout gives null, and of all rows of a table that is not split.
 OPEN = "open"
-# How many buckets a table gets. It cannot change once the table exists.
+# How many buckets a new table gets.
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.linelytics.storeBuckets", 64
-# This many consecutive ids share a bucket. Ids mostly rise with time, so recent ones touch few buckets.
-IDS_PER_BLOCK = 1024
 
 
 def daily(time: str) -> str:
@@ -29,13 +27,8 @@ def monthly(time: str) -> str:
 
 
 def by_hash(spark: SparkSession, *values: str) -> str:
-    return f"pmod(xxhash64({', '.join(values)}), {_buckets(spark)})"
+    return f"pmod(xxhash64({', '.join(values)}), {first_buckets(spark)})"
 
 
-def by_id(spark: SparkSession, column: str) -> str:
-    """Blocks of ids, dealt to the buckets in turn."""
-    return f"pmod({column} DIV {IDS_PER_BLOCK}, {_buckets(spark)})"
-
-
-def _buckets(spark: SparkSession) -> int:
+def first_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))

@@ -118,6 +118,9 @@ class Table:
         pointers = self._entry()["parts"]
         return self._read([folder for part in parts for folder in pointers.get(part, [])])
 
+    def part_bytes(self, part: str) -> int:
+        return sum(self.store.folder.size(f"{self.name}/{folder}") for folder in self._entry()["parts"].get(part, []))
+
     def beside(self, rows: DataFrame) -> DataFrame:
         """The parts in which these rows would be filed."""
         return self.read_parts(part for (part,) in rows.selectExpr(self._part).distinct().collect())

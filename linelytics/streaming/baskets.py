@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from linelytics.operators.rows import stack
 from linelytics.session import concurrently, materialize
-from linelytics.sources.layouts import IDS_PER_BLOCK, by_hash, by_id
 from linelytics.sources.store import Store
+from linelytics.streaming.buckets import bucketed, id_block
 from linelytics.traceability import baskets
 
 
@@ -20,14 +20,13 @@ def update_baskets(store: Store, edits: DataFrame) -> None:
 
     Every basket's deciding edit is remembered, deletions too, so a late edit cannot undo a newer one.
     """
-    spark = store.spark
-    remembered = store.table("deciding_edits", by_id(spark, "basket_id"))
+    remembered = bucketed(store, "deciding_edits", id_block("basket_id"))
     # Baskets without a product are not numbered together, so they need not share a bucket.
-    table = store.table("baskets", by_hash(spark, f"coalesce(product_id, string(basket_id DIV {IDS_PER_BLOCK}))"))
+    table = bucketed(store, "baskets", f"xxhash64(coalesce(product_id, string({id_block('basket_id')})))")
     if not table.exists():
         deciding = materialize(baskets.last_edits(edits))
         numbered = _unnumbered_without_product(baskets.number_baskets(baskets.surviving_baskets(deciding)))
-        concurrently(spark, partial(table.overwrite, numbered), partial(remembered.overwrite, deciding))
+        concurrently(store.spark, partial(table.overwrite, numbered), partial(remembered.overwrite, deciding))
         return
 
     earlier = materialize(remembered.beside(edits).join(edits, "basket_id", "left_semi"))

@@ -13,8 +13,9 @@ from linelytics.functions.sql import exprs
 from linelytics.operators.rows import merge, stack
 from linelytics.quality.writes import AUDITED, GUARDED, effective_counters, restore_log, review_writes, write_audit
 from linelytics.session import concurrently, materialize
-from linelytics.sources.layouts import by_id, weekly
+from linelytics.sources.layouts import weekly
 from linelytics.sources.store import Store
+from linelytics.streaming.buckets import bucketed, id_block
 from linelytics.streaming.history import WriteHistory
 
 _OFFERED = f"max_by(struct({', '.join(AUDITED)}), struct(ts, write_no)) AS _offered"
@@ -24,7 +25,7 @@ _COUNTS = ("write_count", "restored_writes", "audited_writes")
 def update_guard(store: Store, writes: DataFrame) -> None:
     """Keep `effective_counters`, `restore_log` and `write_audit` current."""
     spark, history = store.spark, WriteHistory(store)
-    state = store.table("effective_counters", by_id(spark, "batch_id"))
+    state = bucketed(store, "effective_counters", id_block("batch_id"))
     logs = {store.table(lines.__name__, weekly("log_time")): lines for lines in (restore_log, write_audit)}
     keep_saves = partial(history.absorb, writes)
     if not state.exists():

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from linelytics.events.updates import EVENT_ORDER, named_rows, nameless_rows
 from linelytics.operators.rows import latest_per_key, stack
 from linelytics.session import concurrently, materialize
-from linelytics.sources.layouts import by_id, daily, weekly
+from linelytics.sources.layouts import daily, weekly
 from linelytics.sources.store import Store
+from linelytics.streaming.buckets import bucketed, id_block
 from linelytics.streaming.rewind import Rewind
 
 _END_OF_DAY = "timestamp(day + 1) - INTERVAL 1 MICROSECOND"
@@ -82,7 +83,7 @@ class WriteHistory:
     """All batch saves received so far, in buckets by batch."""
 
     def __init__(self, store: Store):
-        self.log = store.table("received_writes", by_id(store.spark, "batch_id"))
+        self.log = bucketed(store, "received_writes", id_block("batch_id"))
 
     def absorb(self, writes: DataFrame) -> None:
         self.log.append(writes)

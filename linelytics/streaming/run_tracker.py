@@ -2,6 +2,9 @@
 
 A scan can name a batch of any age. Two small tables lead from there to what must be derived again,
 without a search of the history: from a batch's id to its machine and date, and from a date to its batches.
+
+A row changes only at a *tick* (a pulse, a run end or a final cleaning) or a scan. Stops and stalls are
+far more frequent. With no tick after them they are only stored, and the next tick takes them into account.
 """
 
 from functools import partial
@@ -11,30 +14,32 @@ from pyspark.sql import DataFrame
 from linelytics.config import Plant
 from linelytics.events.lifecycle import batch_headers
 from linelytics.events.replay import Replay
-from linelytics.functions.machines import in_groups
+from linelytics.functions.machines import in_groups, stamps_batches
 from linelytics.functions.sql import only_if
-from linelytics.operators.rows import latest_per_key
+from linelytics.operators.rows import latest_per_key, stack
 from linelytics.session import concurrently, materialize
-from linelytics.sources.layouts import by_id, daily
+from linelytics.sources.layouts import daily
 from linelytics.sources.store import Store
+from linelytics.streaming.buckets import bucketed, id_block
 from linelytics.streaming.history import WriteHistory
 from linelytics.streaming.replays import LineHistory, horizon_of
 from linelytics.streaming.rewind import Rewind
 from linelytics.tracker.runs import replay_tracker
+from linelytics.tracker.samples import is_tick
 from linelytics.tracker.scans import changed_scans
 
 
 def update_run_tracker(store: Store, plant: Plant, state: DataFrame, headers: DataFrame, writes: DataFrame) -> None:
     """Keep `run_tracker` current, by deriving again the rows of the dates that new input can touch."""
     spark, line, saves = store.spark, LineHistory(store, plant), WriteHistory(store)
-    batches_by_id = store.table("batches_by_id", by_id(spark, "batch_id"))
+    batches_by_id = bucketed(store, "batches_by_id", id_block("batch_id"))
     batches_by_date = store.table("batches_by_date", daily("product_date"))
     is_closed = f"IF({in_groups(plant.cip_groups)}, end_time_cip, end_time) IS NOT NULL"
     # A row is looked for both by when it closed and by its date, so it is filed under the later.
     table = store.table("run_tracker", only_if(is_closed, f"greatest({daily('last_updated')}, product_date)"))
 
     created = batch_headers(headers).where("machine IS NOT NULL AND product_date IS NOT NULL").drop("product_id")
-    (rewind, _), *_ = concurrently(
+    (rewind, changed), *_ = concurrently(
         spark,
         partial(line.absorb, state, headers),
         partial(saves.absorb, writes),
@@ -46,10 +51,18 @@ def update_run_tracker(store: Store, plant: Plant, state: DataFrame, headers: Da
 
     saved = writes.selectExpr("batch_id", "ts AS since")
     scanned = materialize(batches_by_id.beside(writes).join(saved, "batch_id"))
-    rewind = rewind.further(scanned.select("machine", "since"))
+    updates = stack(rewind.tail(line.changes), changed)
+    restamped, rewind = concurrently(
+        spark,
+        partial(_narrowed, rewind, updates.where(f"{is_tick(plant)} OR {stamps_batches(plant)}"), headers, scanned),
+        partial(_narrowed, rewind, updates.where(is_tick(plant)), headers, scanned),
+    )
+    if restamped.is_empty:
+        return
+    stamped = line.stamps.restamp(restamped, headers)
     if rewind.is_empty:
         return
-    batches = rewind.with_since(line.stamps.restamp(rewind, headers))
+    batches = rewind.with_since(stamped)
     dates = _first_open_dates(rewind.tail(table, only_if(is_closed, "last_updated")), batches, scanned)
     open_batches = dates.tail(batches_by_date, "product_date")
     horizon = horizon_of(rewind, open_batches)
@@ -57,6 +70,12 @@ def update_run_tracker(store: Store, plant: Plant, state: DataFrame, headers: Da
     dates.replace_tail(table, _tracker(line.replay(horizon, replayed), scans), "product_date", ["run_key"])
 
 
+def _narrowed(rewind: Rewind, updates: DataFrame, headers: DataFrame, scanned: DataFrame) -> Rewind:
+    """The rewind of only the machines with one of these updates or a new batch, together with that of the scans."""
+    machines = stack(updates.select("machine"), batch_headers(headers).select("machine"))
+    return Rewind.to_earliest(rewind.with_since(machines), scanned.select("machine", "since"))
+
+
 def _first_open_dates(unsettled: DataFrame, batches: DataFrame, scanned: DataFrame) -> Rewind:
     """Per machine, the earliest date whose tracker row a rewound closing, sample or scan can touch."""
     newest = latest_per_key(batches.where("created_at < since"), ["machine"], ["batch_id"])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from linelytics.config import Plant
 from linelytics.events.replay import Replay
 from linelytics.events.updates import AHEAD_OF_UPDATES, EVENT_ORDER
 from linelytics.functions.clock import clock_minutes, clock_seconds
@@ -29,6 +30,11 @@ SAMPLE_COLUMNS = (
 )
 
 
+def is_tick(plant: Plant) -> str:
+    """The only updates that can change a tracker row: pulses, run ends and final cleanings."""
+    return f"({any_pulse()} OR {RUN_END} OR {final_cleaning(plant)})"
+
+
 def tracker_samples(replay: Replay, writes: DataFrame) -> DataFrame:
     """One row of `SAMPLE_COLUMNS` per pulse whose latest batch has a date, at any step and without cooldown."""
     return _samples(_with_batch_so_far(replay), replay, writes).selectExpr(*SAMPLE_COLUMNS)
@@ -58,7 +64,7 @@ def _with_batch_so_far(replay: Replay) -> DataFrame:
     """Pulses, run ends and cleanings with the stamps that their latest batch had by then."""
     replay.keep("owned")
     cleaning = final_cleaning(replay.plant)
-    ticks = replay.owned.where(f"({any_pulse()} OR {RUN_END} OR {cleaning}) AND latest_id IS NOT NULL")
+    ticks = replay.owned.where(f"{is_tick(replay.plant)} AND latest_id IS NOT NULL")
     joined = ticks.withColumnRenamed("latest_id", "batch_id").join(replay.batches.drop("machine"), "batch_id")
     is_cleaned = "(end_time_cip IS NOT NULL AND (end_time_cip, cip_seq) <= (ts, seq))"
     still_moving = f"{in_groups(replay.plant.cip_groups)} AND NOT {is_cleaned}"

@@ -14,10 +14,14 @@ from pyspark.errors import StreamingQueryException
 from linelytics.config import Plant
 from linelytics.functions.machines import SIGNALS
 from linelytics.plans import streams
+from linelytics.session import with_settings
+from linelytics.sources.layouts import BUCKETS_SETTING
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store
+from linelytics.streaming.buckets import BUCKET_BYTES_SETTING, BUCKETS_NOTE
 from linelytics.streaming.history import WriteHistory
 from linelytics.streaming.increments import Pacing, deliver
+from linelytics.streaming.replays import LineHistory
 from linelytics.streaming.stamps import BatchStamps
 from tests.support import by_hand, erratic
 from tests.support.duck import sql_rows
@@ -179,6 +183,60 @@ def test_live_counters_stamp_batches_only_when_their_owner_can_change(spark, tmp
     assert counters_after(update(7, 70)) == [(0, 5)]
 
 
+def test_the_tracker_replays_a_stop_only_once_a_pulse_follows_it(spark, tmp_path, monkeypatch):
+    header = {"header_id": 0, "kind": "PAPER", "machine": "M1", "created_at": START, "product_date": START.date()}
+    source, output = add_files(tmp_path, run_headers=[header], batch_writes=[]), str(tmp_path / "out")
+
+    def downtime_after(steps: dict[int, int], pulse_at: int | None = None) -> list[tuple]:
+        rows = [update(second, second, step) | {"end_roll": second == pulse_at} for second, step in steps.items()]
+        add_files(tmp_path, machine_state=rows)
+        return values_of(streams.stream_run_tracker(spark, source, output), "downtime_count", "total_downtime_seconds")
+
+    assert downtime_after({10: 10, 20: 11, 30: 11, 40: 11}, pulse_at=30) == [(0, 0)]
+    with monkeypatch.context() as patch:
+        patch.delattr(LineHistory, "replay")
+        assert downtime_after({200: 8, 210: 9, 220: 10, 230: 11}) == [(0, 0)]
+    assert downtime_after({300: 11}, pulse_at=300) == [(1, 30)]
+    assert downtime_after({100: 8, 101: 9, 102: 10, 103: 11}) == [(2, 33)]
+
+
+def test_the_tracker_equals_its_batch_job_when_machines_send_a_row_or_two(spark, tmp_path):
+    dice, machines = random.Random(5), [f"{group}{number}" for group in "AMF" for number in range(100)]
+    tables = erratic.line_tables(5, 12_000, machines)
+    parts = [{table: [] for table in tables} for _ in range(3)]
+    for rows in by_hand.grouped(tables["machine_state"], lambda row: clean(row["machine"])).values():
+        *past, second_last, last = sorted(rows, key=lambda row: (row["ts"], row["seq"]))
+        for part, row in zip(parts[1:], (second_last, last)):
+            part["machine_state"] += [row, past.pop(dice.randrange(len(past)))] if dice.random() < 0.3 else [row]
+        parts[0]["machine_state"] += past
+    for table in ("run_headers", "batch_writes"):
+        for row in tables[table]:
+            dice.choices(parts, (96, 2, 2))[0][table].append(row)
+
+    for part in parts:
+        source = add_files(tmp_path, **part)
+        result = streams.stream_run_tracker(spark, source, str(tmp_path / "out"))
+        assert_same_rows(result, batch_results(source, ["stream_run_tracker"])["stream_run_tracker"])
+
+
+def test_streams_keep_their_results_when_their_buckets_multiply(spark, tmp_path):
+    cramped = with_settings(spark, {BUCKETS_SETTING: "1", BUCKET_BYTES_SETTING: "1000"})
+    chosen = ("stream_basket_numbers", "stream_counter_guard", "stream_run_tracker")
+
+    def run(stream: str):
+        return getattr(streams, stream)(cramped, str(tmp_path), str(tmp_path / stream)).toArrow()
+
+    with ThreadPoolExecutor(len(chosen)) as pool:
+        for delivery in deliveries(seed=6)[:2]:
+            add_files(tmp_path, **delivery)
+            results = list(pool.map(run, chosen))
+
+    wanted = batch_results(str(tmp_path), list(chosen))
+    for stream, result in zip(chosen, results):
+        assert_same_rows(result, wanted[stream])
+        assert min(Store(spark, str(tmp_path / stream)).contents()["notes"][BUCKETS_NOTE].values()) > 1
+
+
 def test_the_quarantine_holds_each_nameless_row_once(spark, history):
     state = (row for delivery in deliveries(seed=2) for row in delivery["machine_state"])
     nameless = {row["seq"] for row in state if not (row["machine"] or "").strip(" ")}
