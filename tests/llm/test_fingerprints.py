@@ -1,9 +1,10 @@
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from linelytics.llm.fingerprints import MinHash, shared_buckets, verify_jaccard, with_fingerprints
-from linelytics.llm.text_arrays import hash_shingles, hash_words
+from linelytics.llm.text_arrays import hash_shingles, hash_words, mix
 from tests.llm.samples import by_id, edited, plan_of, prose, shingle_set, table
 
 
@@ -15,6 +16,17 @@ def test_hashed_sets_overlap_exactly_as_the_shingles_do(texts, width):
     assert [[len(a & b) for b in hashed] for a in hashed] == [[len(a & b) for b in plain] for a in plain]
 
 
+def test_a_signature_holds_the_minimum_of_each_hash_function(spark):
+    minhash = MinHash(seed=7)
+    coefficients = mix(mix(np.arange(1, 2 * minhash.permutations + 1, dtype=np.uint64)) + np.uint64(7)).reshape(-1, 2)
+    docs = table(spark, enumerate([prose(1, 300), "", "one", None, prose(2, 6), ""]))
+
+    for shingles, signature in docs.select(minhash.shingle_set("text"), minhash.sketch("text").signature).collect():
+        keys = [shingle % 2**64 >> 32 for shingle in shingles]
+        hashed = ([(factor * key + addend) % 2**64 >> 32 for key in keys] for factor, addend in coefficients.tolist())
+        assert signature == b"".join(min(values, default=2**32 - 1).to_bytes(4) for values in hashed)
+
+
 def test_likeness_estimates_the_jaccard_similarity(spark):
     minhash, original = MinHash(), prose(1, 400)
     variants = [edited(original, edits, edits) for edits in (0, 2, 10, 25, 60, 400)]
