@@ -1,8 +1,9 @@
 """Following people's names from the texts that introduce them into all the others, in Spark SQL alone.
 
-The parts of the names found in context are the seeds. A capitalised word after a seed given name is
-taken for a surname, and one before a seed surname for a given name. A word that more texts write in
-lower case than with a capital is an ordinary word, and is not followed.
+The seeds are the parts of the names found in context, the common surnames that follow a capitalised
+word, and the names in the caller's register. A capitalised word after a seed given name is taken for
+a surname, and one before a seed surname for a given name. A word that more texts write in lower
+case than with a capital is an ordinary word, and is not followed.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from linelytics.functions.sql import exprs, literal
 from linelytics.llm import personal_data
 from linelytics.llm.corpus import spare_name
-from linelytics.llm.personal_data import GIVEN_NAME, NAME_LINK, NAME_PAIR, SURNAME
+from linelytics.llm.personal_data import GIVEN_NAME, NAME_LINK, NAME_PAIR, PARTICLES, SURNAME
 from linelytics.llm.workspace import BROADCAST_ROWS, Workspace, broadcast_if_small
 from linelytics.operators.rows import lookup
 from linelytics.session import materialize
@@ -22,16 +23,15 @@ _NAMES_TYPE = "array<struct<spelling: string, identity: string, kind: string>>"
 _TEXT_DIGEST = "unhex(md5(text))"
 
 
-def with_corpus_names(docs: DataFrame, column: str, work: Workspace) -> DataFrame:
+def with_corpus_names(docs: DataFrame, column: str, work: Workspace, people: DataFrame | None = None) -> DataFrame:
     """`docs` with a `column` like `name_parts` of the corpus's names that each text has, null if it has none.
 
     The result outlasts the workspace. Texts are shuffled only if their names are too many to broadcast.
     """
-    introducing = docs.where(personal_data.may_name_someone("text"))
-    seeds = work.store(introducing.selectExpr(f"inline({personal_data.name_parts('text')})").distinct())
+    seeds = work.store(_seeds(docs, people))
     if seeds.isEmpty():
         return docs.withColumn(column, F.lit(None).cast(_NAMES_TYPE))
-    names = settle_kinds(seeds.drop("spelling").union(_neighbours(docs, seeds)), "identity")
+    names = settle_kinds(seeds.union(_neighbours(docs, seeds)), "identity")
 
     distinct_words = f"array_distinct(regexp_extract_all(text, {literal(_WORD)}, 0)) AS words"
     words = docs.selectExpr(f"{_TEXT_DIGEST} AS digest", distinct_words).selectExpr("digest", "explode(words) spelling")
@@ -55,6 +55,18 @@ def settle_kinds(mentions: DataFrame, *keys: str) -> DataFrame:
     return votes.groupBy(*keys).agg(*exprs(f"max(struct(kind <> '{GIVEN_NAME}', count, kind)).kind AS kind"))
 
 
+def _seeds(docs: DataFrame, people: DataFrame | None) -> DataFrame:
+    """The distinct `(identity, kind)` of the names to follow."""
+    found = f"inline({personal_data.name_parts('text')} || {personal_data.likely_surnames('text')})"
+    seeds = docs.where(personal_data.may_name_someone("text")).selectExpr(found).drop("spelling")
+    if people is not None:
+        names = people.selectExpr(f"stack(2, given_name, '{GIVEN_NAME}', surname, '{SURNAME}') AS (name, kind)")
+        parts = names.selectExpr(f"explode(regexp_extract_all(name, {literal(_WORD)}, 0)) AS part", "kind")
+        registered = parts.selectExpr("lower(part) AS identity", "kind")
+        seeds = seeds.union(registered.where(f"identity NOT RLIKE {literal(f'^(?:.|{PARTICLES})$')}"))
+    return seeds.distinct()
+
+
 def _neighbours(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """`(identity, kind)` of the words that complete a seed to a full name somewhere."""
     pairs = docs.selectExpr(f"explode(regexp_extract_all(text, {literal(NAME_PAIR)}, 1)) AS pair").distinct()

@@ -29,6 +29,16 @@ GIVEN_NAMES = {
         "Greek": "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
     },
 }
+# The most common surnames of some widely spoken languages, in alphabetical order.
+COMMON_SURNAMES = (
+    "Ahmed Ali Anderson Becker Bernard Brown Chen Choi Clark Cohen Davis Dubois Durand Evans Fernández Ferreira "
+    "Fischer Garcia García Gonzalez González Gupta Harris Hassan Hernandez Hernández Hoffmann Huang Hussain Ivanov "
+    "Ivanova Jackson Johnson Jones Khan Kim Kowalski Kumar Lee Lewis Li Liu Lopez López Martin Martinez Martínez "
+    "Meyer Miller Moore Moreau Murphy Müller Nguyen Novak Nowak Oliveira Patel Pereira Perez Pérez Robinson "
+    "Rodriguez Rodríguez Rossi Sanchez Sánchez Santos Sato Schmidt Schneider Sharma Silva Singh Smith Suzuki "
+    "Takahashi Tanaka Taylor Thompson Tran Wagner Walker Wang Weber Williams Wilson Wright Wu Yang Yılmaz Zhang "
+    "Zhao Zhou Παπαδόπουλος Παπαδοπούλου Иванов Иванова Кузнецов Кузнецова Смирнов Смирнова"
+)
 # Forms of address, by the kind of given name that follows them.
 TITLES = {
     FEMALE_NAME: "Mrs|Ms|Miss|Frau|Mme|Madame|Mlle|Sra|Srta|Señora|[Гг]-жа|[Гг]оспожа|[Κκ]υρία",
@@ -125,6 +135,8 @@ _UNTITLED_PEOPLE = (
 # Few words are followed by another capital, so that is tested first.
 _TWO_CAPITALS = rf"(?={_CAPITALISED}{NAME_LINK}\p{{Lu}})"
 _PERSON = f"(?:{_TITLE}{NAME_PART}{_NEXT_PART}{{0,2}}|{_TWO_CAPITALS}(?:{'|'.join(_UNTITLED_PEOPLE)}))"
+# A capitalised word and then a common surname, as group 1.
+_SURNAMED = f"{_TWO_CAPITALS}{NAME_PART}{NAME_LINK}({'|'.join(COMMON_SURNAMES.split())}){_END}(?! (?:{PLACE_WORDS}))"
 # Two neighbouring words that could be parts of a name, as group 1. Pairs may overlap.
 NAME_PAIR = rf"(?=\p{{Lu}}){_START}{_TWO_CAPITALS}(?=({NAME_PART}{_NEXT_PART}){_END})."
 _ANY_FORM = "|".join(f"(?:{form.lead}){form.value}" for form in FORMS)
@@ -140,8 +152,14 @@ def has_personal_data(text: str) -> str:
 
 
 def may_name_someone(text: str) -> str:
-    """A quick test that every text with `name_parts` passes."""
-    return f"regexp_like({text}, {literal(f'{_CUE_INITIALS}(?<=(?={_PERSON}).)')})"
+    """A quick test that every text with `name_parts` or `likely_surnames` passes."""
+    return f"regexp_like({text}, {literal(f'{_CUE_INITIALS}(?<=(?={_PERSON}|{_SURNAMED}).)')})"
+
+
+def likely_surnames(text: str) -> str:
+    """The `spellings` of the common surnames that follow a capitalised word. One text cannot tell if they are names."""
+    found = f"array_distinct(regexp_extract_all({text}, {literal(_START + _SURNAMED)}, 1))"
+    return f"flatten(transform({found}, part -> {spellings('part', literal(SURNAME))}))"
 
 
 def name_parts(text: str) -> str:

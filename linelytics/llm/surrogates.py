@@ -24,7 +24,9 @@ _REPLACED_TYPE = "array<struct<kind: string, start: bigint, surrogate: string>>"
 _FAMILY = f"IF({one_of('kind', personal_data.NAME_KINDS)}, 'name', kind) AS family"
 
 
-def replace_personal_data(docs: DataFrame, key: bytes | None = None, report: str | None = "replaced") -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: bytes | None = None, report: str | None = "replaced", people: DataFrame | None = None
+) -> DataFrame:
     """`docs` with surrogates in each whole `text`, and a column `report` that says where they are.
 
     The report lists `(kind, start, surrogate)`, counting code points of the new text from 0, and
@@ -34,13 +36,16 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, report: str
     collides there. Without one, the key is a digest of all entities found: reruns agree, and only
     someone who knows every original can work it out.
 
+    `people` is a register of `(given_name, surname)` of any size, such as a customer table. Its names
+    are found even where no text introduces them. Null, empty and repeated entries do no harm.
+
     Null and empty texts and those without personal data stay as they are, with an empty report.
     All rows are kept, repeats included, and no other column is read or changed. An empty table stays empty.
     """
     known, report_name = spare_name(docs, "names"), report or spare_name(docs, "report")
     affected = F.expr(f"{known} IS NOT NULL OR {personal_data.has_personal_data('text')}")
     with Workspace(docs.sparkSession) as work:
-        docs = with_corpus_names(docs, known, work)
+        docs = with_corpus_names(docs, known, work, people)
         found = work.store(_cut_at_mentions(docs.where(affected), known))
         places = found.selectExpr("row_no", "posexplode(mentions) AS (place, mention)")
         mentions = places.select("row_no", "place", "mention.*").selectExpr("*", _FAMILY)

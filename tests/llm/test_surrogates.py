@@ -3,15 +3,18 @@
 import hashlib
 import hmac
 import ipaddress
+import random
 import re
+from itertools import count, product
 
 import pytest
 
 from linelytics.llm import corpus_names, jobs
 from linelytics.llm.corpus import read_table
 from linelytics.llm.personal_data import ANY_MENTION, FEMALE_NAME, GIVEN_NAMES, MALE_NAME, TITLES, has_personal_data
-from linelytics.llm.surrogate_values import key_pads, keyed_hash
-from linelytics.llm.surrogates import replace_personal_data
+from linelytics.llm.surrogate_values import key_pads, keyed_hash, surrogate
+from linelytics.llm.surrogates import assign_surrogates, replace_personal_data
+from linelytics.llm.workspace import Workspace
 from tests.llm.samples import by_id, prose, table
 from tests.support.metrics import executed_plans
 
@@ -132,6 +135,61 @@ def test_unlisted_names_are_learned_from_the_corpus_and_replaced_one_to_one(spar
     assert len({new for _, new in changed} - set(names)) == len(names)
 
 
+def test_bare_names_are_found_by_a_common_surname_or_a_register(spark):
+    named = ["Kevin Brown", "we met Wei Zhang", "ask Zhang", "see Tamsin Quill", "call Eyck", "O'Dowd"]
+    clean = ["The Walker Museum", "Van hire", "A Baker is a baker.", "the baker", "Unlisted Person", None]
+    register = [("TAMSIN", None), ("A.", "van Eyck"), (None, "Baker"), ("", "O'Dowd"), ("", "O'Dowd"), (None, None)]
+    people = table(spark, register, "given_name string, surname string")
+
+    found = by_id(replace_personal_data(table(spark, enumerate(named + clean)), KEY, people=people))
+
+    texts = [found[doc_id].text for doc_id in sorted(found)]
+    assert not re.search("Kevin|Brown|Wei |Zhang|Tamsin|Quill|Eyck|Dowd", " ".join(texts[: len(named)]))
+    assert texts[1].split()[-1] == texts[2].split()[-1] and texts[len(named) :] == clean
+
+
+def test_the_result_is_a_plain_one_to_one_substitution_of_the_planted_entities(spark):
+    chance, surnames = random.Random(1), sorted({word.title() for word in prose(2, 60, "bb").split() if len(word) > 4})
+    entities = [
+        *(("", f"user{number}@example.org") for number in range(20)),
+        *(("", f"988-555-{number:04d}") for number in range(20)),
+        *(("", f"192.0.2.{number}") for number in range(20)),
+        *(("Mr. ", surname) for surname in surnames),
+    ]
+    planted = [[(prose(chance.random(), 3), *chance.choice(entities)) for _ in range(n % 6)] for n in range(150)]
+
+    def written(mentions: list[tuple], shown_as: dict[str, str]) -> str:
+        return " ".join(f"{gap} {title}{shown_as.get(value, value)}" for gap, title, value in mentions)
+
+    found = by_id(replace_personal_data(table(spark, enumerate(written(mentions, {}) for mentions in planted)), KEY))
+
+    reported = (zip(mentions, found[doc_id].replaced, strict=True) for doc_id, mentions in enumerate(planted))
+    surrogates = {value: span.surrogate for pairs in reported for (*_, value), span in pairs}
+    assert [found[doc_id].text for doc_id in sorted(found)] == [written(mentions, surrogates) for mentions in planted]
+    assert len({*surrogates, *surrogates.values()}) == 2 * len(surrogates)
+
+
+def test_collisions_are_settled_as_by_a_plain_loop(spark):
+    addresses = sorted(".".join(octets) for octets in product("123", *["123456789"] * 3))
+    granted, taken = {}, set(addresses)
+    for attempt in count():
+        if not (pending := [address for address in addresses if address not in granted]):
+            break
+        seeds = (hmac.new(hashlib.sha256(KEY).digest(), f"ipv4 {attempt} {own}".encode(), "sha256") for own in pending)
+        seeded = table(spark, zip(pending, (seed.hexdigest() for seed in seeds)), "identity string, seed string")
+        keyed = seeded.select("*", key_pads(spark, KEY)).selectExpr("*", "'ipv4' AS kind")
+        for address, proposal in sorted(keyed.selectExpr("identity", surrogate(attempt)).collect()):
+            if proposal not in taken:
+                granted[address] = proposal
+                taken.add(proposal)
+
+    with Workspace(spark) as work:
+        entities = work.store(table(spark, (("ipv4", own) for own in addresses), "kind string, identity string"))
+        assigned = assign_surrogates(entities, KEY, work).select("identity", "surrogate").collect()
+
+    assert attempt > 2 and dict(assigned) == granted
+
+
 def test_plans_hold_no_trace_of_the_key_and_no_python(spark):
     docs = spark.range(1).selectExpr("'Mr. Lee has jo@example.org' AS text")
     pads = [bytes(byte ^ pad for byte in hashlib.sha256(KEY).digest()[:8]).hex() for pad in (0x36, 0x5C)]
