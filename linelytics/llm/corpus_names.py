@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from linelytics.functions.sql import exprs, literal
 from linelytics.llm import personal_data
 from linelytics.llm.corpus import spare_name
-from linelytics.llm.personal_data import GIVEN_NAME, NAME_LINK, NAME_PAIR, PARTICLES, SURNAME
+from linelytics.llm.personal_data import GIVEN_NAME, LIKELY_SURNAME, NAME_LINK, NAME_PAIR, PARTICLES, SURNAME
 from linelytics.llm.workspace import BROADCAST_ROWS, Workspace, broadcast_if_small
 from linelytics.operators.rows import lookup
 from linelytics.session import materialize
 
 # A word of running text, and not a piece of an address or an identifier.
-_WORD = r"(?<![\p{LC}\d_@/])(?<!\p{Ll}\.)(?:\p{Lu}['’])?\p{LC}++(?:-\p{Lu}\p{LC}++)?+(?![\d_@]|\.\p{Ll})"
+_WORD_START, _WORD_END = r"(?<![\p{LC}\d_@/])(?<!\p{Ll}\.)", r"(?![\p{LC}\d_@]|\.\p{Ll})"
+_WORD = _WORD_START + r"(?:\p{Lu}['’])?\p{LC}++(?:-\p{Lu}\p{LC}++)?+" + _WORD_END
 _NAMES_TYPE = "array<struct<spelling: string, identity: string, kind: string>>"
 _TEXT_DIGEST = "unhex(md5(text))"
 
@@ -28,7 +29,7 @@ def with_corpus_names(docs: DataFrame, column: str, work: Workspace, people: Dat
 
     The result outlasts the workspace. Texts are shuffled only if their names are too many to broadcast.
     """
-    seeds = work.store(_seeds(docs, people))
+    seeds = work.store(_seeds(docs, people, work))
     if seeds.isEmpty():
         return docs.withColumn(column, F.lit(None).cast(_NAMES_TYPE))
     names = settle_kinds(seeds.union(_neighbours(docs, seeds)), "identity")
@@ -37,9 +38,8 @@ def with_corpus_names(docs: DataFrame, column: str, work: Workspace, people: Dat
     words = docs.selectExpr(f"{_TEXT_DIGEST} AS digest", distinct_words).selectExpr("digest", "explode(words) spelling")
     identified = words.selectExpr("*", "lower(spelling) AS identity")
     uses = work.store(identified.join(broadcast_if_small(work.store(names)), "identity"))
-    balance = uses.groupBy("identity").agg(*exprs("sum(IF(spelling = identity, -1, 1)) AS capitalised"))
     written_as_name = uses.where("spelling <> identity").distinct()
-    mentioned = work.store(lookup(written_as_name, balance.where("capitalised >= 0"), ["identity"]))
+    mentioned = work.store(lookup(written_as_name, _mostly_capitalised(uses), ["identity"]))
 
     key = spare_name(docs, "digest")
     listed = F.collect_list(F.struct("spelling", "identity", "kind")).alias(column)
@@ -55,16 +55,37 @@ def settle_kinds(mentions: DataFrame, *keys: str) -> DataFrame:
     return votes.groupBy(*keys).agg(*exprs(f"max(struct(kind <> '{GIVEN_NAME}', count, kind)).kind AS kind"))
 
 
-def _seeds(docs: DataFrame, people: DataFrame | None) -> DataFrame:
+def _seeds(docs: DataFrame, people: DataFrame | None, work: Workspace) -> DataFrame:
     """The distinct `(identity, kind)` of the names to follow."""
-    found = f"inline({personal_data.name_parts('text')} || {personal_data.likely_surnames('text')})"
-    seeds = docs.where(personal_data.may_name_someone("text")).selectExpr(found).drop("spelling")
-    if people is not None:
-        names = people.selectExpr(f"stack(2, given_name, '{GIVEN_NAME}', surname, '{SURNAME}') AS (name, kind)")
-        parts = names.selectExpr(f"explode(regexp_extract_all(name, {literal(_WORD)}, 0)) AS part", "kind")
-        registered = parts.selectExpr("lower(part) AS identity", "kind")
-        seeds = seeds.union(registered.where(f"identity NOT RLIKE {literal(f'^(?:.|{PARTICLES})$')}"))
-    return seeds.distinct()
+    parts = f"inline({personal_data.name_parts('text')} || {personal_data.likely_surnames('text')})"
+    found = work.store(docs.where(personal_data.may_name_someone("text")).selectExpr(parts).drop("spelling").distinct())
+    seeds = found.where(f"kind <> '{LIKELY_SURNAME}'")
+    # These are at most the `COMMON_SURNAMES`.
+    if likely := [row.identity for row in found.where(f"kind = '{LIKELY_SURNAME}'").collect()]:
+        seeds = seeds.union(_confirmed_surnames(docs, likely))
+    return (seeds if people is None else seeds.union(_registered(people))).distinct()
+
+
+def _confirmed_surnames(docs: DataFrame, identities: list[str]) -> DataFrame:
+    """Those of a few surnames that are no ordinary words here. An ordinary one would make names of its neighbours."""
+    words = sorted([*identities, *map(str.capitalize, identities)])
+    initials = "".join(sorted({word[0] for word in words}))
+    pattern = literal(f"(?=[{initials}]){_WORD_START}(?:{'|'.join(words)}){_WORD_END}")
+    uses = docs.selectExpr(f"explode(array_distinct(regexp_extract_all(text, {pattern}, 0))) AS spelling")
+    confirmed = _mostly_capitalised(uses.selectExpr("*", "lower(spelling) AS identity"))
+    return confirmed.selectExpr("identity", f"'{SURNAME}' AS kind")
+
+
+def _mostly_capitalised(uses: DataFrame) -> DataFrame:
+    balance = uses.groupBy("identity").agg(*exprs("sum(IF(spelling = identity, -1, 1)) AS capitalised"))
+    return balance.where("capitalised >= 0")
+
+
+def _registered(people: DataFrame) -> DataFrame:
+    """`(identity, kind)` of the parts of a register's names, without initials and particles."""
+    names = people.selectExpr(f"stack(2, given_name, '{GIVEN_NAME}', surname, '{SURNAME}') AS (name, kind)")
+    parts = names.selectExpr(f"explode(regexp_extract_all(name, {literal(_WORD)}, 0)) AS part", "kind")
+    return parts.selectExpr("lower(part) AS identity", "kind").where(f"identity NOT RLIKE '^(?:.|{PARTICLES})$'")
 
 
 def _neighbours(docs: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from linelytics.functions.sql import literal, one_of
 
 FEMALE_NAME, MALE_NAME, GIVEN_NAME, SURNAME = NAME_KINDS = ("female_name", "male_name", "given_name", "surname")
+LIKELY_SURNAME = "likely_surname"
 
 # Common given names by gender and script.
 GIVEN_NAMES = {
@@ -159,7 +160,7 @@ def may_name_someone(text: str) -> str:
 def likely_surnames(text: str) -> str:
     """The `spellings` of the common surnames that follow a capitalised word. One text cannot tell if they are names."""
     found = f"array_distinct(regexp_extract_all({text}, {literal(_START + _SURNAMED)}, 1))"
-    return f"flatten(transform({found}, part -> {spellings('part', literal(SURNAME))}))"
+    return f"flatten(transform({found}, part -> {spellings('part', literal(LIKELY_SURNAME))}))"
 
 
 def name_parts(text: str) -> str:

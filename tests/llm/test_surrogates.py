@@ -138,6 +138,7 @@ def test_unlisted_names_are_learned_from_the_corpus_and_replaced_one_to_one(spar
 def test_bare_names_are_found_by_a_common_surname_or_a_register(spark):
     named = ["Kevin Brown", "we met Wei Zhang", "ask Zhang", "see Tamsin Quill", "call Eyck", "O'Dowd"]
     clean = ["The Walker Museum", "Van hire", "A Baker is a baker.", "the baker", "Unlisted Person", None]
+    clean += ["Dusty Miller", "a miller", "the miller"]
     register = [("TAMSIN", None), ("A.", "van Eyck"), (None, "Baker"), ("", "O'Dowd"), ("", "O'Dowd"), (None, None)]
     people = table(spark, register, "given_name string, surname string")
 
