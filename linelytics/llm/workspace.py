@@ -1,8 +1,11 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +28,41 @@ BULKY_ROW_OPTIONS = {
 }
 
 
+class HeldSetting:
+    """A session setting that has a value while any thread holds it, and its old one when the last lets go."""
+
+    def __init__(self, name: str, value: str):
+        self._name, self._value = name, value
+        self._lock, self._holders, self._before = Lock(), Counter(), {}
+
+    @contextmanager
+    def held_in(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            if spark not in self._holders:
+                self._before[spark] = spark.conf.get(self._name)
+                spark.conf.set(self._name, self._value)
+            self._holders[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._holders[spark] -= 1
+                if not self._holders[spark]:
+                    del self._holders[spark]
+                    spark.conf.set(self._name, self._before.pop(spark))
+
+
+SHUFFLE_CLEANUP = HeldSetting(SHUFFLE_CLEANUP_SETTING, "true")
+
+
 def write_and_reread(rows: DataFrame, path: str, *, split_by: Sequence[str] = (), bulky: bool = False) -> DataFrame:
     """Write `rows` as Parquet at a new `path`, free the shuffle files this took, and read them back.
 
     `split_by` names partition columns. Rows are `bulky` if a single one can take megabytes.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with SHUFFLE_CLEANUP.held_in(spark):
         rows.write.options(**(BULKY_ROW_OPTIONS if bulky else {})).parquet(path, partitionBy=split_by or None)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
