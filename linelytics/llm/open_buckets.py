@@ -8,6 +8,11 @@ component need no comparison, and a tile returns at most one link per document.
 Meeting every member would still cost the square of a large group. But an outsider needs only one link
 to join the main component. So while that search would ship each set more than twice, members are
 first dealt into tiles at random, once each, and the components that this links are merged.
+
+That does not help where members resemble each other and never link, as filled-in forms do: they make a
+large group in every band. Groups that overlap are then taken as one *family*, and dealt anew into *pools*,
+one per rare shingle. Near copies meet in the pool of the rarest shingle that they have in common.
+A group that is not dealt anew is a single pool.
 """
 
 import math
@@ -22,7 +27,12 @@ from linelytics.functions.sql import exprs
 from linelytics.llm.fingerprints import MinHash
 from linelytics.llm.stars import relabel, star_components
 from linelytics.llm.workspace import RowBound, Workspace, broadcast_if_small
+from linelytics.operators.rows import lookup
 
+POOL = ("main", "pool")
+LARGEST_COMPONENT = "max(struct(count, component)).component"
+# Ordering sets by the rarity of their shingles costs about as much as shipping them this many times.
+ORDERING_COPIES = 8
 # A tile holds two blocks of about this many shingles.
 BLOCK_SHINGLES = 500_000
 # A document counts as at least this many, which bounds the documents of a block as well.
@@ -37,29 +47,34 @@ def missed_links(
     percent = minhash.min_percent
     grouped = work.store(bound.packed(_open_groups(members, bound)))
     own_sets = sets.join(broadcast_if_small(grouped.select("doc_id")), "doc_id", "left_semi")
-    viable = work.store(_able_to_link(grouped, work.store(_sharing(own_sets)), percent, bound))
+    sized = grouped.join(bound.join_side(work.store(_sharing(own_sets))), "doc_id").selectExpr("*", "0L AS pool")
+    viable = work.store(_able_to_link(sized, percent, bound))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, percent)
 
-    def links_within(placed: DataFrame, tile: str) -> DataFrame:
-        tiles = sets.join(bound.join_side(placed), "doc_id").selectExpr("main", tile, "component", "shingles")
-        return tiles.groupBy("main", "tile").applyInArrow(compare, "a bigint, b bigint")
+    def links_within(placed: DataFrame, tile: str, bound: RowBound) -> DataFrame:
+        tiles = sets.join(bound.join_side(placed), "doc_id").selectExpr(*POOL, tile, "component", "shingles")
+        return tiles.groupBy(*POOL, "tile").applyInArrow(compare, "a bigint, b bigint")
 
     found, shipped_before = [], math.inf
     while True:
         placed = _place_in_tiles(viable, block_shingles, bound)
-        count, shipped = placed.selectExpr("count(*)", "coalesce(sum(partners), 0)").first()
+        totals = placed.selectExpr("count(*)", "approx_count_distinct(doc_id)", "coalesce(sum(partners), 0)")
+        count, documents, shipped = totals.first()
         if shipped <= 2 * count or shipped_before - shipped < count:
             break
         at_random = f"pmod(xxhash64(doc_id, {len(found)}), ceil(blocks / 2)) AS tile"
-        found.append(star_components(links_within(placed.where("blocks > 1"), at_random), work))
+        found.append(star_components(links_within(placed.where("blocks > 1"), at_random, bound), work))
         merged = relabel(relabel(viable, "component", found[-1]), "main", found[-1])
         viable, shipped_before = work.store(bound.packed(merged.distinct())), shipped
 
+    if shipped > ORDERING_COPIES * documents:
+        placed = _split_where_cheaper(work.store(bound.packed(placed)), sets, percent, block_shingles, bound, work)
+        bound = RowBound(placed.count())
     others = "filter(sequence(0, partners - 1), other -> other <> block OR blocks = 1)"
     every_meeting = f"explode(transform({others}, other -> least(block, other) * blocks + greatest(block, other)))"
-    return reduce(DataFrame.union, found, links_within(placed, f"{every_meeting} AS tile"))
+    return reduce(DataFrame.union, found, links_within(placed, f"{every_meeting} AS tile", bound))
 
 
 def _open_groups(members: DataFrame, bound: RowBound) -> DataFrame:
@@ -68,7 +83,7 @@ def _open_groups(members: DataFrame, bound: RowBound) -> DataFrame:
     One group of near copies fills a bucket in every band. Pooling compares it once.
     """
     shares = members.groupBy("bucket", "component").count()
-    largest = "max(struct(count, component)).component AS main"
+    largest = f"{LARGEST_COMPONENT} AS main"
     buckets = shares.groupBy("bucket").agg(*exprs(largest, "count(*) AS parts")).where("parts > 1")
     return bound.lookup(members, buckets, ["bucket"]).select("main", "doc_id", "component").distinct()
 
@@ -83,28 +98,65 @@ def _sharing(sets: DataFrame) -> DataFrame:
     return whole.unionByName(private).groupBy("doc_id").agg(*totals)
 
 
-def _able_to_link(grouped: DataFrame, sharing: DataFrame, percent: int, bound: RowBound) -> DataFrame:
-    """Drop members that would miss the threshold even if the group's smallest set had all they share."""
-    sized = grouped.join(bound.join_side(sharing), "doc_id")
-    smallest = sized.groupBy("main").agg(*exprs("min(size) AS smallest"))
+def _able_to_link(sized: DataFrame, percent: int, bound: RowBound) -> DataFrame:
+    """Drop members that would miss the threshold even if the pool's smallest set had all they can share."""
+    smallest = sized.groupBy(*POOL).agg(*exprs("min(size) AS smallest"))
     could_reach = f"100 * shared >= {percent} * (size + greatest(smallest - shared, 0))"
-    viable = bound.lookup(sized, smallest, ["main"]).where(could_reach)
-    return viable.selectExpr("main", "doc_id", "component", f"greatest(size, {MIN_DOCUMENT_WEIGHT}) AS weight")
+    viable = bound.lookup(sized, smallest, POOL).where(could_reach)
+    return viable.selectExpr(*POOL, "doc_id", "component", f"greatest(size, {MIN_DOCUMENT_WEIGHT}) AS weight")
+
+
+def _split_where_cheaper(
+    whole: DataFrame, sets: DataFrame, percent: int, block_shingles: int, bound: RowBound, work: Workspace
+) -> DataFrame:
+    """Place each family by its groups or by its rare shingles, whichever ships fewer sets. Neither loses a link."""
+    families = star_components(whole.selectExpr("main AS a", "component AS b"), work)
+    whole = work.store(relabel(whole.selectExpr("*", "main AS family"), "family", families))
+    costs = whole.groupBy("family").agg(*exprs("sum(partners) AS cost", "count(DISTINCT doc_id) AS documents"))
+    costly = work.store(costs.where(f"cost > {ORDERING_COPIES} * documents"))
+    members = bound.lookup(whole, costly, ["family"]).selectExpr("family AS main", "doc_id", "component").distinct()
+
+    prefixes = work.store(_prefixes(sets.join(bound.join_side(members), "doc_id"), percent))
+    pooled = RowBound(prefixes.count())
+    pools = work.store(_merge_equal_pools(_able_to_link(prefixes, percent, pooled), pooled))
+    split = work.store(_place_in_tiles(pools, block_shingles, pooled))
+
+    changes = costly.selectExpr("family", "cost AS saving").union(split.selectExpr("family", "-partners"))
+    savings = changes.groupBy("family").agg(*exprs("sum(saving) AS saving")).where("saving > 0")
+    left_whole = bound.lookup(whole, savings, ["family"], "left").where("saving IS NULL")
+    return work.store(left_whole.unionByName(bound.lookup(split, savings, ["family"])).drop("family", "saving"))
+
+
+def _prefixes(members: DataFrame, percent: int) -> DataFrame:
+    """A row per member and shingle, as `pool`, that can be the rarest one it has in common with a near copy.
+
+    The two then share at most that shingle and the member's commoner ones, whose number is `shared`.
+    """
+    uses = members.selectExpr("* EXCEPT (shingles)", "bigint(size(shingles)) AS size", "explode(shingles) AS pool")
+    counts = uses.groupBy(*POOL).agg(*exprs("count(*) AS owners")).where("owners > 1")
+    shared = "bigint(row_number() OVER (PARTITION BY main, doc_id ORDER BY owners DESC, pool)) AS shared"
+    return lookup(uses, counts, POOL).selectExpr("* EXCEPT (owners)", shared).where(f"100 * shared >= {percent} * size")
+
+
+def _merge_equal_pools(members: DataFrame, bound: RowBound) -> DataFrame:
+    """Name each pool by its members, so that the shingles of one passage make one. A collision only joins two pools."""
+    shares = members.groupBy(*POOL, "component").agg(*exprs("count(*) AS count", "bit_xor(xxhash64(doc_id)) AS name"))
+    names = shares.groupBy(*POOL).agg(*exprs("bit_xor(name) AS name", f"{LARGEST_COMPONENT} AS largest"))
+    renamed = ("main AS family", "largest AS main", "name AS pool")
+    return bound.lookup(members, names, POOL).selectExpr(*renamed, "doc_id", "component", "weight").distinct()
 
 
 def _place_in_tiles(viable: DataFrame, block_shingles: int, bound: RowBound) -> DataFrame:
-    """Deal each group into blocks, outsiders first, and say how many of the first blocks each must meet."""
-    groups = viable.groupBy("main").agg(
+    """Deal each pool into blocks, outsiders first, and say how many of the first blocks each must meet."""
+    pools = viable.groupBy(*POOL).agg(
         *exprs(
             f"ceil(sum(IF(component <> main, weight, 0)) / {block_shingles}) AS outside",
             f"ceil(sum(IF(component = main, weight, 0)) / {block_shingles}) AS inside",
             "min(component) < max(component) AS is_open",
         )
     )
-    return bound.lookup(viable, groups.where("is_open"), ["main"]).selectExpr(
-        "main",
-        "doc_id",
-        "component",
+    return bound.lookup(viable, pools.where("is_open"), POOL).selectExpr(
+        "* EXCEPT (weight, outside, inside, is_open)",
         "IF(component = main, outside + pmod(xxhash64(doc_id), inside), pmod(xxhash64(doc_id), outside)) AS block",
         "IF(component = main, outside, outside + inside) AS partners",
         "outside + inside AS blocks",

@@ -9,7 +9,7 @@ from linelytics.llm.fingerprints import MinHash
 from linelytics.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from linelytics.llm.open_buckets import BLOCK_SHINGLES
 from linelytics.llm.stars import star_components
-from linelytics.llm.workspace import BROADCAST_ROWS, Workspace
+from linelytics.llm.workspace import BROADCAST_ROWS, RowBound, Workspace
 from tests.llm.samples import by_id, components_by_all_pairs, edited, prose, shingle_set, smallest_reachable, table
 
 
@@ -26,6 +26,33 @@ def tangled_texts() -> dict[int, str]:
     return {3 * place - 100: text for place, text in enumerate(texts)}
 
 
+def filled_in(form: str, seed: int, fields: int, answers: int) -> str:
+    """The text with some of its words replaced by answers that other forms give in the same place too."""
+    chance, words = random.Random(str(seed)), form.split()
+    for place in chance.sample(range(len(words)), fields):
+        words[place] = f"field{place}answer{chance.randrange(answers)}"
+    return " ".join(words)
+
+
+@pytest.fixture
+def sets_shipped(spark, monkeypatch):
+    """How many full sets the exact search receives for some texts."""
+    find_links = open_buckets._spanning_links
+
+    def measure(texts: list[str]) -> int:
+        shipped = spark.sparkContext.accumulator(0)
+
+        def counting(tile, percent):
+            shipped.add(len(tile))
+            return find_links(tile, percent)
+
+        monkeypatch.setattr(open_buckets, "_spanning_links", counting)
+        find_near_duplicates(table(spark, enumerate(texts)), MinHash(3, 85))
+        return shipped.value
+
+    return measure
+
+
 @pytest.mark.parametrize(("block_shingles", "broadcast_rows"), [(BLOCK_SHINGLES, BROADCAST_ROWS), (20_000, 0)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, block_shingles, broadcast_rows):
     monkeypatch.setattr("linelytics.llm.workspace.BROADCAST_ROWS", broadcast_rows)
@@ -51,22 +78,49 @@ def test_dropping_by_default_equals_comparing_all_pairs_of_five_word_shingles(sp
     assert by_id(drop_near_duplicates(docs)).keys() == set(components.values())
 
 
-def test_a_template_s_variants_are_shipped_in_proportion_to_their_number(spark, monkeypatch):
-    template, find_links = prose(1, 150), open_buckets._spanning_links
+def test_a_template_s_variants_are_shipped_in_proportion_to_their_number(sets_shipped):
+    template = prose(1, 150)
+    variants = [edited(template, seed, 1 + seed % 4) for seed in range(16_000)]
 
-    def sets_shipped(documents: int) -> int:
-        shipped = spark.sparkContext.accumulator(0)
+    assert 0 < sets_shipped(variants) <= 5 * sets_shipped(variants[:4000])
 
-        def counting(tile, percent):
-            shipped.add(len(tile))
-            return find_links(tile, percent)
 
-        monkeypatch.setattr(open_buckets, "_spanning_links", counting)
-        variants = [(seed, edited(template, seed, 1 + seed % 4)) for seed in range(documents)]
-        find_near_duplicates(table(spark, variants), MinHash(3, 85))
-        return shipped.value
+def test_forms_that_never_link_are_shipped_in_proportion_to_their_number(sets_shipped):
+    blank = prose(1, 150)
+    forms = [filled_in(blank, seed, 6, answers=5) for seed in range(16_000)]
+
+    assert 0 < sets_shipped(forms) <= 5 * sets_shipped(forms[:4000])
+
+
+@pytest.mark.parametrize(("width", "percent", "broadcast_rows"), [(3, 85, BROADCAST_ROWS), (5, 80, 0)])
+def test_the_exact_search_alone_finds_all_links_in_split_and_whole_groups(
+    spark, monkeypatch, width, percent, broadcast_rows
+):
+    monkeypatch.setattr("linelytics.llm.workspace.BROADCAST_ROWS", broadcast_rows)
+    forms = [filled_in(prose(1, 150), seed, 4 + seed % 4, answers=2) for seed in range(260)]
+    forms += [filled_in(form, -seed, 1 + seed % 5, answers=2) for seed, form in enumerate(forms[:20])]
+    forms += [" ".join(form.split()[2 * seed :]) for seed, form in enumerate(forms[20:40])]
+    # This group is too small to be worth splitting.
+    few = 2 * [filled_in(prose(2, 150), seed, 20, answers=2) for seed in range(5)]
+    texts = dict(enumerate(forms + few))
+    members = [(int(doc_id < len(forms)), doc_id, doc_id) for doc_id in texts]
+    members += [(2 + doc_id % 3, doc_id, doc_id) for doc_id in range(len(forms))]
+    minhash, place, is_split = MinHash(width, percent), open_buckets._split_where_cheaper, set()
+
+    def watching(*arguments):
+        placed = place(*arguments)
+        is_split.update(row.pool != 0 for row in placed.collect())
+        return placed
+
+    monkeypatch.setattr(open_buckets, "_split_where_cheaper", watching)
+    sets = table(spark, texts.items()).select("doc_id", minhash.shingle_set("text").alias("shingles"))
+    buckets = table(spark, members, "bucket bigint, doc_id bigint, component bigint")
+    with Workspace(spark) as work:
+        stored = work.store(sets)
+        links = open_buckets.missed_links(buckets, stored, minhash, 4000, RowBound(len(members)), work).collect()
 
-    assert 0 < sets_shipped(16_000) <= 5 * sets_shipped(4000)
+    assert is_split == {True, False}
+    assert smallest_reachable(texts, links) == components_by_all_pairs(texts, width, percent)
 
 
 def test_dropping_keeps_one_row_of_each_group_and_all_odd_rows(spark):
