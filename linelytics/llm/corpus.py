@@ -18,9 +18,14 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-# Unless the session names a state store, a stream's state is kept on disk, where it can outgrow the heap.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# How a stream keeps its state, unless the session says otherwise.
+STATE_SETTINGS = {
+    # On disk, where it can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": DISK_STATE_STORE,
+    # RocksDB would reserve 4 MiB for every partition, however little that holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,7 +41,7 @@ def stream_table(spark: SparkSession, folder: str, table: str, micro_batches: in
     """`read_table` as a stream of files, which takes at most `micro_batches` for those that are there now."""
     tables = Folder(spark, str(folder))
     stored = prepare(spark).read.parquet(f"{tables.path}/{table}.parquet")
-    session = with_settings(spark, {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, DISK_STATE_STORE)})
+    session = with_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()})
     files_at_once = max(math.ceil(len(stored.inputFiles()) / micro_batches), 1)
     reader = session.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_at_once)
     return reader.parquet(tables.stream_path(f"{table}.parquet")).to(StructType.fromDDL(SCHEMAS[table]))

@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from linelytics.llm import jobs
 from linelytics.llm.corpus import read_table, stream_table
 from linelytics.llm.cross_checks import FILTER_INTERACTIONS_SQL
 from linelytics.llm.filter_audit import Filters, audit_filters
-from linelytics.llm.first_copies import FirstCopies
+from linelytics.llm.first_copies import FirstCopies, counter_changes
 from linelytics.sources.store import Store
+from linelytics.streaming.increments import UNTIL_CONSUMED, deliver
 from tests.llm.samples import prose
 from tests.support.duck import connect
 from tests.support.tables import assert_same_rows, rows_of, values_of
@@ -112,6 +114,24 @@ def test_an_empty_table_has_no_parts(spark, tmp_path):
     assert jobs.filter_interactions(spark, add_file(tmp_path, "documents", [])).isEmpty()
 
 
+def test_a_partition_with_little_state_takes_little_disk(spark, tmp_path):
+    folder = add_file(tmp_path, "documents", [(doc_id, f"text {doc_id}", "s") for doc_id in range(200)])
+    marked = stream_table(spark, folder, "documents", 1).selectExpr(
+        "binary(text) AS digest", "doc_id", "source AS part", "0 AS mask", "false AS good", "false AS toxic"
+    )
+    local, taken = Path(spark.sparkContext._temp_dir).parent, []
+    earlier = set(local.glob("StateStoreId*"))
+
+    def note_disk(changes: DataFrame) -> None:
+        changes.collect()
+        for partition in set(local.glob("StateStoreId*")) - earlier:
+            taken.append(sum(512 * file.stat().st_blocks for file in partition.rglob("*")))
+
+    deliver(counter_changes(marked, 16, 64), Store(spark, str(tmp_path / "out")), note_disk, UNTIL_CONSUMED)
+
+    assert taken and max(taken) < 1 << 20
+
+
 claims = st.tuples(st.sampled_from([b"x", b"y"]), st.integers(0, 4), st.sampled_from("pq"))
 
 
