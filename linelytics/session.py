@@ -3,8 +3,9 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -80,6 +81,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once into Parquet files in a new scratch folder, which is removed when the block ends.
+
+    A cached partition is read whole and uncompressed on every use. Of these files, a task reads
+    one split at most, and only the columns and row groups that it needs.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linelytics.operators.rows import stack
+from linelytics.session import spooled
 from linelytics.sources.source import Source
 from linelytics.sources.store import Store
 
@@ -39,14 +40,13 @@ def maintain(source: Source, tables: Sequence[str], store: Store, apply: Callabl
 
     def apply_to_tables(arrivals: DataFrame) -> None:
         # Otherwise each use of one table's rows would read the new files of all the tables.
-        arrivals.persist()
-        try:
-            apply(*(arrivals.where(f"{table} IS NOT NULL").selectExpr(f"{table}.*") for table in tables))
-        finally:
-            arrivals.unpersist()
-
-    streams = (source.stream(table, pacing.max_files).selectExpr(f"struct(*) AS {table}") for table in tables)
-    deliver(stack(*streams), store, apply_to_tables, pacing)
+        with spooled(arrivals) as stored:
+            apply(*(stored.where(f"origin = '{table}'").selectExpr(f"{table}.*") for table in tables))
+
+    def tagged(table: str) -> DataFrame:
+        return source.stream(table, pacing.max_files).selectExpr(f"'{table}' AS origin", f"struct(*) AS {table}")
+
+    deliver(stack(*map(tagged, tables)), store, apply_to_tables, pacing)
 
 
 def deliver(stream: DataFrame, store: Store, apply: Callable[[DataFrame], object], pacing: Pacing) -> None:
