@@ -12,10 +12,10 @@ from linelytics.functions.clock import clock_seconds
 from linelytics.functions.machines import RUN_END, final_cleaning
 from linelytics.functions.sql import only_if
 from linelytics.operators.rows import stack
-from linelytics.operators.sequences import Sequencer, highest, last, total
+from linelytics.operators.sequences import Sequencer, highest, last, previous, total
 
 
-def with_owners(updates: DataFrame, batches: DataFrame, order: Sequencer) -> DataFrame:
+def with_owners(updates: DataFrame, batches: DataFrame, order: Sequencer, *, distinct: bool = False) -> DataFrame:
     """As-of join: add the highest batch id that meets each condition just after the update.
 
     - `latest_id`: exists
@@ -25,6 +25,7 @@ def with_owners(updates: DataFrame, batches: DataFrame, order: Sequencer) -> Dat
     - `uncleaned_id`: not cleaned
 
     Also added are the machine's `last_cleaning`, `last_end_time` and count of `run_ends` so far.
+    With `distinct`, redeliveries are dropped. They sort next to each other, so that takes no further shuffle.
     """
     stamps = f"""stack(4,
         'CREATED', created_at, {AHEAD_OF_UPDATES},
@@ -32,7 +33,8 @@ def with_owners(updates: DataFrame, batches: DataFrame, order: Sequencer) -> Dat
         'ENDED', first_end_time, first_end_seq,
         'CLEANED', end_time_cip, cip_seq) AS (stamp, ts, seq)"""
     marks = batches.selectExpr("machine", "struct(*) AS batch", stamps).where("machine IS NOT NULL AND ts IS NOT NULL")
-    scanned = order.then("is_update").scan(
+    before = {"prev_update": previous(only_if("is_update", "struct(ts, seq)"))} if distinct else {}
+    scanned = order.then("is_update").bounded().scan(
         stack(updates, marks).selectExpr("*", "stamp IS NULL AS is_update"),
         latest_id=highest("batch.batch_id"),
         unstarted=highest(only_if("stamp = 'CREATED'", _lasting_until("start"))),
@@ -45,7 +47,10 @@ def with_owners(updates: DataFrame, batches: DataFrame, order: Sequencer) -> Dat
         last_cleaning=last(only_if("stamp = 'CLEANED'", "struct(batch.batch_id, ts, seq)")),
         last_end_time=last(only_if(RUN_END, "ts")),
         run_ends=total(f"IF({RUN_END}, 1, 0)"),
+        **before,
     )
+    if distinct:
+        scanned = scanned.where("prev_update IS DISTINCT FROM struct(ts, seq)").drop("prev_update")
     return scanned.where("is_update").selectExpr(
         "* EXCEPT (batch, stamp, is_update, unstarted, running, awaiting, highest_ended)",
         f"{_unless_over('running')} AS running_id",

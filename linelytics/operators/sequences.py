@@ -35,6 +35,8 @@ HOT_GROUPS_PER_PARTITION = 2
 SLICES_PER_PARTITION = 4
 # No slice is made smaller than this share of the smallest hot group.
 MIN_SLICE_SHARE = 0.1
+# A `bounded` scan takes a task for every so many rows.
+ROWS_PER_TASK = 500_000
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -106,6 +108,9 @@ class Sequencer:
     crowded: tuple[float, ...] = ()
     tie_cuts: tuple[float, ...] = ()
     descending: bool = False
+    # About how many rows were measured, and how many of them a task may get on average.
+    measured_rows: int = 0
+    rows_per_task: int | None = None
 
     @classmethod
     def fit(cls, keys: Sequence[str], order: Sequence[str], *tables: DataFrame) -> "Sequencer":
@@ -122,9 +127,10 @@ class Sequencer:
             for rows in tables
         )
         sample = stack(*(rows.sample(threshold / hot_rows, seed=0) for rows in placed))
-        sizes = _hot_groups(sample, threshold, HOT_GROUPS_PER_PARTITION * partitions, relative=not configured)
+        sizes, sampled = _hot_groups(sample, threshold, HOT_GROUPS_PER_PARTITION * partitions, relative=not configured)
+        uncut = cls(tuple(keys), tuple(order), measured_rows=sampled * hot_rows // threshold)
         if not sizes:
-            return cls(tuple(keys), tuple(order))
+            return uncut
 
         slices = min(SLICES_PER_PARTITION * partitions, int(sum(sizes.values()) / threshold / MIN_SLICE_SHARE))
         shares = [number / slices for number in range(1, slices)]
@@ -134,7 +140,8 @@ class Sequencer:
         tied = hot_sample.where(one_of("position", crowded))
         tie_cuts = sorted(set(tied.approxQuantile("tie", shares, 0.25 / slices))) if crowded else ()
         log.info("Cutting %d hot groups of %s into %d slices", len(sizes), ", ".join(keys), len(cuts) + 1)
-        return cls(tuple(keys), tuple(order), one_of(group, sizes), tuple(sorted(cuts)), crowded, tuple(tie_cuts))
+        hot = one_of(group, sizes)
+        return replace(uncut, hot=hot, cuts=tuple(sorted(cuts)), crowded=crowded, tie_cuts=tuple(tie_cuts))
 
     def within(self, *keys: str) -> "Sequencer":
         """Divide each group further."""
@@ -148,6 +155,14 @@ class Sequencer:
         """Run from a group's last row to its first, so that `last` finds the next value ahead."""
         return replace(self, descending=not self.descending)
 
+    def bounded(self) -> "Sequencer":
+        """Scan in more tasks as the measured rows grow, so that a task's sort does not grow with them.
+
+        Left alone, Spark stops at the session's shuffle partitions and merges those by their
+        compressed size, which is a small part of what wide, sparse rows take in memory.
+        """
+        return replace(self, rows_per_task=ROWS_PER_TASK)
+
     def settle(self, rows: DataFrame) -> tuple[DataFrame, "Sequencer"]:
         """Materialize a selection of the measured rows, with a sequencer that suits what is left."""
         rows = materialize(rows)
@@ -177,18 +192,27 @@ class Sequencer:
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add each running value to `rows` as a new column."""
         if not self.cuts:
-            window = self._window(self.keys, self.order)
+            rows, window = self._dealt(rows, self.keys), self._window(self.keys, self.order)
             return rows.selectExpr("*", *(f"{running.over(window)} AS {name}" for name, running in columns.items()))
 
         inputs = self.sliced(rows).selectExpr("*", *(f"{running.value} AS {name}" for name, running in columns.items()))
         in_place = {name: replace(running, value=name) for name, running in columns.items()}
         window = self._window((*self.keys, SLICE), self.order)
+        seeded = inputs.unionByName(self._seeds(inputs, in_place), allowMissingColumns=True)
         return (
-            inputs.unionByName(self._seeds(inputs, in_place), allowMissingColumns=True)
+            self._dealt(seeded, (*self.keys, SLICE))
             .selectExpr(*rows.columns, *(f"{running.over(window)} AS {name}" for name, running in in_place.items()))
             .where(f"{self.order[0]} IS NOT NULL")
         )
 
+    def _dealt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Make the window's shuffle here if the bound calls for more tasks than Spark keeps in any case."""
+        if not self.rows_per_task:
+            return rows
+        spark, tasks = rows.sparkSession, math.ceil(self.measured_rows / self.rows_per_task)
+        kept = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, *keys) if tasks > kept else rows
+
     def _seeds(self, inputs: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """One row per slice of a hot group that stands in for all the slices before it."""
         latest_by = "min_by" if self.descending else "max_by"
@@ -214,9 +238,12 @@ def _with_bucket(rows: DataFrame, column: str, cuts: Sequence[float], name: str)
     return buckets.transform(rows.selectExpr("*", f"double({column}) AS _position")).drop("_position")
 
 
-def _hot_groups(sample: DataFrame, threshold: int, limit: int, relative: bool) -> dict[int, int]:
-    """The sizes of the `limit` largest groups that reach the threshold, and if `relative` a `limit`th of all rows."""
+def _hot_groups(sample: DataFrame, threshold: int, limit: int, relative: bool) -> tuple[dict[int, int], int]:
+    """The sizes of the `limit` largest groups that reach the threshold, and if `relative` a `limit`th of all rows.
+
+    With them comes the size of the whole sample, or 0 if even that is below the threshold.
+    """
     counts = sample.rollup("grp").count().where(f"count >= {threshold}")
     sizes = dict(counts.orderBy("count", ascending=False).take(limit + 1))
     all_rows = sizes.pop(None, 0)
-    return {group: size for group, size in sizes.items() if not relative or size * limit >= all_rows}
+    return {group: size for group, size in sizes.items() if not relative or size * limit >= all_rows}, all_rows

@@ -100,9 +100,9 @@ def batch_ownership(spark: SparkSession, source_dir: str, *, plant: Plant = PLAN
     rows, headers, order = _inputs(spark, source_dir)
     steps = rows.selectExpr("seq", "machine", "ts", "step", "final_cip")
     batches = materialize(lifecycle.stamp_batches(steps, lifecycle.batch_headers(headers), order, plant))
-    owned = ownership.with_owners(order.thin_copies(steps), batches, order)
+    owned = ownership.with_owners(order.thin_copies(steps), batches, order, distinct=True)
     owners = ("latest_id", "unended_id", "running_id", "uncleaned_id", "awaiting_cip_id")
-    return owned.selectExpr("seq", "machine", "ts", *owners).distinct()
+    return owned.selectExpr("seq", "machine", "ts", *owners)
 
 
 def cip_log(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT) -> DataFrame:
