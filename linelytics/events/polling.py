@@ -19,7 +19,7 @@ from linelytics.session import materialize
 
 def polls(rows: DataFrame, order: Sequencer) -> DataFrame:
     """Each machine's last update of every second."""
-    ahead = order.backwards().scan(order.thin_copies(rows), next_second=previous("unix_seconds(ts)"))
+    ahead = order.backwards().bounded().scan(order.thin_copies(rows), next_second=previous("unix_seconds(ts)"))
     return ahead.where("unix_seconds(ts) IS DISTINCT FROM next_second").drop("next_second")
 
 
