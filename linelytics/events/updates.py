@@ -60,7 +60,8 @@ def with_previous(rows: DataFrame, order: Sequencer, columns: Iterable[str]) ->
     Copies sort next to each other, so the same window does both without a second shuffle.
     """
     before = {f"prev_{column}": previous(column) for column in ("seq", *columns)}
-    return order.scan(order.thin_copies(rows), **before).where("seq IS DISTINCT FROM prev_seq").drop("prev_seq")
+    paired = order.bounded().scan(order.thin_copies(rows), **before)
+    return paired.where("seq IS DISTINCT FROM prev_seq").drop("prev_seq")
 
 
 def numbered_updates(rows: DataFrame, order: Sequencer) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linelytics.events.polling import polls
-from linelytics.events.updates import machine_order
+from linelytics.events.updates import machine_order, with_previous
 from linelytics.operators import sequences
 from tests.support.tables import rows_of
 
@@ -27,6 +27,19 @@ def largest_task(rows: DataFrame) -> int:
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
+def test_no_task_pairs_a_fixed_share_of_the_updates(log):
+    expected, last_steps = [], {}
+    for row in sorted(rows_of(log), key=lambda row: row["seq"]):
+        expected.append((row["seq"], last_steps.get(row["machine"])))
+        last_steps[row["machine"]] = row["step"]
+    redelivered = log.union(log.where("seq % 7 = 0"))
+
+    paired = with_previous(redelivered, machine_order(redelivered), ["step"])
+
+    assert sorted((row["seq"], row["prev_step"]) for row in rows_of(paired)) == expected
+    assert largest_task(paired) < 3 * ROWS_PER_TASK
+
+
 def test_no_task_polls_a_fixed_share_of_the_updates(log):
     polled = polls(log, machine_order(log))
 
