stream_line_events: stop rereading the backlog to measure and search it

Symptom: The first increment read all state rows eight times and the significant updates six times.
Evidence: On 4.9 million state rows, day ends, quarantine, finding the hot machine, cutting it and seeding its slices each scanned every row, and three steps each measured the same 1.4 million significant updates.
Fix: One daily digest gives the day ends, nameless rows and machine sizes; hot machines are filtered by name so the sorted log's other pages are skipped; stamps and replay share one measurement.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2529 -> 1942 s, shuffle 7.30 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 5.52 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7076 -> 6050 s, shuffle 40.56 -> 40.72 GB, spill 9.38 -> 9.36 GB, read 47.28 -> 32.80 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2244 -> 2329 s, shuffle 7.34 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 5.46 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -229,6 +229,18 @@ class Sequencer:
         return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
 
 
+def hot_keys(counted: DataFrame, key: str) -> tuple[list, int]:
+    """The hot values of a key that is never null, and the size of the whole table, from `row_count`s already known."""
+    settings = counted.sparkSession.conf
+    configured = settings.get(HOT_ROWS_SETTING, None)
+    limit = HOT_GROUPS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    totals = counted.rollup(key).agg(*exprs("sum(row_count) AS size"))
+    large = totals.where(f"size >= {int(configured or MIN_HOT_ROWS)}")
+    sizes = dict(large.orderBy("size", ascending=False).take(limit + 1))
+    all_rows = sizes.pop(None, 0)
+    return [value for value, size in sizes.items() if configured or size * limit >= all_rows], all_rows
+
+
 def _tie_breaker(order: Sequence[str], rows: DataFrame) -> str:
     return f"double({order[1]})" if len(order) > 1 and order[1] in rows.columns else "double(NULL)"
 

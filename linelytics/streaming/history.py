@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from linelytics.events.updates import EVENT_ORDER, named_rows, nameless_rows
+from linelytics.functions.sql import exprs
 from linelytics.operators.rows import latest_per_key, stack
 from linelytics.session import concurrently, materialize
 from linelytics.sources.layouts import daily, weekly
@@ -13,6 +14,15 @@ from linelytics.streaming.rewind import Rewind
 _END_OF_DAY = "timestamp(day + 1) - INTERVAL 1 MICROSECOND"
 
 
+def daily_digest(state: DataFrame) -> DataFrame:
+    """Each day's last row per spelling of a machine, and every nameless row, with the `row_count` it stands for."""
+    # A number of its own keeps a nameless row apart from all others, whatever its values.
+    period = "IF(trim(machine) <> '', unix_date(date(ts)), monotonically_increasing_id()) AS period"
+    latest = f"max_by(struct({', '.join(state.drop('machine').columns)}), struct({', '.join(EVENT_ORDER)})) AS latest"
+    days = state.selectExpr("*", period).groupBy("machine", "period").agg(*exprs(latest, "count(*) AS row_count"))
+    return days.selectExpr("machine", "latest.*", "row_count")
+
+
 class UpdateHistory:
     """All state rows received so far of the machines that meet `condition`, split by day.
 
@@ -26,13 +36,14 @@ class UpdateHistory:
         self.log = store.table("received_updates", daily("ts"))
         self.day_ends = store.table("received_day_ends", daily("until"))
 
-    def absorb(self, state: DataFrame, since: str = "ts") -> tuple[Rewind, DataFrame]:
+    def absorb(self, state: DataFrame, since: str = "ts", digest: DataFrame | None = None) -> tuple[Rewind, DataFrame]:
         """Store new rows and quarantine the nameless.
 
         Returns each machine's rewind to its earliest `since`, and the rows from there on together
-        with their `predecessors`.
+        with their `predecessors`. The state's `daily_digest` saves searching it for day ends and nameless rows.
         """
         rows = named_rows(state).where(self.condition)
+        searched = state if digest is None else digest.select(*state.columns)
         rewind = Rewind()
         if self.log.exists():
             rewind = Rewind.to_earliest(rows.selectExpr("machine", f"{since} AS since"))
@@ -41,8 +52,8 @@ class UpdateHistory:
         *_, resumed = concurrently(
             self.store.spark,
             lambda: self.log.append(rows),
-            lambda: self._update_day_ends(rows, rewind),
-            lambda: self._quarantine(nameless_rows(state)),
+            lambda: self._update_day_ends(named_rows(searched).where(self.condition), rewind),
+            lambda: self._quarantine(nameless_rows(searched)),
             lambda: None if rewind.is_total else materialize(resumed),
         )
         return rewind, self.log.read() if rewind.is_total else resumed

@@ -51,10 +51,11 @@ class LineEvents:
         rewind, changed = self.line.absorb(state, headers)
         if rewind.is_empty:
             return
-        restamp = [partial(stamps.restamp, rewind, headers) for stamps in (self.line.stamps, self.strips)]
+        order = self.line.order(headers) if rewind.is_total else None
+        restamp = [partial(stamps.restamp, rewind, headers, order) for stamps in (self.line.stamps, self.strips)]
         if rewind.is_total:
             batches, strips = concurrently(self.spark, *restamp)
-            self._store(rewind, self.line.replay(rewind, batches, strips.select(*STRIP_HEADER)), batches)
+            self._store(rewind, self.line.replay(rewind, batches, strips.select(*STRIP_HEADER), order), batches)
             return
 
         old_batches, old_strips = self.line.stamps.runs.since(rewind), self.strips.runs.since(rewind)

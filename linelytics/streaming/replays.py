@@ -6,16 +6,20 @@ for that, a stream goes back past the rewind to a *horizon*, the creation of the
 new rows can reach. Batches before it keep their stored results, and are not read.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from linelytics.config import Plant
 from linelytics.events.replay import Replay
-from linelytics.events.updates import machine_order, significant_updates, with_clean_names
-from linelytics.functions.sql import exprs
+from linelytics.events.updates import machine_order, named_rows, significant_updates, with_clean_names
+from linelytics.functions.sql import exprs, one_of
 from linelytics.operators.rows import stack
+from linelytics.operators.sequences import Sequencer, hot_keys
+from linelytics.session import materialize
 from linelytics.sources.layouts import daily
 from linelytics.sources.store import Store
-from linelytics.streaming.history import UpdateHistory
+from linelytics.streaming.history import UpdateHistory, daily_digest
 from linelytics.streaming.rewind import Rewind
 from linelytics.streaming.stamps import BatchStamps, changed_since
 
@@ -36,8 +40,11 @@ class LineHistory:
 
         Returns that rewind and the `differences` in significant updates.
         """
-        rewind, rows = self.received.absorb(state)
-        changed = rewind.replace_tail(self.changes, significant_updates(rows, machine_order(rows), self.plant))
+        # The first increment holds the whole backlog, so all that is needed beside the log is found in one pass.
+        digest = None if self.received.log.exists() else materialize(daily_digest(state))
+        rewind, rows = self.received.absorb(state, digest=digest)
+        order = _log_order(rows, digest) if rewind.is_total else machine_order(rows)
+        changed = rewind.replace_tail(self.changes, significant_updates(rows, order, self.plant))
         return rewind if rewind.is_total else changed_since(changed, with_clean_names(headers)), changed
 
     def late_machines(self, rewind: Rewind, changed: DataFrame) -> Rewind:
@@ -46,10 +53,26 @@ class LineHistory:
         overtaken = stack(kept.select("machine"), changed.where("surplus < 0").select("machine"))
         return Rewind.to_earliest(rewind.with_since(overtaken))
 
-    def replay(self, horizon: Rewind, batches: DataFrame, strips: DataFrame | None = None) -> Replay:
+    def order(self, headers: DataFrame) -> Sequencer:
+        """The `machine_order` of all significant updates, for the steps of a total rewind to share."""
+        return machine_order(self.changes.read(), headers)
+
+    def replay(
+        self, horizon: Rewind, batches: DataFrame, strips: DataFrame | None = None, order: Sequencer | None = None
+    ) -> Replay:
         """A replay that is exact for the batches and strip runs created from the horizon on."""
         changes = horizon.tail(self.changes)
-        return Replay(changes, batches, strips, machine_order(changes, batches), self.plant)
+        return Replay(changes, batches, strips, order or machine_order(changes, batches), self.plant)
+
+
+def _log_order(log: DataFrame, digest: DataFrame) -> Sequencer:
+    """The `machine_order` of the stored log, whose `daily_digest` tells which machines are hot.
+
+    Its files are sorted by machine. Naming the hot ones lets the scans that cut and seed their slices skip the others.
+    """
+    machines, updates = hot_keys(named_rows(digest), "machine")
+    is_hot = one_of("machine", machines)
+    return replace(machine_order(log.where(is_hot)), hot=is_hot, measured_rows=updates)
 
 
 def horizon_of(rewind: Rewind, *runs: DataFrame) -> Rewind:

@@ -59,14 +59,14 @@ class StripStamps:
     def __init__(self, store: Store, updates: Table, settled: str):
         self.updates, self.runs = updates, Runs(store, "strip_stamps", "strip_id", settled)
 
-    def restamp(self, rewind: Rewind, headers: DataFrame) -> DataFrame:
+    def restamp(self, rewind: Rewind, headers: DataFrame, order: Sequencer | None = None) -> DataFrame:
         """The runs that matter since the rewind. Their stamps from before it stand in for the old updates."""
         updates, created = rewind.tail(self.updates), strips.strip_headers(headers)
         if not rewind.is_total:
             stored = self.runs.since(rewind)
             updates = stack(updates, rewind.before(strips.stamping_updates(stored)))
             created = stack(created, stored.select(*strips.STRIP_HEADER))
-        stamped = strips.stamp_strips(updates, created, machine_order(updates, created))
+        stamped = strips.stamp_strips(updates, created, order or machine_order(updates, created))
         return self.runs.replace(rewind, materialize(stamped))
 
 
@@ -83,18 +83,18 @@ class BatchStamps:
         settled = settled or f"IF({in_groups(plant.cip_groups)}, {cooled_down}, first_end_time)"
         self.runs = Runs(store, "batch_stamps", "batch_id", f"IF(machine IS NULL, created_at, {settled})")
 
-    def restamp(self, rewind: Rewind, headers: DataFrame) -> DataFrame:
+    def restamp(self, rewind: Rewind, headers: DataFrame, order: Sequencer | None = None) -> DataFrame:
         """Add the new `headers`' batches, bring those that matter since the rewind up to date, and return them.
 
         Stamps before the rewind are final, and replaying just the updates that made them gives them again.
         """
         if rewind.is_total:
-            batches = self._stamp(self.updates.read(), batch_headers(headers))
+            batches = self._stamp(self.updates.read(), batch_headers(headers), order)
         else:
             stored = self.runs.since(rewind)
             earlier = stack(rewind.before(_stamping_updates(stored)), self._last_run_ends(rewind, stored))
             updates = materialize(stack(earlier, rewind.tail(self.updates)))
-            batches = self._stamp(updates, stack(stored.select(*HEADER), batch_headers(headers)))
+            batches = self._stamp(updates, stack(stored.select(*HEADER), batch_headers(headers)), order)
         # These two depend on which other batches were stamped alongside.
         return self.runs.replace(rewind, batches, unstored=("awaiting_after_end", "awaiting_after_cip"))
 
@@ -109,8 +109,8 @@ class BatchStamps:
         searched = Rewind.to_earliest(moved.groupBy("machine").agg(*exprs("max(first_end_time) AS since")))
         return latest_per_key(rewind.before(searched.tail(self.updates).where(RUN_END)), ["machine"], EVENT_ORDER)
 
-    def _stamp(self, updates: DataFrame, headers: DataFrame) -> DataFrame:
-        return materialize(stamp_batches(updates, headers, machine_order(updates, headers), self.plant))
+    def _stamp(self, updates: DataFrame, headers: DataFrame, order: Sequencer | None = None) -> DataFrame:
+        return materialize(stamp_batches(updates, headers, order or machine_order(updates, headers), self.plant))
 
 
 def _stamping_updates(batches: DataFrame) -> DataFrame:
