@@ -48,10 +48,10 @@ def nameless_rows(state: DataFrame) -> DataFrame:
     return state.where("machine IS NULL OR trim(machine) = ''").distinct()
 
 
-def machine_order(updates: DataFrame, *headers: DataFrame) -> Sequencer:
+def machine_order(updates: DataFrame, *headers: DataFrame, keep_sample: bool = False) -> Sequencer:
     """Event order per machine, with any machine that dominates the input cut into time slices."""
     created = (rows.selectExpr(f"{clean_name()} AS machine", "created_at AS ts") for rows in headers)
-    return Sequencer.fit(["machine"], EVENT_ORDER, updates, *created)
+    return Sequencer.fit(["machine"], EVENT_ORDER, updates, *created, keep_sample=keep_sample)
 
 
 def with_previous(rows: DataFrame, order: Sequencer, columns: Iterable[str]) -> DataFrame:

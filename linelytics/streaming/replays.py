@@ -72,7 +72,7 @@ def _log_order(log: DataFrame, digest: DataFrame) -> Sequencer:
     """
     machines, updates = hot_keys(named_rows(digest), "machine")
     is_hot = one_of("machine", machines)
-    return replace(machine_order(log.where(is_hot)), hot=is_hot, measured_rows=updates)
+    return replace(machine_order(log.where(is_hot), keep_sample=bool(machines)), hot=is_hot, measured_rows=updates)
 
 
 def horizon_of(rewind: Rewind, *runs: DataFrame) -> Rewind:

@@ -46,7 +46,9 @@ def update_run_tracker(store: Store, plant: Plant, state: DataFrame, headers: Da
         *(partial(lookup.append, created) for lookup in (batches_by_id, batches_by_date)),
     )
     if rewind.is_total:
-        table.overwrite(_tracker(line.replay(rewind, line.stamps.restamp(rewind, headers)), writes))
+        order = line.order(batch_headers(headers))
+        stamped = line.stamps.restamp(rewind, headers, order)
+        table.overwrite(_tracker(line.replay(rewind, stamped, order=order), writes))
         return
 
     saved = writes.selectExpr("batch_id", "ts AS since")
