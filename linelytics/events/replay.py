@@ -70,16 +70,18 @@ class Replay:
         *,
         groups: Sequence[str] | None = None,
         readings: Sequence[str] = READINGS,
+        keep_sample: bool = False,
     ) -> "Replay":
         """Replay the log, by default all of it.
 
         Machines never affect each other, so a report on some `groups` can name them. One that needs
         only some `readings` besides the steps can name those, and the others are not even read.
+        `keep_sample` is that of `Sequencer.fit`, for measuring the log.
         """
         rows = updates.named_rows(state.selectExpr("machine", "ts", "seq", "step", "final_cip", *readings))
         if groups is not None:
             rows, headers = rows.where(in_groups(groups)), updates.with_clean_names(headers).where(in_groups(groups))
-        order = updates.machine_order(rows, headers)
+        order = updates.machine_order(rows, headers, keep_sample=keep_sample)
         changes = materialize(updates.significant_updates(rows, order, plant))
         if order.cuts:
             # A machine that writes densely need not have many events.
@@ -88,7 +90,7 @@ class Replay:
         return cls(changes, batches, strips.strip_headers(headers), order, plant)
 
     @classmethod
-    def of_source(cls, source: Source, plant: Plant = PLANT, **scope: Sequence[str]) -> "Replay":
+    def of_source(cls, source: Source, plant: Plant = PLANT, **scope: Sequence[str] | bool) -> "Replay":
         """`of_log` on a source's tables."""
         return cls.of_log(source.read("machine_state"), source.read("run_headers"), plant, **scope)
 

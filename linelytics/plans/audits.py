@@ -35,7 +35,7 @@ def heartbeat_gaps(spark: SparkSession, source_dir: str, *, plant: Plant = PLANT
     A hard power cut writes nothing at all, so a silence can be its only trace.
     """
     rows = named_rows(Source(spark, source_dir).read("machine_state"))
-    return feed.heartbeat_gaps(rows, machine_order(rows), plant)
+    return feed.heartbeat_gaps(rows, machine_order(rows, keep_sample=True), plant)
 
 
 def bundled_writes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def phantom_breakdowns(spark: SparkSession, source_dir: str, *, days: int = 14,
     They overstate that batch's outages; `Plant.outage_owner` can prevent them.
     """
     source = Source(spark, source_dir)
-    replay = Replay.of_source(source, plant, groups=plant.cip_groups, readings=())
+    replay = Replay.of_source(source, plant, groups=plant.cip_groups, readings=(), keep_sample=True)
     log_end = source.read("machine_state").agg(*exprs("max(ts)")).scalar()
     return batches.phantom_breakdowns(breakdown_log(replay.breakdowns), replay.batches, log_end, days)
 

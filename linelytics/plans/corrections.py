@@ -26,7 +26,7 @@ INFLATION_TOLERANCE = 1000
 def _verdicts(source: Source, as_of: datetime, days: int) -> DataFrame:
     batches = source.read("batch_records")
     judged = counters.judge_segments(source.read("segment_records"), batches, as_of, days)
-    return counters.with_rightful_batch(judged, batches)
+    return counters.with_rightful_batch(materialize(judged), batches)
 
 
 def segment_verdicts(

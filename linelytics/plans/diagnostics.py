@@ -76,5 +76,5 @@ def _reports(as_of: datetime, since: date, plant: Plant) -> dict[str, Callable[[
 
 def _empty_payloads(spark: SparkSession, source_dir: str, plant: Plant) -> DataFrame:
     rows = named_rows(Source(spark, source_dir).read("machine_state").where("infeed IS NULL"))
-    candidates = feed.health_candidates(rows).where("event_kind = 'NULLDATA'")
+    candidates = materialize(feed.health_candidates(rows).where("event_kind = 'NULLDATA'"))
     return feed.health_events(candidates, machine_order(candidates), plant)
