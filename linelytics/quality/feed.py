@@ -13,6 +13,7 @@ from linelytics.operators.cooldown import throttle
 from linelytics.operators.ranges import events_around
 from linelytics.operators.rows import lookup, stack
 from linelytics.operators.sequences import Sequencer, previous
+from linelytics.sources.store import Store
 
 
 def health_candidates(rows: DataFrame) -> DataFrame:
@@ -63,8 +64,10 @@ def bundled_writes(state: DataFrame) -> DataFrame:
     """
     rows = state.selectExpr("write_id", "seq", f"coalesce({clean_name()}, '?') AS machine", "step")
     entry = "struct(machine, seq, concat('|', machine, ':', coalesce(string(step), 'NULL')) AS text)"
+    # Files have a known size. Otherwise Spark shuffles the whole log before it learns how few the bundles are.
+    bundles = Store(state.sparkSession).write("bundled_statements", bundled_statements(state))
     listed = (
-        lookup(rows, bundled_statements(state), ["write_id"])
+        lookup(rows, bundles, ["write_id"])
         .groupBy("write_id", "log_time")
         .agg(*exprs(f"sort_array(collect_set({entry})) AS entries", f"count_if({RUN_END}) > 0 AS has_step_13"))
     )

@@ -2,7 +2,9 @@
 
 import pytest
 
+from linelytics.plans.audits import bundled_writes
 from linelytics.plans.diagnostics import diagnostic_report
+from linelytics.session import with_settings
 from linelytics.sources.store import Store
 from tests.support.metrics import executed_plans
 from tests.support.tables import add_files, at, values_of
@@ -48,7 +50,20 @@ def test_a_report_keeps_the_rows_that_it_needs_twice(spark, tmp_path, hot_from,
     assert sum(scan in plan for plan in plans) == reads
 
 
+# The larger limit holds the bundles, but not the log.
+@pytest.mark.parametrize(("broadcast_limit", "join"), [("3KB", "BroadcastHashJoin"), ("1", "SortMergeJoin")])
+def test_the_log_is_shuffled_to_its_bundles_only_if_they_are_too_many_to_send(spark, tmp_path, broadcast_limit, join):
+    # Made up for the test: two rows of no statement.
+    log = [*TABLES["machine_state"], {"seq": 3000, "ts": at(0)}, {"seq": 3001, "ts": at(0)}]
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+
+    bundles = bundled_writes(session, add_files(tmp_path, machine_state=log))
+
+    assert join in bundles._jdf.queryExecution().executedPlan().toString()
+    assert values_of(bundles, "write_id", "log_time", "detail") == [(2001, at(3001), "2|?:11|M1:0")]
+
+
 def test_empty_tables_give_no_findings(spark, tmp_path):
     source = add_files(tmp_path, **{table: [] for table in TABLES})
 
-    assert diagnostic_report(spark, source, reports=tuple(READS)).isEmpty()
+    assert diagnostic_report(spark, source, reports=(*READS, "bundled_writes")).isEmpty()
